@@ -1,0 +1,113 @@
+"""Running figures and medians over orderings too large for one task."""
+
+from __future__ import annotations
+
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
+from itertools import accumulate
+from operator import add
+from typing import Any
+
+from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import functions as F
+
+from forecourt.functions.values import constant
+from forecourt.operators.skew import lookup
+from forecourt.sources.scratch import materialize
+
+BANDS_PER_OCTAVE = 64
+BANDS_PER_REFINEMENT = 65_536
+
+
+@dataclass(frozen=True)
+class Running:
+    """An aggregate that can be carried from one range of rows into the next."""
+
+    aggregate: Column
+    start: Any
+    combine_values: Callable[[Any, Any], Any]
+    combine_columns: Callable[[Column, Column], Column]
+
+    def carry(self, carried: Any, own: Any) -> Any:
+        if carried is None or own is None:
+            return own if carried is None else carried
+        return self.combine_values(carried, own)
+
+
+def running_sum(value: Column | str) -> Running:
+    return Running(F.sum(value), 0, add, lambda carried, own: carried + F.coalesce(own, F.lit(0)))
+
+
+def running_max(value: Column | str) -> Running:
+    return Running(F.max(value), None, max, F.greatest)
+
+
+def with_earlier(
+    rows: DataFrame, order: Sequence[Column | str], **figures: Running
+) -> tuple[DataFrame, dict[str, Any]]:
+    """Give each row aggregates over all rows before it in ``order``, and tell their grand totals.
+
+    A window without partitions would sort everything in one task. Here the rows are cut into
+    ranges, each range gets its own window, and one total per range is carried into the next. The
+    ranges are written down first, because Spark draws their bounds from a sample.
+    """
+    numbered = rows.repartitionByRange(*order).withColumn("_range", F.spark_partition_id())
+    ranged = materialize(numbered)
+    sums = ranged.groupBy("_range").agg(*(f.aggregate.alias(name) for name, f in figures.items()))
+    found = {row["_range"]: row.asDict() for row in sums.collect()}
+    ranges = [found.get(number, {}) for number in range(max(found, default=0) + 1)]
+    in_range = Window.partitionBy("_range").orderBy(*order)
+    earlier = in_range.rowsBetween(Window.unboundedPreceding, -1)
+
+    added, totals = {}, {}
+    for name, figure in figures.items():
+        own_totals = [one_range.get(name) for one_range in ranges]
+        *carried, totals[name] = accumulate([figure.start, *own_totals], figure.carry)
+        kind = sums.schema[name].dataType.simpleString()
+        carry = constant(carried, f"array<{kind}>")[F.col("_range")]
+        added[name] = figure.combine_columns(carry, figure.aggregate.over(earlier))
+    return ranged.withColumns(added).drop("_range"), totals
+
+
+def exact_medians(rows: DataFrame, key: str, value: str) -> DataFrame:
+    """The ``median`` of a positive double, and the ``row_count``, for each non-null key.
+
+    No group is sorted or held in memory. A histogram shows which narrow band of values holds each of
+    the two middle positions, and only those bands are examined again, more finely, until each holds
+    a single value. Every pass gains 16 of a double's 52 bits, and two passes usually suffice.
+    """
+    values = rows.where(F.col(key).isNotNull()).select(key, F.col(value).alias("value"))
+    size = F.sum("band_rows").over(Window.partitionBy(key))
+    middles = F.array(F.expr("(row_count + 1) div 2"), F.expr("row_count div 2 + 1"))
+    bands = _band_holding_position(
+        _histogram(values, [key], F.log2("value") * BANDS_PER_OCTAVE)
+        .withColumn("row_count", size)
+        .select("*", F.posexplode(middles).alias("middle", "position")),
+        key,
+    )
+    is_open = F.col("low") < F.col("high")
+    while not bands.where(is_open).isEmpty():
+        inside = lookup(values, bands.where(is_open), key, "inner").where(
+            F.col("value").between(F.col("low"), F.col("high"))
+        )
+        offset = (F.col("value") - F.col("low")) / (F.col("high") - F.col("low"))
+        target = [key, "row_count", "middle", "position"]
+        finer = _histogram(inside, target, offset * BANDS_PER_REFINEMENT)
+        bands = _band_holding_position(finer.unionByName(bands.where(~is_open)), key)
+    return bands.groupBy(key, "row_count").agg(F.avg("low").alias("median"))
+
+
+def _histogram(values: DataFrame, groups: Sequence[str], scale: Column) -> DataFrame:
+    return (
+        values.groupBy(*groups, F.floor(scale).alias("band"))
+        .agg(F.count("*").alias("band_rows"), F.min("value").alias("low"), F.max("value").alias("high"))
+        .drop("band")
+    )
+
+
+def _band_holding_position(bands: DataFrame, key: str) -> DataFrame:
+    """Keep the band in which each sought position falls, and count the position from its start."""
+    ascending = Window.partitionBy(key, "middle").orderBy("low")
+    before = F.sum("band_rows").over(ascending) - F.col("band_rows")
+    relative = bands.withColumn("position", F.col("position") - before)
+    return materialize(relative.where(F.col("position").between(1, F.col("band_rows"))))

@@ -1,0 +1,114 @@
+"""Where the tables of a warehouse live."""
+
+from __future__ import annotations
+
+from functools import cached_property
+
+from pyspark.sql import SparkSession
+from pyspark.sql.types import StructType
+
+from forecourt import schemas
+from forecourt.operators.facts import Dimensions
+from forecourt.operators.star import Star
+from forecourt.schemas import DIMENSIONS, Dimension
+from forecourt.sources import catalog
+from forecourt.sources.files import Files
+from forecourt.sources.tables import Table
+
+NAMESPACES = ("silver", "gold")
+
+
+class Warehouse:
+    """All tables under one ``root`` folder, by layer.
+
+    Gold tables are also known to Spark's catalog, as in ``gold.fact_sales``. A ``prefix`` for the
+    namespaces lets several warehouses share one catalog.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+        self.spark = spark
+        self.root = Files(spark, root).qualify(root)
+        self.prefix = prefix
+
+    def table(self, layer: str, name: str, schema: StructType) -> Table:
+        """A table that is known by its path alone."""
+        return Table(self.spark, f"{self.root}/{layer}/{name}", schema)
+
+    def catalog_table(self, layer: str, name: str, schema: StructType) -> Table:
+        """A table that SQL users find by name. Its entry is created or corrected where needed."""
+        full_name = f"{self._namespaces[layer]}.{name}"
+        table = Table(self.spark, f"{self.root}/{layer}/{name}", schema, full_name)
+        table.register()
+        return table
+
+    def source_table(self, name: str = "car_sales") -> Table:
+        return self.table("source", name, schemas.SALE)
+
+    @cached_property
+    def failed_files(self) -> Table:
+        return self.table("quarantine", "failed_files", schemas.FAILED_FILE)
+
+    @cached_property
+    def rejected_lines(self) -> Table:
+        return self.table("quarantine", "rejected_lines", schemas.REJECTED_LINE)
+
+    @cached_property
+    def watermark(self) -> Table:
+        return self.table("control", "watermark", schemas.WATERMARK)
+
+    @cached_property
+    def bronze(self) -> Table:
+        return self.table("bronze", "car_sales", schemas.BRONZE)
+
+    @cached_property
+    def silver(self) -> Table:
+        return self.table("silver", "car_sales", schemas.SILVER)
+
+    @cached_property
+    def clean_silver(self) -> Table:
+        return self.catalog_table("silver", "clean_sales", schemas.CLEAN_SILVER)
+
+    @cached_property
+    def rejected_sales(self) -> Table:
+        return self.table("quarantine", "rejected_sales", schemas.REJECTED_SALE)
+
+    @cached_property
+    def dimensions(self) -> dict[Dimension, Table]:
+        return {d: self.catalog_table("gold", d.table, d.schema) for d in DIMENSIONS}
+
+    def history(self, dimension: Dimension) -> Table:
+        return self.catalog_table("gold", f"{dimension.table}_history", dimension.history_schema)
+
+    @cached_property
+    def calendar(self) -> Table:
+        return self.catalog_table("gold", "dim_calendar", schemas.CALENDAR)
+
+    @cached_property
+    def fact(self) -> Table:
+        return self.catalog_table("gold", "fact_sales", schemas.FACT)
+
+    @cached_property
+    def fact_conflicts(self) -> Table:
+        return self.table("quarantine", "fact_conflicts", schemas.FACT)
+
+    @cached_property
+    def fact_deletions(self) -> Table:
+        return self.table("quarantine", "fact_deletions", schemas.FACT)
+
+    @cached_property
+    def wide(self) -> Table:
+        return self.catalog_table("gold", "wide_sales", schemas.WIDE)
+
+    def read_dimensions(self) -> Dimensions:
+        return {dimension: table.read_by_name() for dimension, table in self.dimensions.items()}
+
+    def read_star(self) -> Star:
+        return Star(self.fact.read_by_name(), self.read_dimensions())
+
+    @cached_property
+    def _namespaces(self) -> dict[str, str]:
+        """The catalog namespace of each layer, created on first use."""
+        names = {layer: f"{self.prefix}{layer}" for layer in NAMESPACES}
+        for layer, name in names.items():
+            catalog.create_namespace(self.spark, name, f"{self.root}/{layer}")
+        return names

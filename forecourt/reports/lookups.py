@@ -1,0 +1,41 @@
+"""The slices of the star that reports start from."""
+
+from __future__ import annotations
+
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from forecourt.functions.dates import calendar_date, month_number
+from forecourt.operators.facts import with_members
+from forecourt.operators.star import Star
+from forecourt.schemas import FIGURES, SALE_DATE
+
+
+def facts_by(
+    star: Star, labels: Sequence[str], where: Column | None = None, keep_unlabelled: bool = False
+) -> DataFrame:
+    """Revenue and units of the facts that meet ``where``, with some columns of their dimensions.
+
+    Besides stored columns, ``labels`` may name ``calendar_date``, ``calendar_year``,
+    ``calendar_quarter`` and ``month_number``, which are derived once per date and not per fact. Facts
+    with a null label are left out unless ``keep_unlabelled`` is set.
+    """
+    day = calendar_date()
+    derived = {
+        "calendar_date": day,
+        "calendar_year": F.year(day),
+        "calendar_quarter": F.quarter(day),
+        "month_number": month_number(day),
+    }
+    dimensions = {}
+    for dimension, rows in star.dimensions.items():
+        members = rows.withColumns(derived) if dimension == SALE_DATE else rows
+        if wanted := [name for name in labels if name in members.columns]:
+            members = members.select(dimension.key, *wanted)
+            dimensions[dimension] = members if keep_unlabelled else members.dropna()
+    facts = star.facts if where is None else star.facts.where(where)
+    narrow = facts.select(*(dimension.key for dimension in dimensions), *FIGURES)
+    how = "left" if keep_unlabelled else "inner"
+    return with_members(narrow, dimensions, how).select(*labels, *FIGURES)
