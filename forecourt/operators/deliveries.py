@@ -81,11 +81,15 @@ def records(checked: DataFrame) -> DataFrame:
 
 def failed_files(checked: DataFrame) -> DataFrame:
     """One row per file with a bad header or line, which says where to start looking."""
+    # Lines are counted before they are filtered: Spark would repeat the parsing inside an early filter.
+    per_reason = checked.groupBy("file_name", "reject_reason").agg(
+        F.count("reject_reason").alias("bad_lines"), F.min("line_no").alias("line_no")
+    )
     return (
-        checked.where(F.col("reject_reason").isNotNull())
+        per_reason.where(F.col("bad_lines") > 0)
         .groupBy("file_name")
         .agg(
-            F.count("*").alias("bad_lines"),
+            F.sum("bad_lines").alias("bad_lines"),
             F.min("line_no").alias("first_bad_line_no"),
             F.min_by("reject_reason", "line_no").alias("first_reject_reason"),
         )

@@ -17,15 +17,16 @@ def by_month(table: Table) -> Table:
 
 
 def replace_dates(table: Table, dates: DataFrame, rows: DataFrame, operation: str) -> None:
-    """Replace the table's rows of the distinct ``date_id`` values in ``dates`` by ``rows``.
+    """Replace the table's rows of some dates by ``rows``, rewriting only the files that hold them.
 
-    Only the files that hold one of these dates are rewritten. Without dates nothing is published.
+    ``dates`` has one column of distinct date ids or date keys. If it is empty, nothing is published.
     """
-    first, last = dates.agg(F.min("date_id"), F.max("date_id")).first()
+    (date,) = dates.columns
+    first, last = dates.agg(F.min(date), F.max(date)).first()
     if first is None:
         return
     # The range lets Parquet statistics skip most files; the join then picks the exact dates.
-    in_range = F.col("date_id").between(first, last)
-    files = table.files_holding(lambda stored: lookup(stored.where(in_range), dates, "date_id", "semi"))
-    other_dates = lookup(table.read_paths(files), dates, "date_id", "anti")
+    in_range = F.col(date).between(first, last)
+    files = table.files_holding(lambda stored: lookup(stored.where(in_range), dates, date, "semi"))
+    other_dates = lookup(table.read_paths(files), dates, date, "anti")
     table.replace_files(files, stack([other_dates, rows]), operation)

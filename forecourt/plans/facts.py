@@ -13,12 +13,14 @@ from forecourt.operators.facts import (
     facts_of,
     merge_facts,
     sync_facts,
+    with_keys,
     with_lowest_keys,
 )
 from forecourt.operators.frames import stack
 from forecourt.operators.skew import measured
-from forecourt.schemas import FACT_KEYS, FIGURES, ID_COLUMNS
-from forecourt.sources.scratch import scratch_scope
+from forecourt.plans.by_date import replace_dates
+from forecourt.schemas import FACT_KEYS, FIGURES, ID_COLUMNS, SALE_DATE
+from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.tables import Table
 
 
@@ -39,6 +41,17 @@ def load_facts(
         fact.replace(incoming, "create")
 
 
+@scratch_scope()
+def refresh_fact_dates(sales: DataFrame, dimensions: Dimensions, fact: Table) -> None:
+    """For each date in ``sales``, replace the stored facts by one per sale. Other dates are not read.
+
+    This is for dimensions that have one member for every id of ``sales``, null included.
+    """
+    date_ids = measured(sales.select("date_id").distinct())
+    dates = with_keys(date_ids, {SALE_DATE: dimensions[SALE_DATE]}, null_safe=True).select(SALE_DATE.key)
+    replace_dates(fact, materialize(dates), facts_of(sales, dimensions, null_safe=True), "refresh")
+
+
 def sync_fact_grain(sales: DataFrame, dimensions: Dimensions, fact: Table, deletions: Table) -> None:
     """Make the fact table hold exactly one summed row per four keys of ``sales``.
 

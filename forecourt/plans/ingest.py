@@ -40,9 +40,9 @@ class Slice:
     loaded_at: datetime = field(default_factory=utc_now)
 
 
-def read_watermark(control: Table) -> str | None:
+def read_watermark(control: Table, version: int | None = None) -> str | None:
     """The greatest stored ``last_load``; None, which is below every text, if there is none."""
-    return greatest(control.read(), "last_load") if control.exists() else None
+    return greatest(control.read(version), "last_load") if control.exists() else None
 
 
 def ingest(

@@ -2,13 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import DataFrame
 
+from forecourt.functions.dates import is_above
+from forecourt.operators.refine import refine
 from forecourt.plans.deliveries import load_whole_files
 from forecourt.plans.dimensions import load_dimension
-from forecourt.plans.facts import load_facts
-from forecourt.plans.ingest import ingest
-from forecourt.plans.silver import build_silver
+from forecourt.plans.facts import load_facts, refresh_fact_dates
+from forecourt.plans.ingest import ingest, read_watermark
+from forecourt.plans.silver import build_silver, refresh_silver
 from forecourt.plans.warehouse import Warehouse
 from forecourt.schemas import DIMENSIONS, Dimension
 from forecourt.session import side_by_side
@@ -16,6 +20,7 @@ from forecourt.sources.sales import FrameSource, SaleSource
 from forecourt.sources.tables import Table
 
 JOB = "load"
+SLICE_JOB = "slice load"
 STAGES = ("bronze", "silver", *(dimension.table for dimension in DIMENSIONS), "fact_sales")
 
 
@@ -63,6 +68,34 @@ def run_load(
         load_facts(silver, dimensions, tables["fact_sales"], warehouse.fact_conflicts, one_per_id)
 
 
+def run_slice_load(warehouse: Warehouse, source: SaleSource) -> None:
+    """A load whose cost follows the new slice instead of all history.
+
+    Each table records which version of the watermark it has caught up with, and takes only the bronze
+    rows above that. The star gets one member per id and one fact per sale, as from a full refresh. No
+    sale is shuffled for a merge, and old files stay in place if the warehouse does without the catalog.
+    Repairs of older bronze rows are not picked up; refresh silver and the star after those.
+    """
+    ingest(source, warehouse.bronze, warehouse.watermark)
+    reached = warehouse.watermark.version().number
+
+    def catch_up(table: Table, job: Callable[[DataFrame, Table], object]) -> None:
+        seen = table.last_step(SLICE_JOB)
+        if seen < reached:
+            watermark = read_watermark(warehouse.watermark, seen) if seen >= 0 else None
+            job(warehouse.bronze.read().where(is_above(watermark)), table.at_step(SLICE_JOB, reached))
+
+    def merge(dimension: Dimension) -> None:
+        def job(sales: DataFrame, table: Table) -> None:
+            load_dimension(refine(sales), dimension, table, incremental=True, one_per_id=True)
+
+        catch_up(warehouse.dimensions[dimension], job)
+
+    catch_up(warehouse.silver, refresh_silver)
+    side_by_side(warehouse.spark, merge, warehouse.dimensions)
+    catch_up(warehouse.fact, lambda sales, fact: refresh_fact_dates(sales, warehouse.read_dimensions(), fact))
+
+
 def run_load_from_files(warehouse: Warehouse, lines: DataFrame) -> None:
     """Append delivered files to the warehouse's own source table, then run a load from that."""
     source = warehouse.source_table()

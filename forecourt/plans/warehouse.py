@@ -22,13 +22,15 @@ class Warehouse:
     """All tables under one ``root`` folder, by layer.
 
     Gold tables are also known to Spark's catalog, as in ``gold.fact_sales``. A ``prefix`` for the
-    namespaces lets several warehouses share one catalog.
+    namespaces lets several warehouses share one catalog. A catalog entry needs its table in a single
+    folder, so a table with one is always written whole; ``use_catalog=False`` lifts that.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", use_catalog: bool = True):
         self.spark = spark
         self.root = Files(spark, root).qualify(root)
         self.prefix = prefix
+        self.use_catalog = use_catalog
 
     def table(self, layer: str, name: str, schema: StructType) -> Table:
         """A table that is known by its path alone."""
@@ -36,6 +38,8 @@ class Warehouse:
 
     def catalog_table(self, layer: str, name: str, schema: StructType) -> Table:
         """A table that SQL users find by name. Its entry is created or corrected where needed."""
+        if not self.use_catalog:
+            return self.table(layer, name, schema)
         full_name = f"{self._namespaces[layer]}.{name}"
         table = Table(self.spark, f"{self.root}/{layer}/{name}", schema, full_name)
         table.register()
@@ -77,7 +81,9 @@ class Warehouse:
         return {d: self.catalog_table("gold", d.table, d.schema) for d in DIMENSIONS}
 
     def history(self, dimension: Dimension) -> Table:
-        return self.catalog_table("gold", f"{dimension.table}_history", dimension.history_schema)
+        """The table that keeps every value the dimension's attribute has had."""
+        tracked = dimension.attribute.removeprefix(f"{dimension.name}_")
+        return self.catalog_table("gold", f"{dimension.table}_{tracked}_history", dimension.history_schema)
 
     @cached_property
     def calendar(self) -> Table:

@@ -68,13 +68,13 @@ class Dataset:
     def star(self) -> Star:
         return Star(self.read(FACT), self.dimensions())
 
-    def sandbox(self, *tables: str | Dimension) -> Warehouse:
+    def sandbox(self, *tables: str | Dimension, use_catalog: bool = True) -> Warehouse:
         """A new warehouse with namespaces of its own, which starts out with some of the tables.
 
         They are referred to where they lie, so this copies nothing and the dataset never changes.
         """
         root = fresh_folder(self.spark, "warehouse")
-        warehouse = Warehouse(self.spark, root, prefix=f"sandbox_{uuid4().hex[:12]}_")
+        warehouse = Warehouse(self.spark, root, f"sandbox_{uuid4().hex[:12]}_", use_catalog)
         places = {WATERMARK: "watermark", BRONZE: "bronze", FACT: "fact"}
         for table in tables:
             if isinstance(table, Dimension):

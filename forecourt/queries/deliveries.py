@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.audits.deliveries import audit_deliveries
+from forecourt.operators.deliveries import check_lines, failed_files
 from forecourt.operators.frames import stack
 from forecourt.plans.deliveries import load_good_lines, load_new_records, load_whole_files
 from forecourt.queries.dataset import DELIVERIES, SOURCE, Dataset
@@ -26,6 +27,11 @@ def source_prep_load(
     return source.read()
 
 
+def csv_failed_files(spark: SparkSession, folder: str) -> DataFrame:
+    """The delivered files that a whole-file load would refuse, with their first fault."""
+    return failed_files(check_lines(Dataset(spark, folder).read(DELIVERIES)))
+
+
 def csv_quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
     """Every delivered line after a header, as a typed sale or with the reason for its quarantine."""
     data = Dataset(spark, folder)

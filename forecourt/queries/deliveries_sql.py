@@ -54,6 +54,11 @@ QUALIFY count(reject_reason) OVER (PARTITION BY file_name) = 0 AND NOT is_header
 
 SOURCE_PREP_LOAD = f"SELECT {SALE} FROM car_sales_source UNION ALL ({RECORDS_OF_FLAWLESS_FILES})"
 
+CSV_FAILED_FILES = f"""
+SELECT file_name, count(*) AS bad_lines, min(line_no) AS first_bad_line_no,
+       arg_min(reject_reason, line_no) AS first_reject_reason
+FROM ({CHECKED_LINES}) WHERE reject_reason IS NOT NULL GROUP BY ALL"""
+
 CSV_QUARANTINE_LOAD = f"SELECT * EXCLUDE is_header FROM ({CHECKED_LINES}) WHERE NOT is_header"
 
 SOURCE_LOAD_ONCE = f"""

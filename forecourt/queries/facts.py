@@ -22,6 +22,11 @@ def fact_merge(spark: SparkSession, folder: str) -> DataFrame:
     return _load_bronze(Dataset(spark, folder), FACT).fact.read(outcome=STRING)
 
 
+def fact_merge_set_aside(spark: SparkSession, folder: str) -> DataFrame:
+    """The incoming facts that merging bronze sets aside because they disagree about a stored one."""
+    return _load_bronze(Dataset(spark, folder), FACT).fact_conflicts.read()
+
+
 def fact_version_changes(spark: SparkSession, folder: str) -> DataFrame:
     """The differences between the stored fact table and the version that merging bronze publishes."""
     return changes_between(_load_bronze(Dataset(spark, folder), FACT).fact, before=0, after=1)

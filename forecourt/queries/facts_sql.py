@@ -16,6 +16,9 @@ FACT_INITIAL_LOAD = BRONZE_FACTS
 
 FACT_MERGE = merged_facts(BRONZE_FACTS)
 
+FACT_MERGE_SET_ASIDE = f"""
+FROM ({BRONZE_FACTS}) SEMI JOIN (FROM ({FACT_MERGE}) WHERE outcome = 'conflict') USING ({KEYS})"""
+
 FACT_VERSION_CHANGES = f"""
 SELECT {KEYS}, revenue, units_sold, count(*) FILTER (version = 0) AS copies_before,
        count(*) FILTER (version = 1) AS copies_after

@@ -8,17 +8,17 @@ from forecourt.functions.dates import is_above, is_up_to
 from forecourt.operators.history import name_versions, with_names_as_of
 from forecourt.plans.dimensions import load_history
 from forecourt.queries.dataset import BRONZE, SOURCE, Dataset
-from forecourt.schemas import BRANCH, DEALER, FIGURES, ID_COLUMNS, STRING
+from forecourt.schemas import BRANCH, BRANCH_OWNERSHIP, DEALER, FIGURES, ID_COLUMNS, STRING, Dimension
 
 
 def dealer_name_history(spark: SparkSession, folder: str) -> DataFrame:
     """One version of each dealer for every stretch of time under one name."""
-    data = Dataset(spark, folder)
-    table = data.sandbox().history(DEALER)
-    load_history(data.read(SOURCE), DEALER, table)
-    return table.read_by_name().select(
-        "dealer_id", "version_no", "dealer_name", "valid_from", "valid_to", "is_current"
-    )
+    return _source_history(Dataset(spark, folder), DEALER)
+
+
+def branch_ownership_history(spark: SparkSession, folder: str) -> DataFrame:
+    """One version of each branch for every stretch of time under one dealer."""
+    return _source_history(Dataset(spark, folder), BRANCH_OWNERSHIP)
 
 
 def branch_history_merge(spark: SparkSession, folder: str) -> DataFrame:
@@ -36,3 +36,11 @@ def sales_with_names_as_of(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     sales = data.read(SOURCE).select(*ID_COLUMNS, *FIGURES)
     return with_names_as_of(sales, name_versions(data.read(BRONZE), DEALER), DEALER)
+
+
+def _source_history(data: Dataset, dimension: Dimension) -> DataFrame:
+    table = data.sandbox().history(dimension)
+    load_history(data.read(SOURCE), dimension, table)
+    return table.read_by_name().select(
+        dimension.id, "version_no", dimension.attribute, "valid_from", "valid_to", "is_current"
+    )

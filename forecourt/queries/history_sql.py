@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from forecourt.queries.common_sql import UP_TO, fresh_key, greatest_key
 from forecourt.queries.ingest_sql import BRONZE_WITHOUT_LEFTOVERS
-from forecourt.schemas import BRANCH, DEALER, Dimension
+from forecourt.schemas import BRANCH, BRANCH_OWNERSHIP, DEALER, Dimension
 
 
 def _daily_names(sales: str, d: Dimension) -> str:
@@ -24,6 +24,9 @@ def _versions(sales: str, d: Dimension) -> str:
 DEALER_NAME_HISTORY = f"""
 SELECT *, valid_to IS NULL AS is_current FROM ({_versions("car_sales_source", DEALER)})"""
 
+BRANCH_OWNERSHIP_HISTORY = f"""
+SELECT *, valid_to IS NULL AS is_current FROM ({_versions("car_sales_source", BRANCH_OWNERSHIP)})"""
+
 _IDENTITY = ("branch_id", "valid_from")
 
 BRANCH_HISTORY_MERGE = f"""

@@ -20,11 +20,17 @@ CATALOG_SETUP = " UNION ALL ".join(
     for field in schema
 )
 
-STAR_FULL_REFRESH = f"""
-SELECT {MEMBERS_AND_MEASURES}
-FROM (SELECT * EXCLUDE (branch_name, dealer_name) FROM {SILVER})
-LEFT JOIN ({latest_members("car_sales_bronze", BRANCH)}) USING (branch_id)
-LEFT JOIN ({latest_members("car_sales_bronze", DEALER)}) USING (dealer_id)"""
+
+def refreshed_star(silver: str) -> str:
+    """Each sale of ``silver`` once, under the latest names of its branch and dealer."""
+    return f"""
+    SELECT {MEMBERS_AND_MEASURES}
+    FROM (SELECT * EXCLUDE (branch_name, dealer_name) FROM {silver})
+    LEFT JOIN ({latest_members(silver, BRANCH)}) USING (branch_id)
+    LEFT JOIN ({latest_members(silver, DEALER)}) USING (dealer_id)"""
+
+
+STAR_FULL_REFRESH = refreshed_star(SILVER)
 
 STAR_INTEGRITY_CHECK = " UNION ALL ".join(
     f"""

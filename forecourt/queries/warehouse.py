@@ -6,11 +6,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.operators.frames import stack
-from forecourt.plans.load import run_load, run_load_from_files, stage_tables
+from forecourt.plans.load import run_load, run_load_from_files, run_slice_load, stage_tables
 from forecourt.plans.warehouse import Warehouse
 from forecourt.queries.dataset import BRONZE, DELIVERIES, FACT, WATERMARK, Dataset
 from forecourt.reports.lookups import facts_by
 from forecourt.schemas import DEALER, DIMENSIONS, FACT_KEYS, ID_COLUMNS
+from forecourt.sources.sales import FrameSource
 
 _STORED_STATE = (WATERMARK, BRONZE, *DIMENSIONS, FACT)
 
@@ -43,6 +44,16 @@ def warehouse_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
     return facts_by(warehouse.read_star(), ID_COLUMNS, keep_unlabelled=True)
 
 
+def warehouse_slice_loads(spark: SparkSession, folder: str) -> DataFrame:
+    """Every fact with its members, after loading up to the watermark and then only the slice above."""
+    data = Dataset(spark, folder)
+    source = data.sale_source()
+    warehouse = data.sandbox(use_catalog=False)
+    run_slice_load(warehouse, FrameSource(source.between(None, data.watermark())))
+    run_slice_load(warehouse, source)
+    return warehouse.read_star().wide().drop(*FACT_KEYS)
+
+
 def warehouse_restart(spark: SparkSession, folder: str, stop_after: str = DEALER.table) -> DataFrame:
     """The size of each table after a load that stops halfway and is then started again."""
     data = Dataset(spark, folder)

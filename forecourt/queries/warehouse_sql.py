@@ -6,7 +6,7 @@ from forecourt.queries.common_sql import DERIVED, SALE, facts_of, greatest_key,
 from forecourt.queries.deliveries_sql import RECORDS_OF_FLAWLESS_FILES
 from forecourt.queries.dimensions_sql import merged_dimension
 from forecourt.queries.ingest_sql import BRONZE_WITHOUT_LEFTOVERS, INCREMENTAL_INGEST
-from forecourt.queries.star_sql import MEMBERS_AND_MEASURES
+from forecourt.queries.star_sql import MEMBERS_AND_MEASURES, refreshed_star
 from forecourt.schemas import DIMENSIONS, Dimension
 
 
@@ -44,6 +44,10 @@ WAREHOUSE_INCREMENTAL_RUN = f"""{_later_load(INCREMENTAL_INGEST)}
 SELECT branch_id, dealer_id, model_id, date_id, revenue, units_sold
 FROM fact_sales {" ".join(f"LEFT JOIN {d.table} USING ({d.key})" for d in DIMENSIONS)}"""
 
+WAREHOUSE_SLICE_LOADS = refreshed_star(
+    f"(SELECT *, {DERIVED} FROM car_sales_source WHERE date_id IS NOT NULL)"
+)
+
 WAREHOUSE_RESTART = _later_load(BRONZE_WITHOUT_LEFTOVERS) + " UNION ALL ".join(
     f"\nSELECT '{table}' AS table_name, count(*) AS row_count FROM {table}"
     for table in ("bronze", "silver", *(d.table for d in DIMENSIONS), "fact_sales")

@@ -138,6 +138,8 @@ MODEL = Dimension("model", "model_category")
 SALE_DATE = Dimension("date")
 DIMENSIONS = (BRANCH, DEALER, MODEL, SALE_DATE)
 RENAMABLE_DIMENSIONS = (BRANCH, DEALER)
+# Not part of the star: the branch, described by the dealer who runs it.
+BRANCH_OWNERSHIP = Dimension("branch", "dealer_id", is_renamable=True)
 
 FACT_KEYS = (BRANCH.key, DEALER.key, SALE_DATE.key, MODEL.key)
 FIGURES = ("revenue", "units_sold")

@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
+from forecourt.sources.files import escape_glob
+
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     """Create a namespace unless it exists."""
@@ -14,15 +16,16 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
 def point_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
     """Make ``namespace.table`` an external Parquet table that reads ``location``."""
     table = ".".join(map(_identifier, name.split(".")))
+    folder = _text(escape_glob(location))
     if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {_text(location)}")
+        spark.sql(f"ALTER TABLE {table} SET LOCATION {folder}")
     else:
-        spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {_text(location)}")
+        spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {folder}")
 
 
 def select_by_path(spark: SparkSession, folder: str) -> DataFrame:
     """All rows of a Parquet folder, queried in SQL by its path alone."""
-    return spark.sql(f"SELECT * FROM parquet.{_identifier(folder)}")
+    return spark.sql(f"SELECT * FROM parquet.{_identifier(escape_glob(folder))}")
 
 
 def _identifier(name: str) -> str:

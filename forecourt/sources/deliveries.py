@@ -2,11 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.operators.skew import lookup, measured
-from forecourt.schemas import HEADER_NAMES
+from forecourt.schemas import HEADER_NAMES, SALE, STRING
 from forecourt.sources.files import Files, escape_glob
 from forecourt.sources.scratch import materialize
 
@@ -44,8 +44,19 @@ def number_lines(located: DataFrame) -> DataFrame:
 
 
 def write_delivery(sales: DataFrame, folder: str) -> None:
-    """Write sales as delimited files in a new ``folder``. Empty text and null both become empty."""
-    sales.select(*(F.col(column).alias(header) for column, header in HEADER_NAMES.items())).write.csv(
+    """Write sales as delimited files in a new ``folder``.
+
+    Empty text and null both become an empty field. The format has no place for a line break in a value,
+    so one fails the job.
+    """
+
+    def field(column: str) -> Column:
+        if SALE[column].dataType != STRING:
+            return F.col(column)
+        error = F.raise_error(f"a value of {column} holds a line break")
+        return F.when(F.col(column).rlike(r"[\r\n]"), error).otherwise(F.col(column))
+
+    sales.select(*(field(column).alias(header) for column, header in HEADER_NAMES.items())).write.csv(
         folder,
         header=True,
         sep=",",

@@ -93,8 +93,8 @@ class Table:
         return reader.parquet(*map(escape_glob, paths))
 
     def read_by_name(self) -> DataFrame:
-        """The current rows, as any SQL user finds them through the catalog."""
-        return self.spark.table(self.name)
+        """The current rows, as any SQL user finds them if the table has a catalog entry."""
+        return self.spark.table(self.name) if self.name and self.exists() else self.read()
 
     def files_holding(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The data files from which ``select`` keeps at least one row."""

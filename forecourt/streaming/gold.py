@@ -7,6 +7,7 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
 from forecourt.functions.dates import calendar_date, week_start
 from forecourt.functions.sales import model_category, revenue_per_unit
@@ -28,7 +29,7 @@ from forecourt.schemas import (
     Dimension,
     columns,
 )
-from forecourt.sources.scratch import materialize
+from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.tables import Table
 from forecourt.streaming.runs import StreamRun
 
@@ -41,7 +42,7 @@ WEEKLY_SALES = columns(
 )
 
 
-def streamed_dimension(dimension: Dimension):
+def streamed_dimension(dimension: Dimension) -> StructType:
     """The layout of a dimension that remembers how recent each name is."""
     return columns(dimension.schema, last_date_id=STRING)
 
@@ -77,6 +78,15 @@ def upsert_facts_continuously(
     return run.each_batch(bronze.select(*PARKED_SALE.names), upsert, fact, parked)
 
 
+@scratch_scope()
+def replay_parked(dimensions: Dimensions, fact: Table, parked: Table) -> None:
+    """Merge the parked sales whose ids have become known since. Run it while the stream is stopped.
+
+    Facts are written first, and merging a sale twice changes nothing, so a failed replay can be repeated.
+    """
+    parked.replace(_upsert_resolved(parked.read(), dimensions, fact), "replay")
+
+
 def total_weeks_continuously(bronze: DataFrame, totals: Table, run: StreamRun) -> StreamingQuery:
     """Keep totals per week of sale and model category.
 

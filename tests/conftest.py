@@ -8,7 +8,8 @@ import pytest
 
 from forecourt.plans.warehouse import Warehouse
 from forecourt.session import build_session
-from tests.support import settings
+from tests.awkward import write_awkward_dataset
+from tests.support import AS_IF_LARGE, settings, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -33,6 +34,16 @@ def datasets() -> Path:
     return Path(os.environ["TEST_DATA_DIR"])
 
 
+@pytest.fixture(scope="session")
+def awkward(tmp_path_factory) -> str:
+    return write_awkward_dataset(tmp_path_factory.mktemp("data") / "awk ward+%20[1]")
+
+
+@pytest.fixture(scope="session")
+def empty(tmp_path_factory) -> str:
+    return write_dataset(tmp_path_factory.mktemp("empty"))
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid4().hex[:8]}_")
@@ -40,10 +51,5 @@ def warehouse(spark, tmp_path) -> Warehouse:
 
 @pytest.fixture
 def nothing_is_small(spark):
-    """Make every operator take the path that it takes on large data."""
-    large = {
-        "spark.sql.autoBroadcastJoinThreshold": "-1",
-        "spark.sql.adaptive.coalescePartitions.enabled": "false",
-    }
-    with settings(spark, large):
+    with settings(spark, AS_IF_LARGE):
         yield

@@ -8,6 +8,7 @@ from collections.abc import Iterable, Mapping
 from contextlib import contextmanager
 from datetime import datetime
 from pathlib import Path
+from unittest import mock
 
 import duckdb
 import pyarrow as pa
@@ -17,8 +18,16 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from forecourt.queries.dataset import SCHEMAS
+from forecourt.schemas import BRONZE, HEADER_NAMES
+from forecourt.sources.tables import Table
 
 MONDAY = datetime(2024, 1, 8, 2, 0)
+HEADER = ",".join(HEADER_NAMES.values())
+
+# Makes every operator take the path that it takes on large data.
+AS_IF_LARGE = {"spark.sql.autoBroadcastJoinThreshold": "-1"}
+# Keeps Spark from gathering a small shuffle in a single task.
+MANY_TASKS = {"spark.sql.adaptive.coalescePartitions.enabled": "false"}
 
 
 def sale(**changes) -> dict:
@@ -39,6 +48,11 @@ def sale(**changes) -> dict:
     } | changes
 
 
+def record(revenue: object) -> str:
+    """A line of a delivered file that has the standard header."""
+    return ",".join(str(sale(revenue=revenue)[column]) for column in HEADER_NAMES)
+
+
 def arrow_table(rows: Iterable[Mapping | tuple], schema: StructType) -> pa.Table:
     records = [
         row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows
@@ -50,6 +64,10 @@ def frame(spark: SparkSession, rows: Iterable[Mapping | tuple], schema: StructTy
     return spark.createDataFrame(arrow_table(rows, schema), schema)
 
 
+def sales(spark: SparkSession, *rows: Mapping) -> DataFrame:
+    return frame(spark, rows, BRONZE)
+
+
 def bag(rows: DataFrame, *names: str) -> Counter:
     """The rows as a multiset: of values if one column is named, else of tuples."""
     selected = rows.select(*names) if names else rows
@@ -98,6 +116,24 @@ def _is_close(one, other) -> bool:
     return one == other
 
 
+class Stopped(Exception):
+    """Stands for the loss of the process that runs a job."""
+
+
+@contextmanager
+def stopping_before_publish(table: Table):
+    """Let a job write the files of ``table``, but stop it before it can publish them."""
+    publish = Table.publish
+
+    def stop_or_publish(self: Table, *arguments) -> None:
+        if self.path == table.path:
+            raise Stopped
+        publish(self, *arguments)
+
+    with mock.patch.object(Table, "publish", stop_or_publish):
+        yield
+
+
 @contextmanager
 def settings(spark: SparkSession, changes: Mapping[str, str]):
     """Change some session settings for a while."""
