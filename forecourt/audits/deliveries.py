@@ -6,9 +6,8 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.values import checksum, constant
-from forecourt.operators.deliveries import headers
+from forecourt.operators.deliveries import expected_header, headers
 from forecourt.operators.skew import with_group_totals
-from forecourt.schemas import HEADER_NAMES
 from forecourt.sources.scratch import materialize
 
 LINES_PER_BLOCK = 65_536
@@ -24,7 +23,7 @@ def audit_deliveries(lines: DataFrame) -> DataFrame:
     compared = with_group_totals(files, ["lines", "checksums"], {"original": F.min("file_name")})
 
     names = F.coalesce("header_names", constant([], "array<string>"))
-    expected = constant(list(HEADER_NAMES.values()), "array<string>")
+    expected = expected_header()
     extra = F.filter(names, lambda name: ~F.array_contains(expected, name))
     return compared.select(
         "file_name",

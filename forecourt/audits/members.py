@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.values import total
-from forecourt.operators.dimensions import latest_members
+from forecourt.operators.dimensions import latest_members, sightings
 from forecourt.operators.facts import Dimensions
 from forecourt.operators.frames import stack
 from forecourt.operators.skew import measured, with_group_totals
@@ -18,12 +18,12 @@ _MEMBER = ("dimension", "member_id")
 def name_conflicts(sales: DataFrame) -> DataFrame:
     """Every name of each branch and dealer id that has several, with when and how often it is used."""
     names = stack(
-        sales.where(F.col(dimension.id).isNotNull())
+        sightings(sales.where(F.col(dimension.id).isNotNull()), dimension)
         .groupBy(*_member(dimension), F.col(dimension.attribute).alias("member_name"))
         .agg(
-            F.count("*").alias("sale_rows"),
-            F.min("date_id").alias("first_date_id"),
-            F.max("date_id").alias("last_date_id"),
+            F.sum("sale_rows").alias("sale_rows"),
+            F.min("first_date_id").alias("first_date_id"),
+            F.max("last_date_id").alias("last_date_id"),
         )
         for dimension in RENAMABLE_DIMENSIONS
     )

@@ -2,39 +2,36 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+import math
+
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from forecourt.functions.dates import calendar_date, is_above, is_up_to
 from forecourt.functions.values import total
 from forecourt.operators.frames import small_frame, stack
-from forecourt.schemas import BIGINT, ID_COLUMNS, SALE, STRING, columns
+from forecourt.schemas import ID_COLUMNS, SALE, STRING, columns
+
+# A frequent-items sketch that tracks m ids errs by at most this factor over m, as a share of all rows.
+SKETCH_ERROR_FACTOR = 3.5
 
 
 def column_profile(sales: DataFrame) -> DataFrame:
     """One row per sale column: its nulls, empty texts, exact distinct values and extremes.
 
-    All columns are counted in one scan, and only their distinct values are shuffled.
+    Each column is read on its own, which a columnar file allows, and only its distinct values are shuffled.
     """
 
-    def cell(field: StructField) -> Column:
-        is_text = field.dataType == STRING
-        return F.struct(
-            F.lit(field.name).alias("column_name"),
-            (F.col(field.name) if is_text else F.lit(None)).cast(STRING).alias("text"),
-            (F.lit(None) if is_text else F.col(field.name)).cast(BIGINT).alias("number"),
-        )
+    def distinct_values(field: StructField) -> DataFrame:
+        kind = "text" if field.dataType == STRING else "number"
+        counted = sales.groupBy(F.col(field.name).alias(kind)).agg(F.count("*").alias("rows"))
+        return counted.withColumn("column_name", F.lit(field.name))
 
-    values = (
-        sales.select(F.inline(F.array(*map(cell, SALE))))
-        .groupBy("column_name", "text", "number")
-        .agg(F.count("*").alias("rows"))
-    )
     every_column = small_frame(sales.sparkSession, zip(SALE.names), columns(column_name=STRING))
     has_value = F.col("text").isNotNull() | F.col("number").isNotNull()
     return (
-        stack([values, every_column])
+        stack([*map(distinct_values, SALE), every_column])
         .groupBy("column_name")
         .agg(
             total("rows").alias("row_count"),
@@ -84,22 +81,17 @@ def load_status(source: DataFrame, bronze: DataFrame, watermark: str | None) ->
 
 
 def heavy_keys(sales: DataFrame, share: float = 0.01) -> DataFrame:
-    """The ids that are on at least ``share`` of all rows, with their row counts.
+    """The ids that are on at least ``share`` of all rows, and perhaps a few just below, with their rows.
 
-    A frequent-items summary of fixed size names the candidates, and a second scan counts only those.
-    Neither scan shuffles the long tail of ids.
+    One scan feeds a frequent-items sketch of fixed size per column, so the long tail of ids is never
+    shuffled. A sketch may overcount an id, by less than a twentieth of ``share``, but never undercounts it.
     """
-    summary = sales.stat.freqItems(list(ID_COLUMNS), support=share / 2).first()
-    is_candidate = {
-        name: F.col(name).isin([value for value in values if value is not None])
-        for name, values in zip(ID_COLUMNS, summary, strict=True)
-    }
-    counts = (
-        sales.select(*(F.when(test, F.col(name)).alias(name) for name, test in is_candidate.items()))
-        .unpivot([], list(ID_COLUMNS), "column_name", "id_value")
-        .groupBy("column_name", "id_value")
-        .agg(F.count("*").alias("estimated_rows"))
-        .withColumn("total_rows", F.expr("sum(estimated_rows) over (partition by column_name)"))
+    reported = math.ceil(2 / share)
+    tracked = math.ceil(SKETCH_ERROR_FACTOR * 20 / share)
+    sketches = (F.expr(f"approx_top_k({name}, {reported}, {tracked}) AS {name}") for name in ID_COLUMNS)
+    return (
+        sales.agg(F.count("*").alias("total_rows"), *sketches)
+        .unpivot("total_rows", list(ID_COLUMNS), "column_name", "top")
+        .select("column_name", F.inline("top").alias("id_value", "estimated_rows"), "total_rows")
+        .where(F.col("id_value").isNotNull() & (F.try_divide("estimated_rows", "total_rows") >= share))
     )
-    is_heavy = F.col("estimated_rows") / F.col("total_rows") >= share
-    return counts.where(F.col("id_value").isNotNull() & is_heavy)

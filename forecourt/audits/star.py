@@ -12,7 +12,7 @@ from forecourt.operators.facts import facts_of, has_all_keys, with_members
 from forecourt.operators.frames import count_copies, small_frame, stack
 from forecourt.operators.skew import measured
 from forecourt.operators.star import Star
-from forecourt.schemas import FACT_KEYS, FIGURES, SALE_DATE, STRING, columns
+from forecourt.schemas import FACT_KEYS, FIGURES, SALE_DATE, STRING, Dimension, columns
 
 _LAYERS = ("source", "bronze", "fact")
 
@@ -120,20 +120,19 @@ def reconcile_layers(
 
 def _key_usage(star: Star) -> DataFrame:
     """For each ``dimension`` and ``key``: its ``members``, its ``facts`` and their ``revenue``."""
-    keys = [F.col(dimension.key).alias(dimension.name) for dimension in star.dimensions]
-    uses = star.facts.unpivot("revenue", keys, "dimension", "key").withColumn("is_fact", F.lit(True))
-    members = (
-        rows.select(
-            F.lit(d.name).alias("dimension"), F.col(d.key).alias("key"), F.lit(False).alias("is_fact")
-        )
-        for d, rows in star.dimensions.items()
-    )
-    return (
-        stack([uses, *members])
-        .groupBy("dimension", "key")
-        .agg(
-            F.count_if(~F.col("is_fact")).alias("members"),
-            F.count_if("is_fact").alias("facts"),
-            F.sum("revenue").alias("revenue"),
+
+    def usage(dimension: Dimension, members: DataFrame) -> DataFrame:
+        key = F.col(dimension.key).alias("key")
+        uses = star.facts.select(key, "revenue", F.lit(True).alias("is_fact"))
+        return (
+            stack([uses, members.select(key, F.lit(False).alias("is_fact"))])
+            .groupBy("key")
+            .agg(
+                F.lit(dimension.name).alias("dimension"),
+                F.count_if(~F.col("is_fact")).alias("members"),
+                F.count_if("is_fact").alias("facts"),
+                F.sum("revenue").alias("revenue"),
+            )
         )
-    )
+
+    return stack(usage(dimension, members) for dimension, members in star.dimensions.items())

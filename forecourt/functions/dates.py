@@ -6,22 +6,42 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 OTHER_PERIOD = "other"
+# 1 January of the year 1. Spark would also accept a year 0.
+FIRST_DAY_DIGITS = 1_01_01
+
+
+def date_digits(date_id: str = "date_id") -> Column:
+    """The number in a date id that is ``DT`` and exactly eight digits; null for any other id."""
+    text = F.col(date_id)
+    # Between two zeros, a sign or a blank fails the cast like any other stray character.
+    enclosed = F.concat(F.lit("0"), text.substr(3, 8), F.lit("0")).try_cast("int")
+    return F.when(text.startswith("DT") & (F.octet_length(text) == 10), (enclosed / 10).cast("int"))
+
+
+def date_id_with(digits: Column) -> Column:
+    """The date id that has these ``date_digits``."""
+    return F.concat(F.lit("DT"), F.lpad(digits.cast("string"), 8, "0"))
 
 
 def calendar_date(date_id: str = "date_id") -> Column:
     """The day that a date id names; null unless it is exactly ``DT`` and a real yyyyMMdd."""
     text = F.col(date_id)
     iso = F.concat_ws("-", text.substr(3, 4), text.substr(7, 2), text.substr(9, 2))
-    return F.when(text.rlike(r"\ADT(?!0000)[0-9]{8}\z"), iso.try_cast("date"))
+    return F.when(date_digits(date_id) >= FIRST_DAY_DIGITS, iso.try_cast("date"))
 
 
 def date_id_of(day: Column) -> Column:
     return F.concat(F.lit("DT"), F.translate(day.cast("string"), "-", ""))
 
 
+def month_label(day: Column) -> Column:
+    """The month of a day as yyyy-MM."""
+    return day.cast("string").substr(1, 7)
+
+
 def period(date_id: str = "date_id") -> Column:
     """The month of a date id as yyyy-MM, or ``other`` if the id is not valid."""
-    return F.coalesce(calendar_date(date_id).cast("string").substr(1, 7), F.lit(OTHER_PERIOD))
+    return F.coalesce(month_label(calendar_date(date_id)), F.lit(OTHER_PERIOD))
 
 
 def week_start(day: Column) -> Column:

@@ -19,21 +19,19 @@ _WHOLE_PART = r"\A *+([+-]?[0-9]++)(?:\.[0-9]++)? *+\z"
 
 
 def split_fields(line: Column) -> Column:
-    """The fields of a line, still in their quotes; null if its quoting is broken."""
+    """The texts that the fields of a line stand for; null if its quoting is broken."""
+    fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
     return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE),
-        F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1),
-    )
-
-
-def unquote(field: Column) -> Column:
-    """The text that a field from ``split_fields`` stands for."""
-    inside = field.substr(F.lit(2), F.length(field) - 2)
-    return F.when(field.startswith('"'), F.regexp_replace(inside, r'\\(["\\])', "$1")).otherwise(
-        field
+        line.rlike(_WELL_QUOTED_LINE), F.transform(fields, _unquote)
     )
 
 
 def whole_number(text: Column, kind: DataType) -> Column:
     """A decimal number cut to its whole part; null if it is no number or does not fit ``kind``."""
     return F.regexp_extract(text, _WHOLE_PART, 1).try_cast(kind)
+
+
+def _unquote(field: Column) -> Column:
+    inside = field.substr(F.lit(2), F.length(field) - 2)
+    unescaped = F.regexp_replace(inside, r'\\(["\\])', "$1")
+    return F.when(~field.startswith('"'), field).when(field.contains("\\"), unescaped).otherwise(inside)

@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 from collections.abc import Iterable
+from functools import reduce
+from operator import and_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -14,6 +16,11 @@ def total(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def all_present(names: Iterable[str]) -> Column:
+    """Whether none of some columns is null. Unlike ``dropna``, this filter reaches the Parquet reader."""
+    return reduce(and_, map(F.isnotnull, names))
+
+
 def constant(value: object, kind: str) -> Column:
     """A nested Python value as one literal of the SQL type ``kind``.
 

@@ -76,9 +76,10 @@ def _month_equations(sales: DataFrame) -> DataFrame:
 
     usable = sales.where(F.col("model_id").isNotNull() & is_priced())
     return (
-        usable.groupBy("model_id", month_number(calendar_date()).alias("month"))
-        .agg(F.count("*").alias("rows"), F.sum(F.ln(revenue_per_unit())).alias("log_sum"))
-        .where(F.col("month").isNotNull())
+        usable.withColumn("day", calendar_date())
+        .groupBy("model_id", month_number(F.col("day")).alias("month"))
+        .agg(F.count("day").alias("rows"), F.sum(F.ln(revenue_per_unit())).alias("log_sum"))
+        .where(F.col("rows") > 0)
         .groupBy("model_id")
         .agg(F.collect_list(F.struct("month", "rows", "log_sum")).alias("cells"))
         .select("cells")

@@ -10,7 +10,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.skew import with_group_totals
+from forecourt.operators.skew import measured, with_group_totals
 from forecourt.sources.scratch import materialize
 
 
@@ -26,7 +26,7 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(edges):
-        edges = materialize(_small_star(_large_star(edges)))
+        edges = materialize(_small_star(measured(_large_star(edges))))
     return edges
 
 

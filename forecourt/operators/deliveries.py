@@ -7,12 +7,13 @@ file's header to be understood, so a large file is parsed by many tasks at once.
 from __future__ import annotations
 
 from functools import reduce
-from operator import and_, or_
+from operator import or_
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.delimited import split_fields, unquote, whole_number
+from forecourt.functions.delimited import split_fields, whole_number
+from forecourt.functions.values import constant
 from forecourt.operators.skew import lookup, measured
 from forecourt.schemas import DELIVERED_LINE, HEADER_NAMES, SALE, SALE_COLUMNS, STRING
 
@@ -30,7 +31,7 @@ def headers(lines: DataFrame) -> DataFrame:
         .groupBy("file_name")
         .agg(F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("text"))
     )
-    names = F.transform(split_fields(F.col("text")), unquote)
+    names = split_fields(F.col("text"))
     return first_lines.select("file_name", "header_line_no", names.alias("header_names"))
 
 
@@ -43,24 +44,16 @@ def check_lines(lines: DataFrame) -> DataFrame:
     """
     line = [*DELIVERED_LINE.names, "is_header"]
     split = lookup(non_empty(lines), measured(_layouts(lines)), "file_name", "inner").withColumns(
-        {
-            "is_header": F.col("line_no") == F.col("header_line_no"),
-            "fields": split_fields(F.col("line_text")),
-        }
+        {"is_header": F.col("line_no") == F.col("header_line_no"), "fields": split_fields(F.col("line_text"))}
     )
-    fault = F.when(~F.col("is_good_header"), "header").when(
-        ~F.array_size("fields").eqNullSafe(F.col("field_count")), "layout"
-    )
-    picked = [unquote(F.get("fields", f"{name}_at")).alias(name) for name in SALE_COLUMNS]
+    fits_header = F.array_size("fields").eqNullSafe(F.col("field_count"))
+    fault = F.when(F.isnull("positions"), "header").when(~fits_header, "layout")
+    picked = (F.expr(f"get(fields, positions[{index}]) AS {name}") for index, name in enumerate(SALE_COLUMNS))
     texts = split.select(*line, fault.alias("fault"), *picked)
 
-    numbers = {f.name: whole_number(F.col(f.name), f.dataType) for f in _NUMBER_FIELDS}
-    typed = texts.select(
-        *line,
-        "fault",
-        *((F.col(name) != "").alias(f"has_{name}") for name in numbers),
-        *(numbers.get(name, F.nullif(name, F.lit(""))).alias(name) for name in SALE_COLUMNS),
-    )
+    numbers = {field.name: whole_number(F.col(field.name), field.dataType) for field in _NUMBER_FIELDS}
+    values = {name: F.expr(f"nullif({name}, '')") for name in SALE_COLUMNS} | numbers
+    typed = texts.withColumns(values | {f"has_{name}": F.col(name) != "" for name in numbers})
     bad_number = reduce(or_, (F.col(f"has_{name}") & F.isnull(name) for name in numbers))
     reason = F.coalesce("fault", F.when(bad_number & ~F.col("is_header"), "number"))
     is_good = F.isnull("reject_reason")
@@ -96,21 +89,19 @@ def failed_files(checked: DataFrame) -> DataFrame:
     )
 
 
+def expected_header() -> Column:
+    return constant(list(HEADER_NAMES.values()), "array<string>")
+
+
 def _layouts(lines: DataFrame) -> DataFrame:
-    """For each file, whether its header is good, how many fields it has and where each column is."""
-    names = F.col("header_names")
+    """Each file's ``field_count`` and the ``positions`` of the sale columns, null under a bad header."""
+    names, expected = F.col("header_names"), expected_header()
     field_count = F.array_size(names)
-    spelled_once = (
-        field_count - F.array_size(F.array_remove(names, header)) == 1
-        for header in HEADER_NAMES.values()
-    )
+    is_good = F.forall(expected, lambda name: field_count - F.array_size(F.array_remove(names, name)) == 1)
+    positions = F.transform(expected, lambda name: (F.array_position(names, name) - 1).cast("int"))
     return headers(lines).select(
         "file_name",
         "header_line_no",
         field_count.alias("field_count"),
-        reduce(and_, spelled_once, names.isNotNull()).alias("is_good_header"),
-        *(
-            (F.array_position(names, header) - 1).cast("int").alias(f"{column}_at")
-            for column, header in HEADER_NAMES.items()
-        ),
+        F.when(is_good, positions).alias("positions"),
     )

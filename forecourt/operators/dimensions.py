@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import date_digits, date_id_with
 from forecourt.operators.keys import fresh_key
 from forecourt.operators.skew import lookup, measured, with_group_totals
 from forecourt.schemas import Dimension
@@ -15,23 +16,38 @@ def distinct_members(sales: DataFrame, dimension: Dimension) -> DataFrame:
     return sales.select(*dimension.member_columns).distinct()
 
 
-def latest_members(sales: DataFrame, dimension: Dimension) -> DataFrame:
-    """One row per id, with its attribute, ``last_date_id`` and number of ``sale_rows``.
+def sightings(sales: DataFrame, dimension: Dimension) -> DataFrame:
+    """The sales reduced to a few rows per id and attribute, with their number and first and last date id.
 
-    A branch or dealer has the name on its sale with the greatest date id, and the greatest such name
-    if there are several. Sales without an id form one member that has no attribute.
+    Spark has to sort all rows for the greatest text of a group, but only to hash them for the greatest
+    number. Date ids of the usual shape are therefore compared by their digits, and each of the rare other
+    ones gives a sighting of its own.
     """
-    sale_rows = F.count("*").alias("sale_rows")
-    if not dimension.is_renamable:
-        last_date = F.max("date_id").alias("last_date_id")
-        return sales.groupBy(*dimension.member_columns).agg(last_date, sale_rows)
-    latest = F.max(F.struct("date_id", dimension.attribute))
-    name = F.when(F.col(dimension.id).isNotNull(), latest[dimension.attribute])
-    return sales.groupBy(dimension.id).agg(
-        name.alias(dimension.attribute), latest["date_id"].alias("last_date_id"), sale_rows
+    odd_id = F.when(F.isnull("digits"), F.col("date_id")).alias("odd_id")
+    return (
+        sales.withColumn("digits", date_digits())
+        .groupBy(*dimension.member_columns, odd_id)
+        .agg(F.count("*").alias("sale_rows"), F.min("digits").alias("first"), F.max("digits").alias("last"))
+        .select(
+            *dimension.member_columns,
+            "sale_rows",
+            F.coalesce("odd_id", date_id_with(F.col("first"))).alias("first_date_id"),
+            F.coalesce("odd_id", date_id_with(F.col("last"))).alias("last_date_id"),
+        )
     )
 
 
+def latest_members(sales: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row per id, with its attribute and number of ``sale_rows``.
+
+    A branch or dealer has the name on its sale with the greatest date id, which is ``last_date_id``, and
+    the greatest such name if there are several. Sales without an id form one member without an attribute.
+    """
+    if dimension.is_renamable:
+        return _latest_names(sightings(sales, dimension), dimension)
+    return sales.groupBy(*dimension.member_columns).agg(F.count("*").alias("sale_rows"))
+
+
 def keyed(members: DataFrame, dimension: Dimension, above: int = 0) -> DataFrame:
     """Distinct ``members`` as dimension rows, with keys greater than ``above``."""
     key = fresh_key(dimension.member_columns, above)
@@ -57,27 +73,21 @@ def merge_members(
     makes the merge repeatable and keeps a sale from being counted once per name.
     """
     if dimension.is_renamable:
-        last_date = F.max("date_id").alias("date_id")
-        seen = measured(sales.groupBy(*dimension.member_columns).agg(last_date))
-        latest = latest_members(seen, dimension).select(*dimension.member_columns)
+        seen = measured(sightings(sales, dimension).drop("first_date_id"))
+        latest = _latest_names(seen, dimension)
     else:
         seen = latest = measured(distinct_members(sales, dimension))
-    arrivals = lookup(
-        latest if one_per_id else seen,
-        stored.select(dimension.id).distinct(),
-        dimension.id,
-        "anti",
-        null_safe=one_per_id,
-    )
+    stored_ids = stored.select(dimension.id)
+    unknown = lookup(latest if one_per_id else seen, stored_ids, dimension.id, "anti", null_safe=one_per_id)
     kept = overwrite_attribute(stored, latest, dimension) if dimension.attribute else stored
-    return kept.unionByName(keyed(arrivals, dimension, above))
+    return kept.unionByName(keyed(distinct_members(unknown, dimension), dimension, above))
 
 
 def overwrite_attribute(rows: DataFrame, latest: DataFrame, dimension: Dimension) -> DataFrame:
     """Give the rows whose id is in ``latest`` the attribute it has there, even a null one."""
-    news = latest.select(dimension.id, F.struct(dimension.attribute).alias("_latest"))
-    value = F.coalesce("_latest", F.struct(dimension.attribute))[dimension.attribute]
-    return lookup(rows, news, dimension.id).withColumn(dimension.attribute, value).drop("_latest")
+    news = latest.select(dimension.id, F.col(dimension.attribute).alias("_news"), F.lit(True).alias("_found"))
+    value = F.when(F.col("_found"), F.col("_news")).otherwise(F.col(dimension.attribute))
+    return lookup(rows, news, dimension.id).withColumn(dimension.attribute, value).drop("_news", "_found")
 
 
 def lowest_keys(stored: DataFrame, dimension: Dimension) -> DataFrame:
@@ -91,3 +101,12 @@ def with_surviving_key(stored: DataFrame, dimension: Dimension) -> DataFrame:
     lowest = with_group_totals(stored, [dimension.id], {"surviving_key": F.min(dimension.key)})
     own_if_anonymous = F.when(F.col(dimension.id).isNull(), F.col(dimension.key))
     return lowest.withColumn("surviving_key", F.coalesce(own_if_anonymous, "surviving_key"))
+
+
+def _latest_names(seen: DataFrame, dimension: Dimension) -> DataFrame:
+    latest = F.max(F.struct("last_date_id", dimension.attribute))
+    return seen.groupBy(dimension.id).agg(
+        F.when(F.col(dimension.id).isNotNull(), latest[dimension.attribute]).alias(dimension.attribute),
+        latest["last_date_id"].alias("last_date_id"),
+        F.sum("sale_rows").alias("sale_rows"),
+    )

@@ -9,24 +9,34 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.frames import stack
+from forecourt.functions.values import all_present
+from forecourt.operators.dimensions import sightings
+from forecourt.operators.frames import greatest, stack
 from forecourt.operators.keys import fresh_key
-from forecourt.operators.skew import hot_keys, salt_both
+from forecourt.operators.skew import lookup
 from forecourt.schemas import Dimension
 from forecourt.sources.scratch import materialize
 
 
-def daily_names(sales: DataFrame, dimension: Dimension) -> DataFrame:
-    """Each member's greatest name on each date, which is called ``valid_from``."""
-    named = sales.dropna(subset=[*dimension.member_columns, "date_id"])
-    return named.groupBy(dimension.id, F.col("date_id").alias("valid_from")).agg(
-        F.max(dimension.attribute).alias(dimension.attribute)
-    )
-
-
 def name_versions(sales: DataFrame, dimension: Dimension) -> DataFrame:
-    """The versions in ``sales``. ``valid_to`` is exclusive, and null for the current version."""
-    return _versions(daily_names(sales, dimension).withColumn("version_no", F.lit(1)), dimension)
+    """The versions in ``sales``. ``valid_to`` is exclusive, and null for the current version.
+
+    Most members only ever have one name. Just the others are followed from date to date.
+    """
+    named, name = _named(sales, dimension), dimension.attribute
+    members = materialize(
+        sightings(named, dimension)
+        .groupBy(dimension.id)
+        .agg(
+            F.min("first_date_id").alias("valid_from"),
+            F.max(name).alias(name),
+            (F.min(name) < F.max(name)).alias("is_renamed"),
+        )
+    )
+    steady = members.where(~F.col("is_renamed")).drop("is_renamed")
+    renamed = lookup(named, members.where("is_renamed").select(dimension.id), dimension.id, "semi")
+    names = stack([steady, _daily_names(renamed, dimension)])
+    return _versions(names.withColumn("version_no", F.lit(1)), dimension)
 
 
 def with_version_keys(versions: DataFrame, dimension: Dimension, above: int = 0) -> DataFrame:
@@ -45,7 +55,7 @@ def merge_versions(
     is_stored = F.col("version_key").isNotNull()
     current_since = F.max(F.when(is_stored, F.col("valid_from"))).over(Window.partitionBy(dimension.id))
     names = (
-        stack([history.where("is_current"), daily_names(sales, dimension)])
+        stack([history.where("is_current"), _daily_names(_named(sales, dimension), dimension)])
         .withColumn("_is_past", F.coalesce(F.col("valid_from") <= current_since, F.lit(False)))
         .where(is_stored | ~F.col("_is_past"))
         .drop("_is_past")
@@ -65,27 +75,40 @@ def merge_versions(
 def with_names_as_of(sales: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
     """Add ``name_then``, the name in force on the sale's date, and ``name_now``, the latest one.
 
-    Sales and versions are sorted into one timeline per member, along which names are carried forward,
-    so no sale is paired with each of its member's versions. The sales of a hot member are split over
-    several timelines that each get a copy of its versions.
+    A member's versions, at most one per date, are packed into a sorted array. Each sale joins that one row
+    and searches it by halving, so no sale is sorted or paired with each of its member's versions.
     """
-    changes = versions.select(
-        dimension.id, F.col("valid_from").alias("date_id"), F.col(dimension.attribute).alias("_name")
+    in_order = F.sort_array(F.collect_list(F.struct("valid_from", dimension.attribute)))
+    timelines = materialize(
+        versions.groupBy(dimension.id).agg(
+            in_order["valid_from"].alias("_starts"),
+            in_order[dimension.attribute].alias("_names"),
+            F.count("*").alias("_length"),
+        )
     )
-    *sides, timeline = salt_both(sales, changes, [dimension.id], hot_keys(sales, [dimension.id]))
-    is_sale = F.col("_name").isNull()
-    in_order = Window.partitionBy(*timeline).orderBy("date_id", is_sale)
-    so_far = in_order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
-    name = F.last("_name", ignorenulls=True)
-    return (
-        stack(sides)
-        .withColumns({"name_then": name.over(so_far), "name_now": name.over(whole)})
-        .where(is_sale)
-        .select(*sales.columns, "name_then", "name_now")
+    searched = lookup(sales, timelines, dimension.id).withColumn("_in_force", F.lit(-1))
+    for bit in reversed(range((greatest(timelines, "_length") or 0).bit_length())):
+        later = F.col("_in_force") + 2**bit
+        has_begun = F.get("_starts", later) <= F.col("date_id")
+        searched = searched.withColumn("_in_force", F.when(has_begun, later).otherwise(F.col("_in_force")))
+    return searched.select(
+        *sales.columns,
+        F.get("_names", "_in_force").alias("name_then"),
+        F.element_at("_names", -1).alias("name_now"),
     )
 
 
+def _named(sales: DataFrame, dimension: Dimension) -> DataFrame:
+    needed = [*dimension.member_columns, "date_id"]
+    return sales.select(*needed).where(all_present(needed))
+
+
+def _daily_names(named: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each member's greatest name on each date, which is called ``valid_from``."""
+    per_day = named.groupBy(dimension.id, F.col("date_id").alias("valid_from"))
+    return per_day.agg(F.max(dimension.attribute).alias(dimension.attribute))
+
+
 def _versions(names: DataFrame, dimension: Dimension) -> DataFrame:
     """Keep the dates on which the name changes, numbered on from the first row's ``version_no``."""
     in_order = Window.partitionBy(dimension.id).orderBy("valid_from")

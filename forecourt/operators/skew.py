@@ -14,7 +14,9 @@ from operator import and_, eq
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.values import constant, row_hash
+from forecourt.functions.values import row_hash
+from forecourt.operators.frames import small_frame
+from forecourt.schemas import BIGINT, INT, columns
 from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import materialize
 
@@ -53,27 +55,6 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
     return dict(hot.select("hash", tasks).collect())
 
 
-def salt_both(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Mapping[int, int]
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Split the hot keys of ``rows`` into parts, and copy ``table``'s rows into every such part.
-
-    Returns both sides and the columns that now identify a part. A row's part follows from its
-    content and its input partition, so exact copies spread out too and a retried task agrees with
-    its first attempt.
-    """
-    if not hot:
-        return rows, table, list(keys)
-    position = F.array_position(constant(list(hot), "array<bigint>"), row_hash(keys))
-    parts = constant([1, *hot.values()], "array<bigint>")[position]
-    content = F.xxhash64(*rows.columns) % parts + F.spark_partition_id()
-    return (
-        rows.withColumn("_salt", F.pmod(content, parts)),
-        table.withColumn("_salt", F.explode(F.sequence(F.lit(0), parts - 1))),
-        [*keys, "_salt"],
-    )
-
-
 def lookup(
     rows: DataFrame,
     table: DataFrame,
@@ -83,8 +64,9 @@ def lookup(
 ) -> DataFrame:
     """Join many ``rows`` to a ``table`` with few rows per key.
 
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``. A small table is broadcast; otherwise both
-    sides are shuffled with the hot keys salted. With ``null_safe`` null matches null.
+    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``; for the last two the table may repeat its keys
+    freely. A small table is broadcast. Otherwise both sides are shuffled, with the hot keys salted. With
+    ``null_safe`` null matches null.
     """
     return lookup_each(rows, [(table, on)], how, null_safe)
 
@@ -105,7 +87,8 @@ def lookup_each(
         if is_small(table):
             joined = _join(joined, F.broadcast(table), keys, how, null_safe)
         else:
-            sides = salt_both(joined, table, keys, hot_keys(rows, keys))
+            needed = table.select(*keys).distinct() if how in ("semi", "anti") else table
+            sides = _salt_both(joined, needed, keys, hot_keys(rows, keys))
             joined = _join(*sides, how, null_safe).drop("_salt")
     return joined
 
@@ -123,7 +106,7 @@ def with_group_totals(
     hot = hot_keys(rows, keys)
     if not hot:
         return rows.withColumns(windowed)
-    is_hot = F.array_contains(constant(list(hot), "array<bigint>"), row_hash(keys))
+    is_hot = row_hash(keys).isin(list(hot))
     crowded = rows.where(is_hot)
     summary = crowded.groupBy(*keys).agg(*(value.alias(name) for name, value in totals.items()))
     ordinary = rows.where(~is_hot).withColumns(windowed)
@@ -152,6 +135,28 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     )
 
 
+def _salt_both(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Mapping[int, int]
+) -> tuple[DataFrame, DataFrame, list[str]]:
+    """Split the hot keys of ``rows`` into parts, and copy ``table``'s rows into every such part.
+
+    Returns both sides and the columns that now identify a part. A row's part follows from its content and
+    its input partition, so exact copies spread out too and a retried task agrees with its first attempt.
+    """
+    if not hot:
+        return rows, table, list(keys)
+    splits = F.broadcast(small_frame(rows.sparkSession, hot.items(), columns(_hash=BIGINT, _parts=INT)))
+    parts = F.col("_parts")
+    own_part = F.pmod(F.hash(*rows.columns) % parts + F.spark_partition_id(), parts)
+    every_part = F.sequence(F.lit(0), F.coalesce(parts - 1, F.lit(0)))
+
+    def salted(side: DataFrame, salt: Column) -> DataFrame:
+        marked = side.join(splits, row_hash(keys) == F.col("_hash"), "left")
+        return marked.select(*side.columns, salt.alias("_salt"))
+
+    return salted(rows, F.coalesce(own_part, F.lit(0))), salted(table, F.explode(every_part)), [*keys, "_salt"]
+
+
 def _join(
     rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool
 ) -> DataFrame:

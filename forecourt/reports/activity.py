@@ -6,14 +6,12 @@ per month therefore answers any longer period without reading the sales again.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import and_
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import BinaryType
 
-from forecourt.functions.dates import OTHER_PERIOD, period
+from forecourt.functions.dates import calendar_date, month_label
+from forecourt.functions.values import all_present
 from forecourt.schemas import BIGINT, STRING, columns
 
 COUNTED = {
@@ -32,14 +30,15 @@ def monthly_sketches(sales: DataFrame) -> DataFrame:
 
     def sketch(ids: tuple[str, ...]) -> Column:
         # Hashed first, because the sketch takes a single column and would skip empty text.
-        is_known = reduce(and_, (F.col(name).isNotNull() for name in ids))
-        return F.hll_sketch_agg(F.when(is_known, F.xxhash64(*ids)), LOG_REGISTERS)
+        return F.hll_sketch_agg(F.when(all_present(ids), F.xxhash64(*ids)), LOG_REGISTERS)
 
+    # Filtering on the count, and not on the day, keeps Spark from parsing each date id twice.
     return (
-        sales.withColumn("month", period())
-        .where(F.col("month") != OTHER_PERIOD)
-        .groupBy("month")
-        .agg(F.count("*").alias("sale_rows"), *(sketch(ids).alias(n) for n, ids in COUNTED.items()))
+        sales.withColumn("day", calendar_date())
+        .groupBy(F.trunc("day", "month").alias("month"))
+        .agg(F.count("day").alias("sale_rows"), *(sketch(ids).alias(name) for name, ids in COUNTED.items()))
+        .where(F.col("sale_rows") > 0)
+        .withColumn("month", month_label(F.col("month")))
     )
 
 

@@ -9,7 +9,7 @@ from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
 from forecourt.audits import deliveries as audit
-from forecourt.functions.delimited import split_fields, unquote, whole_number
+from forecourt.functions.delimited import split_fields, whole_number
 from forecourt.plans.deliveries import load_good_lines, load_new_records, load_whole_files
 from forecourt.schemas import BIGINT, DELIVERED_LINE, DELIVERED_SALE, INT, SALE_COLUMNS, STRING, columns
 from forecourt.sources.deliveries import read_lines, write_delivery
@@ -49,8 +49,7 @@ def lines_of(spark, **files):
 def test_every_short_line_and_some_very_long_ones_split_by_the_rules(spark):
     lines = ["".join(chars) for length in range(8) for chars in product('é,"\\', repeat=length)]
     lines += ['"' + 'a\\"' * 100_000 + '",b', '"a",' * 50_000, '"' + "a" * 100_000, '"a\\\nb",🚗\r']
-    fields = F.transform(split_fields(F.col("text")), unquote)
-    found = frame(spark, zip(lines), TEXT).select("text", fields).toArrow()
+    found = frame(spark, zip(lines), TEXT).select("text", split_fields(F.col("text"))).toArrow()
     assert dict(zip(*found.to_pydict().values())) == {line: scan_fields(line) for line in lines}
 
 
