@@ -6,18 +6,19 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import is_up_to
-from forecourt.functions.values import checksum, row_hash, total
-from forecourt.operators.frames import count_copies, stack
-from forecourt.operators.ordering import running_max, with_earlier
-from forecourt.operators.skew import lookup, measured
+from forecourt.functions.values import checksum, row_hash, sum_or_zero
+from forecourt.operators.frames import count_copies, union_all
+from forecourt.operators.joins import lookup
+from forecourt.operators.running import running_max, with_earlier_totals
+from forecourt.operators.sizes import materialize_if_large
 from forecourt.schemas import BRONZE, ID_COLUMNS, SALE_COLUMNS
 from forecourt.sources.scratch import materialize
 
 
 def recopied_dates(bronze: DataFrame) -> DataFrame:
     """The date ids that more than one slice holds. Only their rows can have been copied twice."""
-    spans = bronze.groupBy("date_id").agg((F.min("loaded_at") < F.max("loaded_at")).alias("again"))
-    return spans.where("again").select("date_id")
+    is_recopied = (F.min("loaded_at") < F.max("loaded_at")).alias("is_recopied")
+    return bronze.groupBy("date_id").agg(is_recopied).where("is_recopied").select("date_id")
 
 
 def drifted_dates(source: DataFrame, bronze: DataFrame, watermark: str | None) -> DataFrame:
@@ -37,7 +38,7 @@ def drifted_dates(source: DataFrame, bronze: DataFrame, watermark: str | None) -
         )
 
     differs = (F.sum("rows") != 0) | (F.sum("checksum") != 0)
-    balance = stack([summary(source, 1), summary(bronze, -1)]).groupBy("date_id")
+    balance = summary(source, 1).union(summary(bronze, -1)).groupBy("date_id")
     return balance.agg(differs.alias("differs")).where("differs").select("date_id")
 
 
@@ -52,9 +53,9 @@ def missed_rows(source: DataFrame, bronze: DataFrame, watermark: str | None) ->
     shortfall = (F.col("in_source") - F.col("in_bronze")).alias("missing_copies")
     missing = materialize(copies.select(*SALE_COLUMNS, shortfall).where("missing_copies > 0"))
 
-    wanted = missing.select(*ID_COLUMNS).distinct()
+    wanted = missing.select(*ID_COLUMNS)
     namesakes = lookup(copied.select(*ID_COLUMNS), wanted, ID_COLUMNS, "semi", null_safe=True)
-    found = measured(namesakes.distinct().withColumn("has_namesake", F.lit(True)))
+    found = materialize_if_large(namesakes.distinct().withColumn("has_namesake", F.lit(True)))
     cause = F.when(F.isnull("date_id"), "undated").when(F.col("has_namesake"), "differs")
     return lookup(missing, found, ID_COLUMNS, null_safe=True).select(
         *missing.columns, cause.otherwise("late").alias("cause")
@@ -62,28 +63,35 @@ def missed_rows(source: DataFrame, bronze: DataFrame, watermark: str | None) ->
 
 
 def audit_slices(bronze: DataFrame, watermark: str | None) -> DataFrame:
-    """One row per slice: its dates, the rows earlier slices had delivered, and if its run finished."""
-    per_date = bronze.groupBy("loaded_at", "date_id").agg(F.count("*").alias("rows"))
-    suspects = lookup(bronze, measured(recopied_dates(bronze)), "date_id", "semi")
-    first_copy = F.min("loaded_at").over(Window.partitionBy(*SALE_COLUMNS))
-    recopied = (
-        suspects.groupBy(*BRONZE.names)
-        .agg(F.count("*").alias("copies"))
-        .select("loaded_at", F.when(F.col("loaded_at") > first_copy, F.col("copies")).alias("again"))
+    """One row per slice: its dates, the rows that earlier slices had, and if its run finished."""
+    per_date = materialize_if_large(
+        bronze.groupBy("loaded_at", "date_id").agg(F.count("*").alias("rows"))
     )
+    suspects = lookup(bronze, recopied_dates(per_date), "date_id", "semi")
     slices = (
-        stack([per_date, recopied])
+        union_all([per_date, _later_copies(suspects)])
         .groupBy("loaded_at")
         .agg(
-            total("rows").alias("row_count"),
+            sum_or_zero("rows").alias("row_count"),
             F.min("date_id").alias("min_date_id"),
             F.max("date_id").alias("max_date_id"),
-            total("again").alias("recopied_rows"),
+            sum_or_zero("copies").alias("recopied_rows"),
         )
     )
+    in_order, _ = with_earlier_totals(slices, ["loaded_at"], reached=running_max("max_date_id"))
     overlaps = F.coalesce(F.col("min_date_id") <= F.col("reached"), F.lit(False))
     is_unfinished = F.lit(True) if watermark is None else F.col("max_date_id") > watermark
-    in_order, _ = with_earlier(slices, ["loaded_at"], reached=running_max("max_date_id"))
     return in_order.select(
         *slices.columns, overlaps.alias("overlaps_earlier"), is_unfinished.alias("is_unfinished")
     )
+
+
+def _later_copies(bronze: DataFrame) -> DataFrame:
+    """The ``copies`` of each sale in each slice, except in the first slice that holds the sale."""
+    return (
+        bronze.groupBy(*BRONZE.names)
+        .agg(F.count("*").alias("copies"))
+        .withColumn("first_loaded_at", F.min("loaded_at").over(Window.partitionBy(*SALE_COLUMNS)))
+        .where(F.col("loaded_at") > F.col("first_loaded_at"))
+        .select("loaded_at", "copies")
+    )

@@ -5,25 +5,25 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.values import checksum, constant
+from forecourt.functions.values import checksum
 from forecourt.operators.deliveries import expected_header, headers
 from forecourt.operators.skew import with_group_totals
 from forecourt.sources.scratch import materialize
 
-LINES_PER_BLOCK = 65_536
+LINES_PER_BLOCK = 16_384
+_HASH_SEEDS = (1, 2)
 
 
 def audit_deliveries(lines: DataFrame) -> DataFrame:
     """One row per file: its length, how its header departs from the standard, and what it copies.
 
-    ``copy_of`` is the least file name with the same sequence of non-empty lines, or null for that file
-    itself.
+    ``copy_of`` is the least file name with the same sequence of non-empty lines, or null for that
+    file itself.
     """
     files = materialize(_contents(lines).join(headers(lines), "file_name", "left"))
     compared = with_group_totals(files, ["lines", "checksums"], {"original": F.min("file_name")})
 
-    names = F.coalesce("header_names", constant([], "array<string>"))
-    expected = expected_header()
+    names, expected = F.coalesce("header_names", F.array()), expected_header()
     extra = F.filter(names, lambda name: ~F.array_contains(expected, name))
     return compared.select(
         "file_name",
@@ -38,30 +38,30 @@ def audit_deliveries(lines: DataFrame) -> DataFrame:
 def _contents(lines: DataFrame) -> DataFrame:
     """Each file's number of non-empty ``lines``, and 128 bits of ``checksums`` over their sequence.
 
-    A line is hashed together with its position among the non-empty lines. Positions are counted within
-    blocks and shifted by the blocks before, so a huge file spreads over many tasks, and only hashes
-    are shuffled, never text.
+    A line is hashed together with its position among the non-empty lines. Positions are counted
+    within blocks and shifted by the blocks before, so a huge file spreads over many tasks. Only
+    hashes are shuffled, never text.
     """
-    seeds = (1, 2)
     hashed = lines.select(
         "file_name",
         "line_no",
         F.expr(f"line_no div {LINES_PER_BLOCK}").alias("block"),
-        (F.col("line_text") != "").alias("counts"),
-        *(F.xxhash64(F.lit(seed), "line_text").alias(f"hash_{seed}") for seed in seeds),
+        (F.col("line_text") != "").alias("has_text"),
+        *(F.xxhash64(F.lit(seed), "line_text").alias(f"hash_{seed}") for seed in _HASH_SEEDS),
     )
     block = ["file_name", "block"]
-    sizes = hashed.groupBy(*block).agg(F.count_if("counts").alias("size"))
+    sizes = hashed.groupBy(*block).agg(F.count_if("has_text").alias("size"))
     before = F.sum("size").over(Window.partitionBy("file_name").orderBy("block")) - F.col("size")
-    within = F.count_if("counts").over(Window.partitionBy(*block).orderBy("line_no"))
+    within = F.count_if("has_text").over(Window.partitionBy(*block).orderBy("line_no"))
     placed = (
         hashed.withColumn("within", within)
         .join(sizes.select(*block, before.alias("before")), block)
         .withColumn("position", F.col("before") + F.col("within"))
     )
     checksums = (
-        checksum(F.when(F.col("counts"), F.xxhash64(f"hash_{seed}", "position"))) for seed in seeds
+        checksum(F.when(F.col("has_text"), F.xxhash64(f"hash_{seed}", "position")))
+        for seed in _HASH_SEEDS
     )
     return placed.groupBy("file_name").agg(
-        F.count_if("counts").alias("lines"), F.array(*checksums).alias("checksums")
+        F.count_if("has_text").alias("lines"), F.array(*checksums).alias("checksums")
     )

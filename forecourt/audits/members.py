@@ -5,20 +5,20 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.values import total
-from forecourt.operators.dimensions import latest_members, sightings
-from forecourt.operators.facts import Dimensions
-from forecourt.operators.frames import stack
-from forecourt.operators.skew import measured, with_group_totals
+from forecourt.functions.values import sum_or_zero
+from forecourt.operators.dimensions import Dimensions, latest_members, member_spans
+from forecourt.operators.frames import union_all
+from forecourt.operators.sizes import materialize_if_large
+from forecourt.operators.skew import with_group_totals
 from forecourt.schemas import RENAMABLE_DIMENSIONS, STRING, Dimension
 
 _MEMBER = ("dimension", "member_id")
 
 
 def name_conflicts(sales: DataFrame) -> DataFrame:
-    """Every name of each branch and dealer id that has several, with when and how often it is used."""
-    names = stack(
-        sightings(sales.where(F.col(dimension.id).isNotNull()), dimension)
+    """Every name of each branch and dealer id that has several, with its dates and its rows."""
+    names = union_all(
+        member_spans(sales.where(F.isnotnull(dimension.id)), dimension)
         .groupBy(*_member(dimension), F.col(dimension.attribute).alias("member_name"))
         .agg(
             F.sum("sale_rows").alias("sale_rows"),
@@ -27,7 +27,7 @@ def name_conflicts(sales: DataFrame) -> DataFrame:
         )
         for dimension in RENAMABLE_DIMENSIONS
     )
-    counted = with_group_totals(measured(names), _MEMBER, {"name_count": F.count("*")})
+    counted = with_group_totals(materialize_if_large(names), _MEMBER, {"name_count": F.count("*")})
     return counted.where(F.col("name_count") > 1).select(
         *_MEMBER, "member_name", "name_count", "sale_rows", "first_date_id", "last_date_id"
     )
@@ -51,14 +51,14 @@ def change_preview(silver: DataFrame, dimensions: Dimensions) -> DataFrame:
         .otherwise("changed")
     )
     return (
-        stack([*sold, *stored])
-        .where(F.col("member_id").isNotNull())
+        union_all([*sold, *stored])
+        .where(F.isnotnull("member_id"))
         .groupBy(*_MEMBER)
         .agg(
             change.alias("change_type"),
             latest["value"].alias("new_attribute"),
             F.min("key").alias("stored_key"),
-            total("sale_rows").alias("sale_rows"),
+            sum_or_zero("sale_rows").alias("sale_rows"),
         )
     )
 

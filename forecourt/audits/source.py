@@ -9,18 +9,19 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructField
 
 from forecourt.functions.dates import calendar_date, is_above, is_up_to
-from forecourt.functions.values import total
-from forecourt.operators.frames import small_frame, stack
-from forecourt.schemas import ID_COLUMNS, SALE, STRING, columns
+from forecourt.functions.values import all_present, sum_or_zero
+from forecourt.operators.frames import local_frame, union_all
+from forecourt.schemas import ID_COLUMNS, SALE, STRING, schema_of
 
-# A frequent-items sketch that tracks m ids errs by at most this factor over m, as a share of all rows.
+# A frequent-items sketch that tracks m ids errs by at most this factor over m, as a share of rows.
 SKETCH_ERROR_FACTOR = 3.5
 
 
 def column_profile(sales: DataFrame) -> DataFrame:
     """One row per sale column: its nulls, empty texts, exact distinct values and extremes.
 
-    Each column is read on its own, which a columnar file allows, and only its distinct values are shuffled.
+    Each column is read on its own, so Parquet data is read once in all, and only a column's
+    distinct values are shuffled.
     """
 
     def distinct_values(field: StructField) -> DataFrame:
@@ -28,15 +29,16 @@ def column_profile(sales: DataFrame) -> DataFrame:
         counted = sales.groupBy(F.col(field.name).alias(kind)).agg(F.count("*").alias("rows"))
         return counted.withColumn("column_name", F.lit(field.name))
 
-    every_column = small_frame(sales.sparkSession, zip(SALE.names), columns(column_name=STRING))
-    has_value = F.col("text").isNotNull() | F.col("number").isNotNull()
+    # These rows count for nothing, but give each column a result even if the table is empty.
+    every_column = local_frame(sales.sparkSession, zip(SALE.names), schema_of(column_name=STRING))
+    has_value = F.isnotnull("text") | F.isnotnull("number")
     return (
-        stack([*map(distinct_values, SALE), every_column])
+        union_all([*map(distinct_values, SALE), every_column])
         .groupBy("column_name")
         .agg(
-            total("rows").alias("row_count"),
-            total(F.when(~has_value, F.col("rows"))).alias("null_count"),
-            total(F.when(F.col("text") == "", F.col("rows"))).alias("empty_count"),
+            sum_or_zero("rows").alias("row_count"),
+            sum_or_zero(F.when(~has_value, F.col("rows"))).alias("null_count"),
+            sum_or_zero(F.when(F.col("text") == "", F.col("rows"))).alias("empty_count"),
             F.count_if(has_value).alias("distinct_count"),
             F.coalesce(F.min("text"), F.min("number").cast(STRING)).alias("min_value"),
             F.coalesce(F.max("text"), F.max("number").cast(STRING)).alias("max_value"),
@@ -48,17 +50,17 @@ def column_profile(sales: DataFrame) -> DataFrame:
 def date_ids(sales: DataFrame) -> DataFrame:
     """One row per date id: the day it names, if any, and the rows whose date parts disagree."""
     parts = ["sale_day", "sale_month", "sale_year"]
-    spellings = sales.groupBy("date_id", *parts).agg(F.count("*").alias("rows"))
-    day = F.col("calendar_date")
-    is_incomplete = F.array_size(F.array_compact(F.array(*parts))) < len(parts)
+    day, rows = F.col("calendar_date"), F.col("rows")
     differs = F.array(*parts) != F.array(F.dayofmonth(day), F.month(day), F.year(day))
-    mismatches = total(F.when(~is_incomplete & differs, F.col("rows")))
+    mismatches = sum_or_zero(F.when(all_present(parts) & differs, rows))
     return (
-        spellings.withColumn("calendar_date", calendar_date())
+        sales.groupBy("date_id", *parts)
+        .agg(F.count("*").alias("rows"))
+        .withColumn("calendar_date", calendar_date())
         .groupBy("date_id", "calendar_date")
         .agg(
-            total("rows").alias("row_count"),
-            total(F.when(is_incomplete, F.col("rows"))).alias("incomplete_rows"),
+            sum_or_zero(rows).alias("row_count"),
+            sum_or_zero(F.when(~all_present(parts), rows)).alias("incomplete_rows"),
             F.when(day.isNotNull(), mismatches).alias("mismatch_rows"),
         )
     )
@@ -69,29 +71,33 @@ def load_status(source: DataFrame, bronze: DataFrame, watermark: str | None) ->
     per_date = source.groupBy("date_id").agg(F.count("*").alias("rows"))
     leftovers = bronze.where(is_above(watermark)).agg(F.count("*").alias("leftovers"))
     rows = F.col("rows")
-    return stack([per_date, leftovers]).agg(
+    return union_all([per_date, leftovers]).agg(
         F.lit(watermark).cast(STRING).alias("last_load"),
         F.max("date_id").alias("max_date"),
-        total(F.when(is_above(watermark), rows)).alias("pending_rows"),
-        total(F.when(is_up_to(watermark), rows)).alias("covered_rows"),
-        total(F.when(F.isnull("date_id"), rows)).alias("undated_rows"),
+        sum_or_zero(F.when(is_above(watermark), rows)).alias("pending_rows"),
+        sum_or_zero(F.when(is_up_to(watermark), rows)).alias("covered_rows"),
+        sum_or_zero(F.when(F.isnull("date_id"), rows)).alias("undated_rows"),
         F.count_if(is_above(watermark)).alias("pending_dates"),
-        total("leftovers").alias("leftover_rows"),
+        sum_or_zero("leftovers").alias("leftover_rows"),
     )
 
 
 def heavy_keys(sales: DataFrame, share: float = 0.01) -> DataFrame:
-    """The ids that are on at least ``share`` of all rows, and perhaps a few just below, with their rows.
+    """The ids that are on at least ``share`` of all rows, and perhaps a few just below that.
 
-    One scan feeds a frequent-items sketch of fixed size per column, so the long tail of ids is never
-    shuffled. A sketch may overcount an id, by less than a twentieth of ``share``, but never undercounts it.
+    One scan feeds a frequent-items sketch of fixed size per column, so the long tail of ids is
+    never shuffled. A sketch may overcount an id, by less than a twentieth of ``share``, but it
+    never undercounts one.
     """
     reported = math.ceil(2 / share)
     tracked = math.ceil(SKETCH_ERROR_FACTOR * 20 / share)
-    sketches = (F.expr(f"approx_top_k({name}, {reported}, {tracked}) AS {name}") for name in ID_COLUMNS)
+    sketches = (
+        F.expr(f"approx_top_k({name}, {reported}, {tracked})").alias(name) for name in ID_COLUMNS
+    )
+    is_heavy = F.try_divide("estimated_rows", "total_rows") >= share
     return (
         sales.agg(F.count("*").alias("total_rows"), *sketches)
         .unpivot("total_rows", list(ID_COLUMNS), "column_name", "top")
         .select("column_name", F.inline("top").alias("id_value", "estimated_rows"), "total_rows")
-        .where(F.col("id_value").isNotNull() & (F.try_divide("estimated_rows", "total_rows") >= share))
+        .where(F.isnotnull("id_value") & is_heavy)
     )

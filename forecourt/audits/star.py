@@ -7,14 +7,15 @@ from collections.abc import Iterable
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.functions.values import total
-from forecourt.operators.facts import facts_of, has_all_keys, with_members
-from forecourt.operators.frames import count_copies, small_frame, stack
-from forecourt.operators.skew import measured
+from forecourt.functions.values import all_present, any_of, sum_or_zero
+from forecourt.operators.facts import facts_of, with_members
+from forecourt.operators.frames import count_copies, local_frame, union_all
+from forecourt.operators.sizes import materialize_if_large
 from forecourt.operators.star import Star
-from forecourt.schemas import FACT_KEYS, FIGURES, SALE_DATE, STRING, Dimension, columns
+from forecourt.schemas import FACT_KEYS, FIGURES, SALE_DATE, STRING, schema_of
 
 _LAYERS = ("source", "bronze", "fact")
+_RECONCILED = ("rows", "revenue")
 
 
 def describe_tables(spark: SparkSession, names: Iterable[str]) -> DataFrame:
@@ -34,40 +35,42 @@ def describe_tables(spark: SparkSession, names: Iterable[str]) -> DataFrame:
         )
         return table.agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
 
-    return stack(map(describe, names))
+    return union_all(map(describe, names))
 
 
 def integrity(star: Star) -> DataFrame:
-    """One row per dimension: repeated and null ids, unused members, and facts that lack a member."""
-    facts, members, key = F.col("facts"), F.col("members"), F.col("key")
+    """One row per dimension: repeated and null ids, unused members, and facts without a member."""
     ids = (
-        stack(
+        union_all(
             rows.select(F.lit(d.name).alias("dimension"), F.col(d.id).alias("id"))
             for d, rows in star.dimensions.items()
         )
         .groupBy("dimension", "id")
         .agg(F.count("*").alias("id_rows"))
     )
+    # These rows count for nothing, but give each dimension a result even if the star is empty.
     names = [[dimension.name] for dimension in star.dimensions]
-    every_dimension = small_frame(star.facts.sparkSession, names, columns(dimension=STRING))
+    every_dimension = local_frame(star.facts.sparkSession, names, schema_of(dimension=STRING))
+
+    facts, members, id_rows = F.col("facts"), F.col("members"), F.col("id_rows")
     return (
-        stack([_key_usage(star), ids, every_dimension])
+        union_all([_key_usage(star), ids, every_dimension])
         .groupBy("dimension")
         .agg(
-            total("id_rows").alias("member_rows"),
-            total(F.when(F.isnull("id"), F.col("id_rows"))).alias("null_id_rows"),
-            F.count_if(F.col("id").isNotNull() & (F.col("id_rows") > 1)).alias("repeated_ids"),
-            total(F.when(facts == 0, members)).alias("unused_rows"),
-            total(F.when(key.isNull(), facts)).alias("null_key_facts"),
-            total(F.when(key.isNotNull() & (members == 0), facts)).alias("orphan_facts"),
-            total(F.when(members == 0, F.col("revenue"))).alias("unassigned_revenue"),
+            sum_or_zero(id_rows).alias("member_rows"),
+            sum_or_zero(F.when(F.isnull("id"), id_rows)).alias("null_id_rows"),
+            F.count_if(F.isnotnull("id") & (id_rows > 1)).alias("repeated_ids"),
+            sum_or_zero(F.when(facts == 0, members)).alias("unused_rows"),
+            sum_or_zero(F.when(F.isnull("key"), facts)).alias("null_key_facts"),
+            sum_or_zero(F.when(F.isnotnull("key") & (members == 0), facts)).alias("orphan_facts"),
+            sum_or_zero(F.when(members == 0, F.col("revenue"))).alias("unassigned_revenue"),
         )
     )
 
 
 def broken_keys(star: Star) -> DataFrame:
     """The keys, null included, that some fact holds but not exactly one member does."""
-    return _key_usage(star).where((F.col("facts") > 0) & (F.col("members") != 1))
+    return _key_usage(star).where((F.col("facts") > 0) & (F.col("members") != 1)).drop("revenue")
 
 
 def merge_conflicts(sales: DataFrame, star: Star) -> DataFrame:
@@ -77,14 +80,14 @@ def merge_conflicts(sales: DataFrame, star: Star) -> DataFrame:
     """
     copies = count_copies(
         [*FACT_KEYS, *FIGURES],
-        incoming=facts_of(sales, star.dimensions).where(has_all_keys()),
-        stored=star.facts.where(has_all_keys()),
+        incoming=facts_of(sales, star.dimensions).where(all_present(FACT_KEYS)),
+        stored=star.facts.where(all_present(FACT_KEYS)),
     )
     return (
         copies.groupBy(*FACT_KEYS)
         .agg(
-            total("incoming").alias("candidate_rows"),
-            total("stored").alias("stored_rows"),
+            sum_or_zero("incoming").alias("candidate_rows"),
+            sum_or_zero("stored").alias("stored_rows"),
             F.count_if(F.col("incoming") > 0).alias("distinct_figures"),
         )
         .where((F.col("candidate_rows") > 1) & (F.col("stored_rows") > 0))
@@ -94,7 +97,7 @@ def merge_conflicts(sales: DataFrame, star: Star) -> DataFrame:
 def reconcile_layers(
     source: DataFrame, bronze: DataFrame, facts: DataFrame, dates: DataFrame
 ) -> DataFrame:
-    """Rows and revenue per date in each layer, and the first layer that differs from the one before."""
+    """Rows and revenue per date in each layer, and the first layer to depart from the last."""
 
     def totals(rows: DataFrame, by: str, layer: str) -> DataFrame:
         return rows.groupBy(by).agg(
@@ -102,37 +105,40 @@ def reconcile_layers(
         )
 
     def differs(layer: str, other: str) -> Column:
-        return (F.col(f"{layer}_rows") != F.col(f"{other}_rows")) | (
-            F.col(f"{layer}_revenue") != F.col(f"{other}_revenue")
-        )
-
-    dated_facts = with_members(measured(totals(facts, SALE_DATE.key, "fact")), {SALE_DATE: dates})
-    layers = [totals(source, "date_id", "source"), totals(bronze, "date_id", "bronze"), dated_facts]
-    figures = [f"{layer}_{figure}" for figure in ("rows", "revenue") for layer in _LAYERS]
+        return any_of(F.col(f"{layer}_{name}") != F.col(f"{other}_{name}") for name in _RECONCILED)
+
+    per_date_key = materialize_if_large(totals(facts, SALE_DATE.key, "fact"))
+    layers = [
+        totals(source, "date_id", "source"),
+        totals(bronze, "date_id", "bronze"),
+        with_members(per_date_key, {SALE_DATE: dates}),
+    ]
+    figures = [f"{layer}_{name}" for name in _RECONCILED for layer in _LAYERS]
     mismatch = F.when(differs("bronze", "source"), "bronze").when(differs("fact", "bronze"), "fact")
     return (
-        stack(layers)
+        union_all(layers)
         .groupBy("date_id")
-        .agg(*(total(name).alias(name) for name in figures))
+        .agg(*(sum_or_zero(name).alias(name) for name in figures))
         .withColumn("first_mismatch", mismatch)
     )
 
 
 def _key_usage(star: Star) -> DataFrame:
     """For each ``dimension`` and ``key``: its ``members``, its ``facts`` and their ``revenue``."""
-
-    def usage(dimension: Dimension, members: DataFrame) -> DataFrame:
-        key = F.col(dimension.key).alias("key")
-        uses = star.facts.select(key, "revenue", F.lit(True).alias("is_fact"))
-        return (
-            stack([uses, members.select(key, F.lit(False).alias("is_fact"))])
-            .groupBy("key")
-            .agg(
-                F.lit(dimension.name).alias("dimension"),
-                F.count_if(~F.col("is_fact")).alias("members"),
-                F.count_if("is_fact").alias("facts"),
-                F.sum("revenue").alias("revenue"),
-            )
+    keys = [F.col(d.key).alias(d.name) for d in star.dimensions]
+    uses = star.facts.unpivot("revenue", keys, "dimension", "key")
+    members = (
+        rows.select(
+            F.lit(d.name).alias("dimension"), F.col(d.key).alias("key"), F.lit(1).alias("member")
         )
-
-    return stack(usage(dimension, members) for dimension, members in star.dimensions.items())
+        for d, rows in star.dimensions.items()
+    )
+    return (
+        union_all([uses, *members])
+        .groupBy("dimension", "key")
+        .agg(
+            F.count("member").alias("members"),
+            F.count_if(F.isnull("member")).alias("facts"),
+            F.sum("revenue").alias("revenue"),
+        )
+    )

@@ -2,37 +2,48 @@
 
 from __future__ import annotations
 
-import argparse
 import json
+import logging
+from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
 from pyspark.sql import SparkSession
 
 from forecourt.audits.source import load_status
+from forecourt.audits.star import integrity
 from forecourt.plans import bronze
 from forecourt.plans.deliveries import load_whole_files
 from forecourt.plans.ingest import backfill, read_watermark
 from forecourt.plans.load import STAGES, run_load, run_slice_load, stage_tables
+from forecourt.plans.rekey import assign_unknown_members, collapse_repeated_members
 from forecourt.plans.silver import build_silver
 from forecourt.plans.star import build_wide, refresh_star
-from forecourt.plans.warehouse import Warehouse
+from forecourt.plans.summaries import refresh_monthly_sales
 from forecourt.queries.index import all_queries
 from forecourt.session import build_session
 from forecourt.sources.deliveries import read_lines
 from forecourt.sources.relational import Database, SqlTable
 from forecourt.sources.sales import FrameSource, SaleSource
+from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.tables import Table
+from forecourt.streaming.deliveries import load_arriving_files
+from forecourt.streaming.runs import StreamRun
+from forecourt.warehouse import Warehouse
 
-Command = Callable[[SparkSession, argparse.Namespace], int | None]
+Command = Callable[[SparkSession, Namespace], int | None]
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
+    """Run one command and return its exit status."""
     options = _parser().parse_args(arguments)
-    return options.command(build_session(options.master), options) or 0
+    logging.basicConfig(format="%(asctime)s %(message)s")
+    logging.getLogger("forecourt").setLevel(logging.INFO)
+    with scratch_scope():
+        return options.command(build_session(options.master), options) or 0
 
 
-def _load_files(spark: SparkSession, options: argparse.Namespace) -> int:
+def _load_files(spark: SparkSession, options: Namespace) -> int:
     """Append delivered files to the source table. Exits with 1 if any file was refused."""
     warehouse = _warehouse(spark, options)
     lines = read_lines(spark, options.folder, options.file_name)
@@ -44,19 +55,27 @@ def _load_files(spark: SparkSession, options: argparse.Namespace) -> int:
     return 1
 
 
-def _load(spark: SparkSession, options: argparse.Namespace) -> None:
+def _watch_files(spark: SparkSession, options: Namespace) -> None:
+    """Append each file that arrives to the source table once, and quarantine its bad lines."""
+    warehouse = _warehouse(spark, options)
+    source = warehouse.source_table(options.table_name)
+    run = StreamRun(warehouse.stream_checkpoint(options.table_name), options.interval)
+    load_arriving_files(options.folder, source, warehouse.rejected_lines, run).awaitTermination()
+
+
+def _load(spark: SparkSession, options: Namespace) -> None:
     """Run or resume a load from the source to the star."""
     warehouse = _warehouse(spark, options)
     run_load(warehouse, _source(warehouse, options), options.until, one_per_id=options.one_per_id)
 
 
-def _load_slice(spark: SparkSession, options: argparse.Namespace) -> None:
+def _load_slice(spark: SparkSession, options: Namespace) -> None:
     """Run or resume a load that touches only the new dates."""
     warehouse = _warehouse(spark, options)
     run_slice_load(warehouse, _source(warehouse, options))
 
 
-def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
+def _backfill(spark: SparkSession, options: Namespace) -> None:
     """Bring bronze up to date in bounded runs."""
     warehouse = _warehouse(spark, options)
     source = _source(warehouse, options)
@@ -64,25 +83,26 @@ def _backfill(spark: SparkSession, options: argparse.Namespace) -> None:
         print(f"copied through {copied.through}")
 
 
-def _resync(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Copy again the dates on which bronze has drifted from the source."""
+def _status(spark: SparkSession, options: Namespace) -> None:
+    """Show the watermark and the backlog."""
     warehouse = _warehouse(spark, options)
-    bronze.resync(_source(warehouse, options), warehouse.bronze, warehouse.watermark)
+    source = _source_table(warehouse, options).read()
+    watermark = read_watermark(warehouse.watermark)
+    load_status(source, warehouse.bronze.read(), watermark).show(vertical=True)
 
 
-def _status(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Show the watermark and the backlog."""
+def _resync(spark: SparkSession, options: Namespace) -> None:
+    """Copy again the dates on which bronze has drifted from the source."""
     warehouse = _warehouse(spark, options)
-    source = _source_table(warehouse, options).read()
-    load_status(source, warehouse.bronze.read(), read_watermark(warehouse.watermark)).show(vertical=True)
+    bronze.resync(_source(warehouse, options), warehouse.bronze, warehouse.watermark)
 
 
-def _compact(spark: SparkSession, options: argparse.Namespace) -> None:
-    """Rewrite bronze as monthly folders."""
-    bronze.compact(_warehouse(spark, options).bronze)
+def _compact(spark: SparkSession, options: Namespace) -> None:
+    """Rewrite bronze or silver as monthly folders."""
+    bronze.compact(_table(spark, options))
 
 
-def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
+def _refresh(spark: SparkSession, options: Namespace) -> None:
     """Rebuild silver, the star and the wide table from bronze."""
     warehouse = _warehouse(spark, options)
     build_silver(warehouse.bronze.read(), warehouse.silver)
@@ -90,18 +110,45 @@ def _refresh(spark: SparkSession, options: argparse.Namespace) -> None:
     build_wide(warehouse.read_star(), warehouse.wide)
 
 
-def _history(spark: SparkSession, options: argparse.Namespace) -> None:
+def _summarize(spark: SparkSession, options: Namespace) -> None:
+    """Bring the monthly totals up to date with silver."""
+    warehouse = _warehouse(spark, options)
+    refresh_monthly_sales(warehouse.silver, warehouse.monthly_sales)
+
+
+def _check(spark: SparkSession, options: Namespace) -> int:
+    """Count the star's faults per dimension. Exits with 1 if any fact lacks a member."""
+    dimensions = integrity(_warehouse(spark, options).read_star()).collect()
+    for faults in sorted(dimensions):
+        print(json.dumps(faults.asDict()))
+    return int(any(faults.null_key_facts or faults.orphan_facts for faults in dimensions))
+
+
+def _rekey(spark: SparkSession, options: Namespace) -> None:
+    """Give each branch and dealer one key, and every fact a member in each dimension."""
+    warehouse = _warehouse(spark, options)
+    collapse_repeated_members(warehouse)
+    assign_unknown_members(warehouse)
+
+
+def _history(spark: SparkSession, options: Namespace) -> None:
     """List the versions of a table."""
-    for version in stage_tables(_warehouse(spark, options))[options.table].history():
-        print(version.number, version.operation)
+    for version in _table(spark, options).history():
+        print(version.number, version.operation, version.published_at, sep="\t")
 
 
-def _restore(spark: SparkSession, options: argparse.Namespace) -> None:
+def _restore(spark: SparkSession, options: Namespace) -> None:
     """Make an earlier version of a table the current one."""
-    stage_tables(_warehouse(spark, options))[options.table].restore(options.version)
+    _table(spark, options).restore(options.version)
+
 
+def _obsolete(spark: SparkSession, options: Namespace) -> None:
+    """List the folders of a table that its latest versions do not need. Nothing is removed."""
+    for folder in _table(spark, options).obsolete_folders(options.keep):
+        print(folder)
 
-def _query(spark: SparkSession, options: argparse.Namespace) -> None:
+
+def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a dataset folder."""
     result = all_queries()[options.name](spark, options.folder)
     if options.output:
@@ -110,57 +157,66 @@ def _query(spark: SparkSession, options: argparse.Namespace) -> None:
         result.show(options.rows)
 
 
-def _warehouse(spark: SparkSession, options: argparse.Namespace) -> Warehouse:
-    return Warehouse(spark, options.root, options.prefix, use_catalog=not options.no_catalog)
+def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
+    return Warehouse(spark, options.root, options.prefix)
+
+
+def _table(spark: SparkSession, options: Namespace) -> Table:
+    return stage_tables(_warehouse(spark, options))[options.table]
 
 
-def _source_table(warehouse: Warehouse, options: argparse.Namespace) -> Table | SqlTable:
+def _source_table(warehouse: Warehouse, options: Namespace) -> Table | SqlTable:
     if not options.database:
         return warehouse.source_table(options.table_name)
     database = Database(**json.loads(options.database.read_text()))
     return SqlTable(warehouse.spark, database, options.table_name)
 
 
-def _source(warehouse: Warehouse, options: argparse.Namespace) -> SaleSource:
+def _source(warehouse: Warehouse, options: Namespace) -> SaleSource:
     table = _source_table(warehouse, options)
     return table if isinstance(table, SqlTable) else FrameSource(table.read())
 
 
-def _parser() -> argparse.ArgumentParser:
-    parser = argparse.ArgumentParser(prog="forecourt", description=__doc__)
+def _parser() -> ArgumentParser:
+    parser = ArgumentParser(prog="forecourt", description=__doc__)
     parser.add_argument("--master", help="the Spark master; leave it out under spark-submit")
     commands = parser.add_subparsers(required=True, metavar="COMMAND")
 
-    place = argparse.ArgumentParser(add_help=False)
-    place.add_argument("root", help="the warehouse's folder")
-    place.add_argument("--prefix", default="", help="put before the namespaces silver and gold")
-    place.add_argument("--no-catalog", action="store_true", help="know gold tables by path only")
-    source = argparse.ArgumentParser(add_help=False)
-    source.add_argument("--table-name", default="car_sales", help="the source table")
-    source.add_argument("--database", type=Path, help="a JSON file with the url and options of its database")
-
-    def add(name: str, command: Command, *parents: argparse.ArgumentParser) -> argparse.ArgumentParser:
+    def add(name: str, command: Command, *shared: ArgumentParser) -> ArgumentParser:
         text = command.__doc__
-        subparser = commands.add_parser(name, parents=parents, help=text, description=text)
+        subparser = commands.add_parser(name, parents=shared, help=text, description=text)
         subparser.set_defaults(command=command)
         return subparser
 
-    files = add("load-files", _load_files, place, source)
-    files.add_argument("folder", help="where the files were delivered")
-    files.add_argument("--file-name", default="*", help="a name or glob pattern")
-    load = add("load", _load, place, source)
+    root, inbox, source, database, table = (ArgumentParser(add_help=False) for _ in range(5))
+    root.add_argument("root", help="the warehouse's folder")
+    root.add_argument("--prefix", default="", help="put before the namespaces silver and gold")
+    inbox.add_argument("folder", help="where the files are delivered")
+    source.add_argument("--table-name", default="car_sales", help="the source table")
+    database.add_argument("--database", type=Path, help="a JSON file with its url and options")
+    table.add_argument("table", choices=STAGES)
+
+    load_files = add("load-files", _load_files, root, inbox, source, database)
+    load_files.add_argument("--file-name", default="*", help="a name or glob pattern")
+    watch_files = add("watch-files", _watch_files, root, inbox, source)
+    watch_files.add_argument("--interval", help='keep watching, for example every "1 minute"')
+    load = add("load", _load, root, source, database)
     load.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage to run")
     load.add_argument("--one-per-id", action="store_true", help="keep a single member for each id")
-    add("load-slice", _load_slice, place, source)
-    add("backfill", _backfill, place, source).add_argument("--dates-per-run", type=int, default=365)
-    add("resync", _resync, place, source)
-    add("status", _status, place, source)
-    add("compact", _compact, place)
-    add("refresh", _refresh, place)
-    add("history", _history, place).add_argument("table", choices=STAGES)
-    restore = add("restore", _restore, place)
-    restore.add_argument("table", choices=STAGES)
-    restore.add_argument("version", type=int)
+    add("load-slice", _load_slice, root, source, database)
+    catch_up = add("backfill", _backfill, root, source, database)
+    catch_up.add_argument("--dates-per-run", type=int, default=365)
+    add("status", _status, root, source, database)
+    add("resync", _resync, root, source, database)
+    add("compact", _compact, root).add_argument("table", choices=("bronze", "silver"))
+    add("refresh", _refresh, root)
+    add("summarize", _summarize, root)
+    add("check", _check, root)
+    add("rekey", _rekey, root)
+    add("history", _history, root, table)
+    add("restore", _restore, root, table).add_argument("version", type=int)
+    obsolete = add("obsolete", _obsolete, root, table)
+    obsolete.add_argument("--keep", type=int, default=1, help="how many versions stay readable")
     query = add("query", _query)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("folder", help="the dataset")

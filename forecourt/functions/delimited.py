@@ -15,23 +15,26 @@ from pyspark.sql.types import DataType
 _FIELD = r'(?:"(?:[^"\\]++|\\.)*+"|[^",]*+)'
 _WELL_QUOTED_LINE = rf"(?s)\A{_FIELD}(?:,{_FIELD})*+\z"
 _FIELD_AND_COMMA = rf"(?s)({_FIELD}),"
-_WHOLE_PART = r"\A *+([+-]?[0-9]++)(?:\.[0-9]++)? *+\z"
+_NUMBER = r"\A *+[+-]?[0-9]++(?:\.[0-9]++)? *+\z"
 
 
 def split_fields(line: Column) -> Column:
     """The texts that the fields of a line stand for; null if its quoting is broken."""
     fields = F.regexp_extract_all(F.concat(line, F.lit(",")), F.lit(_FIELD_AND_COMMA), 1)
-    return F.when(~line.contains('"'), F.split(line, ",")).when(
-        line.rlike(_WELL_QUOTED_LINE), F.transform(fields, _unquote)
-    )
+    unquoted = F.when(line.rlike(_WELL_QUOTED_LINE), F.transform(fields, _unquote))
+    return F.when(line.contains('"'), unquoted).otherwise(F.split(line, ","))
 
 
 def whole_number(text: Column, kind: DataType) -> Column:
     """A decimal number cut to its whole part; null if it is no number or does not fit ``kind``."""
-    return F.regexp_extract(text, _WHOLE_PART, 1).try_cast(kind)
+    return F.when(text.rlike(_NUMBER), F.substring_index(text, ".", 1).try_cast(kind))
 
 
 def _unquote(field: Column) -> Column:
     inside = field.substr(F.lit(2), F.length(field) - 2)
     unescaped = F.regexp_replace(inside, r'\\(["\\])', "$1")
-    return F.when(~field.startswith('"'), field).when(field.contains("\\"), unescaped).otherwise(inside)
+    return (
+        F.when(~field.startswith('"'), field)
+        .when(field.contains("\\"), unescaped)
+        .otherwise(inside)
+    )

@@ -5,34 +5,44 @@ from __future__ import annotations
 import json
 from collections.abc import Iterable
 from functools import reduce
-from operator import and_
+from operator import and_, or_
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 
-def total(value: Column | str) -> Column:
+def sum_or_zero(value: Column | str) -> Column:
     """A sum that is 0, not null, when there is nothing to add."""
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def all_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by AND."""
+    return reduce(and_, conditions)
+
+
+def any_of(conditions: Iterable[Column]) -> Column:
+    """The conditions joined by OR."""
+    return reduce(or_, conditions)
+
+
 def all_present(names: Iterable[str]) -> Column:
-    """Whether none of some columns is null. Unlike ``dropna``, this filter reaches the Parquet reader."""
-    return reduce(and_, map(F.isnotnull, names))
+    """Whether none of the columns is null. Unlike ``dropna``, this reaches the Parquet reader."""
+    return all_of(map(F.isnotnull, names))
 
 
-def constant(value: object, kind: str) -> Column:
-    """A nested Python value as one literal of the SQL type ``kind``.
+def nested_literal(value: list | dict, kind: DataType) -> Column:
+    """A Python list or dict as one literal of the type ``kind``.
 
     ``lit`` builds one expression per element, which is slow for lists of thousands.
     """
-    return F.from_json(F.lit(json.dumps(value, default=str)), kind)
+    return F.from_json(F.lit(json.dumps(value, default=str)), kind, {"mode": "FAILFAST"})
 
 
-def row_hash(names: Iterable[str], seed: int = 0) -> Column:
-    """A 64-bit hash of some columns. Unlike plain ``xxhash64``, it tells which of them are null."""
-    parts = [part for name in names for part in (F.isnull(name), F.col(name))]
-    return F.xxhash64(F.lit(seed), *parts)
+def row_hash(names: Iterable[str]) -> Column:
+    """A 64-bit hash of the columns. Unlike plain ``xxhash64``, it tells which of them are null."""
+    return F.xxhash64(*(part for name in names for part in (F.isnull(name), F.col(name))))
 
 
 def checksum(hashes: Column) -> Column:

@@ -5,43 +5,44 @@ from __future__ import annotations
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import calendar_date, month_number, year_and_month
 from forecourt.functions.sales import model_category
-from forecourt.functions.values import total
+from forecourt.functions.values import sum_or_zero
+from forecourt.operators.frames import max_value
 from forecourt.sources.scratch import materialize
 
 YEAR = 12
 YEARS_LEARNED = 5
+# Units beyond this multiple of a category's median month count as a one-off, such as a fleet order.
+ONE_OFF_FACTOR = 3
 
 
 def backtest_demand(sales: DataFrame, horizon: int = 6) -> DataFrame:
     """Forecast the last ``horizon`` months, at most twelve, from earlier ones and show the actuals.
 
-    A forecast is the category's monthly average over the last year, times a factor for season and
-    growth. Single categories are too noisy to show that factor, so it is learned from their sum.
+    A forecast is the category's monthly average over the last year, without one-offs, times a
+    factor for season and growth. Single categories are too noisy to show that factor, so it is
+    learned from their sum.
     """
     if not 1 <= horizon <= YEAR:
         raise ValueError(f"the horizon must be 1 to {YEAR} months")
-    month, units = F.col("month"), F.col("units")
-    monthly = materialize(
-        sales.where(F.col("model_id").isNotNull() & (F.col("units_sold") > 0))
-        .groupBy(model_category().alias("model_category"), "date_id")
-        .agg(F.sum("units_sold").alias("units"))
-        .groupBy("model_category", month_number(calendar_date()).alias("month"))
-        .agg(F.sum(units).alias("units"))
-    ).where(month.isNotNull())
-    market = dict(monthly.groupBy("month").agg(F.sum(units)).collect())
-    start = max(market, default=0) - horizon + 1
-    factors = seasonal_factors({m: sold for m, sold in market.items() if m < start}, start, horizon)
+    month, units, usual_units = F.col("month"), F.col("units"), F.col("usual_units")
+    monthly = materialize(_monthly_units(sales)).where(month.isNotNull())
+    start = (max_value(monthly, "month") or 0) - horizon + 1
 
-    average = total(F.when(month.between(start - YEAR, start - 1), units)) / YEAR
+    median = F.median(F.when(month < start, units)).over(Window.partitionBy("model_category"))
+    monthly = monthly.withColumn("usual_units", F.least(units, median * ONE_OFF_FACTOR))
+    market = monthly.groupBy("month").agg(F.sum(usual_units)).where(month < start)
+    factors = seasonal_factors(dict(market.collect()), start, horizon)
+
+    average = sum_or_zero(F.when(month.between(start - YEAR, start - 1), usual_units)) / YEAR
     outlook = [
         F.struct(
             F.lit(start + step).alias("month"),
-            total(F.when(month == start + step, units)).alias("actual_units"),
+            sum_or_zero(F.when(month == start + step, units)).alias("actual_units"),
             (average * factor).alias("forecast_units"),
         )
         for step, factor in enumerate(factors)
@@ -55,11 +56,11 @@ def backtest_demand(sales: DataFrame, horizon: int = 6) -> DataFrame:
     )
 
 
-def seasonal_factors(units: Mapping[int, int], start: int, horizon: int) -> list[float]:
+def seasonal_factors(units: Mapping[int, float], start: int, horizon: int) -> list[float]:
     """How each month from ``start`` on is expected to compare with the average of the year before.
 
-    This is how the same months compared in earlier years. The less those years agree with each other,
-    the more the factors are pulled towards 1; with fewer than two such years they are 1.
+    This is how the same months compared in earlier years. The less those years agree with each
+    other, the more the factors are pulled towards 1; with fewer than two such years they are 1.
     """
     ratios = []
     for origin in range(start - YEAR, start - YEAR * (YEARS_LEARNED + 1), -YEAR):
@@ -73,3 +74,14 @@ def seasonal_factors(units: Mapping[int, int], start: int, horizon: int) -> list
     noise = np.sum(np.var(ratios, axis=0, ddof=1)) / len(ratios)
     trust = 1 - noise / signal if signal > noise else 0.0
     return (1 + trust * swing).tolist()
+
+
+def _monthly_units(sales: DataFrame) -> DataFrame:
+    """The ``units`` per category and month number. Each date id is parsed once, not per sale."""
+    return (
+        sales.where(F.isnotnull("model_id") & (F.col("units_sold") > 0))
+        .groupBy(model_category().alias("model_category"), "date_id")
+        .agg(F.sum("units_sold").alias("units"))
+        .groupBy("model_category", month_number(calendar_date()).alias("month"))
+        .agg(F.sum("units").alias("units"))
+    )

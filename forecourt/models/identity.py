@@ -7,7 +7,8 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.sales import normalised_name
 from forecourt.operators.components import connected_components
-from forecourt.operators.skew import lookup, with_group_totals
+from forecourt.operators.joins import lookup
+from forecourt.operators.skew import with_group_totals
 from forecourt.sources.scratch import materialize
 
 
@@ -15,20 +16,19 @@ def dealer_groups(sales: DataFrame) -> DataFrame:
     """Group the dealer ids that chains of shared names link, under each group's least id.
 
     Ids that share a name are each linked to the least of them, never to one another, so even a name
-    that a third of all dealers use yields only one link per dealer.
+    that most dealers use yields only one link per dealer.
     """
-    spellings = sales.where(F.col("dealer_id").isNotNull()).select("dealer_id", "dealer_name")
+    spellings = sales.where(F.isnotnull("dealer_id")).select("dealer_id", "dealer_name")
     names = materialize(
         spellings.distinct().select("dealer_id", normalised_name("dealer_name").alias("name"))
     )
     namesakes = with_group_totals(
         names.where(F.col("name") != ""), ["name"], {"first_user": F.min("dealer_id")}
     )
-    linked = connected_components(namesakes.select("dealer_id", "first_user")).toDF(
-        "dealer_id", "group_id"
-    )
-    sizes = linked.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
-    dealers = lookup(names.select("dealer_id").distinct(), linked, "dealer_id").withColumn(
-        "group_id", F.coalesce("group_id", "dealer_id")
-    )
-    return lookup(dealers, sizes, "group_id").fillna({"group_size": 1})
+    links = namesakes.select("dealer_id", "first_user")
+    followers = connected_components(links).toDF("dealer_id", "group_id")
+    sizes = followers.groupBy("group_id").agg((F.count("*") + 1).alias("group_size"))
+
+    dealers = lookup(names.select("dealer_id").distinct(), followers, "dealer_id")
+    grouped = dealers.withColumn("group_id", F.coalesce("group_id", "dealer_id"))
+    return lookup(grouped, sizes, "group_id").fillna({"group_size": 1})

@@ -1,8 +1,8 @@
 """A monthly price index that the mix of models sold does not distort.
 
-This is the time-product-dummy regression: ln(price) = model effect + month effect. Executors eliminate
-the model effects, which leaves one linear equation per calendar month. That small system is solved
-exactly, so one pass over the sales suffices and nothing has to converge.
+This is the time-product-dummy regression: ln(price) = model effect + month effect. Executors
+eliminate the model effects, which leaves one linear equation per calendar month. That small system
+is solved exactly, so one pass over the sales suffices and nothing has to converge.
 """
 
 from __future__ import annotations
@@ -16,52 +16,66 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import calendar_date, month_number, year_and_month
 from forecourt.functions.sales import is_priced, revenue_per_unit
-from forecourt.operators.frames import small_frame
-from forecourt.schemas import BIGINT, DOUBLE, INT, columns
+from forecourt.operators.frames import local_frame
+from forecourt.schemas import BIGINT, DOUBLE, INT, schema_of
 
 BASE_INDEX = 100.0
 
-_EQUATIONS = columns(month=INT, other_month=INT, overlap=DOUBLE, excess=DOUBLE, sale_rows=BIGINT)
+_EQUATIONS = schema_of(month=INT, other_month=INT, overlap=DOUBLE, excess=DOUBLE, sale_rows=BIGINT)
+_INDEX = schema_of(month=INT, sale_rows=BIGINT, price_index=DOUBLE)
 
 
 def price_index(sales: DataFrame) -> DataFrame:
-    """Each month's index against the earliest; null if no chain of shared models connects the two."""
-    terms = _month_equations(sales).toArrow()
-    month, other, overlap, excess, rows = (terms[name].to_numpy() for name in _EQUATIONS.names)
-    months = np.unique(month)
-    at, other_at = np.searchsorted(months, month), np.searchsorted(months, other)
+    """Each month's index against the earliest; null if no chain of shared models connects them."""
+    terms = _month_equations(_model_months(sales)).toArrow().sort_by("month")
+    month, other_month, overlap, excess, rows = (terms[c].to_numpy() for c in _EQUATIONS.names)
+    is_own = month == other_month
+    months = month[is_own]
     overlaps = np.zeros((len(months), len(months)))
-    overlaps[at, other_at] = overlap
-    own_terms = np.flatnonzero(at == other_at)
-    own_terms = own_terms[np.argsort(at[own_terms])]
+    overlaps[np.searchsorted(months, month), np.searchsorted(months, other_month)] = overlap
 
-    indexes = BASE_INDEX * np.exp(_month_effects(overlaps, excess[own_terms]))
+    indexes = BASE_INDEX * np.exp(_month_effects(overlaps, excess[is_own]))
     known = [None if np.isnan(index) else index for index in indexes.tolist()]
-    result = small_frame(
-        sales.sparkSession,
-        zip(months.tolist(), rows[own_terms].tolist(), known, strict=True),
-        columns(month=INT, sale_rows=BIGINT, price_index=DOUBLE),
+    result = zip(months.tolist(), rows[is_own].tolist(), known, strict=True)
+    return local_frame(sales.sparkSession, result, _INDEX).select(
+        *year_and_month("month"), "sale_rows", "price_index"
     )
-    return result.select(*year_and_month("month"), "sale_rows", "price_index")
 
 
-def _month_equations(sales: DataFrame) -> DataFrame:
+def _model_months(sales: DataFrame) -> DataFrame:
+    """One row per model, whose ``cells`` hold its rows and summed log prices in each month."""
+    return (
+        sales.where(F.isnotnull("model_id") & is_priced())
+        .withColumn("day", calendar_date())
+        .groupBy("model_id", month_number(F.col("day")).alias("month"))
+        .agg(F.count("day").alias("rows"), F.sum(F.ln(revenue_per_unit())).alias("log_sum"))
+        .where(F.col("rows") > 0)
+        .groupBy("model_id")
+        .agg(F.collect_list(F.struct("month", "rows", "log_sum")).alias("cells"))
+        .select("cells")
+    )
+
+
+def _month_equations(models: DataFrame) -> DataFrame:
     """The regression's equations once the model effects are eliminated.
 
-    ``overlap`` says how strongly shared models tie two months together. A month's row with itself also
-    has its ``sale_rows`` and ``excess``: how far its log prices lie above their models' means, in sum.
+    ``overlap`` says how strongly shared models tie two months together. A month's row with itself
+    also has its ``sale_rows`` and ``excess``: how far its log prices lie above their models' means.
     """
 
+    # Defined in here, it is sent to the executors by value, so they need not have this package.
     def eliminate_models(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            model = batch["cells"].value_parent_indices().to_numpy()
-            month, rows, log_sum = (field.to_numpy() for field in batch["cells"].flatten().flatten())
-            months, at = np.unique(month, return_inverse=True)
+            cells = batch["cells"]
+            model = cells.value_parent_indices().to_numpy()
+            month, rows, log_sum = (field.to_numpy() for field in cells.flatten().flatten())
+            months, position = np.unique(month, return_inverse=True)
             counts = np.zeros((len(batch), len(months)), dtype=np.int64)
-            counts[model, at] = rows
+            counts[model, position] = rows
+
             model_rows = counts.sum(axis=1)
             model_mean = np.bincount(model, log_sum) / model_rows
-            excess = np.bincount(at, log_sum - rows * model_mean[model])
+            excess = np.bincount(position, log_sum - rows * model_mean[model])
             overlaps = (counts / model_rows[:, None]).T @ counts
             one, other = np.nonzero(overlaps)
             yield pa.record_batch(
@@ -74,16 +88,8 @@ def _month_equations(sales: DataFrame) -> DataFrame:
                 }
             )
 
-    usable = sales.where(F.col("model_id").isNotNull() & is_priced())
     return (
-        usable.withColumn("day", calendar_date())
-        .groupBy("model_id", month_number(F.col("day")).alias("month"))
-        .agg(F.count("day").alias("rows"), F.sum(F.ln(revenue_per_unit())).alias("log_sum"))
-        .where(F.col("rows") > 0)
-        .groupBy("model_id")
-        .agg(F.collect_list(F.struct("month", "rows", "log_sum")).alias("cells"))
-        .select("cells")
-        .mapInArrow(eliminate_models, _EQUATIONS)
+        models.mapInArrow(eliminate_models, _EQUATIONS)
         .groupBy("month", "other_month")
         .agg(*(F.sum(name).alias(name) for name in ("overlap", "excess", "sale_rows")))
     )
@@ -91,13 +97,14 @@ def _month_equations(sales: DataFrame) -> DataFrame:
 
 def _month_effects(overlaps: np.ndarray, excess: np.ndarray) -> np.ndarray:
     """Solve for the months connected to the first, whose effect is 0. The others get NaN."""
-    effects = np.full(len(excess), np.nan)
     connected = frontier = np.arange(len(excess)) == 0
     while frontier.any():
         frontier = overlaps[frontier].any(axis=0) & ~connected
         connected = connected | frontier
     free = np.flatnonzero(connected)[1:]
     laplacian = np.diag(overlaps.sum(axis=1)) - overlaps
+
+    effects = np.full(len(excess), np.nan)
     effects[:1] = 0.0
     effects[free] = np.linalg.solve(laplacian[np.ix_(free, free)], excess[free])
     return effects

@@ -1,8 +1,8 @@
 """Predicting the revenue of a sale from earlier ones.
 
-A price is its model's level, times a trend that all models share, times one factor each for the dealer,
-the month of the year and the size of the order. Everything is fitted with grouped sums on log prices,
-in three scans, after leaving out prices that are far from their model's median.
+A price is its model's level, times a trend that all models share, times one factor each for the
+dealer, the month of the year and the size of the order. Everything is fitted with grouped sums on
+log prices, in three scans, after leaving out prices that are far from their model's median.
 """
 
 from __future__ import annotations
@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import calendar_date
 from forecourt.functions.sales import is_priced, model_category, revenue_per_unit
-from forecourt.operators.skew import lookup, lookup_each
+from forecourt.operators.joins import lookup, lookup_each
 from forecourt.sources.scratch import materialize
 
+DAYS_PER_YEAR = 365.25
 USUAL_LOG_DEVIATION = math.log(2)
 # A factor seen on few sales is pulled towards 1, as if it had been 1 on this many more.
 PRIOR_SALES = 8
@@ -27,109 +28,120 @@ PRIOR_TIME_SPREAD = 1.0
 HORIZON_YEARS = 2.0
 
 
-def _factors() -> dict[str, Column]:
-    return {
-        "dealer": F.col("dealer_id"),
-        "season": F.month("day").cast("string"),
-        "order_size": F.floor(F.log2("units_sold")).cast("string"),
-    }
+@dataclass(frozen=True)
+class Trend:
+    """The yearly rise of log prices between the first and the last learned date, in years."""
 
+    per_year: float
+    first_year: float
+    last_year: float
 
-def _with_time(sales: DataFrame) -> DataFrame:
-    return sales.withColumn("day", calendar_date()).withColumn("years", F.unix_date("day") / 365.25)
+    def since_last_year(self, years: Column) -> Column:
+        """The rise from the last learned date to ``years``; none if that is unknown."""
+        known = F.greatest(F.coalesce(years, F.lit(self.last_year)), F.lit(self.first_year))
+        return F.least(known - self.last_year, F.lit(HORIZON_YEARS)) * self.per_year
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """Fitted prices. ``price`` in the tables, and ``overall_price``, are as of ``last_year``."""
+    """Fitted prices, all as of the last learned date, and the ``effects`` of the factors."""
 
     model_prices: DataFrame
     category_prices: DataFrame
     overall_price: float | None
-    yearly_trend: float
-    first_year: float
-    last_year: float
+    trend: Trend
     effects: DataFrame
 
     def predict(self, sales: DataFrame) -> DataFrame:
-        """Add ``predicted_revenue``. An unseen model is priced like its category, or like all cars."""
+        """Add ``predicted_revenue``. An unseen model costs what its category, or any car, does."""
         factors = _factors()
         described = _with_time(sales).withColumns({"model_category": model_category(), **factors})
-        effects = {
-            name: self.effects.where(F.col("factor") == name).select(
-                F.col("level").alias(name), F.col("effect").alias(f"{name}_effect")
-            )
-            for name in factors
-        }
-        known = lookup_each(
-            described,
-            [
-                (self.model_prices.select("model_id", "price"), "model_id"),
-                (self.category_prices.toDF("model_category", "category_price"), "model_category"),
-                *((table, name) for name, table in effects.items()),
-            ],
-        )
-        years = F.least(
-            F.greatest(F.coalesce("years", F.lit(self.last_year)), F.lit(self.first_year)),
-            F.lit(self.last_year + HORIZON_YEARS),
-        )
-        log_factor = sum(
-            (F.coalesce(f"{name}_effect", F.lit(0.0)) for name in factors),
-            start=(years - self.last_year) * self.yearly_trend,
+        tables = [(self.model_prices, "model_id"), (self.category_prices, "model_category")]
+        known = lookup_each(described, tables + [(self._effects_of(f), f) for f in factors])
+
+        effects = sum(F.coalesce(f"{factor}_effect", F.lit(0.0)) for factor in factors)
+        markup = F.exp(effects + self.trend.since_last_year(F.col("years")))
+        price = F.coalesce("price", "category_price", F.lit(self.overall_price)) * markup
+        predicted = (F.col("units_sold") * price).alias("predicted_revenue")
+        return known.select(*sales.columns, predicted)
+
+    def _effects_of(self, factor: str) -> DataFrame:
+        return self.effects.where(F.col("factor") == factor).select(
+            F.col("level").alias(factor), F.col("effect").alias(f"{factor}_effect")
         )
-        price = F.coalesce("price", "category_price", F.lit(self.overall_price))
-        predicted = F.col("units_sold") * price * F.exp(log_factor)
-        return known.select(*sales.columns, predicted.alias("predicted_revenue"))
 
 
 def fit_prices(sales: DataFrame) -> PriceModel:
     """Learn from the sales that have a model and positive figures."""
-    priced = _with_time(sales.where(F.col("model_id").isNotNull() & is_priced())).select(
-        "model_id", "dealer_id", "units_sold", "day", "years", revenue_per_unit().alias("paid")
-    )
-    medians = materialize(
-        priced.groupBy("model_id").agg(F.percentile_approx("paid", 0.5, 1000).alias("median"))
+    priced = _with_time(sales.where(F.isnotnull("model_id") & is_priced()))
+    priced = priced.withColumn("paid", revenue_per_unit())
+    moments = _moments_per_model(priced)
+
+    slope = F.sum("covariation") / (F.sum("time_spread") + PRIOR_TIME_SPREAD)
+    summary = moments.agg(slope, F.min("first_year"), F.max("last_year")).first()
+    trend = Trend(*(value or 0.0 for value in summary))
+
+    drift = F.col("mean_deviation") - trend.since_last_year(F.col("mean_year"))
+    models = moments.withColumn("price", F.col("median") * F.exp(F.coalesce(drift, F.lit(0.0))))
+    typical_price = F.exp(F.sum(F.ln("price") * F.col("sales")) / F.sum("sales"))
+    categories = models.groupBy(model_category().alias("model_category"))
+    return PriceModel(
+        model_prices=models.select("model_id", "price"),
+        category_prices=categories.agg(typical_price.alias("category_price")),
+        overall_price=models.agg(typical_price).first()[0],
+        trend=trend,
+        effects=_factor_effects(priced, models.select("model_id", "median", "price"), trend),
     )
+
+
+def _factors() -> dict[str, Column]:
+    return {
+        "dealer": F.col("dealer_id"),
+        "season": F.month("day").cast("string"),
+        "order_size": F.floor(F.log2("units_sold")).cast("string"),
+    }
+
+
+def _with_time(sales: DataFrame) -> DataFrame:
+    dated = sales.withColumn("day", calendar_date())
+    return dated.withColumn("years", F.unix_date("day") / DAYS_PER_YEAR)
+
+
+def _usual_deviation() -> Column:
+    """How far a log price lies from its model's median; null if too far to be trusted."""
     deviation = F.ln(F.col("paid") / F.col("median"))
-    is_usual = F.abs(deviation) <= USUAL_LOG_DEVIATION
-    usual_deviation = F.when(is_usual, deviation)
-    moments = materialize(
+    return F.when(F.abs(deviation) <= USUAL_LOG_DEVIATION, deviation)
+
+
+def _moments_per_model(priced: DataFrame) -> DataFrame:
+    """Each model's median price, and the sums that regress its deviations from that on time."""
+    median = F.percentile_approx("paid", 0.5, accuracy=1000).alias("median")
+    medians = materialize(priced.groupBy("model_id").agg(median))
+    return materialize(
         lookup(priced, medians, "model_id", "inner")
+        .withColumn("deviation", _usual_deviation())
         .groupBy("model_id", "median")
         .agg(
             F.count("*").alias("sales"),
-            F.regr_avgy(usual_deviation, "years").alias("mean_deviation"),
-            F.regr_avgx(usual_deviation, "years").alias("mean_year"),
-            F.regr_sxy(usual_deviation, "years").alias("covariation"),
-            F.regr_sxx(usual_deviation, "years").alias("time_spread"),
+            F.regr_avgy("deviation", "years").alias("mean_deviation"),
+            F.regr_avgx("deviation", "years").alias("mean_year"),
+            F.regr_sxy("deviation", "years").alias("covariation"),
+            F.regr_sxx("deviation", "years").alias("time_spread"),
             F.min("years").alias("first_year"),
             F.max("years").alias("last_year"),
         )
     )
-    slope = F.sum("covariation") / (F.sum("time_spread") + PRIOR_TIME_SPREAD)
-    summary = moments.agg(slope, F.min("first_year"), F.max("last_year")).first()
-    trend, first_year, last_year = (value or 0.0 for value in summary)
-
-    drift = F.col("mean_deviation") + (last_year - F.col("mean_year")) * trend
-    price = F.col("median") * F.exp(F.coalesce(drift, F.lit(0.0)))
-    model_prices = moments.select("model_id", "median", "sales", price.alias("price"))
-    typical_price = F.exp(F.sum(F.ln("price") * F.col("sales")) / F.sum("sales")).alias("price")
-
-    residual = F.ln(F.col("paid") / F.col("price")) - (F.col("years") - last_year) * trend
-    effects = (
-        lookup(priced, model_prices, "model_id", "inner")
-        .where(is_usual)
-        .select(residual.alias("residual"), *(level.alias(n) for n, level in _factors().items()))
+
+
+def _factor_effects(priced: DataFrame, models: DataFrame, trend: Trend) -> DataFrame:
+    """The ``effect`` of each ``level`` of each ``factor`` on what model and trend leave open."""
+    residual = F.ln(F.col("paid") / F.col("price")) - trend.since_last_year(F.col("years"))
+    levels = [level.alias(factor) for factor, level in _factors().items()]
+    return materialize(
+        lookup(priced, models, "model_id", "inner")
+        .where(_usual_deviation().isNotNull())
+        .select(F.when(F.isnotnull("years"), residual).alias("residual"), *levels)
         .unpivot("residual", None, "factor", "level")
         .groupBy("factor", "level")
         .agg((F.sum("residual") / (F.count("residual") + PRIOR_SALES)).alias("effect"))
     )
-    return PriceModel(
-        model_prices=model_prices,
-        category_prices=model_prices.groupBy(model_category()).agg(typical_price),
-        overall_price=model_prices.agg(typical_price).first()[0],
-        yearly_trend=trend,
-        first_year=first_year,
-        last_year=last_year,
-        effects=materialize(effects),
-    )

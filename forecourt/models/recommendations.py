@@ -1,23 +1,24 @@
 """Recommending models that a dealer has not sold yet.
 
-Dealers are alike in the categories they sell. A model's score for a dealer is the dealer's interest in
-its category, times the model's recent popularity among the dealers who sell that category.
+Dealers are alike in the categories they sell. A model's score for a dealer is the dealer's interest
+in its category, times the model's recent popularity among the dealers who sell that category.
 
 Within a category all dealers rank the models alike, and so they do across all categories they never
-sold. A dealer's best models are therefore among the first few of these shared rankings, and only those
-are scored. The result is the same as scoring every model for every dealer.
+sold. A dealer's best models are therefore the first few that it lacks in these shared rankings, and
+only those are scored. The result is the same as scoring every model for every dealer.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import calendar_date
 from forecourt.functions.sales import model_category
-from forecourt.operators.frames import greatest, stack
-from forecourt.operators.ordering import running_sum, with_earlier
-from forecourt.operators.skew import lookup
+from forecourt.functions.values import all_present
+from forecourt.operators.frames import max_value, union_all
+from forecourt.operators.joins import lookup
+from forecourt.operators.running import running_sum, with_earlier_totals
 from forecourt.sources.scratch import materialize
 
 # A dealer's vote for a model halves with every so many days since its last sale of it.
@@ -29,61 +30,67 @@ PRIOR_MODELS = 4.0
 
 
 def recommend_models(sales: DataFrame, count: int = 5) -> DataFrame:
-    """For each dealer, the ``count`` best models that others sold and it did not, by ``model_rank``."""
-    usable = sales.dropna(subset=["dealer_id", "model_id"]).where(F.col("units_sold") > 0)
+    """For each dealer, the ``count`` best models that only others sold, by ``model_rank``."""
     sold = materialize(
-        usable.groupBy("dealer_id", "model_id").agg(F.max(F.unix_date(calendar_date())).alias("day"))
-    ).withColumn("category", model_category())
+        sales.where(all_present(["dealer_id", "model_id"]) & (F.col("units_sold") > 0))
+        .groupBy("dealer_id", "model_id")
+        .agg(F.max(F.unix_date(calendar_date())).alias("last_day"))
+    )
     models = _ranked_models(sold)
+    ranks_sold = lookup(sold, models, "model_id", "inner")
 
-    def shortlist(groups: list[str], rank: str) -> DataFrame:
-        """The head of a ranking, long enough to hold ``count`` models that the dealer lacks."""
-        places = (
-            sold.groupBy("dealer_id", *groups)
-            .agg(F.count("*").alias("models_sold"))
-            .withColumn(rank, F.explode(F.sequence(F.lit(1), F.col("models_sold") + count)))
-        )
-        return lookup(places, models, [*groups, rank], "inner")
-
-    market_score = PRIOR_MODELS * F.col("market_share")
-    own_score = F.col("models_sold") * F.col("category_share") + market_score
-    candidates = stack(
+    own_categories = (
+        ranks_sold.groupBy("dealer_id", "category")
+        .agg(F.count("*").alias("interest"), _first_lacking("category_rank", count))
+        .withColumn("category_rank", F.explode("category_rank"))
+    )
+    market = (
+        ranks_sold.groupBy("dealer_id")
+        .agg(F.collect_set("category").alias("categories"), _first_lacking("market_rank", count))
+        .withColumn("market_rank", F.explode("market_rank"))
+    )
+    is_other_category = ~F.array_contains("categories", F.col("category"))
+    candidates = union_all(
         [
-            shortlist(["category"], "category_rank").withColumn("score", own_score),
-            shortlist([], "market_rank").withColumn("score", market_score),
-            sold,
+            lookup(own_categories, models, ["category", "category_rank"], "inner"),
+            lookup(market, models, "market_rank", "inner").where(is_other_category),
         ]
     )
-    best_first = Window.partitionBy("dealer_id").orderBy(F.desc("score"), "model_id")
-    return (
-        candidates.groupBy("dealer_id", "model_id")
-        .agg(F.max("score").alias("score"), F.bool_or(F.isnull("score")).alias("is_sold"))
-        .where(~F.col("is_sold"))
-        .select("dealer_id", F.row_number().over(best_first).alias("model_rank"), "model_id")
-        .where(F.col("model_rank") <= count)
-    )
+
+    interest = F.coalesce("interest", F.lit(0))
+    score = interest * F.col("category_share") + PRIOR_MODELS * F.col("market_share")
+    best_first = Window.partitionBy("dealer_id").orderBy(score.desc(), "model_id")
+    return candidates.select(
+        "dealer_id", F.row_number().over(best_first).alias("model_rank"), "model_id"
+    ).where(F.col("model_rank") <= count)
+
+
+def _first_lacking(rank: str, count: int) -> Column:
+    """The ``count`` best ranks that a dealer's group of distinct models does not hold."""
+    enough = F.sequence(F.lit(1), F.count(rank) + count)
+    return F.slice(F.array_except(enough, F.collect_list(rank)), 1, count).alias(rank)
 
 
 def _ranked_models(sold: DataFrame) -> DataFrame:
     """Each model's share of the dealers' votes and its rank, in its category and in the market."""
-    age = (greatest(sold, "day") or 0) - F.col("day")
+    age = (max_value(sold, "last_day") or 0) - F.col("last_day")
     vote = F.greatest(F.pow(0.5, age / HALF_LIFE_DAYS), F.lit(FADED_VOTE))
     # Decimal sums do not depend on the order of addition, so equal models stay exactly tied.
     votes = F.sum(vote.cast("decimal(8, 6)")).cast("double").alias("votes")
     order = [F.desc("votes"), F.col("model_id")]
-    ranked, totals = with_earlier(
-        sold.groupBy("category", "model_id").agg(votes),
+    ranked, grand_totals = with_earlier_totals(
+        sold.groupBy("model_id").agg(votes),
         order,
         models_ahead=running_sum(F.lit(1)),
         votes_ahead=running_sum("votes"),
     )
     category = Window.partitionBy("category")
     return materialize(
-        ranked.select(
+        ranked.withColumn("category", model_category()).select(
             "category",
             "model_id",
             (F.col("models_ahead") + 1).alias("market_rank"),
-            F.try_divide("votes", F.lit(totals["votes_ahead"])).alias("market_share"),
+            F.try_divide("votes", F.lit(grand_totals["votes_ahead"])).alias("market_share"),
             F.row_number().over(category.orderBy(*order)).cast("bigint").alias("category_rank"),
             (F.col("votes") / F.sum("votes").over(category)).alias("category_share"),
         )

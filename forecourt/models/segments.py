@@ -1,31 +1,38 @@
 """Segmenting dealers by the mix of model categories that they sell.
 
-This is k-means, started from the obvious grouping by leading category. No step raises the cost, so the
-segments are never worse than that grouping, and they do not depend on a random seed. Each step is one
-aggregation over the stored profiles; only the segments' mean profiles are collected.
+This is k-means, started from the obvious grouping by leading category, which ``pyspark.ml`` cannot
+be told to do. No step raises the cost, so the segments are never worse than that grouping, and they
+do not depend on a random seed. Each step is one aggregation over the stored profiles; only the
+segments' mean profiles are collected.
 """
 
 from __future__ import annotations
 
+from collections import Counter
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, MapType
 
 from forecourt.functions.sales import model_category
-from forecourt.functions.values import constant
+from forecourt.functions.values import all_present, nested_literal
+from forecourt.schemas import DOUBLE, STRING
 from forecourt.sources.scratch import materialize
 
 MAX_STEPS = 100
 
+Profile = dict[str, float]
+
 
 def segment_dealers(sales: DataFrame, segments: int = 6, tolerance: float = 0.01) -> DataFrame:
     """Each dealer's units, leading category and ``segment``.
 
-    Stops once at most the share ``tolerance`` of dealers is nearer to another segment than to its own.
+    Stops once at most the share ``tolerance`` of dealers is nearer to a segment other than its own.
     """
     profiles = materialize(_profiles(sales))
     by_dealers = profiles.groupBy("leading_category").count()
     leaders = by_dealers.orderBy(F.desc("count"), "leading_category").take(segments - 1)
-    names = constant([leader.leading_category for leader in leaders], "array<string>")
+    names = nested_literal([leader.leading_category for leader in leaders], ArrayType(STRING))
     segment = F.array_position(names, F.col("leading_category"))
 
     means, _ = _mean_profiles(profiles, segment, segment)
@@ -42,14 +49,14 @@ def segment_dealers(sales: DataFrame, segments: int = 6, tolerance: float = 0.01
 
 def _profiles(sales: DataFrame) -> DataFrame:
     """Each dealer's ``mix``: its share of units in every category that it sells, by category."""
-    usable = sales.dropna(subset=["dealer_id", "model_id"]).where(F.col("units_sold") > 0)
     units = F.sum("units")
     mix = F.transform(
         F.sort_array(F.collect_list(F.struct("category", "units"))),
         lambda sold: F.struct(sold.category.alias("category"), (sold.units / units).alias("share")),
     )
     return (
-        usable.groupBy("dealer_id", model_category().alias("category"))
+        sales.where(all_present(["dealer_id", "model_id"]) & (F.col("units_sold") > 0))
+        .groupBy("dealer_id", model_category().alias("category"))
         .agg(F.sum("units_sold").alias("units"))
         .groupBy("dealer_id")
         .agg(
@@ -62,8 +69,9 @@ def _profiles(sales: DataFrame) -> DataFrame:
 
 def _mean_profiles(
     profiles: DataFrame, segment: Column, previous: Column
-) -> tuple[dict[int, dict[str, float]], float]:
+) -> tuple[dict[int, Profile], float]:
     """Each segment's mean share per category, and the share of dealers who changed segment."""
+    # A dealer has a row for each of its categories, and is counted on the first of them.
     is_first = F.col("entry") == 0
     sums = (
         profiles.select("mix", segment.alias("segment"), previous.alias("previous"))
@@ -76,25 +84,25 @@ def _mean_profiles(
         )
         .collect()
     )
-    dealers: dict[int, int] = {}
+    dealers: Counter[int] = Counter()
     for row in sums:
-        dealers[row.segment] = dealers.get(row.segment, 0) + row.dealers
-    means: dict[int, dict[str, float]] = {number: {} for number in sorted(dealers)}
+        dealers[row.segment] += row.dealers
+    means: dict[int, Profile] = {number: {} for number in sorted(dealers)}
     for row in sums:
         means[row.segment][row.category] = row.shares / dealers[row.segment]
-    return means, sum(row.movers for row in sums) / max(sum(dealers.values()), 1)
+    return means, sum(row.movers for row in sums) / max(dealers.total(), 1)
 
 
-def _nearest_segment(means: dict[int, dict[str, float]]) -> Column:
-    """The segment with the nearest mean. A dealer's own length is the same for all, so it is left out."""
+def _nearest_segment(means: dict[int, Profile]) -> Column:
+    """The segment with the nearest mean. A dealer's own length is left out, as it never varies."""
 
-    def distance(mean: dict[str, float]) -> Column:
-        shares = constant(mean, "map<string, double>")
-        return F.aggregate(
-            "mix",
-            F.lit(sum(share**2 for share in mean.values())),
-            lambda so_far, sold: so_far - 2 * sold.share * F.coalesce(shares[sold.category], F.lit(0)),
-        )
+    def distance(mean: Profile) -> Column:
+        shares = nested_literal(mean, MapType(STRING, DOUBLE))
+
+        def add_category(so_far: Column, sold: Column) -> Column:
+            return so_far - 2 * sold.share * F.coalesce(shares[sold.category], F.lit(0))
+
+        return F.aggregate("mix", F.lit(sum(share**2 for share in mean.values())), add_category)
 
     options = (
         F.struct(distance(mean).alias("distance"), F.lit(number).alias("segment"))

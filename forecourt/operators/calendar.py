@@ -6,8 +6,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import calendar_date, date_id_of
-from forecourt.operators.frames import stack
-from forecourt.operators.skew import lookup
+from forecourt.operators.joins import lookup
 from forecourt.schemas import SALE_DATE
 
 
@@ -16,15 +15,15 @@ def calendar(sales: DataFrame, stored_dates: DataFrame, above: int) -> DataFrame
 
     Stored dates keep their keys. Other days get keys greater than ``above``, in date order.
     """
-    date_ids = stack(rows.select("date_id") for rows in (sales, stored_dates)).distinct()
+    date_ids = sales.select("date_id").union(stored_dates.select("date_id")).distinct()
     day_number = F.unix_date(calendar_date())
     first, last = date_ids.agg(F.min(day_number), F.max(day_number)).first()
-    if first is None:
-        first, last = 0, -1
-    day = F.date_from_unix_date(F.col("id").cast("int"))
-    days = sales.sparkSession.range(first, last + 1).withColumn("date_id", date_id_of(day))
+    length = 0 if first is None else last - first + 1
+
+    day = F.date_from_unix_date((F.col("id") + (first or 0)).cast("int"))
+    days = sales.sparkSession.range(length).withColumn("date_id", date_id_of(day))
     return lookup(days, stored_dates.select("date_id", SALE_DATE.key), "date_id").select(
-        F.coalesce(SALE_DATE.key, F.col("id") - first + 1 + above).alias(SALE_DATE.key),
+        F.coalesce(SALE_DATE.key, F.col("id") + 1 + above).alias(SALE_DATE.key),
         "date_id",
         day.alias("calendar_date"),
         F.year(day).alias("calendar_year"),

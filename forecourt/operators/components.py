@@ -1,8 +1,8 @@
 """Connected components of a graph.
 
 This is the alternating large-star and small-star algorithm of Kiveris et al., "Connected Components
-in MapReduce and Beyond" (2014). A chain of n links takes about log n passes, and the number of links
-never grows.
+in MapReduce and Beyond" (2014). A chain of n links takes about log n passes, and the number of
+links never grows. Each pass is written to shared storage, which keeps the plan short.
 """
 
 from __future__ import annotations
@@ -10,12 +10,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.skew import measured, with_group_totals
+from forecourt.operators.sizes import materialize_if_large
+from forecourt.operators.skew import with_group_totals
 from forecourt.sources.scratch import materialize
 
 
 def connected_components(links: DataFrame) -> DataFrame:
-    """For ``links`` between two columns of nodes, return ``node`` and its component's least, ``root``.
+    """Each ``node`` of the two columns of ``links``, with the least in its component as ``root``.
 
     Roots themselves, and therefore nodes without links, are not listed.
     """
@@ -26,12 +27,13 @@ def connected_components(links: DataFrame) -> DataFrame:
         .distinct()
     )
     while not _are_stars(edges):
-        edges = materialize(_small_star(measured(_large_star(edges))))
+        edges = materialize(_small_star(materialize_if_large(_large_star(edges))))
     return edges
 
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.select(F.stack(F.lit(2), "node", "root", "root", "node").alias("node", "neighbour"))
+    both = F.stack(F.lit(2), "node", "root", "root", "node")
+    return edges.select(both.alias("node", "neighbour"))
 
 
 def _large_star(edges: DataFrame) -> DataFrame:
@@ -51,6 +53,6 @@ def _small_star(edges: DataFrame) -> DataFrame:
 
 def _are_stars(edges: DataFrame) -> bool:
     """Whether every node that has a lesser neighbour has no other neighbour."""
-    has_lesser = F.bool_or(F.col("neighbour") < F.col("node"))
-    unsettled = _both_ways(edges).groupBy("node").agg((has_lesser & (F.count("*") > 1)).alias("open"))
-    return unsettled.where("open").isEmpty()
+    is_unsettled = F.bool_or(F.col("neighbour") < F.col("node")) & (F.count("*") > 1)
+    nodes = _both_ways(edges).groupBy("node").agg(is_unsettled.alias("is_unsettled"))
+    return nodes.where("is_unsettled").isEmpty()

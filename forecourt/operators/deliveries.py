@@ -6,55 +6,53 @@ file's header to be understood, so a large file is parsed by many tasks at once.
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from forecourt.functions.delimited import split_fields, whole_number
-from forecourt.functions.values import constant
-from forecourt.operators.skew import lookup, measured
+from forecourt.functions.values import any_of, nested_literal
+from forecourt.operators.joins import lookup
+from forecourt.operators.sizes import materialize_if_large
 from forecourt.schemas import DELIVERED_LINE, HEADER_NAMES, SALE, SALE_COLUMNS, STRING
 
-_NUMBER_FIELDS = [field for field in SALE if field.dataType != STRING]
+_NUMBER_TYPES = {field.name: field.dataType for field in SALE if field.dataType != STRING}
 
 
-def non_empty(lines: DataFrame) -> DataFrame:
-    return lines.where(F.col("line_text") != "")
+def expected_header() -> Column:
+    """The names that a header must have, in the standard order."""
+    return nested_literal(list(HEADER_NAMES.values()), ArrayType(STRING))
 
 
 def headers(lines: DataFrame) -> DataFrame:
-    """Each file's ``header_line_no`` and ``header_names``, which are null if the quoting is broken."""
-    first_lines = (
-        non_empty(lines)
+    """Each file's ``header_line_no`` and ``header_names``; null names mean broken quoting."""
+    return (
+        _non_empty(lines)
         .groupBy("file_name")
-        .agg(F.min("line_no").alias("header_line_no"), F.min_by("line_text", "line_no").alias("text"))
+        .agg(
+            F.min("line_no").alias("header_line_no"),
+            split_fields(F.min_by("line_text", "line_no")).alias("header_names"),
+        )
     )
-    names = split_fields(F.col("text"))
-    return first_lines.select("file_name", "header_line_no", names.alias("header_names"))
 
 
 def check_lines(lines: DataFrame) -> DataFrame:
     """Every non-empty line with ``is_header``, its ``reject_reason`` and the sale columns.
 
-    The reason is the first that applies of ``header`` (the file's header does not spell each expected
-    name exactly once), ``layout`` (broken quoting, or not as many fields as the header) and ``number``.
-    Rejected lines keep their ``line_text`` and have no sale; accepted ones the other way round.
+    The reason is the first that applies of:
+
+    - ``header``: the file's header does not spell each expected name exactly once;
+    - ``layout``: the quoting is broken, or the line has not as many fields as the header;
+    - ``number``: a number is malformed or too large for its column.
+
+    Rejected lines keep their ``line_text`` and have no sale; accepted ones have only the sale.
     """
-    line = [*DELIVERED_LINE.names, "is_header"]
-    split = lookup(non_empty(lines), measured(_layouts(lines)), "file_name", "inner").withColumns(
-        {"is_header": F.col("line_no") == F.col("header_line_no"), "fields": split_fields(F.col("line_text"))}
-    )
-    fits_header = F.array_size("fields").eqNullSafe(F.col("field_count"))
-    fault = F.when(F.isnull("positions"), "header").when(~fits_header, "layout")
-    picked = (F.expr(f"get(fields, positions[{index}]) AS {name}") for index, name in enumerate(SALE_COLUMNS))
-    texts = split.select(*line, fault.alias("fault"), *picked)
-
-    numbers = {field.name: whole_number(F.col(field.name), field.dataType) for field in _NUMBER_FIELDS}
-    values = {name: F.expr(f"nullif({name}, '')") for name in SALE_COLUMNS} | numbers
-    typed = texts.withColumns(values | {f"has_{name}": F.col(name) != "" for name in numbers})
-    bad_number = reduce(or_, (F.col(f"has_{name}") & F.isnull(name) for name in numbers))
+    numbers = {name: whole_number(F.col(name), kind) for name, kind in _NUMBER_TYPES.items()}
+    texts = {name: F.nullif(name, F.lit("")) for name in SALE_COLUMNS if name not in numbers}
+    given = {f"has_{name}": F.col(name) != "" for name in numbers}
+    typed = _fields_by_name(lines).withColumns(texts | numbers | given)
+
+    bad_number = any_of(F.col(f"has_{name}") & F.isnull(name) for name in numbers)
     reason = F.coalesce("fault", F.when(bad_number & ~F.col("is_header"), "number"))
     is_good = F.isnull("reject_reason")
     return typed.withColumn("reject_reason", reason).select(
@@ -74,7 +72,7 @@ def records(checked: DataFrame) -> DataFrame:
 
 def failed_files(checked: DataFrame) -> DataFrame:
     """One row per file with a bad header or line, which says where to start looking."""
-    # Lines are counted before they are filtered: Spark would repeat the parsing inside an early filter.
+    # Lines are counted before they are filtered: Spark would repeat the parsing in an early filter.
     per_reason = checked.groupBy("file_name", "reject_reason").agg(
         F.count("reject_reason").alias("bad_lines"), F.min("line_no").alias("line_no")
     )
@@ -89,19 +87,37 @@ def failed_files(checked: DataFrame) -> DataFrame:
     )
 
 
-def expected_header() -> Column:
-    return constant(list(HEADER_NAMES.values()), "array<string>")
+def _non_empty(lines: DataFrame) -> DataFrame:
+    return lines.where(F.col("line_text") != "")
 
 
 def _layouts(lines: DataFrame) -> DataFrame:
-    """Each file's ``field_count`` and the ``positions`` of the sale columns, null under a bad header."""
+    """Each file's ``field_count`` and the ``positions`` of the sale columns, if it has them all."""
     names, expected = F.col("header_names"), expected_header()
-    field_count = F.array_size(names)
-    is_good = F.forall(expected, lambda name: field_count - F.array_size(F.array_remove(names, name)) == 1)
+
+    def occurs_once(name: Column) -> Column:
+        return F.array_size(F.array_remove(names, name)) == F.array_size(names) - 1
+
     positions = F.transform(expected, lambda name: (F.array_position(names, name) - 1).cast("int"))
     return headers(lines).select(
         "file_name",
         "header_line_no",
-        field_count.alias("field_count"),
-        F.when(is_good, positions).alias("positions"),
+        F.array_size(names).alias("field_count"),
+        F.when(F.forall(expected, occurs_once), positions).alias("positions"),
+    )
+
+
+def _fields_by_name(lines: DataFrame) -> DataFrame:
+    """Every non-empty line with the text of each sale column, and any ``fault`` in its shape."""
+    layouts = materialize_if_large(_layouts(lines))
+    split = lookup(_non_empty(lines), layouts, "file_name", "inner").withColumn(
+        "fields", split_fields(F.col("line_text"))
+    )
+    fits_header = F.array_size("fields").eqNullSafe(F.col("field_count"))
+    fields, positions = F.col("fields"), F.col("positions")
+    return split.select(
+        *DELIVERED_LINE.names,
+        (F.col("line_no") == F.col("header_line_no")).alias("is_header"),
+        F.when(positions.isNull(), "header").when(~fits_header, "layout").alias("fault"),
+        *(F.get(fields, positions[index]).alias(name) for index, name in enumerate(SALE_COLUMNS)),
     )

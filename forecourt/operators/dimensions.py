@@ -6,33 +6,41 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import date_digits, date_id_with
+from forecourt.operators.joins import lookup, lookup_each
 from forecourt.operators.keys import fresh_key
-from forecourt.operators.skew import lookup, measured, with_group_totals
+from forecourt.operators.sizes import materialize_if_large
+from forecourt.operators.skew import with_group_totals
 from forecourt.schemas import Dimension
 
+Dimensions = dict[Dimension, DataFrame]
+
 
 def distinct_members(sales: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per distinct pair of id and attribute, with null as a value like any other."""
     return sales.select(*dimension.member_columns).distinct()
 
 
-def sightings(sales: DataFrame, dimension: Dimension) -> DataFrame:
-    """The sales reduced to a few rows per id and attribute, with their number and first and last date id.
+def member_spans(sales: DataFrame, dimension: Dimension) -> DataFrame:
+    """A few rows per id and attribute, with ``sale_rows``, ``first_date_id`` and ``last_date_id``.
 
-    Spark has to sort all rows for the greatest text of a group, but only to hash them for the greatest
-    number. Date ids of the usual shape are therefore compared by their digits, and each of the rare other
-    ones gives a sighting of its own.
+    Spark has to sort all rows for the greatest text of a group, but only to hash them for the
+    greatest number. Date ids of the usual shape are therefore compared by their digits, and each of
+    the rare other ones gives a row of its own.
     """
     odd_id = F.when(F.isnull("digits"), F.col("date_id")).alias("odd_id")
     return (
         sales.withColumn("digits", date_digits())
         .groupBy(*dimension.member_columns, odd_id)
-        .agg(F.count("*").alias("sale_rows"), F.min("digits").alias("first"), F.max("digits").alias("last"))
+        .agg(
+            F.count("*").alias("sale_rows"),
+            F.min("digits").alias("first_digits"),
+            F.max("digits").alias("last_digits"),
+        )
         .select(
             *dimension.member_columns,
             "sale_rows",
-            F.coalesce("odd_id", date_id_with(F.col("first"))).alias("first_date_id"),
-            F.coalesce("odd_id", date_id_with(F.col("last"))).alias("last_date_id"),
+            F.coalesce("odd_id", date_id_with(F.col("first_digits"))).alias("first_date_id"),
+            F.coalesce("odd_id", date_id_with(F.col("last_digits"))).alias("last_date_id"),
         )
     )
 
@@ -40,26 +48,21 @@ def sightings(sales: DataFrame, dimension: Dimension) -> DataFrame:
 def latest_members(sales: DataFrame, dimension: Dimension) -> DataFrame:
     """One row per id, with its attribute and number of ``sale_rows``.
 
-    A branch or dealer has the name on its sale with the greatest date id, which is ``last_date_id``, and
-    the greatest such name if there are several. Sales without an id form one member without an attribute.
+    A branch or dealer has the name on its sale with the greatest date id, which is given as
+    ``last_date_id``, and the greatest such name if there are several. Sales without an id form one
+    member without an attribute.
     """
     if dimension.is_renamable:
-        return _latest_names(sightings(sales, dimension), dimension)
+        return _latest_names(member_spans(sales, dimension), dimension)
     return sales.groupBy(*dimension.member_columns).agg(F.count("*").alias("sale_rows"))
 
 
-def keyed(members: DataFrame, dimension: Dimension, above: int = 0) -> DataFrame:
-    """Distinct ``members`` as dimension rows, with keys greater than ``above``."""
-    key = fresh_key(dimension.member_columns, above)
-    return members.select(key.alias(dimension.key), *dimension.member_columns)
-
-
 def first_dimension(
     sales: DataFrame, dimension: Dimension, above: int = 0, one_per_id: bool = False
 ) -> DataFrame:
     """A new dimension for ``sales``: a row per id and name, or with ``one_per_id`` a row per id."""
     find_members = latest_members if one_per_id else distinct_members
-    return keyed(find_members(sales, dimension), dimension, above)
+    return _with_fresh_keys(find_members(sales, dimension), dimension, above)
 
 
 def merge_members(
@@ -73,40 +76,71 @@ def merge_members(
     makes the merge repeatable and keeps a sale from being counted once per name.
     """
     if dimension.is_renamable:
-        seen = measured(sightings(sales, dimension).drop("first_date_id"))
-        latest = _latest_names(seen, dimension)
+        sold = materialize_if_large(member_spans(sales, dimension).drop("first_date_id"))
+        latest = _latest_names(sold, dimension)
     else:
-        seen = latest = measured(distinct_members(sales, dimension))
-    stored_ids = stored.select(dimension.id)
-    unknown = lookup(latest if one_per_id else seen, stored_ids, dimension.id, "anti", null_safe=one_per_id)
-    kept = overwrite_attribute(stored, latest, dimension) if dimension.attribute else stored
-    return kept.unionByName(keyed(distinct_members(unknown, dimension), dimension, above))
+        sold = latest = materialize_if_large(distinct_members(sales, dimension))
+
+    known = overwrite_attributes(stored, {dimension: latest}) if dimension.attribute else stored
+    offered = latest if one_per_id else sold
+    unknown = lookup(offered, stored.select(dimension.id), dimension.id, "anti", one_per_id)
+    added = _with_fresh_keys(distinct_members(unknown, dimension), dimension, above)
+    return known.unionByName(added)
 
 
-def overwrite_attribute(rows: DataFrame, latest: DataFrame, dimension: Dimension) -> DataFrame:
+def merge_newer_members(
+    stored: DataFrame, sales: DataFrame, dimension: Dimension, above: int
+) -> DataFrame:
+    """Merge ``sales`` into a dimension that has the ``last_date_id`` of each name.
+
+    A name is overwritten only by a more recent one, so the order of merges does not matter. An
+    unknown id gets one row, with a key greater than ``above``. Sales without an id are ignored.
+    """
+    dated_name = ["last_date_id", dimension.attribute]
+    latest = latest_members(sales.where(F.isnotnull(dimension.id)), dimension)
+    sold = materialize_if_large(latest.select(dimension.id, *dated_name))
+
+    offers = sold.select(dimension.id, F.struct(*dated_name).alias("_offer"))
+    newest = F.greatest("_offer", F.struct(*dated_name))
+    known = lookup(stored, offers, dimension.id).withColumns({c: newest[c] for c in dated_name})
+    unknown = lookup(sold, stored.select(dimension.id), dimension.id, "anti")
+    added = unknown.withColumn(dimension.key, fresh_key([dimension.id], above))
+    return known.drop("_offer").unionByName(added)
+
+
+def overwrite_attributes(rows: DataFrame, latest: Dimensions) -> DataFrame:
     """Give the rows whose id is in ``latest`` the attribute it has there, even a null one."""
-    news = latest.select(dimension.id, F.col(dimension.attribute).alias("_news"), F.lit(True).alias("_found"))
-    value = F.when(F.col("_found"), F.col("_news")).otherwise(F.col(dimension.attribute))
-    return lookup(rows, news, dimension.id).withColumn(dimension.attribute, value).drop("_news", "_found")
+    offers, attributes = [], {}
+    for dimension, members in latest.items():
+        name, offer = dimension.attribute, f"_{dimension.name}_offer"
+        offers.append((members.select(dimension.id, F.struct(name).alias(offer)), dimension.id))
+        attributes[name] = F.coalesce(offer, F.struct(name))[name]
+    return lookup_each(rows, offers).withColumns(attributes).select(*rows.columns)
 
 
 def lowest_keys(stored: DataFrame, dimension: Dimension) -> DataFrame:
     """One key per non-null id: the lowest of those it is stored under."""
-    identified = stored.where(F.col(dimension.id).isNotNull())
+    identified = stored.where(F.isnotnull(dimension.id))
     return identified.groupBy(dimension.id).agg(F.min(dimension.key).alias(dimension.key))
 
 
 def with_surviving_key(stored: DataFrame, dimension: Dimension) -> DataFrame:
     """Add ``surviving_key``: the lowest key of the row's id, or its own key if the id is null."""
     lowest = with_group_totals(stored, [dimension.id], {"surviving_key": F.min(dimension.key)})
-    own_if_anonymous = F.when(F.col(dimension.id).isNull(), F.col(dimension.key))
+    own_if_anonymous = F.when(F.isnull(dimension.id), F.col(dimension.key))
     return lowest.withColumn("surviving_key", F.coalesce(own_if_anonymous, "surviving_key"))
 
 
-def _latest_names(seen: DataFrame, dimension: Dimension) -> DataFrame:
-    latest = F.max(F.struct("last_date_id", dimension.attribute))
-    return seen.groupBy(dimension.id).agg(
-        F.when(F.col(dimension.id).isNotNull(), latest[dimension.attribute]).alias(dimension.attribute),
+def _with_fresh_keys(members: DataFrame, dimension: Dimension, above: int) -> DataFrame:
+    key = fresh_key(dimension.member_columns, above)
+    return members.select(key.alias(dimension.key), *dimension.member_columns)
+
+
+def _latest_names(spans: DataFrame, dimension: Dimension) -> DataFrame:
+    name = dimension.attribute
+    latest = F.max(F.struct("last_date_id", name))
+    return spans.groupBy(dimension.id).agg(
+        F.when(F.isnotnull(dimension.id), latest[name]).alias(name),
         latest["last_date_id"].alias("last_date_id"),
         F.sum("sale_rows").alias("sale_rows"),
     )

@@ -1,29 +1,27 @@
-"""Facts: sales with surrogate keys in place of their ids, and merges into a stored fact table."""
+"""Facts: sales with surrogate keys in place of their ids."""
 
 from __future__ import annotations
 
-from collections.abc import Mapping
-from functools import reduce
-from operator import and_
-
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sales import revenue_per_unit
-from forecourt.operators.dimensions import lowest_keys
-from forecourt.operators.frames import count_copies, stack
-from forecourt.operators.skew import lookup_each, with_group_totals
-from forecourt.schemas import FACT_KEYS, FIGURES, ID_COLUMNS, Dimension
-
-Dimensions = Mapping[Dimension, DataFrame]
-
-SET_ASIDE = "set_aside"
+from forecourt.functions.values import all_of
+from forecourt.operators.dimensions import Dimensions, lowest_keys
+from forecourt.operators.frames import count_copies
+from forecourt.operators.joins import lookup, lookup_each
+from forecourt.operators.merge import INSERTED, both_sides
+from forecourt.schemas import FACT_KEYS, FIGURES, ID_COLUMNS
+
+UPDATED = "updated"
+UNCHANGED = "unchanged"
 DELETED = "deleted"
 
 
 def with_keys(sales: DataFrame, dimensions: Dimensions, null_safe: bool = False) -> DataFrame:
     """Add each dimension's key. An unknown id gives null; an id stored twice doubles the sale."""
-    tables = [(rows.select(d.id, d.key), d.id) for d, rows in dimensions.items()]
+    # Dates and models come first, so their ids are gone if branches or dealers need a shuffle.
+    tables = [(rows.select(d.id, d.key), d.id) for d, rows in reversed(dimensions.items())]
     return lookup_each(sales, tables, null_safe=null_safe)
 
 
@@ -43,49 +41,6 @@ def facts_of(sales: DataFrame, dimensions: Dimensions, null_safe: bool = False)
     return keyed.select(*FACT_KEYS, *FIGURES, revenue_per_unit().alias("revenue_per_unit"))
 
 
-def has_all_keys() -> Column:
-    return reduce(and_, (F.col(key).isNotNull() for key in FACT_KEYS))
-
-
-def merge_facts(stored: DataFrame, incoming: DataFrame, null_safe: bool = False) -> DataFrame:
-    """Merge ``incoming`` facts into ``stored`` ones on the four keys, and tell each row's ``outcome``.
-
-    A stored fact is ``matched`` and takes the incoming measures if all incoming rows with its keys
-    agree. If they disagree it stays as it is, a ``conflict``, and those rows come out as
-    ``set_aside``. Other stored facts are ``untouched`` and other incoming rows are ``inserted``.
-    Null keys match nothing unless ``null_safe`` is set.
-
-    Both sides are shuffled together once and compared through per-key totals, so repeated keys never
-    multiply as they would in a join.
-    """
-    is_stored = F.col("is_stored")
-    offer = F.when(~is_stored, F.struct(*FIGURES))
-    both = with_group_totals(
-        _both_sides(stored, incoming),
-        FACT_KEYS,
-        {"has_stored": F.max(is_stored), "offer": F.min(offer), "other_offer": F.max(offer)},
-    )
-    meet = F.col("has_stored") & F.col("offer").isNotNull() & (F.lit(null_safe) | has_all_keys())
-    agree = F.col("offer") == F.col("other_offer")
-    outcome = (
-        F.when(~meet, F.when(is_stored, "untouched").otherwise("inserted"))
-        .when(~agree, F.when(is_stored, "conflict").otherwise(SET_ASIDE))
-        .otherwise("matched")
-    )
-    offered = {name: F.col("offer")[name] for name in FIGURES}
-    offered["revenue_per_unit"] = revenue_per_unit(*offered.values())
-    is_matched = F.col("outcome") == "matched"
-    measures = [
-        F.when(is_matched, value).otherwise(F.col(name)).alias(name)
-        for name, value in offered.items()
-    ]
-    return (
-        both.withColumn("outcome", outcome)
-        .where(is_stored | ~is_matched)
-        .select(*FACT_KEYS, *measures, "outcome")
-    )
-
-
 def sync_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """Sum ``incoming`` to one fact per four keys, and tell how each differs from ``stored``.
 
@@ -94,7 +49,7 @@ def sync_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
     """
     is_stored = F.col("is_stored")
     sums = (
-        _both_sides(stored, incoming)
+        both_sides(stored.select(*FACT_KEYS, *FIGURES), incoming.select(*FACT_KEYS, *FIGURES))
         .groupBy(*FACT_KEYS)
         .agg(
             F.count_if(is_stored).alias("stored_rows"),
@@ -103,25 +58,39 @@ def sync_facts(stored: DataFrame, incoming: DataFrame) -> DataFrame:
             *(F.max(F.when(is_stored, F.col(name))).alias(f"stored_{name}") for name in FIGURES),
         )
     )
-    same = reduce(and_, (F.equal_null(name, f"stored_{name}") for name in FIGURES))
+    same_figures = all_of(F.equal_null(name, f"stored_{name}") for name in FIGURES)
     outcome = (
-        F.when(F.col("stored_rows") == 0, "inserted")
+        F.when(F.col("stored_rows") == 0, INSERTED)
         .when(F.col("incoming_rows") == 0, DELETED)
-        .when((F.col("stored_rows") == 1) & same, "unchanged")
-        .otherwise("updated")
+        .when((F.col("stored_rows") == 1) & same_figures, UNCHANGED)
+        .otherwise(UPDATED)
     )
     return sums.select(
         *FACT_KEYS, *FIGURES, revenue_per_unit().alias("revenue_per_unit"), outcome.alias("outcome")
     )
 
 
+def latest_facts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
+    """Let the latest delivery of each four keys replace all other facts with those keys.
+
+    That is the one with the greatest ``loaded_at``, then revenue, then units. Stored facts without
+    a ``loaded_at`` are no deliveries: they stay, repeats included, until one replaces them.
+    """
+    delivery = ["loaded_at", *FIGURES]
+    is_delivery = F.isnotnull("loaded_at")
+    winners = (
+        stored.where(is_delivery)
+        .unionByName(arrived, allowMissingColumns=True)
+        .groupBy(*FACT_KEYS)
+        .agg(F.max(F.struct(*delivery)).alias("winner"))
+        .select(*FACT_KEYS, "winner.*")
+        .withColumn("revenue_per_unit", revenue_per_unit())
+    )
+    kept = lookup(stored.where(~is_delivery), arrived.select(*FACT_KEYS), FACT_KEYS, "anti")
+    return kept.unionByName(winners)
+
+
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:
     """Each combination of keys and figures whose number of rows differs between two fact tables."""
     copies = count_copies([*FACT_KEYS, *FIGURES], copies_before=before, copies_after=after)
     return copies.where(F.col("copies_before") != F.col("copies_after"))
-
-
-def _both_sides(stored: DataFrame, incoming: DataFrame) -> DataFrame:
-    return stack(
-        [stored.withColumn("is_stored", F.lit(True)), incoming.withColumn("is_stored", F.lit(False))]
-    )

@@ -4,28 +4,43 @@ from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
 from functools import reduce
+from typing import Any
 
-import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
+from pyspark.sql.types import ArrayType, StructType
 
+from forecourt.functions.values import all_of, nested_literal
 
-def stack(frames: Iterable[DataFrame]) -> DataFrame:
+
+def union_all(frames: Iterable[DataFrame]) -> DataFrame:
     """All rows of all frames. Columns match by name, and are null where a frame lacks them."""
     return reduce(lambda top, bottom: top.unionByName(bottom, allowMissingColumns=True), frames)
 
 
-def greatest(rows: DataFrame, column: str):
+def join_on(
+    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool = False
+) -> DataFrame:
+    """An equi-join that keeps the column order of ``rows`` and its copy of the keys."""
+
+    def match(ours: Column, theirs: Column) -> Column:
+        return ours.eqNullSafe(theirs) if null_safe else ours == theirs
+
+    renamed = {key: f"_their_{key}" for key in keys}
+    condition = all_of(match(F.col(key), F.col(other)) for key, other in renamed.items())
+    return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
+
+
+def max_value(rows: DataFrame, column: str) -> Any:
     """The greatest value of a column, or None if it has none."""
     return rows.agg(F.max(column)).first()[0]
 
 
-def small_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
-    """A handful of Python rows as a DataFrame whose size Spark knows."""
+def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructType) -> DataFrame:
+    """A handful of Python rows as a DataFrame that needs no Python worker to be read."""
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(schema)), schema)
+    one_row = spark.range(1, numPartitions=1)
+    return one_row.select(F.inline(nested_literal(records, ArrayType(schema))))
 
 
 def count_copies(on: Sequence[str], **frames: DataFrame) -> DataFrame:
@@ -34,7 +49,7 @@ def count_copies(on: Sequence[str], **frames: DataFrame) -> DataFrame:
     This compares multisets in a single aggregation: null equals null, and repeated rows collapse
     before the shuffle.
     """
-    tagged = stack(
+    tagged = union_all(
         frame.select(*on, F.lit(side).alias("_side")) for side, frame in enumerate(frames.values())
     )
     counts = (F.count_if(F.col("_side") == side).alias(name) for side, name in enumerate(frames))

@@ -1,7 +1,7 @@
-"""Name history of branches and dealers: one version for each stretch of time under one name.
+"""Dimensions with history: one version of a member for each stretch of time under one name.
 
-Sales are first reduced to one row per member and date, so a member's window is never longer than the
-calendar, however many sales it has.
+Sales are first reduced to one row per member and date, so a member's window is never longer than
+the calendar, however many sales it has.
 """
 
 from __future__ import annotations
@@ -10,22 +10,27 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.values import all_present
-from forecourt.operators.dimensions import sightings
-from forecourt.operators.frames import greatest, stack
+from forecourt.operators.dimensions import member_spans
+from forecourt.operators.frames import union_all
+from forecourt.operators.joins import lookup
 from forecourt.operators.keys import fresh_key
-from forecourt.operators.skew import lookup
+from forecourt.operators.merge import INSERTED
 from forecourt.schemas import Dimension
 from forecourt.sources.scratch import materialize
 
+KEPT = "kept"
+CLOSED = "closed"
+
 
 def name_versions(sales: DataFrame, dimension: Dimension) -> DataFrame:
     """The versions in ``sales``. ``valid_to`` is exclusive, and null for the current version.
 
-    Most members only ever have one name. Just the others are followed from date to date.
+    A member's name on a date is the greatest among its sales there. Most members only ever have one
+    name; just the others are followed from date to date.
     """
     named, name = _named(sales, dimension), dimension.attribute
     members = materialize(
-        sightings(named, dimension)
+        member_spans(named, dimension)
         .groupBy(dimension.id)
         .agg(
             F.min("first_date_id").alias("valid_from"),
@@ -35,11 +40,12 @@ def name_versions(sales: DataFrame, dimension: Dimension) -> DataFrame:
     )
     steady = members.where(~F.col("is_renamed")).drop("is_renamed")
     renamed = lookup(named, members.where("is_renamed").select(dimension.id), dimension.id, "semi")
-    names = stack([steady, _daily_names(renamed, dimension)])
+    names = steady.unionByName(_daily_names(renamed, dimension))
     return _versions(names.withColumn("version_no", F.lit(1)), dimension)
 
 
 def with_version_keys(versions: DataFrame, dimension: Dimension, above: int = 0) -> DataFrame:
+    """Give each version a ``version_key`` greater than ``above``."""
     return versions.withColumn("version_key", fresh_key([dimension.id, "valid_from"], above))
 
 
@@ -48,56 +54,33 @@ def merge_versions(
 ) -> DataFrame:
     """Continue a stored ``history`` with later ``sales``, and tell each version's ``outcome``.
 
-    Versions are ``kept``, ``closed`` or ``inserted`` with a key greater than ``above``. Only current
-    versions are shuffled. Sales that are not later than the start of their member's current version
-    are ignored, so applying the same sales again changes nothing.
+    Versions are ``kept``, ``closed``, or ``inserted`` with a key greater than ``above``. Only
+    current versions are shuffled. Sales that are not later than the start of their member's current
+    version are ignored, so applying the same sales again changes nothing.
     """
-    is_stored = F.col("version_key").isNotNull()
-    current_since = F.max(F.when(is_stored, F.col("valid_from"))).over(Window.partitionBy(dimension.id))
+    is_stored = F.isnotnull("version_key")
+    member = Window.partitionBy(dimension.id)
+    current_since = F.max(F.when(is_stored, F.col("valid_from"))).over(member)
     names = (
-        stack([history.where("is_current"), _daily_names(_named(sales, dimension), dimension)])
-        .withColumn("_is_past", F.coalesce(F.col("valid_from") <= current_since, F.lit(False)))
-        .where(is_stored | ~F.col("_is_past"))
-        .drop("_is_past")
+        union_all([history.where("is_current"), _daily_names(_named(sales, dimension), dimension)])
+        .withColumn("_is_later", F.coalesce(F.col("valid_from") > current_since, F.lit(True)))
+        .where(is_stored | F.col("_is_later"))
+        .drop("_is_later")
     )
     versions = materialize(_versions(names, dimension))
-    continued = F.when(F.col("is_current"), "kept").otherwise("closed")
+
+    past = history.where(~F.col("is_current"))
+    continued = versions.where(is_stored)
     inserted = with_version_keys(versions.where(~is_stored), dimension, above)
-    return stack(
+    return union_all(
         [
-            history.where(~F.col("is_current")).withColumn("outcome", F.lit("kept")),
-            versions.where(is_stored).withColumn("outcome", continued),
-            inserted.withColumn("outcome", F.lit("inserted")),
+            past.withColumn("outcome", F.lit(KEPT)),
+            continued.withColumn("outcome", F.when(F.col("is_current"), KEPT).otherwise(CLOSED)),
+            inserted.withColumn("outcome", F.lit(INSERTED)),
         ]
     )
 
 
-def with_names_as_of(sales: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:
-    """Add ``name_then``, the name in force on the sale's date, and ``name_now``, the latest one.
-
-    A member's versions, at most one per date, are packed into a sorted array. Each sale joins that one row
-    and searches it by halving, so no sale is sorted or paired with each of its member's versions.
-    """
-    in_order = F.sort_array(F.collect_list(F.struct("valid_from", dimension.attribute)))
-    timelines = materialize(
-        versions.groupBy(dimension.id).agg(
-            in_order["valid_from"].alias("_starts"),
-            in_order[dimension.attribute].alias("_names"),
-            F.count("*").alias("_length"),
-        )
-    )
-    searched = lookup(sales, timelines, dimension.id).withColumn("_in_force", F.lit(-1))
-    for bit in reversed(range((greatest(timelines, "_length") or 0).bit_length())):
-        later = F.col("_in_force") + 2**bit
-        has_begun = F.get("_starts", later) <= F.col("date_id")
-        searched = searched.withColumn("_in_force", F.when(has_begun, later).otherwise(F.col("_in_force")))
-    return searched.select(
-        *sales.columns,
-        F.get("_names", "_in_force").alias("name_then"),
-        F.element_at("_names", -1).alias("name_now"),
-    )
-
-
 def _named(sales: DataFrame, dimension: Dimension) -> DataFrame:
     needed = [*dimension.member_columns, "date_id"]
     return sales.select(*needed).where(all_present(needed))
@@ -119,4 +102,4 @@ def _versions(names: DataFrame, dimension: Dimension) -> DataFrame:
             "version_no": F.first("version_no").over(in_order) + F.row_number().over(in_order) - 1,
             "valid_to": F.lead("valid_from").over(in_order),
         }
-    ).withColumn("is_current", F.col("valid_to").isNull())
+    ).withColumn("is_current", F.isnull("valid_to"))

@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.frames import greatest, stack
+from forecourt.operators.frames import max_value, union_all
 
 LANE_DIGITS = 3
 LANES = 16**LANE_DIGITS
@@ -15,16 +15,19 @@ LANES = 16**LANE_DIGITS
 
 def greatest_key(key: str, *tables: DataFrame) -> int:
     """The greatest value of ``key`` in any of the tables, but at least 0."""
-    return max(greatest(stack(table.select(key) for table in tables), key) or 0, 0)
+    if not tables:
+        return 0
+    found = max_value(union_all(table.select(key) for table in tables), key)
+    return max(found or 0, 0)
 
 
 def fresh_key(identity: Sequence[str], above: int) -> Column:
     """Distinct keys greater than ``above``, for rows that differ in the text columns ``identity``.
 
     Rows are hashed into lanes that are numbered in parallel; lane ``n`` hands out ``n + 1``,
-    ``n + 1 + LANES`` and so on. The keys depend on the rows alone, so a retried task or a cluster of
-    another size assigns the same ones, and a load uses up barely more of the key range than it has
-    rows. MD5 is the hash because every SQL engine can reproduce it.
+    ``n + 1 + LANES`` and so on. The keys depend on the rows alone, so a retried task or a cluster
+    of another size assigns the same ones, and a large load leaves few gaps in the key range. MD5 is
+    the hash because its values are the same in every version of every engine.
     """
     digest = F.md5(F.concat_ws("|", *identity))
     lane = F.conv(digest.substr(1, LANE_DIGITS), 16, 10).cast("bigint")

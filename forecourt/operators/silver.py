@@ -2,35 +2,33 @@
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import calendar_date
 from forecourt.functions.sales import model_category, revenue_per_unit
+from forecourt.functions.values import any_of
 from forecourt.schemas import BRANCH, DEALER, MODEL, SALE_COLUMNS
 
 
-def refine(sales: DataFrame) -> DataFrame:
+def to_silver(sales: DataFrame) -> DataFrame:
     """Add ``model_category`` and ``revenue_per_unit``. No row is changed or dropped."""
     return sales.withColumns(
         {"model_category": model_category(), "revenue_per_unit": revenue_per_unit()}
     )
 
 
-def screen(sales: DataFrame) -> DataFrame:
-    """One refined row per distinct sale, with its number of ``copies`` and any ``reject_reason``.
+def screen_sales(sales: DataFrame) -> DataFrame:
+    """One silver row per distinct sale, with its number of ``copies`` and any ``reject_reason``.
 
-    The reason is the first that applies of ``missing_id``, ``bad_date`` and ``bad_figures``. Negative
-    figures are returns, and pass.
+    The reason is the first that applies of ``missing_id``, ``bad_date`` and ``bad_figures``.
+    Negative figures are returns, and pass.
     """
-    lacks_id = reduce(or_, (F.coalesce(d.id, F.lit("")) == "" for d in (BRANCH, DEALER, MODEL)))
+    lacks_id = any_of(F.coalesce(d.id, F.lit("")) == "" for d in (BRANCH, DEALER, MODEL))
     reason = (
         F.when(lacks_id, "missing_id")
         .when(calendar_date().isNull(), "bad_date")
         .when(F.isnull("revenue_per_unit"), "bad_figures")
     )
     distinct = sales.groupBy(*SALE_COLUMNS).agg(F.count("*").alias("copies"))
-    return refine(distinct).withColumn("reject_reason", reason)
+    return to_silver(distinct).withColumn("reject_reason", reason)

@@ -1,96 +1,38 @@
-"""Joins and per-group figures that stay balanced when one key holds much of the data.
+"""Keeping tasks balanced when one key, or one row's copies, make up much of the data.
 
-Each operator first asks whether its input is small, by the session's own broadcast limit. If not,
-it finds the hot keys in a sample and gives them special treatment. The sample only chooses where
-rows are processed: results are the same whichever keys it picks.
+Hot keys are found in a sample. The sample only chooses where rows are processed: results are the
+same whichever keys it picks.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from operator import and_, eq
+from collections.abc import Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.values import row_hash
-from forecourt.operators.frames import small_frame
-from forecourt.schemas import BIGINT, INT, columns
+from forecourt.operators.frames import join_on
+from forecourt.operators.sizes import reads_little
 from forecourt.session import shuffle_partitions
-from forecourt.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 COPIES_PER_TASK = 100_000
 
 
-def is_small(rows: DataFrame) -> bool:
-    """Whether Spark's size estimate is within ``spark.sql.autoBroadcastJoinThreshold``."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes() <= limit
-
-
-def measured(rows: DataFrame) -> DataFrame:
-    """``rows`` with a size that can be trusted.
-
-    Spark estimates an aggregate to be about as large as its input. Writing it down reveals its true
-    size, which often spares the large side of a join its shuffle.
-    """
-    return rows if is_small(rows) else materialize(rows)
-
-
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, int]:
-    """The hashes of keys that exceed half a task's fair share, with the tasks each one needs.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
+    """The ``row_hash`` of each key that holds more than half a task's fair share of the rows.
 
     Shares add up to one, so there are fewer such keys than twice the number of shuffle partitions.
     """
-    if is_small(rows):
-        return {}
-    sample = rows.select(row_hash(keys).alias("hash")).sample(SAMPLE_FRACTION, seed=0)
-    counts = sample.groupBy("hash").count()
-    share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    tasks = F.ceil(share * 2 * shuffle_partitions(rows.sparkSession))
-    hot = counts.where((F.col("count") >= MIN_SAMPLED_ROWS) & (tasks > 1))
-    return dict(hot.select("hash", tasks).collect())
-
-
-def lookup(
-    rows: DataFrame,
-    table: DataFrame,
-    on: str | Sequence[str],
-    how: str = "left",
-    null_safe: bool = False,
-) -> DataFrame:
-    """Join many ``rows`` to a ``table`` with few rows per key.
-
-    ``how`` is ``left``, ``inner``, ``semi`` or ``anti``; for the last two the table may repeat its keys
-    freely. A small table is broadcast. Otherwise both sides are shuffled, with the hot keys salted. With
-    ``null_safe`` null matches null.
-    """
-    return lookup_each(rows, [(table, on)], how, null_safe)
-
-
-def lookup_each(
-    rows: DataFrame,
-    tables: Iterable[tuple[DataFrame, str | Sequence[str]]],
-    how: str = "left",
-    null_safe: bool = False,
-) -> DataFrame:
-    """Apply ``lookup`` for several pairs of table and key columns, in the order given.
-
-    Hot keys are sought in the original ``rows``, so finding them never repeats an earlier join.
-    """
-    joined = rows
-    for table, on in tables:
-        keys = [on] if isinstance(on, str) else list(on)
-        if is_small(table):
-            joined = _join(joined, F.broadcast(table), keys, how, null_safe)
-        else:
-            needed = table.select(*keys).distinct() if how in ("semi", "anti") else table
-            sides = _salt_both(joined, needed, keys, hot_keys(rows, keys))
-            joined = _join(*sides, how, null_safe).drop("_salt")
-    return joined
+    if reads_little(rows):
+        return []
+    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
+    counts = sample.groupBy(row_hash(keys).alias("hash")).count()
+    fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
+    hot = counts.where((F.col("count") >= MIN_SAMPLED_ROWS) & (F.col("count") > fair_share / 2))
+    return [row.hash for row in hot.collect()]
 
 
 def with_group_totals(
@@ -99,18 +41,19 @@ def with_group_totals(
     """Give each row the aggregates ``totals`` of all rows with its keys; null equals null.
 
     Ordinary groups take a window, which costs a single shuffle. Hot groups would overload a window
-    task, so they are aggregated map-side and their totals, one row per hot key, are broadcast back.
+    task, so they are aggregated map-side, and their totals, one row per hot key, are broadcast.
     """
     group = Window.partitionBy(*keys)
     windowed = {name: aggregate.over(group) for name, aggregate in totals.items()}
     hot = hot_keys(rows, keys)
     if not hot:
         return rows.withColumns(windowed)
-    is_hot = row_hash(keys).isin(list(hot))
+
+    is_hot = row_hash(keys).isin(hot)
     crowded = rows.where(is_hot)
     summary = crowded.groupBy(*keys).agg(*(value.alias(name) for name, value in totals.items()))
-    ordinary = rows.where(~is_hot).withColumns(windowed)
-    return ordinary.unionByName(_join(crowded, F.broadcast(summary), keys, "inner", True))
+    with_summary = join_on(crowded, F.broadcast(summary), keys, "inner", null_safe=True)
+    return rows.where(~is_hot).withColumns(windowed).unionByName(with_summary)
 
 
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
@@ -133,35 +76,3 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), count.cast("int"))))
         .drop("_copy", copies)
     )
-
-
-def _salt_both(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Mapping[int, int]
-) -> tuple[DataFrame, DataFrame, list[str]]:
-    """Split the hot keys of ``rows`` into parts, and copy ``table``'s rows into every such part.
-
-    Returns both sides and the columns that now identify a part. A row's part follows from its content and
-    its input partition, so exact copies spread out too and a retried task agrees with its first attempt.
-    """
-    if not hot:
-        return rows, table, list(keys)
-    splits = F.broadcast(small_frame(rows.sparkSession, hot.items(), columns(_hash=BIGINT, _parts=INT)))
-    parts = F.col("_parts")
-    own_part = F.pmod(F.hash(*rows.columns) % parts + F.spark_partition_id(), parts)
-    every_part = F.sequence(F.lit(0), F.coalesce(parts - 1, F.lit(0)))
-
-    def salted(side: DataFrame, salt: Column) -> DataFrame:
-        marked = side.join(splits, row_hash(keys) == F.col("_hash"), "left")
-        return marked.select(*side.columns, salt.alias("_salt"))
-
-    return salted(rows, F.coalesce(own_part, F.lit(0))), salted(table, F.explode(every_part)), [*keys, "_salt"]
-
-
-def _join(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str, null_safe: bool
-) -> DataFrame:
-    """An equi-join that keeps the column order of ``rows`` and its copy of the keys."""
-    theirs = {key: f"_their_{key}" for key in keys}
-    equal = F.equal_null if null_safe else eq
-    condition = reduce(and_, (equal(F.col(key), F.col(other)) for key, other in theirs.items()))
-    return rows.join(table.withColumnsRenamed(theirs), condition, how).drop(*theirs.values())

@@ -2,12 +2,17 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
-from forecourt.operators.facts import Dimensions, with_members
-from forecourt.schemas import WIDE
+from forecourt.functions.dates import calendar_date, month_number
+from forecourt.functions.values import all_present
+from forecourt.operators.dimensions import Dimensions
+from forecourt.operators.facts import with_members
+from forecourt.schemas import FIGURES, SALE_DATE, WIDE
 
 
 @dataclass(frozen=True)
@@ -18,6 +23,37 @@ class Star:
     dimensions: Dimensions
 
     def wide(self) -> DataFrame:
-        """Every fact with the ids and attributes that its keys point to, or nulls where they do not."""
+        """Every fact with the ids and attributes that its keys point to, or else with nulls."""
         members = {d: rows.select(*d.schema.names) for d, rows in self.dimensions.items()}
         return with_members(self.facts, members).select(*WIDE.names)
+
+    def facts_by(
+        self, labels: Sequence[str], where: Column | None = None, keep_unlabelled: bool = False
+    ) -> DataFrame:
+        """Revenue and units of the facts that meet ``where``, with some columns of their members.
+
+        Only the dimensions that hold the ``labels`` are joined. Besides stored columns, labels may
+        be ``calendar_date``, ``calendar_year``, ``calendar_quarter`` and ``month_number``, which
+        are derived once per date and not per fact. Facts with a null label are left out unless
+        ``keep_unlabelled`` is set.
+        """
+        described = self.dimensions | {SALE_DATE: _with_calendar(self.dimensions[SALE_DATE])}
+        needed = {}
+        for dimension, members in described.items():
+            if wanted := [name for name in labels if name in members.columns]:
+                labelled = members if keep_unlabelled else members.where(all_present(wanted))
+                needed[dimension] = labelled.select(dimension.key, *wanted)
+        facts = self.facts if where is None else self.facts.where(where)
+        how = "left" if keep_unlabelled else "inner"
+        return with_members(facts, needed, how).select(*labels, *FIGURES)
+
+
+def _with_calendar(dates: DataFrame) -> DataFrame:
+    day = F.col("calendar_date")
+    return dates.withColumn("calendar_date", calendar_date()).withColumns(
+        {
+            "calendar_year": F.year(day),
+            "calendar_quarter": F.quarter(day),
+            "month_number": month_number(day),
+        }
+    )

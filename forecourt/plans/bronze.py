@@ -8,30 +8,32 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.audits.bronze import drifted_dates, recopied_dates
-from forecourt.operators.skew import lookup, repeat_rows
-from forecourt.plans.by_date import by_month, replace_dates
+from forecourt.operators.joins import lookup
+from forecourt.operators.skew import repeat_rows
+from forecourt.plans.by_date import by_month, on_dates, replace_dates
 from forecourt.plans.ingest import load_time, read_watermark, utc_now
-from forecourt.schemas import BRONZE, SALE_COLUMNS, STRING, columns
+from forecourt.schemas import BRONZE, SALE_COLUMNS, STRING, schema_of
 from forecourt.sources.files import escape_glob
 from forecourt.sources.sales import SaleSource
 from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.tables import Table
 
 
-def compact(bronze: Table) -> None:
-    """Rewrite the many small slices as one folder of large, date-sorted files per month."""
-    slices = bronze.read()
-    staged = by_month(bronze).stage(slices)
-    expected, written = slices.count(), bronze.read_paths([staged]).count()
+def compact(table: Table) -> None:
+    """Rewrite a table of sales as one folder of large, date-sorted files per month."""
+    base = table.version()
+    rows = table.read_paths(base.paths)
+    staged = by_month(table).stage(rows)
+    expected, written = rows.count(), table.read_paths([staged]).count()
     if written != expected:
-        raise RuntimeError(f"compaction wrote {written} of {expected} rows; bronze is unchanged")
-    bronze.publish([staged], "compact")
+        raise RuntimeError(f"compaction wrote {written} of {expected} rows; nothing was published")
+    table.publish([staged], "compact", base)
 
 
-def read_periods(bronze: Table) -> DataFrame:
-    """A freshly compacted bronze with its ``period``; a filter on that skips whole folders."""
-    reader = bronze.spark.read.schema(columns(BRONZE, period=STRING))
-    return reader.parquet(escape_glob(bronze.location()))
+def read_periods(table: Table) -> DataFrame:
+    """A freshly compacted table with its ``period``; a filter on that skips whole folders."""
+    reader = table.spark.read.schema(schema_of(table.schema, period=STRING))
+    return reader.parquet(escape_glob(table.location()))
 
 
 @scratch_scope()
@@ -41,11 +43,12 @@ def repair_retries(bronze: Table) -> None:
     Each sale stays as often as the slice that holds it most often does; among equals the earliest
     slice wins. Only dates that several slices hold can have such copies, so only they are shuffled.
     """
-    dates = materialize(recopied_dates(bronze.read()))
-    suspects = lookup(bronze.read(), dates, "date_id", "semi")
+    rows = bronze.read()
+    dates = materialize(recopied_dates(rows))
     best_first = Window.partitionBy(*SALE_COLUMNS).orderBy(F.desc("copies"), "loaded_at")
     best = (
-        suspects.groupBy(*BRONZE.names)
+        lookup(rows, dates, "date_id", "semi")
+        .groupBy(*BRONZE.names)
         .agg(F.count("*").alias("copies"))
         .withColumn("rank", F.row_number().over(best_first))
         .where(F.col("rank") == 1)
@@ -65,6 +68,6 @@ def resync(source: SaleSource, bronze: Table, control: Table) -> datetime:
     covered = source.between(None, watermark)
     dates = materialize(drifted_dates(covered, bronze.read(), watermark))
     loaded_at = utc_now()
-    recopied = lookup(covered, dates, "date_id", "semi").withColumn("loaded_at", load_time(loaded_at))
+    recopied = on_dates(covered, dates).withColumn("loaded_at", load_time(loaded_at))
     replace_dates(bronze, dates, recopied, "resync")
     return loaded_at

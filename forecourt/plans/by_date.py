@@ -1,4 +1,7 @@
-"""Laying out a table of sales by date, and changing some of its dates."""
+"""Laying out a table of sales by date, and working on just some of its dates.
+
+``dates`` always has one column, of distinct date ids or date keys. A null in it selects nothing.
+"""
 
 from __future__ import annotations
 
@@ -6,27 +9,34 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import period
-from forecourt.operators.frames import stack
-from forecourt.operators.skew import lookup
+from forecourt.operators.frames import union_all
+from forecourt.operators.joins import lookup
 from forecourt.sources.tables import Table
 
 
 def by_month(table: Table) -> Table:
     """A handle that writes one ``period`` folder per month, so a date range lies in few files."""
-    return table.in_folders("period", period(), order=["date_id"])
+    return table.partitioned_by("period", period(), order=["date_id"])
+
+
+def on_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:
+    """The rows of some dates. Parquet files outside the range of those dates are skipped unread."""
+    (date,) = dates.columns
+    first, last = dates.agg(F.min(date), F.max(date)).first()
+    return lookup(rows.where(F.col(date).between(first, last)), dates, date, "semi")
+
+
+def files_on_dates(table: Table, dates: DataFrame) -> list[str]:
+    """The table's files that hold a row of one of the dates."""
+    return table.files_holding(lambda rows: on_dates(rows, dates))
 
 
 def replace_dates(table: Table, dates: DataFrame, rows: DataFrame, operation: str) -> None:
     """Replace the table's rows of some dates by ``rows``, rewriting only the files that hold them.
 
-    ``dates`` has one column of distinct date ids or date keys. If it is empty, nothing is published.
+    If there are no dates, nothing is published.
     """
-    (date,) = dates.columns
-    first, last = dates.agg(F.min(date), F.max(date)).first()
-    if first is None:
-        return
-    # The range lets Parquet statistics skip most files; the join then picks the exact dates.
-    in_range = F.col(date).between(first, last)
-    files = table.files_holding(lambda stored: lookup(stored.where(in_range), dates, date, "semi"))
-    other_dates = lookup(table.read_paths(files), dates, date, "anti")
-    table.replace_files(files, stack([other_dates, rows]), operation)
+    files = files_on_dates(table, dates)
+    if files or not dates.isEmpty():
+        other_dates = lookup(table.read_paths(files), dates, dates.columns, "anti")
+        table.replace_files(files, union_all([other_dates, rows]), operation)

@@ -5,9 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.values import row_hash
 from forecourt.operators.deliveries import check_lines, failed_files, records
-from forecourt.operators.frames import stack
-from forecourt.operators.skew import lookup, measured
+from forecourt.operators.frames import union_all
+from forecourt.operators.joins import lookup
+from forecourt.operators.sizes import materialize_if_large
 from forecourt.schemas import REJECTED_LINE, SALE_COLUMNS
 from forecourt.sources.relational import SqlTable
 from forecourt.sources.scratch import materialize, scratch_scope
@@ -28,29 +30,30 @@ def load_whole_files(lines: DataFrame, target: Table | SqlTable, failures: Table
 
 @scratch_scope()
 def load_good_lines(lines: DataFrame, target: Table, quarantine: Table) -> None:
-    """Append each good line to ``target``, and each bad one with text and reason to ``quarantine``."""
-    is_rejected = F.col("reject_reason").isNotNull()
-    target.write_split(records(check_lines(lines)), is_rejected, quarantine, "append", append=True)
+    """Append each good line to ``target``, and each bad one with its reason to ``quarantine``.
+
+    The sales get the audit columns ``file_name`` and ``line_no``.
+    """
+    checked = records(check_lines(lines))
+    target.write_split(checked, F.isnotnull("reject_reason"), quarantine, "append", append=True)
 
 
 @scratch_scope()
 def load_new_records(lines: DataFrame, target: Table | SqlTable, quarantine: Table) -> None:
     """Append, once each, the good records that ``target`` lacks, so that resent files add nothing.
 
-    Each record is noted with the least ``file_name`` that delivered it, and ``quarantine`` is replaced
-    by the bad lines. Only stored sales of the delivered dates are compared.
+    The audit column ``file_name`` has the least file that delivered a record, and ``quarantine`` is
+    replaced by the bad lines. Only stored sales of the delivered dates are compared.
     """
     checked = materialize(records(check_lines(lines)))
-    is_rejected = F.col("reject_reason").isNotNull()
-    quarantine.replace(checked.where(is_rejected).select(*REJECTED_LINE.names))
-
-    delivered = checked.where(~is_rejected).select(*SALE_COLUMNS, "file_name")
-    dates = measured(delivered.select("date_id").distinct())
-    rivals = lookup(target.read(), dates, "date_id", "semi", null_safe=True)
-    new = (
-        stack([delivered, rivals])
-        .groupBy(*SALE_COLUMNS)
-        .agg(F.min("file_name").alias("file_name"), F.bool_or(F.isnull("file_name")).alias("stored"))
-        .where(~F.col("stored"))
+    quarantine.replace(checked.where(F.isnotnull("reject_reason")).select(*REJECTED_LINE.names))
+
+    delivered = checked.where(F.isnull("reject_reason")).select(*SALE_COLUMNS, "file_name")
+    dates = materialize_if_large(delivered.select("date_id").distinct())
+    stored = lookup(target.read(), dates, "date_id", "semi", null_safe=True)
+    # The least of some texts makes Spark sort the groups; a leading hash makes that sort cheap.
+    sales = union_all([delivered, stored]).groupBy(row_hash(SALE_COLUMNS), *SALE_COLUMNS)
+    compared = sales.agg(
+        F.min("file_name").alias("file_name"), F.bool_or(F.isnull("file_name")).alias("is_stored")
     )
-    target.append(new.drop("stored"))
+    target.append(compared.where(~F.col("is_stored")).select(*SALE_COLUMNS, "file_name"))

@@ -25,14 +25,14 @@ def load_dimension(
     """Create the dimension if it is missing, else merge ``silver`` into it.
 
     An initial load refuses to touch an existing table, because facts depend on its keys. Pass the
-    ``fact`` table so that a new member never inherits the facts of a dangling key. ``one_per_id`` is
-    explained at ``merge_members``. Returns the number above which all new keys lie.
+    ``fact`` table so that a new member never inherits the facts of a dangling key. ``one_per_id``
+    is explained at ``merge_members``. Returns the number above which all new keys lie.
     """
     exists = table.exists()
     if exists and not incremental:
-        raise FileExistsError(f"{table.path} exists; load it incrementally or refresh the whole star")
-    users = [user.read() for user in (table, fact) if user and user.exists()]
-    above = greatest_key(dimension.key, *users) if users else 0
+        raise FileExistsError(f"{table.path} exists; load it incrementally or refresh the star")
+    key_users = [user.read() for user in (table, fact) if user and user.exists()]
+    above = greatest_key(dimension.key, *key_users)
     if exists:
         table.replace(merge_members(table.read(), silver, dimension, above, one_per_id), "merge")
     else:
@@ -42,7 +42,7 @@ def load_dimension(
 
 @scratch_scope()
 def load_history(sales: DataFrame, dimension: Dimension, table: Table) -> None:
-    """Create the dimension's name history if it is missing, else continue it with later ``sales``."""
+    """Create the dimension's history if it is missing, else continue it with later ``sales``."""
     if table.exists():
         stored = table.read()
         above = greatest_key("version_key", stored)
@@ -52,7 +52,10 @@ def load_history(sales: DataFrame, dimension: Dimension, table: Table) -> None:
 
 
 def load_calendar(sales: DataFrame, dates: DataFrame, table: Table) -> int:
-    """Publish the calendar that extends the date dimension. Returns the number its new keys exceed."""
+    """Publish the calendar that extends the date dimension ``dates``.
+
+    Returns the number above which the keys of the added days lie.
+    """
     above = greatest_key(SALE_DATE.key, dates)
     table.replace(calendar(sales, dates, above), "build")
     return above

@@ -5,61 +5,78 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.operators.dimensions import Dimensions
 from forecourt.operators.facts import (
     DELETED,
-    SET_ASIDE,
-    Dimensions,
     fact_changes,
     facts_of,
-    merge_facts,
     sync_facts,
     with_keys,
     with_lowest_keys,
 )
-from forecourt.operators.frames import stack
-from forecourt.operators.skew import measured
+from forecourt.operators.frames import union_all
+from forecourt.operators.merge import SET_ASIDE, merge_rows
+from forecourt.operators.sizes import fits_broadcast, materialize_if_large
 from forecourt.plans.by_date import replace_dates
-from forecourt.schemas import FACT_KEYS, FIGURES, ID_COLUMNS, SALE_DATE
+from forecourt.schemas import FACT_KEYS, FIGURES, SALE_DATE, STRING
 from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.tables import Table
 
 
+class MergeConflictError(RuntimeError):
+    """Incoming facts disagree about a stored one, and there is no table to set them aside in."""
+
+
 @scratch_scope()
 def load_facts(
-    sales: DataFrame, dimensions: Dimensions, fact: Table, conflicts: Table, null_safe: bool = False
+    sales: DataFrame,
+    dimensions: Dimensions,
+    fact: Table,
+    conflicts: Table | None = None,
+    null_safe: bool = False,
 ) -> None:
     """Create the fact table if it is missing, else merge the sales into it on the four keys.
 
     Incoming facts that disagree about a stored one replace the content of ``conflicts``, and that
-    stored fact stays as it is. Each merged row is noted with its ``outcome``; see ``merge_facts``.
+    stored fact stays as it is. Without such a table they fail the merge, and nothing is published.
+    Merged rows get the audit column ``outcome``; see ``merge_rows``.
     """
     incoming = facts_of(sales, dimensions, null_safe)
-    if fact.exists():
-        merged = merge_facts(fact.read(), measured(incoming), null_safe)
+    if not fact.exists():
+        fact.replace(incoming, "create")
+        return
+
+    if not all(map(fits_broadcast, dimensions.values())):
+        # The merge reads its input more than once, and lookups that shuffle are too dear to repeat.
+        incoming = materialize(incoming)
+    merged = merge_rows(fact.read(), incoming, FACT_KEYS, null_safe)
+    if conflicts:
         fact.write_split(merged, F.col("outcome") == SET_ASIDE, conflicts, "merge")
     else:
-        fact.replace(incoming, "create")
+        _publish_unless_in_conflict(merged, fact)
 
 
 @scratch_scope()
 def refresh_fact_dates(sales: DataFrame, dimensions: Dimensions, fact: Table) -> None:
-    """For each date in ``sales``, replace the stored facts by one per sale. Other dates are not read.
+    """For each date in ``sales``, replace the stored facts by one per sale. Other dates stay.
 
     This is for dimensions that have one member for every id of ``sales``, null included.
     """
-    date_ids = measured(sales.select("date_id").distinct())
-    dates = with_keys(date_ids, {SALE_DATE: dimensions[SALE_DATE]}, null_safe=True).select(SALE_DATE.key)
-    replace_dates(fact, materialize(dates), facts_of(sales, dimensions, null_safe=True), "refresh")
+    date_ids = materialize_if_large(sales.select("date_id").distinct())
+    dates = with_keys(date_ids, {SALE_DATE: dimensions[SALE_DATE]}, null_safe=True)
+    facts = facts_of(sales, dimensions, null_safe=True)
+    replace_dates(fact, materialize(dates.select(SALE_DATE.key)), facts, "refresh")
 
 
-def sync_fact_grain(sales: DataFrame, dimensions: Dimensions, fact: Table, deletions: Table) -> None:
+def sync_fact_grain(
+    sales: DataFrame, dimensions: Dimensions, fact: Table, deletions: Table
+) -> None:
     """Make the fact table hold exactly one summed row per four keys of ``sales``.
 
     Unlike a merge this can be repeated freely and also removes what is no longer sold. The removed
-    keys replace the content of ``deletions``. Rows of both tables are noted with their ``outcome``.
+    keys replace the content of ``deletions``. Both tables get the audit column ``outcome``.
     """
-    keyed = with_lowest_keys(sales.select(*ID_COLUMNS, *FIGURES), dimensions)
-    synced = sync_facts(fact.read(), keyed.select(*FACT_KEYS, *FIGURES))
+    synced = sync_facts(fact.read(), with_lowest_keys(sales, dimensions))
     fact.write_split(synced, F.col("outcome") == DELETED, deletions, "sync")
 
 
@@ -71,8 +88,8 @@ def changes_between(fact: Table, before: int, after: int) -> DataFrame:
 def version_totals(fact: Table) -> DataFrame:
     """The history of the table: each version's operation and the totals of its rows."""
     history = fact.history()
-    return stack(
-        fact.read(version.number).agg(
+    return union_all(
+        fact.read_paths(version.paths).agg(
             F.lit(version.number).alias("table_version"),
             F.lit(version.operation).alias("operation"),
             F.lit(version is history[-1]).alias("is_current"),
@@ -81,3 +98,12 @@ def version_totals(fact: Table) -> DataFrame:
         )
         for version in history
     )
+
+
+def _publish_unless_in_conflict(merged: DataFrame, fact: Table) -> None:
+    base = fact.version()
+    staged = [fact.stage(merged)]
+    disputed = fact.read_paths(staged, outcome=STRING).where(F.col("outcome") == SET_ASIDE)
+    if example := disputed.select(*FACT_KEYS).first():
+        raise MergeConflictError(f"incoming facts disagree, for example on {example.asDict()}")
+    fact.publish(staged, "merge", base)

@@ -1,8 +1,9 @@
 """The incremental copy from the source to bronze.
 
-The watermark is the date id up to which the source counts as copied. A run copies the slice above it
-and only then moves it, so bronze rows above the watermark can only be leftovers of a run that stopped
-in between. Date ids compare as text, and rows that arrive at or below the watermark are not copied.
+The watermark is the date id up to which the source counts as copied. A run copies the slice above
+it and only then moves it, so bronze rows above the watermark can only be leftovers of a run that
+stopped in between. Date ids compare as text. Rows that arrive at or below the watermark are not
+copied; ``forecourt.plans.bronze.resync`` picks those up.
 """
 
 from __future__ import annotations
@@ -11,11 +12,11 @@ from collections.abc import Iterator
 from dataclasses import dataclass, field
 from datetime import datetime, timezone
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import is_above, is_up_to
-from forecourt.operators.frames import greatest, small_frame, stack
+from forecourt.operators.frames import local_frame, max_value
 from forecourt.schemas import TIMESTAMP, WATERMARK
 from forecourt.sources.sales import SaleSource
 from forecourt.sources.scratch import materialize
@@ -23,6 +24,7 @@ from forecourt.sources.tables import Table
 
 
 def utc_now() -> datetime:
+    """The present moment in UTC, without a time zone, as ``loaded_at`` holds it."""
     return datetime.now(timezone.utc).replace(tzinfo=None)
 
 
@@ -39,10 +41,21 @@ class Slice:
     through: str
     loaded_at: datetime = field(default_factory=utc_now)
 
+    def rows(self, source: SaleSource) -> DataFrame:
+        """The slice as bronze stores it."""
+        sales = source.between(self.after, self.through)
+        return sales.withColumn("loaded_at", load_time(self.loaded_at))
+
+
+def watermark_in(control: DataFrame) -> str | None:
+    """The greatest ``last_load``; None, which is below every text, if there is none."""
+    greatest = control.orderBy(F.desc_nulls_last("last_load")).first()
+    return greatest.last_load if greatest else None
+
 
 def read_watermark(control: Table, version: int | None = None) -> str | None:
-    """The greatest stored ``last_load``; None, which is below every text, if there is none."""
-    return greatest(control.read(version), "last_load") if control.exists() else None
+    """The stored watermark, by default the current one."""
+    return watermark_in(control.read(version))
 
 
 def ingest(
@@ -67,7 +80,8 @@ def copy_new_rows(
 
     The upper bound is taken once, before copying; rows that arrive above it wait for the next run.
     """
-    return _copy(source, bronze, read_watermark(control), source.greatest_date_id(), keep_leftovers)
+    watermark = read_watermark(control)
+    return _copy(source, bronze, watermark, source.greatest_date_id(watermark), keep_leftovers)
 
 
 def backfill(
@@ -77,37 +91,37 @@ def backfill(
 
     Stopping between runs or within one loses nothing: the next call continues from the watermark.
     """
+    if dates_per_run < 1:
+        raise ValueError("a run must take at least one date")
     watermark = read_watermark(control)
-    backlog = source.between(watermark, source.greatest_date_id())
+    backlog = source.between(watermark, source.greatest_date_id(watermark))
     dates = materialize(backlog.select("date_id").distinct())
-    may_have_leftovers = True
-    while True:
-        upcoming = dates.where(is_above(watermark)).orderBy("date_id").limit(dates_per_run)
-        bound = greatest(upcoming, "date_id")
-        copied = _copy(source, bronze, watermark, bound, keep_leftovers=not may_have_leftovers)
-        if not copied:
-            return
+
+    def copy_next(after: str | None, keep_leftovers: bool) -> Slice | None:
+        upcoming = dates.where(is_above(after)).orderBy("date_id").limit(dates_per_run)
+        return _copy(source, bronze, after, max_value(upcoming, "date_id"), keep_leftovers)
+
+    # Only the first run has to look for leftovers, since it removes them all.
+    copied = copy_next(watermark, keep_leftovers=False)
+    while copied:
         _advance(control, copied)
-        watermark, may_have_leftovers = copied.through, False
         yield copied
+        copied = copy_next(copied.through, keep_leftovers=True)
 
 
 def _copy(
-    source: SaleSource, bronze: Table, watermark: str | None, bound: str | None, keep_leftovers: bool
+    source: SaleSource, bronze: Table, after: str | None, through: str | None, keep_leftovers: bool
 ) -> Slice | None:
-    has_news = bound is not None and (watermark is None or bound > watermark)
-    copied = Slice(watermark, bound) if has_news else None
-    parts = []
+    """Write the slice, if there is one, and drop the leftovers in the same atomic step."""
+    copied = None if through is None else Slice(after, through)
+    files = [] if keep_leftovers else bronze.files_holding(lambda b: b.where(is_above(after)))
+    rows = bronze.read_paths(files).where(is_up_to(after))
     if copied:
-        rows = source.between(copied.after, copied.through)
-        parts.append(rows.withColumn("loaded_at", load_time(copied.loaded_at)))
-    tainted = [] if keep_leftovers else bronze.files_holding(lambda b: b.where(is_above(watermark)))
-    if tainted:
-        parts.append(bronze.read_paths(tainted).where(is_up_to(watermark)))
-    if parts:
-        bronze.replace_files(tainted, stack(parts), "ingest")
+        rows = rows.unionByName(copied.rows(source))
+    if copied or files:
+        bronze.replace_files(files, rows, "ingest")
     return copied
 
 
 def _advance(control: Table, copied: Slice) -> None:
-    control.replace(small_frame(control.spark, [[copied.through]], WATERMARK), "advance")
+    control.replace(local_frame(control.spark, [[copied.through]], WATERMARK), "advance")

@@ -7,17 +7,17 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 
 from forecourt.functions.dates import is_above
-from forecourt.operators.refine import refine
+from forecourt.operators.silver import to_silver
 from forecourt.plans.deliveries import load_whole_files
 from forecourt.plans.dimensions import load_dimension
 from forecourt.plans.facts import load_facts, refresh_fact_dates
 from forecourt.plans.ingest import ingest, read_watermark
 from forecourt.plans.silver import build_silver, refresh_silver
-from forecourt.plans.warehouse import Warehouse
 from forecourt.schemas import DIMENSIONS, Dimension
-from forecourt.session import side_by_side
+from forecourt.session import run_concurrently
 from forecourt.sources.sales import FrameSource, SaleSource
 from forecourt.sources.tables import Table
+from forecourt.warehouse import Warehouse
 
 JOB = "load"
 SLICE_JOB = "slice load"
@@ -37,14 +37,14 @@ def run_load(
     keep_leftovers: bool = False,
     one_per_id: bool = False,
 ) -> None:
-    """Copy new sales, rebuild silver, merge the four dimensions side by side, then merge the facts.
+    """Copy new sales, rebuild silver, merge the four dimensions at once, then merge the facts.
 
-    Loads are numbered, and a table records the number in the same atomic step as its new rows. A load
-    that failed, or was stopped after the stage ``until``, is therefore resumed by the next call: it
-    skips the stages that have the number already. Bronze's progress is the watermark itself.
+    Loads are numbered, and a table records the number in the same atomic step as its new rows. A
+    load that failed, or was stopped after the stage ``until``, is therefore resumed by the next
+    call: it skips the stages that have the number already. Bronze's progress is the watermark.
 
-    ``keep_leftovers`` is explained at ``ingest``. With ``one_per_id`` every id has one member and null
-    ids match each other, so that revenue is never counted twice; see ``merge_members``.
+    ``keep_leftovers`` is explained at ``ingest``. With ``one_per_id`` every id has one member and
+    null ids match each other, so that revenue is never counted twice; see ``merge_members``.
     """
     number = warehouse.fact.last_step(JOB) + 1
     tables = {stage: table.at_step(JOB, number) for stage, table in stage_tables(warehouse).items()}
@@ -62,19 +62,30 @@ def run_load(
             silver, dimension, table, incremental=True, fact=warehouse.fact, one_per_id=one_per_id
         )
 
-    side_by_side(warehouse.spark, merge, [d for d in DIMENSIONS if d.table in due])
+    run_concurrently(warehouse.spark, merge, [d for d in DIMENSIONS if d.table in due])
     if "fact_sales" in due:
-        dimensions = warehouse.read_dimensions()
-        load_facts(silver, dimensions, tables["fact_sales"], warehouse.fact_conflicts, one_per_id)
+        dimensions, conflicts = warehouse.read_dimensions(), warehouse.fact_conflicts
+        load_facts(silver, dimensions, tables["fact_sales"], conflicts, null_safe=one_per_id)
+
+
+def run_load_from_files(warehouse: Warehouse, lines: DataFrame) -> None:
+    """Append delivered files to the warehouse's own source table, then run a load from that.
+
+    Every call appends the files it is given, so a load that stopped after that step is to be
+    resumed with ``run_load``.
+    """
+    source = warehouse.source_table()
+    load_whole_files(lines, source, warehouse.failed_files)
+    run_load(warehouse, FrameSource(source.read()))
 
 
 def run_slice_load(warehouse: Warehouse, source: SaleSource) -> None:
     """A load whose cost follows the new slice instead of all history.
 
-    Each table records which version of the watermark it has caught up with, and takes only the bronze
-    rows above that. The star gets one member per id and one fact per sale, as from a full refresh. No
-    sale is shuffled for a merge, and old files stay in place if the warehouse does without the catalog.
-    Repairs of older bronze rows are not picked up; refresh silver and the star after those.
+    Each table records which version of the watermark it has caught up with, and takes only the
+    bronze rows above that. The star gets one member per id and one fact per sale, as from a full
+    refresh. No sale is shuffled for a merge, and the old files of silver and the facts stay in
+    place. Repairs of older bronze rows are not picked up; refresh silver and the star after those.
     """
     ingest(source, warehouse.bronze, warehouse.watermark)
     reached = warehouse.watermark.version().number
@@ -82,22 +93,18 @@ def run_slice_load(warehouse: Warehouse, source: SaleSource) -> None:
     def catch_up(table: Table, job: Callable[[DataFrame, Table], object]) -> None:
         seen = table.last_step(SLICE_JOB)
         if seen < reached:
-            watermark = read_watermark(warehouse.watermark, seen) if seen >= 0 else None
-            job(warehouse.bronze.read().where(is_above(watermark)), table.at_step(SLICE_JOB, reached))
+            is_new = is_above(read_watermark(warehouse.watermark, seen))
+            job(warehouse.bronze.read().where(is_new), table.at_step(SLICE_JOB, reached))
 
     def merge(dimension: Dimension) -> None:
         def job(sales: DataFrame, table: Table) -> None:
-            load_dimension(refine(sales), dimension, table, incremental=True, one_per_id=True)
+            load_dimension(to_silver(sales), dimension, table, incremental=True, one_per_id=True)
 
         catch_up(warehouse.dimensions[dimension], job)
 
-    catch_up(warehouse.silver, refresh_silver)
-    side_by_side(warehouse.spark, merge, warehouse.dimensions)
-    catch_up(warehouse.fact, lambda sales, fact: refresh_fact_dates(sales, warehouse.read_dimensions(), fact))
-
+    def refresh_facts(sales: DataFrame, fact: Table) -> None:
+        refresh_fact_dates(sales, warehouse.read_dimensions(), fact)
 
-def run_load_from_files(warehouse: Warehouse, lines: DataFrame) -> None:
-    """Append delivered files to the warehouse's own source table, then run a load from that."""
-    source = warehouse.source_table()
-    load_whole_files(lines, source, warehouse.failed_files)
-    run_load(warehouse, FrameSource(source.read()))
+    catch_up(warehouse.silver, refresh_silver)
+    run_concurrently(warehouse.spark, merge, warehouse.dimensions)
+    catch_up(warehouse.fact, refresh_facts)

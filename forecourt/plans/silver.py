@@ -5,30 +5,31 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.refine import refine, screen
+from forecourt.operators.silver import screen_sales, to_silver
 from forecourt.plans.by_date import replace_dates
-from forecourt.schemas import SILVER
+from forecourt.schemas import SALE, conform
 from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.tables import Table
 
 
 def build_silver(bronze: DataFrame, silver: Table) -> None:
-    """Replace silver by all of bronze, refined."""
-    silver.replace(refine(bronze).select(*SILVER.names), "build")
+    """Replace silver by all of bronze, with the derived columns."""
+    silver.replace(to_silver(conform(bronze, SALE)), "build")
 
 
 @scratch_scope()
 def refresh_silver(sales: DataFrame, silver: Table) -> None:
     """For each date in ``sales``, replace silver's rows by those. Other dates are left alone.
 
-    The new rows are noted with ``refreshed_in``, the number of the version that this publishes.
+    The new rows get the audit column ``refreshed_in``, the number of the version this publishes.
     """
-    dated = sales.where(F.col("date_id").isNotNull())
+    dated = conform(sales, SALE).where(F.isnotnull("date_id"))
     dates = materialize(dated.select("date_id").distinct())
-    version = F.lit(silver.version().number + 1).alias("refreshed_in")
-    replace_dates(silver, dates, refine(dated).select(*SILVER.names, version), "refresh")
+    rows = to_silver(dated).withColumn("refreshed_in", F.lit(silver.version().number + 1))
+    replace_dates(silver, dates, rows, "refresh")
 
 
 def clean_silver(bronze: DataFrame, clean: Table, quarantine: Table) -> None:
-    """Replace ``clean`` by bronze's distinct usable sales, and ``quarantine`` by the unusable ones."""
-    clean.write_split(screen(bronze), F.col("reject_reason").isNotNull(), quarantine, "clean")
+    """Replace ``clean`` by bronze's distinct usable sales, and ``quarantine`` by the others."""
+    screened = screen_sales(conform(bronze, SALE))
+    clean.write_split(screened, F.isnotnull("reject_reason"), quarantine, "clean")

@@ -1,89 +1,75 @@
-"""Jobs on the star as a whole."""
+"""Jobs that build or publish the star as a whole, and the wide table made from it."""
 
 from __future__ import annotations
 
-from functools import reduce
-from operator import or_
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.audits.star import broken_keys
-from forecourt.operators.dimensions import (
-    first_dimension,
-    latest_members,
-    overwrite_attribute,
-    with_surviving_key,
-)
-from forecourt.operators.facts import facts_of, with_members
+from forecourt.operators.as_of import history_facts
+from forecourt.operators.dimensions import first_dimension, latest_members, overwrite_attributes
+from forecourt.operators.facts import facts_of
 from forecourt.operators.keys import greatest_key
-from forecourt.operators.skew import measured
+from forecourt.operators.sizes import materialize_if_large
 from forecourt.operators.star import Star
-from forecourt.plans.warehouse import Warehouse
-from forecourt.schemas import DIMENSIONS, FACT, RENAMABLE_DIMENSIONS, WIDE, Dimension
-from forecourt.session import side_by_side
+from forecourt.plans.dimensions import load_history
+from forecourt.schemas import DIMENSIONS, RENAMABLE_DIMENSIONS, WIDE, Dimension, conform
+from forecourt.session import run_concurrently
 from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.tables import Table
+from forecourt.warehouse import Warehouse
 
 
 def publish_star(star: Star, warehouse: Warehouse) -> None:
-    """Write each table of ``star`` to its own location in gold and register it by name."""
-    writes = [(warehouse.dimensions[d], rows) for d, rows in star.dimensions.items()]
-    side_by_side(warehouse.spark, lambda write: write[0].replace(write[1], "publish"), writes)
-    warehouse.fact.replace(star.facts, "publish")
+    """Write each table of ``star`` to its own location in gold and register it by name.
+
+    This also takes over a star that was built elsewhere, with its keys. Nothing is published before
+    all five tables are written.
+    """
+    contents = {warehouse.dimensions[d]: rows for d, rows in star.dimensions.items()}
+    contents[warehouse.fact] = star.facts
+
+    def stage(table: Table) -> str:
+        return table.stage(conform(contents[table], table.schema))
+
+    for table, folder in run_concurrently(warehouse.spark, stage, contents).items():
+        table.publish([folder], "publish")
 
 
 def refresh_star(silver: DataFrame, warehouse: Warehouse) -> None:
     """Rebuild all gold tables with one member per id, null included, and one fact per sale.
 
-    Nothing is published before every fact key is known to have exactly one member. New keys lie above
-    the old ones, so a reader who catches old facts with new dimensions finds no wrong member.
+    Nothing is published before every fact key is known to have exactly one member. New keys lie
+    above the old ones, so a reader who catches old facts with new dimensions finds no wrong member.
     """
+    tables, fact = warehouse.dimensions, warehouse.fact
 
     def stage(dimension: Dimension) -> str:
-        table = warehouse.dimensions[dimension]
+        table = tables[dimension]
         above = greatest_key(dimension.key, table.read()) if table.exists() else 0
         return table.stage(first_dimension(silver, dimension, above, one_per_id=True))
 
-    tables = warehouse.dimensions
-    staged = dict(zip(DIMENSIONS, side_by_side(warehouse.spark, stage, DIMENSIONS), strict=True))
-    dimensions = {d: tables[d].read_paths([path]) for d, path in staged.items()}
-    facts = warehouse.fact.stage(facts_of(silver, dimensions, null_safe=True))
+    staged = run_concurrently(warehouse.spark, stage, DIMENSIONS)
+    dimensions = {d: tables[d].read_paths([folder]) for d, folder in staged.items()}
+    staged_facts = fact.stage(facts_of(silver, dimensions, null_safe=True))
 
-    if fault := broken_keys(Star(warehouse.fact.read_paths([facts]), dimensions)).first():
+    if fault := broken_keys(Star(fact.read_paths([staged_facts]), dimensions)).first():
         raise RuntimeError(f"the rebuilt star was not published because of {fault}")
-    for dimension, path in staged.items():
-        tables[dimension].publish([path], "refresh")
-    warehouse.fact.publish([facts], "refresh")
+    for dimension, folder in staged.items():
+        tables[dimension].publish([folder], "refresh")
+    fact.publish([staged_facts], "refresh")
 
 
 @scratch_scope()
-def collapse_repeated_members(warehouse: Warehouse) -> None:
-    """Keep only the lowest key of each branch and dealer, and point the facts to it.
+def build_history_star(sales: DataFrame, warehouse: Warehouse) -> None:
+    """Continue the branch and dealer histories, and rebuild the facts that point to their versions.
 
-    The facts are published first, so none ever points to a removed row and the job can be repeated
-    after a stop. They are noted with ``is_rekeyed``.
+    Reports on these facts show every sale under the names of its own day, whatever came later.
     """
-    stored = {d: with_surviving_key(warehouse.dimensions[d].read(), d) for d in RENAMABLE_DIMENSIONS}
-    moves = {
-        d: measured(
-            rows.where(F.col(d.key) != F.col("surviving_key")).select(
-                d.key, F.col("surviving_key").alias(f"new_{d.key}")
-            )
-        )
-        for d, rows in stored.items()
-    }
-    is_rekeyed = reduce(or_, (F.col(f"new_{d.key}").isNotNull() for d in moves))
-    facts = with_members(warehouse.fact.read(), moves).withColumns(
-        {d.key: F.coalesce(f"new_{d.key}", d.key) for d in moves}
-    )
-    warehouse.fact.replace(facts.select(*FACT.names, is_rekeyed.alias("is_rekeyed")), "rekey")
-
-    def collapse(dimension: Dimension) -> None:
-        survivors = stored[dimension].where(F.col(dimension.key) == F.col("surviving_key"))
-        warehouse.dimensions[dimension].replace(survivors.drop("surviving_key"), "collapse")
-
-    side_by_side(warehouse.spark, collapse, RENAMABLE_DIMENSIONS)
+    tables = {dimension: warehouse.history(dimension) for dimension in RENAMABLE_DIMENSIONS}
+    run_concurrently(warehouse.spark, lambda d: load_history(sales, d, tables[d]), tables)
+    histories = {dimension: table.read() for dimension, table in tables.items()}
+    warehouse.history_fact.replace(history_facts(sales, histories), "build")
 
 
 def build_wide(star: Star, wide: Table) -> None:
@@ -95,11 +81,15 @@ def build_wide(star: Star, wide: Table) -> None:
 def rename_in_wide(sales: DataFrame, wide: Table) -> None:
     """Give branches and dealers in the wide table their latest names in ``sales``.
 
-    Rows are noted with ``is_updated``.
+    Rows get the audit column ``is_updated``.
     """
+
+    def latest_names(dimension: Dimension) -> DataFrame:
+        members = latest_members(sales, dimension)
+        return materialize_if_large(members.select(*dimension.member_columns))
+
+    latest = run_concurrently(wide.spark, latest_names, RENAMABLE_DIMENSIONS)
     names = F.struct(*(dimension.attribute for dimension in RENAMABLE_DIMENSIONS))
-    rows = wide.read().withColumn("old_names", names)
-    for dimension in RENAMABLE_DIMENSIONS:
-        latest = measured(latest_members(sales, dimension).select(*dimension.member_columns))
-        rows = overwrite_attribute(rows, latest, dimension)
-    wide.replace(rows.select(*WIDE.names, (names != F.col("old_names")).alias("is_updated")), "rename")
+    rows = overwrite_attributes(wide.read().withColumn("old_names", names), latest)
+    is_updated = (names != F.col("old_names")).alias("is_updated")
+    wide.replace(rows.select(*WIDE.names, is_updated), "rename")

@@ -3,6 +3,6 @@
 Each function takes a session and a folder as described at ``Dataset``, and returns a DataFrame. The
 folder is only read: jobs that write do so in a fresh warehouse in the shared scratch folder.
 
-Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, as a specification that
-the tests hold the Spark code to.
+Beside each module, ``<module>_sql`` states the same results in DuckDB's SQL, as a specification
+that the tests hold the Spark code to.
 """

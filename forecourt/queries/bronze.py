@@ -13,7 +13,7 @@ from forecourt.schemas import FIGURES, SALE_COLUMNS
 
 
 def bronze_slice_audit(spark: SparkSession, folder: str) -> DataFrame:
-    """Each bronze slice's date range, its overlap with earlier slices and whether its run finished."""
+    """Each bronze slice's dates, its overlap with earlier slices and whether its run finished."""
     data = Dataset(spark, folder)
     return audit_slices(data.read(BRONZE), data.watermark())
 

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from forecourt.queries.common_sql import DAY, SALE, UP_TO, WATERMARK, same
+from forecourt.queries.common_sql import PERIOD, SALE, UP_TO, WATERMARK, same
 from forecourt.schemas import ID_COLUMNS
 
 BRONZE_SLICE_AUDIT = f"""
@@ -29,7 +29,7 @@ SELECT *, CASE
 FROM missing"""
 
 BRONZE_COMPACTION = f"""
-SELECT coalesce(left(({DAY})::VARCHAR, 7), 'other') AS period, count(*) AS row_count,
+SELECT {PERIOD} AS period, count(*) AS row_count,
        count(DISTINCT loaded_at) AS slice_count, sum(revenue)::BIGINT AS revenue,
        sum(units_sold)::BIGINT AS units_sold
 FROM car_sales_bronze GROUP BY ALL"""

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from forecourt.operators.keys import LANE_DIGITS, LANES
-from forecourt.schemas import FACT_KEYS, SALE_COLUMNS, Dimension
+from forecourt.schemas import DIMENSIONS, FACT_KEYS, SALE_COLUMNS, Dimension
 
 SALE = ", ".join(SALE_COLUMNS)
 KEYS = ", ".join(FACT_KEYS)
@@ -14,6 +16,7 @@ DERIVED = f"{CATEGORY} AS model_category, {PRICE} AS revenue_per_unit"
 
 DAY = """CASE WHEN regexp_full_match(date_id, 'DT[0-9]{8}') AND date_id NOT LIKE 'DT0000%'
     THEN try_strptime(date_id, 'DT%Y%m%d')::DATE END"""
+PERIOD = f"coalesce(left(({DAY})::VARCHAR, 7), 'other')"
 
 WATERMARK = "(SELECT max(last_load) FROM load_watermark)"
 ABOVE = f"coalesce(date_id > {WATERMARK}, date_id IS NOT NULL)"
@@ -28,7 +31,7 @@ LEFT JOIN stored_dim_model USING (dim_model_key)
 LEFT JOIN stored_dim_date USING (dim_date_key)"""
 
 
-def same(one: str, other: str, names=SALE_COLUMNS) -> str:
+def same(one: str, other: str, names: Sequence[str] = SALE_COLUMNS) -> str:
     """The condition that two rows agree in some columns, with null equal to null."""
     return " AND ".join(f"{one}.{name} IS NOT DISTINCT FROM {other}.{name}" for name in names)
 
@@ -47,6 +50,16 @@ def facts_of(sales: str, prefix: str = "stored_") -> str:
 BRONZE_FACTS = facts_of("car_sales_bronze")
 
 
+def with_lowest_keys(sales: str, prefix: str = "stored_") -> str:
+    """``sales`` joined to the lowest key of each of its ids in the tables ``<prefix>dim_*``."""
+    return sales + "".join(
+        f"""
+        LEFT JOIN (SELECT {d.id}, min({d.key}) AS {d.key} FROM {prefix}{d.table} GROUP BY ALL)
+        USING ({d.id})"""
+        for d in DIMENSIONS
+    )
+
+
 def merged_facts(incoming: str) -> str:
     """``stored_fact`` after merging the facts that the query ``incoming`` returns."""
     return f"""
@@ -77,10 +90,17 @@ def latest_members(sales: str, dimension: Dimension) -> str:
 
 
 def greatest_key(table: str, key: str) -> str:
+    """The greatest key in a table, but at least 0."""
     return f"(SELECT greatest(max({key}), 0) FROM {table})"
 
 
-def fresh_key(identity, above: str = "0") -> str:
+def greatest_used_key(dimension: Dimension) -> str:
+    """The greatest key that the stored dimension or a stored fact has."""
+    tables = (f"stored_{dimension.table}", "stored_fact")
+    return f"greatest({', '.join(greatest_key(table, dimension.key) for table in tables)})"
+
+
+def fresh_key(identity: Sequence[str], above: str = "0") -> str:
     """The key that a new row with the columns ``identity`` gets."""
     lane = f"('0x' || md5(concat_ws('|', {', '.join(identity)}))[:{LANE_DIGITS}])::BIGINT"
     order = ", ".join(f"{name} NULLS FIRST" for name in identity)

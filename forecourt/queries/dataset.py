@@ -8,15 +8,16 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt import schemas
-from forecourt.operators.facts import Dimensions
-from forecourt.operators.frames import greatest
-from forecourt.operators.refine import refine
+from forecourt.operators.dimensions import Dimensions
+from forecourt.operators.silver import to_silver
 from forecourt.operators.star import Star
-from forecourt.plans.warehouse import Warehouse
+from forecourt.plans.ingest import watermark_in
 from forecourt.schemas import DIMENSIONS, Dimension
 from forecourt.sources.files import escape_glob
 from forecourt.sources.sales import FrameSource
 from forecourt.sources.scratch import fresh_folder
+from forecourt.streaming.runs import watch_parquet
+from forecourt.warehouse import Warehouse
 
 DELIVERIES = "car_sales_csv"
 SOURCE = "car_sales_source"
@@ -26,6 +27,7 @@ FACT = "stored_fact"
 
 
 def stored(dimension: Dimension) -> str:
+    """The name of the dataset's table for a dimension."""
     return f"stored_{dimension.table}"
 
 
@@ -52,15 +54,20 @@ class Dataset:
     def read(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(escape_glob(self.path(table)))
 
+    def watch(self, table: str) -> DataFrame:
+        """A table as a stream."""
+        return watch_parquet(self.spark, self.path(table), SCHEMAS[table])
+
     def sale_source(self) -> FrameSource:
         """The source with the columns it really has, so that they are checked and not assumed."""
         return FrameSource(self.spark.read.parquet(escape_glob(self.path(SOURCE))))
 
     def watermark(self) -> str | None:
-        return greatest(self.read(WATERMARK), "last_load")
+        return watermark_in(self.read(WATERMARK))
 
     def silver(self) -> DataFrame:
-        return refine(self.read(BRONZE))
+        """Bronze with the derived columns. A dataset does not store silver."""
+        return to_silver(self.read(BRONZE))
 
     def dimensions(self) -> Dimensions:
         return {dimension: self.read(stored(dimension)) for dimension in DIMENSIONS}
@@ -68,13 +75,13 @@ class Dataset:
     def star(self) -> Star:
         return Star(self.read(FACT), self.dimensions())
 
-    def sandbox(self, *tables: str | Dimension, use_catalog: bool = True) -> Warehouse:
+    def sandbox(self, *tables: str | Dimension) -> Warehouse:
         """A new warehouse with namespaces of its own, which starts out with some of the tables.
 
-        They are referred to where they lie, so this copies nothing and the dataset never changes.
+        They are adopted where they lie, so this copies nothing and the dataset never changes.
         """
         root = fresh_folder(self.spark, "warehouse")
-        warehouse = Warehouse(self.spark, root, f"sandbox_{uuid4().hex[:12]}_", use_catalog)
+        warehouse = Warehouse(self.spark, root, prefix=f"sandbox_{uuid4().hex[:12]}_")
         places = {WATERMARK: "watermark", BRONZE: "bronze", FACT: "fact"}
         for table in tables:
             if isinstance(table, Dimension):

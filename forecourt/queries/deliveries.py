@@ -7,16 +7,16 @@ from pyspark.sql import functions as F
 
 from forecourt.audits.deliveries import audit_deliveries
 from forecourt.operators.deliveries import check_lines, failed_files
-from forecourt.operators.frames import stack
+from forecourt.operators.frames import union_all
 from forecourt.plans.deliveries import load_good_lines, load_new_records, load_whole_files
 from forecourt.queries.dataset import DELIVERIES, SOURCE, Dataset
-from forecourt.schemas import DELIVERED_SALE, SALE_COLUMNS, STRING
+from forecourt.schemas import BIGINT, SALE_COLUMNS, STRING
 
 
 def source_prep_load(
     spark: SparkSession, folder: str, file_name: str | None = None, table_name: str = "car_sales"
 ) -> DataFrame:
-    """The source table after loading one delivered file or all of them, each whole or not at all."""
+    """The source table after loading one delivered file or all, each whole or not at all."""
     data = Dataset(spark, folder)
     lines = data.read(DELIVERIES)
     if file_name is not None:
@@ -33,12 +33,12 @@ def csv_failed_files(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def csv_quarantine_load(spark: SparkSession, folder: str) -> DataFrame:
-    """Every delivered line after a header, as a typed sale or with the reason for its quarantine."""
+    """Every delivered line after a header, as a typed sale or with the reason for rejecting it."""
     data = Dataset(spark, folder)
     warehouse = data.sandbox()
-    accepted = warehouse.table("source", "delivered_sales", DELIVERED_SALE)
-    load_good_lines(data.read(DELIVERIES), accepted, warehouse.rejected_lines)
-    lines = stack([accepted.read(), warehouse.rejected_lines.read()])
+    source, quarantine = warehouse.source_table(), warehouse.rejected_lines
+    load_good_lines(data.read(DELIVERIES), source, quarantine)
+    lines = union_all([source.read(file_name=STRING, line_no=BIGINT), quarantine.read()])
     return lines.select("file_name", "line_no", "reject_reason", *SALE_COLUMNS)
 
 

@@ -2,12 +2,14 @@
 
 from __future__ import annotations
 
+from forecourt import schemas
 from forecourt.queries.common_sql import SALE, same
 from forecourt.schemas import HEADER_NAMES, STRING
-from forecourt.schemas import SALE as SALE_SCHEMA
 
 _EXPECTED = list(HEADER_NAMES.values())
-_NUMBERS = {field.name: field.dataType.simpleString() for field in SALE_SCHEMA if field.dataType != STRING}
+_NUMBERS = {
+    field.name: field.dataType.simpleString() for field in schemas.SALE if field.dataType != STRING
+}
 _FIELD = r'("(?:[^"\\]|\\.)*"|[^",]*),'
 
 _SPLIT_LINES = rf"""

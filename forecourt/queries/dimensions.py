@@ -6,27 +6,21 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.audits.members import change_preview, name_conflicts
-from forecourt.operators.frames import stack
+from forecourt.operators.frames import union_all
 from forecourt.plans.dimensions import load_calendar, load_dimension
 from forecourt.queries.dataset import BRONZE, SOURCE, Dataset, stored
 from forecourt.schemas import BRANCH, DEALER, DIMENSIONS, MODEL, SALE_DATE, STRING, Dimension
-from forecourt.session import side_by_side
+from forecourt.session import run_concurrently
 
 
-def dimensions_initial_load(spark: SparkSession, folder: str, incremental: bool = False) -> DataFrame:
+def dimensions_initial_load(
+    spark: SparkSession, folder: str, incremental: bool = False
+) -> DataFrame:
     """The rows of all four dimensions, created from bronze where none existed."""
     data = Dataset(spark, folder)
     silver, tables = data.silver(), data.sandbox().dimensions
-    side_by_side(spark, lambda d: load_dimension(silver, d, tables[d], incremental), DIMENSIONS)
-    return stack(
-        table.read_by_name().select(
-            F.lit(d.name).alias("dimension"),
-            F.col(d.id).alias("member_id"),
-            (F.col(d.attribute) if d.attribute else F.lit(None)).cast(STRING).alias("member_attribute"),
-            F.col(d.key).alias("surrogate_key"),
-        )
-        for d, table in tables.items()
-    )
+    run_concurrently(spark, lambda d: load_dimension(silver, d, tables[d], incremental), DIMENSIONS)
+    return union_all(_in_common_columns(table.read_by_name(), d) for d, table in tables.items())
 
 
 def dim_branch_upsert(spark: SparkSession, folder: str, incremental: bool = True) -> DataFrame:
@@ -87,11 +81,21 @@ def dimension_version_read(spark: SparkSession, folder: str) -> DataFrame:
     """The dealer dimension as stored, after merging bronze and after merging the dated source."""
     data = Dataset(spark, folder)
     table = data.sandbox(DEALER).dimensions[DEALER]
-    for sales in (data.read(BRONZE), data.read(SOURCE).dropna(subset="date_id")):
+    for sales in (data.read(BRONZE), data.read(SOURCE).where(F.isnotnull("date_id"))):
         load_dimension(sales, DEALER, table, incremental=True)
-    versions = stack(
+    versions = union_all(
         table.read(version.number).select(F.lit(version.number).alias("table_version"), "*")
         for version in table.history()
     )
     first_version = F.min("table_version").over(Window.partitionBy(DEALER.key))
     return versions.withColumn("first_version", first_version)
+
+
+def _in_common_columns(members: DataFrame, dimension: Dimension) -> DataFrame:
+    attribute = F.col(dimension.attribute) if dimension.attribute else F.lit(None).cast(STRING)
+    return members.select(
+        F.lit(dimension.name).alias("dimension"),
+        F.col(dimension.id).alias("member_id"),
+        attribute.alias("member_attribute"),
+        F.col(dimension.key).alias("surrogate_key"),
+    )

@@ -2,22 +2,37 @@
 
 from __future__ import annotations
 
-from forecourt.queries.common_sql import DAY, SILVER, fresh_key, greatest_key, latest_members
+from forecourt.queries.common_sql import (
+    DAY,
+    SILVER,
+    fresh_key,
+    greatest_key,
+    greatest_used_key,
+    latest_members,
+)
 from forecourt.schemas import BRANCH, DEALER, DIMENSIONS, MODEL, SALE_DATE, Dimension
 
 
 def merged_dimension(d: Dimension, table: str, sales: str, above: str | None = None) -> str:
     """``table`` after merging ``sales`` into it, with each row's ``previous_key``."""
-    member = ", ".join(d.member_columns)
-    renamed = f"if(latest.{d.id} IS NULL, old.{d.attribute}, latest.{d.attribute}) AS {d.attribute},"
+    member, name = ", ".join(d.member_columns), d.attribute
+    renamed = f"if(latest.{d.id} IS NULL, old.{name}, latest.{name}) AS {name}," if name else ""
     return f"""
-    SELECT {d.key}, old.{d.id}, {renamed if d.attribute else ""} {d.key} AS previous_key
+    SELECT {d.key}, old.{d.id}, {renamed} {d.key} AS previous_key
     FROM {table} old LEFT JOIN ({latest_members(sales, d)}) latest ON old.{d.id} = latest.{d.id}
     UNION ALL
     SELECT {fresh_key(d.member_columns, above or greatest_key(table, d.key))}, {member}, NULL
     FROM (SELECT DISTINCT {member} FROM {sales}) ANTI JOIN {table} USING ({d.id})"""
 
 
+def loaded_dimensions(sales: str) -> str:
+    """WITH entries ``dim_*``: the stored dimensions after a load that heeds the stored facts."""
+    return ", ".join(
+        f"{d.table} AS ({merged_dimension(d, f'stored_{d.table}', sales, greatest_used_key(d))})"
+        for d in DIMENSIONS
+    )
+
+
 DIM_BRANCH_UPSERT = merged_dimension(BRANCH, "stored_dim_branch", SILVER)
 DIM_DEALER_UPSERT = merged_dimension(DEALER, "stored_dim_dealer", SILVER)
 DIM_MODEL_UPSERT = merged_dimension(MODEL, "stored_dim_model", SILVER)
@@ -25,7 +40,8 @@ DIM_DATE_UPSERT = merged_dimension(SALE_DATE, "stored_dim_date", SILVER)
 
 DIMENSIONS_INITIAL_LOAD = " UNION ALL ".join(
     f"""
-    SELECT '{d.name}' AS dimension, {d.id} AS member_id, {d.attribute or "NULL"} AS member_attribute,
+    SELECT '{d.name}' AS dimension, {d.id} AS member_id,
+           {d.attribute or "NULL"} AS member_attribute,
            {fresh_key(d.member_columns)} AS surrogate_key
     FROM (SELECT DISTINCT {", ".join(d.member_columns)} FROM {SILVER})"""
     for d in DIMENSIONS

@@ -5,11 +5,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.audits.star import merge_conflicts
-from forecourt.operators.frames import stack
+from forecourt.operators.frames import union_all
 from forecourt.plans.facts import changes_between, load_facts, sync_fact_grain
-from forecourt.plans.warehouse import Warehouse
 from forecourt.queries.dataset import BRONZE, FACT, Dataset
 from forecourt.schemas import DIMENSIONS, STRING
+from forecourt.warehouse import Warehouse
 
 
 def fact_initial_load(spark: SparkSession, folder: str) -> DataFrame:
@@ -23,12 +23,12 @@ def fact_merge(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def fact_merge_set_aside(spark: SparkSession, folder: str) -> DataFrame:
-    """The incoming facts that merging bronze sets aside because they disagree about a stored one."""
+    """The incoming facts that merging bronze sets aside, as they disagree about a stored one."""
     return _load_bronze(Dataset(spark, folder), FACT).fact_conflicts.read()
 
 
 def fact_version_changes(spark: SparkSession, folder: str) -> DataFrame:
-    """The differences between the stored fact table and the version that merging bronze publishes."""
+    """How the version that merging bronze publishes differs from the stored fact table."""
     return changes_between(_load_bronze(Dataset(spark, folder), FACT).fact, before=0, after=1)
 
 
@@ -44,10 +44,11 @@ def fact_grain_sync(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = data.sandbox(FACT)
     tables = (warehouse.fact, warehouse.fact_deletions)
     sync_fact_grain(data.read(BRONZE), data.dimensions(), *tables)
-    return stack(table.read(outcome=STRING) for table in tables)
+    return union_all(table.read(outcome=STRING) for table in tables)
 
 
 def _load_bronze(data: Dataset, *stored_tables: str) -> Warehouse:
     warehouse = data.sandbox(*DIMENSIONS, *stored_tables)
-    load_facts(data.read(BRONZE), warehouse.read_dimensions(), warehouse.fact, warehouse.fact_conflicts)
+    dimensions = warehouse.read_dimensions()
+    load_facts(data.silver(), dimensions, warehouse.fact, warehouse.fact_conflicts)
     return warehouse

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from forecourt.queries.common_sql import BRONZE_FACTS, KEYS, PRICE, merged_facts, same
-from forecourt.schemas import DIMENSIONS, FACT_KEYS
-
-BRONZE_WITH_LOWEST_KEYS = "car_sales_bronze" + "".join(
-    f"""
-    LEFT JOIN (SELECT {d.id}, min({d.key}) AS {d.key} FROM stored_{d.table} GROUP BY ALL)
-    USING ({d.id})"""
-    for d in DIMENSIONS
+from forecourt.queries.common_sql import (
+    BRONZE_FACTS,
+    KEYS,
+    PRICE,
+    merged_facts,
+    same,
+    with_lowest_keys,
 )
+from forecourt.schemas import FACT_KEYS
 
 FACT_INITIAL_LOAD = BRONZE_FACTS
 
@@ -37,9 +37,10 @@ WHERE candidate_rows > 1"""
 FACT_GRAIN_SYNC = f"""
 WITH summed AS (
     SELECT {KEYS}, sum(revenue)::BIGINT AS revenue, sum(units_sold)::BIGINT AS units_sold
-    FROM {BRONZE_WITH_LOWEST_KEYS} GROUP BY ALL),
+    FROM {with_lowest_keys("car_sales_bronze")} GROUP BY ALL),
 old AS (
-    SELECT {KEYS}, count(*) AS old_rows, first(revenue) AS old_revenue, first(units_sold) AS old_units
+    SELECT {KEYS}, count(*) AS old_rows, first(revenue) AS old_revenue,
+           first(units_sold) AS old_units
     FROM stored_fact GROUP BY ALL)
 SELECT summed.*, {PRICE} AS revenue_per_unit, CASE
     WHEN old_rows IS NULL THEN 'inserted'

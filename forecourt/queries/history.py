@@ -5,10 +5,20 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.functions.dates import is_above, is_up_to
-from forecourt.operators.history import name_versions, with_names_as_of
+from forecourt.operators.as_of import with_names_as_of
+from forecourt.operators.history import name_versions
 from forecourt.plans.dimensions import load_history
+from forecourt.plans.star import build_history_star
 from forecourt.queries.dataset import BRONZE, SOURCE, Dataset
-from forecourt.schemas import BRANCH, BRANCH_OWNERSHIP, DEALER, FIGURES, ID_COLUMNS, STRING, Dimension
+from forecourt.schemas import (
+    BRANCH,
+    BRANCH_OWNERSHIP,
+    DEALER,
+    FIGURES,
+    ID_COLUMNS,
+    STRING,
+    Dimension,
+)
 
 
 def dealer_name_history(spark: SparkSession, folder: str) -> DataFrame:
@@ -38,6 +48,14 @@ def sales_with_names_as_of(spark: SparkSession, folder: str) -> DataFrame:
     return with_names_as_of(sales, name_versions(data.read(BRONZE), DEALER), DEALER)
 
 
+def fact_history_keys(spark: SparkSession, folder: str) -> DataFrame:
+    """One fact per bronze sale, keyed to the branch and dealer versions in force on its date."""
+    data = Dataset(spark, folder)
+    warehouse = data.sandbox()
+    build_history_star(data.silver(), warehouse)
+    return warehouse.history_fact.read_by_name()
+
+
 def _source_history(data: Dataset, dimension: Dimension) -> DataFrame:
     table = data.sandbox().history(dimension)
     load_history(data.read(SOURCE), dimension, table)

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from forecourt.queries.common_sql import UP_TO, fresh_key, greatest_key
+from forecourt.queries.common_sql import PRICE, UP_TO, fresh_key, greatest_key
 from forecourt.queries.ingest_sql import BRONZE_WITHOUT_LEFTOVERS
 from forecourt.schemas import BRANCH, BRANCH_OWNERSHIP, DEALER, Dimension
 
@@ -18,7 +18,8 @@ def _versions(sales: str, d: Dimension) -> str:
     return f"""
     SELECT {d.id}, row_number() OVER {in_order}::INT AS version_no, name AS {d.attribute},
            date_id AS valid_from, lead(date_id) OVER {in_order} AS valid_to
-    FROM (FROM ({_daily_names(sales, d)}) QUALIFY name IS DISTINCT FROM lag(name) OVER {in_order})"""
+    FROM (FROM ({_daily_names(sales, d)})
+          QUALIFY name IS DISTINCT FROM lag(name) OVER {in_order})"""
 
 
 DEALER_NAME_HISTORY = f"""
@@ -46,10 +47,25 @@ SALES_WITH_NAMES_AS_OF = f"""
 WITH names AS ({_daily_names("car_sales_bronze", DEALER)}),
 in_force AS (
     SELECT dealer_id, sold.date_id, arg_max(name, names.date_id) AS name_then
-    FROM (SELECT DISTINCT dealer_id, date_id FROM car_sales_source) sold JOIN names USING (dealer_id)
+    FROM (SELECT DISTINCT dealer_id, date_id FROM car_sales_source) sold
+    JOIN names USING (dealer_id)
     WHERE names.date_id <= sold.date_id GROUP BY ALL),
 latest AS (SELECT dealer_id, arg_max(name, date_id) AS name_now FROM names GROUP BY ALL)
 SELECT branch_id, dealer_id, model_id, date_id, revenue, units_sold, name_then, name_now
 FROM car_sales_source
 LEFT JOIN in_force USING (dealer_id, date_id)
 LEFT JOIN latest USING (dealer_id)"""
+
+
+def _version_in_force(d: Dimension) -> str:
+    key = fresh_key((d.id, "valid_from"))
+    return f"""
+    LEFT JOIN (SELECT *, {key} AS version_key FROM ({_versions("car_sales_bronze", d)})) {d.name}
+    ON {d.name}.{d.id} = sale.{d.id} AND date_id >= {d.name}.valid_from
+       AND coalesce(date_id < {d.name}.valid_to, true)"""
+
+
+FACT_HISTORY_KEYS = f"""
+SELECT branch.version_key AS branch_version_key, dealer.version_key AS dealer_version_key,
+       model_id, date_id, revenue, units_sold, {PRICE} AS revenue_per_unit
+FROM car_sales_bronze sale {_version_in_force(BRANCH)} {_version_in_force(DEALER)}"""

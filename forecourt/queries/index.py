@@ -16,12 +16,12 @@ Query = Callable[[SparkSession, str], DataFrame]
 
 def all_queries() -> dict[str, Query]:
     """Every function of this package that takes a session and a dataset folder."""
-    modules = (import_module(f"{queries.__name__}.{m.name}") for m in pkgutil.iter_modules(queries.__path__))
+    modules = pkgutil.iter_modules(queries.__path__, prefix=f"{queries.__name__}.")
     return {
         name: function
         for module in modules
-        for name, function in inspect.getmembers(module, inspect.isfunction)
-        if function.__module__ == module.__name__
+        for name, function in inspect.getmembers(import_module(module.name), inspect.isfunction)
+        if function.__module__ == module.name
         and list(inspect.signature(function).parameters)[:2] == ["spark", "folder"]
     }
 

@@ -29,12 +29,12 @@ def category_rolling_sales(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def price_volume_bridge(spark: SparkSession, folder: str) -> DataFrame:
-    """What price, volume, new and dropped models each add to a category's yearly change in revenue."""
+    """What price, volume, new and dropped models add to a category's yearly change in revenue."""
     return categories.price_volume_bridge(Dataset(spark, folder).star())
 
 
 def dealer_monthly_growth(spark: SparkSession, folder: str) -> DataFrame:
-    """Each dealer's monthly revenue, its year to date, and its growth on last month and last year."""
+    """Each dealer's monthly revenue, its year to date, and its growth on last month and year."""
     return dealers.monthly_growth(Dataset(spark, folder).star())
 
 

@@ -12,7 +12,8 @@ FROM car_sales_bronze GROUP BY ALL ORDER BY sale_year NULLS FIRST, total_unit DE
 
 UNIT_PRICE_OUTLIERS = f"""
 SELECT *, if(revenue_per_unit > model_median, 'high', 'low') AS direction FROM (
-    SELECT branch_id, dealer_id, model_id, date_id, revenue, units_sold, {PRICE} AS revenue_per_unit,
+    SELECT branch_id, dealer_id, model_id, date_id, revenue, units_sold,
+           {PRICE} AS revenue_per_unit,
            median({PRICE}) OVER (PARTITION BY model_id) AS model_median
     FROM car_sales_bronze WHERE model_id IS NOT NULL AND revenue > 0 AND units_sold > 0
     QUALIFY count(*) OVER (PARTITION BY model_id) >= 3)
@@ -46,7 +47,8 @@ WITH years AS (
     FROM {_FACTS} WHERE revenue > 0 AND units_sold > 0 AND model_id IS NOT NULL
                         AND model_category IS NOT NULL AND d IS NOT NULL GROUP BY ALL),
 years_before AS (
-    SELECT model_category, calendar_year + 1 AS calendar_year, model_id, r1 AS r0, u1 AS u0 FROM years)
+    SELECT model_category, calendar_year + 1 AS calendar_year, model_id, r1 AS r0, u1 AS u0
+    FROM years)
 SELECT model_category, calendar_year, (sum(r1) - sum(r0))::BIGINT AS revenue_change,
        coalesce(sum((r1 / u1 - r0 / u0) * u1), 0) AS price_effect,
        coalesce(sum((u1 - u0) * r0 / u0), 0) AS volume_effect,

@@ -6,9 +6,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import is_above
-from forecourt.operators.frames import stack
+from forecourt.operators.frames import union_all
 from forecourt.plans.by_date import by_month
 from forecourt.plans.silver import build_silver, clean_silver, refresh_silver
+from forecourt.plans.summaries import refresh_monthly_sales
 from forecourt.queries.dataset import BRONZE, SOURCE, Dataset
 from forecourt.schemas import INT, SILVER
 from forecourt.sources.catalog import select_by_path
@@ -28,11 +29,11 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
-    """Each distinct bronze sale, from the clean silver table or, with its reason, the quarantine."""
+    """Each distinct bronze sale, from clean silver or, with its reason, from the quarantine."""
     data = Dataset(spark, folder)
     warehouse = data.sandbox()
     clean_silver(data.read(BRONZE), warehouse.clean_silver, warehouse.rejected_sales)
-    return stack([warehouse.clean_silver.read_by_name(), warehouse.rejected_sales.read()])
+    return union_all([warehouse.clean_silver.read_by_name(), warehouse.rejected_sales.read()])
 
 
 def silver_slice_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -43,3 +44,16 @@ def silver_slice_refresh(spark: SparkSession, folder: str) -> DataFrame:
     refresh_silver(data.read(SOURCE).where(is_above(data.watermark())), silver)
     is_refreshed = F.col("refreshed_in").isNotNull().alias("is_refreshed")
     return silver.read(refreshed_in=INT).select(*SILVER.names, is_refreshed)
+
+
+def monthly_sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per month and category, updated from only the silver files that a slice changed."""
+    data = Dataset(spark, folder)
+    warehouse = data.sandbox()
+    silver, summary = by_month(warehouse.silver), warehouse.monthly_sales
+    build_silver(data.read(BRONZE), silver)
+    refresh_monthly_sales(silver, summary)
+
+    refresh_silver(data.read(SOURCE).where(is_above(data.watermark())), silver)
+    refresh_monthly_sales(silver, summary)
+    return summary.read_by_name()

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from forecourt.queries.common_sql import ABOVE, DAY, DERIVED, SALE
+from forecourt.queries.common_sql import ABOVE, DAY, DERIVED, PERIOD, SALE
 
 SILVER_BUILD = f"SELECT {SALE}, {DERIVED} FROM car_sales_bronze"
 
@@ -16,6 +16,13 @@ FROM car_sales_bronze GROUP BY {SALE}"""
 
 SILVER_SLICE_REFRESH = f"""
 WITH fresh AS (FROM car_sales_source WHERE {ABOVE})
-SELECT {SALE}, {DERIVED}, false AS is_refreshed FROM car_sales_bronze ANTI JOIN fresh USING (date_id)
+SELECT {SALE}, {DERIVED}, false AS is_refreshed
+FROM car_sales_bronze ANTI JOIN fresh USING (date_id)
 UNION ALL
 SELECT {SALE}, {DERIVED}, true FROM fresh"""
+
+MONTHLY_SALES_REFRESH = f"""
+SELECT {PERIOD} AS period, model_category, count(*) AS sale_rows,
+       coalesce(sum(revenue), 0)::BIGINT AS revenue,
+       coalesce(sum(units_sold), 0)::BIGINT AS units_sold
+FROM ({SILVER_SLICE_REFRESH}) GROUP BY ALL"""

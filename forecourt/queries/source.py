@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.audits.source import column_profile, date_ids, heavy_keys
-from forecourt.operators.refine import refine
+from forecourt.operators.silver import to_silver
 from forecourt.queries.dataset import SOURCE, Dataset
-from forecourt.reports.activity import MONTHLY_SKETCHES, active_members, monthly_sketches
+from forecourt.reports.activity import active_members, monthly_sketches
 from forecourt.reports.sales import price_bands
 
 
@@ -29,11 +29,11 @@ def approx_heavy_keys(spark: SparkSession, folder: str) -> DataFrame:
 def approx_active_members(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated active members per month, per year and overall, from stored monthly sketches."""
     data = Dataset(spark, folder)
-    sketches = data.sandbox().table("gold", "activity_sketches", MONTHLY_SKETCHES)
+    sketches = data.sandbox().activity_sketches
     sketches.replace(monthly_sketches(data.read(SOURCE)), "build")
     return active_members(sketches.read())
 
 
 def approx_unit_price_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Estimated 10th, 50th and 90th percentile of the price, per model category and year."""
-    return price_bands(refine(Dataset(spark, folder).read(SOURCE)))
+    return price_bands(to_silver(Dataset(spark, folder).read(SOURCE)))

@@ -21,8 +21,9 @@ WITH dated AS (
     FROM car_sales_source)
 SELECT date_id, d AS calendar_date, count(*) AS row_count,
        count(*) FILTER (incomplete) AS incomplete_rows,
-       if(d IS NULL, NULL, count(*) FILTER (NOT incomplete
-          AND (sale_day <> day(d) OR sale_month <> month(d) OR sale_year <> year(d)))) AS mismatch_rows
+       if(d IS NULL, NULL, count(*) FILTER (
+           NOT incomplete AND (sale_day <> day(d) OR sale_month <> month(d) OR sale_year <> year(d))
+       )) AS mismatch_rows
 FROM dated GROUP BY date_id, d"""
 
 APPROX_HEAVY_KEYS = " UNION ALL ".join(

@@ -5,28 +5,24 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.audits.star import describe_tables, integrity, reconcile_layers
-from forecourt.plans.star import (
-    build_wide,
-    collapse_repeated_members,
-    publish_star,
-    refresh_star,
-    rename_in_wide,
-)
-from forecourt.plans.warehouse import Warehouse
+from forecourt.plans.rekey import assign_unknown_members, collapse_repeated_members
+from forecourt.plans.star import build_wide, publish_star, refresh_star, rename_in_wide
 from forecourt.queries.dataset import BRONZE, FACT, SOURCE, Dataset, stored
-from forecourt.schemas import BOOLEAN, FACT_KEYS, RENAMABLE_DIMENSIONS, SALE_DATE
+from forecourt.schemas import BOOLEAN, DIMENSIONS, FACT_KEYS, RENAMABLE_DIMENSIONS, SALE_DATE
 from forecourt.sources.scratch import fresh_folder
+from forecourt.warehouse import Warehouse
 
 
 def catalog_setup(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the stored star in the namespace ``gold`` and describe each column as found there.
 
-    The tables are written below ``root``, by default a scratch folder. Unlike the other queries this
-    one uses the plain namespaces, so it repoints tables of the same names in the session's catalog.
+    The tables are written below ``root``, by default a scratch folder. Unlike the other queries,
+    this one uses the plain namespaces, so it repoints external tables of the same names.
     """
     warehouse = Warehouse(spark, root or fresh_folder(spark, "warehouse"))
     publish_star(Dataset(spark, folder).star(), warehouse)
-    return describe_tables(spark, [t.name for t in (*warehouse.dimensions.values(), warehouse.fact)])
+    tables = [*warehouse.dimensions.values(), warehouse.fact]
+    return describe_tables(spark, [table.name for table in tables])
 
 
 def star_full_refresh(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,6 +51,13 @@ def dimension_dedupe_rekey(spark: SparkSession, folder: str) -> DataFrame:
     return warehouse.fact.read(is_rekeyed=BOOLEAN)
 
 
+def fact_unknown_members(spark: SparkSession, folder: str) -> DataFrame:
+    """The fact table after pointing its null and dangling keys to an unknown member."""
+    warehouse = Dataset(spark, folder).sandbox(FACT, *DIMENSIONS)
+    assign_unknown_members(warehouse)
+    return warehouse.fact.read(is_rekeyed=BOOLEAN)
+
+
 def one_big_table(spark: SparkSession, folder: str) -> DataFrame:
     """The wide table: every stored fact with the ids and attributes of its four dimensions."""
     data = Dataset(spark, folder)

@@ -2,8 +2,14 @@
 
 from __future__ import annotations
 
-from forecourt.queries.common_sql import KEYS, SILVER, STORED_STAR, latest_members
-from forecourt.schemas import BRANCH, DEALER, DIMENSIONS, FACT, MEASURES, MEMBER_COLUMNS
+from forecourt.queries.common_sql import (
+    KEYS,
+    SILVER,
+    STORED_STAR,
+    greatest_used_key,
+    latest_members,
+)
+from forecourt.schemas import BRANCH, DEALER, DIMENSIONS, FACT, FACT_KEYS, MEASURES, MEMBER_COLUMNS
 
 MEMBERS_AND_MEASURES = ", ".join((*MEMBER_COLUMNS, *MEASURES))
 
@@ -40,7 +46,8 @@ STAR_INTEGRITY_CHECK = " UNION ALL ".join(
            (SELECT count({d.id})
             FROM (SELECT {d.id} FROM stored_{d.table} GROUP BY ALL HAVING count(*) > 1)
            ) AS repeated_ids,
-           (SELECT count(*) FROM stored_{d.table} ANTI JOIN stored_fact USING ({d.key})) AS unused_rows,
+           (SELECT count(*) FROM stored_{d.table} ANTI JOIN stored_fact USING ({d.key})
+           ) AS unused_rows,
            count(*) - count({d.key}) AS null_key_facts,
            count({d.key}) AS orphan_facts,
            coalesce(sum(revenue), 0)::BIGINT AS unassigned_revenue
@@ -76,6 +83,18 @@ FROM stored_fact""" + "".join(
     for d in (BRANCH, DEALER)
 )
 
+_IS_STORED = {d.key: f"{d.key} IN (SELECT {d.key} FROM stored_{d.table})" for d in DIMENSIONS}
+_UNKNOWN = {
+    d.key: f"""coalesce((SELECT min({d.key}) FROM stored_{d.table} WHERE {d.id} IS NULL),
+                        {greatest_used_key(d)} + 1)"""
+    for d in DIMENSIONS
+}
+
+FACT_UNKNOWN_MEMBERS = f"""
+SELECT {", ".join(f"if({_IS_STORED[key]}, {key}, {_UNKNOWN[key]}) AS {key}" for key in FACT_KEYS)},
+       {", ".join(MEASURES)}, ({" AND ".join(_IS_STORED.values())}) IS NOT TRUE AS is_rekeyed
+FROM stored_fact"""
+
 ONE_BIG_TABLE = f"SELECT {KEYS}, {MEMBERS_AND_MEASURES} FROM {STORED_STAR}"
 
 ONE_BIG_TABLE_REFRESH = f"""

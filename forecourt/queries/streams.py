@@ -5,24 +5,26 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.operators.keys import greatest_key
-from forecourt.plans.warehouse import Warehouse
-from forecourt.queries.dataset import BRONZE, DELIVERIES, FACT, SCHEMAS, Dataset, stored
+from forecourt.plans.dimensions import load_dimension
+from forecourt.queries.dataset import BRONZE, DELIVERIES, FACT, Dataset, stored
 from forecourt.queries.dimensions import previous_key
-from forecourt.schemas import DEALER, DELIVERED_SALE, DIMENSIONS, SALE
+from forecourt.schemas import DEALER, DIMENSIONS, SALE_COLUMNS, STREAMED_SILVER, STRING, Dimension
+from forecourt.session import run_concurrently
 from forecourt.sources.files import escape_glob
 from forecourt.streaming import gold, silver
 from forecourt.streaming.deliveries import load_arriving_lines
-from forecourt.streaming.runs import StreamRun, watch_parquet
+from forecourt.streaming.runs import StreamRun
+from forecourt.warehouse import Warehouse
 
 
 def stream_csv_ingest(spark: SparkSession, folder: str) -> DataFrame:
     """The good records of all delivered files, loaded as the files arrive."""
     data = Dataset(spark, folder)
     warehouse = data.sandbox()
-    accepted = warehouse.table("source", "delivered_sales", DELIVERED_SALE)
-    lines = _watch(data, DELIVERIES)
-    load_arriving_lines(lines, accepted, warehouse.rejected_lines, _run(warehouse)).awaitTermination()
-    return accepted.read().drop("line_no")
+    source, quarantine = warehouse.source_table(), warehouse.rejected_lines
+    run = StreamRun(warehouse.stream_checkpoint("deliveries"))
+    load_arriving_lines(data.watch(DELIVERIES), source, quarantine, run).awaitTermination()
+    return source.read(file_name=STRING).select("file_name", *SALE_COLUMNS)
 
 
 def stream_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
@@ -30,39 +32,48 @@ def stream_bronze_to_silver(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = data.sandbox()
     target = f"{warehouse.root}/silver/streamed_sales"
-    silver.refine_continuously(_watch(data, BRONZE), target, _run(warehouse)).awaitTermination()
-    return spark.read.schema(silver.STREAMED_SILVER).parquet(escape_glob(target))
+    run = StreamRun(warehouse.stream_checkpoint("silver"))
+    silver.append_silver_continuously(data.watch(BRONZE), target, run).awaitTermination()
+    return spark.read.schema(STREAMED_SILVER).parquet(escape_glob(target))
 
 
 def stream_retry_dedupe(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct sale of the bronze stream, once."""
     data = Dataset(spark, folder)
     warehouse = data.sandbox()
-    seen = warehouse.table("silver", "distinct_sales", SALE)
-    silver.pass_each_sale_once(_watch(data, BRONZE), seen, _run(warehouse)).awaitTermination()
-    return seen.read()
+    run = StreamRun(warehouse.stream_checkpoint("distinct_sales"))
+    silver.pass_each_sale_once(data.watch(BRONZE), warehouse.distinct_sales, run).awaitTermination()
+    return warehouse.distinct_sales.read()
 
 
 def stream_dealer_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored dealer dimension after the bronze stream has been merged into it."""
     data = Dataset(spark, folder)
     warehouse = data.sandbox()
-    table = warehouse.catalog_table("gold", "dim_dealer_live", gold.streamed_dimension(DEALER))
-    above = greatest_key(DEALER.key, table.adopt(data.path(stored(DEALER))).read())
-    sales = _watch(data, BRONZE)
-    gold.upsert_members_continuously(sales, DEALER, table, _run(warehouse)).awaitTermination()
+    table = warehouse.live_dimension(DEALER).adopt(data.path(stored(DEALER)))
+    above = greatest_key(DEALER.key, table.read())
+    run = StreamRun(warehouse.stream_checkpoint("dealers"))
+    gold.upsert_members_continuously(data.watch(BRONZE), DEALER, table, run).awaitTermination()
     return table.read().select("*", previous_key(DEALER, above))
 
 
 def stream_fact_upsert(spark: SparkSession, folder: str) -> DataFrame:
     """The stored fact table after the bronze stream has been merged into it."""
+    return _stream_facts(Dataset(spark, folder)).live_fact.read()
+
+
+def stream_parked_replay(spark: SparkSession, folder: str) -> DataFrame:
+    """The streamed fact table once the dimensions have caught up and parked sales are merged."""
     data = Dataset(spark, folder)
-    warehouse = data.sandbox(*DIMENSIONS)
-    fact = warehouse.table("gold", "fact_sales_live", gold.STREAMED_FACT).adopt(data.path(FACT))
-    parked = warehouse.table("quarantine", "parked_sales", gold.PARKED_SALE)
-    gold.upsert_facts_continuously(
-        _watch(data, BRONZE), warehouse.dimensions, fact, parked, _run(warehouse)
-    ).awaitTermination()
+    warehouse = _stream_facts(data)
+    sales, fact = data.silver(), warehouse.live_fact
+
+    def catch_up(dimension: Dimension) -> None:
+        table = warehouse.dimensions[dimension]
+        load_dimension(sales, dimension, table, incremental=True, fact=fact)
+
+    run_concurrently(spark, catch_up, DIMENSIONS)
+    gold.replay_parked(warehouse.read_dimensions(), fact, warehouse.parked_sales)
     return fact.read()
 
 
@@ -70,14 +81,18 @@ def stream_weekly_category_sales(spark: SparkSession, folder: str) -> DataFrame:
     """Totals per week and model category, as kept up to date from the bronze stream."""
     data = Dataset(spark, folder)
     warehouse = data.sandbox()
-    totals = warehouse.table("gold", "weekly_category_sales", gold.WEEKLY_SALES)
-    gold.total_weeks_continuously(_watch(data, BRONZE), totals, _run(warehouse)).awaitTermination()
+    totals, run = warehouse.weekly_sales, StreamRun(warehouse.stream_checkpoint("weekly_sales"))
+    gold.total_weeks_continuously(data.watch(BRONZE), totals, run).awaitTermination()
     return totals.read()
 
 
-def _watch(data: Dataset, table: str) -> DataFrame:
-    return watch_parquet(data.spark, data.path(table), SCHEMAS[table])
-
-
-def _run(warehouse: Warehouse) -> StreamRun:
-    return StreamRun(checkpoint=f"{warehouse.root}/control/stream")
+def _stream_facts(data: Dataset) -> Warehouse:
+    warehouse = data.sandbox(*DIMENSIONS)
+    gold.upsert_facts_continuously(
+        data.watch(BRONZE),
+        warehouse.dimensions,
+        warehouse.live_fact.adopt(data.path(FACT)),
+        warehouse.parked_sales,
+        StreamRun(warehouse.stream_checkpoint("facts")),
+    ).awaitTermination()
+    return warehouse

@@ -9,12 +9,14 @@ from forecourt.queries.common_sql import (
     KEYS,
     PRICE,
     SALE,
+    SILVER,
     fresh_key,
     greatest_key,
     latest_members,
+    with_lowest_keys,
 )
 from forecourt.queries.deliveries_sql import GOOD_RECORDS
-from forecourt.queries.facts_sql import BRONZE_WITH_LOWEST_KEYS
+from forecourt.queries.dimensions_sql import loaded_dimensions
 from forecourt.schemas import DEALER
 
 STREAM_CSV_INGEST = GOOD_RECORDS
@@ -33,16 +35,23 @@ UNION ALL
 SELECT {fresh_key([DEALER.id], greatest_key("stored_dim_dealer", DEALER.key))}, *, NULL
 FROM latest ANTI JOIN stored_dim_dealer USING (dealer_id)"""
 
-STREAM_FACT_UPSERT = f"""
-WITH keyed AS (
-    SELECT {KEYS}, revenue, units_sold, {PRICE} AS revenue_per_unit, loaded_at
-    FROM {BRONZE_WITH_LOWEST_KEYS}),
-winners AS (
-    FROM keyed WHERE COLUMNS('_key$') IS NOT NULL
-    QUALIFY row_number() OVER (
-        PARTITION BY {KEYS}
-        ORDER BY loaded_at DESC, revenue DESC NULLS LAST, units_sold DESC NULLS LAST) = 1)
-FROM winners UNION ALL BY NAME FROM stored_fact ANTI JOIN winners USING ({KEYS})"""
+
+def _streamed_facts(prefix: str) -> str:
+    return f"""
+    WITH keyed AS (
+        SELECT {KEYS}, revenue, units_sold, {PRICE} AS revenue_per_unit, loaded_at
+        FROM {with_lowest_keys("car_sales_bronze", prefix)}),
+    winners AS (
+        FROM keyed WHERE COLUMNS('_key$') IS NOT NULL
+        QUALIFY row_number() OVER (
+            PARTITION BY {KEYS}
+            ORDER BY loaded_at DESC, revenue DESC NULLS LAST, units_sold DESC NULLS LAST) = 1)
+    FROM winners UNION ALL BY NAME FROM stored_fact ANTI JOIN winners USING ({KEYS})"""
+
+
+STREAM_FACT_UPSERT = _streamed_facts(prefix="stored_")
+
+STREAM_PARKED_REPLAY = f"WITH {loaded_dimensions(SILVER)} FROM ({_streamed_facts(prefix='')})"
 
 STREAM_WEEKLY_CATEGORY_SALES = f"""
 SELECT date_trunc('week', {DAY})::DATE AS week_start, {CATEGORY} AS model_category,

@@ -5,13 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from forecourt.operators.frames import stack
+from forecourt.operators.frames import union_all
 from forecourt.plans.load import run_load, run_load_from_files, run_slice_load, stage_tables
-from forecourt.plans.warehouse import Warehouse
 from forecourt.queries.dataset import BRONZE, DELIVERIES, FACT, WATERMARK, Dataset
-from forecourt.reports.lookups import facts_by
 from forecourt.schemas import DEALER, DIMENSIONS, FACT_KEYS, ID_COLUMNS
 from forecourt.sources.sales import FrameSource
+from forecourt.warehouse import Warehouse
 
 _STORED_STATE = (WATERMARK, BRONZE, *DIMENSIONS, FACT)
 
@@ -30,7 +29,8 @@ def warehouse_from_files(spark: SparkSession, folder: str) -> DataFrame:
     warehouse = data.sandbox()
     run_load_from_files(warehouse, data.read(DELIVERIES))
     return (
-        facts_by(warehouse.read_star(), ["date_id"])
+        warehouse.read_star()
+        .facts_by(["date_id"])
         .groupBy("date_id")
         .agg(F.count("*").alias("fact_rows"), F.sum("revenue").alias("revenue"))
     )
@@ -41,20 +41,22 @@ def warehouse_incremental_run(spark: SparkSession, folder: str) -> DataFrame:
     data = Dataset(spark, folder)
     warehouse = data.sandbox(*_STORED_STATE)
     run_load(warehouse, data.sale_source(), keep_leftovers=True)
-    return facts_by(warehouse.read_star(), ID_COLUMNS, keep_unlabelled=True)
+    return warehouse.read_star().facts_by(ID_COLUMNS, keep_unlabelled=True)
 
 
 def warehouse_slice_loads(spark: SparkSession, folder: str) -> DataFrame:
-    """Every fact with its members, after loading up to the watermark and then only the slice above."""
+    """Every fact with its members, after loading up to the watermark and then just what is new."""
     data = Dataset(spark, folder)
     source = data.sale_source()
-    warehouse = data.sandbox(use_catalog=False)
+    warehouse = data.sandbox()
     run_slice_load(warehouse, FrameSource(source.between(None, data.watermark())))
     run_slice_load(warehouse, source)
     return warehouse.read_star().wide().drop(*FACT_KEYS)
 
 
-def warehouse_restart(spark: SparkSession, folder: str, stop_after: str = DEALER.table) -> DataFrame:
+def warehouse_restart(
+    spark: SparkSession, folder: str, stop_after: str = DEALER.table
+) -> DataFrame:
     """The size of each table after a load that stops halfway and is then started again."""
     data = Dataset(spark, folder)
     source = data.sale_source()
@@ -63,7 +65,7 @@ def warehouse_restart(spark: SparkSession, folder: str, stop_after: str = DEALER
 
     restarted = Warehouse(spark, stopped.root, stopped.prefix)
     run_load(restarted, source)
-    return stack(
+    return union_all(
         table.read().agg(F.lit(stage).alias("table_name"), F.count("*").alias("row_count"))
         for stage, table in stage_tables(restarted).items()
     )

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-from forecourt.queries.common_sql import DERIVED, SALE, facts_of, greatest_key, merged_facts
+from forecourt.queries.common_sql import DERIVED, SALE, facts_of, merged_facts
 from forecourt.queries.deliveries_sql import RECORDS_OF_FLAWLESS_FILES
-from forecourt.queries.dimensions_sql import merged_dimension
+from forecourt.queries.dimensions_sql import loaded_dimensions
 from forecourt.queries.ingest_sql import BRONZE_WITHOUT_LEFTOVERS, INCREMENTAL_INGEST
 from forecourt.queries.star_sql import MEMBERS_AND_MEASURES, refreshed_star
-from forecourt.schemas import DIMENSIONS, Dimension
+from forecourt.schemas import DIMENSIONS
 
 
 def _first_load(source: str) -> str:
@@ -21,16 +21,10 @@ def _first_load(source: str) -> str:
 
 def _later_load(bronze: str) -> str:
     """A WITH clause that defines each table after a load on top of the stored warehouse."""
-
-    def dimension(d: Dimension) -> str:
-        stored = f"stored_{d.table}"
-        above = f"greatest({greatest_key(stored, d.key)}, {greatest_key('stored_fact', d.key)})"
-        return f"{d.table} AS ({merged_dimension(d, stored, 'silver', above)})"
-
     return f"""
     WITH bronze AS ({bronze}),
     silver AS (SELECT {SALE}, {DERIVED} FROM bronze),
-    {", ".join(map(dimension, DIMENSIONS))},
+    {loaded_dimensions("silver")},
     fact_sales AS ({merged_facts(facts_of("silver", prefix=""))})"""
 
 

@@ -1,42 +1,34 @@
 """How many branches, dealers and branch-model pairs were active, from HyperLogLog sketches.
 
-Distinct counts of months cannot be added up, but their sketches can be merged. Storing one small row
-per month therefore answers any longer period without reading the sales again.
+Distinct counts of months cannot be added up, but their sketches can be merged. Storing one small
+row per month therefore answers any longer period without reading the sales again.
 """
 
 from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import BinaryType
 
 from forecourt.functions.dates import calendar_date, month_label
 from forecourt.functions.values import all_present
-from forecourt.schemas import BIGINT, STRING, columns
 
 COUNTED = {
     "branches": ("branch_id",),
     "dealers": ("dealer_id",),
     "branch_models": ("branch_id", "model_id"),
 }
-MONTHLY_SKETCHES = columns(month=STRING, sale_rows=BIGINT, **dict.fromkeys(COUNTED, BinaryType()))
-
 # 2^14 registers: at most 16 KB per sketch, and a standard error of 0.8%.
 LOG_REGISTERS = 14
 
 
 def monthly_sketches(sales: DataFrame) -> DataFrame:
     """One row per month with validly dated sales: its exact row count and its sketches."""
-
-    def sketch(ids: tuple[str, ...]) -> Column:
-        # Hashed first, because the sketch takes a single column and would skip empty text.
-        return F.hll_sketch_agg(F.when(all_present(ids), F.xxhash64(*ids)), LOG_REGISTERS)
-
+    sketches = (_sketch(ids).alias(name) for name, ids in COUNTED.items())
     # Filtering on the count, and not on the day, keeps Spark from parsing each date id twice.
     return (
         sales.withColumn("day", calendar_date())
         .groupBy(F.trunc("day", "month").alias("month"))
-        .agg(F.count("day").alias("sale_rows"), *(sketch(ids).alias(name) for name, ids in COUNTED.items()))
+        .agg(F.count("day").alias("sale_rows"), *sketches)
         .where(F.col("sale_rows") > 0)
         .withColumn("month", month_label(F.col("month")))
     )
@@ -51,3 +43,8 @@ def active_members(sketches: DataFrame) -> DataFrame:
         .groupBy("period")
         .agg(F.sum("sale_rows").alias("sale_rows"), *estimates)
     )
+
+
+def _sketch(ids: tuple[str, ...]) -> Column:
+    # Hashed first, because the sketch takes a single column and would skip empty text.
+    return F.hll_sketch_agg(F.when(all_present(ids), F.xxhash64(*ids)), LOG_REGISTERS)

@@ -6,11 +6,10 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.sales import is_priced
-from forecourt.functions.values import total
-from forecourt.operators.frames import stack
+from forecourt.functions.values import sum_or_zero
+from forecourt.operators.frames import local_frame, union_all
 from forecourt.operators.star import Star
-from forecourt.reports.lookups import facts_by
-from forecourt.schemas import FIGURES
+from forecourt.schemas import BIGINT, FIGURES, schema_of
 
 ROLLING_DAYS = (7, 28)
 
@@ -19,19 +18,19 @@ def sales_rollup(star: Star) -> DataFrame:
     """Totals by year, quarter and category with subtotals; ``depth`` counts the grouped columns."""
     levels = ["calendar_year", "calendar_quarter", "model_category"]
     per_model = (
-        facts_by(star, [*levels, "model_id"], keep_unlabelled=True)
+        star.facts_by([*levels, "model_id"], keep_unlabelled=True)
         .groupBy(*levels, "model_id")
         .agg(F.count("*").alias("fact_rows"), *(F.sum(name).alias(name) for name in FIGURES))
     )
     # Spark's rollup of no rows has no grand total, so a row that counts for nothing is added.
-    nothing = star.facts.sparkSession.range(1, numPartitions=1).toDF("fact_rows")
+    nothing = local_frame(star.facts.sparkSession, [[0]], schema_of(fact_rows=BIGINT))
     depth = sum(1 - F.grouping(level) for level in levels).cast("int")
     return (
-        stack([per_model, nothing])
+        union_all([per_model, nothing])
         .rollup(*levels)
         .agg(
             depth.alias("depth"),
-            total("fact_rows").alias("fact_rows"),
+            sum_or_zero("fact_rows").alias("fact_rows"),
             *(F.sum(name).alias(name) for name in FIGURES),
             F.count_distinct("model_id").alias("models"),
         )
@@ -43,11 +42,11 @@ def sales_rollup(star: Star) -> DataFrame:
 def rolling_sales(star: Star) -> DataFrame:
     """Each category's sales on every day from its first to its last, with rolling revenue."""
     day = F.col("calendar_date")
-    in_order = Window.partitionBy("model_category").orderBy(F.unix_date(day))
+    in_order = Window.partitionBy("model_category").orderBy(day)
     sold = (
-        facts_by(star, ["model_category", "calendar_date"])
+        star.facts_by(["model_category", "calendar_date"])
         .groupBy("model_category", "calendar_date")
-        .agg(*(total(name).alias(name) for name in FIGURES))
+        .agg(*(sum_or_zero(name).alias(name) for name in FIGURES))
         .withColumn("quiet_until", F.coalesce(F.date_sub(F.lead(day).over(in_order), 1), day))
     )
     # Each day with sales brings along the days without sales that follow it.
@@ -65,21 +64,39 @@ def rolling_sales(star: Star) -> DataFrame:
 
 
 def price_volume_bridge(star: Star) -> DataFrame:
-    """Each category's yearly change in revenue, split into price, volume, new and dropped models."""
-    model_years = (
-        facts_by(star, ["model_category", "model_id", "calendar_year"], where=is_priced())
-        .groupBy("model_category", "model_id", "calendar_year")
-        .agg(*(F.sum(name).alias(name) for name in FIGURES))
+    """Each category's yearly change in revenue, by price, volume, new and dropped models."""
+    revenue, units = F.col("revenue"), F.col("units")
+    old_revenue, old_units = F.col("old_revenue"), F.col("old_units")
+    old_price = old_revenue / old_units
+    return (
+        _models_beside_last_year(star)
+        .groupBy("model_category", "calendar_year")
+        .agg(
+            (F.sum(revenue) - F.sum(old_revenue)).alias("revenue_change"),
+            sum_or_zero((revenue / units - old_price) * units).alias("price_effect"),
+            sum_or_zero((units - old_units) * old_price).alias("volume_effect"),
+            sum_or_zero(F.when(old_revenue.isNull(), revenue)).alias("new_model_revenue"),
+            sum_or_zero(F.when(revenue.isNull(), old_revenue)).alias("dropped_model_revenue"),
+        )
+        .where(F.isnotnull("revenue_change"))
     )
 
+
+def _models_beside_last_year(star: Star) -> DataFrame:
+    """Each model's figures in a year and the ``old_`` ones of the year before; null if unsold."""
+
     def figure(name: str, years_ago: int) -> Column:
         return F.max(F.when(F.col("years_ago") == years_ago, F.col(name)))
 
-    # A model's year takes part in two comparisons: as this year in one and as last year in the next.
-    pairs = (
-        model_years.withColumn("years_ago", F.explode(F.lit([0, 1])))
+    model_year = ["model_category", "model_id", "calendar_year"]
+    # A model's year takes part in two comparisons: as this year in one, as last year in the next.
+    return (
+        star.facts_by(model_year, where=is_priced())
+        .groupBy(*model_year)
+        .agg(*(F.sum(name).alias(name) for name in FIGURES))
+        .withColumn("years_ago", F.explode(F.lit([0, 1])))
         .withColumn("calendar_year", F.col("calendar_year") + F.col("years_ago"))
-        .groupBy("model_category", "calendar_year", "model_id")
+        .groupBy(*model_year)
         .agg(
             figure("revenue", 0).alias("revenue"),
             figure("units_sold", 0).alias("units"),
@@ -87,16 +104,3 @@ def price_volume_bridge(star: Star) -> DataFrame:
             figure("units_sold", 1).alias("old_units"),
         )
     )
-    revenue, units, old_revenue, old_units = map(F.col, pairs.columns[-4:])
-    old_price = old_revenue / old_units
-    return (
-        pairs.groupBy("model_category", "calendar_year")
-        .agg(
-            (F.sum(revenue) - F.sum(old_revenue)).alias("revenue_change"),
-            total((revenue / units - old_price) * units).alias("price_effect"),
-            total((units - old_units) * old_price).alias("volume_effect"),
-            total(F.when(old_revenue.isNull(), revenue)).alias("new_model_revenue"),
-            total(F.when(revenue.isNull(), old_revenue)).alias("dropped_model_revenue"),
-        )
-        .where(F.col("revenue_change").isNotNull())
-    )

@@ -1,6 +1,7 @@
 """Reports on dealers and branches. Several keys of one id always count as one member.
 
-Facts are summed before any window runs, so a window holds a dealer's months or models, not its sales.
+Facts are summed before any window runs, so a window holds a dealer's months or models and never
+its sales.
 """
 
 from __future__ import annotations
@@ -9,43 +10,43 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import year_and_month
-from forecourt.functions.values import total
+from forecourt.functions.values import sum_or_zero
 from forecourt.operators.facts import with_members
-from forecourt.operators.ordering import running_sum, with_earlier
-from forecourt.operators.skew import lookup, measured
+from forecourt.operators.joins import lookup
+from forecourt.operators.running import running_sum, with_earlier_totals
+from forecourt.operators.sizes import materialize_if_large
 from forecourt.operators.star import Star
-from forecourt.reports.lookups import facts_by
 from forecourt.schemas import BRANCH, FIGURES
 from forecourt.sources.scratch import materialize
 
-# A branch is in the first class whose percentage of revenue the branches before it have not reached.
+# A branch is in the first class whose percentage of revenue the better branches have not reached.
 ABC_PERCENTAGES = {"A": 80, "B": 95, "C": 100}
 
 
 def monthly_growth(star: Star) -> DataFrame:
-    """Each dealer's revenue per month, for the year to date, and against one and twelve months ago."""
-    months = (
-        facts_by(star, ["dealer_id", "month_number"])
-        .groupBy("dealer_id", "month_number")
-        .agg(total("revenue").alias("revenue"))
-        .select("*", *year_and_month("month_number"))
-    )
+    """Each dealer's revenue per month, for the year to date, and against 1 and 12 months ago."""
     in_order = Window.partitionBy("dealer_id").orderBy("month_number")
+    year_so_far = Window.partitionBy("dealer_id", "calendar_year").orderBy("month_number")
 
     def growth(months_back: int) -> Column:
         base = F.max("revenue").over(in_order.rangeBetween(-months_back, -months_back))
         return F.when(base > 0, (F.col("revenue") - base) / base)
 
-    compared = months.withColumns({"growth_month": growth(1), "growth_year": growth(12)})
-    year_so_far = Window.partitionBy("dealer_id", "calendar_year").orderBy("month_number")
-    return compared.select(
-        "dealer_id",
-        "calendar_year",
-        "calendar_month",
-        "revenue",
-        F.sum("revenue").over(year_so_far).alias("revenue_ytd"),
-        "growth_month",
-        "growth_year",
+    return (
+        star.facts_by(["dealer_id", "month_number"])
+        .groupBy("dealer_id", "month_number")
+        .agg(sum_or_zero("revenue").alias("revenue"))
+        .select("*", *year_and_month("month_number"))
+        .withColumns({"growth_month": growth(1), "growth_year": growth(12)})
+        .select(
+            "dealer_id",
+            "calendar_year",
+            "calendar_month",
+            "revenue",
+            F.sum("revenue").over(year_so_far).alias("revenue_ytd"),
+            "growth_month",
+            "growth_year",
+        )
     )
 
 
@@ -54,9 +55,9 @@ def top_models(star: Star, count: int = 3) -> DataFrame:
     dealer = Window.partitionBy("dealer_id")
     dealer_revenue = F.sum("revenue").over(dealer)
     return (
-        facts_by(star, ["dealer_id", "model_id"])
+        star.facts_by(["dealer_id", "model_id"])
         .groupBy("dealer_id", "model_id")
-        .agg(*(total(name).alias(name) for name in FIGURES))
+        .agg(*(sum_or_zero(name).alias(name) for name in FIGURES))
         .select(
             "dealer_id",
             F.row_number().over(dealer.orderBy(F.desc("revenue"), "model_id")).alias("model_rank"),
@@ -76,7 +77,7 @@ def market_shares(star: Star) -> DataFrame:
     """
     market = ["calendar_year", "model_category"]
     dealers = materialize(
-        facts_by(star, [*market, "dealer_id"], where=F.col("units_sold") > 0)
+        star.facts_by([*market, "dealer_id"], where=F.col("units_sold") > 0)
         .groupBy(*market, "dealer_id")
         .agg(F.sum("units_sold").alias("units_sold"))
     )
@@ -93,34 +94,36 @@ def market_shares(star: Star) -> DataFrame:
             (ahead + 1).alias("dealer_rank"),
         )
     )
-    return lookup(dealers, measured(standings), [*market, "units_sold"], "inner")
+    return lookup(dealers, materialize_if_large(standings), [*market, "units_sold"], "inner")
 
 
 def branch_pareto(star: Star) -> DataFrame:
     """All branches with positive revenue, ranked and classed A, B or C by cumulative share."""
-    per_key = star.facts.groupBy(BRANCH.key).agg(F.sum("revenue").alias("revenue"))
-    ids = star.dimensions[BRANCH].select(BRANCH.key, BRANCH.id).dropna()
-    branches = (
-        with_members(measured(per_key), {BRANCH: ids}, "inner")
-        .groupBy("branch_id")
-        .agg(F.sum("revenue").alias("revenue"))
-        .where(F.col("revenue") > 0)
-    )
     # Decimals keep the class boundaries exact and the grand total from overflowing.
-    exact = F.col("revenue").cast("decimal(24, 0)")
-    ranked, totals = with_earlier(
-        branches,
+    revenue = F.col("revenue").cast("decimal(24, 0)")
+    ranked, grand_totals = with_earlier_totals(
+        _branch_revenues(star).where(F.col("revenue") > 0),
         [F.desc("revenue"), "branch_id"],
         branches_ahead=running_sum(F.lit(1)),
-        revenue_ahead=running_sum(exact),
+        revenue_ahead=running_sum(revenue),
     )
-    grand_total = F.lit(totals["revenue_ahead"])
-    ahead = F.col("revenue_ahead")
-    classes = (F.when(ahead * 100 < grand_total * p, name) for name, p in ABC_PERCENTAGES.items())
+    ahead, everything = F.col("revenue_ahead"), F.lit(grand_totals["revenue_ahead"])
+    classes = (F.when(ahead * 100 < everything * p, name) for name, p in ABC_PERCENTAGES.items())
     return ranked.select(
         "branch_id",
         "revenue",
         (F.col("branches_ahead") + 1).alias("branch_rank"),
-        F.try_divide((ahead + exact).cast("double"), grand_total).alias("cumulative_share"),
+        F.try_divide((ahead + revenue).cast("double"), everything).alias("cumulative_share"),
         F.coalesce(*classes).alias("abc_class"),
     )
+
+
+def _branch_revenues(star: Star) -> DataFrame:
+    """The revenue of each branch id. Facts are summed by key first, so they are never joined."""
+    per_key = star.facts.groupBy(BRANCH.key).agg(F.sum("revenue").alias("revenue"))
+    ids = star.dimensions[BRANCH].where(F.isnotnull(BRANCH.id)).select(BRANCH.key, BRANCH.id)
+    return (
+        with_members(materialize_if_large(per_key), {BRANCH: ids}, "inner")
+        .groupBy(BRANCH.id)
+        .agg(F.sum("revenue").alias("revenue"))
+    )

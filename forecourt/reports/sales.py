@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.sales import is_priced
-from forecourt.operators.ordering import exact_medians
-from forecourt.operators.skew import lookup
+from forecourt.operators.joins import lookup
+from forecourt.operators.medians import exact_medians
 from forecourt.schemas import ID_COLUMNS, MEASURES
 
 PRICE_QUANTILES = {"p10": 0.1, "p50": 0.5, "p90": 0.9}

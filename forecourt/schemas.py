@@ -6,6 +6,7 @@ from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 from pyspark.sql.types import (
+    BinaryType,
     BooleanType,
     DataType,
     DateType,
@@ -19,6 +20,7 @@ from pyspark.sql.types import (
 )
 
 BIGINT = LongType()
+BINARY = BinaryType()
 BOOLEAN = BooleanType()
 DATE = DateType()
 DOUBLE = DoubleType()
@@ -26,27 +28,58 @@ INT = IntegerType()
 STRING = StringType()
 TIMESTAMP = TimestampNTZType()
 
+# How each sale column is spelled in the header of a delivered file, in the standard order.
+HEADER_NAMES = {
+    "branch_id": "Branch_ID",
+    "dealer_id": "Dealer_ID",
+    "model_id": "Model_ID",
+    "revenue": "Revenue",
+    "units_sold": "Units_Sold",
+    "date_id": "Date_ID",
+    "sale_day": "Day",
+    "sale_month": "Month",
+    "sale_year": "Year",
+    "branch_name": "BranchName",
+    "dealer_name": "DealerName",
+}
+_OTHER_SPELLINGS = {**HEADER_NAMES, "revenue_per_unit": "RevenuePerUnit"}
+
 
-def columns(*bases: StructType, **types: DataType) -> StructType:
+def schema_of(*bases: StructType, **types: DataType) -> StructType:
     """A schema with the columns of ``bases``, followed by the named ones."""
     inherited = [field for base in bases for field in base.fields]
     return StructType(inherited + [StructField(name, kind) for name, kind in types.items()])
 
 
+def find_columns(rows: DataFrame, schema: StructType) -> dict[str, str]:
+    """The name under which ``rows`` holds each column of ``schema`` that it has.
+
+    Case does not matter, and a column may be spelled as in the header of a delivered file.
+    """
+    present = {name.lower(): name for name in rows.columns}
+    found = {
+        name: present.get(name) or present.get(_OTHER_SPELLINGS.get(name, name).lower())
+        for name in schema.names
+    }
+    return {name: spelling for name, spelling in found.items() if spelling}
+
+
 def conform(rows: DataFrame, schema: StructType) -> DataFrame:
-    """Map ``rows`` onto ``schema`` by column name.
+    """Map ``rows`` onto ``schema`` by column name; see ``find_columns``.
 
     Other columns are dropped and numbers are converted to the declared width. A missing column or
     one of an incompatible type is an error, so that a changed source never loads as nulls.
     """
-    present = {name.lower() for name in rows.columns}
-    missing = [name for name in schema.names if name.lower() not in present]
+    found = find_columns(rows, schema)
+    missing = [name for name in schema.names if name not in found]
     if missing:
         raise ValueError(f"missing columns: {', '.join(missing)}")
-    return rows.to(schema)
+    return rows.select(*found.values()).toDF(*found).to(schema)
+
 
+# Source and bronze
 
-SALE = columns(
+SALE = schema_of(
     branch_id=STRING,
     dealer_id=STRING,
     model_id=STRING,
@@ -61,39 +94,33 @@ SALE = columns(
 )
 SALE_COLUMNS = tuple(SALE.names)
 ID_COLUMNS = ("branch_id", "dealer_id", "model_id", "date_id")
+FIGURES = ("revenue", "units_sold")
 
-# How each sale column is spelled in the header of a delivered file, in the standard order.
-HEADER_NAMES = {
-    "branch_id": "Branch_ID",
-    "dealer_id": "Dealer_ID",
-    "model_id": "Model_ID",
-    "revenue": "Revenue",
-    "units_sold": "Units_Sold",
-    "date_id": "Date_ID",
-    "sale_day": "Day",
-    "sale_month": "Month",
-    "sale_year": "Year",
-    "branch_name": "BranchName",
-    "dealer_name": "DealerName",
-}
-
-DELIVERED_LINE = columns(file_name=STRING, line_no=BIGINT, line_text=STRING)
-DELIVERED_SALE = columns(columns(file_name=STRING, line_no=BIGINT), SALE)
-REJECTED_LINE = columns(DELIVERED_LINE, reject_reason=STRING)
-FAILED_FILE = columns(
+DELIVERED_LINE = schema_of(file_name=STRING, line_no=BIGINT, line_text=STRING)
+REJECTED_LINE = schema_of(DELIVERED_LINE, reject_reason=STRING)
+FAILED_FILE = schema_of(
     file_name=STRING, bad_lines=BIGINT, first_bad_line_no=BIGINT, first_reject_reason=STRING
 )
 
-WATERMARK = columns(last_load=STRING)
-BRONZE = columns(SALE, loaded_at=TIMESTAMP)
-SILVER = columns(SALE, model_category=STRING, revenue_per_unit=DOUBLE)
-CLEAN_SILVER = columns(SILVER, copies=BIGINT)
-REJECTED_SALE = columns(CLEAN_SILVER, reject_reason=STRING)
+WATERMARK = schema_of(last_load=STRING)
+BRONZE = schema_of(SALE, loaded_at=TIMESTAMP)
+
+# Silver
+
+SILVER = schema_of(SALE, model_category=STRING, revenue_per_unit=DOUBLE)
+STREAMED_SILVER = schema_of(SILVER, loaded_at=TIMESTAMP)
+CLEAN_SILVER = schema_of(SILVER, copies=BIGINT)
+REJECTED_SALE = schema_of(CLEAN_SILVER, reject_reason=STRING)
+
+# Gold
 
 
 @dataclass(frozen=True)
 class Dimension:
-    """One dimension of the star: a surrogate key, a natural id and at most one attribute."""
+    """One dimension of the star: a surrogate key, a natural id and at most one attribute.
+
+    The attribute of a renamable dimension changes over time; any other follows from the id.
+    """
 
     name: str
     attribute: str | None = None
@@ -115,16 +142,25 @@ class Dimension:
     def member_columns(self) -> tuple[str, ...]:
         return (self.id, self.attribute) if self.attribute else (self.id,)
 
+    @property
+    def member_schema(self) -> StructType:
+        return schema_of(**dict.fromkeys(self.member_columns, STRING))
+
     @property
     def schema(self) -> StructType:
-        return columns(**{self.key: BIGINT}, **dict.fromkeys(self.member_columns, STRING))
+        return schema_of(schema_of(**{self.key: BIGINT}), self.member_schema)
+
+    @property
+    def streamed_schema(self) -> StructType:
+        """The layout of this dimension when it remembers how recent each name is."""
+        return schema_of(self.schema, last_date_id=STRING)
 
     @property
     def history_schema(self) -> StructType:
         """The layout of this dimension when it keeps one row per name and stretch of time."""
-        return columns(
-            version_key=BIGINT,
-            **dict.fromkeys(self.member_columns, STRING),
+        return schema_of(
+            schema_of(version_key=BIGINT),
+            self.member_schema,
             version_no=INT,
             valid_from=STRING,
             valid_to=STRING,
@@ -141,17 +177,27 @@ RENAMABLE_DIMENSIONS = (BRANCH, DEALER)
 # Not part of the star: the branch, described by the dealer who runs it.
 BRANCH_OWNERSHIP = Dimension("branch", "dealer_id", is_renamable=True)
 
+MEMBER_COLUMNS = tuple(name for dimension in DIMENSIONS for name in dimension.member_columns)
 FACT_KEYS = (BRANCH.key, DEALER.key, SALE_DATE.key, MODEL.key)
-FIGURES = ("revenue", "units_sold")
 MEASURES = (*FIGURES, "revenue_per_unit")
 
-_FACT_KEYS = columns(**dict.fromkeys(FACT_KEYS, BIGINT))
-_MEASURES = columns(revenue=BIGINT, units_sold=BIGINT, revenue_per_unit=DOUBLE)
-MEMBER_COLUMNS = tuple(name for dimension in DIMENSIONS for name in dimension.member_columns)
-
-FACT = columns(_FACT_KEYS, _MEASURES)
-WIDE = columns(_FACT_KEYS, columns(**dict.fromkeys(MEMBER_COLUMNS, STRING)), _MEASURES)
-CALENDAR = columns(
+_FACT_KEYS = schema_of(**dict.fromkeys(FACT_KEYS, BIGINT))
+_FIGURES = schema_of(**dict.fromkeys(FIGURES, BIGINT))
+_MEASURES = schema_of(_FIGURES, revenue_per_unit=DOUBLE)
+_CATEGORY_TOTALS = schema_of(schema_of(model_category=STRING, sale_rows=BIGINT), _FIGURES)
+
+FACT = schema_of(_FACT_KEYS, _MEASURES)
+STREAMED_FACT = schema_of(FACT, loaded_at=TIMESTAMP)
+HISTORY_FACT = schema_of(
+    schema_of(branch_version_key=BIGINT, dealer_version_key=BIGINT),
+    schema_of(model_id=STRING, date_id=STRING),
+    _MEASURES,
+)
+PARKED_SALE = schema_of(
+    schema_of(**dict.fromkeys(ID_COLUMNS, STRING)), _FIGURES, loaded_at=TIMESTAMP
+)
+WIDE = schema_of(_FACT_KEYS, *(dimension.member_schema for dimension in DIMENSIONS), _MEASURES)
+CALENDAR = schema_of(
     SALE_DATE.schema,
     calendar_date=DATE,
     calendar_year=INT,
@@ -160,3 +206,8 @@ CALENDAR = columns(
     day_of_month=INT,
     iso_weekday=INT,
 )
+WEEKLY_SALES = schema_of(schema_of(week_start=DATE), _CATEGORY_TOTALS)
+MONTHLY_SALES = schema_of(schema_of(period=STRING), _CATEGORY_TOTALS)
+ACTIVITY_SKETCHES = schema_of(
+    month=STRING, sale_rows=BIGINT, branches=BINARY, dealers=BINARY, branch_models=BINARY
+)

@@ -1,4 +1,4 @@
-"""The Spark session that the jobs are tuned for, and running independent jobs side by side."""
+"""The Spark session that the jobs are tuned for, and running independent jobs at once."""
 
 from __future__ import annotations
 
@@ -13,11 +13,13 @@ from pyspark.sql import SparkSession
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
-# No result depends on these settings; they only make the jobs faster.
+# No result depends on these settings, so the jobs also run in any other session.
 SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Lets a task write accepted and rejected rows to two folders without sorting them first.
+    "spark.sql.maxConcurrentOutputFileWriters": "3",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
@@ -37,16 +39,16 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
-def side_by_side(
+def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
-) -> list[Result]:
+) -> dict[Item, Result]:
     """Run ``job`` for all items at once, so that the tail of one job does not idle the cluster.
 
     Every job runs to its end; the first failure is raised after that.
     """
     with ThreadPoolExecutor() as pool:
-        futures = [
-            pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
+        futures = {
+            item: pool.submit(copy_context().run, inheritable_thread_target(spark)(job), item)
             for item in items
-        ]
-    return [future.result() for future in futures]
+        }
+    return {item: future.result() for item, future in futures.items()}

@@ -1,7 +1,10 @@
-"""Namespaces and external tables in Spark's catalog, and SQL access to Parquet folders."""
+"""Namespaces and names in Spark's catalog, and SQL access to Parquet folders."""
 
 from __future__ import annotations
 
+from collections import defaultdict
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
@@ -13,14 +16,28 @@ def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION {_text(location)}")
 
 
-def point_table(spark: SparkSession, name: str, schema: StructType, location: str) -> None:
-    """Make ``namespace.table`` an external Parquet table that reads ``location``."""
-    table = ".".join(map(_identifier, name.split(".")))
-    folder = _text(escape_glob(location))
-    if spark.catalog.tableExists(table):
-        spark.sql(f"ALTER TABLE {table} SET LOCATION {folder}")
+def register(spark: SparkSession, name: str, schema: StructType, paths: Sequence[str]) -> None:
+    """Make ``namespace.table`` read ``paths``, which hold at least one Parquet file.
+
+    A single path becomes an external table. Such a table cannot have several locations, so several
+    paths become a view, which spares copying them into one folder. The name then stays a view,
+    because a view is redefined in one step, whereas changing its kind takes two.
+    """
+    target = ".".join(map(_identifier, name.split(".")))
+    kind = spark.catalog.getTable(target).tableType if spark.catalog.tableExists(target) else None
+    if kind not in (None, "EXTERNAL", "VIEW"):
+        raise ValueError(f"{name} is already the name of a table that owns its data")
+
+    if len(paths) > 1 or kind == "VIEW":
+        if kind == "EXTERNAL":
+            spark.sql(f"DROP TABLE {target}")
+        spark.sql(f"CREATE OR REPLACE VIEW {target} AS {_select_paths(schema, paths)}")
+        return
+    location = _text(escape_glob(paths[0]))
+    if kind == "EXTERNAL":
+        spark.sql(f"ALTER TABLE {target} SET LOCATION {location}")
     else:
-        spark.sql(f"CREATE TABLE {table} ({schema.toDDL()}) USING parquet LOCATION {folder}")
+        spark.sql(f"CREATE TABLE {target} ({schema.toDDL()}) USING parquet LOCATION {location}")
 
 
 def select_by_path(spark: SparkSession, folder: str) -> DataFrame:
@@ -28,6 +45,20 @@ def select_by_path(spark: SparkSession, folder: str) -> DataFrame:
     return spark.sql(f"SELECT * FROM parquet.{_identifier(escape_glob(folder))}")
 
 
+def _select_paths(schema: StructType, paths: Sequence[str]) -> str:
+    """SQL for the rows in ``paths``, with one scan for all those that share a parent folder."""
+    siblings = defaultdict(list)
+    for path in paths:
+        parent, _, entry = escape_glob(path).rpartition("/")
+        siblings[parent].append(entry)
+    columns = ", ".join(map(_identifier, schema.names))
+    patterns = (parent + "/{" + ",".join(entries) + "}" for parent, entries in siblings.items())
+    return " UNION ALL ".join(
+        f"SELECT {columns} FROM parquet.{_identifier(pattern)} WITH (recursiveFileLookup = true)"
+        for pattern in patterns
+    )
+
+
 def _identifier(name: str) -> str:
     return "`" + name.replace("`", "``") + "`"
 

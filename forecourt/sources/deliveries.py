@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.operators.skew import lookup, measured
+from forecourt.operators.joins import lookup
+from forecourt.operators.sizes import materialize_if_large
 from forecourt.schemas import HEADER_NAMES, SALE, STRING
 from forecourt.sources.files import Files, escape_glob
 from forecourt.sources.scratch import materialize
@@ -18,11 +19,12 @@ def read_lines(spark: SparkSession, folder: str, file_name: str = "*") -> DataFr
 
 
 def locate_lines(text: DataFrame, folder: str) -> DataFrame:
-    """Note which file below ``folder``, and which block of it, each line of a text source is from."""
-    prefix = Files(text.sparkSession, folder).qualify(folder).rstrip("/")
+    """Tell, for each line of a text source, its file below ``folder`` and its block in that."""
+    prefix = Files(text.sparkSession, folder).qualify(folder).rstrip("/") + "/"
+    # In a file URI a plus sign stands for itself, but url_decode would turn it into a space.
     path = F.url_decode(F.replace(F.col("_metadata.file_path"), F.lit("+"), F.lit("%2B")))
     return text.select(
-        F.substr(path, F.lit(len(prefix) + 2)).alias("file_name"),
+        F.substr(path, F.lit(len(prefix) + 1)).alias("file_name"),
         F.col("_metadata.file_block_start").alias("block"),
         F.col("value").alias("line_text"),
     )
@@ -32,31 +34,27 @@ def number_lines(located: DataFrame) -> DataFrame:
     """Number the lines of ``locate_lines`` from 1 within each file.
 
     Large files are read in blocks by several tasks. Each block is numbered on its own and then
-    shifted by the length of the blocks before it, so no line is sorted.
+    shifted by the length of the blocks before it, so no line is sorted. The numbered blocks are
+    written down first, because a second scan might cut the files differently.
     """
     lines = materialize(located.withColumn("row", F.monotonically_increasing_id()))
     block = ["file_name", "block"]
     sizes = lines.groupBy(*block).agg(F.count("*").alias("lines"), F.max("row").alias("last_row"))
     last_line_no = F.sum("lines").over(Window.partitionBy("file_name").orderBy("block"))
     shifts = sizes.select(*block, (last_line_no - F.col("last_row")).alias("shift"))
-    line_no = (F.col("row") + F.col("shift")).alias("line_no")
-    return lookup(lines, measured(shifts), block, "inner").select("file_name", line_no, "line_text")
+    return lookup(lines, materialize_if_large(shifts), block, "inner").select(
+        "file_name", (F.col("row") + F.col("shift")).alias("line_no"), "line_text"
+    )
 
 
 def write_delivery(sales: DataFrame, folder: str) -> None:
     """Write sales as delimited files in a new ``folder``.
 
-    Empty text and null both become an empty field. The format has no place for a line break in a value,
-    so one fails the job.
+    Empty text and null both become an empty field. The format has no place for a line break in a
+    value, so one fails the job.
     """
-
-    def field(column: str) -> Column:
-        if SALE[column].dataType != STRING:
-            return F.col(column)
-        error = F.raise_error(f"a value of {column} holds a line break")
-        return F.when(F.col(column).rlike(r"[\r\n]"), error).otherwise(F.col(column))
-
-    sales.select(*(field(column).alias(header) for column, header in HEADER_NAMES.items())).write.csv(
+    fields = (_on_one_line(column).alias(header) for column, header in HEADER_NAMES.items())
+    sales.select(*fields).write.csv(
         folder,
         header=True,
         sep=",",
@@ -65,3 +63,11 @@ def write_delivery(sales: DataFrame, folder: str) -> None:
         ignoreLeadingWhiteSpace=False,
         ignoreTrailingWhiteSpace=False,
     )
+
+
+def _on_one_line(column: str) -> Column:
+    value = F.col(column)
+    if SALE[column].dataType != STRING:
+        return value
+    error = F.raise_error(f"a value of {column} holds a line break")
+    return F.when(value.rlike(r"[\r\n]"), error).otherwise(value)

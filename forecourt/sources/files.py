@@ -10,7 +10,7 @@ from pyspark.sql import SparkSession
 
 
 class Files:
-    """The Hadoop file system that holds ``location``."""
+    """The Hadoop file system that holds ``location``, with the session's credentials."""
 
     def __init__(self, spark: SparkSession, location: str):
         self._path = getattr(spark._jvm, "org.apache.hadoop.fs.Path")
@@ -24,10 +24,13 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def children(self, folder: str) -> list[str]:
+        """The entries of ``folder``, without the hidden ones that Spark's readers skip too."""
+        return [entry.getPath().toString() for entry in self._matches(folder, "[!_.]*")]
+
     def count(self, folder: str, pattern: str) -> int:
         """How many entries of ``folder`` match the glob ``pattern``."""
-        matches = self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}"))
-        return 0 if matches is None else len(matches)
+        return len(self._matches(folder, pattern))
 
     def read_text(self, path: str) -> str:
         stream = self._system.open(self._path(path))
@@ -46,25 +49,31 @@ class Files:
             stream.close()
         self.move(draft, path)
 
-    def make_folder(self, path: str) -> None:
-        self._system.mkdirs(self._path(path))
-
     def move(self, source: str, target: str) -> None:
         """Rename ``source``, refusing to replace anything."""
         if self.exists(target):
             raise FileExistsError(target)
+        self._system.mkdirs(self._path(target).getParent())
         if not self._system.rename(self._path(source), self._path(target)):
             raise OSError(f"cannot move {source} to {target}")
 
     def remove(self, path: str) -> None:
         self._system.delete(self._path(path), True)
 
+    def _matches(self, folder: str, pattern: str):
+        return self._system.globStatus(self._path(f"{escape_glob(folder)}/{pattern}")) or []
+
 
 def escape_glob(path: str) -> str:
     """Protect the characters of ``path`` that Spark's readers would take for a pattern."""
-    return re.sub(r"[\\*?\[\]{}]", r"\\\g<0>", path)
+    return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
 def path_of(uri: str) -> str:
     """A file URI as Spark reports it, spelled the way ``Files.qualify`` spells paths."""
     return unquote(uri).replace(":///", ":/", 1)
+
+
+def parents(path: str) -> list[str]:
+    """All folders above ``path``."""
+    return [path[:end] for end, char in enumerate(path) if char == "/"]

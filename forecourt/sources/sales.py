@@ -12,21 +12,26 @@ from forecourt.schemas import SALE, conform
 
 
 class SaleSource(Protocol):
-    def greatest_date_id(self) -> str | None:
-        """The greatest date id in the source, or None if it has no dated row."""
+    """Sales that can be read by ranges of date ids. A bound of None is below every text."""
+
+    def greatest_date_id(self, after: str | None = None) -> str | None:
+        """The greatest date id above ``after``, or None if there is none."""
 
     def between(self, after: str | None, through: str | None) -> DataFrame:
         """The sales with a date id above ``after`` and up to ``through``."""
 
 
 class FrameSource:
-    """Any DataFrame with the sale columns, as a ``SaleSource``."""
+    """Any DataFrame with the sale columns, as a ``SaleSource``.
+
+    Both methods filter on the date id, so a Parquet source skips the row groups of older sales.
+    """
 
     def __init__(self, rows: DataFrame):
         self.rows = conform(rows, SALE)
 
-    def greatest_date_id(self) -> str | None:
-        return self.rows.agg(F.max("date_id")).first()[0]
+    def greatest_date_id(self, after: str | None = None) -> str | None:
+        return self.rows.where(is_above(after)).agg(F.max("date_id")).first()[0]
 
     def between(self, after: str | None, through: str | None) -> DataFrame:
         return self.rows.where(is_above(after) & is_up_to(through))

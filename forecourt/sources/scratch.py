@@ -8,7 +8,7 @@ from __future__ import annotations
 
 import tempfile
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
 
@@ -16,13 +16,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.files import Files, escape_glob
 
-_written_in_scope: ContextVar[list[tuple[SparkSession, str]] | None] = ContextVar(
-    "written_in_scope", default=None
-)
+_cleanup: ContextVar[ExitStack | None] = ContextVar("cleanup", default=None)
 
 
 def shared_folder(spark: SparkSession) -> str:
-    """The folder that every executor can reach, as named in ``spark.checkpoint.dir``."""
+    """The folder that every executor can reach, as named in ``spark.checkpoint.dir``.
+
+    Only a session on a single machine may leave that unset; it gets a temporary folder.
+    """
     context = spark.sparkContext
     named = spark.conf.get("spark.checkpoint.dir", None) or context.getCheckpointDir()
     if named:
@@ -41,25 +42,23 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
 def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and return them as read back from shared storage."""
     spark = rows.sparkSession
-    path = fresh_folder(spark, "work")
-    if (written := _written_in_scope.get()) is not None:
-        written.append((spark, path))
-    rows.write.parquet(path)
-    return spark.read.schema(rows.schema).parquet(escape_glob(path))
+    folder = fresh_folder(spark, "work")
+    if cleanup := _cleanup.get():
+        cleanup.callback(Files(spark, folder).remove, folder)
+    rows.write.parquet(folder)
+    return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, on leaving, what ``materialize`` wrote inside. Also usable as a decorator.
+    """Remove, on leaving, the folders that ``materialize`` made inside. Also a decorator.
 
     Meant for jobs that publish their result: a DataFrame that still reads working data must not
     leave the scope.
     """
-    written: list[tuple[SparkSession, str]] = []
-    token = _written_in_scope.set(written)
-    try:
-        yield
-    finally:
-        _written_in_scope.reset(token)
-        for spark, path in written:
-            Files(spark, path).remove(path)
+    with ExitStack() as cleanup:
+        token = _cleanup.set(cleanup)
+        try:
+            yield
+        finally:
+            _cleanup.reset(token)

@@ -5,40 +5,27 @@ write goes to a new folder under ``data/``, and a small numbered record under ``
 names the paths that make up the table. Until that record exists, readers see the previous version.
 Written files are never changed or removed, which keeps every version readable.
 
-A table expects one writer at a time.
+A table expects one writer at a time. A write that another one overtakes fails and changes nothing.
 """
 
 from __future__ import annotations
 
 import copy
-import json
-from collections.abc import Callable, Iterator, Sequence
-from dataclasses import asdict, dataclass
+import logging
+from collections.abc import Callable, Iterable, Sequence
+from datetime import datetime, timezone
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from forecourt.schemas import columns
+from forecourt.schemas import schema_of
 from forecourt.sources import catalog
-from forecourt.sources.files import Files, escape_glob, path_of
+from forecourt.sources.files import Files, escape_glob, parents, path_of
+from forecourt.sources.versions import Version, Versions
 
-
-@dataclass(frozen=True)
-class Version:
-    """One published state of a table.
-
-    ``steps`` holds, for each job that numbers its writes, the last number this version includes.
-    """
-
-    number: int
-    operation: str
-    paths: list[str]
-    steps: dict[str, int]
-
-
-_UNPUBLISHED = Version(number=-1, operation="none", paths=[], steps={})
+log = logging.getLogger(__name__)
 
 
 class Table:
@@ -50,24 +37,22 @@ class Table:
         self.name = name
         self._files = Files(spark, path)
         self.path = self._files.qualify(path)
+        self._versions = Versions(self._files, f"{self.path}/_versions")
         self._step: dict[str, int] = {}
-        self._folders: dict[str, Column] = {}
+        self._partitions: dict[str, Column] = {}
         self._order: Sequence[str] = ()
 
+    # Versions
+
     def exists(self) -> bool:
-        return self._version_count() > 0
+        return self._versions.count() > 0
 
     def version(self, number: int | None = None) -> Version:
         """The version with this number, by default the current one."""
-        count = self._version_count()
-        if number is None:
-            return self._load(count - 1) if count else _UNPUBLISHED
-        if not 0 <= number < count:
-            raise LookupError(f"{self.path} has no version {number}")
-        return self._load(number)
+        return self._versions.get(self._versions.count() - 1 if number is None else number)
 
     def history(self) -> list[Version]:
-        return [self._load(number) for number in range(self._version_count())]
+        return [self._versions.get(number) for number in range(self._versions.count())]
 
     def location(self) -> str:
         """The one Parquet folder that holds the table after it was written as a whole."""
@@ -76,157 +61,193 @@ class Table:
             raise LookupError(f"{self.path} is spread over {len(paths)} paths")
         return paths[0]
 
-    def read(self, version: int | None = None, **notes: DataType) -> DataFrame:
+    def obsolete_folders(self, keep: int = 1) -> list[str]:
+        """The table's folders that none of its last ``keep`` versions reads.
+
+        Their space can be reclaimed, but only while no job is writing the table.
+        """
+        if keep < 1:
+            raise ValueError("the current version must be kept")
+        read = {path for version in self.history()[-keep:] for path in version.paths}
+        needed = read.union(*map(parents, read))
+        return [path for path in self._files.children(f"{self.path}/data") if path not in needed]
+
+    # Reading
+
+    def read(self, version: int | None = None, **audit_columns: DataType) -> DataFrame:
         """The rows of a version; none if the table does not exist yet.
 
-        Jobs may store notes on each row beyond the table's schema, such as what a merge did with
-        it. Name them with their types to read them too; they are null where they were not written.
+        Jobs may store columns beyond the table's schema, such as what a merge did with each row.
+        Name them with their types to read them too; they are null where they were not written.
         """
-        return self.read_paths(self.version(version).paths, **notes)
+        return self.read_paths(self.version(version).paths, **audit_columns)
 
-    def read_paths(self, paths: Sequence[str], **notes: DataType) -> DataFrame:
+    def read_paths(self, paths: Iterable[str], **audit_columns: DataType) -> DataFrame:
         """The rows in some of the table's files or folders."""
-        schema = columns(self.schema, **notes)
-        if not paths:
+        schema = schema_of(self.schema, **audit_columns)
+        patterns = sorted(map(escape_glob, paths))
+        if not patterns:
             return self.spark.range(0).select().to(schema)
-        reader = self.spark.read.schema(schema).option("recursiveFileLookup", True)
-        return reader.parquet(*map(escape_glob, paths))
+        return self.spark.read.schema(schema).parquet(*patterns, recursiveFileLookup=True)
 
     def read_by_name(self) -> DataFrame:
         """The current rows, as any SQL user finds them if the table has a catalog entry."""
         return self.spark.table(self.name) if self.name and self.exists() else self.read()
 
+    def read_difference(self, before: int, after: int) -> tuple[DataFrame, DataFrame]:
+        """The rows of the files that only ``before`` has, and of those that only ``after`` has."""
+        old, new = (set(self.version(number).paths) for number in (before, after))
+        old_files, new_files = self._files_in(old - new), self._files_in(new - old)
+        return self.read_paths(old_files - new_files), self.read_paths(new_files - old_files)
+
     def files_holding(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
         """The data files from which ``select`` keeps at least one row."""
-        if not self.version().paths:
+        paths = self.version().paths
+        if not paths:
             return []
-        rows = self.read().withColumn("_file", F.col("_metadata.file_path"))
+        rows = self.read_paths(paths).withColumn("_file", F.col("_metadata.file_path"))
         return [path_of(uri) for (uri,) in select(rows).select("_file").distinct().collect()]
 
-    def at_step(self, job: str, step: int) -> Table:
-        """A handle whose write counts as step number ``step`` of ``job``, and happens only once.
-
-        The number is recorded together with the rows, so a job that is restarted or a micro-batch
-        that is replayed can never take effect twice.
-        """
-        handle = copy.copy(self)
-        handle._step = {job: step}
-        return handle
-
-    def in_folders(self, label: str, value: Column, order: Sequence[str] = ()) -> Table:
-        """A handle that writes one subfolder per ``value``, in few large files sorted by ``order``.
-
-        A value with very many rows is still written by several tasks.
-        """
-        handle = copy.copy(self)
-        handle._folders, handle._order = {label: value}, order
-        return handle
-
-    def last_step(self, job: str) -> int:
-        """The last step of ``job`` that the table includes, or -1."""
-        return self.version().steps.get(job, -1)
-
-    def step_is_done(self) -> bool:
-        return any(self.last_step(job) >= step for job, step in self._step.items())
-
-    def adopt(self, path: str) -> Table:
-        """Publish existing Parquet data as the table's content, without copying or touching it."""
-        self.publish([Files(self.spark, path).qualify(path)], "create")
-        return self
+    # Writing
 
     def replace(self, rows: DataFrame, operation: str = "replace") -> None:
         """Make ``rows`` the table's whole content."""
-        self._write([], rows, operation)
+        self._change(operation, lambda _: [self.stage(rows)])
 
     def append(self, rows: DataFrame, operation: str = "append") -> None:
-        self._write(self.version().paths, rows, operation)
+        """Add ``rows``. The stored files stay as they are."""
+        self._change(operation, lambda paths: [*paths, self.stage(rows)])
 
     def replace_files(self, files: Sequence[str], rows: DataFrame, operation: str) -> None:
         """Put ``rows`` in the place of some data files. All other files stay as they are."""
-        paths = set(self.version().paths)
-        touched = paths & {path for file in files for path in _with_parents(file)}
-        inside = set(map(path_of, self.read_paths(sorted(touched)).inputFiles()))
-        if not inside.issuperset(files):
-            raise LookupError(f"some files to replace are not part of {self.path}")
-        self._write(sorted((paths - touched) | inside.difference(files)), rows, operation)
+        self._change(operation, lambda paths: [*self._without(paths, files), self.stage(rows)])
+
+    def adopt(self, path: str) -> Table:
+        """Publish existing Parquet data as the table's content, without copying or touching it."""
+        self.publish([Files(self.spark, path).qualify(path)], "create")
+        return self
 
     def restore(self, number: int) -> None:
         """Publish the rows of an earlier version again. No data is copied."""
+        if number < 0:
+            raise LookupError(f"{self.path} has no version {number}")
         self.publish(self.version(number).paths, "restore")
 
+    def write_split(
+        self, rows: DataFrame, is_aside: Column, aside: Table, operation: str, append: bool = False
+    ) -> None:
+        """In one pass, write the rows where ``is_aside`` holds to ``aside`` and the rest here.
+
+        Both tables are replaced, or appended to if ``append`` is set. This table is published last,
+        so once it shows the write, the rows set aside are safe too.
+        """
+
+        def content(stored: list[str], folder: str) -> list[str]:
+            kept = stored if append else []
+            return [*kept, folder] if self._files.exists(folder) else kept
+
+        def write_both(paths: list[str]) -> list[str]:
+            marked = rows.withColumn("aside", is_aside.eqNullSafe(True))
+            staged, aside_folder = self._write_folder(marked, ["aside"]), aside._new_folder()
+            if self._files.exists(f"{staged}/aside=true"):
+                self._files.move(f"{staged}/aside=true", aside_folder)
+            aside._change(operation, lambda stored: content(stored, aside_folder))
+            return content(paths, f"{staged}/aside=false")
+
+        self._change(operation, write_both)
+
     def stage(self, rows: DataFrame) -> str:
-        """Write ``rows`` to a new folder that no reader sees yet, and return its path."""
-        labels = list(self._folders)
+        """Write ``rows`` to a new folder that no reader sees yet, to be checked and published."""
+        labels = list(self._partitions)
         if labels:
-            gathered = rows.withColumns(self._folders).hint("rebalance", *labels)
+            gathered = rows.withColumns(self._partitions).hint("rebalance", *labels)
             rows = gathered.sortWithinPartitions(*labels, *self._order)
         return self._write_folder(rows, labels)
 
-    def publish(self, paths: Sequence[str], operation: str) -> None:
-        """Make ``paths`` the table's content, in one atomic step."""
-        if self.step_is_done():
+    def publish(self, paths: Sequence[str], operation: str, base: Version | None = None) -> None:
+        """Make ``paths`` the table's content, in one atomic step.
+
+        If they were derived from the version ``base``, pass it, so that no later write is lost.
+        """
+        base = base or self.version()
+        if self._includes_step(base):
             return
-        if self.name and len(paths) != 1:
-            # A catalog entry has exactly one location.
-            paths = [self.stage(self.read_paths(paths))]
-        previous = self.version()
-        version = Version(previous.number + 1, operation, list(paths), previous.steps | self._step)
-        self._files.create_text(self._record(version.number), json.dumps(asdict(version)))
-        self.register()
+        if self.name and not paths:
+            # A catalog entry needs a file to point to, even if that has no rows.
+            paths = [self._write_folder(self.read_paths([]), [])]
+        now = datetime.now(timezone.utc).isoformat(timespec="seconds")
+        version = Version(base.number + 1, operation, now, list(paths), base.steps | self._step)
+        self._versions.add(version)
+        log.info("published version %d of %s (%s)", version.number, self.path, operation)
+        self._register(version)
 
     def register(self) -> None:
         """Point the catalog entry, if the table has a name, at the current version."""
-        if self.name and self.exists():
-            catalog.point_table(self.spark, self.name, self.schema, self.location())
+        self._register(self.version())
 
-    def write_split(
-        self, rows: DataFrame, is_aside: Column, aside: Table, operation: str, append: bool = False
-    ) -> None:
-        """In one pass, write the rows where ``is_aside`` holds to ``aside`` and the rest here.
+    # Handles that write in a special way
 
-        Both tables are replaced, or appended to if ``append`` is set. This table is published last,
-        so once it shows the write, the rows set aside are safe too.
+    def partitioned_by(self, label: str, value: Column, order: Sequence[str] = ()) -> Table:
+        """A handle that writes one subfolder per ``value``, in few large files sorted by ``order``.
+
+        A value with very many rows is still written by several tasks.
         """
-        if self.step_is_done():
-            return
-        staged = self._write_folder(rows.withColumn("aside", is_aside.eqNullSafe(True)), ["aside"])
-        main_folder, aside_folder = f"{staged}/aside=false", aside._new_folder()
-        self._files.make_folder(main_folder)
-        if self._files.exists(f"{staged}/aside=true"):
-            self._files.make_folder(f"{aside.path}/data")
-            self._files.move(f"{staged}/aside=true", aside_folder)
-        else:
-            self._files.make_folder(aside_folder)
-        for table, folder in ((aside, aside_folder), (self, main_folder)):
-            table.publish([*(table.version().paths if append else []), folder], operation)
-
-    def _write(self, kept: Sequence[str], rows: DataFrame, operation: str) -> None:
-        if not self.step_is_done():
-            self.publish([*kept, self.stage(rows)], operation)
+        handle = copy.copy(self)
+        handle._partitions, handle._order = {label: value}, order
+        return handle
+
+    def at_step(self, job: str, step: int) -> Table:
+        """A handle whose write counts as step number ``step`` of ``job``, and happens only once.
+
+        The number is recorded together with the rows, so a job that is restarted or a micro-batch
+        that is replayed can never take effect twice.
+        """
+        handle = copy.copy(self)
+        handle._step = {job: step}
+        return handle
+
+    def last_step(self, job: str) -> int:
+        """The last step of ``job`` that the table includes, or -1."""
+        return self.version().steps.get(job, -1)
+
+    def step_is_done(self) -> bool:
+        """Whether the table already includes the step that this handle stands for."""
+        return self._includes_step(self.version())
+
+    def _includes_step(self, version: Version) -> bool:
+        return any(version.steps.get(job, -1) >= step for job, step in self._step.items())
+
+    def _change(self, operation: str, new_paths: Callable[[list[str]], list[str]]) -> None:
+        """Publish what ``new_paths`` makes of the current paths, unless the step is done."""
+        base = self.version()
+        if not self._includes_step(base):
+            self.publish(new_paths(base.paths), operation, base)
+
+    def _register(self, version: Version) -> None:
+        if self.name and version.paths:
+            catalog.register(self.spark, self.name, self.schema, version.paths)
 
     def _write_folder(self, rows: DataFrame, subfolders: Sequence[str]) -> str:
         types = dict(rows.dtypes)
         for field in self.schema:
             if types.get(field.name) != field.dataType.simpleString():
                 raise TypeError(f"{self.path} needs the column {field.simpleString()}")
-        path = self._new_folder()
-        rows.write.parquet(path, partitionBy=subfolders or None, compression="snappy")
-        return path
+        folder = self._new_folder()
+        rows.write.parquet(folder, partitionBy=subfolders or None, compression="snappy")
+        return folder
 
     def _new_folder(self) -> str:
         return f"{self.path}/data/{uuid4().hex}"
 
-    def _version_count(self) -> int:
-        return self._files.count(f"{self.path}/_versions", "*.json")
-
-    def _record(self, number: int) -> str:
-        return f"{self.path}/_versions/{number:010d}.json"
+    def _files_in(self, paths: Iterable[str]) -> set[str]:
+        return set(map(path_of, self.read_paths(paths).inputFiles()))
 
-    def _load(self, number: int) -> Version:
-        return Version(**json.loads(self._files.read_text(self._record(number))))
-
-
-def _with_parents(path: str) -> Iterator[str]:
-    while "/" in path:
-        yield path
-        path = path.rpartition("/")[0]
+    def _without(self, paths: Sequence[str], files: Sequence[str]) -> list[str]:
+        """What is left of ``paths`` without ``files``. Only the folders above those are listed."""
+        touched = {folder for file in files for folder in parents(file)}
+        entries = set(paths)
+        while opened := entries & touched:
+            entries = (entries - opened).union(*map(self._files.children, opened))
+        if not entries.issuperset(files):
+            raise LookupError(f"some files to replace are not part of {self.path}")
+        return sorted(entries.difference(files))

@@ -7,20 +7,23 @@ from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.plans.deliveries import load_good_lines
 from forecourt.sources.deliveries import locate_lines, number_lines
-from forecourt.sources.files import escape_glob
 from forecourt.sources.tables import Table
-from forecourt.streaming.runs import StreamRun, file_reader
+from forecourt.streaming.runs import StreamRun, watch_text
 
 
 def load_arriving_files(
-    folder: str, target: Table, quarantine: Table, run: StreamRun, files_per_batch: int | None = None
+    folder: str,
+    target: Table,
+    quarantine: Table,
+    run: StreamRun,
+    files_per_batch: int | None = None,
 ) -> StreamingQuery:
     """Load each text file that is moved into ``folder`` once, quarantining its bad lines."""
 
     def load(batch: DataFrame, *tables: Table) -> None:
         load_good_lines(number_lines(batch), *tables)
 
-    text = file_reader(target.spark, files_per_batch).text(escape_glob(folder))
+    text = watch_text(target.spark, folder, files_per_batch)
     return run.each_batch(locate_lines(text, folder), load, target, quarantine)
 
 

@@ -7,73 +7,56 @@ from collections.abc import Mapping
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
-from pyspark.sql.types import StructType
 
 from forecourt.functions.dates import calendar_date, week_start
-from forecourt.functions.sales import model_category, revenue_per_unit
-from forecourt.operators.dimensions import latest_members
-from forecourt.operators.facts import Dimensions, has_all_keys, with_lowest_keys
-from forecourt.operators.frames import stack
-from forecourt.operators.keys import fresh_key, greatest_key
-from forecourt.operators.skew import lookup, measured
-from forecourt.schemas import (
-    BIGINT,
-    DATE,
-    FACT,
-    FACT_KEYS,
-    FIGURES,
-    ID_COLUMNS,
-    SALE_DATE,
-    STRING,
-    TIMESTAMP,
-    Dimension,
-    columns,
-)
+from forecourt.functions.sales import model_category
+from forecourt.functions.values import all_present
+from forecourt.operators.dimensions import Dimensions, merge_newer_members
+from forecourt.operators.facts import latest_facts, with_lowest_keys
+from forecourt.operators.keys import greatest_key
+from forecourt.operators.sizes import materialize_if_large
+from forecourt.plans.by_date import files_on_dates
+from forecourt.schemas import FACT_KEYS, FIGURES, ID_COLUMNS, PARKED_SALE, SALE_DATE, Dimension
 from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.tables import Table
 from forecourt.streaming.runs import StreamRun
 
-STREAMED_FACT = columns(FACT, loaded_at=TIMESTAMP)
-PARKED_SALE = columns(
-    **dict.fromkeys(ID_COLUMNS, STRING), revenue=BIGINT, units_sold=BIGINT, loaded_at=TIMESTAMP
-)
-WEEKLY_SALES = columns(
-    week_start=DATE, model_category=STRING, sale_rows=BIGINT, revenue=BIGINT, units_sold=BIGINT
-)
-
-
-def streamed_dimension(dimension: Dimension) -> StructType:
-    """The layout of a dimension that remembers how recent each name is."""
-    return columns(dimension.schema, last_date_id=STRING)
-
 
 def upsert_members_continuously(
     bronze: DataFrame, dimension: Dimension, table: Table, run: StreamRun
 ) -> StreamingQuery:
     """Keep the branch or dealer dimension current, with one new row per unknown id.
 
-    Each row remembers the ``last_date_id`` its name is from, so a late sale never brings back an older
-    name.
+    Each row remembers the ``last_date_id`` its name is from, so a late sale never brings back an
+    older name.
     """
 
     def upsert(sales: DataFrame, target: Table) -> None:
-        target.replace(_newest_members(target.read(), sales, dimension), "merge")
+        stored = target.read()
+        above = greatest_key(dimension.key, stored)
+        target.replace(merge_newer_members(stored, sales, dimension, above), "merge")
 
-    named = bronze.where(F.col(dimension.id).isNotNull()).select(*dimension.member_columns, "date_id")
-    return run.each_batch(named, upsert, table)
+    return run.each_batch(bronze.select(*dimension.member_columns, "date_id"), upsert, table)
 
 
 def upsert_facts_continuously(
-    bronze: DataFrame, dimensions: Mapping[Dimension, Table], fact: Table, parked: Table, run: StreamRun
+    bronze: DataFrame,
+    dimensions: Mapping[Dimension, Table],
+    fact: Table,
+    parked: Table,
+    run: StreamRun,
 ) -> StreamingQuery:
-    """Keep the fact table current; for each four keys, the latest delivery replaces all stored rows.
+    """Keep the fact table current; for each four keys, the latest delivery replaces all other rows.
 
-    Each batch sees the dimensions as they are then. Sales with a null or unknown id go to ``parked``.
+    Each batch sees the dimensions as they are then. Sales with a null or unknown id are ``parked``.
     """
 
     def upsert(sales: DataFrame, target: Table, parking: Table) -> None:
         current = {dimension: table.read() for dimension, table in dimensions.items()}
-        parking.append(_upsert_resolved(sales, current, target), "park")
+        arrived, unresolved = _resolve(sales, current)
+        # Parked first: if members are added before a replay, a sale ends in both tables, not none.
+        parking.append(unresolved, "park")
+        _merge_deliveries(arrived, target)
 
     return run.each_batch(bronze.select(*PARKED_SALE.names), upsert, fact, parked)
 
@@ -82,60 +65,39 @@ def upsert_facts_continuously(
 def replay_parked(dimensions: Dimensions, fact: Table, parked: Table) -> None:
     """Merge the parked sales whose ids have become known since. Run it while the stream is stopped.
 
-    Facts are written first, and merging a sale twice changes nothing, so a failed replay can be repeated.
+    Facts are written first and merging a sale twice changes nothing, so it is safe to run again.
     """
-    parked.replace(_upsert_resolved(parked.read(), dimensions, fact), "replay")
+    arrived, unresolved = _resolve(parked.read(), dimensions)
+    _merge_deliveries(arrived, fact)
+    parked.replace(unresolved, "replay")
 
 
 def total_weeks_continuously(bronze: DataFrame, totals: Table, run: StreamRun) -> StreamingQuery:
-    """Keep totals per week of sale and model category.
+    """Keep totals per week of sale and model category. Sales without a valid date are ignored.
 
     The state is one row per week and category, so no watermark is needed and no sale is too late.
     """
+    week = week_start(F.col("day")).alias("week_start")
+    # Filtering on the count, and not on the day, keeps Spark from parsing each date id twice.
     weeks = (
         bronze.withColumn("day", calendar_date())
-        .where(F.col("day").isNotNull())
-        .groupBy(week_start(F.col("day")).alias("week_start"), model_category().alias("model_category"))
-        .agg(F.count("*").alias("sale_rows"), *(F.sum(name).alias(name) for name in FIGURES))
+        .groupBy(week, model_category().alias("model_category"))
+        .agg(F.count("day").alias("sale_rows"), *(F.sum(name).alias(name) for name in FIGURES))
+        .where(F.col("sale_rows") > 0)
     )
     return run.each_batch(weeks, lambda rows, table: table.replace(rows), totals, mode="complete")
 
 
-def _newest_members(stored: DataFrame, sales: DataFrame, dimension: Dimension) -> DataFrame:
-    dated_name = ["last_date_id", dimension.attribute]
-    arrived = materialize(latest_members(sales, dimension).select(dimension.id, *dated_name))
-    offers = arrived.select(dimension.id, F.struct(*dated_name).alias("offer"))
-    newest = F.greatest("offer", F.struct(*dated_name))
-    known = lookup(stored, offers, dimension.id).withColumns({name: newest[name] for name in dated_name})
-    key = fresh_key([dimension.id], greatest_key(dimension.key, stored))
-    unknown = lookup(arrived, stored.select(dimension.id).distinct(), dimension.id, "anti")
-    return stack([known.drop("offer"), unknown.withColumn(dimension.key, key)])
-
+def _resolve(sales: DataFrame, dimensions: Dimensions) -> tuple[DataFrame, DataFrame]:
+    """The sales whose four ids are known, with keys in place of the ids, and the other sales."""
+    is_resolved = all_present(FACT_KEYS)
+    needed_ids = {name: F.when(~is_resolved, F.col(name)) for name in ID_COLUMNS}
+    keyed = materialize(with_lowest_keys(sales, dimensions).withColumns(needed_ids))
+    return keyed.where(is_resolved).drop(*ID_COLUMNS), keyed.where(~is_resolved).drop(*FACT_KEYS)
 
-def _upsert_resolved(sales: DataFrame, dimensions: Dimensions, fact: Table) -> DataFrame:
-    """Merge the sales whose four ids are known into ``fact``, and return the others.
 
-    Facts are written grouped by date, and a batch rewrites only the files that hold its dates.
-    """
-    keyed = with_lowest_keys(sales, dimensions)
-    unresolved_ids = (F.when(~has_all_keys(), F.col(name)).alias(name) for name in ID_COLUMNS)
-    keyed = materialize(keyed.select(*FACT_KEYS, *unresolved_ids, *FIGURES, "loaded_at"))
-    arrived = keyed.where(has_all_keys()).drop(*ID_COLUMNS)
-    dates = measured(arrived.select(SALE_DATE.key).distinct())
-    files = fact.files_holding(lambda stored: lookup(stored, dates, SALE_DATE.key, "semi"))
-    merged = _latest_facts(fact.read_paths(files), arrived)
+def _merge_deliveries(arrived: DataFrame, fact: Table) -> None:
+    """Rewrite the files that hold the dates of ``arrived``, grouped by date for the next batch."""
+    files = files_on_dates(fact, materialize_if_large(arrived.select(SALE_DATE.key).distinct()))
+    merged = latest_facts(fact.read_paths(files), arrived)
     fact.replace_files(files, merged.hint("rebalance", SALE_DATE.key), "merge")
-    return keyed.where(~has_all_keys()).select(*PARKED_SALE.names)
-
-
-def _latest_facts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
-    was_streamed = F.col("loaded_at").isNotNull()
-    winners = (
-        stack([stored.where(was_streamed), arrived])
-        .groupBy(*FACT_KEYS)
-        .agg(F.max(F.struct("loaded_at", *FIGURES)).alias("winner"))
-        .select(*FACT_KEYS, "winner.*")
-        .withColumn("revenue_per_unit", revenue_per_unit())
-    )
-    replaced = arrived.select(*FACT_KEYS).distinct()
-    return stack([lookup(stored.where(~was_streamed), replaced, FACT_KEYS, "anti"), winners])

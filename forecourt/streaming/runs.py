@@ -41,20 +41,28 @@ class StreamRun:
         def process(batch: DataFrame, number: int) -> None:
             stream_id = batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
             handles = [table.at_step(f"stream {stream_id}", number) for table in tables]
-            if not all(handle.step_is_done() for handle in handles):
-                with scratch_scope():
-                    job(batch, *handles)
+            if all(handle.step_is_done() for handle in handles):
+                # Spark saves the state of an aggregation only if the batch is computed.
+                batch.write.format("noop").mode("append").save()
+                return
+            with scratch_scope():
+                job(batch, *handles)
 
         return self.start(stream.writeStream.outputMode(mode).foreachBatch(process))
 
 
-def file_reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
-    reader = spark.readStream.option("recursiveFileLookup", True)
-    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader
-
-
 def watch_parquet(
     spark: SparkSession, folder: str, schema: StructType, files_per_batch: int | None = None
 ) -> DataFrame:
     """The rows of a landing folder, to which Parquet files are only ever added, as a stream."""
-    return file_reader(spark, files_per_batch).schema(schema).parquet(escape_glob(folder))
+    return _reader(spark, files_per_batch).schema(schema).parquet(escape_glob(folder))
+
+
+def watch_text(spark: SparkSession, folder: str, files_per_batch: int | None = None) -> DataFrame:
+    """The lines of the text files that are moved into ``folder``, as a stream."""
+    return _reader(spark, files_per_batch).text(escape_glob(folder))
+
+
+def _reader(spark: SparkSession, files_per_batch: int | None) -> DataStreamReader:
+    reader = spark.readStream.option("recursiveFileLookup", True)
+    return reader.option("maxFilesPerTrigger", files_per_batch) if files_per_batch else reader

@@ -7,37 +7,33 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from forecourt.operators.frames import count_copies
-from forecourt.operators.refine import refine
-from forecourt.operators.skew import lookup
-from forecourt.schemas import SALE_COLUMNS, SILVER, TIMESTAMP, columns
+from forecourt.operators.silver import to_silver
+from forecourt.plans.by_date import on_dates
+from forecourt.schemas import SALE_COLUMNS, STREAMED_SILVER
 from forecourt.sources.scratch import materialize
 from forecourt.sources.tables import Table
 from forecourt.streaming.runs import StreamRun
 
-STREAMED_SILVER = columns(SILVER, loaded_at=TIMESTAMP)
 
-
-def refine_continuously(bronze: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
-    """Append every bronze row, refined, to a Parquet folder exactly once, however late it is."""
-    refined = refine(bronze).select(*STREAMED_SILVER.names)
-    return run.start(refined.writeStream.format("parquet").option("path", folder))
+def append_silver_continuously(bronze: DataFrame, folder: str, run: StreamRun) -> StreamingQuery:
+    """Append every bronze row, as silver, to a Parquet folder exactly once, however late it is."""
+    silver = to_silver(bronze).select(*STREAMED_SILVER.names)
+    return run.start(silver.writeStream.format("parquet").option("path", folder))
 
 
 def pass_each_sale_once(bronze: DataFrame, seen: Table, run: StreamRun) -> StreamingQuery:
     """Append each distinct sale to ``seen`` when it first arrives, and drop all later copies.
 
-    A copy may come years later, so streaming state would have to hold every sale for ever. The output
-    table is that memory already, and a batch needs only the part of it that has the batch's dates.
+    A copy may come years later, so streaming state would have to hold every sale for ever. The
+    output table is that memory already, and a batch needs only the part with the batch's dates.
     """
-    return run.each_batch(bronze.select(*SALE_COLUMNS), append_unseen, seen)
+    return run.each_batch(bronze.select(*SALE_COLUMNS), _append_unseen, seen)
 
 
-def append_unseen(sales: DataFrame, seen: Table) -> None:
+def _append_unseen(sales: DataFrame, seen: Table) -> None:
     if not seen.exists():
         seen.append(sales.distinct())
         return
-    dates = materialize(sales.select("date_id").distinct())
-    first, last = dates.agg(F.min("date_id"), F.max("date_id")).first()
-    known = lookup(seen.read().where(F.col("date_id").between(first, last)), dates, "date_id", "semi")
+    known = on_dates(seen.read(), materialize(sales.select("date_id").distinct()))
     copies = count_copies(SALE_COLUMNS, arrived=sales, known=known)
     seen.append(copies.where(F.col("known") == 0).select(*SALE_COLUMNS))

@@ -8,7 +8,7 @@ from pyspark.sql import SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt import schemas
-from forecourt.operators.facts import Dimensions
+from forecourt.operators.dimensions import Dimensions
 from forecourt.operators.star import Star
 from forecourt.schemas import DIMENSIONS, Dimension
 from forecourt.sources import catalog
@@ -19,18 +19,16 @@ NAMESPACES = ("silver", "gold")
 
 
 class Warehouse:
-    """All tables under one ``root`` folder, by layer.
+    """All tables under one ``root`` folder, by layer. A table comes into being when first written.
 
     Gold tables are also known to Spark's catalog, as in ``gold.fact_sales``. A ``prefix`` for the
-    namespaces lets several warehouses share one catalog. A catalog entry needs its table in a single
-    folder, so a table with one is always written whole; ``use_catalog=False`` lifts that.
+    namespaces lets several warehouses share one catalog.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = "", use_catalog: bool = True):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
         self.spark = spark
         self.root = Files(spark, root).qualify(root)
         self.prefix = prefix
-        self.use_catalog = use_catalog
 
     def table(self, layer: str, name: str, schema: StructType) -> Table:
         """A table that is known by its path alone."""
@@ -38,23 +36,21 @@ class Warehouse:
 
     def catalog_table(self, layer: str, name: str, schema: StructType) -> Table:
         """A table that SQL users find by name. Its entry is created or corrected where needed."""
-        if not self.use_catalog:
-            return self.table(layer, name, schema)
         full_name = f"{self._namespaces[layer]}.{name}"
         table = Table(self.spark, f"{self.root}/{layer}/{name}", schema, full_name)
         table.register()
         return table
 
-    def source_table(self, name: str = "car_sales") -> Table:
-        return self.table("source", name, schemas.SALE)
+    def read_dimensions(self) -> Dimensions:
+        return {dimension: table.read_by_name() for dimension, table in self.dimensions.items()}
 
-    @cached_property
-    def failed_files(self) -> Table:
-        return self.table("quarantine", "failed_files", schemas.FAILED_FILE)
+    def read_star(self) -> Star:
+        return Star(self.fact.read_by_name(), self.read_dimensions())
 
-    @cached_property
-    def rejected_lines(self) -> Table:
-        return self.table("quarantine", "rejected_lines", schemas.REJECTED_LINE)
+    # Source and bronze
+
+    def source_table(self, name: str = "car_sales") -> Table:
+        return self.table("source", name, schemas.SALE)
 
     @cached_property
     def watermark(self) -> Table:
@@ -64,6 +60,8 @@ class Warehouse:
     def bronze(self) -> Table:
         return self.table("bronze", "car_sales", schemas.BRONZE)
 
+    # Silver
+
     @cached_property
     def silver(self) -> Table:
         return self.table("silver", "car_sales", schemas.SILVER)
@@ -72,44 +70,87 @@ class Warehouse:
     def clean_silver(self) -> Table:
         return self.catalog_table("silver", "clean_sales", schemas.CLEAN_SILVER)
 
-    @cached_property
-    def rejected_sales(self) -> Table:
-        return self.table("quarantine", "rejected_sales", schemas.REJECTED_SALE)
+    # Gold
 
     @cached_property
     def dimensions(self) -> dict[Dimension, Table]:
         return {d: self.catalog_table("gold", d.table, d.schema) for d in DIMENSIONS}
 
+    @cached_property
+    def fact(self) -> Table:
+        return self.catalog_table("gold", "fact_sales", schemas.FACT)
+
+    @cached_property
+    def calendar(self) -> Table:
+        return self.catalog_table("gold", "dim_calendar", schemas.CALENDAR)
+
     def history(self, dimension: Dimension) -> Table:
         """The table that keeps every value the dimension's attribute has had."""
         tracked = dimension.attribute.removeprefix(f"{dimension.name}_")
-        return self.catalog_table("gold", f"{dimension.table}_{tracked}_history", dimension.history_schema)
+        name = f"{dimension.table}_{tracked}_history"
+        return self.catalog_table("gold", name, dimension.history_schema)
 
     @cached_property
-    def calendar(self) -> Table:
-        return self.catalog_table("gold", "dim_calendar", schemas.CALENDAR)
+    def history_fact(self) -> Table:
+        return self.catalog_table("gold", "fact_sales_history", schemas.HISTORY_FACT)
 
     @cached_property
-    def fact(self) -> Table:
-        return self.catalog_table("gold", "fact_sales", schemas.FACT)
+    def wide(self) -> Table:
+        return self.catalog_table("gold", "wide_sales", schemas.WIDE)
 
     @cached_property
-    def fact_conflicts(self) -> Table:
-        return self.table("quarantine", "fact_conflicts", schemas.FACT)
+    def monthly_sales(self) -> Table:
+        return self.catalog_table("gold", "monthly_sales", schemas.MONTHLY_SALES)
 
     @cached_property
-    def fact_deletions(self) -> Table:
-        return self.table("quarantine", "fact_deletions", schemas.FACT)
+    def activity_sketches(self) -> Table:
+        return self.table("gold", "activity_sketches", schemas.ACTIVITY_SKETCHES)
+
+    # Tables that streams keep current
+
+    def stream_checkpoint(self, stream: str) -> str:
+        return f"{self.root}/control/streams/{stream}"
 
     @cached_property
-    def wide(self) -> Table:
-        return self.catalog_table("gold", "wide_sales", schemas.WIDE)
+    def distinct_sales(self) -> Table:
+        return self.table("silver", "distinct_sales", schemas.SALE)
 
-    def read_dimensions(self) -> Dimensions:
-        return {dimension: table.read_by_name() for dimension, table in self.dimensions.items()}
+    def live_dimension(self, dimension: Dimension) -> Table:
+        return self.table("gold", f"{dimension.table}_live", dimension.streamed_schema)
 
-    def read_star(self) -> Star:
-        return Star(self.fact.read_by_name(), self.read_dimensions())
+    @cached_property
+    def live_fact(self) -> Table:
+        return self.table("gold", "fact_sales_live", schemas.STREAMED_FACT)
+
+    @cached_property
+    def weekly_sales(self) -> Table:
+        return self.table("gold", "weekly_sales", schemas.WEEKLY_SALES)
+
+    # Quarantine: what the jobs set aside
+
+    @cached_property
+    def failed_files(self) -> Table:
+        return self.table("quarantine", "failed_files", schemas.FAILED_FILE)
+
+    @cached_property
+    def rejected_lines(self) -> Table:
+        return self.table("quarantine", "rejected_lines", schemas.REJECTED_LINE)
+
+    @cached_property
+    def rejected_sales(self) -> Table:
+        return self.table("quarantine", "rejected_sales", schemas.REJECTED_SALE)
+
+    @cached_property
+    def parked_sales(self) -> Table:
+        return self.table("quarantine", "parked_sales", schemas.PARKED_SALE)
+
+    @cached_property
+    def fact_conflicts(self) -> Table:
+        return self.table("quarantine", "fact_conflicts", schemas.FACT)
+
+    @cached_property
+    def fact_deletions(self) -> Table:
+        return self.table("quarantine", "fact_deletions", schemas.FACT)
 
     @cached_property
     def _namespaces(self) -> dict[str, str]:

@@ -1,7 +1,7 @@
-"""A small dataset full of awkward values. All of it, the corrupted lines too, is made up for the tests.
+"""A small dataset full of awkward values, all made up for the tests, the corrupted lines too.
 
-A third of the sales and of the facts are copies of one row, and one file holds most delivered lines, so
-that the handling of hot keys comes into play.
+A third of the sales and of the facts are copies of one row, and one file holds most delivered
+lines, so that the handling of hot keys comes into play.
 """
 
 from __future__ import annotations
@@ -10,21 +10,26 @@ import random
 from datetime import timedelta
 from pathlib import Path
 
-from forecourt.schemas import DIMENSIONS, FACT_KEYS, HEADER_NAMES
+from forecourt.schemas import DIMENSIONS, FACT_KEYS, FIGURES, HEADER_NAMES
 from tests.support import MONDAY, sale, write_dataset
 
 WATERMARK = "DT20240105"
 HOT_COPIES = 4_000
 
 # U+FFFD and the car sort one way by code point and the other way in UTF-16.
-NAMES = [None, "", " ", "Acme", "ACME ", " acme", "Café", "Café", "�", "🚗", 'a,"b"\\', "x" * 3000]
+NAMES = [None, "", " ", "Acme", "ACME ", " acme", "Café", "Café", "�", "🚗"]
+NAMES += ['a,"b"\\', "x" * 3000]
 VALID_DATES = [
-    f"DT{year}{month:02}{day:02}" for year in (2022, 2023, 2024) for month in (1, 2, 12) for day in (1, 5, 28)
+    f"DT{year}{month:02}{day:02}"
+    for year in (2022, 2023, 2024)
+    for month in (1, 2, 12)
+    for day in (1, 5, 28)
 ]
-ODD_DATES = ["", "DT9", "DT10", "DT20230229", "DT20240229", "DT00000101", "dt20240101", "DT20240101\n"]
-ODD_DATES += [f"{WATERMARK} ", "DT２０２４０１０１", "DT' OR '1'='1", "�", "🚗"]
-MODELS = [None, "", "-", "-1", "Van", "Van-", "Van-1", "Van-2", "van-1", "Van–3", "Bus-1-EV", "Bus-2", "Cab-9"]
-NUMBERS = ["12", " 12 ", "+12", "-0.9", "007", "12.7", "", "9223372036854775807", "-9223372036854775808"]
+ODD_DATES = ["", "DT9", "DT10", "DT20230229", "DT20240229", "DT00000101", "dt20240101"]
+ODD_DATES += ["DT20240101\n", f"{WATERMARK} ", "DT２０２４０１０１", "DT' OR '1'='1", "�", "🚗"]
+MODELS = [None, "", "-", "-1", "Van", "Van-", "Van-1", "Van-2", "van-1", "Van–3"]
+MODELS += ["Bus-1-EV", "Bus-2", "Cab-9"]
+NUMBERS = ["12", " 12 ", "+12", "-0.9", "007", "12.7", "", str(2**63 - 1), str(-(2**63))]
 BAD_NUMBERS = ["12x", "1e3", "12.", ".5", " ", "1 2", "١٢", "\t12", "9223372036854775808", "--1"]
 
 
@@ -68,7 +73,7 @@ def _sale(draw: random.Random) -> dict:
         dealer_id=dealer_id,
         dealer_name=dealer_name,
         model_id=draw.choice(MODELS),
-        revenue=draw.choice([None, 0, -50, 7, 2**40, *(draw.randrange(900, 1100) for _ in range(9))]),
+        revenue=draw.choice([None, 0, -50, 7, 2**40, *draw.sample(range(900, 1100), 9)]),
         units_sold=draw.choice([None, 0, -1, 1, 1, 1, 1, 2, 3]),
         date_id=draw.choice([None, *ODD_DATES, *VALID_DATES]),
         sale_day=draw.choice([None, 1, 5, 99, -3]),
@@ -79,7 +84,8 @@ def _sale(draw: random.Random) -> dict:
 
 def _dimension(draw: random.Random, dimension, sales: list[dict]) -> list[dict]:
     sold = sorted({row[dimension.id] for row in sales} - {None})
-    ids = [name for name in sold if name == sales[-1][dimension.id] or draw.random() < 0.85] + ["gone"]
+    hot_id = sales[-1][dimension.id]
+    ids = [name for name in sold if name == hot_id or draw.random() < 0.85] + ["gone"]
     if dimension.attribute:
         ids += [None, None, *draw.sample(ids, 3)]
     keys = draw.sample([*range(-5, 200), *range(2**33, 2**33 + 50)], len(ids))
@@ -95,10 +101,11 @@ def _facts(draw: random.Random, sales: list[dict], dimensions: dict) -> list[dic
     facts = []
     for row in sales:
         fact = {d.key: keys[d].get(row[d.id]) for d in dimensions}
-        fact |= {"revenue": row["revenue"], "units_sold": row["units_sold"], "revenue_per_unit": 1.5}
+        fact |= {name: row[name] for name in FIGURES} | {"revenue_per_unit": 1.5}
         if draw.random() < 0.1:
             # The dangling key lies just above the stored ones, where a new member could inherit it.
-            fact[draw.choice([*FACT_KEYS, "revenue"])] = draw.choice([None, 2**33 + draw.randrange(50, 999)])
+            wrong = draw.choice([None, 2**33 + draw.randrange(50, 999)])
+            fact[draw.choice([*FACT_KEYS, "revenue"])] = wrong
         facts += [fact] * draw.choice([0, 1, 1, 1, 2])
     return facts
 
@@ -117,16 +124,19 @@ def _deliveries(draw: random.Random, sales: list[dict]) -> list[tuple]:
 
     plain = file(sales[:30])
     good = file([sale()])[1]
+    shuffled_order = draw.sample([*HEADER_NAMES, "Note", "Note"], 13)
+    bad_numbers = [sale(revenue=text) for text in BAD_NUMBERS]
+    bad_layouts = [good + ",", good[3:], f'"{good}', good + '"', f'"B"1{good[2:]}']
     files = {
         "plain.csv": plain,
         "copy with gaps.csv": ["", *plain[:9], "", *plain[9:]],
         "reordered lines.csv": [plain[0], *reversed(plain[1:])],
         "huge.csv": file([sale(revenue=5)] * HOT_COPIES),
-        "shuffled.csv": file(map(_sale, [draw] * 40), draw.sample([*HEADER_NAMES, "Note", "Note"], 13)),
+        "shuffled.csv": file(map(_sale, [draw] * 40), shuffled_order),
         "quoted.csv": file(map(_sale, [draw] * 40), always_quote=True),
         "numbers.csv": file(sale(revenue=text) for text in NUMBERS),
-        "bad numbers.csv": file([sale(sale_day=2**31), sale(), *(sale(revenue=n) for n in BAD_NUMBERS)]),
-        "bad layout.csv": [plain[0], good + ",", good[3:], f'"{good}', good + '"', f'"B"1{good[2:]}', *plain],
+        "bad numbers.csv": file([sale(sale_day=2**31), sale(), *bad_numbers]),
+        "bad layout.csv": [plain[0], *bad_layouts, *plain],
         "lacks column.csv": file(sales[:3], tuple(HEADER_NAMES)[1:]),
         "column twice.csv": file(sales[:3], (*HEADER_NAMES, "revenue")),
         "broken header.csv": [f'"{plain[0]}', good],
@@ -136,5 +146,7 @@ def _deliveries(draw: random.Random, sales: list[dict]) -> list[tuple]:
         "blank.csv": [""],
     }
     return [
-        (name, 40 * number - 100, line) for name, lines in files.items() for number, line in enumerate(lines)
+        (name, 40 * number - 100, line)
+        for name, lines in files.items()
+        for number, line in enumerate(lines)
     ]

@@ -6,8 +6,8 @@ from uuid import uuid4
 
 import pytest
 
-from forecourt.plans.warehouse import Warehouse
 from forecourt.session import build_session
+from forecourt.warehouse import Warehouse
 from tests.awkward import write_awkward_dataset
 from tests.support import AS_IF_LARGE, settings, write_dataset
 

@@ -5,8 +5,9 @@ from __future__ import annotations
 import math
 from collections import Counter
 from collections.abc import Iterable, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 from unittest import mock
 
@@ -55,7 +56,8 @@ def record(revenue: object) -> str:
 
 def arrow_table(rows: Iterable[Mapping | tuple], schema: StructType) -> pa.Table:
     records = [
-        row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True)) for row in rows
+        row if isinstance(row, Mapping) else dict(zip(schema.names, row, strict=True))
+        for row in rows
     ]
     return pa.Table.from_pylist(records, to_arrow_schema(schema))
 
@@ -74,6 +76,13 @@ def bag(rows: DataFrame, *names: str) -> Counter:
     return Counter(row[0] if len(names) == 1 else tuple(row) for row in selected.collect())
 
 
+def plan_of(rows: DataFrame) -> str:
+    """The physical plan, as ``explain`` prints it."""
+    with redirect_stdout(StringIO()) as printed:
+        rows.explain("formatted")
+    return printed.getvalue()
+
+
 def write_dataset(folder: Path, **tables: Iterable) -> str:
     """Write a dataset in which the tables that are not given are empty."""
     folder.mkdir(parents=True, exist_ok=True)
@@ -121,12 +130,12 @@ class Stopped(Exception):
 
 
 @contextmanager
-def stopping_before_publish(table: Table):
-    """Let a job write the files of ``table``, but stop it before it can publish them."""
+def stopping_before_publish(*tables: Table):
+    """Let a job write the files of ``tables``, but stop it before it can publish any of them."""
     publish = Table.publish
 
     def stop_or_publish(self: Table, *arguments) -> None:
-        if self.path == table.path:
+        if any(self.path == table.path for table in tables):
             raise Stopped
         publish(self, *arguments)
 

@@ -8,7 +8,9 @@ from forecourt.plans.bronze import compact, read_periods, repair_retries, resync
 from forecourt.plans.by_date import by_month
 from forecourt.plans.ingest import ingest
 from forecourt.plans.silver import build_silver, clean_silver, refresh_silver
+from forecourt.plans.summaries import refresh_monthly_sales
 from forecourt.queries.silver import silver_build, silver_preview
+from forecourt.schemas import HEADER_NAMES, SALE_COLUMNS
 from forecourt.sources.sales import FrameSource
 from forecourt.sources.tables import Table
 from tests.support import MONDAY, bag, sale, sales
@@ -43,7 +45,8 @@ def test_repair_keeps_genuine_repeats_and_can_be_repeated(spark, warehouse):
     bronze.append(sales(spark, sale(revenue=9, date_id=MARCH)))
     unaffected = set(bronze.read().inputFiles())
     bronze.append(sales(spark, *(sale(revenue=revenue) for revenue in (1, 1, 2))))
-    bronze.append(sales(spark, *(sale(revenue=revenue, loaded_at=TUESDAY) for revenue in (1, 1, 2, 2, 3))))
+    retried = [sale(revenue=revenue, loaded_at=TUESDAY) for revenue in (1, 1, 2, 2, 3)]
+    bronze.append(sales(spark, *retried))
     for _ in range(2):
         repair_retries(bronze)
         assert bag(bronze.read(), "revenue", "loaded_at") == {
@@ -55,7 +58,7 @@ def test_repair_keeps_genuine_repeats_and_can_be_repeated(spark, warehouse):
     assert unaffected <= set(bronze.read().inputFiles())
 
 
-def test_resync_notices_a_value_that_moved_to_a_null_column_and_then_finds_no_drift(spark, warehouse):
+def test_resync_notices_a_value_that_changed_columns_and_then_finds_no_drift(spark, warehouse):
     tables = (warehouse.bronze, warehouse.watermark)
     first = [sale(sale_day=3, sale_month=None), sale(date_id=FEBRUARY), sale(date_id=MARCH)]
     ingest(FrameSource(sales(spark, *first)), *tables)
@@ -69,17 +72,20 @@ def test_resync_notices_a_value_that_moved_to_a_null_column_and_then_finds_no_dr
 
 def test_building_silver_twice_equals_building_it_once(spark, warehouse):
     for _ in range(2):
-        build_silver(sales(spark, sale(revenue=9, units_sold=2), sale(units_sold=0)), warehouse.silver)
+        bronze = sales(spark, sale(revenue=9, units_sold=2), sale(units_sold=0))
+        build_silver(bronze, warehouse.silver)
     found = bag(warehouse.silver.read(), "model_category", "revenue_per_unit")
     assert found == {("Van", 4.5): 1, ("Van", None): 1}
 
 
 def test_a_slice_rewrites_only_the_months_that_hold_its_dates(spark, warehouse):
     silver = by_month(warehouse.silver)
-    build_silver(sales(spark, *(sale(date_id=d) for d in (JANUARY, FEBRUARY, "DT20240202"))), silver)
+    earlier = [sale(date_id=date_id) for date_id in (JANUARY, FEBRUARY, "DT20240202")]
+    build_silver(sales(spark, *earlier), silver)
     (january_file,) = (file for file in silver.read().inputFiles() if "period=2024-01" in file)
     for _ in range(2):
-        refresh_silver(sales(spark, sale(date_id=FEBRUARY, revenue=5), sale(date_id=MARCH, revenue=6)), silver)
+        new = sales(spark, sale(date_id=FEBRUARY, revenue=5), sale(date_id=MARCH, revenue=6))
+        refresh_silver(new, silver)
     assert sorted(bag(silver.read(), "date_id", "revenue").elements()) == [
         (JANUARY, 100),
         (FEBRUARY, 5),
@@ -89,10 +95,44 @@ def test_a_slice_rewrites_only_the_months_that_hold_its_dates(spark, warehouse):
     assert january_file in silver.read().inputFiles()
 
 
+def test_a_slice_without_dated_sales_publishes_nothing(spark, warehouse):
+    build_silver(sales(spark, sale()), warehouse.silver)
+    refresh_silver(sales(spark, sale(date_id=None)), warehouse.silver)
+    assert len(warehouse.silver.history()) == 1
+
+
+def test_silver_can_be_built_from_columns_spelled_like_a_header(spark, warehouse):
+    bronze = sales(spark, sale())
+    build_silver(bronze.withColumnsRenamed(HEADER_NAMES), warehouse.silver)
+    assert bag(warehouse.silver.read(), *SALE_COLUMNS) == bag(bronze, *SALE_COLUMNS)
+
+
+def test_monthly_totals_follow_slices_compactions_and_restores(spark, warehouse):
+    silver, summary = by_month(warehouse.silver), warehouse.monthly_sales
+
+    def refreshed() -> set[tuple]:
+        refresh_monthly_sales(silver, summary)
+        return set(bag(summary.read_by_name()))
+
+    assert refreshed() == set()
+    odd = sale(date_id="DT9", model_id=None, revenue=None)
+    build_silver(sales(spark, sale(), sale(), sale(date_id=MARCH), odd), silver)
+    unaffected = {("2024-01", "Van", 2, 200, 2), ("other", None, 1, 0, 1)}
+    assert refreshed() == unaffected | {("2024-03", "Van", 1, 100, 1)}
+
+    refresh_silver(sales(spark, sale(date_id=MARCH, model_id="Bus-1", revenue=7)), silver)
+    assert refreshed() == unaffected | {("2024-03", "Bus", 1, 7, 1)}
+    compact(silver)
+    silver.restore(0)
+    assert refreshed() == refreshed() == unaffected | {("2024-03", "Van", 1, 100, 1)}
+    assert len(summary.history()) == 3
+
+
 def test_cleaning_passes_returns_and_gives_the_first_reason_for_the_rest(spark, warehouse):
     returned = sale(revenue=-5, units_sold=-1)
-    faulty = [sale(model_id="", date_id="DT9"), sale(date_id="DT9", revenue=None), sale(units_sold=0)]
-    clean_silver(sales(spark, returned, returned, *faulty), warehouse.clean_silver, warehouse.rejected_sales)
+    doubly_faulty = [sale(model_id="", date_id="DT9"), sale(date_id="DT9", revenue=None)]
+    bronze = sales(spark, returned, returned, sale(units_sold=0), *doubly_faulty)
+    clean_silver(bronze, warehouse.clean_silver, warehouse.rejected_sales)
     assert bag(warehouse.clean_silver.read(), "revenue", "copies") == {(-5, 2): 1}
     assert bag(warehouse.rejected_sales.read(), "reject_reason") == {
         "missing_id": 1,

@@ -1,44 +1,72 @@
+"""The command line. The faulty lines in here are made up for the tests."""
+
 from __future__ import annotations
 
 import json
 
+import pytest
+
 from forecourt.cli import main
 from forecourt.sources.relational import embedded_database
 from tests.support import HEADER, bag, record
 
 
-def test_from_delivered_files_to_a_restored_fact_table(warehouse, tmp_path, capsys):
-    inbox = tmp_path / "inbox"
-    inbox.mkdir()
-    (inbox / "good.csv").write_text(f"{HEADER}\n{record(7)}\n")
-    (inbox / "bad.csv").write_text(f"{HEADER}\nmade-up bad line\n")
+@pytest.fixture
+def run(warehouse, capsys):
+    """Run a command on the warehouse, check its exit status and return what it printed."""
+
+    def run_command(command: str, *arguments: object, status: int = 0) -> str:
+        words = [command, warehouse.root, *map(str, arguments), "--prefix", warehouse.prefix]
+        assert main(words) == status
+        return capsys.readouterr().out
+
+    return run_command
 
-    def run(command: str, *arguments: str) -> int:
-        return main([command, warehouse.root, *arguments, "--prefix", warehouse.prefix])
 
-    assert run("load-files", str(inbox)) == 1
-    assert "bad.csv" in capsys.readouterr().out
-    assert [run(command) for command in ("load", "compact", "resync", "refresh", "status")] == [0] * 5
-    assert "DT20240101" in capsys.readouterr().out
+@pytest.fixture
+def inbox(tmp_path):
+    folder = tmp_path / "inbox"
+    folder.mkdir()
+    (folder / "good.csv").write_text(f"{HEADER}\n{record(7)}\n")
+    return folder
+
+
+def test_from_delivered_files_to_a_restored_fact_table(warehouse, inbox, run):
+    (inbox / "bad.csv").write_text(f"{HEADER}\nbad line\n")
+    assert "bad.csv" in run("load-files", inbox, status=1)
+    for command in ("load", "compact bronze", "resync", "refresh", "summarize"):
+        run(*command.split())
+    assert "DT20240101" in run("status")
     assert bag(warehouse.wide.read_by_name(), "dealer_name", "revenue") == {("Acme", 7): 1}
+    assert bag(warehouse.monthly_sales.read_by_name(), "period", "revenue") == {("2024-01", 7): 1}
+
+    run("restore", "fact_sales", 0)
+    history = [line.split("\t")[:2] for line in run("history", "fact_sales").splitlines()]
+    assert history == [["0", "create"], ["1", "refresh"], ["2", "restore"]]
+    assert run("obsolete", "fact_sales").splitlines() == warehouse.fact.version(1).paths
+
 
-    run("restore", "fact_sales", "0")
-    run("history", "fact_sales")
-    assert capsys.readouterr().out.splitlines() == ["0 create", "1 refresh", "2 restore"]
+def test_a_sale_without_a_branch_fails_the_check_until_the_star_is_rekeyed(warehouse, inbox, run):
+    (inbox / "no branch.csv").write_text(f"{HEADER}\n{record(8).removeprefix('B1')}\n")
+    run("watch-files", inbox)
+    run("load")
+    assert '"unassigned_revenue": 8' in run("check", status=1)
+    run("rekey")
+    run("check")
+    assert bag(warehouse.fact.read(), "revenue") == {7: 1, 8: 1}
 
 
-def test_files_can_pass_through_a_database(spark, warehouse, tmp_path):
-    (tmp_path / "sales.csv").write_text(f"{HEADER}\n{record(7)}\n")
+def test_files_can_pass_through_a_database(spark, warehouse, inbox, run):
     with embedded_database(spark) as database:
-        (tmp_path / "database.json").write_text(json.dumps({"url": database.url, "connections": 2}))
-        options = ["--database", str(tmp_path / "database.json"), "--table-name", "sales", "--no-catalog"]
-        assert main(["load-files", warehouse.root, str(tmp_path), "--file-name", "sales.csv", *options]) == 0
-        assert main(["backfill", warehouse.root, *options]) == 0
-        assert main(["load-slice", warehouse.root, *options]) == 0
+        (inbox / "database.json").write_text(json.dumps({"url": database.url, "connections": 2}))
+        source = ["--database", inbox / "database.json", "--table-name", "sales"]
+        run("load-files", inbox, "--file-name", "*.csv", *source)
+        run("backfill", *source)
+        run("load-slice", *source)
     assert bag(warehouse.fact.read(), "revenue") == {7: 1}
 
 
 def test_a_query_can_be_written_to_parquet(spark, datasets, tmp_path):
-    output = str(tmp_path / "result")
-    assert main(["query", "star_integrity_check", str(datasets / "sf0.001"), "--output", output]) == 0
+    folder, output = str(datasets / "sf0.001"), str(tmp_path / "result")
+    assert main(["query", "star_integrity_check", folder, "--output", output]) == 0
     assert spark.read.parquet(output).count() == 4

@@ -11,11 +11,11 @@ from pyspark.sql import functions as F
 from forecourt.audits import deliveries as audit
 from forecourt.functions.delimited import split_fields, whole_number
 from forecourt.plans.deliveries import load_good_lines, load_new_records, load_whole_files
-from forecourt.schemas import BIGINT, DELIVERED_LINE, DELIVERED_SALE, INT, SALE_COLUMNS, STRING, columns
+from forecourt.schemas import BIGINT, DELIVERED_LINE, INT, SALE_COLUMNS, STRING, schema_of
 from forecourt.sources.deliveries import read_lines, write_delivery
 from tests.support import HEADER, bag, frame, record, sale, sales, settings
 
-TEXT = columns(text=STRING)
+TEXT = schema_of(text=STRING)
 
 
 def scan_fields(line: str) -> list[str] | None:
@@ -41,23 +41,29 @@ def scan_fields(line: str) -> list[str] | None:
     return None if state in ("quoted", "escape") else fields
 
 
+def all_texts(alphabet: str, lengths: range) -> list[str]:
+    return ["".join(chars) for length in lengths for chars in product(alphabet, repeat=length)]
+
+
 def lines_of(spark, **files):
-    rows = [(name, number, line) for name, lines in files.items() for number, line in enumerate(lines, 1)]
+    rows = [(name, *numbered) for name, lines in files.items() for numbered in enumerate(lines, 1)]
     return frame(spark, rows, DELIVERED_LINE)
 
 
 def test_every_short_line_and_some_very_long_ones_split_by_the_rules(spark):
-    lines = ["".join(chars) for length in range(8) for chars in product('é,"\\', repeat=length)]
+    lines = all_texts('é,"\\', range(8))
     lines += ['"' + 'a\\"' * 100_000 + '",b', '"a",' * 50_000, '"' + "a" * 100_000, '"a\\\nb",🚗\r']
     found = frame(spark, zip(lines), TEXT).select("text", split_fields(F.col("text"))).toArrow()
-    assert dict(zip(*found.to_pydict().values())) == {line: scan_fields(line) for line in lines}
+    expected = {line: scan_fields(line) for line in lines}
+    assert dict(zip(*found.to_pydict().values(), strict=True)) == expected
 
 
 @pytest.mark.parametrize(("kind", "limit"), [(INT, 2**31), (BIGINT, 2**63)])
 def test_numbers_may_be_loose_but_must_be_decimal_and_fit(spark, kind, limit):
-    expected = {"12": 12, " +12 ": 12, "-12.9": -12, "-0.5": 0, "0" * 40 + "7": 7}
+    expected = {"12": 12, " +12 ": 12, "-12.9": -12, "-0.5": 0, "0" * 40 + "7": 7, " 1.5 ": 1}
     expected |= {f"{limit - 1}.99": limit - 1, str(-limit): -limit}
-    invalid = [str(limit), "12x", "1,250", "1.2E+06", "12.", ".5", "", " ", "\t1", "1\n", "١", "+", "- 1"]
+    invalid = [str(limit), "12x", "1,250", "1.2E+06", "12.", ".5", "1.2.3", "+", "- 1"]
+    invalid += ["", " ", "\t1", "1\n", "١"]
     expected |= dict.fromkeys(invalid)
     found = frame(spark, zip(expected), TEXT).select("text", whole_number(F.col("text"), kind))
     assert dict(found.collect()) == expected
@@ -79,10 +85,10 @@ def test_a_file_is_loaded_whole_or_reported(spark, warehouse):
 
 
 def test_the_quarantine_keeps_the_raw_text_of_each_bad_line(spark, warehouse):
-    accepted = warehouse.table("source", "accepted", DELIVERED_SALE)
     lines = lines_of(spark, a=[HEADER, '"open', record(1), HEADER], b=["Revenue", "5"])
-    load_good_lines(lines, accepted, warehouse.rejected_lines)
-    assert bag(accepted.read(), "file_name", "line_no", "revenue") == {("a", 3, 1): 1}
+    load_good_lines(lines, warehouse.source_table(), warehouse.rejected_lines)
+    accepted = warehouse.source_table().read(file_name=STRING, line_no=BIGINT)
+    assert bag(accepted, "file_name", "line_no", "revenue") == {("a", 3, 1): 1}
     assert set(bag(warehouse.rejected_lines.read())) == {
         ("a", 2, '"open', "layout"),
         ("a", 4, HEADER, "number"),
@@ -92,7 +98,8 @@ def test_the_quarantine_keeps_the_raw_text_of_each_bad_line(spark, warehouse):
 
 def test_loading_the_same_records_again_adds_nothing(spark, warehouse):
     source = warehouse.source_table()
-    lines = lines_of(spark, a=[HEADER, record(1), record(1), "," * 10, "short"], b=[HEADER, record(1)])
+    first = [HEADER, record(1), record(1), "," * 10, "short"]
+    lines = lines_of(spark, a=first, b=first[:2])
     for _ in range(2):
         load_new_records(lines, source, warehouse.rejected_lines)
         assert bag(source.read(), "revenue") == {1: 1, None: 1}
@@ -104,19 +111,21 @@ def test_a_file_read_in_many_blocks_is_numbered_in_order(spark, tmp_path):
     folder.mkdir()
     long = [f"line {number}" * (number % 7) for number in range(1, 2000)]
     (folder / "long é+%41.csv").write_text("\n".join(long) + "\n")
-    (folder / "windows.csv").write_bytes("﻿one\r\n\r\nthree".encode())
+    (folder / "windows.csv").write_bytes("\N{BYTE ORDER MARK}one\r\n\r\nthree".encode())
     (folder / "notes.txt").write_text("not asked for")
 
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "4096"}):
         found = bag(read_lines(spark, str(folder), "*.csv"))
-    assert found == bag(lines_of(spark, **{"long é+%41.csv": long, "windows.csv": ["one", "", "three"]}))
+    expected = {"long é+%41.csv": long, "windows.csv": ["one", "", "three"]}
+    assert found == bag(lines_of(spark, **expected))
 
 
 def test_exported_sales_load_back_unchanged(spark, warehouse, tmp_path):
-    names = ["".join(chars) for length in range(1, 5) for chars in product('é,"\\ #', repeat=length)]
-    rows = sales(spark, sale(revenue=-(2**63), date_id=None), *(sale(branch_id=name) for name in names))
-    write_delivery(rows, str(tmp_path / "out"))
-    load_whole_files(read_lines(spark, str(tmp_path / "out")), warehouse.source_table(), warehouse.failed_files)
+    odd_ids = [sale(branch_id=text) for text in all_texts('é,"\\ #', range(1, 5))]
+    rows = sales(spark, sale(revenue=-(2**63), date_id=None), *odd_ids)
+    folder = str(tmp_path / "out")
+    write_delivery(rows, folder)
+    load_whole_files(read_lines(spark, folder), warehouse.source_table(), warehouse.failed_files)
     assert bag(warehouse.source_table().read()) == bag(rows, *SALE_COLUMNS)
 
 
@@ -127,8 +136,7 @@ def test_a_line_break_cannot_be_exported(spark, tmp_path):
 
 def test_copies_are_recognised_across_blocks_and_gaps(spark, monkeypatch):
     monkeypatch.setattr(audit, "LINES_PER_BLOCK", 3)
-    lines = lines_of(
-        spark, a=list("HABBA"), b=["", "H", "A", "", "", "", "B", "B", "A"], c=list("HBAAB"), d=list("HABB")
-    )
+    with_gaps = ["", "H", "A", "", "", "", "B", "B", "A"]
+    lines = lines_of(spark, a=list("HABBA"), b=with_gaps, c=list("HBAAB"), d=list("HABB"))
     copies = audit.audit_deliveries(lines).select("file_name", "copy_of")
     assert dict(copies.collect()) == {"a": None, "b": "a", "c": None, "d": None}

@@ -2,9 +2,11 @@ from __future__ import annotations
 
 import pytest
 
-from forecourt.operators.history import name_versions, with_names_as_of
-from forecourt.operators.refine import refine
-from forecourt.plans.dimensions import load_dimension, load_history
+from forecourt.operators.as_of import with_names_as_of
+from forecourt.operators.history import name_versions
+from forecourt.operators.silver import to_silver
+from forecourt.plans.dimensions import load_calendar, load_dimension, load_history
+from forecourt.plans.star import build_history_star
 from forecourt.schemas import DEALER, FACT, SALE_DATE, STRING
 from tests.support import bag, frame, sale, sales
 
@@ -12,7 +14,9 @@ VERSION = ("version_no", "dealer_name", "valid_from", "valid_to", "is_current")
 
 
 def dealer_sales(spark, *rows):
-    return refine(sales(spark, *(sale(dealer_id=i, dealer_name=name, date_id=day) for i, name, day in rows)))
+    """Silver sales from triples of dealer id, dealer name and date id."""
+    sold = (sale(dealer_id=dealer, dealer_name=name, date_id=day) for dealer, name, day in rows)
+    return to_silver(sales(spark, *sold))
 
 
 @pytest.fixture
@@ -43,7 +47,8 @@ def test_a_merge_renames_in_place_keeps_the_absent_and_adds_each_new_name(spark,
 
 
 def test_the_latest_name_wins_even_if_it_is_null(spark, dealers):
-    load_dimension(dealer_sales(spark, ("D1", "A", "DT1"), ("D1", None, "DT2")), DEALER, dealers, True)
+    sold = dealer_sales(spark, ("D1", "A", "DT1"), ("D1", None, "DT2"))
+    load_dimension(sold, DEALER, dealers, incremental=True)
     assert bag(dealers.read().where("dealer_id = 'D1'"), "dealer_name") == {None: 2}
 
 
@@ -52,7 +57,8 @@ def test_with_one_member_per_id_a_merge_can_be_repeated(spark, dealers):
     for _ in range(2):
         load_dimension(sold, DEALER, dealers, incremental=True, one_per_id=True)
     assert bag(dealers.read(1)) == bag(dealers.read(2))
-    assert bag(dealers.read().where("dim_dealer_key > 9"), *DEALER.member_columns) == {("D2", "B"): 1}
+    added = bag(dealers.read().where("dim_dealer_key > 9"), *DEALER.member_columns)
+    assert added == {("D2", "B"): 1}
 
 
 def test_an_initial_load_refuses_to_rekey_an_existing_table(spark, dealers):
@@ -76,7 +82,7 @@ def test_new_members_do_not_inherit_the_facts_of_a_dangling_key(spark, warehouse
 
 
 def test_a_history_merged_slice_by_slice_equals_one_built_at_once(spark, warehouse):
-    names = [("D1", name, f"DT{day}") for day, name in enumerate(["A", "A", "B", "B", None, "A", "C"])]
+    names = [("D1", name, f"DT{day}") for day, name in enumerate([*"AABB", None, *"AC"])]
     table = warehouse.history(DEALER)
     for part in (names[:3], names[3:6], names[6:]):
         load_history(dealer_sales(spark, *part), DEALER, table)
@@ -87,8 +93,10 @@ def test_a_history_merged_slice_by_slice_equals_one_built_at_once(spark, warehou
         (3, "A", "DT5", "DT6", False),
         (4, "C", "DT6", None, True),
     ]
-    assert bag(table.read(), *VERSION) == bag(name_versions(dealer_sales(spark, *names), DEALER), *VERSION)
-    assert bag(table.read(0), "version_key", "valid_from") <= bag(table.read(), "version_key", "valid_from")
+    at_once = name_versions(dealer_sales(spark, *names), DEALER)
+    assert bag(table.read(), *VERSION) == bag(at_once, *VERSION)
+    first_keys, last_keys = (bag(table.read(n), "version_key", "valid_from") for n in (0, 2))
+    assert first_keys <= last_keys
     assert bag(table.read(outcome=STRING), "outcome") == {"kept": 2, "closed": 1, "inserted": 1}
 
     load_history(dealer_sales(spark, *names), DEALER, table)
@@ -101,3 +109,47 @@ def test_a_sale_gets_the_name_in_force_on_its_day(spark):
     named = with_names_as_of(sold, versions, DEALER).orderBy("date_id").collect()
     assert [row.name_then for row in named] == [None, None, "A", "A", "B", "B"]
     assert {row.name_now for row in named} == {"B"}
+
+
+def test_the_name_in_force_is_found_in_histories_of_every_length(spark):
+    lengths = range(1, 10)
+    renames = [(f"D{n}", f"name {day}", f"DT{2 * day + 1:02}") for n in lengths for day in range(n)]
+    sold = [(f"D{n}", None, f"DT{day:02}") for n in (0, *lengths) for day in range(20)]
+    versions = name_versions(dealer_sales(spark, *renames), DEALER)
+
+    def name_on(dealer: str, day: str) -> str | None:
+        begun = [name for renamed, name, since in renames if renamed == dealer and since <= day]
+        return begun[-1] if begun else None
+
+    named = with_names_as_of(dealer_sales(spark, *sold), versions, DEALER)
+    assert bag(named, "dealer_id", "date_id", "name_then", "name_now") == {
+        (dealer, day, name_on(dealer, day), name_on(dealer, "DT99")): 1 for dealer, _, day in sold
+    }
+
+
+def test_facts_keep_the_version_of_their_day_after_a_rename(spark, warehouse):
+    earlier, later = [("D1", "Old", "DT1")], [("D1", "New", "DT2"), (None, "Nobody", "DT2")]
+    for sold in (earlier, earlier + later):
+        build_history_star(dealer_sales(spark, *sold), warehouse)
+
+    facts, dealers = warehouse.history_fact.read(), warehouse.history(DEALER).read()
+    named = facts.join(dealers, facts.dealer_version_key == dealers.version_key, "left")
+    assert bag(named, "date_id", "dealer_name") == {
+        ("DT1", "Old"): 1,
+        ("DT2", "New"): 1,
+        ("DT2", None): 1,
+    }
+    assert bag(warehouse.history_fact.read(0)) <= bag(facts)
+
+
+def test_the_calendar_fills_gaps_and_keeps_stored_keys(spark, warehouse):
+    stored = frame(spark, [(7, "DT20240301"), (9, "DT20240230")], SALE_DATE.schema)
+    sold = sales(spark, sale(date_id="DT20240228"), sale(date_id="DT202411"), sale(date_id=None))
+    load_calendar(sold, stored, warehouse.calendar)
+    days = warehouse.calendar.read_by_name().orderBy("calendar_date").collect()
+    assert [(day.date_id, day.iso_weekday) for day in days] == [
+        ("DT20240228", 3),
+        ("DT20240229", 4),
+        ("DT20240301", 5),
+    ]
+    assert [day.dim_date_key for day in days] == [10, 11, 7]

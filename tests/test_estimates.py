@@ -3,10 +3,13 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import functions as F
 
+from forecourt.audits.source import heavy_keys
 from forecourt.queries.common_sql import CATEGORY, DAY, PRICE
 from forecourt.queries.source import approx_active_members, approx_unit_price_quantiles
 from forecourt.reports.sales import PRICE_QUANTILES
+from forecourt.schemas import ID_COLUMNS
 from tests.support import run_sql
 
 
@@ -46,6 +49,20 @@ def test_price_bands_occur_and_lie_within_one_percent_of_their_position(spark, f
         assert band.sale_rows == len(prices)
         assert band.p10 <= band.p50 <= band.p90
         for name, quantile in PRICE_QUANTILES.items():
-            positions = [position for position, price in enumerate(prices, 1) if price == band[name]]
+            positions = [p for p, price in enumerate(prices, 1) if price == band[name]]
             assert min(abs(p - quantile * len(prices)) for p in positions) <= 0.01 * len(prices) + 1
     assert not groups
+
+
+def test_heavy_ids_stand_out_from_a_tail_that_overflows_the_sketch(spark):
+    rows, per_mille = 200_000, F.col("id") % 1000
+    ids = (
+        F.when(per_mille < 10, "heavy")
+        .when(per_mille < 14, "light")
+        .when(per_mille >= 300, F.col("id").cast("string"))
+    )
+    found = heavy_keys(spark.range(rows).withColumns(dict.fromkeys(ID_COLUMNS, ids))).collect()
+    assert sorted(row.column_name for row in found) == sorted(ID_COLUMNS)
+    for row in found:
+        assert (row.id_value, row.total_rows) == ("heavy", rows)
+        assert 0 <= row.estimated_rows - rows / 100 < rows / 2000

@@ -5,20 +5,32 @@ from collections import Counter
 import pytest
 
 from forecourt.audits.star import broken_keys
-from forecourt.operators.facts import merge_facts
-from forecourt.operators.refine import refine
+from forecourt.operators.merge import merge_rows
+from forecourt.operators.silver import to_silver
 from forecourt.operators.star import Star
 from forecourt.plans import star as star_jobs
-from forecourt.plans.facts import changes_between, load_facts, sync_fact_grain, version_totals
-from forecourt.plans.star import (
-    build_wide,
-    collapse_repeated_members,
-    publish_star,
-    refresh_star,
-    rename_in_wide,
+from forecourt.plans.facts import (
+    MergeConflictError,
+    changes_between,
+    load_facts,
+    sync_fact_grain,
+    version_totals,
 )
+from forecourt.plans.rekey import assign_unknown_members, collapse_repeated_members
+from forecourt.plans.star import build_wide, publish_star, refresh_star, rename_in_wide
 from forecourt.queries.star import catalog_setup
-from forecourt.schemas import BOOLEAN, BRANCH, DEALER, FACT, FACT_KEYS, FIGURES, MODEL, SALE_DATE, STRING
+from forecourt.schemas import (
+    BOOLEAN,
+    BRANCH,
+    DEALER,
+    FACT,
+    FACT_KEYS,
+    FIGURES,
+    HEADER_NAMES,
+    MODEL,
+    SALE_DATE,
+    STRING,
+)
 from tests.support import Stopped, bag, frame, sale, sales, stopping_before_publish
 
 
@@ -36,15 +48,16 @@ def gold(spark, warehouse):
         MODEL: [(1, "Van-1", "Van")],
         SALE_DATE: [(1, "DT20240101")],
     }
-    dimensions = {dimension: frame(spark, rows, dimension.schema) for dimension, rows in members.items()}
+    dimensions = {d: frame(spark, rows, d.schema) for d, rows in members.items()}
     publish_star(Star(facts(spark, (2, 10), (3, 20), (3, 20)), dimensions), warehouse)
     return warehouse
 
 
 def test_each_outcome_of_a_merge(spark):
     stored = facts(spark, (1, 10), (1, 11), (2, 20), (3, 30), (None, 40), (6, 60))
-    incoming = facts(spark, (1, 15), (1, 15), (2, 25), (2, None), (None, 40), (5, 50), (5, 51), (6, None))
-    assert bag(merge_facts(stored, incoming), BRANCH.key, "revenue", "outcome") == {
+    updates = [(1, 15), (1, 15), (2, 25), (2, None), (6, None)]
+    incoming = facts(spark, *updates, (None, 40), (5, 50), (5, 51))
+    assert bag(merge_rows(stored, incoming, FACT_KEYS), BRANCH.key, "revenue", "outcome") == {
         (1, 15, "matched"): 2,
         (2, 20, "conflict"): 1,
         (2, 25, "set_aside"): 1,
@@ -59,10 +72,20 @@ def test_each_outcome_of_a_merge(spark):
 
 
 def test_null_keys_match_on_request(spark):
-    merged = merge_facts(facts(spark, (None, 1)), facts(spark, (None, 2)), null_safe=True)
+    merged = merge_rows(facts(spark, (None, 1)), facts(spark, (None, 2)), FACT_KEYS, null_safe=True)
     assert bag(merged, "revenue_per_unit", "outcome") == {(2.0, "matched"): 1}
 
 
+def test_without_a_conflict_table_disagreement_fails_the_merge_but_copies_do_not(spark, gold):
+    offer, rival = (sale(branch_id="B2", revenue=revenue) for revenue in (21, 22))
+    with pytest.raises(MergeConflictError, match="'dim_branch_key': 3"):
+        load_facts(sales(spark, offer, rival), gold.read_dimensions(), gold.fact)
+    assert len(gold.fact.history()) == 1
+
+    load_facts(sales(spark, offer, offer), gold.read_dimensions(), gold.fact)
+    assert bag(gold.fact.read_by_name(), "revenue") == {10: 1, 21: 2}
+
+
 def test_the_change_feed_turns_one_version_into_the_next(spark, gold):
     sold = sales(spark, sale(), sale(branch_id="B2", revenue=21), sale(branch_id="unknown"))
     load_facts(sold, gold.read_dimensions(), gold.fact, gold.fact_conflicts)
@@ -85,11 +108,11 @@ def test_restoring_undoes_a_faulty_load_and_keeps_it_readable(spark, gold):
 
 
 def test_a_second_sync_changes_nothing(spark, gold):
-    outcomes = []
+    tables, outcomes = (gold.fact, gold.fact_deletions), []
     for _ in range(2):
-        sync_fact_grain(sales(spark, sale(), sale()), gold.read_dimensions(), gold.fact, gold.fact_deletions)
+        sync_fact_grain(sales(spark, sale(), sale()), gold.read_dimensions(), *tables)
         assert bag(gold.fact.read(), BRANCH.key, *FIGURES) == {(1, 200, 2): 1}
-        noted = (bag(table.read(outcome=STRING), "outcome") for table in (gold.fact, gold.fact_deletions))
+        noted = (bag(table.read(outcome=STRING), "outcome") for table in tables)
         outcomes.append(sum(noted, Counter()))
     assert outcomes == [{"inserted": 1, "deleted": 2}, {"unchanged": 1}]
 
@@ -102,7 +125,33 @@ def test_collapsing_members_never_leaves_a_fact_without_one(gold):
 
     collapse_repeated_members(gold)
     assert bag(gold.dimensions[BRANCH].read(), BRANCH.key) == {1: 1, 3: 1}
-    assert bag(gold.fact.read(is_rekeyed=BOOLEAN), BRANCH.key, "is_rekeyed") == {(1, False): 1, (3, False): 2}
+    repaired = gold.fact.read(is_rekeyed=BOOLEAN)
+    assert bag(repaired, BRANCH.key, "is_rekeyed") == {(1, False): 1, (3, False): 2}
+
+
+def test_null_and_dangling_keys_share_one_unknown_member_even_after_a_stop(spark, gold):
+    gold.fact.replace(facts(spark, (1, 10), (None, 20), (4, 30)))
+    with pytest.raises(Stopped), stopping_before_publish(gold.fact):
+        assign_unknown_members(gold)
+    assign_unknown_members(gold)
+
+    assert broken_keys(gold.read_star()).isEmpty()
+    assert bag(gold.dimensions[BRANCH].read().where("branch_id IS NULL")) == {(5, None, None): 1}
+    repaired = bag(gold.fact.read(is_rekeyed=BOOLEAN), BRANCH.key, "revenue", "is_rekeyed")
+    assert repaired == {(1, 10, False): 1, (5, 20, True): 1, (5, 30, True): 1}
+
+
+def test_a_star_with_other_spellings_is_taken_over_whole_or_not_at_all(gold):
+    spellings = HEADER_NAMES | {"revenue_per_unit": "RevenuePerUnit"}
+    ours = gold.read_star()
+    dimensions = {d: rows.withColumnsRenamed(spellings) for d, rows in ours.dimensions.items()}
+    their_facts, expected = ours.facts.withColumnsRenamed(spellings), bag(ours.wide())
+
+    with pytest.raises(ValueError, match="units_sold"):
+        publish_star(Star(their_facts.drop("Units_Sold"), dimensions), gold)
+    publish_star(Star(their_facts, dimensions), gold)
+    assert bag(gold.read_star().wide()) == expected
+    assert {len(table.history()) for table in (gold.fact, *gold.dimensions.values())} == {2}
 
 
 def test_renaming_in_the_wide_table_twice_updates_once(spark, gold):
@@ -114,20 +163,23 @@ def test_renaming_in_the_wide_table_twice_updates_once(spark, gold):
 
 
 def test_a_refresh_counts_a_renamed_sale_once_and_reuses_no_key(spark, gold):
-    refresh_star(refine(sales(spark, sale(), sale(branch_name="Nord"), sale(branch_id=None))), gold)
-    assert bag(gold.read_star().wide(), "branch_id", "branch_name") == {("B1", "North"): 2, (None, None): 1}
+    sold = sales(spark, sale(), sale(branch_name="Nord"), sale(branch_id=None))
+    refresh_star(to_silver(sold), gold)
+    branches = bag(gold.read_star().wide(), "branch_id", "branch_name")
+    assert branches == {("B1", "North"): 2, (None, None): 1}
     assert min(bag(gold.fact.read(), BRANCH.key)) > 3
 
 
 def test_a_refresh_that_fails_validation_publishes_nothing(spark, gold, monkeypatch):
     monkeypatch.setattr(star_jobs, "facts_of", lambda *_, **__: facts(spark, (-1, 10)))
     with pytest.raises(RuntimeError, match="not published"):
-        refresh_star(refine(sales(spark, sale())), gold)
+        refresh_star(to_silver(sales(spark, sale())), gold)
     assert {len(table.history()) for table in (gold.fact, *gold.dimensions.values())} == {1}
 
 
 def test_the_catalog_can_be_set_up_again(spark, datasets, tmp_path):
-    first, second = (bag(catalog_setup(spark, str(datasets / "sf0.001"), str(tmp_path))) for _ in range(2))
+    folder = str(datasets / "sf0.001")
+    first, second = (bag(catalog_setup(spark, folder, str(tmp_path))) for _ in range(2))
     assert first == second
     assert spark.catalog.databaseExists("silver")
     assert all(str(tmp_path) in file for file in spark.table("gold.fact_sales").inputFiles())

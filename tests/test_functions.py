@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from forecourt.functions.dates import calendar_date, date_id_of, period, week_start
 from forecourt.functions.sales import model_category, normalised_name, revenue_per_unit
 from forecourt.functions.values import row_hash
-from forecourt.schemas import BIGINT, SALE, STRING, columns, conform
+from forecourt.schemas import BIGINT, SALE, STRING, conform, schema_of
 from tests.support import frame, sale, sales, settings
 
 
@@ -18,7 +18,7 @@ def apply(request, spark):
     """Evaluate an expression for some values of one text column, in either SQL mode."""
 
     def results(name, expression, inputs) -> dict:
-        rows = frame(spark, zip(inputs), columns(**{name: STRING}))
+        rows = frame(spark, zip(inputs), schema_of(**{name: STRING}))
         return dict(rows.select(name, expression).collect())
 
     with settings(spark, {"spark.sql.ansi.enabled": request.param}):
@@ -26,20 +26,24 @@ def apply(request, spark):
 
 
 def test_category_is_the_model_id_before_its_first_hyphen(apply):
-    expected = {"Van-1": "Van", "A-B-C": "A", "Van": "Van", "": "", "-1": "", "Van–1": "Van–1", None: None}
+    expected = {"Van-1": "Van", "A-B-C": "A", "Van": "Van", "Van\N{EN DASH}1": "Van\N{EN DASH}1"}
+    expected |= {"": "", "-1": "", None: None}
     assert apply("model_id", model_category(), expected) == expected
 
 
 def test_only_real_zero_padded_days_are_dates(apply):
     invalid = ["DT20230229", "DT202411", "DT20241301", "dt20240101", "DT20240101 ", "DT20240101\n"]
     invalid += ["DT00000101", "DT2024-1-1", "DT+2024011", "DT2024011 ", "DT2024011T", "", None]
-    expected = {"DT20240229": date(2024, 2, 29), "DT99991231": date(9999, 12, 31), **dict.fromkeys(invalid)}
+    expected = {"DT20240229": date(2024, 2, 29), "DT99991231": date(9999, 12, 31)}
+    expected |= dict.fromkeys(invalid)
     assert apply("date_id", calendar_date(), expected) == expected
 
 
 def test_date_ids_periods_and_weeks_follow_from_the_day(apply):
-    assert apply("date_id", date_id_of(calendar_date()), ["DT09990102"]) == {"DT09990102": "DT09990102"}
-    assert apply("date_id", period(), ["DT20240229", "DT9"]) == {"DT20240229": "2024-02", "DT9": "other"}
+    same_ids = {"DT09990102": "DT09990102"}
+    assert apply("date_id", date_id_of(calendar_date()), same_ids) == same_ids
+    periods = {"DT20240229": "2024-02", "DT9": "other"}
+    assert apply("date_id", period(), periods) == periods
     mondays = {"DT20240107": date(2024, 1, 1), "DT20240108": date(2024, 1, 8)}
     assert apply("date_id", week_start(calendar_date()), mondays) == mondays
 
@@ -50,18 +54,26 @@ def test_normalising_folds_only_ascii_letters_and_spaces(apply):
 
 
 def test_price_is_null_without_units(spark):
-    rows = frame(spark, [(7, 2), (-7, -2), (7, 0), (None, 1)], columns(revenue=BIGINT, units_sold=BIGINT))
-    assert [price for (price,) in rows.select(revenue_per_unit()).collect()] == [3.5, 3.5, None, None]
+    figures = [(7, 2), (-7, -2), (7, 0), (None, 1)]
+    rows = frame(spark, figures, schema_of(revenue=BIGINT, units_sold=BIGINT))
+    prices = [price for (price,) in rows.select(revenue_per_unit()).collect()]
+    assert prices == [3.5, 3.5, None, None]
 
 
 def test_row_hash_tells_which_column_is_null(spark):
-    rows = frame(spark, [(1, None), (None, 1), (None, None), (1, 1)], columns(a=BIGINT, b=BIGINT))
+    pairs = [(1, None), (None, 1), (None, None), (1, 1)]
+    rows = frame(spark, pairs, schema_of(a=BIGINT, b=BIGINT))
     assert rows.select(row_hash(["a", "b"])).distinct().count() == 4
 
 
 def test_conform_maps_by_name_and_refuses_a_changed_source(spark):
     rows = sales(spark, sale())
-    loose = rows.select(*reversed(rows.columns)).withColumn("REVENUE", F.col("revenue").cast("int"))
+    loose = (
+        rows.select(*reversed(rows.columns))
+        .withColumn("REVENUE", F.col("revenue").cast("int"))
+        .withColumnRenamed("sale_year", "Year")
+        .withColumn("Day", F.lit("Monday"))
+    )
     assert conform(loose, SALE).collect() == rows.drop("loaded_at").collect()
     with pytest.raises(ValueError, match="revenue"):
         conform(rows.drop("revenue"), SALE)

@@ -12,12 +12,14 @@ def source_of(spark, *date_ids) -> FrameSource:
 
 
 def state(warehouse) -> tuple[list[str], str | None]:
-    return sorted(bag(warehouse.bronze.read(), "date_id").elements()), read_watermark(warehouse.watermark)
+    date_ids = sorted(bag(warehouse.bronze.read(), "date_id").elements())
+    return date_ids, read_watermark(warehouse.watermark)
 
 
 def test_each_run_copies_only_what_lies_above_the_watermark(spark, warehouse):
     ingest(source_of(spark, "DT2", "DT2", None), warehouse.bronze, warehouse.watermark)
-    copied = ingest(source_of(spark, "DT2", "DT1", "DT10", "DT3"), warehouse.bronze, warehouse.watermark)
+    later = source_of(spark, "DT2", "DT1", "DT10", "DT3")
+    copied = ingest(later, warehouse.bronze, warehouse.watermark)
     assert (copied.after, copied.through) == ("DT2", "DT3")
     assert state(warehouse) == (["DT2", "DT2", "DT3"], "DT3")
     assert all(file.endswith(".snappy.parquet") for file in warehouse.bronze.read().inputFiles())
@@ -33,7 +35,7 @@ def test_a_run_without_news_publishes_nothing(spark, warehouse, date_ids):
 def test_rows_that_arrive_during_a_run_wait_for_the_next(spark, warehouse, monkeypatch):
     source = source_of(spark, "DT1", "DT2")
     with monkeypatch.context() as before_arrival:
-        before_arrival.setattr(source, "greatest_date_id", lambda: "DT1")
+        before_arrival.setattr(source, "greatest_date_id", lambda after: "DT1")
         ingest(source, warehouse.bronze, warehouse.watermark)
     assert state(warehouse) == (["DT1"], "DT1")
     ingest(source, warehouse.bronze, warehouse.watermark)

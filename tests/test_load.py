@@ -5,8 +5,8 @@ from __future__ import annotations
 import pytest
 
 from forecourt.plans.load import STAGES, run_load, run_slice_load, stage_tables
-from forecourt.plans.warehouse import Warehouse
 from forecourt.sources.sales import FrameSource
+from forecourt.warehouse import Warehouse
 from tests.support import Stopped, bag, sale, sales, stopping_before_publish
 
 # The sales without ids would gain another member and another fact each time a stage ran twice.
@@ -15,23 +15,26 @@ LATER = [*EARLIER, sale(date_id="DT20240102", dealer_name="Renamed", branch_id="
 
 
 def contents(warehouse: Warehouse) -> dict:
-    return {stage: bag(table.read().drop("loaded_at")) for stage, table in stage_tables(warehouse).items()}
+    tables = stage_tables(warehouse)
+    return {stage: bag(table.read_by_name().drop("loaded_at")) for stage, table in tables.items()}
 
 
 @pytest.mark.parametrize("load", [run_load, run_slice_load])
-def test_a_load_stopped_at_every_stage_ends_like_an_undisturbed_one(spark, warehouse, tmp_path, load):
+def test_a_load_stopped_at_every_stage_ends_like_an_undisturbed_one(spark, warehouse, load):
     earlier, later = (FrameSource(sales(spark, *rows)) for rows in (EARLIER, LATER))
-    undisturbed = Warehouse(spark, str(tmp_path / "undisturbed"), use_catalog=False)
+    undisturbed = Warehouse(spark, f"{warehouse.root}_calm", f"{warehouse.prefix}calm_")
     load(undisturbed, earlier)
     load(undisturbed, later)
 
     load(warehouse, earlier)
-    for table in stage_tables(warehouse).values():
-        before = bag(table.read_by_name())
-        with pytest.raises(Stopped), stopping_before_publish(table):
+    tables = list(stage_tables(warehouse).values())
+    # The dimensions load at the same time, so a stop at one of them has to hold back the rest too.
+    for pending in (tables[finished:] for finished in range(len(tables))):
+        before = bag(pending[0].read_by_name())
+        with pytest.raises(Stopped), stopping_before_publish(*pending):
             load(Warehouse(spark, warehouse.root, warehouse.prefix), later)
-        assert bag(table.read_by_name()) == before
-        assert len(warehouse.fact.history()) == 1
+        assert bag(pending[0].read_by_name()) == before
+        assert [table for table in tables if len(table.history()) == 1] == pending
     load(Warehouse(spark, warehouse.root, warehouse.prefix), later)
 
     assert contents(warehouse) == contents(undisturbed)
@@ -50,11 +53,10 @@ def test_with_one_member_per_id_repeated_loads_keep_one_fact_per_sale(spark, war
     assert bag(warehouse.read_star().wide(), "dealer_name") == {"Renamed": 3, None: 1}
 
 
-def test_a_slice_load_leaves_old_files_in_place_and_idles_without_news(spark, tmp_path):
-    warehouse = Warehouse(spark, str(tmp_path), use_catalog=False)
+def test_a_slice_load_leaves_old_files_in_place_and_idles_without_news(spark, warehouse):
     for rows in (EARLIER, LATER, LATER):
         run_slice_load(warehouse, FrameSource(sales(spark, *rows)))
     for table in (warehouse.bronze, warehouse.silver, warehouse.fact):
         assert len(table.history()) == 2
         assert set(table.read(0).inputFiles()) < set(table.read().inputFiles())
-        assert table.read().count() == len(LATER)
+        assert table.read_by_name().count() == len(LATER)

@@ -30,7 +30,7 @@ def on(*names: str):
 
 
 def usable_sales(folder: str, condition: str = "true") -> pd.DataFrame:
-    """The source's sales of a known model with positive units, and what the models derive from them."""
+    """The source's sales of a known model with positive units, and what is derived from them."""
     sql = f"""
         SELECT *, year(day) * 12 + month(day) - 1 AS month FROM (
             SELECT *, {CATEGORY} AS category, {PRICE} AS price, {DAY} AS day,
@@ -50,13 +50,14 @@ def test_the_price_index_is_the_least_squares_solution(spark, folder):
     with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
         found = sorted(models.mix_adjusted_price_index(spark, folder).collect())
     assert [row.sale_rows for row in found] == months.sum().tolist()
-    assert [row.price_index for row in found] == pytest.approx([100, *(100 * np.exp(effects))], rel=1e-9)
+    expected = [100, *(100 * np.exp(effects))]
+    assert [row.price_index for row in found] == pytest.approx(expected, rel=1e-9)
 
 
 def test_the_price_index_follows_chains_of_models_and_ignores_their_levels(spark):
     sold = [("A", 1, 100), ("A", 2, 110), ("B", 2, 5000), ("B", 4, 10000), ("C", 3, 7), ("C", 5, 9)]
-    rows = sales(spark, *(sale(model_id=m, date_id=f"DT20240{month}01", revenue=r) for m, month, r in sold))
-    found = [row.price_index for row in sorted(price_index(rows).collect())]
+    rows = [sale(model_id=m, date_id=f"DT20240{month}01", revenue=r) for m, month, r in sold]
+    found = [row.price_index for row in sorted(price_index(sales(spark, *rows)).collect())]
     assert found == [100, pytest.approx(110), None, pytest.approx(220), None]
 
 
@@ -69,7 +70,8 @@ def test_predicted_revenue_beats_each_models_median_price(spark, folder):
     assert np.isfinite(np.log(found.predicted_revenue)).all()
 
     checked = found[found.revenue > 0]
-    median_price = checked.model_id.map(past.groupby("model_id").price.median()).fillna(past.price.median())
+    medians = past.groupby("model_id").price.median()
+    median_price = checked.model_id.map(medians).fillna(past.price.median())
     error, baseline_error = (
         (prediction / checked.revenue - 1).abs().median()
         for prediction in (checked.predicted_revenue, median_price * checked.units_sold)
@@ -80,14 +82,17 @@ def test_predicted_revenue_beats_each_models_median_price(spark, folder):
 def test_predictions_cover_the_unseen_and_ignore_revenue_above_the_watermark(spark, tmp_path):
     new = [sale(units_sold=3), sale(model_id="Van-2"), sale(model_id="Cab-1", dealer_id=None)]
     source = [sale(revenue=100), sale(model_id="Bus-1", revenue=400)]
-    source += [row | {"date_id": day, "revenue": 10**9} for row in new for day in ("DT9", "DT99991231")]
+    for date_id in ("DT9", "DT99991231"):
+        source += [row | {"date_id": date_id, "revenue": 10**9} for row in new]
     folder = write_dataset(tmp_path, car_sales_source=source, load_watermark=[("DT20240101",)])
-    found = models.unit_price_model(spark, folder).select("model_id", F.round("predicted_revenue", 6))
+    predicted = F.round("predicted_revenue", 6)
+    found = models.unit_price_model(spark, folder).select("model_id", predicted)
     assert bag(found) == {("Van-1", 300): 2, ("Van-2", 100): 2, ("Cab-1", 200): 2}
 
 
 def test_predictions_are_finite_on_wild_prices_and_null_without_any(spark, awkward):
-    assert np.isfinite(np.log(models.unit_price_model(spark, awkward).toPandas().predicted_revenue)).all()
+    predicted = models.unit_price_model(spark, awkward).toPandas().predicted_revenue
+    assert np.isfinite(np.log(predicted)).all()
     untrained = fit_prices(sales(spark, sale(revenue=0)))
     assert bag(untrained.predict(sales(spark, sale())), "predicted_revenue") == {None: 1}
 
@@ -100,21 +105,31 @@ def test_the_forecast_keeps_up_with_last_years_average(spark, folder):
     last_year = rows[rows.month.between(start - 12, start - 1)].groupby("category").units_sold.sum()
 
     found = models.category_demand_forecast(spark, folder).toPandas()
-    cells = list(zip(found.model_category, found.calendar_year * 12 + found.calendar_month - 1, strict=True))
+    months = found.calendar_year * 12 + found.calendar_month - 1
+    cells = list(zip(found.model_category, months, strict=True))
     known = sorted(set(rows[rows.month < start].category))
     assert sorted(cells) == [(category, start + step) for category in known for step in range(6)]
     assert found.actual_units.tolist() == [sold.get(cell, 0) for cell in cells]
     assert (found.forecast_units >= 0).all()
     baseline = found.model_category.map(last_year).fillna(0) / 12
-    errors = [(forecast - found.actual_units).abs().sum() for forecast in (found.forecast_units, baseline)]
-    assert errors[0] <= 1.1 * errors[1]
+    error, baseline_error = (
+        (forecast - found.actual_units).abs().sum() for forecast in (found.forecast_units, baseline)
+    )
+    assert error <= 1.1 * baseline_error
 
 
 def test_the_forecast_does_not_see_the_held_out_months(spark, datasets):
     rows = Dataset(spark, str(datasets / "sf0.01")).read(SOURCE)
     boom = F.col("units_sold") * F.when(F.col("date_id") >= "DT20240701", 9).otherwise(1)
-    calm, booming = (backtest_demand(r).drop("actual_units") for r in (rows, rows.withColumn("units_sold", boom)))
-    assert bag(calm) == bag(booming)
+    calm, booming = backtest_demand(rows), backtest_demand(rows.withColumn("units_sold", boom))
+    assert bag(calm.drop("actual_units")) == bag(booming.drop("actual_units"))
+
+
+def test_a_single_huge_order_barely_moves_the_forecast(spark):
+    months = [f"DT{year}{month:02}01" for year in (2023, 2024) for month in range(1, 13)]
+    steady = [sale(date_id=date_id, units_sold=12) for date_id in months]
+    found = backtest_demand(sales(spark, *steady, sale(date_id=months[12], units_sold=10**6)))
+    assert bag(found, "actual_units", "forecast_units") == {(12, 14): 6}
 
 
 def test_a_season_is_trusted_only_if_it_repeats():
@@ -141,12 +156,13 @@ def test_segments_are_settled_and_no_worse_than_grouping_by_leading_category(spa
     largest = leading.value_counts().sort_index().nlargest(5).index
     assert cost(found.segment) <= cost(leading.where(leading.isin(largest), "-others")) + 1e-12
     means = profiles.groupby(found.segment).mean()
-    distances = pd.DataFrame({segment: ((profiles - mean) ** 2).sum(axis=1) for segment, mean in means.iterrows()})
+    distances = means.T.apply(lambda mean: ((profiles - mean) ** 2).sum(axis=1))
     assert (distances.idxmin(axis=1) == found.segment).mean() >= 0.95
 
 
 def test_dealers_with_the_same_mix_share_a_segment(spark):
-    sold = [("small", "A", 1), ("small", "B", 2), ("large", "B", 20), ("large", "A", 10), ("other", "C", 1)]
+    sold = [("small", "A", 1), ("small", "B", 2), ("large", "B", 20), ("large", "A", 10)]
+    sold.append(("other", "C", 1))
     rows = sales(spark, *(sale(dealer_id=d, model_id=m, units_sold=u) for d, m, u in sold))
     segments = dict(segment_dealers(rows).select("dealer_id", "segment").collect())
     assert segments["small"] == segments["large"] != segments["other"]
@@ -157,7 +173,8 @@ def test_recommendations_hit_more_often_than_the_most_popular_models(spark, fold
     rows = usable_sales(folder, "dealer_id IS NOT NULL")
     past = rows[rows.is_past]
     later = set(zip(rows[rows.is_new].dealer_id, rows[rows.is_new].model_id, strict=True))
-    popular = past.groupby("model_id").dealer_id.nunique().sort_values(ascending=False, kind="stable").index
+    dealers = past.groupby("model_id").dealer_id.nunique()
+    popular = dealers.sort_values(ascending=False, kind="stable").index
     baseline = {
         (dealer, model)
         for dealer, sold in past.groupby("dealer_id").model_id
@@ -170,7 +187,8 @@ def test_recommendations_hit_more_often_than_the_most_popular_models(spark, fold
 
 @on("sf0.001", "awkward")
 def test_shortlists_give_the_same_recommendations_as_scoring_every_model(spark, folder):
-    past = usable_sales(folder, "dealer_id IS NOT NULL AND is_past").assign(day=lambda r: pd.to_datetime(r.day))
+    past = usable_sales(folder, "dealer_id IS NOT NULL AND is_past")
+    past["day"] = pd.to_datetime(past.day)
     sold = past.groupby(["dealer_id", "category", "model_id"], as_index=False).day.max()
     votes = 0.5 ** ((sold.day.max() - sold.day).dt.days / recommendations.HALF_LIFE_DAYS)
     sold["votes"] = (np.fmax(votes, recommendations.FADED_VOTE) * 1e6).round()
@@ -185,4 +203,4 @@ def test_shortlists_give_the_same_recommendations_as_scoring_every_model(spark,
         unsold = scored[~scored.model_id.isin(own.model_id)]
         best = unsold.sort_values(["score", "model_id"], ascending=[False, True]).model_id[:5]
         expected += [(dealer, rank, model) for rank, model in enumerate(best, 1)]
-    assert sorted(map(tuple, models.dealer_model_recommendations(spark, folder).collect())) == expected
+    assert sorted(bag(models.dealer_model_recommendations(spark, folder)).elements()) == expected

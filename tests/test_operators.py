@@ -5,6 +5,7 @@ from __future__ import annotations
 import math
 import random
 import statistics
+from collections import Counter
 from itertools import accumulate, pairwise
 
 import pytest
@@ -14,11 +15,16 @@ from pyspark.sql import functions as F
 
 from forecourt.operators.components import connected_components
 from forecourt.operators.keys import LANES, fresh_key
-from forecourt.operators.ordering import exact_medians, running_max, running_sum, with_earlier
-from forecourt.schemas import BIGINT, DOUBLE, STRING, columns
-from tests.support import MANY_TASKS, frame, settings
+from forecourt.operators.medians import exact_medians
+from forecourt.operators.merge import merge_rows
+from forecourt.operators.running import running_max, running_sum, with_earlier_totals
+from forecourt.schemas import BIGINT, DOUBLE, STRING, schema_of
+from tests.support import MANY_TASKS, bag, frame, settings
 
-few_examples = search(max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck))
+nodes = strategies.integers(0, 25)
+few_examples = search(
+    max_examples=6, deadline=None, derandomize=True, suppress_health_check=list(HealthCheck)
+)
 
 
 @pytest.fixture(autouse=True)
@@ -30,7 +36,8 @@ def many_tasks(spark):
 def test_fresh_keys_are_distinct_compact_and_independent_of_partitioning(spark):
     members = spark.range(100_000).select(F.col("id").cast("string"))
     keys, again = (
-        dict(rows.select("id", fresh_key(["id"], 2**40)).collect()) for rows in (members, members.repartition(3))
+        dict(rows.select("id", fresh_key(["id"], 2**40)).collect())
+        for rows in (members, members.repartition(3))
     )
     assert keys == again
     assert len(set(keys.values())) == 100_000
@@ -39,7 +46,7 @@ def test_fresh_keys_are_distinct_compact_and_independent_of_partitioning(spark):
 
 def test_members_that_hash_alike_still_get_distinct_keys(spark):
     alike = [("a", None), (None, "a"), ("a|b", None), ("a", "b"), (None, None), ("", None)]
-    members = frame(spark, alike, columns(id=STRING, name=STRING))
+    members = frame(spark, alike, schema_of(id=STRING, name=STRING))
     assert members.select(fresh_key(["id", "name"], 0)).distinct().count() == len(alike)
 
 
@@ -47,13 +54,18 @@ def test_running_figures_carry_over_from_range_to_range(spark):
     draw = random.Random(1)
     values = [None] * 200 + [draw.choice([None, draw.randrange(-50, 99)]) for _ in range(800)]
     texts = [None if value is None else f"é{value}" for value in values]
-    rows = frame(spark, zip(range(1000), values, texts), columns(at=BIGINT, value=BIGINT, text=STRING))
+    schema = schema_of(at=BIGINT, value=BIGINT, text=STRING)
+    rows = frame(spark, zip(range(1000), values, texts, strict=True), schema).repartition(5)
 
-    result, totals = with_earlier(rows.repartition(5), ["at"], sum=running_sum("value"), top=running_max("text"))
+    result, totals = with_earlier_totals(
+        rows, ["at"], sum=running_sum("value"), top=running_max("text")
+    )
 
     *sums, grand_sum = accumulate([0, *(value or 0 for value in values)])
-    *tops, grand_top = (top or None for top in accumulate(["", *(text or "" for text in texts)], max))
-    assert [tuple(row) for row in result.orderBy("at").select("sum", "top").collect()] == list(zip(sums, tops))
+    greatest = accumulate(["", *(text or "" for text in texts)], max)
+    *tops, grand_top = (text or None for text in greatest)
+    found = [(row.sum, row.top) for row in result.orderBy("at").collect()]
+    assert found == list(zip(sums, tops, strict=True))
     assert totals == {"sum": grand_sum, "top": grand_top}
 
 
@@ -68,14 +80,14 @@ def test_medians_are_exact_however_close_or_far_apart_the_values_lie(spark):
         "neighbours": [1.0 + step * math.ulp(1.0) for step in range(9)] + [1.005, 1.00000001],
     }
     rows = [(None, 1.0), *((key, value) for key, values in groups.items() for value in values)]
-    medians = exact_medians(frame(spark, rows, columns(key=STRING, price=DOUBLE)), "key", "price")
+    medians = exact_medians(frame(spark, rows, schema_of(key=STRING, price=DOUBLE)), "key", "price")
     assert {row.key: (row.row_count, row.median) for row in medians.collect()} == {
         key: (len(values), statistics.median(values)) for key, values in groups.items()
     }
 
 
 @few_examples
-@given(strategies.lists(strategies.tuples(*[strategies.integers(0, 25)] * 2), min_size=8, max_size=25))
+@given(strategies.lists(strategies.tuples(nodes, nodes), min_size=8, max_size=25))
 @example(list(pairwise(random.Random(3).sample(range(300), 300))))
 def test_components_match_repeated_merging(spark, links):
     groups = {node: {node} for link in links for node in link}
@@ -83,6 +95,35 @@ def test_components_match_repeated_merging(spark, links):
         merged = groups[one] | groups[other]
         groups |= dict.fromkeys(merged, merged)
 
-    found = connected_components(frame(spark, links, columns(a=BIGINT, b=BIGINT)))
+    found = connected_components(frame(spark, links, schema_of(a=BIGINT, b=BIGINT)))
     expected = [(node, min(group)) for node, group in groups.items() if node != min(group)]
     assert sorted(map(tuple, found.collect())) == sorted(expected)
+
+
+def merged_one_by_one(stored: list[tuple], incoming: list[tuple]) -> Counter:
+    def offers(key) -> set:
+        is_stored = key is not None and any(key == stored_key for stored_key, _ in stored)
+        return {value for offered, value in incoming if is_stored and offered == key}
+
+    merged = Counter()
+    for key, value in stored:
+        if len(offers(key)) == 1:
+            merged[key, offers(key).pop(), "matched"] += 1
+        else:
+            merged[key, value, "conflict" if offers(key) else "untouched"] += 1
+    for key, value in incoming:
+        if len(offers(key)) != 1:
+            merged[key, value, "set_aside" if offers(key) else "inserted"] += 1
+    return merged
+
+
+def test_a_merge_matches_its_rules_applied_row_by_row(spark):
+    draw = random.Random(4)
+    stored, incoming = (
+        [(draw.randrange(100) or None, draw.choice([None, "", "a", "a"])) for _ in range(200)]
+        for _ in range(2)
+    )
+    stored.append((None, "a"))
+    incoming.append((None, "a"))
+    sides = (frame(spark, rows, schema_of(key=BIGINT, value=STRING)) for rows in (stored, incoming))
+    assert bag(merge_rows(*sides, on=["key"])) == merged_one_by_one(stored, incoming)

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from concurrent.futures import ThreadPoolExecutor
 
+import pyarrow as pa
 import pytest
 
 from forecourt.queries.index import all_queries, specification
@@ -20,9 +21,12 @@ def outcome(request, spark, datasets):
     is_sample = request.param == "sample"
     folder = str(datasets / "sf0.01") if is_sample else request.getfixturevalue(request.param)
     changes = UNUSUAL_SESSION if request.param == "awkward" else {}
-    with settings(spark, changes), ThreadPoolExecutor(4) as pool:
-        run = {name: pool.submit(lambda q: q(spark, folder).toArrow(), QUERIES[name]) for name in SPECIFIED}
-    return folder, run
+
+    def run(name: str) -> pa.Table:
+        return QUERIES[name](spark, folder).toArrow()
+
+    with settings(spark, changes), ThreadPoolExecutor(6) as pool:
+        return folder, {name: pool.submit(run, name) for name in SPECIFIED}
 
 
 @pytest.mark.parametrize("name", SPECIFIED)
@@ -38,5 +42,8 @@ def test_query_without_sql_returns_nothing_for_empty_tables(spark, empty, name):
 
 def test_branch_report_is_ordered_by_year_then_best_branch(spark, awkward):
     rows = QUERIES["branch_year_report"](spark, awkward).collect()
-    order = [(r.sale_year is not None, r.sale_year, r.total_unit is None, -(r.total_unit or 0)) for r in rows]
+    order = [
+        (row.sale_year is not None, row.sale_year, row.total_unit is None, -(row.total_unit or 0))
+        for row in rows
+    ]
     assert order == sorted(order)

@@ -9,11 +9,11 @@ import pyarrow.parquet as pq
 import pytest
 from pyspark.errors import StreamingQueryException
 
-from forecourt.operators.refine import refine
+from forecourt.operators.silver import to_silver
 from forecourt.plans.dimensions import load_dimension
 from forecourt.queries import streams_sql
 from forecourt.queries.dataset import FACT, Dataset, stored
-from forecourt.schemas import BRONZE, DEALER, DELIVERED_SALE, DIMENSIONS, SALE
+from forecourt.schemas import BRONZE, DEALER, DIMENSIONS, PARKED_SALE, STRING
 from forecourt.streaming import gold, silver
 from forecourt.streaming.deliveries import load_arriving_files
 from forecourt.streaming.runs import StreamRun, watch_parquet
@@ -36,7 +36,7 @@ def run(tmp_path) -> StreamRun:
 
 @pytest.fixture
 def feed(spark, awkward, tmp_path, run):
-    """Feed bronze to a stream in three shuffled files, with a restart and a replayed batch between."""
+    """Feed bronze to a stream in three shuffled files, with a restart and a replayed batch."""
     bronze = pq.read_table(f"{awkward}/car_sales_bronze.parquet")
     order = random.Random(5).sample(range(len(bronze)), len(bronze))
     landing = tmp_path / "landing"
@@ -46,7 +46,8 @@ def feed(spark, awkward, tmp_path, run):
         for part in range(3):
             pq.write_table(bronze.take(order[part::3]), landing / f"{part}.parquet")
             if part > 0:
-                start(watch_parquet(spark, str(landing), BRONZE, files_per_batch=1)).awaitTermination()
+                stream = watch_parquet(spark, str(landing), BRONZE, files_per_batch=1)
+                start(stream).awaitTermination()
                 forget_last_commit(run)
 
     return feed_to
@@ -62,20 +63,20 @@ def forget_last_commit(run: StreamRun) -> None:
 
 def test_silver_gets_each_bronze_row_once(spark, awkward, tmp_path, run, feed):
     folder = str(tmp_path / "silver")
-    feed(lambda bronze: silver.refine_continuously(bronze, folder, run))
+    feed(lambda bronze: silver.append_silver_continuously(bronze, folder, run))
     expected = run_sql(awkward, streams_sql.STREAM_BRONZE_TO_SILVER)
     assert_same_table(spark.read.parquet(folder).toArrow(), expected)
 
 
 def test_a_sale_is_remembered_across_batches_and_restarts(awkward, warehouse, run, feed):
-    seen = warehouse.table("silver", "seen", SALE)
+    seen = warehouse.distinct_sales
     feed(lambda bronze: silver.pass_each_sale_once(bronze, seen, run))
     assert len(seen.history()) == 3
     assert_same_table(seen.read().toArrow(), run_sql(awkward, streams_sql.STREAM_RETRY_DEDUPE))
 
 
-def test_late_rows_bring_back_no_old_name_and_keys_never_change(spark, awkward, warehouse, run, feed):
-    table = warehouse.table("gold", "dealers", gold.streamed_dimension(DEALER))
+def test_late_rows_bring_back_no_old_name_and_keys_stay(spark, awkward, warehouse, run, feed):
+    table = warehouse.live_dimension(DEALER)
     table.adopt(Dataset(spark, awkward).path(stored(DEALER)))
     feed(lambda bronze: gold.upsert_members_continuously(bronze, DEALER, table, run))
 
@@ -85,40 +86,58 @@ def test_late_rows_bring_back_no_old_name_and_keys_never_change(spark, awkward,
     assert set(bag(table.read(), DEALER.key).values()) == {1}
 
 
-def test_the_latest_delivery_of_a_fact_wins_and_the_unresolved_are_parked_once(spark, awkward, run, feed):
+def test_the_latest_delivery_wins_and_the_unresolved_are_parked_once(spark, awkward, run, feed):
     data = Dataset(spark, awkward)
     warehouse = data.sandbox(*DIMENSIONS)
-    fact = warehouse.table("gold", "live", gold.STREAMED_FACT).adopt(data.path(FACT))
-    parked = warehouse.table("quarantine", "parked", gold.PARKED_SALE)
-    feed(lambda bronze: gold.upsert_facts_continuously(bronze, warehouse.dimensions, fact, parked, run))
+    fact = warehouse.live_fact.adopt(data.path(FACT))
+    dimensions, parked = warehouse.dimensions, warehouse.parked_sales
+    feed(lambda bronze: gold.upsert_facts_continuously(bronze, dimensions, fact, parked, run))
 
     assert_same_table(fact.read().toArrow(), run_sql(awkward, streams_sql.STREAM_FACT_UPSERT))
     is_known = " AND ".join(f"{d.id} IN (SELECT {d.id} FROM {stored(d)})" for d in DIMENSIONS)
     unresolved = run_sql(awkward, f"FROM car_sales_bronze WHERE ({is_known}) IS NOT TRUE")
-    assert_same_table(parked.read().toArrow(), unresolved.select(gold.PARKED_SALE.names))
+    assert_same_table(parked.read().toArrow(), unresolved.select(PARKED_SALE.names))
 
 
 def test_parked_sales_become_facts_once_their_members_exist(spark, warehouse):
-    fact = warehouse.table("gold", "live", gold.STREAMED_FACT)
-    parked = warehouse.table("quarantine", "parked", gold.PARKED_SALE)
+    fact = warehouse.live_fact
+    parked = warehouse.parked_sales
     parked.append(sales(spark, sale(revenue=1), sale(revenue=2, dealer_id="still unknown")))
     for dimension, table in warehouse.dimensions.items():
-        load_dimension(refine(sales(spark, sale())), dimension, table)
+        load_dimension(to_silver(sales(spark, sale())), dimension, table)
 
     gold.replay_parked(warehouse.read_dimensions(), fact, parked)
     assert (bag(fact.read(), "revenue"), bag(parked.read(), "revenue")) == ({1: 1}, {2: 1})
 
 
+def test_no_sale_is_lost_if_its_members_appear_before_a_batch_is_replayed(spark, warehouse, run):
+    landing, tables = f"{warehouse.root}/landing", (warehouse.live_fact, warehouse.parked_sales)
+    sales(spark, sale()).write.parquet(landing)
+
+    def stream() -> None:
+        bronze = watch_parquet(spark, landing, BRONZE)
+        query = gold.upsert_facts_continuously(bronze, warehouse.dimensions, *tables, run)
+        query.awaitTermination()
+
+    with pytest.raises(StreamingQueryException), stopping_before_publish(warehouse.parked_sales):
+        stream()
+    for dimension, table in warehouse.dimensions.items():
+        load_dimension(to_silver(sales(spark, sale())), dimension, table)
+    stream()
+    assert [table.read().count() for table in tables] == [1, 0]
+
+
 def test_weekly_totals_count_every_row_once_however_late(awkward, warehouse, run, feed):
-    totals = warehouse.table("gold", "weeks", gold.WEEKLY_SALES)
+    totals = warehouse.weekly_sales
     feed(lambda bronze: gold.total_weeks_continuously(bronze, totals, run))
-    assert_same_table(totals.read().toArrow(), run_sql(awkward, streams_sql.STREAM_WEEKLY_CATEGORY_SALES))
+    expected = run_sql(awkward, streams_sql.STREAM_WEEKLY_CATEGORY_SALES)
+    assert_same_table(totals.read().toArrow(), expected)
 
 
-def test_arriving_files_are_loaded_once_even_if_a_batch_stops_between_its_tables(warehouse, tmp_path, run):
+def test_files_are_loaded_once_even_if_a_batch_stops_between_its_tables(warehouse, tmp_path, run):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    accepted = warehouse.table("source", "accepted", DELIVERED_SALE)
+    accepted = warehouse.source_table()
 
     def load() -> None:
         load_arriving_files(str(inbox), accepted, warehouse.rejected_lines, run).awaitTermination()
@@ -129,12 +148,13 @@ def test_arriving_files_are_loaded_once_even_if_a_batch_stops_between_its_tables
     (inbox / "b.csv").write_text(f"Note,{HEADER}\nhello,{record(2)}")
     load()
     load()
-    assert bag(accepted.read(), "file_name", "revenue") == {("a.csv", 1): 1, ("b.csv", 2): 1}
+    loaded = bag(accepted.read(file_name=STRING), "file_name", "revenue")
+    assert loaded == {("a.csv", 1): 1, ("b.csv", 2): 1}
     assert bag(warehouse.rejected_lines.read(), "file_name", "line_no") == {("a.csv", 3): 1}
 
 
 def test_with_an_interval_a_stream_keeps_watching(spark, warehouse, tmp_path):
-    landing, seen = str(tmp_path / "landing"), warehouse.table("silver", "seen", SALE)
+    landing, seen = str(tmp_path / "landing"), warehouse.distinct_sales
     sales(spark).write.parquet(landing)
     run = StreamRun(str(tmp_path / "checkpoint"), interval="100 milliseconds")
     stream = silver.pass_each_sale_once(watch_parquet(spark, landing, BRONZE), seen, run)

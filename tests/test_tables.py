@@ -6,18 +6,19 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
-from forecourt.schemas import BIGINT, STRING, columns
+from forecourt.schemas import BIGINT, STRING, schema_of
 from forecourt.sources.files import Files
 from forecourt.sources.scratch import materialize, scratch_scope, shared_folder
 from forecourt.sources.tables import Table
+from forecourt.sources.versions import ConcurrentWriteError
 from tests.support import Stopped, bag, stopping_before_publish
 
-NUMBERS = columns(id=BIGINT)
+NUMBERS = schema_of(id=BIGINT)
 
 
 @pytest.fixture
 def table(spark, tmp_path) -> Table:
-    return Table(spark, str(tmp_path / "a table+%20[1]"), NUMBERS)
+    return Table(spark, str(tmp_path / "a table+%20[1]{2,3}"), NUMBERS)
 
 
 def ids(rows) -> list[int]:
@@ -36,7 +37,8 @@ def test_every_version_stays_readable_and_can_be_restored(spark, table):
     table.replace(table.read().select((F.col("id") + 10).alias("id")))
     table.restore(1)
 
-    assert [version.operation for version in table.history()] == ["create", "append", "replace", "restore"]
+    operations = [version.operation for version in table.history()]
+    assert operations == ["create", "append", "replace", "restore"]
     assert [ids(table.read(number)) for number in range(3)] == [[0, 1], [0, 0, 1], [10, 10, 11]]
     assert ids(table.read()) == [0, 0, 1]
     with pytest.raises(LookupError):
@@ -81,6 +83,38 @@ def test_replacing_files_leaves_all_other_files_in_place(spark, table):
         table.replace_files(files, spark.range(1), "delete")
 
 
+def test_replacing_a_file_lists_no_folder_but_its_own(spark, table):
+    table.partitioned_by("ten", F.expr("id div 10")).replace(spark.range(30))
+    table.replace_files(table.files_holding(lambda rows: rows.where("id = 5")), spark.range(1), "x")
+
+    assert ids(table.read()) == [0, *range(10, 30)]
+    assert {"ten=1", "ten=2"} < {Path(path).name for path in table.version().paths}
+    assert [ids(rows) for rows in table.read_difference(0, 1)] == [list(range(10)), [0]]
+
+
+def test_a_write_that_is_overtaken_fails_and_loses_nothing(spark, table, monkeypatch):
+    rival = Table(spark, table.path, NUMBERS)
+
+    def stage_slowly(rows):
+        rival.append(spark.range(7, 8))
+        return rival.stage(rows)
+
+    monkeypatch.setattr(table, "stage", stage_slowly)
+    with pytest.raises(ConcurrentWriteError):
+        table.append(spark.range(1))
+    assert ids(table.read()) == [7]
+
+
+def test_only_folders_that_no_kept_version_reads_are_obsolete(spark, table):
+    table.replace(spark.range(1))
+    replaced, unpublished = table.location(), table.stage(spark.range(1))
+    table.replace(spark.range(4, numPartitions=2))
+    table.replace_files(table.files_holding(lambda rows: rows.where("id = 0")), spark.range(1), "x")
+
+    assert set(table.obsolete_folders()) == {replaced, unpublished}
+    assert table.obsolete_folders(keep=3) == [unpublished]
+
+
 def test_adopted_data_is_neither_copied_nor_changed(spark, table, tmp_path):
     outside = tmp_path / "outside"
     spark.range(3).write.parquet(str(outside))
@@ -91,7 +125,7 @@ def test_adopted_data_is_neither_copied_nor_changed(spark, table, tmp_path):
     assert sorted(outside.iterdir()) == listing
 
 
-def test_notes_are_read_only_on_request(spark, table):
+def test_audit_columns_are_read_only_on_request(spark, table):
     table.append(spark.range(1))
     table.append(spark.range(1, 2).withColumn("why", F.lit("late")))
     assert table.read().columns == ["id"]
@@ -105,17 +139,49 @@ def test_a_split_write_sends_each_row_to_one_table(spark, table, tmp_path, limit
     assert (ids(table.read()), ids(aside.read())) == (list(range(limit)), list(range(limit, 4)))
 
 
+def test_a_catalog_table_can_lose_all_its_rows_and_gain_new_ones(spark, warehouse, table):
+    named = warehouse.catalog_table("gold", "numbers", NUMBERS)
+    named.write_split(spark.range(2), F.lit(True), table, "split")
+    assert ids(named.read_by_name()) == []
+    named.append(spark.range(1))
+    assert ids(named.read_by_name()) == [0]
+
+
 def test_the_catalog_entry_follows_the_current_version(spark, warehouse):
     table = warehouse.catalog_table("gold", "numbers", NUMBERS)
     table.replace(spark.range(2))
     assert ids(spark.sql(f"SELECT * FROM {table.name}")) == [0, 1]
-    table.append(spark.range(1))
-    assert ids(spark.table(table.name)) == [0, 0, 1]
+    table.replace(spark.range(1))
+    assert ids(spark.table(table.name)) == [0]
     table.restore(0)
     assert ids(spark.table(table.name)) == [0, 1]
     assert spark.catalog.getTable(table.name).tableType == "EXTERNAL"
 
 
+def test_a_catalog_table_is_appended_to_without_copying_it(spark, warehouse, table):
+    name = warehouse.catalog_table("gold", "numbers", NUMBERS).name
+    named = Table(spark, table.path, NUMBERS, name)
+    named.replace(spark.range(2))
+    named.append(spark.range(1).withColumn("why", F.lit("late")))
+    named.partitioned_by("ten", F.expr("id div 10")).append(spark.range(9, 11))
+
+    assert spark.table(name).schema == NUMBERS
+    assert ids(spark.table(name)) == [0, 0, 1, 9, 10]
+    assert set(named.read(0).inputFiles()) < set(spark.table(name).inputFiles())
+    named.restore(0)
+    assert ids(spark.table(name)) == [0, 1]
+    named.write_split(spark.range(1), F.lit(True), warehouse.table("gold", "aside", NUMBERS), "x")
+    assert ids(spark.table(name)) == []
+
+
+def test_a_table_that_owns_its_data_is_never_repointed(spark, warehouse):
+    table = warehouse.catalog_table("gold", "numbers", NUMBERS)
+    spark.range(7, 8).write.saveAsTable(f"{table.name}_theirs")
+    with pytest.raises(ValueError, match="owns its data"):
+        Table(spark, table.path, NUMBERS, f"{table.name}_theirs").replace(spark.range(1))
+    assert ids(spark.table(f"{table.name}_theirs")) == [7]
+
+
 def test_opening_a_table_recreates_a_lost_catalog_entry(spark, warehouse):
     table = warehouse.catalog_table("gold", "numbers", NUMBERS)
     table.replace(spark.range(2))
