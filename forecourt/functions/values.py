@@ -17,6 +17,11 @@ def sum_or_zero(value: Column | str) -> Column:
     return F.coalesce(F.sum(value), F.lit(0))
 
 
+def wide_sum(name: str) -> Column:
+    """A sum of whole numbers that fails only if the total, not a partial sum, exceeds 64 bits."""
+    return F.sum(F.col(name).cast("decimal(28, 0)")).cast("bigint")
+
+
 def all_of(conditions: Iterable[Column]) -> Column:
     """The conditions joined by AND."""
     return reduce(and_, conditions)

@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.values import wide_sum
 from forecourt.operators.frames import union_all
 from forecourt.plans.load import run_load, run_load_from_files, run_slice_load, stage_tables
 from forecourt.queries.dataset import BRONZE, DELIVERIES, FACT, WATERMARK, Dataset
@@ -32,7 +33,7 @@ def warehouse_from_files(spark: SparkSession, folder: str) -> DataFrame:
         warehouse.read_star()
         .facts_by(["date_id"])
         .groupBy("date_id")
-        .agg(F.count("*").alias("fact_rows"), F.sum("revenue").alias("revenue"))
+        .agg(F.count("*").alias("fact_rows"), wide_sum("revenue").alias("revenue"))
     )
 
 
