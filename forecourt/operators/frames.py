@@ -6,6 +6,7 @@ from collections.abc import Iterable, Sequence
 from functools import reduce
 from typing import Any
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, StructType
@@ -31,6 +32,19 @@ def join_on(
     return rows.join(table.withColumnsRenamed(renamed), condition, how).drop(*renamed.values())
 
 
+def with_origin(rows: DataFrame, name: str) -> DataFrame:
+    """Add a number for where each row was read: its partition and its place in a Parquet file.
+
+    Shuffling by it spreads even exact copies. Unlike a random number it does not depend on the
+    order of the rows, so a task that is run again sends each row where its first attempt did.
+    """
+    try:
+        place = F.hash(rows.metadataColumn("_metadata").row_index)
+        return rows.withColumn(name, F.spark_partition_id().bitwiseXOR(place))
+    except AnalysisException:
+        return rows.withColumn(name, F.spark_partition_id())
+
+
 def max_value(rows: DataFrame, column: str) -> Any:
     """The greatest value of a column, or None if it has none."""
     return rows.agg(F.max(column)).first()[0]

@@ -3,16 +3,28 @@
 from __future__ import annotations
 
 from collections.abc import Iterable, Sequence
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.values import row_hash
-from forecourt.operators.frames import join_on
+from forecourt.operators.frames import join_on, with_origin
 from forecourt.operators.sizes import fits_broadcast
 from forecourt.operators.skew import hot_keys
 from forecourt.session import shuffle_partitions
 
+# Salts are hashed to tasks, so with just one per task some tasks would get several and others none.
+SALTS_PER_TASK = 4
+
+
+class _Step(NamedTuple):
+    """One join of a chain, with the hashes of the keys that have to be salted for it."""
+
+    table: DataFrame
+    keys: list[str]
+    hot: list[int]
+
 
 def lookup(
     rows: DataFrame,
@@ -39,35 +51,32 @@ def lookup_each(
 
     Hot keys are sought in the original ``rows``, so finding them never repeats an earlier join.
     """
-    joined = rows
-    for table, on in tables:
-        keys = [on] if isinstance(on, str) else list(on)
-        if fits_broadcast(table):
-            joined = join_on(joined, F.broadcast(table), keys, how, null_safe)
-            continue
-        needed = table.select(*keys).distinct() if how in ("semi", "anti") else table
-        if hot := hot_keys(rows, keys):
-            joined = join_on(*_salt(joined, needed, keys, hot), [*keys, "_salt"], how, null_safe)
+    steps = [_prepare(rows, table, on, how) for table, on in tables]
+    joined = with_origin(rows, "_origin") if any(step.hot for step in steps) else rows
+    for step in steps:
+        if step.hot:
+            joined = _salted_join(joined, step, how, null_safe)
         else:
-            joined = join_on(joined, needed, keys, how, null_safe)
-    return joined.drop("_salt", "_origin")
+            joined = join_on(joined, step.table, step.keys, how, null_safe)
+    return joined.drop("_origin")
 
 
-def _salt(
-    rows: DataFrame, table: DataFrame, keys: Sequence[str], hot: Sequence[int]
-) -> tuple[DataFrame, DataFrame]:
-    """Split the hot keys of ``rows`` by a ``_salt``, and repeat their ``table`` rows for each salt.
+def _prepare(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str) -> _Step:
+    keys = [on] if isinstance(on, str) else list(on)
+    if fits_broadcast(table):
+        return _Step(F.broadcast(table), keys, hot=[])
+    if how in ("semi", "anti"):
+        table = table.select(*keys).distinct()
+    return _Step(table, keys, hot_keys(rows, keys))
 
-    The salt is the partition that a row came from. That spreads even exact copies, and a task that
-    is run again sends each row where its first attempt did. The ``_origin`` stays with the row for
-    later joins, since each shuffle would merge some of the partitions.
-    """
+
+def _salted_join(rows: DataFrame, step: _Step, how: str, null_safe: bool) -> DataFrame:
+    """Split the rows of each hot key by a salt, and repeat that key's table rows for every salt."""
+    table, keys, hot = step
     if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"both sides need the same types for {', '.join(keys)}")
-    salts = shuffle_partitions(rows.sparkSession)
-    is_hot = row_hash(keys).isin(hot)
-    if "_origin" not in rows.columns:
-        rows = rows.withColumn("_origin", F.spark_partition_id())
-    own_salt = F.when(is_hot, F.col("_origin") % salts).otherwise(0)
-    every_salt = F.sequence(F.lit(0), F.when(is_hot, salts - 1).otherwise(0))
-    return rows.withColumn("_salt", own_salt), table.withColumn("_salt", F.explode(every_salt))
+    tasks = shuffle_partitions(rows.sparkSession)
+    salts = F.when(row_hash(keys).isin(hot), SALTS_PER_TASK * tasks).otherwise(1)
+    split = rows.withColumn("_salt", F.pmod("_origin", salts))
+    repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
+    return join_on(split, repeated, [*keys, "_salt"], how, null_safe).drop("_salt")

@@ -20,6 +20,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
+from forecourt.operators.frames import with_origin
 from forecourt.schemas import schema_of
 from forecourt.sources import catalog
 from forecourt.sources.files import Files, escape_glob, parents, path_of
@@ -160,8 +161,12 @@ class Table:
         """Write ``rows`` to a new folder that no reader sees yet, to be checked and published."""
         labels = list(self._partitions)
         if labels:
-            gathered = rows.withColumns(self._partitions).hint("rebalance", *labels)
-            rows = gathered.sortWithinPartitions(*labels, *self._order)
+            rows = (
+                with_origin(rows.withColumns(self._partitions), "_origin")
+                .repartitionByRange(*labels, *self._order, "_origin")
+                .drop("_origin")
+                .sortWithinPartitions(*labels, *self._order)
+            )
         return self._write_folder(rows, labels)
 
     def publish(self, paths: Sequence[str], operation: str, base: Version | None = None) -> None:
@@ -190,7 +195,7 @@ class Table:
     def partitioned_by(self, label: str, value: Column, order: Sequence[str] = ()) -> Table:
         """A handle that writes one subfolder per ``value``, in few large files sorted by ``order``.
 
-        A value with very many rows is still written by several tasks.
+        The files cover separate ranges of that order, and all tasks write about as many rows.
         """
         handle = copy.copy(self)
         handle._partitions, handle._order = {label: value}, order

@@ -27,8 +27,9 @@ def steps(plan: str) -> list[str]:
 
 
 def columns_read(plan: str) -> list[set[str]]:
+    """The stored columns that each scan reads. Those that Spark generates start with ``_``."""
     schemas = re.findall(r"ReadSchema: struct<(.*)>", plan)
-    return [set(re.findall(r"(\w+):", schema)) for schema in schemas]
+    return [set(re.findall(r"\b([a-z]\w*):", schema)) for schema in schemas]
 
 
 def test_both_bounds_of_a_slice_reach_the_parquet_reader(data):
