@@ -75,8 +75,8 @@ def _ranked_models(sold: DataFrame) -> DataFrame:
     """Each model's share of the dealers' votes and its rank, in its category and in the market."""
     age = (max_value(sold, "last_day") or 0) - F.col("last_day")
     vote = F.greatest(F.pow(0.5, age / HALF_LIFE_DAYS), F.lit(FADED_VOTE))
-    # Decimal sums do not depend on the order of addition, so equal models stay exactly tied.
-    votes = F.sum(vote.cast("decimal(8, 6)")).cast("double").alias("votes")
+    # Whole millionths add up alike in any order, so equal models stay exactly tied.
+    votes = F.sum(F.rint(vote * 1e6).cast("bigint")).alias("votes")
     order = [F.desc("votes"), F.col("model_id")]
     ranked, grand_totals = with_earlier_totals(
         sold.groupBy("model_id").agg(votes),

@@ -5,18 +5,26 @@
 
 from __future__ import annotations
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import period
-from forecourt.operators.frames import union_all
+from forecourt.operators.frames import union_all, with_origin
 from forecourt.operators.joins import lookup
+from forecourt.operators.running import running_sum, with_earlier_totals
+from forecourt.schemas import INT
 from forecourt.sources.tables import Table
 
+# A task writes up to the greater number of rows, or down to the lesser if cores would be idle.
+MIN_ROWS_PER_TASK = 50_000
+MAX_ROWS_PER_TASK = 10_000_000
+
 
 def by_month(table: Table) -> Table:
     """A handle that writes one ``period`` folder per month, so a date range lies in few files."""
-    return table.partitioned_by("period", period(), order=["date_id"])
+    return table.partitioned_by("period", _in_date_ranges)
 
 
 def on_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:
@@ -40,3 +48,24 @@ def replace_dates(table: Table, dates: DataFrame, rows: DataFrame, operation: st
     if files or not dates.isEmpty():
         other_dates = lookup(table.read_paths(files), dates, dates.columns, "anti")
         table.replace_files(files, union_all([other_dates, rows]), operation)
+
+
+def _in_date_ranges(sales: DataFrame) -> DataFrame:
+    """Add the ``period``, and give each task an equally long stretch of the sales in date order.
+
+    The stretches follow from a count per date, which reads one column where ``repartitionByRange``
+    would read all of them for its sample. A date with very many sales spans several tasks.
+    """
+    order = ["period", "date_id"]
+    counts = sales.groupBy("date_id").agg(F.count("*").alias("_rows"), period().alias("period"))
+    dates, grand_totals = with_earlier_totals(counts, order, _start=running_sum("_rows"))
+    rows, cores = grand_totals["_start"], sales.sparkSession.sparkContext.defaultParallelism
+    rows_per_task = min(max(math.ceil(rows / cores), MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
+
+    position = F.col("_start") + F.pmod(F.xxhash64("_place"), "_rows")
+    return (
+        lookup(with_origin(sales, "_place"), dates, "date_id", "inner", null_safe=True)
+        .repartitionById(math.ceil(rows / rows_per_task) or 1, (position / rows_per_task).cast(INT))
+        .select(*sales.columns, "period")
+        .sortWithinPartitions(*order)
+    )

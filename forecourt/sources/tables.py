@@ -20,7 +20,6 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from forecourt.operators.frames import with_origin
 from forecourt.schemas import schema_of
 from forecourt.sources import catalog
 from forecourt.sources.files import Files, escape_glob, parents, path_of
@@ -40,8 +39,8 @@ class Table:
         self.path = self._files.qualify(path)
         self._versions = Versions(self._files, f"{self.path}/_versions")
         self._step: dict[str, int] = {}
-        self._partitions: dict[str, Column] = {}
-        self._order: Sequence[str] = ()
+        self._subfolders: list[str] = []
+        self._arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
 
     # Versions
 
@@ -159,15 +158,7 @@ class Table:
 
     def stage(self, rows: DataFrame) -> str:
         """Write ``rows`` to a new folder that no reader sees yet, to be checked and published."""
-        labels = list(self._partitions)
-        if labels:
-            rows = (
-                with_origin(rows.withColumns(self._partitions), "_origin")
-                .repartitionByRange(*labels, *self._order, "_origin")
-                .drop("_origin")
-                .sortWithinPartitions(*labels, *self._order)
-            )
-        return self._write_folder(rows, labels)
+        return self._write_folder(self._arrange(rows), self._subfolders)
 
     def publish(self, paths: Sequence[str], operation: str, base: Version | None = None) -> None:
         """Make ``paths`` the table's content, in one atomic step.
@@ -192,13 +183,13 @@ class Table:
 
     # Handles that write in a special way
 
-    def partitioned_by(self, label: str, value: Column, order: Sequence[str] = ()) -> Table:
-        """A handle that writes one subfolder per ``value``, in few large files sorted by ``order``.
+    def partitioned_by(self, column: str, arrange: Callable[[DataFrame], DataFrame]) -> Table:
+        """A handle that writes one subfolder per value of ``column``.
 
-        The files cover separate ranges of that order, and all tasks write about as many rows.
+        ``arrange`` adds that column to the rows, and decides which task writes which of them.
         """
         handle = copy.copy(self)
-        handle._partitions, handle._order = {label: value}, order
+        handle._subfolders, handle._arrange = [column], arrange
         return handle
 
     def at_step(self, job: str, step: int) -> Table:

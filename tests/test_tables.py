@@ -25,6 +25,10 @@ def ids(rows) -> list[int]:
     return sorted(bag(rows, "id").elements())
 
 
+def with_tens(rows):
+    return rows.withColumn("ten", F.expr("id div 10"))
+
+
 def test_a_missing_table_reads_as_empty_with_its_schema(table):
     assert not table.exists()
     assert table.read().dtypes == [("id", "bigint")]
@@ -84,7 +88,7 @@ def test_replacing_files_leaves_all_other_files_in_place(spark, table):
 
 
 def test_replacing_a_file_lists_no_folder_but_its_own(spark, table):
-    table.partitioned_by("ten", F.expr("id div 10")).replace(spark.range(30))
+    table.partitioned_by("ten", with_tens).replace(spark.range(30))
     table.replace_files(table.files_holding(lambda rows: rows.where("id = 5")), spark.range(1), "x")
 
     assert ids(table.read()) == [0, *range(10, 30)]
@@ -163,7 +167,7 @@ def test_a_catalog_table_is_appended_to_without_copying_it(spark, warehouse, tab
     named = Table(spark, table.path, NUMBERS, name)
     named.replace(spark.range(2))
     named.append(spark.range(1).withColumn("why", F.lit("late")))
-    named.partitioned_by("ten", F.expr("id div 10")).append(spark.range(9, 11))
+    named.partitioned_by("ten", with_tens).append(spark.range(9, 11))
 
     assert spark.table(name).schema == NUMBERS
     assert ids(spark.table(name)) == [0, 0, 1, 9, 10]
