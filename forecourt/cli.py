@@ -12,7 +12,8 @@ from pyspark.sql import SparkSession
 
 from forecourt.audits.source import load_status
 from forecourt.audits.star import integrity
-from forecourt.plans import bronze
+from forecourt.plans.bronze import resync
+from forecourt.plans.by_date import compact
 from forecourt.plans.deliveries import load_whole_files
 from forecourt.plans.ingest import backfill, read_watermark
 from forecourt.plans.load import STAGES, run_load, run_slice_load, stage_tables
@@ -94,12 +95,12 @@ def _status(spark: SparkSession, options: Namespace) -> None:
 def _resync(spark: SparkSession, options: Namespace) -> None:
     """Copy again the dates on which bronze has drifted from the source."""
     warehouse = _warehouse(spark, options)
-    bronze.resync(_source(warehouse, options), warehouse.bronze, warehouse.watermark)
+    resync(_source(warehouse, options), warehouse.bronze, warehouse.watermark)
 
 
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite bronze or silver as monthly folders."""
-    bronze.compact(_table(spark, options))
+    compact(_table(spark, options))
 
 
 def _refresh(spark: SparkSession, options: Namespace) -> None:

@@ -43,7 +43,7 @@ def price_index(sales: DataFrame) -> DataFrame:
 
 
 def _model_months(sales: DataFrame) -> DataFrame:
-    """One row per model, whose ``cells`` hold its rows and summed log prices in each month."""
+    """One row per model, with one of its ``cells`` per month: the rows and summed log prices."""
     return (
         sales.where(F.isnotnull("model_id") & is_priced())
         .withColumn("day", calendar_date())

@@ -66,7 +66,7 @@ def recommend_models(sales: DataFrame, count: int = 5) -> DataFrame:
 
 
 def _first_lacking(rank: str, count: int) -> Column:
-    """The ``count`` best ranks that a dealer's group of distinct models does not hold."""
+    """The ``count`` best ranks that a dealer lacks. It holds at most one for each model."""
     enough = F.sequence(F.lit(1), F.count(rank) + count)
     return F.slice(F.array_except(enough, F.collect_list(rank)), 1, count).alias(rank)
 

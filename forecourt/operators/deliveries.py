@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 from forecourt.functions.delimited import split_fields, whole_number
 from forecourt.functions.values import any_of, nested_literal
 from forecourt.operators.joins import lookup
-from forecourt.operators.sizes import materialize_if_large
+from forecourt.operators.sizes import materialize_if_large, on_all_cores
 from forecourt.schemas import DELIVERED_LINE, HEADER_NAMES, SALE, SALE_COLUMNS, STRING
 
 _NUMBER_TYPES = {field.name: field.dataType for field in SALE if field.dataType != STRING}
@@ -110,9 +110,8 @@ def _layouts(lines: DataFrame) -> DataFrame:
 def _fields_by_name(lines: DataFrame) -> DataFrame:
     """Every non-empty line with the text of each sale column, and any ``fault`` in its shape."""
     layouts = materialize_if_large(_layouts(lines))
-    split = lookup(_non_empty(lines), layouts, "file_name", "inner").withColumn(
-        "fields", split_fields(F.col("line_text"))
-    )
+    described = lookup(on_all_cores(_non_empty(lines)), layouts, "file_name", "inner")
+    split = described.withColumn("fields", split_fields(F.col("line_text")))
     fits_header = F.array_size("fields").eqNullSafe(F.col("field_count"))
     fields, positions = F.col("fields"), F.col("positions")
     return split.select(

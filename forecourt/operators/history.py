@@ -20,6 +20,7 @@ from forecourt.sources.scratch import materialize
 
 KEPT = "kept"
 CLOSED = "closed"
+CORRECTED = "corrected"
 
 
 def name_versions(sales: DataFrame, dimension: Dimension) -> DataFrame:
@@ -81,6 +82,30 @@ def merge_versions(
     )
 
 
+def correct_versions(
+    history: DataFrame, sales: DataFrame, dimension: Dimension, above: int
+) -> DataFrame:
+    """Derive a stored ``history`` anew from all ``sales``, and tell each version's ``outcome``.
+
+    This takes in late, changed and deleted sales, which ``merge_versions`` cannot. A version that
+    still starts on the same date keeps its key: it is ``kept``, or ``corrected`` if its name or end
+    has changed. Others are ``inserted`` with a key greater than ``above``, or disappear.
+    """
+    identity, content = [dimension.id, "valid_from"], F.struct(dimension.attribute, "valid_to")
+    stored = history.select(*identity, "version_key", content.alias("_stored"))
+    versions = materialize(name_versions(sales, dimension).join(stored, identity, "left"))
+
+    is_stored = F.isnotnull("_stored")
+    inserted = with_version_keys(versions.where(~is_stored), dimension, above)
+    outcome = F.when(~is_stored, INSERTED).when(content == F.col("_stored"), KEPT)
+    return (
+        versions.where(is_stored)
+        .unionByName(inserted)
+        .withColumn("outcome", outcome.otherwise(CORRECTED))
+        .drop("_stored")
+    )
+
+
 def _named(sales: DataFrame, dimension: Dimension) -> DataFrame:
     needed = [*dimension.member_columns, "date_id"]
     return sales.select(*needed).where(all_present(needed))

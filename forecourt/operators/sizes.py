@@ -1,4 +1,4 @@
-"""Size checks that decide between a broadcast and a shuffle. They run no job.
+"""Size checks that decide between a broadcast and a shuffle.
 
 The limit is the session's ``spark.sql.autoBroadcastJoinThreshold``, and the sizes are the ones that
 Spark derives from the files a DataFrame reads. A source of unknown size counts as huge.
@@ -10,6 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.sources.scratch import materialize
 
+# By default Spark gives a task at least this much of a file.
+MIN_BYTES_PER_TASK = 4 * 2**20
+
 
 def fits_broadcast(rows: DataFrame) -> bool:
     """Whether ``rows`` are within the broadcast limit."""
@@ -18,9 +21,15 @@ def fits_broadcast(rows: DataFrame) -> bool:
 
 def reads_little(rows: DataFrame) -> bool:
     """Whether all inputs together stay within a tenth of the limit, which no task would notice."""
-    inputs = _plan(rows).collectLeaves()
-    size = sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
-    return size * 10 <= _broadcast_limit(rows.sparkSession)
+    return _input_size(rows) * 10 <= _broadcast_limit(rows.sparkSession)
+
+
+def on_all_cores(rows: DataFrame) -> DataFrame:
+    """Shuffle an input that is too small to occupy every core, ahead of costly work on each row."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    if reads_little(rows) or _input_size(rows) >= cores * MIN_BYTES_PER_TASK:
+        return rows
+    return rows.hint("rebalance")
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:
@@ -36,5 +45,10 @@ def _plan(rows: DataFrame):
     return rows._jdf.queryExecution().optimizedPlan()
 
 
+def _input_size(rows: DataFrame) -> int:
+    inputs = _plan(rows).collectLeaves()
+    return sum(inputs.apply(index).stats().sizeInBytes() for index in range(inputs.size()))
+
+
 def _broadcast_limit(spark: SparkSession) -> int:
     return spark._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()

@@ -1,41 +1,23 @@
-"""Upkeep of the bronze layer. Readers see the old content until a job has finished."""
+"""Repairs of the bronze layer. Readers see the old content until a job has finished."""
 
 from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Window
 from pyspark.sql import functions as F
 
 from forecourt.audits.bronze import drifted_dates, recopied_dates
 from forecourt.operators.joins import lookup
 from forecourt.operators.skew import repeat_rows
-from forecourt.plans.by_date import by_month, on_dates, replace_dates
+from forecourt.plans.by_date import on_dates, replace_dates
 from forecourt.plans.ingest import load_time, read_watermark, utc_now
-from forecourt.schemas import BRONZE, SALE_COLUMNS, STRING, schema_of
-from forecourt.sources.files import escape_glob
+from forecourt.schemas import BRONZE, SALE_COLUMNS
 from forecourt.sources.sales import SaleSource
 from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.tables import Table
 
 
-def compact(table: Table) -> None:
-    """Rewrite a table of sales as one folder of large, date-sorted files per month."""
-    base = table.version()
-    rows = table.read_paths(base.paths)
-    staged = by_month(table).stage(rows)
-    expected, written = rows.count(), table.read_paths([staged]).count()
-    if written != expected:
-        raise RuntimeError(f"compaction wrote {written} of {expected} rows; nothing was published")
-    table.publish([staged], "compact", base)
-
-
-def read_periods(table: Table) -> DataFrame:
-    """A freshly compacted table with its ``period``; a filter on that skips whole folders."""
-    reader = table.spark.read.schema(schema_of(table.schema, period=STRING))
-    return reader.parquet(escape_glob(table.location()))
-
-
 @scratch_scope()
 def repair_retries(bronze: Table) -> None:
     """Remove the copies that retried runs left, but keep the repeats that the source itself had.

@@ -6,12 +6,19 @@ from pyspark.sql import DataFrame
 
 from forecourt.operators.calendar import calendar
 from forecourt.operators.dimensions import first_dimension, merge_members
-from forecourt.operators.history import merge_versions, name_versions, with_version_keys
+from forecourt.operators.history import (
+    correct_versions,
+    merge_versions,
+    name_versions,
+    with_version_keys,
+)
 from forecourt.operators.keys import greatest_key
 from forecourt.schemas import SALE_DATE, Dimension
 from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.tables import Table
 
+_RESYNC = "resync"
+
 
 @scratch_scope()
 def load_dimension(
@@ -44,13 +51,22 @@ def load_dimension(
 def load_history(sales: DataFrame, dimension: Dimension, table: Table) -> None:
     """Create the dimension's history if it is missing, else continue it with later ``sales``."""
     if table.exists():
-        stored = table.read()
-        above = greatest_key("version_key", stored)
-        table.replace(merge_versions(stored, sales, dimension, above), "merge")
+        above = _greatest_version_key(table)
+        table.replace(merge_versions(table.read(), sales, dimension, above), "merge")
     else:
         table.replace(with_version_keys(name_versions(sales, dimension), dimension), "create")
 
 
+@scratch_scope()
+def resync_history(sales: DataFrame, dimension: Dimension, table: Table) -> None:
+    """Correct the dimension's history from all ``sales``, after some came late or were changed.
+
+    Versions may split or vanish, so facts that point to them have to be rebuilt afterwards.
+    """
+    above = _greatest_version_key(table)
+    table.replace(correct_versions(table.read(), sales, dimension, above), _RESYNC)
+
+
 def load_calendar(sales: DataFrame, dates: DataFrame, table: Table) -> int:
     """Publish the calendar that extends the date dimension ``dates``.
 
@@ -59,3 +75,9 @@ def load_calendar(sales: DataFrame, dates: DataFrame, table: Table) -> int:
     above = greatest_key(SALE_DATE.key, dates)
     table.replace(calendar(sales, dates, above), "build")
     return above
+
+
+def _greatest_version_key(history: Table) -> int:
+    """Keys that a resync removed count too, so that no key is ever given out twice."""
+    before_resyncs = (v.number - 1 for v in history.history() if v.operation == _RESYNC)
+    return greatest_key("version_key", history.read(), *map(history.read, before_resyncs))

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable
+from functools import cache
 
 from pyspark.sql import DataFrame
 
@@ -90,11 +91,17 @@ def run_slice_load(warehouse: Warehouse, source: SaleSource) -> None:
     ingest(source, warehouse.bronze, warehouse.watermark)
     reached = warehouse.watermark.version().number
 
+    @cache
+    def sales_since(version: int) -> DataFrame:
+        """The files with new sales are sought once, so that no later scan opens the old ones."""
+        is_new = is_above(read_watermark(warehouse.watermark, version))
+        files = warehouse.bronze.files_holding(lambda sales: sales.where(is_new))
+        return warehouse.bronze.read_paths(files).where(is_new)
+
     def catch_up(table: Table, job: Callable[[DataFrame, Table], object]) -> None:
         seen = table.last_step(SLICE_JOB)
         if seen < reached:
-            is_new = is_above(read_watermark(warehouse.watermark, seen))
-            job(warehouse.bronze.read().where(is_new), table.at_step(SLICE_JOB, reached))
+            job(sales_since(seen), table.at_step(SLICE_JOB, reached))
 
     def merge(dimension: Dimension) -> None:
         def job(sales: DataFrame, table: Table) -> None:

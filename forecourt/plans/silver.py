@@ -12,6 +12,7 @@ from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.tables import Table
 
 
+@scratch_scope()
 def build_silver(bronze: DataFrame, silver: Table) -> None:
     """Replace silver by all of bronze, with the derived columns."""
     silver.replace(to_silver(conform(bronze, SALE)), "build")

@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from forecourt.audits.bronze import audit_slices, missed_rows
-from forecourt.plans.bronze import compact, read_periods, repair_retries, resync
+from forecourt.plans.bronze import repair_retries, resync
+from forecourt.plans.by_date import compact, read_periods
 from forecourt.plans.ingest import load_time
 from forecourt.queries.dataset import BRONZE, SOURCE, WATERMARK, Dataset
 from forecourt.schemas import FIGURES, SALE_COLUMNS

@@ -7,7 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from forecourt.functions.dates import is_above, is_up_to
 from forecourt.operators.as_of import with_names_as_of
 from forecourt.operators.history import name_versions
-from forecourt.plans.dimensions import load_history
+from forecourt.plans.dimensions import load_history, resync_history
 from forecourt.plans.star import build_history_star
 from forecourt.queries.dataset import BRONZE, SOURCE, Dataset
 from forecourt.schemas import (
@@ -41,6 +41,16 @@ def branch_history_merge(spark: SparkSession, folder: str) -> DataFrame:
     return table.read(outcome=STRING).drop("version_no", "is_current")
 
 
+def branch_history_resync(spark: SparkSession, folder: str) -> DataFrame:
+    """The branch history of bronze, corrected for what has since changed in the source."""
+    data = Dataset(spark, folder)
+    is_copied = is_up_to(data.watermark())
+    table = data.sandbox().history(BRANCH)
+    load_history(data.read(BRONZE).where(is_copied), BRANCH, table)
+    resync_history(data.read(SOURCE).where(is_copied), BRANCH, table)
+    return table.read(outcome=STRING).drop("version_no", "is_current")
+
+
 def sales_with_names_as_of(spark: SparkSession, folder: str) -> DataFrame:
     """Every source sale with its dealer's name on that date and today, as bronze knows them."""
     data = Dataset(spark, folder)

@@ -30,10 +30,13 @@ SELECT *, valid_to IS NULL AS is_current FROM ({_versions("car_sales_source", BR
 
 _IDENTITY = ("branch_id", "valid_from")
 
+_BRONZE_HISTORY = f"""
+SELECT branch_id, valid_from, branch_name AS old_name, valid_to AS old_valid_to,
+       {fresh_key(_IDENTITY)} AS version_key
+FROM ({_versions(f"(FROM car_sales_bronze WHERE {UP_TO})", BRANCH)})"""
+
 BRANCH_HISTORY_MERGE = f"""
-WITH earlier AS (
-    SELECT branch_id, valid_from, valid_to AS old_valid_to, {fresh_key(_IDENTITY)} AS version_key
-    FROM ({_versions(f"(FROM car_sales_bronze WHERE {UP_TO})", BRANCH)})),
+WITH earlier AS ({_BRONZE_HISTORY}),
 at_once AS ({_versions(f"({BRONZE_WITHOUT_LEFTOVERS})", BRANCH)})
 SELECT version_key, branch_id, branch_name, valid_from, valid_to,
        if(valid_to IS DISTINCT FROM old_valid_to, 'closed', 'kept') AS outcome
@@ -43,6 +46,18 @@ SELECT {fresh_key(_IDENTITY, greatest_key("earlier", "version_key"))},
        branch_id, branch_name, valid_from, valid_to, 'inserted'
 FROM at_once ANTI JOIN earlier USING (branch_id, valid_from)"""
 
+BRANCH_HISTORY_RESYNC = f"""
+WITH earlier AS ({_BRONZE_HISTORY}),
+anew AS ({_versions(f"(FROM car_sales_source WHERE {UP_TO})", BRANCH)})
+SELECT version_key, branch_id, branch_name, valid_from, valid_to,
+       if(branch_name = old_name AND valid_to IS NOT DISTINCT FROM old_valid_to,
+          'kept', 'corrected') AS outcome
+FROM anew JOIN earlier USING (branch_id, valid_from)
+UNION ALL
+SELECT {fresh_key(_IDENTITY, greatest_key("earlier", "version_key"))},
+       branch_id, branch_name, valid_from, valid_to, 'inserted'
+FROM anew ANTI JOIN earlier USING (branch_id, valid_from)"""
+
 SALES_WITH_NAMES_AS_OF = f"""
 WITH names AS ({_daily_names("car_sales_bronze", DEALER)}),
 in_force AS (

@@ -35,9 +35,15 @@ class Versions:
     def __init__(self, files: Files, folder: str):
         self._files = files
         self._folder = folder
+        self._known = 0
 
     def count(self) -> int:
-        return self._files.count(self._folder, "*.json")
+        """How many versions there are. After one listing, only newer numbers are looked for."""
+        count = self._known or self._files.count(self._folder, "*.json")
+        while self._files.exists(self._record(count)):
+            count += 1
+        self._known = count
+        return count
 
     def get(self, number: int) -> Version:
         """The version with this number. Number -1 is the table before its first write."""

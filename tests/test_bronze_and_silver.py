@@ -4,8 +4,8 @@ from datetime import timedelta
 
 import pytest
 
-from forecourt.plans.bronze import compact, read_periods, repair_retries, resync
-from forecourt.plans.by_date import by_month
+from forecourt.plans.bronze import repair_retries, resync
+from forecourt.plans.by_date import by_month, compact, read_periods
 from forecourt.plans.ingest import ingest
 from forecourt.plans.silver import build_silver, clean_silver, refresh_silver
 from forecourt.plans.summaries import refresh_monthly_sales

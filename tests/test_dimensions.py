@@ -5,7 +5,7 @@ import pytest
 from forecourt.operators.as_of import with_names_as_of
 from forecourt.operators.history import name_versions
 from forecourt.operators.silver import to_silver
-from forecourt.plans.dimensions import load_calendar, load_dimension, load_history
+from forecourt.plans.dimensions import load_calendar, load_dimension, load_history, resync_history
 from forecourt.plans.star import build_history_star
 from forecourt.schemas import DEALER, FACT, SALE_DATE, STRING
 from tests.support import bag, frame, sale, sales
@@ -103,6 +103,23 @@ def test_a_history_merged_slice_by_slice_equals_one_built_at_once(spark, warehou
     assert bag(table.read()) == bag(table.read(2))
 
 
+def test_a_resync_splits_and_rejoins_versions_and_never_reuses_a_key(spark, warehouse):
+    known, late = [("D1", "A", "DT1"), ("D1", "A", "DT3")], [("D1", "B", "DT2")]
+    table = warehouse.history(DEALER)
+    for sold in (known, known + late, known, known):
+        resync_history(dealer_sales(spark, *sold), DEALER, table)
+    load_history(dealer_sales(spark, *late), DEALER, table)
+
+    assert sorted(bag(table.read(1, outcome=STRING), *VERSION, "outcome")) == [
+        (1, "A", "DT1", "DT2", False, "corrected"),
+        (2, "B", "DT2", "DT3", False, "inserted"),
+        (3, "A", "DT3", None, True, "inserted"),
+    ]
+    assert bag(table.read(0)) == bag(table.read(2)) == bag(table.read(3))
+    assert bag(table.read(3, outcome=STRING), "outcome") == {"kept": 1}
+    assert max(bag(table.read(), "version_key")) > max(bag(table.read(1), "version_key"))
+
+
 def test_a_sale_gets_the_name_in_force_on_its_day(spark):
     versions = name_versions(dealer_sales(spark, ("D1", "A", "DT2"), ("D1", "B", "DT4")), DEALER)
     sold = sales(spark, *(sale(date_id=day) for day in (None, "DT1", "DT2", "DT3", "DT4", "DT5")))
