@@ -139,7 +139,7 @@ def _history(spark: SparkSession, options: Namespace) -> None:
 
 
 def _restore(spark: SparkSession, options: Namespace) -> None:
-    """Make an earlier version of a table the current one."""
+    """Make an earlier version of a table the current one. Follow it by resync for bronze."""
     _table(spark, options).restore(options.version)
 
 

@@ -40,6 +40,9 @@ def load_facts(
     Incoming facts that disagree about a stored one replace the content of ``conflicts``, and that
     stored fact stays as it is. Without such a table they fail the merge, and nothing is published.
     Merged rows get the audit column ``outcome``; see ``merge_rows``.
+
+    The whole table is rewritten, as suits a merge of all sales. For a slice there is
+    ``refresh_fact_dates``.
     """
     incoming = facts_of(sales, dimensions, null_safe)
     if not fact.exists():

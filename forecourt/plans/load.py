@@ -47,7 +47,7 @@ def run_load(
     ``keep_leftovers`` is explained at ``ingest``. With ``one_per_id`` every id has one member and
     null ids match each other, so that revenue is never counted twice; see ``merge_members``.
     """
-    number = warehouse.fact.last_step(JOB) + 1
+    number = _load_number(warehouse)
     tables = {stage: table.at_step(JOB, number) for stage, table in stage_tables(warehouse).items()}
     due = [stage for stage in STAGES[: STAGES.index(until) + 1] if not tables[stage].step_is_done()]
 
@@ -115,3 +115,13 @@ def run_slice_load(warehouse: Warehouse, source: SaleSource) -> None:
     catch_up(warehouse.silver, refresh_silver)
     run_concurrently(warehouse.spark, merge, warehouse.dimensions)
     catch_up(warehouse.fact, refresh_facts)
+
+
+def _load_number(warehouse: Warehouse) -> int:
+    """A load has the number of the silver version that it builds.
+
+    It is resumed as long as that version is the current one and the facts have not taken it in.
+    """
+    current = warehouse.silver.version().number
+    is_unfinished = warehouse.fact.last_step(JOB) < warehouse.silver.last_step(JOB) == current
+    return current if is_unfinished else current + 1

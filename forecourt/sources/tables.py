@@ -11,6 +11,7 @@ A table expects one writer at a time. A write that another one overtakes fails a
 from __future__ import annotations
 
 import copy
+import dataclasses
 import logging
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
@@ -128,10 +129,15 @@ class Table:
         return self
 
     def restore(self, number: int) -> None:
-        """Publish the rows of an earlier version again. No data is copied."""
+        """Publish the rows of an earlier version again. No data is copied.
+
+        The steps taken since then count as undone, so jobs that follow them will take them again.
+        """
         if number < 0:
             raise LookupError(f"{self.path} has no version {number}")
-        self.publish(self.version(number).paths, "restore")
+        earlier = self.version(number)
+        base = dataclasses.replace(self.version(), steps=earlier.steps)
+        self.publish(earlier.paths, "restore", base)
 
     def write_split(
         self, rows: DataFrame, is_aside: Column, aside: Table, operation: str, append: bool = False

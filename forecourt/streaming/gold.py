@@ -76,6 +76,7 @@ def total_weeks_continuously(bronze: DataFrame, totals: Table, run: StreamRun) -
     """Keep totals per week of sale and model category. Sales without a valid date are ignored.
 
     The state is one row per week and category, so no watermark is needed and no sale is too late.
+    Spark keeps a store for each shuffle partition, so start this stream in a session with few.
     """
     week = week_start(F.col("day")).alias("week_start")
     # Filtering on the count, and not on the day, keeps Spark from parsing each date id twice.

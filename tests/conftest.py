@@ -9,7 +9,7 @@ import pytest
 from forecourt.session import build_session
 from forecourt.warehouse import Warehouse
 from tests.awkward import write_awkward_dataset
-from tests.support import AS_IF_LARGE, settings, write_dataset
+from tests.support import AS_IF_LARGE, HEADER, MONDAY, settings, write_dataset
 
 
 @pytest.fixture(scope="session")
@@ -44,6 +44,21 @@ def empty(tmp_path_factory) -> str:
     return write_dataset(tmp_path_factory.mktemp("empty"))
 
 
+@pytest.fixture(scope="session")
+def blank(tmp_path_factory) -> str:
+    """A dataset in which every value that may be null is."""
+    return write_dataset(
+        tmp_path_factory.mktemp("blank"),
+        car_sales_csv=[("", -(2**63), HEADER), ("", 2**63 - 1, "," * 10)],
+        car_sales_source=[{}, {}],
+        load_watermark=[{}],
+        car_sales_bronze=[{"date_id": "", "loaded_at": MONDAY}] * 2,
+        stored_dim_branch=[(-1, None, None)],
+        stored_dim_date=[(0, "")],
+        stored_fact=[{}, {}],
+    )
+
+
 @pytest.fixture
 def warehouse(spark, tmp_path) -> Warehouse:
     return Warehouse(spark, str(tmp_path / "warehouse"), prefix=f"test_{uuid4().hex[:8]}_")

@@ -127,6 +127,9 @@ def test_monthly_totals_follow_slices_compactions_and_restores(spark, warehouse)
     assert refreshed() == refreshed() == unaffected | {("2024-03", "Van", 1, 100, 1)}
     assert len(summary.history()) == 3
 
+    summary.restore(1)
+    assert refreshed() == unaffected | {("2024-03", "Van", 1, 100, 1)}
+
 
 def test_cleaning_passes_returns_and_gives_the_first_reason_for_the_rest(spark, warehouse):
     returned = sale(revenue=-5, units_sold=-1)

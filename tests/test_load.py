@@ -60,3 +60,22 @@ def test_a_slice_load_leaves_old_files_in_place_and_idles_without_news(spark, wa
         assert len(table.history()) == 2
         assert set(table.read(0).inputFiles()) < set(table.read().inputFiles())
         assert table.read_by_name().count() == len(LATER)
+
+
+@pytest.mark.parametrize("load", [run_load, run_slice_load])
+def test_a_load_that_was_undone_by_a_restore_is_done_again(spark, warehouse, load):
+    earlier, later = (FrameSource(sales(spark, *rows)) for rows in (EARLIER, LATER))
+    load(warehouse, earlier)
+    load(warehouse, later)
+    loaded = contents(warehouse)
+
+    warehouse.fact.restore(0)
+    load(warehouse, later)
+    assert contents(warehouse) == loaded
+
+
+def test_a_stopped_load_starts_over_if_silver_has_changed_since(spark, warehouse):
+    run_load(warehouse, FrameSource(sales(spark, sale())), until="dim_date")
+    warehouse.silver.restore(0)
+    run_load(warehouse, FrameSource(sales(spark, sale(date_id="DT9", branch_id="B2"))))
+    assert bag(warehouse.read_star().wide(), "branch_id") == {"B1": 1, "B2": 1}

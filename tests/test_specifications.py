@@ -15,7 +15,7 @@ SPECIFIED = sorted(name for name, query in QUERIES.items() if specification(quer
 UNUSUAL_SESSION = {"spark.sql.session.timeZone": "America/Sao_Paulo", **AS_IF_LARGE}
 
 
-@pytest.fixture(scope="module", params=["sample", "awkward", "empty"])
+@pytest.fixture(scope="module", params=["sample", "awkward", "blank", "empty"])
 def outcome(request, spark, datasets):
     """A dataset and all results on it. The queries run side by side, as they share no state."""
     is_sample = request.param == "sample"
