@@ -2,28 +2,30 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Sequence
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
-from forecourt.functions.values import row_hash
+from forecourt.functions.values import nested_literal, row_hash
 from forecourt.operators.frames import join_on, with_origin
 from forecourt.operators.sizes import fits_broadcast
 from forecourt.operators.skew import hot_keys
-from forecourt.session import shuffle_partitions
+from forecourt.schemas import BIGINT, INT
 
 # Salts are hashed to tasks, so with just one per task some tasks would get several and others none.
-SALTS_PER_TASK = 4
+SALTS_PER_TASK = 16
 
 
 class _Step(NamedTuple):
-    """One join of a chain, with the hashes of the keys that have to be salted for it."""
+    """One join of a chain, with the ``hot_keys`` that have to be salted for it."""
 
     table: DataFrame
     keys: list[str]
-    hot: list[int]
+    hot: dict[int, float]
 
 
 def lookup(
@@ -64,7 +66,7 @@ def lookup_each(
 def _prepare(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str) -> _Step:
     keys = [on] if isinstance(on, str) else list(on)
     if fits_broadcast(table):
-        return _Step(F.broadcast(table), keys, hot=[])
+        return _Step(F.broadcast(table), keys, hot={})
     if how in ("semi", "anti"):
         table = table.select(*keys).distinct()
     return _Step(table, keys, hot_keys(rows, keys))
@@ -75,8 +77,18 @@ def _salted_join(rows: DataFrame, step: _Step, how: str, null_safe: bool) -> Dat
     table, keys, hot = step
     if any(rows.schema[key].dataType != table.schema[key].dataType for key in keys):
         raise TypeError(f"both sides need the same types for {', '.join(keys)}")
-    tasks = shuffle_partitions(rows.sparkSession)
-    salts = F.when(row_hash(keys).isin(hot), SALTS_PER_TASK * tasks).otherwise(1)
+    salts = _salt_count(row_hash(keys), hot)
     split = rows.withColumn("_salt", F.pmod("_origin", salts))
     repeated = table.withColumn("_salt", F.explode(F.sequence(F.lit(0), salts - 1)))
     return join_on(split, repeated, [*keys, "_salt"], how, null_safe).drop("_salt")
+
+
+def _salt_count(key_hash: Column, hot: dict[int, float]) -> Column:
+    """Salts in proportion to a key's rows, so the table grows by only a few rows per task."""
+    # Spark searches a map from its start, so the hottest keys come first and others never enter.
+    hashes = sorted(hot, key=hot.get, reverse=True)
+    counts = [math.ceil(hot[hot_hash] * SALTS_PER_TASK) for hot_hash in hashes]
+    salts = F.map_from_arrays(
+        nested_literal(hashes, ArrayType(BIGINT)), nested_literal(counts, ArrayType(INT))
+    )
+    return F.when(key_hash.isin(hashes), salts[key_hash]).otherwise(1)

@@ -21,18 +21,19 @@ MIN_SAMPLED_ROWS = 20
 COPIES_PER_TASK = 100_000
 
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> list[int]:
-    """The ``row_hash`` of each key that holds more than half a task's fair share of the rows.
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
+    """The ``row_hash`` of each key whose rows would fill over half a task, with how many they fill.
 
-    Shares add up to one, so there are fewer such keys than twice the number of shuffle partitions.
+    All keys together fill the shuffle's tasks, so there are fewer than two hot keys per task.
     """
     if reads_little(rows):
-        return []
+        return {}
     sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy(row_hash(keys).alias("hash")).count()
-    fair_share = counts.agg(F.sum("count")).scalar() / shuffle_partitions(rows.sparkSession)
-    hot = counts.where((F.col("count") >= MIN_SAMPLED_ROWS) & (F.col("count") > fair_share / 2))
-    return [row.hash for row in hot.collect()]
+    share = F.col("count") / counts.agg(F.sum("count")).scalar()
+    tasks = share * shuffle_partitions(rows.sparkSession)
+    hot = counts.where((F.col("count") >= MIN_SAMPLED_ROWS) & (tasks > 0.5))
+    return dict(hot.select("hash", tasks).collect())
 
 
 def with_group_totals(
@@ -49,7 +50,7 @@ def with_group_totals(
     if not hot:
         return rows.withColumns(windowed)
 
-    is_hot = row_hash(keys).isin(hot)
+    is_hot = row_hash(keys).isin(*hot)
     crowded = rows.where(is_hot)
     summary = crowded.groupBy(*keys).agg(*(value.alias(name) for name, value in totals.items()))
     with_summary = join_on(crowded, F.broadcast(summary), keys, "inner", null_safe=True)

@@ -83,9 +83,10 @@ def _in_date_ranges(sales: DataFrame) -> DataFrame:
     rows_per_task = min(max(math.ceil(rows / cores), MIN_ROWS_PER_TASK), MAX_ROWS_PER_TASK)
 
     position = F.col("_start") + F.pmod(F.xxhash64("_place"), "_rows")
+    # A live source may have gained dates since the count. Their sales go to the first task.
     return (
-        lookup(with_origin(sales, "_place"), dates, "date_id", "inner", null_safe=True)
+        lookup(with_origin(sales, "_place"), dates, "date_id", null_safe=True)
         .repartitionById(math.ceil(rows / rows_per_task) or 1, (position / rows_per_task).cast(INT))
-        .select(*sales.columns, "period")
+        .select(*sales.columns, F.coalesce("period", period()).alias("period"))
         .sortWithinPartitions(*order)
     )

@@ -18,6 +18,10 @@ SETTINGS = {
     "spark.sql.adaptive.enabled": "true",
     "spark.sql.adaptive.skewJoin.enabled": "true",
     "spark.sql.adaptive.forceOptimizeSkewedJoin": "true",
+    # Spares the facts their sort in a join if each partition of the dimension proves to be small.
+    "spark.sql.adaptive.maxShuffledHashJoinLocalMapThreshold": "64m",
+    # Keeps one sketch per model in memory, where Spark would start sorting at the 129th.
+    "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Lets a task write accepted and rejected rows to two folders without sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
     "spark.python.sql.dataFrameDebugging.enabled": "false",

@@ -42,46 +42,56 @@ class Warehouse:
         return table
 
     def read_dimensions(self) -> Dimensions:
+        """The four dimensions as they are now."""
         return {dimension: table.read_by_name() for dimension, table in self.dimensions.items()}
 
     def read_star(self) -> Star:
+        """The fact table and its dimensions as they are now."""
         return Star(self.fact.read_by_name(), self.read_dimensions())
 
     # Source and bronze
 
     def source_table(self, name: str = "car_sales") -> Table:
+        """Typed sales from delivered files, for a warehouse without a source database."""
         return self.table("source", name, schemas.SALE)
 
     @cached_property
     def watermark(self) -> Table:
+        """The date id up to which the source counts as copied."""
         return self.table("control", "watermark", schemas.WATERMARK)
 
     @cached_property
     def bronze(self) -> Table:
+        """The sales as they were copied, each with the time of its run."""
         return self.table("bronze", "car_sales", schemas.BRONZE)
 
     # Silver
 
     @cached_property
     def silver(self) -> Table:
+        """Every bronze sale, with its model category and revenue per unit."""
         return self.table("silver", "car_sales", schemas.SILVER)
 
     @cached_property
     def clean_silver(self) -> Table:
+        """The distinct sales that are fit for analysis."""
         return self.catalog_table("silver", "clean_sales", schemas.CLEAN_SILVER)
 
     # Gold
 
     @cached_property
     def dimensions(self) -> dict[Dimension, Table]:
+        """Branches, dealers, models and dates, with their keys and latest attributes."""
         return {d: self.catalog_table("gold", d.table, d.schema) for d in DIMENSIONS}
 
     @cached_property
     def fact(self) -> Table:
+        """The measures of each sale, under the keys of its four members."""
         return self.catalog_table("gold", "fact_sales", schemas.FACT)
 
     @cached_property
     def calendar(self) -> Table:
+        """Every day in the range of the sales, with its calendar attributes."""
         return self.catalog_table("gold", "dim_calendar", schemas.CALENDAR)
 
     def history(self, dimension: Dimension) -> Table:
@@ -92,64 +102,79 @@ class Warehouse:
 
     @cached_property
     def history_fact(self) -> Table:
+        """The measures of each sale, under the branch and dealer versions of its day."""
         return self.catalog_table("gold", "fact_sales_history", schemas.HISTORY_FACT)
 
     @cached_property
     def wide(self) -> Table:
+        """The facts joined to all their members."""
         return self.catalog_table("gold", "wide_sales", schemas.WIDE)
 
     @cached_property
     def monthly_sales(self) -> Table:
+        """Totals per month and model category."""
         return self.catalog_table("gold", "monthly_sales", schemas.MONTHLY_SALES)
 
     @cached_property
     def activity_sketches(self) -> Table:
+        """Monthly sketches of the distinct members that sold."""
         return self.table("gold", "activity_sketches", schemas.ACTIVITY_SKETCHES)
 
     # Tables that streams keep current
 
     def stream_checkpoint(self, stream: str) -> str:
+        """The folder in which the stream of this name keeps its progress."""
         return f"{self.root}/control/streams/{stream}"
 
     @cached_property
     def distinct_sales(self) -> Table:
+        """Each streamed sale, once."""
         return self.table("silver", "distinct_sales", schemas.SALE)
 
     def live_dimension(self, dimension: Dimension) -> Table:
+        """A dimension that also has the date of each name."""
         return self.table("gold", f"{dimension.table}_live", dimension.streamed_schema)
 
     @cached_property
     def live_fact(self) -> Table:
+        """Facts that also have the time of their delivery."""
         return self.table("gold", "fact_sales_live", schemas.STREAMED_FACT)
 
     @cached_property
     def weekly_sales(self) -> Table:
+        """Totals per week and model category."""
         return self.table("gold", "weekly_sales", schemas.WEEKLY_SALES)
 
     # Quarantine: what the jobs set aside
 
     @cached_property
     def failed_files(self) -> Table:
+        """The files that the last whole-file load refused."""
         return self.table("quarantine", "failed_files", schemas.FAILED_FILE)
 
     @cached_property
     def rejected_lines(self) -> Table:
+        """Delivered lines that could not be read, with their text."""
         return self.table("quarantine", "rejected_lines", schemas.REJECTED_LINE)
 
     @cached_property
     def rejected_sales(self) -> Table:
+        """The sales that clean silver leaves out."""
         return self.table("quarantine", "rejected_sales", schemas.REJECTED_SALE)
 
     @cached_property
     def parked_sales(self) -> Table:
+        """Streamed sales that wait for a member."""
         return self.table("quarantine", "parked_sales", schemas.PARKED_SALE)
 
     @cached_property
     def fact_conflicts(self) -> Table:
+        """The incoming facts that disagreed in the last merge."""
         return self.table("quarantine", "fact_conflicts", schemas.FACT)
 
     @cached_property
     def fact_deletions(self) -> Table:
+        """The keys that the last synchronisation removed."""
         return self.table("quarantine", "fact_deletions", schemas.FACT)
 
     @cached_property
