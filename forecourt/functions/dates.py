@@ -31,6 +31,7 @@ def calendar_date(date_id: str = "date_id") -> Column:
 
 
 def date_id_of(day: Column) -> Column:
+    """The valid date id of a day."""
     return F.concat(F.lit("DT"), F.translate(day.cast("string"), "-", ""))
 
 

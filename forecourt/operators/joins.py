@@ -13,7 +13,7 @@ from pyspark.sql.types import ArrayType
 from forecourt.functions.values import nested_literal, row_hash
 from forecourt.operators.frames import join_on, with_origin
 from forecourt.operators.sizes import fits_broadcast
-from forecourt.operators.skew import hot_keys
+from forecourt.operators.skew import HotKeys, hot_keys
 from forecourt.schemas import BIGINT, INT
 
 # Salts are hashed to tasks, so with just one per task some tasks would get several and others none.
@@ -21,11 +21,11 @@ SALTS_PER_TASK = 16
 
 
 class _Step(NamedTuple):
-    """One join of a chain, with the ``hot_keys`` that have to be salted for it."""
+    """One join of a chain, with the keys that have to be salted for it."""
 
     table: DataFrame
     keys: list[str]
-    hot: dict[int, float]
+    hot: HotKeys
 
 
 def lookup(
@@ -83,7 +83,7 @@ def _salted_join(rows: DataFrame, step: _Step, how: str, null_safe: bool) -> Dat
     return join_on(split, repeated, [*keys, "_salt"], how, null_safe).drop("_salt")
 
 
-def _salt_count(key_hash: Column, hot: dict[int, float]) -> Column:
+def _salt_count(key_hash: Column, hot: HotKeys) -> Column:
     """Salts in proportion to a key's rows, so the table grows by only a few rows per task."""
     # Spark searches a map from its start, so the hottest keys come first and others never enter.
     hashes = sorted(hot, key=hot.get, reverse=True)

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.functions.values import all_present
-from forecourt.operators.skew import with_group_totals
+from forecourt.operators.skew import HotKeys, with_group_totals
 
 MATCHED = "matched"
 CONFLICT = "conflict"
@@ -18,7 +18,11 @@ INSERTED = "inserted"
 
 
 def merge_rows(
-    stored: DataFrame, incoming: DataFrame, on: Sequence[str], null_safe: bool = False
+    stored: DataFrame,
+    incoming: DataFrame,
+    on: Sequence[str],
+    null_safe: bool = False,
+    hot: HotKeys | None = None,
 ) -> DataFrame:
     """Merge ``incoming`` into ``stored`` on some key columns, and tell each row's ``outcome``.
 
@@ -28,7 +32,7 @@ def merge_rows(
     repeats included. Null keys match nothing unless ``null_safe`` is set.
 
     Both sides are shuffled together once and compared through totals per key, so repeated keys
-    never multiply as they would in a join.
+    never multiply as they would in a join. ``hot`` is explained at ``with_group_totals``.
     """
     values = [name for name in stored.columns if name not in on]
     is_stored = F.col("is_stored")
@@ -37,6 +41,7 @@ def merge_rows(
         both_sides(stored, incoming),
         on,
         {"_has_stored": F.max(is_stored), "_offer": F.min(offer), "_other_offer": F.max(offer)},
+        hot,
     )
 
     meet = F.col("_has_stored") & F.isnotnull("_offer") & (F.lit(null_safe) | all_present(on))

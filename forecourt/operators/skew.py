@@ -20,33 +20,46 @@ SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 COPIES_PER_TASK = 100_000
 
+# The ``row_hash`` of each hot key, with the number of tasks that its rows would fill.
+HotKeys = dict[int, float]
 
-def hot_keys(rows: DataFrame, keys: Sequence[str]) -> dict[int, float]:
-    """The ``row_hash`` of each key whose rows would fill over half a task, with how many they fill.
 
-    All keys together fill the shuffle's tasks, so there are fewer than two hot keys per task.
+def sample_of(rows: DataFrame) -> DataFrame:
+    """Enough of ``rows`` to tell which keys are hot."""
+    return rows.sample(SAMPLE_FRACTION, seed=0)
+
+
+def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """The keys whose rows would fill more than half a task of a shuffle.
+
+    All keys together fill all tasks, so there are fewer than two hot keys per task.
     """
-    if reads_little(rows):
+    return hot_keys_in_sample(sample_of(rows.select(*keys)), keys)
+
+
+def hot_keys_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
+    """``hot_keys`` for rows that are dear to compute, from those that a sampled input gives."""
+    if reads_little(sample):
         return {}
-    sample = rows.select(*keys).sample(SAMPLE_FRACTION, seed=0)
     counts = sample.groupBy(row_hash(keys).alias("hash")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    tasks = share * shuffle_partitions(rows.sparkSession)
+    tasks = share * shuffle_partitions(sample.sparkSession)
     hot = counts.where((F.col("count") >= MIN_SAMPLED_ROWS) & (tasks > 0.5))
     return dict(hot.select("hash", tasks).collect())
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column]
+    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], hot: HotKeys | None = None
 ) -> DataFrame:
     """Give each row the aggregates ``totals`` of all rows with its keys; null equals null.
 
     Ordinary groups take a window, which costs a single shuffle. Hot groups would overload a window
     task, so they are aggregated map-side, and their totals, one row per hot key, are broadcast.
+    That reads ``rows`` three times. Pass the ``hot`` keys if they are known already.
     """
     group = Window.partitionBy(*keys)
     windowed = {name: aggregate.over(group) for name, aggregate in totals.items()}
-    hot = hot_keys(rows, keys)
+    hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
         return rows.withColumns(windowed)
 

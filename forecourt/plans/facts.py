@@ -16,7 +16,8 @@ from forecourt.operators.facts import (
 )
 from forecourt.operators.frames import union_all
 from forecourt.operators.merge import SET_ASIDE, merge_rows
-from forecourt.operators.sizes import fits_broadcast, materialize_if_large
+from forecourt.operators.sizes import materialize_if_large
+from forecourt.operators.skew import hot_keys_in_sample, sample_of
 from forecourt.plans.by_date import replace_dates
 from forecourt.schemas import FACT_KEYS, FIGURES, SALE_DATE, STRING
 from forecourt.sources.scratch import materialize, scratch_scope
@@ -49,10 +50,15 @@ def load_facts(
         fact.replace(incoming, "create")
         return
 
-    if not all(map(fits_broadcast, dimensions.values())):
-        # The merge reads its input more than once, and lookups that shuffle are too dear to repeat.
+    # The lookups run over all sales only once. Hot keys are sought in the facts of a sample, and if
+    # there are any, which makes the merge read its input again, that input is written down.
+    stored = fact.read()
+    sample = sample_of(stored).unionByName(facts_of(sample_of(sales), dimensions, null_safe))
+    hot = hot_keys_in_sample(sample, FACT_KEYS)
+    if hot:
         incoming = materialize(incoming)
-    merged = merge_rows(fact.read(), incoming, FACT_KEYS, null_safe)
+
+    merged = merge_rows(stored, incoming, FACT_KEYS, null_safe, hot)
     if conflicts:
         fact.write_split(merged, F.col("outcome") == SET_ASIDE, conflicts, "merge")
     else:

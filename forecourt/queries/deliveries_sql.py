@@ -38,14 +38,14 @@ WITH split AS ({_SPLIT_LINES}),
 texts AS (
     SELECT file_name, line.line_no, line.is_header, header.fields AS names, line.fields, {_TEXTS}
     FROM split line JOIN (FROM split WHERE is_header) header USING (file_name)),
-judged AS (
+checked AS (
     SELECT *, CASE
         WHEN list_sort([n FOR n IN names IF n IN {_EXPECTED}])
              IS DISTINCT FROM list_sort({_EXPECTED}) THEN 'header'
         WHEN len(fields) IS DISTINCT FROM len(names) THEN 'layout'
         WHEN NOT is_header AND ({_BAD_NUMBER}) THEN 'number' END AS reject_reason
     FROM texts)
-SELECT file_name, line_no, is_header, reject_reason, {_VALUES} FROM judged"""
+SELECT file_name, line_no, is_header, reject_reason, {_VALUES} FROM checked"""
 
 GOOD_RECORDS = f"""
 SELECT file_name, {SALE} FROM ({CHECKED_LINES}) WHERE NOT is_header AND reject_reason IS NULL"""
