@@ -6,12 +6,11 @@ import math
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructField
 
 from forecourt.functions.dates import calendar_date, is_above, is_up_to
 from forecourt.functions.values import all_present, sum_or_zero
 from forecourt.operators.frames import local_frame, union_all
-from forecourt.schemas import ID_COLUMNS, SALE, STRING, schema_of
+from forecourt.schemas import ID_COLUMNS, NUMBER_COLUMNS, SALE, STRING, TEXT_COLUMNS, schema_of
 
 # A frequent-items sketch that tracks m ids errs by at most this factor over m, as a share of rows.
 SKETCH_ERROR_FACTOR = 3.5
@@ -20,20 +19,20 @@ SKETCH_ERROR_FACTOR = 3.5
 def column_profile(sales: DataFrame) -> DataFrame:
     """One row per sale column: its nulls, empty texts, exact distinct values and extremes.
 
-    Each column is read on its own, so Parquet data is read once in all, and only a column's
-    distinct values are shuffled.
+    Texts and numbers are read in one scan each, and only their distinct values are shuffled.
     """
 
-    def distinct_values(field: StructField) -> DataFrame:
-        kind = "text" if field.dataType == STRING else "number"
-        counted = sales.groupBy(F.col(field.name).alias(kind)).agg(F.count("*").alias("rows"))
-        return counted.withColumn("column_name", F.lit(field.name))
+    def distinct_values(names: tuple[str, ...], kind: str) -> DataFrame:
+        values = sales.unpivot([], names, "column_name", kind)
+        return values.groupBy("column_name", kind).agg(F.count("*").alias("rows"))
 
+    texts = distinct_values(TEXT_COLUMNS, "text")
+    numbers = distinct_values(NUMBER_COLUMNS, "number")
     # These rows count for nothing, but give each column a result even if the table is empty.
     every_column = local_frame(sales.sparkSession, zip(SALE.names), schema_of(column_name=STRING))
     has_value = F.isnotnull("text") | F.isnotnull("number")
     return (
-        union_all([*map(distinct_values, SALE), every_column])
+        union_all([texts, numbers, every_column])
         .groupBy("column_name")
         .agg(
             sum_or_zero("rows").alias("row_count"),

@@ -14,9 +14,15 @@ from forecourt.functions.delimited import split_fields, whole_number
 from forecourt.functions.values import any_of, nested_literal
 from forecourt.operators.joins import lookup
 from forecourt.operators.sizes import materialize_if_large, on_all_cores
-from forecourt.schemas import DELIVERED_LINE, HEADER_NAMES, SALE, SALE_COLUMNS, STRING
-
-_NUMBER_TYPES = {field.name: field.dataType for field in SALE if field.dataType != STRING}
+from forecourt.schemas import (
+    DELIVERED_LINE,
+    HEADER_NAMES,
+    NUMBER_COLUMNS,
+    SALE,
+    SALE_COLUMNS,
+    STRING,
+    TEXT_COLUMNS,
+)
 
 
 def expected_header() -> Column:
@@ -47,8 +53,8 @@ def check_lines(lines: DataFrame) -> DataFrame:
 
     Rejected lines keep their ``line_text`` and have no sale; accepted ones have only the sale.
     """
-    numbers = {name: whole_number(F.col(name), kind) for name, kind in _NUMBER_TYPES.items()}
-    texts = {name: F.nullif(name, F.lit("")) for name in SALE_COLUMNS if name not in numbers}
+    numbers = {name: whole_number(F.col(name), SALE[name].dataType) for name in NUMBER_COLUMNS}
+    texts = {name: F.nullif(name, F.lit("")) for name in TEXT_COLUMNS}
     given = {f"has_{name}": F.col(name) != "" for name in numbers}
     typed = _fields_by_name(lines).withColumns(texts | numbers | given)
 

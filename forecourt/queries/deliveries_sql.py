@@ -4,12 +4,10 @@ from __future__ import annotations
 
 from forecourt import schemas
 from forecourt.queries.common_sql import SALE, same
-from forecourt.schemas import HEADER_NAMES, STRING
+from forecourt.schemas import HEADER_NAMES, NUMBER_COLUMNS
 
 _EXPECTED = list(HEADER_NAMES.values())
-_NUMBERS = {
-    field.name: field.dataType.simpleString() for field in schemas.SALE if field.dataType != STRING
-}
+_NUMBERS = {name: schemas.SALE[name].dataType.simpleString() for name in NUMBER_COLUMNS}
 _FIELD = r'("(?:[^"\\]|\\.)*"|[^",]*),'
 
 _SPLIT_LINES = rf"""

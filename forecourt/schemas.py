@@ -93,6 +93,8 @@ SALE = schema_of(
     dealer_name=STRING,
 )
 SALE_COLUMNS = tuple(SALE.names)
+TEXT_COLUMNS = tuple(field.name for field in SALE if field.dataType == STRING)
+NUMBER_COLUMNS = tuple(field.name for field in SALE if field.dataType != STRING)
 ID_COLUMNS = ("branch_id", "dealer_id", "model_id", "date_id")
 FIGURES = ("revenue", "units_sold")
 
