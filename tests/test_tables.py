@@ -26,7 +26,7 @@ def ids(rows) -> list[int]:
 
 
 def with_tens(rows):
-    return rows.withColumn("ten", F.expr("id div 10"))
+    return rows.withColumn("ten", F.expr("id div 10")).repartition("ten")
 
 
 def test_a_missing_table_reads_as_empty_with_its_schema(table):
