@@ -13,8 +13,13 @@ from forecourt.sources.scratch import materialize
 
 
 def read_lines(spark: SparkSession, folder: str, file_name: str = "*") -> DataFrame:
-    """``file_name``, ``line_no`` and ``line_text`` of the files in ``folder`` that match a glob."""
+    """``file_name``, ``line_no`` and ``line_text`` of the files in ``folder`` that match a glob.
+
+    A pattern may match nothing, but a file that is asked for by its plain name has to be there.
+    """
     text = spark.read.option("pathGlobFilter", file_name).text(escape_glob(folder))
+    if file_name == escape_glob(file_name) and not text.inputFiles():
+        raise FileNotFoundError(f"{folder} has no file {file_name} with any content")
     return number_lines(locate_lines(text, folder))
 
 

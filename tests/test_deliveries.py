@@ -120,6 +120,14 @@ def test_a_file_read_in_many_blocks_is_numbered_in_order(spark, tmp_path):
     assert found == bag(lines_of(spark, **expected))
 
 
+def test_a_missing_file_is_an_error_but_an_empty_folder_is_not(spark, tmp_path):
+    assert read_lines(spark, str(tmp_path)).isEmpty()
+    with pytest.raises(FileNotFoundError, match="sales.csv"):
+        read_lines(spark, str(tmp_path), "sales.csv")
+    (tmp_path / "sales.csv").write_text(HEADER)
+    assert bag(read_lines(spark, str(tmp_path), "sales.csv"), "line_text") == {HEADER: 1}
+
+
 def test_exported_sales_load_back_unchanged(spark, warehouse, tmp_path):
     odd_ids = [sale(branch_id=text) for text in all_texts('é,"\\ #', range(1, 5))]
     rows = sales(spark, sale(revenue=-(2**63), date_id=None), *odd_ids)
