@@ -12,14 +12,14 @@ from pyspark.sql import SparkSession
 
 from forecourt.audits.source import load_status
 from forecourt.audits.star import integrity
-from forecourt.plans.bronze import resync
+from forecourt.plans.bronze import repair_retries, resync
 from forecourt.plans.by_date import compact
 from forecourt.plans.deliveries import load_whole_files
 from forecourt.plans.ingest import backfill, read_watermark
 from forecourt.plans.load import STAGES, run_load, run_slice_load, stage_tables
 from forecourt.plans.rekey import assign_unknown_members, collapse_repeated_members
-from forecourt.plans.silver import build_silver
-from forecourt.plans.star import build_wide, refresh_star
+from forecourt.plans.silver import build_silver, clean_silver
+from forecourt.plans.star import build_history_star, build_wide, refresh_star
 from forecourt.plans.summaries import refresh_monthly_sales
 from forecourt.queries.index import all_queries
 from forecourt.session import build_session
@@ -98,6 +98,11 @@ def _resync(spark: SparkSession, options: Namespace) -> None:
     resync(_source(warehouse, options), warehouse.bronze, warehouse.watermark)
 
 
+def _repair_retries(spark: SparkSession, options: Namespace) -> None:
+    """Remove the copies that retried runs left in bronze."""
+    repair_retries(_warehouse(spark, options).bronze)
+
+
 def _compact(spark: SparkSession, options: Namespace) -> None:
     """Rewrite bronze or silver as monthly folders."""
     compact(_table(spark, options))
@@ -111,6 +116,18 @@ def _refresh(spark: SparkSession, options: Namespace) -> None:
     build_wide(warehouse.read_star(), warehouse.wide)
 
 
+def _clean(spark: SparkSession, options: Namespace) -> None:
+    """Rebuild clean silver from bronze, and quarantine the sales that cannot be analysed."""
+    warehouse = _warehouse(spark, options)
+    clean_silver(warehouse.bronze.read(), warehouse.clean_silver, warehouse.rejected_sales)
+
+
+def _track_names(spark: SparkSession, options: Namespace) -> None:
+    """Continue the name histories from silver, and rebuild the facts that point to them."""
+    warehouse = _warehouse(spark, options)
+    build_history_star(warehouse.silver.read(), warehouse)
+
+
 def _summarize(spark: SparkSession, options: Namespace) -> None:
     """Bring the monthly totals up to date with silver."""
     warehouse = _warehouse(spark, options)
@@ -209,8 +226,11 @@ def _parser() -> ArgumentParser:
     catch_up.add_argument("--dates-per-run", type=int, default=365)
     add("status", _status, root, source, database)
     add("resync", _resync, root, source, database)
+    add("repair-retries", _repair_retries, root)
     add("compact", _compact, root).add_argument("table", choices=("bronze", "silver"))
     add("refresh", _refresh, root)
+    add("clean", _clean, root)
+    add("track-names", _track_names, root)
     add("summarize", _summarize, root)
     add("check", _check, root)
     add("rekey", _rekey, root)

@@ -7,6 +7,7 @@ import json
 import pytest
 
 from forecourt.cli import main
+from forecourt.schemas import DEALER
 from forecourt.sources.relational import embedded_database
 from tests.support import HEADER, bag, record
 
@@ -46,6 +47,16 @@ def test_from_delivered_files_to_a_restored_fact_table(warehouse, inbox, run):
     assert run("obsolete", "fact_sales").splitlines() == warehouse.fact.version(1).paths
 
 
+def test_a_file_loaded_twice_stays_doubled_in_bronze_but_not_in_clean_silver(warehouse, inbox, run):
+    for _ in range(2):
+        run("load-files", inbox)
+    for command in ("load --until silver", "repair-retries", "clean", "track-names"):
+        run(*command.split())
+    assert bag(warehouse.bronze.read(), "revenue") == {7: 2}
+    assert bag(warehouse.clean_silver.read(), "revenue", "copies") == {(7, 2): 1}
+    assert bag(warehouse.history(DEALER).read(), "dealer_name") == {"Acme": 1}
+
+
 def test_a_sale_without_a_branch_fails_the_check_until_the_star_is_rekeyed(warehouse, inbox, run):
     (inbox / "no branch.csv").write_text(f"{HEADER}\n{record(8).removeprefix('B1')}\n")
     run("watch-files", inbox)
