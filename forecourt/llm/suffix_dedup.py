@@ -220,10 +220,11 @@ def _remove(window: int, texts: pa.Array, edges: pa.ListArray) -> pa.StructArray
     data, offsets = arrays.flat_bytes(texts)
     owner = arrays.owners(edges.value_lengths().fill_null(0).to_numpy())
     # First runs lie within suspect runs, so the ends that do not pair off bound the difference.
-    places, counts = np.unique(offsets[owner] + edges.flatten().to_numpy(), return_counts=True)
-    bounds = places[counts % 2 == 1]
-    start, end = bounds[::2], bounds[1::2] + window - 1
-    doc = np.searchsorted(offsets, start, "right") - 1
+    stride = len(data) + 1
+    places, counts = np.unique(owner * stride + edges.flatten().to_numpy(), return_counts=True)
+    owner, edge = np.divmod(places[counts % 2 == 1], stride)
+    doc = owner[::2]
+    start, end = offsets[doc] + edge[::2], offsets[doc] + edge[1::2] + window - 1
     opens = arrays.changes(doc)
     opens[1:] |= start[1:] > end[:-1]
     doc, start, end = doc[opens], start[opens], end[np.roll(opens, -1)]
