@@ -22,12 +22,12 @@ from forecourt.llm.corpus import document_id, sample_per_label, whole_text
 from forecourt.llm.runtime import stored, text_function, text_slices
 from forecourt.llm.subwords import Words, bucket
 
-NGRAM_LENGTHS = (3, 4, 5)
-TABLE_BITS = 19
-DIMENSIONS = 8
-STEPS = 60
-EMBEDDING_RATE, SOFTMAX_RATE, BIAS_RATE = 1.0, 0.01, 0.15
-PRIOR_COUNT = 5
+NGRAM_LENGTHS = (3, 4, 5, 6, 7, 8)
+TABLE_BITS = 20
+DIMENSIONS = 4
+STEPS = 50
+EMBEDDING_RATE, SOFTMAX_RATE, BIAS_RATE = 2.0, 0.01, 0.15
+PRIOR_COUNT = 50
 # What the log odds of the toxic class take from each of the two logits.
 _CONTRAST = np.array([-1.0, 1.0], np.float32)
 _PUNCTUATION = ".,;:!?\"'()[]{}<>«»„“”‘’¿¡…-–—"
@@ -87,7 +87,7 @@ class ToxicityModel:
     @classmethod
     def fit(cls, texts: pa.Array, is_toxic: np.ndarray) -> ToxicityModel:
         """Minimise the cross entropy, with equal weight for both classes."""
-        start = np.random.default_rng(0).normal(size=(DIMENSIONS, 2))
+        start = np.random.default_rng(0).normal(scale=1.5, size=(DIMENSIONS, 2))
         untrained = np.zeros((2**TABLE_BITS, DIMENSIONS), np.float32)
         class_sizes = np.bincount(is_toxic, minlength=2)
         if not class_sizes.all():
@@ -178,4 +178,4 @@ def _one_sidedness(parts: list[tuple[slice, _Bags]], is_toxic: np.ndarray) -> np
     )
     share = (toxic.sum() + 1) / (toxic.sum() + harmless.sum() + 2)
     ratio = np.log((toxic / share + PRIOR_COUNT) / (harmless / (1 - share) + PRIOR_COUNT))
-    return ratio**2 / max((ratio**2).max(), 1e-12)
+    return (abs(ratio) / max(abs(ratio).max(), 1e-12)) ** 3
