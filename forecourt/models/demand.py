@@ -1,72 +1,79 @@
-"""Forecasting the monthly demand for each model category."""
+"""Forecasting the monthly demand for each model category.
+
+The plain forecast is a category's monthly average over the last year. Two corrections compete with
+it, and each is used only if it would have done clearly better on earlier months: the median month in
+place of the average, which shrugs off a fleet order, and a factor for the season.
+"""
 
 from __future__ import annotations
 
 from collections.abc import Mapping
 
 import numpy as np
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from forecourt.functions.dates import calendar_date, month_number, year_and_month
 from forecourt.functions.sales import model_category
 from forecourt.functions.values import sum_or_zero
-from forecourt.operators.frames import max_value
+from forecourt.operators.frames import local_frame, max_value
+from forecourt.schemas import DOUBLE, INT, schema_of
 from forecourt.sources.scratch import materialize
 
 YEAR = 12
-YEARS_LEARNED = 5
-# Units beyond this multiple of a category's median month count as a one-off, such as a fleet order.
-ONE_OFF_FACTOR = 3
 
 
-def backtest_demand(sales: DataFrame, horizon: int = 6) -> DataFrame:
+def backtest_demand(sales: DataFrame, horizon: int = 6, min_gain: float = 0.1) -> DataFrame:
     """Forecast the last ``horizon`` months, at most twelve, from earlier ones and show the actuals.
 
-    A forecast is the category's monthly average over the last year, without one-offs, times a
-    factor for season and growth. Single categories are too noisy to show that factor, so it is
-    learned from their sum.
+    A correction is used if it lowers the absolute error of earlier forecasts by ``min_gain``.
     """
     if not 1 <= horizon <= YEAR:
         raise ValueError(f"the horizon must be 1 to {YEAR} months")
-    month, units, usual_units = F.col("month"), F.col("units"), F.col("usual_units")
+    month, origin = F.col("month"), F.col("origin")
     monthly = materialize(_monthly_units(sales)).where(month.isNotNull())
     start = (max_value(monthly, "month") or 0) - horizon + 1
+    learned = monthly.where(month < start)
+    market = dict(learned.groupBy(month).agg(F.sum("units")).collect())
 
-    median = F.median(F.when(month < start, units)).over(Window.partitionBy("model_category"))
-    monthly = monthly.withColumn("usual_units", F.least(units, median * ONE_OFF_FACTOR))
-    market = monthly.groupBy("month").agg(F.sum(usual_units)).where(month < start)
-    factors = seasonal_factors(dict(market.collect()), start, horizon)
-
-    average = sum_or_zero(F.when(month.between(start - YEAR, start - 1), usual_units)) / YEAR
-    outlook = [
+    trials = _outlooks(learned, horizon).where(origin.between(min(market, default=0) + YEAR, start - 1))
+    level, is_seasonal = _best_method(trials, seasonal_ratios(market, start, horizon), start, min_gain)
+    factors = seasonal_factors(market, start, horizon) if is_seasonal else [1.0] * horizon
+    months = [
         F.struct(
             F.lit(start + step).alias("month"),
-            sum_or_zero(F.when(month == start + step, units)).alias("actual_units"),
-            (average * factor).alias("forecast_units"),
+            F.coalesce(F.col("actuals")[step], F.lit(0)).alias("actual_units"),
+            F.coalesce(F.col(level) * factor, F.lit(0.0)).alias("forecast_units"),
         )
         for step, factor in enumerate(factors)
     ]
     return (
-        monthly.groupBy("model_category")
-        .agg(F.min(month).alias("first_month"), F.array(*outlook).alias("outlook"))
-        .where(F.col("first_month") < start)
-        .select("model_category", F.inline("outlook"))
+        learned.select("model_category")
+        .distinct()
+        .join(_outlooks(monthly, horizon).where(origin == start), "model_category", "left")
+        .select("model_category", F.inline(F.array(*months)))
         .select("model_category", *year_and_month("month"), "actual_units", "forecast_units")
     )
 
 
-def seasonal_factors(units: Mapping[int, float], start: int, horizon: int) -> list[float]:
-    """How each month from ``start`` on is expected to compare with the average of the year before.
+def seasonal_ratios(units: Mapping[int, float], start: int, horizon: int) -> dict[int, np.ndarray]:
+    """For every earlier year, how its months of this season compared with the twelve around them.
 
-    This is how the same months compared in earlier years. The less those years agree with each
-    other, the more the factors are pulled towards 1; with fewer than two such years they are 1.
+    Single categories are too noisy to show a season, so ``units`` are those of the whole market.
+    Comparing with both sides keeps growth, which need not last, from passing for a season.
     """
-    ratios = []
-    for origin in range(start - YEAR, start - YEAR * (YEARS_LEARNED + 1), -YEAR):
-        average = sum(units.get(month, 0) for month in range(origin - YEAR, origin)) / YEAR
-        if average > 0 and origin - YEAR >= min(units):
-            ratios.append([units.get(origin + step, 0) / average for step in range(horizon)])
+    ratios, before = {}, (YEAR - horizon) // 2
+    for origin in range(start - YEAR, min(units, default=start) + before - 1, -YEAR):
+        if total := sum(units.get(origin - before + step, 0) for step in range(YEAR)):
+            season = [units.get(origin + step, 0) for step in range(horizon)]
+            ratios[origin] = np.array(season, float) * YEAR / total
+    return ratios
+
+
+def seasonal_factors(units: Mapping[int, float], start: int, horizon: int) -> list[float]:
+    """The mean of the ``seasonal_ratios``, pulled towards 1 as far as the years disagree."""
+    ratios = list(seasonal_ratios(units, start, horizon).values())
     if len(ratios) < 2:
         return [1.0] * horizon
     swing = np.mean(ratios, axis=0) - 1
@@ -76,6 +83,55 @@ def seasonal_factors(units: Mapping[int, float], start: int, horizon: int) -> li
     return (1 + trust * swing).tolist()
 
 
+def _best_method(
+    trials: DataFrame, ratios: dict[int, np.ndarray], start: int, min_gain: float
+) -> tuple[str, bool]:
+    """The better level, and whether each earlier season was foretold by those of the other years."""
+    total, others = sum(ratios.values()), len(ratios) - 1
+    foretold = [(origin, ((total - own) / others).tolist()) for origin, own in ratios.items() if others]
+    schema = schema_of(origin=INT, factors=ArrayType(DOUBLE))
+    factor = F.col("factors")[F.col("step")]
+
+    def error(forecast: Column) -> Column:
+        return sum_or_zero(F.abs(forecast - F.col("actual")))
+
+    def beats(corrected: Column, plain: Column) -> Column:
+        return error(corrected) < (1 - min_gain) * error(F.when(corrected.isNotNull(), plain))
+
+    average, median = F.col("average"), F.col("median")
+    prefers_median, *is_seasonal = (
+        trials.join(local_frame(trials.sparkSession, foretold, schema), "origin", "left")
+        .select("*", F.posexplode("actuals").alias("step", "actual"))
+        .where(F.col("origin") + F.col("step") < start)
+        .agg(beats(median, average), beats(average * factor, average), beats(median * factor, median))
+        .first()
+    )
+    return "median" if prefers_median else "average", is_seasonal[prefers_median]
+
+
+def _outlooks(monthly: DataFrame, horizon: int) -> DataFrame:
+    """Per category and ``origin``: the levels of the year before, and the ``actuals`` from then on."""
+    month = F.col("month")
+    units_by_step = F.map_from_entries(F.collect_list(F.struct(month - F.col("origin"), "units")))
+
+    def units(steps: range) -> list[Column]:
+        return [F.coalesce(F.col("units")[step], F.lit(0)) for step in steps]
+
+    ordered = F.sort_array(F.array(*units(range(-YEAR, 0))))
+    return (
+        monthly.withColumn("origin", F.explode(F.sequence(month - horizon + 1, month + YEAR)))
+        .groupBy("model_category", "origin")
+        .agg(units_by_step.alias("units"))
+        .select(
+            "model_category",
+            "origin",
+            (sum(units(range(-YEAR, 0))) / YEAR).alias("average"),
+            ((ordered[YEAR // 2 - 1] + ordered[YEAR // 2]) / 2).alias("median"),
+            F.array(*units(range(horizon))).alias("actuals"),
+        )
+    )
+
+
 def _monthly_units(sales: DataFrame) -> DataFrame:
     """The ``units`` per category and month number. Each date id is parsed once, not per sale."""
     return (

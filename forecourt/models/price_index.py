@@ -1,110 +1,108 @@
 """A monthly price index that the mix of models sold does not distort.
 
-This is the time-product-dummy regression: ln(price) = model effect + month effect. Executors
-eliminate the model effects, which leaves one linear equation per calendar month. That small system
-is solved exactly, so one pass over the sales suffices and nothing has to converge.
+This is the time-product-dummy regression: ln(price) = model effect + month effect. Eliminating the
+model effects leaves one linear equation per month, which conjugate gradients solve. The matrix of
+those equations is never formed: the cells of model and month stay on the executors, and each step
+sends them one number per month and gets one back.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable
+from functools import partial
 
 import numpy as np
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType
 
 from forecourt.functions.dates import calendar_date, month_number, year_and_month
 from forecourt.functions.sales import is_priced, revenue_per_unit
-from forecourt.operators.frames import local_frame
-from forecourt.schemas import BIGINT, DOUBLE, INT, schema_of
+from forecourt.functions.values import nested_literal
+from forecourt.operators.components import connected_components
+from forecourt.operators.frames import max_value
+from forecourt.schemas import DOUBLE
+from forecourt.sources.scratch import materialize
 
 BASE_INDEX = 100.0
 
-_EQUATIONS = schema_of(month=INT, other_month=INT, overlap=DOUBLE, excess=DOUBLE, sale_rows=BIGINT)
-_INDEX = schema_of(month=INT, sale_rows=BIGINT, price_index=DOUBLE)
 
+def price_index(sales: DataFrame, tolerance: float = 1e-12) -> DataFrame:
+    """Each month's index against the earliest; null if no chain of shared models connects them.
 
-def price_index(sales: DataFrame) -> DataFrame:
-    """Each month's index against the earliest; null if no chain of shared models connects them."""
-    terms = _month_equations(_model_months(sales)).toArrow().sort_by("month")
-    month, other_month, overlap, excess, rows = (terms[c].to_numpy() for c in _EQUATIONS.names)
-    is_own = month == other_month
-    months = month[is_own]
-    overlaps = np.zeros((len(months), len(months)))
-    overlaps[np.searchsorted(months, month), np.searchsorted(months, other_month)] = overlap
-
-    indexes = BASE_INDEX * np.exp(_month_effects(overlaps, excess[is_own]))
-    known = [None if np.isnan(index) else index for index in indexes.tolist()]
-    result = zip(months.tolist(), rows[is_own].tolist(), known, strict=True)
-    return local_frame(sales.sparkSession, result, _INDEX).select(
-        *year_and_month("month"), "sale_rows", "price_index"
+    The solution counts as converged once no month's own equation would move it by ``tolerance``.
+    """
+    cells, rows = materialize(_cells(sales)), F.col("rows")
+    roots = connected_components(cells.select("month", "first_month"))
+    months = materialize(
+        cells.groupBy("month")
+        .agg(
+            F.sum(rows).alias("sale_rows"),
+            F.sum(rows * (1 - F.col("share"))).alias("diagonal"),
+            F.sum("excess").alias("excess"),
+        )
+        .join(roots.withColumnRenamed("node", "month"), "month", "left")
     )
+    first = months.agg(F.min("month")).first()[0] or 0
+    place, span = F.col("month") - first, (max_value(months, "month") or 0) - first + 1
+    free = months.where(F.col("root") == first).select(place, "diagonal", "excess").toArrow()
+    diagonal, excess = (np.bincount(free[0], free[name], span) for name in ("diagonal", "excess"))
+
+    cell = F.struct(place.alias("place"), rows, "share")
+    models = materialize(cells.groupBy("model_id").agg(F.collect_list(cell).alias("cells")))
+    effects = _conjugate_gradients(partial(_multiply, models), diagonal, excess, tolerance)
+    index = F.when(F.coalesce("root", "month") == first, BASE_INDEX * F.exp(_vector(effects)[place]))
+    return months.select(*year_and_month("month"), "sale_rows", index.alias("price_index"))
+
 
+def _cells(sales: DataFrame) -> DataFrame:
+    """Each model's ``rows`` in each month, and their ``share`` of all its rows.
 
-def _model_months(sales: DataFrame) -> DataFrame:
-    """One row per model, with one of its ``cells`` per month: the rows and summed log prices."""
+    ``excess`` is how far their log prices together lie above the model's mean.
+    """
+    model = Window.partitionBy("model_id")
+    share = F.col("rows") / F.sum("rows").over(model)
     return (
         sales.where(F.isnotnull("model_id") & is_priced())
         .withColumn("day", calendar_date())
         .groupBy("model_id", month_number(F.col("day")).alias("month"))
         .agg(F.count("day").alias("rows"), F.sum(F.ln(revenue_per_unit())).alias("log_sum"))
         .where(F.col("rows") > 0)
-        .groupBy("model_id")
-        .agg(F.collect_list(F.struct("month", "rows", "log_sum")).alias("cells"))
-        .select("cells")
-    )
-
-
-def _month_equations(models: DataFrame) -> DataFrame:
-    """The regression's equations once the model effects are eliminated.
-
-    ``overlap`` says how strongly shared models tie two months together. A month's row with itself
-    also has its ``sale_rows`` and ``excess``: how far its log prices lie above their models' means.
-    """
-
-    # Defined in here, it is sent to the executors by value, so they need not have this package.
-    def eliminate_models(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            cells = batch["cells"]
-            model = cells.value_parent_indices().to_numpy()
-            month, rows, log_sum = (field.to_numpy() for field in cells.flatten().flatten())
-            months, position = np.unique(month, return_inverse=True)
-            counts = np.zeros((len(batch), len(months)), dtype=np.int64)
-            counts[model, position] = rows
-
-            model_rows = counts.sum(axis=1)
-            model_mean = np.bincount(model, log_sum) / model_rows
-            excess = np.bincount(position, log_sum - rows * model_mean[model])
-            overlaps = (counts / model_rows[:, None]).T @ counts
-            one, other = np.nonzero(overlaps)
-            yield pa.record_batch(
-                {
-                    "month": months[one],
-                    "other_month": months[other],
-                    "overlap": overlaps[one, other],
-                    "excess": excess[one] * (one == other),
-                    "sale_rows": counts.sum(axis=0)[one] * (one == other),
-                }
-            )
-
-    return (
-        models.mapInArrow(eliminate_models, _EQUATIONS)
-        .groupBy("month", "other_month")
-        .agg(*(F.sum(name).alias(name) for name in ("overlap", "excess", "sale_rows")))
+        .withColumns(
+            {
+                "share": share,
+                "excess": F.col("log_sum") - share * F.sum("log_sum").over(model),
+                "first_month": F.min("month").over(model),
+            }
+        )
     )
 
 
-def _month_effects(overlaps: np.ndarray, excess: np.ndarray) -> np.ndarray:
-    """Solve for the months connected to the first, whose effect is 0. The others get NaN."""
-    connected = frontier = np.arange(len(excess)) == 0
-    while frontier.any():
-        frontier = overlaps[frontier].any(axis=0) & ~connected
-        connected = connected | frontier
-    free = np.flatnonzero(connected)[1:]
-    laplacian = np.diag(overlaps.sum(axis=1)) - overlaps
-
-    effects = np.full(len(excess), np.nan)
-    effects[:1] = 0.0
-    effects[free] = np.linalg.solve(laplacian[np.ix_(free, free)], excess[free])
-    return effects
+def _multiply(models: DataFrame, effects: np.ndarray) -> np.ndarray:
+    """The excess that each month would have if prices followed ``effects`` exactly."""
+    vector = _vector(effects)
+    mean = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell.share * vector[cell.place])
+    excess = F.sum(F.col("rows") * (vector[F.col("place")] - F.col("mean")))
+    cells = models.withColumn("mean", mean).select("mean", F.inline("cells"))
+    return np.bincount(*cells.groupBy("place").agg(excess).toArrow().columns, len(effects))
+
+
+def _conjugate_gradients(
+    multiply: Callable[[np.ndarray], np.ndarray],
+    diagonal: np.ndarray,
+    target: np.ndarray,
+    tolerance: float,
+) -> np.ndarray:
+    """The solution of ``multiply(x) = target``, with ``x`` held at 0 wherever ``diagonal`` is."""
+    scale = np.divide(1, diagonal, out=np.zeros(len(diagonal)), where=diagonal > 0)
+    solution, residual, direction = np.zeros(len(target)), target, scale * target
+    while np.abs(scale * residual).max(initial=0) > tolerance:
+        product, size = multiply(direction), residual @ (scale * residual)
+        step = size / (direction @ product)
+        solution, residual = solution + step * direction, residual - step * product
+        direction = scale * residual + residual @ (scale * residual) / size * direction
+    return solution
+
+
+def _vector(values: np.ndarray) -> Column:
+    return nested_literal(values.tolist(), ArrayType(DOUBLE))

@@ -1,147 +1,178 @@
 """Predicting the revenue of a sale from earlier ones.
 
-A price is its model's level, times a trend that all models share, times one factor each for the
-dealer, the month of the year and the size of the order. Everything is fitted with grouped sums on
-log prices, in three scans, after leaving out prices that are far from their model's median.
+The plain prediction is the model's exact median price. It is corrected by one factor each for the
+month, the model, the dealer and the size of the order. Each factor is a median of what the others
+leave open, so every sale counts, a wild price counts no more than any other, and a dealer who really
+charges triple is learned. How much of the correction to apply is tried on the last learned months;
+if it gains nothing there, the plain prediction stands.
 """
 
 from __future__ import annotations
 
-import math
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
+import numpy as np
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import calendar_date
+from forecourt.functions.dates import calendar_date, month_number
 from forecourt.functions.sales import is_priced, model_category, revenue_per_unit
 from forecourt.operators.joins import lookup, lookup_each
+from forecourt.operators.medians import exact_medians
 from forecourt.sources.scratch import materialize
 
-DAYS_PER_YEAR = 365.25
-USUAL_LOG_DEVIATION = math.log(2)
+# The month is fitted again once the models are, as it is first distorted by which of them sold.
+FITTING_ORDER = ("month", "model_id", "month", "model_id", "dealer_id", "order_size")
 # A factor seen on few sales is pulled towards 1, as if it had been 1 on this many more.
-PRIOR_SALES = 8
-# Likewise the trend is pulled towards none, by this much spread in time (years squared).
-PRIOR_TIME_SPREAD = 1.0
-# How far beyond the learned dates the trend is continued.
-HORIZON_YEARS = 2.0
+PRIOR_SALES = {"dealer_id": 8, "order_size": 8}
+# How much of its monthly rise the trend keeps from one month to the next.
+DAMPINGS = (0.0, 0.5, 0.8, 0.9, 0.98)
+TRUSTS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
 @dataclass(frozen=True)
 class Trend:
-    """The yearly rise of log prices between the first and the last learned date, in years."""
+    """The log price level in the last learned month, and its damped monthly rise from there."""
 
-    per_year: float
-    first_year: float
-    last_year: float
+    month: int
+    level: float
+    rise: float
+    damping: float
 
-    def since_last_year(self, years: Column) -> Column:
-        """The rise from the last learned date to ``years``; none if that is unknown."""
-        known = F.greatest(F.coalesce(years, F.lit(self.last_year)), F.lit(self.first_year))
-        return F.least(known - self.last_year, F.lit(HORIZON_YEARS)) * self.per_year
+    @classmethod
+    def fit(cls, months: np.ndarray, levels: np.ndarray, sales: np.ndarray, held_out: int) -> Trend:
+        """A weighted line, with the damping and memory that best foretell the months held out."""
+
+        def line(known: np.ndarray, memory: float, damping: float) -> Trend:
+            last = _last_month(months[known], sales[known])
+            ago, weight = months[known] - last, sales[known] * memory ** abs(months[known] - last)
+            centre, level = (np.average(one, weights=weight) for one in (ago, levels[known]))
+            rise = weight @ ((ago - centre) * (levels[known] - level)) / (weight @ (ago - centre) ** 2 + 1)
+            return cls(last, float(level - rise * centre * (damping > 0)), float(rise), damping)
+
+        def error(options: tuple[float, float]) -> float:
+            trend = line(months < held_out, *options)
+            foretold = trend.level + trend.rise_after(np.maximum(months - trend.month, 0))
+            return (sales * abs(levels - foretold))[months >= held_out].sum()
+
+        options = [(memory, damping) for damping in DAMPINGS for memory in (0.5, 0.8, 0.95)]
+        best = min(options, key=error) if months.min() < held_out else options[0]
+        return line(np.ones(len(months), bool), *best)
+
+    def rise_after(self, months: Column | np.ndarray) -> Column | np.ndarray:
+        return self.rise * self.damping * (1 - self.damping**months) / (1 - self.damping)
 
 
 @dataclass(frozen=True)
 class PriceModel:
-    """Fitted prices, all as of the last learned date, and the ``effects`` of the factors."""
+    """The plain prices, the log ``effects`` of each factor, and how far those are to be trusted."""
 
     model_prices: DataFrame
-    category_prices: DataFrame
     overall_price: float | None
+    category_prices: DataFrame
+    effects: dict[str, DataFrame]
     trend: Trend
-    effects: DataFrame
+    trust: float
 
     def predict(self, sales: DataFrame) -> DataFrame:
-        """Add ``predicted_revenue``. An unseen model costs what its category, or any car, does."""
-        factors = _factors()
-        described = _with_time(sales).withColumns({"model_category": model_category(), **factors})
-        tables = [(self.model_prices, "model_id"), (self.category_prices, "model_category")]
-        known = lookup_each(described, tables + [(self._effects_of(f), f) for f in factors])
+        """Add ``predicted_revenue``, which is null only if nothing was learned."""
+        predicted = F.col("units_sold") * _corrected(self.trust)
+        return self.appraise(_described(sales)).select(*sales.columns, predicted.alias("predicted_revenue"))
 
-        effects = sum(F.coalesce(f"{factor}_effect", F.lit(0.0)) for factor in factors)
-        markup = F.exp(effects + self.trend.since_last_year(F.col("years")))
-        price = F.coalesce("price", "category_price", F.lit(self.overall_price)) * markup
-        predicted = (F.col("units_sold") * price).alias("predicted_revenue")
-        return known.select(*sales.columns, predicted)
+    def appraise(self, sales: DataFrame) -> DataFrame:
+        """Add the ``plain`` price and its ``correction``. An unseen model leans on its category."""
+        tables = [(self.model_prices, "model_id"), (self.category_prices, "model_category")]
+        known = lookup_each(sales, tables + [(rows, name) for name, rows in self.effects.items()])
+        plain = F.coalesce("median", F.lit(self.overall_price))
+        ahead = F.col("month") - self.trend.month
+        future = F.when(ahead > 0, self.trend.level + self.trend.rise_after(ahead))
+        guess = F.ln(F.coalesce("median", "category_price", plain) / plain)
+        known = known.withColumn("month_effect", F.coalesce(future, "month_effect"))
+        return known.withColumns({"plain": plain, "correction": guess + _total_effect(self.effects)})
+
+
+def fit_prices(sales: DataFrame, held_out_months: int = 6, min_gain: float = 0.05) -> PriceModel:
+    """Learn from the sales that have a model and positive figures.
+
+    The correction is applied only if it lowers the median error of the last ``held_out_months``,
+    when learned without them, by the share ``min_gain``.
+    """
+    priced = materialize(
+        _described(sales.where(F.isnotnull("model_id") & is_priced())).select(
+            "model_category", *sorted(set(FITTING_ORDER)), revenue_per_unit().alias("paid")
+        )
+    )
+    counts = np.array(priced.dropna(subset="month").groupBy("month").count().collect()).reshape(-1, 2)
+    held_out = _last_month(*counts.T) - held_out_months + 1
+    model = _fit(priced, held_out)
+    if not (counts[:, 0] < held_out).any():
+        return model
+
+    is_held_out = F.coalesce(F.col("month") >= held_out, F.lit(False))
+    trial = _fit(priced.where(~is_held_out), held_out - held_out_months)
+    misses = (F.abs(_corrected(trust) / F.col("paid") - 1) for trust in TRUSTS)
+    errors = trial.appraise(priced.where(is_held_out)).agg(*map(_median, misses)).first()
+    least, trust = min(zip(errors, TRUSTS, strict=True))
+    return replace(model, trust=trust) if least < (1 - min_gain) * errors[0] else model
+
+
+def _fit(priced: DataFrame, held_out: int) -> PriceModel:
+    # No model's key lacks the mark, so one search finds all their medians and the overall one.
+    keys = F.explode(F.array(F.concat(F.lit("#"), "model_id"), F.lit("")))
+    medians = materialize(exact_medians(priced.withColumn("key", keys), "key", "paid"))
+    overall = medians.where(F.col("key") == "").first()
+    models = medians.where(F.col("key") != "").select(F.substr("key", F.lit(2)).alias("model_id"), "median")
+    categories = models.groupBy(model_category().alias("model_category"))
+    category_prices = categories.agg(F.exp(F.avg(F.ln("median"))).alias("category_price"))
 
-    def _effects_of(self, factor: str) -> DataFrame:
-        return self.effects.where(F.col("factor") == factor).select(
-            F.col("level").alias(factor), F.col("effect").alias(f"{factor}_effect")
+    deviation = F.ln(F.col("paid") / F.col("median"))
+    effects = _effects(materialize(lookup(priced, models, "model_id").withColumn("deviation", deviation)))
+    levels = np.array(effects["month"].dropna().collect()).reshape(-1, 3)
+    trend = Trend.fit(*levels.T, held_out) if len(levels) else Trend(0, 0.0, 0.0, 0.0)
+    effects = {name: rows.drop("sales") for name, rows in effects.items()}
+    return PriceModel(models, overall and overall.median, category_prices, effects, trend, trust=0.0)
+
+
+def _effects(priced: DataFrame) -> dict[str, DataFrame]:
+    """Median polish: for each level of each factor, its effect and its number of ``sales``."""
+    effects: dict[str, DataFrame] = {}
+    sales = F.count("*")
+    for factor in FITTING_ORDER:
+        others = {name: rows.drop("sales") for name, rows in effects.items() if name != factor}
+        left_open = _median(F.col("deviation") - _total_effect(others))
+        effect = left_open * sales / (sales + PRIOR_SALES.get(factor, 0))
+        effects[factor] = materialize(
+            lookup_each(priced, [(rows, name) for name, rows in others.items()])
+            .groupBy(factor)
+            .agg(effect.alias(f"{factor}_effect"), sales.alias("sales"))
         )
+    return effects
 
 
-def fit_prices(sales: DataFrame) -> PriceModel:
-    """Learn from the sales that have a model and positive figures."""
-    priced = _with_time(sales.where(F.isnotnull("model_id") & is_priced()))
-    priced = priced.withColumn("paid", revenue_per_unit())
-    moments = _moments_per_model(priced)
+def _last_month(months: np.ndarray, sales: np.ndarray) -> int:
+    """The month in which the sales end, whatever a few mistyped years say."""
+    order = np.argsort(months)
+    reached = np.cumsum(sales[order]) >= 0.98 * sales.sum()
+    return int(months[order][reached.argmax()]) if len(months) else 0
 
-    slope = F.sum("covariation") / (F.sum("time_spread") + PRIOR_TIME_SPREAD)
-    summary = moments.agg(slope, F.min("first_year"), F.max("last_year")).first()
-    trend = Trend(*(value or 0.0 for value in summary))
 
-    drift = F.col("mean_deviation") - trend.since_last_year(F.col("mean_year"))
-    models = moments.withColumn("price", F.col("median") * F.exp(F.coalesce(drift, F.lit(0.0))))
-    typical_price = F.exp(F.sum(F.ln("price") * F.col("sales")) / F.sum("sales"))
-    categories = models.groupBy(model_category().alias("model_category"))
-    return PriceModel(
-        model_prices=models.select("model_id", "price"),
-        category_prices=categories.agg(typical_price.alias("category_price")),
-        overall_price=models.agg(typical_price).first()[0],
-        trend=trend,
-        effects=_factor_effects(priced, models.select("model_id", "median", "price"), trend),
+def _described(sales: DataFrame) -> DataFrame:
+    return sales.withColumns(
+        {
+            "month": month_number(calendar_date()),
+            "model_category": model_category(),
+            "order_size": F.floor(F.log2("units_sold")),
+        }
     )
 
 
-def _factors() -> dict[str, Column]:
-    return {
-        "dealer": F.col("dealer_id"),
-        "season": F.month("day").cast("string"),
-        "order_size": F.floor(F.log2("units_sold")).cast("string"),
-    }
+def _total_effect(effects: dict[str, DataFrame]) -> Column:
+    return sum((F.coalesce(f"{name}_effect", F.lit(0.0)) for name in effects), F.lit(0.0))
 
 
-def _with_time(sales: DataFrame) -> DataFrame:
-    dated = sales.withColumn("day", calendar_date())
-    return dated.withColumn("years", F.unix_date("day") / DAYS_PER_YEAR)
+def _corrected(trust: float) -> Column:
+    return F.col("plain") * F.exp(trust * F.col("correction"))
 
 
-def _usual_deviation() -> Column:
-    """How far a log price lies from its model's median; null if too far to be trusted."""
-    deviation = F.ln(F.col("paid") / F.col("median"))
-    return F.when(F.abs(deviation) <= USUAL_LOG_DEVIATION, deviation)
-
-
-def _moments_per_model(priced: DataFrame) -> DataFrame:
-    """Each model's median price, and the sums that regress its deviations from that on time."""
-    median = F.percentile_approx("paid", 0.5, accuracy=1000).alias("median")
-    medians = materialize(priced.groupBy("model_id").agg(median))
-    return materialize(
-        lookup(priced, medians, "model_id", "inner")
-        .withColumn("deviation", _usual_deviation())
-        .groupBy("model_id", "median")
-        .agg(
-            F.count("*").alias("sales"),
-            F.regr_avgy("deviation", "years").alias("mean_deviation"),
-            F.regr_avgx("deviation", "years").alias("mean_year"),
-            F.regr_sxy("deviation", "years").alias("covariation"),
-            F.regr_sxx("deviation", "years").alias("time_spread"),
-            F.min("years").alias("first_year"),
-            F.max("years").alias("last_year"),
-        )
-    )
-
-
-def _factor_effects(priced: DataFrame, models: DataFrame, trend: Trend) -> DataFrame:
-    """The ``effect`` of each ``level`` of each ``factor`` on what model and trend leave open."""
-    residual = F.ln(F.col("paid") / F.col("price")) - trend.since_last_year(F.col("years"))
-    levels = [level.alias(factor) for factor, level in _factors().items()]
-    return materialize(
-        lookup(priced, models, "model_id", "inner")
-        .where(_usual_deviation().isNotNull())
-        .select(F.when(F.isnotnull("years"), residual).alias("residual"), *levels)
-        .unpivot("residual", None, "factor", "level")
-        .groupBy("factor", "level")
-        .agg((F.sum("residual") / (F.count("residual") + PRIOR_SALES)).alias("effect"))
-    )
+def _median(value: Column) -> Column:
+    return F.percentile_approx(value, 0.5, accuracy=1000)

@@ -2,110 +2,83 @@
 
 This is k-means, started from the obvious grouping by leading category, which ``pyspark.ml`` cannot
 be told to do. No step raises the cost, so the segments are never worse than that grouping, and they
-do not depend on a random seed. Each step is one aggregation over the stored profiles; only the
-segments' mean profiles are collected.
+do not depend on a random seed. Profiles and means stay DataFrames, with a row for each category;
+a step collects only a few numbers per segment.
 """
 
 from __future__ import annotations
 
-from collections import Counter
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql.types import ArrayType, MapType
+from pyspark.sql.types import ArrayType
 
 from forecourt.functions.sales import model_category
-from forecourt.functions.values import all_present, nested_literal
-from forecourt.schemas import DOUBLE, STRING
+from forecourt.functions.values import all_present, nested_literal, sum_or_zero
+from forecourt.operators.joins import lookup
+from forecourt.schemas import STRING
 from forecourt.sources.scratch import materialize
 
-MAX_STEPS = 100
-
-Profile = dict[str, float]
+# Distances are added up in whole steps of this size, so that the order of the terms cannot part
+# two dealers with the same profile.
+_STEP = 2.0**-50
+_LEAST_GAIN = 1e-9
 
 
 def segment_dealers(sales: DataFrame, segments: int = 6, tolerance: float = 0.01) -> DataFrame:
     """Each dealer's units, leading category and ``segment``.
 
-    Stops once at most the share ``tolerance`` of dealers is nearer to a segment other than its own.
+    Goes on until at most the share ``tolerance`` of dealers is nearer to a segment other than its
+    own. Every step lowers the cost, so that point is always reached.
     """
-    profiles = materialize(_profiles(sales))
-    by_dealers = profiles.groupBy("leading_category").count()
-    leaders = by_dealers.orderBy(F.desc("count"), "leading_category").take(segments - 1)
-    names = nested_literal([leader.leading_category for leader in leaders], ArrayType(STRING))
-    segment = F.array_position(names, F.col("leading_category"))
-
-    means, _ = _mean_profiles(profiles, segment, segment)
-    for _ in range(MAX_STEPS if means else 0):
-        nearest = _nearest_segment(means)
-        means, moved = _mean_profiles(profiles, nearest, segment)
-        if moved <= tolerance:
-            break
-        segment = nearest
-    return profiles.select(
-        "dealer_id", "units_sold", "leading_category", segment.cast("int").alias("segment")
-    )
-
-
-def _profiles(sales: DataFrame) -> DataFrame:
-    """Each dealer's ``mix``: its share of units in every category that it sells, by category."""
-    units = F.sum("units")
-    mix = F.transform(
-        F.sort_array(F.collect_list(F.struct("category", "units"))),
-        lambda sold: F.struct(sold.category.alias("category"), (sold.units / units).alias("share")),
-    )
-    return (
+    sold = materialize(
         sales.where(all_present(["dealer_id", "model_id"]) & (F.col("units_sold") > 0))
         .groupBy("dealer_id", model_category().alias("category"))
         .agg(F.sum("units_sold").alias("units"))
-        .groupBy("dealer_id")
-        .agg(
-            units.alias("units_sold"),
-            F.min(F.struct(-F.col("units"), "category")).category.alias("leading_category"),
-            mix.alias("mix"),
-        )
     )
+    dealers = _by_leading_category(sold, segments)
+    share = (F.col("units") / F.col("units_sold")).alias("share")
+    profiles = materialize(lookup(sold, dealers, "dealer_id").select("dealer_id", "category", share))
 
+    while sizes := dict(dealers.groupBy("segment").count().collect()):
+        compared = materialize(_with_nearest(dealers, profiles, sizes))
+        if compared.where("nearest <> segment").count() <= tolerance * sum(sizes.values()):
+            break
+        dealers = compared.drop("segment").withColumnRenamed("nearest", "segment")
+    return dealers
 
-def _mean_profiles(
-    profiles: DataFrame, segment: Column, previous: Column
-) -> tuple[dict[int, Profile], float]:
-    """Each segment's mean share per category, and the share of dealers who changed segment."""
-    # A dealer has a row for each of its categories, and is counted on the first of them.
-    is_first = F.col("entry") == 0
-    sums = (
-        profiles.select("mix", segment.alias("segment"), previous.alias("previous"))
-        .select("segment", "previous", F.posexplode("mix").alias("entry", "sold"))
-        .groupBy("segment", "sold.category")
-        .agg(
-            F.sum("sold.share").alias("shares"),
-            F.count_if(is_first).alias("dealers"),
-            F.count_if(is_first & (F.col("segment") != F.col("previous"))).alias("movers"),
-        )
-        .collect()
-    )
-    dealers: Counter[int] = Counter()
-    for row in sums:
-        dealers[row.segment] += row.dealers
-    means: dict[int, Profile] = {number: {} for number in sorted(dealers)}
-    for row in sums:
-        means[row.segment][row.category] = row.shares / dealers[row.segment]
-    return means, sum(row.movers for row in sums) / max(dealers.total(), 1)
-
-
-def _nearest_segment(means: dict[int, Profile]) -> Column:
-    """The segment with the nearest mean. A dealer's own length is left out, as it never varies."""
-
-    def distance(mean: Profile) -> Column:
-        shares = nested_literal(mean, MapType(STRING, DOUBLE))
 
-        def add_category(so_far: Column, sold: Column) -> Column:
-            return so_far - 2 * sold.share * F.coalesce(shares[sold.category], F.lit(0))
+def _by_leading_category(sold: DataFrame, segments: int) -> DataFrame:
+    """One segment for each of the most common leading categories, and one for all other dealers."""
+    leading = F.min(F.struct(-F.col("units"), "category")).category.alias("leading_category")
+    dealers = materialize(sold.groupBy("dealer_id").agg(F.sum("units").alias("units_sold"), leading))
+    by_dealers = dealers.groupBy("leading_category").count()
+    leaders = by_dealers.orderBy(F.desc("count"), "leading_category").take(segments - 1)
+    names = nested_literal([leader.leading_category for leader in leaders], ArrayType(STRING))
+    return dealers.withColumn("segment", F.array_position(names, F.col("leading_category")).cast("int"))
+
+
+def _with_nearest(dealers: DataFrame, profiles: DataFrame, sizes: dict[int, int]) -> DataFrame:
+    """Add the segment with the ``nearest`` mean; a dealer's own, unless another is really nearer."""
+    segment, share = F.col("segment"), F.col("share")
+    mean = {number: F.col(f"mean_{number}") for number in sizes}
+    shares = (sum_or_zero(F.when(segment == number, share)) / size for number, size in sizes.items())
+    means = materialize(
+        profiles.join(dealers, "dealer_id")
+        .groupBy("category")
+        .agg(*(one.alias(f"mean_{number}") for number, one in zip(sizes, shares, strict=True)))
+    )
+    lengths = means.agg(*(F.sum(one * one) for one in mean.values())).first()
 
-        return F.aggregate("mix", F.lit(sum(share**2 for share in mean.values())), add_category)
+    def option(number: int, length: float) -> Column:
+        # A dealer's own length is left out of its distances, as it never varies.
+        distance = length - 2 * _STEP * F.col(f"product_{number}")
+        head_start = F.when(segment == number, _LEAST_GAIN).otherwise(0.0)
+        return F.struct((distance - head_start).alias("distance"), F.lit(number).alias("segment"))
 
-    options = (
-        F.struct(distance(mean).alias("distance"), F.lit(number).alias("segment"))
-        for number, mean in means.items()
+    products = (
+        lookup(profiles, means, "category")
+        .groupBy("dealer_id")
+        .agg(*(F.sum(F.floor(share * one / _STEP)).alias(f"product_{n}") for n, one in mean.items()))
     )
-    return F.array_min(F.array(*options)).segment
+    nearest = F.array_min(F.array(*map(option, sizes, lengths))).segment
+    return dealers.join(products, "dealer_id").select(*dealers.columns, nearest.alias("nearest"))

@@ -15,7 +15,7 @@ from forecourt.models.segments import segment_dealers
 from forecourt.queries import models
 from forecourt.queries.common_sql import ABOVE, CATEGORY, DAY, PRICE, UP_TO
 from forecourt.queries.dataset import SOURCE, Dataset
-from tests.support import bag, run_sql, sale, sales, settings, write_dataset
+from tests.support import bag, run_sql, sale, sales, write_dataset
 
 SAMPLES = ["sf0.001", "sf0.01", "sf0.1"]
 
@@ -40,6 +40,29 @@ def usable_sales(folder: str, condition: str = "true") -> pd.DataFrame:
     return run_sql(folder, sql).to_pandas()
 
 
+def in_month(month: int, **changes) -> dict:
+    """A sale some months after January 2021."""
+    return sale(date_id=f"DT{2021 + month // 12}{month % 12 + 1:02}01", **changes)
+
+
+def price_errors(spark, past: list[dict], new: list[dict]) -> list[float]:
+    """The median errors on sales of one model: of the prediction, and of the model's median price."""
+    found = fit_prices(sales(spark, *past)).predict(sales(spark, *new)).toPandas()
+    guesses = (found.predicted_revenue, np.median([row["revenue"] for row in past]))
+    return [(guess / found.revenue - 1).abs().median() for guess in guesses]
+
+
+def test_the_price_index_copes_with_thousands_of_stray_months(spark):
+    levels = {month: 100 + month % 7 for month in range(0, 12_000, 3)}
+    rows = [
+        in_month(month, model_id=f"M{model}", revenue=level * model)
+        for month, level in levels.items()
+        for model in (range(1, 6) if month < 48 else [month % 5 + 1])
+    ]
+    found = [row.price_index for row in sorted(price_index(sales(spark, *rows)).collect())]
+    assert found == pytest.approx(list(levels.values()), rel=1e-9)
+
+
 @on("sf0.001", "awkward")
 def test_the_price_index_is_the_least_squares_solution(spark, folder):
     rows = usable_sales(folder, "revenue > 0 AND day IS NOT NULL")
@@ -47,8 +70,7 @@ def test_the_price_index_is_the_least_squares_solution(spark, folder):
     design = np.hstack([months.to_numpy()[:, 1:], pd.get_dummies(rows.model_id)]).astype(float)
     effects = np.linalg.lstsq(design, np.log(rows.price))[0][: months.shape[1] - 1]
 
-    with settings(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"}):
-        found = sorted(models.mix_adjusted_price_index(spark, folder).collect())
+    found = sorted(models.mix_adjusted_price_index(spark, folder).collect())
     assert [row.sale_rows for row in found] == months.sum().tolist()
     expected = [100, *(100 * np.exp(effects))]
     assert [row.price_index for row in found] == pytest.approx(expected, rel=1e-9)
@@ -79,6 +101,27 @@ def test_predicted_revenue_beats_each_models_median_price(spark, folder):
     assert error < 0.75 * baseline_error
 
 
+def test_a_single_rise_in_prices_is_not_continued(spark):
+    noise = np.random.default_rng(0).normal(1, 0.01, (48, 40))
+    rows = [
+        in_month(month, revenue=round(factor * (12_000 if month >= 12 else 10_000)))
+        for month, factors in enumerate(noise)
+        for factor in factors
+    ]
+    error, baseline_error = price_errors(spark, rows[:-240], rows[-240:])
+    assert error <= baseline_error
+
+
+def test_steep_growth_and_a_dealer_who_charges_triple_are_learned(spark):
+    rows = [
+        in_month(month, dealer_id=dealer, revenue=round(10_000 * markup * 1.05**month))
+        for month in range(48)
+        for dealer, markup in [("D1", 1), ("D2", 1), ("dear", 3)] * 8
+    ]
+    dear = [row for row in rows[-48:] if row["dealer_id"] == "dear"]
+    assert price_errors(spark, rows[:-48], dear)[0] < 0.05
+
+
 def test_predictions_cover_the_unseen_and_ignore_revenue_above_the_watermark(spark, tmp_path):
     new = [sale(units_sold=3), sale(model_id="Van-2"), sale(model_id="Cab-1", dealer_id=None)]
     source = [sale(revenue=100), sale(model_id="Bus-1", revenue=400)]
@@ -87,7 +130,7 @@ def test_predictions_cover_the_unseen_and_ignore_revenue_above_the_watermark(spa
     folder = write_dataset(tmp_path, car_sales_source=source, load_watermark=[("DT20240101",)])
     predicted = F.round("predicted_revenue", 6)
     found = models.unit_price_model(spark, folder).select("model_id", predicted)
-    assert bag(found) == {("Van-1", 300): 2, ("Van-2", 100): 2, ("Cab-1", 200): 2}
+    assert bag(found) == {("Van-1", 300): 2, ("Van-2", 250): 2, ("Cab-1", 250): 2}
 
 
 def test_predictions_are_finite_on_wild_prices_and_null_without_any(spark, awkward):
@@ -125,11 +168,28 @@ def test_the_forecast_does_not_see_the_held_out_months(spark, datasets):
     assert bag(calm.drop("actual_units")) == bag(booming.drop("actual_units"))
 
 
-def test_a_single_huge_order_barely_moves_the_forecast(spark):
+def test_a_single_huge_order_does_not_move_the_forecast(spark):
     months = [f"DT{year}{month:02}01" for year in (2023, 2024) for month in range(1, 13)]
     steady = [sale(date_id=date_id, units_sold=12) for date_id in months]
     found = backtest_demand(sales(spark, *steady, sale(date_id=months[12], units_sold=10**6)))
-    assert bag(found, "actual_units", "forecast_units") == {(12, 14): 6}
+    assert bag(found, "actual_units", "forecast_units") == {(12, 12): 6}
+
+
+def test_real_growth_reaches_the_forecast(spark):
+    units = [10] * 30 + [95, 105] * 9
+    found = backtest_demand(sales(spark, *(in_month(m, units_sold=u) for m, u in enumerate(units))))
+    assert bag(found, "actual_units", "forecast_units") == {(95, 100): 3, (105, 100): 3}
+
+
+def test_a_season_that_the_backtest_confirms_reaches_the_forecast(spark):
+    rows = [in_month(month, units_sold=150 if month % 2 else 50) for month in range(48)]
+    found = backtest_demand(sales(spark, *rows))
+    assert bag(found, "actual_units", "forecast_units") == {(50, 50): 3, (150, 150): 3}
+
+
+def test_a_seventh_year_of_history_counts():
+    steady = {month: 150 if month % 2 else 50 for month in range(96)}
+    assert seasonal_factors(steady | {12: 120}, start=96, horizon=2)[0] > 0.55
 
 
 def test_a_season_is_trusted_only_if_it_repeats():
@@ -160,6 +220,16 @@ def test_segments_are_settled_and_no_worse_than_grouping_by_leading_category(spa
     assert (distances.idxmin(axis=1) == found.segment).mean() >= 0.95
 
 
+def test_segments_are_never_returned_unsettled(spark):
+    shares = np.arange(1, 40) ** 2 // 2
+    sold = [(f"D{n:02}", model, units) for n, s in enumerate(shares) for model, units in (("A", s), ("B", 1000 - s))]
+    rows = sales(spark, *(sale(dealer_id=d, model_id=m, units_sold=u) for d, m, u in sold))
+    segments = np.array([row.segment for row in sorted(segment_dealers(rows, 2, tolerance=0).collect())])
+    means = [shares[segments == number].mean() for number in range(2)]
+    assert abs(shares[:, None] - means).argmin(axis=1).tolist() == segments.tolist()
+    assert (segments == segments[-1]).sum() > (shares >= 500).sum()
+
+
 def test_dealers_with_the_same_mix_share_a_segment(spark):
     sold = [("small", "A", 1), ("small", "B", 2), ("large", "B", 20), ("large", "A", 10)]
     sold.append(("other", "C", 1))
