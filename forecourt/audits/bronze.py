@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -21,7 +23,9 @@ def recopied_dates(bronze: DataFrame) -> DataFrame:
     return bronze.groupBy("date_id").agg(is_recopied).where("is_recopied").select("date_id")
 
 
-def drifted_dates(source: DataFrame, bronze: DataFrame, watermark: str | None) -> DataFrame:
+def drifted_dates(
+    source: DataFrame, copy: DataFrame, watermark: str | None, columns: Sequence[str] = SALE_COLUMNS
+) -> DataFrame:
     """The date ids up to the watermark on which the two do not hold the same rows equally often.
 
     Each side is reduced to a row count and a 64-bit checksum per date, so no sale is shuffled.
@@ -33,12 +37,12 @@ def drifted_dates(source: DataFrame, bronze: DataFrame, watermark: str | None) -
             .groupBy("date_id")
             .agg(
                 (F.count("*") * sign).alias("rows"),
-                (checksum(row_hash(SALE_COLUMNS)) * sign).alias("checksum"),
+                (checksum(row_hash(columns)) * sign).alias("checksum"),
             )
         )
 
     differs = (F.sum("rows") != 0) | (F.sum("checksum") != 0)
-    balance = summary(source, 1).union(summary(bronze, -1)).groupBy("date_id")
+    balance = summary(source, 1).union(summary(copy, -1)).groupBy("date_id")
     return balance.agg(differs.alias("differs")).where("differs").select("date_id")
 
 

@@ -8,7 +8,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from pathlib import Path
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.audits.source import load_status
 from forecourt.audits.star import integrity
@@ -16,12 +16,14 @@ from forecourt.plans.bronze import repair_retries, resync
 from forecourt.plans.by_date import compact
 from forecourt.plans.deliveries import load_whole_files
 from forecourt.plans.ingest import backfill, read_watermark
-from forecourt.plans.load import STAGES, run_load, run_slice_load, stage_tables
+from forecourt.plans.load import STAGES, run_load, run_slice_load, run_stage, stage_tables
 from forecourt.plans.rekey import assign_unknown_members, collapse_repeated_members
+from forecourt.plans.restate import restate
 from forecourt.plans.silver import build_silver, clean_silver
-from forecourt.plans.star import build_history_star, build_wide, refresh_star
+from forecourt.plans.star import adopt_catalog_star, build_history_star, build_wide, refresh_star
 from forecourt.plans.summaries import refresh_monthly_sales
 from forecourt.queries.index import all_queries
+from forecourt.reports.index import REPORTS, run_report
 from forecourt.session import build_session
 from forecourt.sources.deliveries import read_lines
 from forecourt.sources.relational import Database, SqlTable
@@ -73,7 +75,28 @@ def _load(spark: SparkSession, options: Namespace) -> None:
 def _load_slice(spark: SparkSession, options: Namespace) -> None:
     """Run or resume a load that touches only the new dates."""
     warehouse = _warehouse(spark, options)
-    run_slice_load(warehouse, _source(warehouse, options))
+    run_slice_load(warehouse, _source(warehouse, options), options.wide_and_history)
+
+
+def _stage(spark: SparkSession, options: Namespace) -> None:
+    """Run one stage from stored state, and leave all other tables alone."""
+    run_stage(_warehouse(spark, options), options.stage, not options.initial, options.one_per_id)
+
+
+def _report(spark: SparkSession, options: Namespace) -> None:
+    """Run a report on the live tables."""
+    _deliver(run_report(_warehouse(spark, options), options.name), options)
+
+
+def _adopt(spark: SparkSession, options: Namespace) -> None:
+    """Continue the gold tables that another program has registered in the catalog."""
+    adopt_catalog_star(_warehouse(spark, options))
+
+
+def _restate(spark: SparkSession, options: Namespace) -> None:
+    """Carry late, corrected and deleted sales through bronze and silver into the star."""
+    warehouse = _warehouse(spark, options)
+    restate(warehouse, _source(warehouse, options))
 
 
 def _backfill(spark: SparkSession, options: Namespace) -> None:
@@ -123,7 +146,7 @@ def _clean(spark: SparkSession, options: Namespace) -> None:
 
 
 def _track_names(spark: SparkSession, options: Namespace) -> None:
-    """Continue the name histories from silver, and rebuild the facts that point to them."""
+    """Derive the name histories from silver, and rebuild the facts that point to them."""
     warehouse = _warehouse(spark, options)
     build_history_star(warehouse.silver.read(), warehouse)
 
@@ -168,7 +191,10 @@ def _obsolete(spark: SparkSession, options: Namespace) -> None:
 
 def _query(spark: SparkSession, options: Namespace) -> None:
     """Run a ready-made query on a dataset folder."""
-    result = all_queries()[options.name](spark, options.folder)
+    _deliver(all_queries()[options.name](spark, options.folder), options)
+
+
+def _deliver(result: DataFrame, options: Namespace) -> None:
     if options.output:
         result.write.parquet(options.output)
     else:
@@ -176,7 +202,7 @@ def _query(spark: SparkSession, options: Namespace) -> None:
 
 
 def _warehouse(spark: SparkSession, options: Namespace) -> Warehouse:
-    return Warehouse(spark, options.root, options.prefix)
+    return Warehouse(spark, options.root, options.prefix, options.gold)
 
 
 def _table(spark: SparkSession, options: Namespace) -> Table:
@@ -206,13 +232,16 @@ def _parser() -> ArgumentParser:
         subparser.set_defaults(command=command)
         return subparser
 
-    root, inbox, source, database, table = (ArgumentParser(add_help=False) for _ in range(5))
+    root, inbox, source, database, table, rows = (ArgumentParser(add_help=False) for _ in range(6))
     root.add_argument("root", help="the warehouse's folder")
     root.add_argument("--prefix", default="", help="put before the namespaces silver and gold")
+    root.add_argument("--gold", help="the gold namespace, if it has another name")
     inbox.add_argument("folder", help="where the files are delivered")
     source.add_argument("--table-name", default="car_sales", help="the source table")
     database.add_argument("--database", type=Path, help="a JSON file with its url and options")
     table.add_argument("table", choices=STAGES)
+    rows.add_argument("--rows", type=int, default=20, help="how many rows to show")
+    rows.add_argument("--output", help="write all rows to this new Parquet folder instead")
 
     load_files = add("load-files", _load_files, root, inbox, source, database)
     load_files.add_argument("--file-name", default="*", help="a name or glob pattern")
@@ -220,8 +249,17 @@ def _parser() -> ArgumentParser:
     watch_files.add_argument("--interval", help='keep watching, for example every "1 minute"')
     load = add("load", _load, root, source, database)
     load.add_argument("--until", choices=STAGES, default=STAGES[-1], help="the last stage to run")
-    load.add_argument("--one-per-id", action="store_true", help="keep a single member for each id")
-    add("load-slice", _load_slice, root, source, database)
+    stage = add("stage", _stage, root)
+    stage.add_argument("stage", choices=STAGES[1:])
+    stage.add_argument("--initial", action="store_true", help="refuse an existing dimension")
+    for command in (load, stage):
+        command.add_argument("--one-per-id", action="store_true", help="keep one member per id")
+    add("load-slice", _load_slice, root, source, database).add_argument(
+        "--wide-and-history", action="store_true", help="keep those tables current too"
+    )
+    add("report", _report, root, rows).add_argument("name", choices=REPORTS)
+    add("adopt", _adopt, root)
+    add("restate", _restate, root, source, database)
     catch_up = add("backfill", _backfill, root, source, database)
     catch_up.add_argument("--dates-per-run", type=int, default=365)
     add("status", _status, root, source, database)
@@ -238,9 +276,7 @@ def _parser() -> ArgumentParser:
     add("restore", _restore, root, table).add_argument("version", type=int)
     obsolete = add("obsolete", _obsolete, root, table)
     obsolete.add_argument("--keep", type=int, default=1, help="how many versions stay readable")
-    query = add("query", _query)
+    query = add("query", _query, rows)
     query.add_argument("name", choices=sorted(all_queries()), metavar="name", help="%(choices)s")
     query.add_argument("folder", help="the dataset")
-    query.add_argument("--rows", type=int, default=20, help="how many rows to show")
-    query.add_argument("--output", help="write all rows to this new Parquet folder instead")
     return parser

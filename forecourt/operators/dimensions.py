@@ -119,9 +119,8 @@ def overwrite_attributes(rows: DataFrame, latest: Dimensions) -> DataFrame:
 
 
 def lowest_keys(stored: DataFrame, dimension: Dimension) -> DataFrame:
-    """One key per non-null id: the lowest of those it is stored under."""
-    identified = stored.where(F.isnotnull(dimension.id))
-    return identified.groupBy(dimension.id).agg(F.min(dimension.key).alias(dimension.key))
+    """One key per id, null included: the lowest of those it is stored under."""
+    return stored.groupBy(dimension.id).agg(F.min(dimension.key).alias(dimension.key))
 
 
 def with_surviving_key(stored: DataFrame, dimension: Dimension) -> DataFrame:

@@ -2,15 +2,16 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.sales import revenue_per_unit
-from forecourt.functions.values import all_of
+from forecourt.functions.values import all_of, row_hash
 from forecourt.operators.dimensions import Dimensions, lowest_keys
-from forecourt.operators.frames import count_copies
-from forecourt.operators.joins import lookup, lookup_each
+from forecourt.operators.frames import count_copies, join_on, union_all
+from forecourt.operators.joins import lookup_each
 from forecourt.operators.merge import INSERTED, both_sides
+from forecourt.operators.skew import hot_keys
 from forecourt.schemas import FACT_KEYS, FIGURES, ID_COLUMNS
 
 UPDATED = "updated"
@@ -18,11 +19,16 @@ UNCHANGED = "unchanged"
 DELETED = "deleted"
 
 
-def with_keys(sales: DataFrame, dimensions: Dimensions, null_safe: bool = False) -> DataFrame:
+def with_keys(
+    sales: DataFrame,
+    dimensions: Dimensions,
+    null_safe: bool = False,
+    sample: DataFrame | None = None,
+) -> DataFrame:
     """Add each dimension's key. An unknown id gives null; an id stored twice doubles the sale."""
     # Dates and models come first, so their ids are gone if branches or dealers need a shuffle.
     tables = [(rows.select(d.id, d.key), d.id) for d, rows in reversed(dimensions.items())]
-    return lookup_each(sales, tables, null_safe=null_safe)
+    return lookup_each(sales, tables, null_safe=null_safe, sample=sample)
 
 
 def with_lowest_keys(sales: DataFrame, dimensions: Dimensions) -> DataFrame:
@@ -35,9 +41,14 @@ def with_members(facts: DataFrame, dimensions: Dimensions, how: str = "left") ->
     return lookup_each(facts, [(rows, d.key) for d, rows in dimensions.items()], how)
 
 
-def facts_of(sales: DataFrame, dimensions: Dimensions, null_safe: bool = False) -> DataFrame:
+def facts_of(
+    sales: DataFrame,
+    dimensions: Dimensions,
+    null_safe: bool = False,
+    sample: DataFrame | None = None,
+) -> DataFrame:
     """One fact for each sale and combination of dimension rows with its ids."""
-    keyed = with_keys(sales.select(*ID_COLUMNS, *FIGURES), dimensions, null_safe)
+    keyed = with_keys(sales.select(*ID_COLUMNS, *FIGURES), dimensions, null_safe, sample)
     return keyed.select(*FACT_KEYS, *FIGURES, revenue_per_unit().alias("revenue_per_unit"))
 
 
@@ -75,19 +86,30 @@ def latest_facts(stored: DataFrame, arrived: DataFrame) -> DataFrame:
 
     That is the one with the greatest ``loaded_at``, then revenue, then units. Stored facts without
     a ``loaded_at`` are no deliveries: they stay, repeats included, until one replaces them.
+
+    Both sides are shuffled together once. Hot keys are aggregated map-side instead.
     """
-    delivery = ["loaded_at", *FIGURES]
-    is_delivery = F.isnotnull("loaded_at")
+    delivery, is_delivery = ["loaded_at", *FIGURES], F.isnotnull("loaded_at")
+    arrived = arrived.select(*FACT_KEYS, *delivery, revenue_per_unit().alias("revenue_per_unit"))
+    both = stored.unionByName(arrived)
+    hot = hot_keys(both, FACT_KEYS)
+    is_hot = row_hash(FACT_KEYS).isin(*hot)
+
+    latest_first = Window.partitionBy(*FACT_KEYS).orderBy(*map(F.desc, delivery))
+    is_undelivered = F.isnull(F.first("loaded_at").over(latest_first))
+    stays = (F.row_number().over(latest_first) == 1) | is_undelivered
+    ordinary = both.where(~is_hot).withColumn("_stays", stays).where("_stays").drop("_stays")
+    if not hot:
+        return ordinary
     winners = (
-        stored.where(is_delivery)
-        .unionByName(arrived, allowMissingColumns=True)
+        both.where(is_hot & is_delivery)
         .groupBy(*FACT_KEYS)
-        .agg(F.max(F.struct(*delivery)).alias("winner"))
+        .agg(F.max(F.struct(*delivery, "revenue_per_unit")).alias("winner"))
         .select(*FACT_KEYS, "winner.*")
-        .withColumn("revenue_per_unit", revenue_per_unit())
     )
-    kept = lookup(stored.where(~is_delivery), arrived.select(*FACT_KEYS), FACT_KEYS, "anti")
-    return kept.unionByName(winners)
+    replaced = F.broadcast(winners.select(*FACT_KEYS))
+    kept = join_on(stored.where(is_hot & ~is_delivery), replaced, FACT_KEYS, "anti")
+    return union_all([ordinary, winners, kept])
 
 
 def fact_changes(before: DataFrame, after: DataFrame) -> DataFrame:

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import math
 from collections.abc import Iterable, Sequence
+from itertools import chain
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -13,7 +14,7 @@ from pyspark.sql.types import ArrayType
 from forecourt.functions.values import nested_literal, row_hash
 from forecourt.operators.frames import join_on, with_origin
 from forecourt.operators.sizes import fits_broadcast
-from forecourt.operators.skew import HotKeys, hot_keys
+from forecourt.operators.skew import HotKeys, hot_keys, hot_keys_in_sample, stored_sample
 from forecourt.schemas import BIGINT, INT
 
 # Salts are hashed to tasks, so with just one per task some tasks would get several and others none.
@@ -48,12 +49,18 @@ def lookup_each(
     tables: Iterable[tuple[DataFrame, str | Sequence[str]]],
     how: str = "left",
     null_safe: bool = False,
+    sample: DataFrame | None = None,
 ) -> DataFrame:
     """Apply ``lookup`` for several pairs of table and key columns, in the order given.
 
-    Hot keys are sought in the original ``rows``, so finding them never repeats an earlier join.
+    All hot keys are sought in one sample of the original ``rows``, so finding them takes a single
+    pass and never repeats an earlier join. Pass a ``stored_sample`` if there is one already.
     """
-    steps = [_prepare(rows, table, on, how) for table, on in tables]
+    pairs = [(table, [on] if isinstance(on, str) else list(on)) for table, on in tables]
+    shuffled = [keys for table, keys in pairs if not fits_broadcast(table)]
+    if sample is None and len(shuffled) > 1:
+        sample = stored_sample(rows, dict.fromkeys(chain.from_iterable(shuffled)))
+    steps = [_prepare(rows, table, keys, how, sample) for table, keys in pairs]
     joined = with_origin(rows, "_origin") if any(step.hot for step in steps) else rows
     for step in steps:
         if step.hot:
@@ -63,13 +70,15 @@ def lookup_each(
     return joined.drop("_origin")
 
 
-def _prepare(rows: DataFrame, table: DataFrame, on: str | Sequence[str], how: str) -> _Step:
-    keys = [on] if isinstance(on, str) else list(on)
+def _prepare(
+    rows: DataFrame, table: DataFrame, keys: list[str], how: str, sample: DataFrame | None
+) -> _Step:
     if fits_broadcast(table):
         return _Step(F.broadcast(table), keys, hot={})
     if how in ("semi", "anti"):
         table = table.select(*keys).distinct()
-    return _Step(table, keys, hot_keys(rows, keys))
+    hot = hot_keys(rows, keys) if sample is None else hot_keys_in_sample(sample, keys)
+    return _Step(table, keys, hot)
 
 
 def _salted_join(rows: DataFrame, step: _Step, how: str, null_safe: bool) -> DataFrame:

@@ -2,12 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterable, Mapping, Sequence
+from itertools import repeat
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
+from forecourt.functions.values import any_of
 from forecourt.operators.frames import max_value, union_all
+from forecourt.schemas import Dimension
 
 LANE_DIGITS = 3
 LANES = 16**LANE_DIGITS
@@ -21,6 +24,22 @@ def greatest_key(key: str, *tables: DataFrame) -> int:
     return max(found or 0, 0)
 
 
+def greatest_keys(dimensions: Mapping[Dimension, DataFrame], facts: DataFrame) -> dict[Dimension, int]:
+    """For each dimension the greatest key that a member or a fact has, but at least 0.
+
+    The facts are scanned once for all dimensions, and only for keys beyond those of the members, so
+    Parquet's statistics skip every row group without a dangling key.
+    """
+
+    def greatest_in(rows: DataFrame, floors: Iterable[int]) -> dict[Dimension, int]:
+        found = rows.agg(*(F.max(dimension.key) for dimension in dimensions)).first()
+        return {d: max(key or 0, floor) for d, key, floor in zip(dimensions, found, floors)}
+
+    stored = greatest_in(union_all(rows.select(d.key) for d, rows in dimensions.items()), repeat(0))
+    is_beyond = any_of(F.col(dimension.key) > key for dimension, key in stored.items())
+    return greatest_in(facts.where(is_beyond), stored.values())
+
+
 def fresh_key(identity: Sequence[str], above: int) -> Column:
     """Distinct keys greater than ``above``, for rows that differ in the text columns ``identity``.
 

@@ -32,19 +32,23 @@ def merge_rows(
     repeats included. Null keys match nothing unless ``null_safe`` is set.
 
     Both sides are shuffled together once and compared through totals per key, so repeated keys
-    never multiply as they would in a join. ``hot`` is explained at ``with_group_totals``.
+    never multiply as they would in a join. Rows that cannot match are spread over all tasks, so null
+    keys are never hot. ``hot`` is explained at ``with_group_totals``.
     """
     values = [name for name in stored.columns if name not in on]
     is_stored = F.col("is_stored")
     offer = F.when(~is_stored, F.struct(*values))
+    can_match = F.lit(null_safe) | all_present(on)
+    stray = F.when(~can_match, F.hash(F.spark_partition_id(), *values))
     compared = with_group_totals(
-        both_sides(stored, incoming),
+        both_sides(stored, incoming).withColumn("_stray", stray),
         on,
         {"_has_stored": F.max(is_stored), "_offer": F.min(offer), "_other_offer": F.max(offer)},
         hot,
+        apart=["_stray"],
     )
 
-    meet = F.col("_has_stored") & F.isnotnull("_offer") & (F.lit(null_safe) | all_present(on))
+    meet = F.col("_has_stored") & F.isnotnull("_offer") & can_match
     outcome = (
         F.when(~meet, F.when(is_stored, UNTOUCHED).otherwise(INSERTED))
         .when(F.col("_offer") == F.col("_other_offer"), MATCHED)

@@ -32,6 +32,13 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
+def gathered_if_small(rows: DataFrame, column: str) -> DataFrame:
+    """Bring each value's rows into one task, if even all rows together would not burden it."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    is_small = _input_size(rows) <= _broadcast_limit(rows.sparkSession)
+    return rows.repartition(cores, column) if is_small else rows
+
+
 def materialize_if_large(rows: DataFrame) -> DataFrame:
     """``rows`` with a size that can be trusted.
 

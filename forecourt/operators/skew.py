@@ -6,7 +6,7 @@ same whichever keys it picks.
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -15,6 +15,7 @@ from forecourt.functions.values import row_hash
 from forecourt.operators.frames import join_on
 from forecourt.operators.sizes import reads_little
 from forecourt.session import shuffle_partitions
+from forecourt.sources.scratch import materialize
 
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
@@ -24,9 +25,13 @@ COPIES_PER_TASK = 100_000
 HotKeys = dict[int, float]
 
 
-def sample_of(rows: DataFrame) -> DataFrame:
-    """Enough of ``rows`` to tell which keys are hot."""
-    return rows.sample(SAMPLE_FRACTION, seed=0)
+def stored_sample(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    """Enough of some columns to tell which keys are hot, however often that is asked.
+
+    Sampling skips no input, so each question put to ``rows`` themselves would read them all again.
+    """
+    sample = _sample(rows, columns)
+    return sample if reads_little(rows) else materialize(sample)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -34,11 +39,11 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     All keys together fill all tasks, so there are fewer than two hot keys per task.
     """
-    return hot_keys_in_sample(sample_of(rows.select(*keys)), keys)
+    return hot_keys_in_sample(_sample(rows, keys), keys)
 
 
 def hot_keys_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
-    """``hot_keys`` for rows that are dear to compute, from those that a sampled input gives."""
+    """``hot_keys`` for the rows that a ``stored_sample`` was drawn from."""
     if reads_little(sample):
         return {}
     counts = sample.groupBy(row_hash(keys).alias("hash")).count()
@@ -49,15 +54,20 @@ def hot_keys_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
 
 
 def with_group_totals(
-    rows: DataFrame, keys: Sequence[str], totals: Mapping[str, Column], hot: HotKeys | None = None
+    rows: DataFrame,
+    keys: Sequence[str],
+    totals: Mapping[str, Column],
+    hot: HotKeys | None = None,
+    apart: Sequence[str] = (),
 ) -> DataFrame:
     """Give each row the aggregates ``totals`` of all rows with its keys; null equals null.
 
     Ordinary groups take a window, which costs a single shuffle. Hot groups would overload a window
     task, so they are aggregated map-side, and their totals, one row per hot key, are broadcast.
-    That reads ``rows`` three times. Pass the ``hot`` keys if they are known already.
+    That reads ``rows`` three times. Pass the ``hot`` keys if they are known already. Rows
+    whose totals nobody needs can be kept from meeting by giving them different values of ``apart``.
     """
-    group = Window.partitionBy(*keys)
+    group = Window.partitionBy(*keys, *apart)
     windowed = {name: aggregate.over(group) for name, aggregate in totals.items()}
     hot = hot_keys(rows, keys) if hot is None else hot
     if not hot:
@@ -90,3 +100,7 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
         .withColumn("_copy", F.explode(F.array_repeat(F.lit(True), count.cast("int"))))
         .drop("_copy", copies)
     )
+
+
+def _sample(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
+    return rows.select(*columns).sample(SAMPLE_FRACTION, seed=0)

@@ -1,4 +1,4 @@
-"""Laying out a table of sales by date, and working on just some of its dates.
+"""Keeping a table in monthly folders, and working on just some of its dates.
 
 ``dates`` always has one column, of distinct date ids or date keys. A null in it selects nothing.
 """
@@ -6,15 +6,17 @@
 from __future__ import annotations
 
 import math
+import re
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.functions.dates import period
+from forecourt.functions.dates import OTHER_PERIOD, is_above, period
 from forecourt.operators.frames import union_all, with_origin
 from forecourt.operators.joins import lookup
 from forecourt.operators.running import running_sum, with_earlier_totals
-from forecourt.schemas import INT, STRING, schema_of
+from forecourt.operators.sizes import gathered_if_small
+from forecourt.schemas import INT, SALE_DATE, STRING, schema_of
 from forecourt.sources.files import escape_glob
 from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.tables import Table
@@ -25,8 +27,32 @@ MAX_ROWS_PER_TASK = 10_000_000
 
 
 def by_month(table: Table) -> Table:
-    """A handle that writes one ``period`` folder per month, so a date range lies in few files."""
-    return table.partitioned_by("period", _in_date_ranges)
+    """A handle that writes sales to one ``period`` folder per month.
+
+    Large writes are not shuffled for this: each task adds a file to each month that it holds.
+    """
+
+    def arrange(sales: DataFrame) -> DataFrame:
+        return gathered_if_small(sales.withColumn("period", period()), "period")
+
+    return table.partitioned_by("period", arrange)
+
+
+def facts_by_month(table: Table, dates: DataFrame) -> Table:
+    """``by_month`` for facts, whose months the date dimension ``dates`` knows."""
+
+    def arrange(facts: DataFrame) -> DataFrame:
+        months = dates.select(SALE_DATE.key, period().alias("period"))
+        labelled = lookup(facts, months, SALE_DATE.key).fillna(OTHER_PERIOD, "period")
+        return gathered_if_small(labelled, "period")
+
+    return table.partitioned_by("period", arrange)
+
+
+def period_of(folder: str) -> str | None:
+    """The period that a folder holds; None for one that may hold any, such as adopted data."""
+    named = re.search(rf"/period=(\d{{4}}-\d\d|{OTHER_PERIOD})$", folder)
+    return named and named[1]
 
 
 @scratch_scope()
@@ -34,11 +60,11 @@ def compact(table: Table) -> None:
     """Rewrite a table of sales as one folder of large, date-sorted files per month."""
     base = table.version()
     rows = table.read_paths(base.paths)
-    staged = by_month(table).stage(rows)
-    expected, written = rows.count(), table.read_paths([staged]).count()
+    staged = table.partitioned_by("period", _in_date_ranges).stage(rows)
+    expected, written = rows.count(), table.read_paths(staged).count()
     if written != expected:
         raise RuntimeError(f"compaction wrote {written} of {expected} rows; nothing was published")
-    table.publish([staged], "compact", base)
+    table.publish(staged, "compact", base)
 
 
 def read_periods(table: Table) -> DataFrame:
@@ -54,20 +80,30 @@ def on_dates(rows: DataFrame, dates: DataFrame) -> DataFrame:
     return lookup(rows.where(F.col(date).between(first, last)), dates, date, "semi")
 
 
-def files_on_dates(table: Table, dates: DataFrame) -> list[str]:
-    """The table's files that hold a row of one of the dates."""
-    return table.files_holding(lambda rows: on_dates(rows, dates))
+def folders_on_dates(table: Table, dates: DataFrame) -> list[str]:
+    """The table's folders that hold a row of one of the dates."""
+    return table.folders_holding(lambda rows: on_dates(rows, dates))
+
+
+def folders_above(table: Table, watermark: str | None) -> list[str]:
+    """The folders that hold a sale above the watermark. Earlier months are not even listed."""
+
+    def is_earlier(month: str | None) -> bool:
+        return month not in (None, OTHER_PERIOD) and f"DT{month.replace('-', '')}31" <= watermark
+
+    later = [path for path in table.version().paths if not (watermark and is_earlier(period_of(path)))]
+    return table.folders_holding(lambda sales: sales.where(is_above(watermark)), later)
 
 
 def replace_dates(table: Table, dates: DataFrame, rows: DataFrame, operation: str) -> None:
-    """Replace the table's rows of some dates by ``rows``, rewriting only the files that hold them.
+    """Replace the table's rows of some dates by ``rows``, rewriting only the folders that hold them.
 
     If there are no dates, nothing is published.
     """
-    files = files_on_dates(table, dates)
-    if files or not dates.isEmpty():
-        other_dates = lookup(table.read_paths(files), dates, dates.columns, "anti")
-        table.replace_files(files, union_all([other_dates, rows]), operation)
+    folders = folders_on_dates(table, dates)
+    if folders or not dates.isEmpty():
+        other_dates = lookup(table.read_paths(folders), dates, dates.columns, "anti")
+        table.replace_folders(folders, union_all([other_dates, rows]), operation)
 
 
 def _in_date_ranges(sales: DataFrame) -> DataFrame:

@@ -28,18 +28,21 @@ def load_dimension(
     incremental: bool = False,
     fact: Table | None = None,
     one_per_id: bool = False,
+    above: int | None = None,
 ) -> int:
     """Create the dimension if it is missing, else merge ``silver`` into it.
 
     An initial load refuses to touch an existing table, because facts depend on its keys. Pass the
     ``fact`` table so that a new member never inherits the facts of a dangling key. ``one_per_id``
-    is explained at ``merge_members``. Returns the number above which all new keys lie.
+    is explained at ``merge_members``. Returns the number ``above`` which all new keys lie, which may
+    be passed instead of ``fact`` if ``greatest_keys`` has found it already.
     """
     exists = table.exists()
     if exists and not incremental:
         raise FileExistsError(f"{table.path} exists; load it incrementally or refresh the star")
-    key_users = [user.read() for user in (table, fact) if user and user.exists()]
-    above = greatest_key(dimension.key, *key_users)
+    if above is None:
+        key_users = [user.read() for user in (table, fact) if user and user.exists()]
+        above = greatest_key(dimension.key, *key_users)
     if exists:
         table.replace(merge_members(table.read(), silver, dimension, above, one_per_id), "merge")
     else:

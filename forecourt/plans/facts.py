@@ -5,7 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from forecourt.operators.dimensions import Dimensions
+from forecourt.functions.values import all_present, row_hash
+from forecourt.operators.dimensions import Dimensions, lowest_keys
 from forecourt.operators.facts import (
     DELETED,
     fact_changes,
@@ -13,13 +14,15 @@ from forecourt.operators.facts import (
     sync_facts,
     with_keys,
     with_lowest_keys,
+    with_members,
 )
-from forecourt.operators.frames import union_all
+from forecourt.operators.frames import join_on, union_all
+from forecourt.operators.joins import lookup
 from forecourt.operators.merge import SET_ASIDE, merge_rows
 from forecourt.operators.sizes import materialize_if_large
-from forecourt.operators.skew import hot_keys_in_sample, sample_of
-from forecourt.plans.by_date import replace_dates
-from forecourt.schemas import FACT_KEYS, FIGURES, SALE_DATE, STRING
+from forecourt.operators.skew import HotKeys, hot_keys, hot_keys_in_sample, stored_sample
+from forecourt.plans.by_date import facts_by_month, replace_dates
+from forecourt.schemas import FACT_KEYS, FIGURES, ID_COLUMNS, SALE_DATE, STRING
 from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.tables import Table
 
@@ -45,16 +48,16 @@ def load_facts(
     The whole table is rewritten, as suits a merge of all sales. For a slice there is
     ``refresh_fact_dates``.
     """
-    incoming = facts_of(sales, dimensions, null_safe)
+    fact = facts_by_month(fact, dimensions[SALE_DATE])
     if not fact.exists():
-        fact.replace(incoming, "create")
+        fact.replace(facts_of(sales, dimensions, null_safe), "create")
         return
 
-    # The lookups run over all sales only once. Hot keys are sought in the facts of a sample, and if
-    # there are any, which makes the merge read its input again, that input is written down.
-    stored = fact.read()
-    sample = sample_of(stored).unionByName(facts_of(sample_of(sales), dimensions, null_safe))
-    hot = hot_keys_in_sample(sample, FACT_KEYS)
+    # The sales are read twice: once for a sample that tells all hot keys, once for the lookups.
+    # Hot facts make the merge read its input again, so then that input is written down.
+    stored, sample = fact.read(), stored_sample(sales, ID_COLUMNS)
+    incoming = facts_of(sales, dimensions, null_safe, sample)
+    hot = _hot_facts(stored, sample, dimensions, null_safe)
     if hot:
         incoming = materialize(incoming)
 
@@ -66,15 +69,34 @@ def load_facts(
 
 
 @scratch_scope()
-def refresh_fact_dates(sales: DataFrame, dimensions: Dimensions, fact: Table) -> None:
-    """For each date in ``sales``, replace the stored facts by one per sale. Other dates stay.
+def refresh_fact_dates(
+    sales: DataFrame,
+    dimensions: Dimensions,
+    fact: Table,
+    date_ids: DataFrame | None = None,
+    null_safe: bool = False,
+) -> None:
+    """Replace the facts of some dates, by default those of ``sales``, by exactly one per sale.
+
+    An id that is stored under several keys gets the lowest. Other months stay as they are.
+    """
+    if date_ids is None:
+        date_ids = materialize_if_large(sales.select("date_id").distinct())
+    stored_dates = dimensions[SALE_DATE]
+    date_keys = materialize(lookup(stored_dates, date_ids, "date_id", "semi").select(SALE_DATE.key))
+    facts = facts_of(sales, {d: lowest_keys(rows, d) for d, rows in dimensions.items()}, null_safe)
+    replace_dates(facts_by_month(fact, stored_dates), date_keys, facts, "refresh")
+
+
+@scratch_scope()
+def set_aside_undated(fact: Table, dates: DataFrame, quarantine: Table) -> None:
+    """Move the facts that point to no date id to ``quarantine``, if there are any.
 
-    This is for dimensions that have one member for every id of ``sales``, null included.
+    No change by date could ever replace them, so their sales would come to be counted twice.
     """
-    date_ids = materialize_if_large(sales.select("date_id").distinct())
-    dates = with_keys(date_ids, {SALE_DATE: dimensions[SALE_DATE]}, null_safe=True)
-    facts = facts_of(sales, dimensions, null_safe=True)
-    replace_dates(fact, materialize(dates.select(SALE_DATE.key)), facts, "refresh")
+    dated = with_members(fact.read(), {SALE_DATE: dates})
+    if not dated.where(F.isnull("date_id")).isEmpty():
+        facts_by_month(fact, dates).write_split(dated, F.isnull("date_id"), quarantine, "set aside")
 
 
 def sync_fact_grain(
@@ -86,6 +108,7 @@ def sync_fact_grain(
     keys replace the content of ``deletions``. Both tables get the audit column ``outcome``.
     """
     synced = sync_facts(fact.read(), with_lowest_keys(sales, dimensions))
+    fact = facts_by_month(fact, dimensions[SALE_DATE])
     fact.write_split(synced, F.col("outcome") == DELETED, deletions, "sync")
 
 
@@ -109,9 +132,27 @@ def version_totals(fact: Table) -> DataFrame:
     )
 
 
+def _hot_facts(
+    stored: DataFrame, sample: DataFrame, dimensions: Dimensions, null_safe: bool
+) -> HotKeys:
+    """The four keys that can match and are hot among the stored facts or the sampled sales."""
+    can_match = F.lit(null_safe) | all_present(FACT_KEYS)
+    hot = hot_keys(stored.where(can_match), FACT_KEYS)
+    if hot_sales := hot_keys_in_sample(sample, ID_COLUMNS):
+        ids = sample.where(row_hash(ID_COLUMNS).isin(*hot_sales)).distinct()
+        members = {
+            d: join_on(rows, F.broadcast(ids.select(d.id)), [d.id], "semi", null_safe)
+            for d, rows in dimensions.items()
+        }
+        keyed = with_keys(ids, members, null_safe).where(can_match)
+        hashes = keyed.select(row_hash(FACT_KEYS), row_hash(ID_COLUMNS)).collect()
+        hot |= {of_keys: hot_sales[of_ids] for of_keys, of_ids in hashes}
+    return hot
+
+
 def _publish_unless_in_conflict(merged: DataFrame, fact: Table) -> None:
     base = fact.version()
-    staged = [fact.stage(merged)]
+    staged = fact.stage(merged)
     disputed = fact.read_paths(staged, outcome=STRING).where(F.col("outcome") == SET_ASIDE)
     if example := disputed.select(*FACT_KEYS).first():
         raise MergeConflictError(f"incoming facts disagree, for example on {example.asDict()}")

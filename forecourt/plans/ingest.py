@@ -17,6 +17,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import is_above, is_up_to
 from forecourt.operators.frames import local_frame, max_value
+from forecourt.plans.by_date import folders_above
 from forecourt.schemas import TIMESTAMP, WATERMARK
 from forecourt.sources.sales import SaleSource
 from forecourt.sources.scratch import materialize
@@ -114,12 +115,12 @@ def _copy(
 ) -> Slice | None:
     """Write the slice, if there is one, and drop the leftovers in the same atomic step."""
     copied = None if through is None else Slice(after, through)
-    files = [] if keep_leftovers else bronze.files_holding(lambda b: b.where(is_above(after)))
-    rows = bronze.read_paths(files).where(is_up_to(after))
+    folders = [] if keep_leftovers else folders_above(bronze, after)
+    rows = bronze.read_paths(folders).where(is_up_to(after))
     if copied:
         rows = rows.unionByName(copied.rows(source))
-    if copied or files:
-        bronze.replace_files(files, rows, "ingest")
+    if copied or folders:
+        bronze.replace_folders(folders, rows, "ingest")
     return copied
 
 

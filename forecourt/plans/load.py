@@ -3,18 +3,21 @@
 from __future__ import annotations
 
 from collections.abc import Callable
-from functools import cache
+from functools import cache, partial
 
 from pyspark.sql import DataFrame
 
 from forecourt.functions.dates import is_above
+from forecourt.operators.keys import greatest_keys
 from forecourt.operators.silver import to_silver
+from forecourt.plans.by_date import by_month, folders_above
 from forecourt.plans.deliveries import load_whole_files
-from forecourt.plans.dimensions import load_dimension
-from forecourt.plans.facts import load_facts, refresh_fact_dates
+from forecourt.plans.dimensions import load_dimension, load_history, resync_history
+from forecourt.plans.facts import load_facts, refresh_fact_dates, set_aside_undated
 from forecourt.plans.ingest import ingest, read_watermark
 from forecourt.plans.silver import build_silver, refresh_silver
-from forecourt.schemas import DIMENSIONS, Dimension
+from forecourt.plans.star import build_wide, extend_wide
+from forecourt.schemas import DIMENSIONS, RENAMABLE_DIMENSIONS, SALE_DATE, Dimension
 from forecourt.session import run_concurrently
 from forecourt.sources.sales import FrameSource, SaleSource
 from forecourt.sources.tables import Table
@@ -33,7 +36,7 @@ def stage_tables(warehouse: Warehouse) -> dict[str, Table]:
 
 def run_load(
     warehouse: Warehouse,
-    source: SaleSource,
+    source: SaleSource | None,
     until: str = STAGES[-1],
     keep_leftovers: bool = False,
     one_per_id: bool = False,
@@ -44,6 +47,7 @@ def run_load(
     load that failed, or was stopped after the stage ``until``, is therefore resumed by the next
     call: it skips the stages that have the number already. Bronze's progress is the watermark.
 
+    Without a ``source``, the load starts from what bronze holds.
     ``keep_leftovers`` is explained at ``ingest``. With ``one_per_id`` every id has one member and
     null ids match each other, so that revenue is never counted twice; see ``merge_members``.
     """
@@ -51,24 +55,43 @@ def run_load(
     tables = {stage: table.at_step(JOB, number) for stage, table in stage_tables(warehouse).items()}
     due = [stage for stage in STAGES[: STAGES.index(until) + 1] if not tables[stage].step_is_done()]
 
-    if not tables["silver"].step_is_done():
+    if source and not tables["silver"].step_is_done():
         ingest(source, warehouse.bronze, warehouse.watermark, keep_leftovers)
     if "silver" in due:
         build_silver(warehouse.bronze.read(), tables["silver"])
     silver = warehouse.silver.read()
+    above = _greatest_keys(warehouse, [d for d in DIMENSIONS if d.table in due])
 
-    def merge(dimension: Dimension) -> None:
-        table = tables[dimension.table]
-        load_dimension(
-            silver, dimension, table, incremental=True, fact=warehouse.fact, one_per_id=one_per_id
-        )
+    def merge(d: Dimension) -> None:
+        table = tables[d.table]
+        load_dimension(silver, d, table, incremental=True, one_per_id=one_per_id, above=above[d])
 
-    run_concurrently(warehouse.spark, merge, [d for d in DIMENSIONS if d.table in due])
+    run_concurrently(warehouse.spark, merge, above)
     if "fact_sales" in due:
         dimensions, conflicts = warehouse.read_dimensions(), warehouse.fact_conflicts
         load_facts(silver, dimensions, tables["fact_sales"], conflicts, null_safe=one_per_id)
 
 
+def run_stage(
+    warehouse: Warehouse, stage: str, incremental: bool = True, one_per_id: bool = False
+) -> None:
+    """Run one of the stages after bronze from stored state, and change no other stage's table.
+
+    Unless ``incremental``, a dimension stage refuses to touch an existing table.
+    """
+    if stage not in STAGES[1:]:
+        raise ValueError(f"the stage must be one of {', '.join(STAGES[1:])}")
+    silver, fact = warehouse.silver, warehouse.fact
+    if stage == "silver":
+        build_silver(warehouse.bronze.read(), silver)
+    elif stage == "fact_sales":
+        dimensions, conflicts = warehouse.read_dimensions(), warehouse.fact_conflicts
+        load_facts(silver.read(), dimensions, fact, conflicts, null_safe=one_per_id)
+    else:
+        (d,) = (dimension for dimension in DIMENSIONS if dimension.table == stage)
+        load_dimension(silver.read(), d, warehouse.dimensions[d], incremental, fact, one_per_id)
+
+
 def run_load_from_files(warehouse: Warehouse, lines: DataFrame) -> None:
     """Append delivered files to the warehouse's own source table, then run a load from that.
 
@@ -80,41 +103,77 @@ def run_load_from_files(warehouse: Warehouse, lines: DataFrame) -> None:
     run_load(warehouse, FrameSource(source.read()))
 
 
-def run_slice_load(warehouse: Warehouse, source: SaleSource) -> None:
+def run_slice_load(warehouse: Warehouse, source: SaleSource, wide_and_history: bool = False) -> None:
     """A load whose cost follows the new slice instead of all history.
 
     Each table records which version of the watermark it has caught up with, and takes only the
-    bronze rows above that. The star gets one member per id and one fact per sale, as from a full
-    refresh. No sale is shuffled for a merge, and the old files of silver and the facts stay in
-    place. Repairs of older bronze rows are not picked up; refresh silver and the star after those.
+    bronze rows above that. Each new id gets one member and each sale one fact. No sale is shuffled
+    for a merge, and the old folders of silver and the facts stay in place. Repairs of older rows are
+    not picked up; that is what ``restate`` is for. With ``wide_and_history`` the slice also goes into
+    the wide table and the name histories of branches and dealers.
+
+    The first such load of an existing star takes all of bronze. It keeps every key, replaces the
+    facts of bronze's dates, and moves the facts without a date to ``undated_facts``.
     """
     ingest(source, warehouse.bronze, warehouse.watermark)
-    reached = warehouse.watermark.version().number
+    spark, reached = warehouse.spark, warehouse.watermark.version().number
 
     @cache
     def sales_since(version: int) -> DataFrame:
-        """The files with new sales are sought once, so that no later scan opens the old ones."""
-        is_new = is_above(read_watermark(warehouse.watermark, version))
-        files = warehouse.bronze.files_holding(lambda sales: sales.where(is_new))
-        return warehouse.bronze.read_paths(files).where(is_new)
+        """The folders with new sales are sought once, so that no later scan opens the old ones."""
+        watermark = read_watermark(warehouse.watermark, version)
+        folders = folders_above(warehouse.bronze, watermark)
+        return warehouse.bronze.read_paths(folders).where(is_above(watermark))
 
-    def catch_up(table: Table, job: Callable[[DataFrame, Table], object]) -> None:
-        seen = table.last_step(SLICE_JOB)
-        if seen < reached:
-            job(sales_since(seen), table.at_step(SLICE_JOB, reached))
+    def is_behind(table: Table) -> bool:
+        return table.last_step(SLICE_JOB) < reached
 
-    def merge(dimension: Dimension) -> None:
-        def job(sales: DataFrame, table: Table) -> None:
-            load_dimension(to_silver(sales), dimension, table, incremental=True, one_per_id=True)
+    def catch_up(table: Table, job: Callable[[DataFrame, Table], None]) -> None:
+        if is_behind(table):
+            job(sales_since(table.last_step(SLICE_JOB)), table.at_step(SLICE_JOB, reached))
 
-        catch_up(warehouse.dimensions[dimension], job)
-
-    def refresh_facts(sales: DataFrame, fact: Table) -> None:
-        refresh_fact_dates(sales, warehouse.read_dimensions(), fact)
+    def merge_members(d: Dimension, sales: DataFrame, table: Table) -> None:
+        load_dimension(to_silver(sales), d, table, incremental=True, one_per_id=True, above=above[d])
 
     catch_up(warehouse.silver, refresh_silver)
-    run_concurrently(warehouse.spark, merge, warehouse.dimensions)
-    catch_up(warehouse.fact, refresh_facts)
+    tables = warehouse.dimensions
+    above = _greatest_keys(warehouse, [d for d in tables if is_behind(tables[d])])
+    run_concurrently(spark, lambda d: catch_up(tables[d], partial(merge_members, d)), above)
+    catch_up(warehouse.fact, partial(_continue_facts, warehouse))
+    if wide_and_history:
+        jobs = {warehouse.history(d): partial(_continue_history, d) for d in RENAMABLE_DIMENSIONS}
+        jobs[warehouse.wide] = partial(_continue_wide, warehouse)
+        run_concurrently(spark, lambda table: catch_up(table, jobs[table]), jobs)
+
+
+def _continue_facts(warehouse: Warehouse, sales: DataFrame, fact: Table) -> None:
+    dimensions = warehouse.read_dimensions()
+    if fact.exists() and _is_first_slice(fact):
+        set_aside_undated(warehouse.fact, dimensions[SALE_DATE], warehouse.undated_facts)
+    refresh_fact_dates(sales, dimensions, fact, null_safe=True)
+
+
+def _continue_history(dimension: Dimension, sales: DataFrame, history: Table) -> None:
+    job = resync_history if history.exists() and _is_first_slice(history) else load_history
+    job(sales, dimension, history)
+
+
+def _continue_wide(warehouse: Warehouse, sales: DataFrame, wide: Table) -> None:
+    if _is_first_slice(wide):
+        build_wide(warehouse.read_star(), by_month(wide))
+    else:
+        extend_wide(sales, warehouse.read_dimensions(), wide)
+
+
+def _is_first_slice(table: Table) -> bool:
+    return table.last_step(SLICE_JOB) < 0
+
+
+def _greatest_keys(warehouse: Warehouse, dimensions: list[Dimension]) -> dict[Dimension, int]:
+    tables = {dimension: warehouse.dimensions[dimension] for dimension in dimensions}
+    if not tables or not any(table.exists() for table in (*tables.values(), warehouse.fact)):
+        return dict.fromkeys(tables, 0)
+    return greatest_keys({d: table.read() for d, table in tables.items()}, warehouse.fact.read())
 
 
 def _load_number(warehouse: Warehouse) -> int:

@@ -17,7 +17,8 @@ from forecourt.operators.facts import with_members
 from forecourt.operators.frames import local_frame
 from forecourt.operators.keys import greatest_key
 from forecourt.operators.sizes import materialize_if_large
-from forecourt.schemas import FACT, RENAMABLE_DIMENSIONS, Dimension
+from forecourt.plans.by_date import facts_by_month
+from forecourt.schemas import FACT, RENAMABLE_DIMENSIONS, SALE_DATE, Dimension
 from forecourt.session import run_concurrently
 from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.tables import Table
@@ -41,7 +42,7 @@ def collapse_repeated_members(warehouse: Warehouse) -> None:
         tables[dimension].replace(survivors.drop("surviving_key"), "collapse")
 
     facts = with_members(fact.read(), {d: moved_keys(d) for d in stored})
-    _publish_rekeyed(facts, {d.key: F.coalesce(f"new_{d.key}", d.key) for d in stored}, fact)
+    _publish_rekeyed(facts, {d.key: F.coalesce(f"new_{d.key}", d.key) for d in stored}, warehouse)
     run_concurrently(warehouse.spark, collapse, stored)
 
 
@@ -58,7 +59,7 @@ def assign_unknown_members(warehouse: Warehouse) -> None:
         for d, table in tables.items()
     }
     new_keys = {d.key: F.coalesce(f"stored_{d.key}", F.lit(key)) for d, key in unknown.items()}
-    _publish_rekeyed(with_members(fact.read(), stored_keys), new_keys, fact)
+    _publish_rekeyed(with_members(fact.read(), stored_keys), new_keys, warehouse)
 
 
 def _unknown_key(dimension: Dimension, table: Table, fact: Table) -> int:
@@ -72,7 +73,10 @@ def _unknown_key(dimension: Dimension, table: Table, fact: Table) -> int:
     return key
 
 
-def _publish_rekeyed(facts: DataFrame, new_keys: Mapping[str, Column], fact: Table) -> None:
+def _publish_rekeyed(
+    facts: DataFrame, new_keys: Mapping[str, Column], warehouse: Warehouse
+) -> None:
+    fact = facts_by_month(warehouse.fact, warehouse.dimensions[SALE_DATE].read())
     is_rekeyed = any_of(~new_key.eqNullSafe(F.col(name)) for name, new_key in new_keys.items())
     rekeyed = facts.withColumn("is_rekeyed", is_rekeyed).withColumns(new_keys)
     fact.replace(rekeyed.select(*FACT.names, "is_rekeyed"), "rekey")

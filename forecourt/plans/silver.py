@@ -12,10 +12,14 @@ from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.tables import Table
 
 
-@scratch_scope()
+def silver_of(bronze: DataFrame) -> DataFrame:
+    """The sales of ``bronze`` as silver stores them."""
+    return to_silver(conform(bronze, SALE))
+
+
 def build_silver(bronze: DataFrame, silver: Table) -> None:
     """Replace silver by all of bronze, with the derived columns."""
-    silver.replace(to_silver(conform(bronze, SALE)), "build")
+    silver.replace(silver_of(bronze), "build")
 
 
 @scratch_scope()

@@ -2,20 +2,30 @@
 
 from __future__ import annotations
 
+from functools import partial
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.audits.star import broken_keys
 from forecourt.operators.as_of import history_facts
-from forecourt.operators.dimensions import first_dimension, latest_members, overwrite_attributes
+from forecourt.operators.dimensions import (
+    Dimensions,
+    first_dimension,
+    latest_members,
+    lowest_keys,
+    overwrite_attributes,
+)
 from forecourt.operators.facts import facts_of
+from forecourt.operators.joins import lookup
 from forecourt.operators.keys import greatest_key
 from forecourt.operators.sizes import materialize_if_large
 from forecourt.operators.star import Star
-from forecourt.plans.dimensions import load_history
-from forecourt.schemas import DIMENSIONS, RENAMABLE_DIMENSIONS, WIDE, Dimension, conform
+from forecourt.plans.by_date import by_month, facts_by_month, folders_on_dates
+from forecourt.plans.dimensions import resync_history
+from forecourt.schemas import DIMENSIONS, RENAMABLE_DIMENSIONS, SALE_DATE, WIDE, Dimension, conform
 from forecourt.session import run_concurrently
-from forecourt.sources.scratch import scratch_scope
+from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.tables import Table
 from forecourt.warehouse import Warehouse
 
@@ -26,14 +36,24 @@ def publish_star(star: Star, warehouse: Warehouse) -> None:
     This also takes over a star that was built elsewhere, with its keys. Nothing is published before
     all five tables are written.
     """
+    dates = conform(star.dimensions[SALE_DATE], SALE_DATE.schema)
     contents = {warehouse.dimensions[d]: rows for d, rows in star.dimensions.items()}
-    contents[warehouse.fact] = star.facts
+    contents[facts_by_month(warehouse.fact, dates)] = star.facts
 
-    def stage(table: Table) -> str:
+    def stage(table: Table) -> list[str]:
         return table.stage(conform(contents[table], table.schema))
 
-    for table, folder in run_concurrently(warehouse.spark, stage, contents).items():
-        table.publish([folder], "publish")
+    for table, folders in run_concurrently(warehouse.spark, stage, contents).items():
+        table.publish(folders, "publish")
+
+
+def adopt_catalog_star(warehouse: Warehouse) -> None:
+    """Continue the gold tables that another program has registered in the warehouse's namespace.
+
+    They keep their names, rows and keys, and loads then merge into them.
+    """
+    for table in (*warehouse.dimensions.values(), warehouse.fact):
+        table.adopt_catalog_entry()
 
 
 def refresh_star(silver: DataFrame, warehouse: Warehouse) -> None:
@@ -42,32 +62,34 @@ def refresh_star(silver: DataFrame, warehouse: Warehouse) -> None:
     Nothing is published before every fact key is known to have exactly one member. New keys lie
     above the old ones, so a reader who catches old facts with new dimensions finds no wrong member.
     """
-    tables, fact = warehouse.dimensions, warehouse.fact
+    tables = warehouse.dimensions
 
-    def stage(dimension: Dimension) -> str:
+    def stage(dimension: Dimension) -> list[str]:
         table = tables[dimension]
         above = greatest_key(dimension.key, table.read()) if table.exists() else 0
         return table.stage(first_dimension(silver, dimension, above, one_per_id=True))
 
     staged = run_concurrently(warehouse.spark, stage, DIMENSIONS)
-    dimensions = {d: tables[d].read_paths([folder]) for d, folder in staged.items()}
+    dimensions = {d: tables[d].read_paths(folders) for d, folders in staged.items()}
+    fact = facts_by_month(warehouse.fact, dimensions[SALE_DATE])
     staged_facts = fact.stage(facts_of(silver, dimensions, null_safe=True))
 
-    if fault := broken_keys(Star(fact.read_paths([staged_facts]), dimensions)).first():
+    if fault := broken_keys(Star(fact.read_paths(staged_facts), dimensions)).first():
         raise RuntimeError(f"the rebuilt star was not published because of {fault}")
-    for dimension, folder in staged.items():
-        tables[dimension].publish([folder], "refresh")
-    fact.publish([staged_facts], "refresh")
+    for dimension, folders in staged.items():
+        tables[dimension].publish(folders, "refresh")
+    fact.publish(staged_facts, "refresh")
 
 
 @scratch_scope()
 def build_history_star(sales: DataFrame, warehouse: Warehouse) -> None:
-    """Continue the branch and dealer histories, and rebuild the facts that point to their versions.
+    """Derive the branch and dealer histories from all sales, and key the sales to their versions.
 
+    Late and corrected sales are taken in, and the versions that remain keep their keys.
     Reports on these facts show every sale under the names of its own day, whatever came later.
     """
     tables = {dimension: warehouse.history(dimension) for dimension in RENAMABLE_DIMENSIONS}
-    run_concurrently(warehouse.spark, lambda d: load_history(sales, d, tables[d]), tables)
+    run_concurrently(warehouse.spark, lambda d: resync_history(sales, d, tables[d]), tables)
     histories = {dimension: table.read() for dimension, table in tables.items()}
     warehouse.history_fact.replace(history_facts(sales, histories), "build")
 
@@ -83,13 +105,40 @@ def rename_in_wide(sales: DataFrame, wide: Table) -> None:
 
     Rows get the audit column ``is_updated``.
     """
+    wide.replace(_renamed(wide.read(), _latest_names(sales)), "rename")
+
 
-    def latest_names(dimension: Dimension) -> DataFrame:
+@scratch_scope()
+def extend_wide(sales: DataFrame, dimensions: Dimensions, wide: Table) -> None:
+    """Put a new slice of sales into the wide table, and carry its renames into the older rows.
+
+    Only the months that hold one of its dates or an outdated name are rewritten.
+    """
+    dates, names = materialize(sales.select("date_id").distinct()), _latest_names(sales)
+    folders = set(folders_on_dates(wide, dates))
+    for dimension, latest in names.items():
+        folders.update(wide.folders_holding(partial(_outdated, dimension, latest)))
+    older = _renamed(lookup(wide.read_paths(folders), dates, "date_id", "anti"), names)
+    keys = {dimension: lowest_keys(rows, dimension) for dimension, rows in dimensions.items()}
+    added = Star(materialize(facts_of(sales, keys, null_safe=True)), dimensions).wide()
+    by_month(wide).replace_folders(sorted(folders), older.drop("is_updated").union(added), "extend")
+
+
+def _latest_names(sales: DataFrame) -> Dimensions:
+    def latest(dimension: Dimension) -> DataFrame:
         members = latest_members(sales, dimension)
         return materialize_if_large(members.select(*dimension.member_columns))
 
-    latest = run_concurrently(wide.spark, latest_names, RENAMABLE_DIMENSIONS)
-    names = F.struct(*(dimension.attribute for dimension in RENAMABLE_DIMENSIONS))
-    rows = overwrite_attributes(wide.read().withColumn("old_names", names), latest)
-    is_updated = (names != F.col("old_names")).alias("is_updated")
-    wide.replace(rows.select(*WIDE.names, is_updated), "rename")
+    return run_concurrently(sales.sparkSession, latest, RENAMABLE_DIMENSIONS)
+
+
+def _renamed(rows: DataFrame, latest: Dimensions) -> DataFrame:
+    names = F.struct(*(dimension.attribute for dimension in latest))
+    renamed = overwrite_attributes(rows.withColumn("old_names", names), latest)
+    return renamed.select(*rows.columns, (names != F.col("old_names")).alias("is_updated"))
+
+
+def _outdated(dimension: Dimension, latest: DataFrame, rows: DataFrame) -> DataFrame:
+    """Reduce wide rows to their distinct members, so that no row is shuffled to find a rename."""
+    others = set(WIDE.names).difference(dimension.member_columns)
+    return _renamed(rows.drop(*others).distinct(), {dimension: latest}).where("is_updated")

@@ -7,41 +7,38 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import period
 from forecourt.functions.values import sum_or_zero
-from forecourt.operators.frames import union_all
+from forecourt.plans.by_date import period_of
 from forecourt.schemas import FIGURES
 from forecourt.sources.tables import Table
 
 JOB = "monthly sales"
-_TOTALS = ("sale_rows", *FIGURES)
 
 
 def refresh_monthly_sales(silver: Table, summary: Table) -> None:
     """Bring the rows, revenue and units per month and model category up to date with silver.
 
-    The summary records the version of silver that it stands for. Files that have left silver since
-    are subtracted and new ones are added, so the cost follows the change and not the history. That
-    holds for any kind of change, including a rebuild or a restore.
+    The summary records the version of silver that it stands for. The months whose folders have
+    changed since are totalled again, from current silver alone, so the cost follows the change and
+    obsolete folders may be gone. That holds for any kind of change, including a restore.
     """
-    seen, current = summary.last_step(JOB), silver.version().number
-    if seen == current:
+    seen, current = silver.version(summary.last_step(JOB)), silver.version()
+    if seen.number == current.number:
         return
-    removed, added = silver.read_difference(seen, current)
-    totals = (
-        union_all([summary.read(), _daily_totals(removed, -1), _daily_totals(added, 1)])
-        .groupBy("period", "model_category")
-        .agg(*(F.sum(name).alias(name) for name in _TOTALS))
-        .where(F.col("sale_rows") > 0)
-    )
-    summary.at_step(JOB, current).replace(totals, "refresh")
-
-
-def _daily_totals(sales: DataFrame, sign: int) -> DataFrame:
-    """Totals per date id, so that a ``period`` is derived once per date and not once per sale."""
+    changed = {period_of(folder) for folder in set(seen.paths) ^ set(current.paths)}
+    if None in changed.union(map(period_of, current.paths)):
+        totals = _monthly_totals(silver.read_paths(current.paths))
+    else:
+        sales = silver.read_paths(path for path in current.paths if period_of(path) in changed)
+        unchanged = summary.read().where(~F.col("period").isin(*changed))
+        totals = unchanged.unionByName(_monthly_totals(sales))
+    summary.at_step(JOB, current.number).replace(totals, "refresh")
+
+
+def _monthly_totals(sales: DataFrame) -> DataFrame:
+    """Dates are totalled first, so that a ``period`` is derived once per date and not per sale."""
     return (
         sales.groupBy("date_id", "model_category")
-        .agg(
-            (F.count("*") * sign).alias("sale_rows"),
-            *((sum_or_zero(name) * sign).alias(name) for name in FIGURES),
-        )
-        .select(period().alias("period"), "model_category", *_TOTALS)
+        .agg(F.count("*").alias("sale_rows"), *(F.sum(name).alias(name) for name in FIGURES))
+        .groupBy(period().alias("period"), "model_category")
+        .agg(*(sum_or_zero(name).alias(name) for name in ("sale_rows", *FIGURES)))
     )

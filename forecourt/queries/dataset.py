@@ -13,9 +13,10 @@ from forecourt.operators.silver import to_silver
 from forecourt.operators.star import Star
 from forecourt.plans.ingest import watermark_in
 from forecourt.schemas import DIMENSIONS, Dimension
-from forecourt.sources.files import escape_glob
+from forecourt.sources.catalog import drop_namespace
+from forecourt.sources.files import Files, escape_glob
 from forecourt.sources.sales import FrameSource
-from forecourt.sources.scratch import fresh_folder
+from forecourt.sources.scratch import fresh_folder, release_with_scope
 from forecourt.streaming.runs import watch_parquet
 from forecourt.warehouse import Warehouse
 
@@ -75,13 +76,21 @@ class Dataset:
     def star(self) -> Star:
         return Star(self.read(FACT), self.dimensions())
 
+    def register_star(self, namespace: str) -> None:
+        """Name the stored star's tables in the catalog, as plain external tables where they lie."""
+        for name, table in {"fact_sales": FACT, **{d.table: stored(d) for d in DIMENSIONS}}.items():
+            path = escape_glob(self.path(table))
+            self.spark.catalog.createTable(f"{namespace}.{name}", path, "parquet", SCHEMAS[table])
+
     def sandbox(self, *tables: str | Dimension) -> Warehouse:
         """A new warehouse with namespaces of its own, which starts out with some of the tables.
 
         They are adopted where they lie, so this copies nothing and the dataset never changes.
+        Inside a ``scratch_scope``, its folder and namespaces are removed when the scope ends.
         """
         root = fresh_folder(self.spark, "warehouse")
         warehouse = Warehouse(self.spark, root, prefix=f"sandbox_{uuid4().hex[:12]}_")
+        release_with_scope(lambda: _release(warehouse))
         places = {WATERMARK: "watermark", BRONZE: "bronze", FACT: "fact"}
         for table in tables:
             if isinstance(table, Dimension):
@@ -89,3 +98,9 @@ class Dataset:
             else:
                 getattr(warehouse, places[table]).adopt(self.path(table))
         return warehouse
+
+
+def _release(sandbox: Warehouse) -> None:
+    for namespace in sandbox.namespaces.values():
+        drop_namespace(sandbox.spark, namespace)
+    Files(sandbox.spark, sandbox.root).remove(sandbox.root)

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from forecourt.queries.dataset import Dataset
-from forecourt.reports import categories, dealers, sales
+from forecourt.reports import categories, cohorts, dealers, sales
 
 
 def branch_year_report(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,3 +51,8 @@ def category_market_share(spark: SparkSession, folder: str) -> DataFrame:
 def branch_revenue_pareto(spark: SparkSession, folder: str) -> DataFrame:
     """All branches ranked by revenue and classed A, B or C."""
     return dealers.branch_pareto(Dataset(spark, folder).star())
+
+
+def branch_cohort_retention(spark: SparkSession, folder: str) -> DataFrame:
+    """How many of the branches that first sold in one quarter still sell in each later one."""
+    return cohorts.branch_cohorts(Dataset(spark, folder).star())

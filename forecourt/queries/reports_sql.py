@@ -105,3 +105,14 @@ SELECT branch_id, revenue, branch_rank, so_far / everything AS cumulative_share,
        CASE WHEN (so_far - revenue) * 100 < everything * 80 THEN 'A'
             WHEN (so_far - revenue) * 100 < everything * 95 THEN 'B' ELSE 'C' END AS abc_class
 FROM ranked"""
+
+BRANCH_COHORT_RETENTION = f"""
+WITH sold AS (
+    SELECT *, min(date_trunc('quarter', d)) OVER (PARTITION BY branch_id) AS cohort FROM {_FACTS}
+    WHERE units_sold > 0 AND branch_id IS NOT NULL AND d IS NOT NULL),
+sizes AS (SELECT cohort, count(DISTINCT branch_id) AS cohort_branches FROM sold GROUP BY ALL)
+SELECT year(cohort)::INT AS cohort_year, quarter(cohort)::INT AS cohort_quarter,
+       date_diff('quarter', cohort, d)::INT AS quarters_since, cohort_branches,
+       count(DISTINCT branch_id) AS active_branches, active_branches / cohort_branches AS retention,
+       coalesce(sum(revenue), 0)::BIGINT AS revenue, sum(units_sold)::BIGINT AS units_sold
+FROM sold JOIN sizes USING (cohort) GROUP BY 1, 2, 3, 4"""

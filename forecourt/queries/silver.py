@@ -7,12 +7,19 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import is_above
 from forecourt.operators.frames import union_all
-from forecourt.plans.by_date import by_month
+from forecourt.plans.load import run_load
 from forecourt.plans.silver import build_silver, clean_silver, refresh_silver
 from forecourt.plans.summaries import refresh_monthly_sales
-from forecourt.queries.dataset import BRONZE, SOURCE, Dataset
+from forecourt.queries.dataset import BRONZE, SOURCE, WATERMARK, Dataset
 from forecourt.schemas import INT, SILVER
 from forecourt.sources.catalog import select_by_path
+from forecourt.sources.scratch import materialize
+
+_YEARLY_CATEGORY_TOTALS = """
+SELECT :moment AS moment, sale_year, model_category, count(*) AS row_count,
+       CAST(sum(CAST(revenue AS DECIMAL(28, 0))) AS BIGINT) AS revenue,
+       sum(units_sold) AS units_sold, max(revenue_per_unit) AS max_revenue_per_unit
+FROM IDENTIFIER(:name) GROUP BY sale_year, model_category"""
 
 
 def silver_preview(spark: SparkSession, folder: str, rows: int = 5) -> DataFrame:
@@ -28,6 +35,20 @@ def silver_build(spark: SparkSession, folder: str) -> DataFrame:
     return select_by_path(spark, silver.location())
 
 
+def silver_catalog_query(spark: SparkSession, folder: str) -> DataFrame:
+    """Totals per year and category, asked of silver by its name alone, before and after a load."""
+    data = Dataset(spark, folder)
+    warehouse = data.sandbox(BRONZE, WATERMARK)
+
+    def ask(moment: str) -> DataFrame:
+        return spark.sql(_YEARLY_CATEGORY_TOTALS, {"moment": moment, "name": warehouse.silver.name})
+
+    build_silver(warehouse.bronze.read(), warehouse.silver)
+    before = materialize(ask("before"))
+    run_load(warehouse, data.sale_source(), until="silver", keep_leftovers=True)
+    return before.union(ask("after"))
+
+
 def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
     """Each distinct bronze sale, from clean silver or, with its reason, from the quarantine."""
     data = Dataset(spark, folder)
@@ -39,7 +60,7 @@ def silver_clean(spark: SparkSession, folder: str) -> DataFrame:
 def silver_slice_refresh(spark: SparkSession, folder: str) -> DataFrame:
     """Silver, stored by month, after applying only the source's new slice, with that marked."""
     data = Dataset(spark, folder)
-    silver = by_month(data.sandbox().silver)
+    silver = data.sandbox().silver
     build_silver(data.read(BRONZE), silver)
     refresh_silver(data.read(SOURCE).where(is_above(data.watermark())), silver)
     is_refreshed = F.col("refreshed_in").isNotNull().alias("is_refreshed")
@@ -47,10 +68,10 @@ def silver_slice_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals per month and category, updated from only the silver files that a slice changed."""
+    """Totals per month and category, updated from only the months of silver that a slice changed."""
     data = Dataset(spark, folder)
     warehouse = data.sandbox()
-    silver, summary = by_month(warehouse.silver), warehouse.monthly_sales
+    silver, summary = warehouse.silver, warehouse.monthly_sales
     build_silver(data.read(BRONZE), silver)
     refresh_monthly_sales(silver, summary)
 

@@ -3,9 +3,17 @@
 from __future__ import annotations
 
 from forecourt.queries.common_sql import ABOVE, DAY, DERIVED, PERIOD, SALE
+from forecourt.queries.ingest_sql import INCREMENTAL_INGEST
 
 SILVER_BUILD = f"SELECT {SALE}, {DERIVED} FROM car_sales_bronze"
 
+SILVER_CATALOG_QUERY = f"""
+SELECT moment, sale_year, model_category, count(*) AS row_count, sum(revenue)::BIGINT AS revenue,
+       sum(units_sold)::BIGINT AS units_sold, max(revenue_per_unit) AS max_revenue_per_unit
+FROM (SELECT *, {DERIVED}, unnest(if(is_new, ['after'], ['before', 'after'])) AS moment
+      FROM ({INCREMENTAL_INGEST}))
+GROUP BY ALL"""
+
 SILVER_CLEAN = f"""
 SELECT {SALE}, {DERIVED}, count(*) AS copies, CASE
     WHEN '' IN (coalesce(branch_id, ''), coalesce(dealer_id, ''), coalesce(model_id, ''))

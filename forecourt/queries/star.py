@@ -8,18 +8,18 @@ from forecourt.audits.star import describe_tables, integrity, reconcile_layers
 from forecourt.plans.rekey import assign_unknown_members, collapse_repeated_members
 from forecourt.plans.star import build_wide, publish_star, refresh_star, rename_in_wide
 from forecourt.queries.dataset import BRONZE, FACT, SOURCE, Dataset, stored
-from forecourt.schemas import BOOLEAN, DIMENSIONS, FACT_KEYS, RENAMABLE_DIMENSIONS, SALE_DATE
-from forecourt.sources.scratch import fresh_folder
+from forecourt.schemas import BOOLEAN, DIMENSIONS, FACT_KEYS, SALE_DATE
+from forecourt.sources.scratch import shared_folder
 from forecourt.warehouse import Warehouse
 
 
 def catalog_setup(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the stored star in the namespace ``gold`` and describe each column as found there.
 
-    The tables are written below ``root``, by default a scratch folder. Unlike the other queries,
-    this one uses the plain namespaces, so it repoints external tables of the same names.
+    The tables are written below ``root``, by default a fixed place in the scratch folder. Unlike the
+    other queries, this one uses the plain namespaces, and refuses names that are someone else's.
     """
-    warehouse = Warehouse(spark, root or fresh_folder(spark, "warehouse"))
+    warehouse = Warehouse(spark, root or f"{shared_folder(spark)}/forecourt/warehouse")
     publish_star(Dataset(spark, folder).star(), warehouse)
     tables = [*warehouse.dimensions.values(), warehouse.fact]
     return describe_tables(spark, [table.name for table in tables])
@@ -46,7 +46,7 @@ def layer_reconciliation(spark: SparkSession, folder: str) -> DataFrame:
 
 def dimension_dedupe_rekey(spark: SparkSession, folder: str) -> DataFrame:
     """The fact table after collapsing branches and dealers that are stored under several keys."""
-    warehouse = Dataset(spark, folder).sandbox(FACT, *RENAMABLE_DIMENSIONS)
+    warehouse = Dataset(spark, folder).sandbox(FACT, *DIMENSIONS)
     collapse_repeated_members(warehouse)
     return warehouse.fact.read(is_rekeyed=BOOLEAN)
 

@@ -5,11 +5,32 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import is_above, is_up_to
 from forecourt.functions.values import wide_sum
+from forecourt.operators.as_of import with_versions_as_of
 from forecourt.operators.frames import union_all
-from forecourt.plans.load import run_load, run_load_from_files, run_slice_load, stage_tables
-from forecourt.queries.dataset import BRONZE, DELIVERIES, FACT, WATERMARK, Dataset
-from forecourt.schemas import DEALER, DIMENSIONS, FACT_KEYS, ID_COLUMNS
+from forecourt.operators.star import Star
+from forecourt.plans.load import (
+    STAGES,
+    run_load,
+    run_load_from_files,
+    run_slice_load,
+    run_stage,
+    stage_tables,
+)
+from forecourt.plans.restate import restate
+from forecourt.plans.star import adopt_catalog_star
+from forecourt.queries.dataset import BRONZE, DELIVERIES, FACT, WATERMARK, Dataset, stored
+from forecourt.schemas import (
+    BIGINT,
+    DEALER,
+    DIMENSIONS,
+    FACT_KEYS,
+    FIGURES,
+    ID_COLUMNS,
+    RENAMABLE_DIMENSIONS,
+    Dimension,
+)
 from forecourt.sources.sales import FrameSource
 from forecourt.warehouse import Warehouse
 
@@ -70,3 +91,83 @@ def warehouse_restart(
         table.read().agg(F.lit(stage).alias("table_name"), F.count("*").alias("row_count"))
         for stage, table in stage_tables(restarted).items()
     )
+
+
+def warehouse_single_stages(spark: SparkSession, folder: str) -> DataFrame:
+    """Rows and revenue of each table after each stage, when the stages are run one at a time."""
+    warehouse = Dataset(spark, folder).sandbox(BRONZE, *DIMENSIONS, FACT)
+    tables, versions = stage_tables(warehouse), {}
+    for stage in STAGES[1:]:
+        run_stage(Warehouse(spark, warehouse.root, warehouse.prefix), stage, incremental=True)
+        for name in STAGES[1:]:
+            versions.setdefault((name, tables[name].version().number), []).append(stage)
+
+    def totals(name: str, version: int, stages: list[str]) -> DataFrame:
+        rows = tables[name].read(version)
+        revenue = wide_sum("revenue") if "revenue" in rows.columns else F.lit(None).cast(BIGINT)
+        return rows.agg(F.count("*").alias("row_count"), revenue.alias("revenue")).select(
+            F.explode(F.lit(stages)).alias("stage"), F.lit(name).alias("table_name"), "*"
+        )
+
+    return union_all(totals(*table, stages) for table, stages in versions.items())
+
+
+def warehouse_wide_history_load(spark: SparkSession, folder: str) -> DataFrame:
+    """The wide table after a slice load, with each sale's names today and on its own day."""
+    data = Dataset(spark, folder)
+    source, watermark = data.sale_source(), data.watermark()
+    warehouse = data.sandbox(WATERMARK)
+    warehouse.bronze.replace(data.read(BRONZE).where(is_up_to(watermark)), "create")
+    for known in (FrameSource(source.between(None, watermark)), source):
+        run_slice_load(warehouse, known, wide_and_history=True)
+
+    histories, names = {}, []
+    for d in RENAMABLE_DIMENSIONS:
+        histories[d] = warehouse.history(d).read().select(*d.member_columns, "valid_from")
+        names += [d.attribute, F.col(f"{d.name}_then")[d.attribute].alias(f"{d.attribute}_then")]
+    return with_versions_as_of(warehouse.wide.read_by_name(), histories).select(
+        *ID_COLUMNS, *names, "model_category", *FIGURES, is_above(watermark).alias("is_new")
+    )
+
+
+def warehouse_adopt_catalog(spark: SparkSession, folder: str) -> DataFrame:
+    """Every member with its number of facts, after loading bronze into another program's star."""
+    data = Dataset(spark, folder)
+    warehouse = data.sandbox(BRONZE)
+    warehouse.create_namespaces()
+    data.register_star(warehouse.namespaces["gold"])
+    adopt_catalog_star(warehouse)
+    run_load(warehouse, source=None)
+    star = warehouse.read_star()
+
+    def members(d: Dimension) -> DataFrame:
+        before = data.read(stored(d)).select(d.key, F.col(d.key).alias("previous_key"))
+        uses = star.facts.groupBy(d.key).count()
+        return star.dimensions[d].join(before, d.key, "left").join(uses, d.key, "left").select(
+            F.lit(d.table).alias("table_name"),
+            F.col(d.id).alias("member_id"),
+            F.col(d.key).alias("surrogate_key"),
+            "previous_key",
+            F.coalesce("count", F.lit(0)).alias("fact_rows"),
+        )
+
+    return union_all(map(members, DIMENSIONS))
+
+
+def warehouse_restatement(spark: SparkSession, folder: str) -> DataFrame:
+    """Facts, revenue and units per four ids, before and after restating all dates already loaded."""
+    data = Dataset(spark, folder)
+    warehouse = data.sandbox(*_STORED_STATE)
+    run_stage(warehouse, "silver")
+    restate(warehouse, data.sale_source())
+
+    def figures(star: Star, moment: str) -> DataFrame:
+        facts = star.facts_by(ID_COLUMNS, keep_unlabelled=True).withColumn("facts", F.lit(1))
+        return facts.toDF(*ID_COLUMNS, f"revenue_{moment}", f"units_{moment}", f"facts_{moment}")
+
+    totals = [f"{one}_{moment}" for one in ("facts", "revenue", "units") for moment in ("before", "after")]
+    return (
+        union_all([figures(data.star(), "before"), figures(warehouse.read_star(), "after")])
+        .groupBy(*ID_COLUMNS)
+        .agg(*(F.coalesce(wide_sum(name), F.lit(0)).alias(name) for name in totals))
+    )

@@ -2,12 +2,24 @@
 
 from __future__ import annotations
 
-from forecourt.queries.common_sql import DERIVED, SALE, facts_of, merged_facts
+from forecourt.queries.common_sql import (
+    ABOVE,
+    CATEGORY,
+    DERIVED,
+    SALE,
+    STORED_STAR,
+    UP_TO,
+    facts_of,
+    latest_members,
+    merged_facts,
+)
 from forecourt.queries.deliveries_sql import RECORDS_OF_FLAWLESS_FILES
 from forecourt.queries.dimensions_sql import loaded_dimensions
 from forecourt.queries.ingest_sql import BRONZE_WITHOUT_LEFTOVERS, INCREMENTAL_INGEST
 from forecourt.queries.star_sql import MEMBERS_AND_MEASURES, refreshed_star
-from forecourt.schemas import DIMENSIONS
+from forecourt.schemas import BRANCH, DEALER, DIMENSIONS, ID_COLUMNS, Dimension
+
+_IDS = ", ".join(ID_COLUMNS)
 
 
 def _first_load(source: str) -> str:
@@ -28,6 +40,17 @@ def _later_load(bronze: str) -> str:
     fact_sales AS ({merged_facts(facts_of("silver", prefix=""))})"""
 
 
+def _with_names(d: Dimension) -> str:
+    """Joins that give ``sales`` a member's name today, and on the day of the sale."""
+    name = d.attribute
+    return f"""
+    LEFT JOIN (SELECT {d.id}, {name} FROM ({latest_members("sales", d)})) USING ({d.id})
+    LEFT JOIN (
+        SELECT {d.id}, date_id, last(max({name}) IGNORE NULLS)
+               OVER (PARTITION BY {d.id} ORDER BY date_id) AS {name}_then
+        FROM sales GROUP BY {d.id}, date_id) USING ({d.id}, date_id)"""
+
+
 WAREHOUSE_FIRST_RUN = _first_load("car_sales_source")
 
 WAREHOUSE_FROM_FILES = f"""
@@ -46,3 +69,47 @@ WAREHOUSE_RESTART = _later_load(BRONZE_WITHOUT_LEFTOVERS) + " UNION ALL ".join(
     f"\nSELECT '{table}' AS table_name, count(*) AS row_count FROM {table}"
     for table in ("bronze", "silver", *(d.table for d in DIMENSIONS), "fact_sales")
 )
+
+_BRONZE_LOAD = _later_load("FROM car_sales_bronze")
+
+_BEFORE_ITS_STAGE = {
+    "silver": "(FROM silver LIMIT 0)",
+    **{d.table: f"stored_{d.table}" for d in DIMENSIONS},
+    "fact_sales": "stored_fact",
+}
+
+WAREHOUSE_SINGLE_STAGES = _BRONZE_LOAD + " UNION ALL ".join(
+    f"""
+    SELECT '{stage}' AS stage, '{table}' AS table_name, count(*) AS row_count,
+           {"NULL" if table.startswith("dim_") else "sum(revenue)"}::BIGINT AS revenue
+    FROM {table if turn <= reached else before}"""
+    for reached, stage in enumerate(_BEFORE_ITS_STAGE)
+    for turn, (table, before) in enumerate(_BEFORE_ITS_STAGE.items())
+)
+
+WAREHOUSE_WIDE_HISTORY_LOAD = f"""
+WITH sales AS ({BRONZE_WITHOUT_LEFTOVERS})
+SELECT {_IDS}, branch_name, branch_name_then, dealer_name, dealer_name_then,
+       {CATEGORY} AS model_category, revenue, units_sold, {ABOVE} AS is_new
+FROM (SELECT * EXCLUDE (branch_name, dealer_name) FROM sales)
+{_with_names(BRANCH)} {_with_names(DEALER)}"""
+
+WAREHOUSE_ADOPT_CATALOG = _BRONZE_LOAD + " UNION ALL ".join(
+    f"""
+    SELECT '{d.table}' AS table_name, {d.id} AS member_id, {d.key} AS surrogate_key, previous_key,
+           count(outcome) AS fact_rows
+    FROM {d.table} LEFT JOIN fact_sales USING ({d.key}) GROUP BY ALL"""
+    for d in DIMENSIONS
+)
+
+WAREHOUSE_RESTATEMENT = f"""
+WITH facts AS (
+    SELECT {_IDS}, revenue, units_sold, true AS was, NOT {UP_TO} AS stays FROM {STORED_STAR}
+    UNION ALL
+    SELECT {_IDS}, revenue, units_sold, false, true FROM car_sales_source WHERE {UP_TO})
+SELECT {_IDS}, count(*) FILTER (was) AS facts_before, count(*) FILTER (stays) AS facts_after,
+       coalesce(sum(revenue) FILTER (was), 0)::BIGINT AS revenue_before,
+       coalesce(sum(revenue) FILTER (stays), 0)::BIGINT AS revenue_after,
+       coalesce(sum(units_sold) FILTER (was), 0)::BIGINT AS units_before,
+       coalesce(sum(units_sold) FILTER (stays), 0)::BIGINT AS units_after
+FROM facts GROUP BY ALL"""

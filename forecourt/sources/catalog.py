@@ -1,62 +1,131 @@
-"""Namespaces and names in Spark's catalog, and SQL access to Parquet folders."""
+"""Namespaces and names in Spark's catalog, and SQL access to Parquet folders.
+
+A name is always an external table, and moves from one set of folders to the next in one statement.
+A property says whose it is, so that no warehouse takes over a name that another program relies on.
+"""
 
 from __future__ import annotations
 
+import json
+import posixpath
 from collections import defaultdict
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from forecourt.sources.files import escape_glob
 
+OWNER_PROPERTY = "forecourt.table"
+_READ_SUBFOLDERS = "('recursiveFileLookup' = 'true')"
+
+
+class NameTakenError(RuntimeError):
+    """A catalog name belongs to another warehouse or program."""
+
+
+@dataclass(frozen=True)
+class Entry:
+    """What the catalog knows of a name. ``owner`` is the folder of the table that maintains it."""
+
+    is_external_parquet: bool
+    location: str
+    columns: list[str]
+    owner: str | None
+
+
+class Name:
+    """The catalog name ``namespace.table``, as maintained by the table in the folder ``owner``."""
+
+    def __init__(self, spark: SparkSession, name: str, schema: StructType, owner: str):
+        self._spark, self._name, self._schema, self._owner = spark, name, schema, owner
+        self._target = _qualified(name)
+
+    def entry(self) -> Entry | None:
+        if not self._spark.catalog.tableExists(self._target):
+            return None
+        (row,) = self._spark.sql(f"DESCRIBE EXTENDED {self._target} AS JSON").collect()
+        found = json.loads(row[0])
+        return Entry(
+            (found["type"], found.get("provider", "").lower()) == ("EXTERNAL", "parquet"),
+            found.get("location", ""),
+            [column["name"].lower() for column in found["columns"]],
+            found.get("table_properties", {}).get(OWNER_PROPERTY),
+        )
+
+    def own_entry(self) -> Entry | None:
+        """The entry, if there is one. Raises an error if the name is someone else's."""
+        entry = self.adoptable_entry()
+        if entry and not entry.owner and not entry.location.startswith(escape_glob(self._owner) + "/"):
+            raise NameTakenError(f"another program made {self._name}; adopt it, or use a prefix")
+        return entry
+
+    def adoptable_entry(self) -> Entry | None:
+        """Like ``own_entry``, but a plain external table that no warehouse maintains passes."""
+        entry = self.entry()
+        if entry and not entry.is_external_parquet:
+            raise NameTakenError(f"{self._name} owns its data, or is no external Parquet table")
+        if entry and entry.owner not in (None, self._owner):
+            raise NameTakenError(f"{self._name} belongs to {entry.owner}; use a prefix")
+        return entry
+
+    def point_at(self, folders: Sequence[str], entry: Entry | None) -> None:
+        """Make the name, whose present ``entry`` is given, read ``folders``.
+
+        Only an adopted table that spells its columns differently is dropped and created anew.
+        """
+        location, owner = _pattern(folders), f"({_text(OWNER_PROPERTY)} = {_text(self._owner)})"
+        if entry and set(entry.columns) != set(self._schema.names):
+            self._spark.sql(f"DROP TABLE {self._target}")
+            entry = None
+        if not entry:
+            self._spark.sql(
+                f"CREATE TABLE {self._target} ({self._schema.toDDL()}) USING parquet "
+                f"OPTIONS {_READ_SUBFOLDERS} LOCATION {_text(location)} TBLPROPERTIES {owner}"
+            )
+            return
+        if not entry.owner:
+            self._spark.sql(f"ALTER TABLE {self._target} SET SERDEPROPERTIES {_READ_SUBFOLDERS}")
+            self._spark.sql(f"ALTER TABLE {self._target} SET TBLPROPERTIES {owner}")
+        if entry.location != location:
+            self._spark.sql(f"ALTER TABLE {self._target} SET LOCATION {_text(location)}")
+
 
 def create_namespace(spark: SparkSession, name: str, location: str) -> None:
     """Create a namespace unless it exists."""
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {_identifier(name)} LOCATION {_text(location)}")
 
 
-def register(spark: SparkSession, name: str, schema: StructType, paths: Sequence[str]) -> None:
-    """Make ``namespace.table`` read ``paths``, which hold at least one Parquet file.
-
-    A single path becomes an external table. Such a table cannot have several locations, so several
-    paths become a view, which spares copying them into one folder. The name then stays a view,
-    because a view is redefined in one step, whereas changing its kind takes two.
-    """
-    target = ".".join(map(_identifier, name.split(".")))
-    kind = spark.catalog.getTable(target).tableType if spark.catalog.tableExists(target) else None
-    if kind not in (None, "EXTERNAL", "VIEW"):
-        raise ValueError(f"{name} is already the name of a table that owns its data")
-
-    if len(paths) > 1 or kind == "VIEW":
-        if kind == "EXTERNAL":
-            spark.sql(f"DROP TABLE {target}")
-        spark.sql(f"CREATE OR REPLACE VIEW {target} AS {_select_paths(schema, paths)}")
-        return
-    location = _text(escape_glob(paths[0]))
-    if kind == "EXTERNAL":
-        spark.sql(f"ALTER TABLE {target} SET LOCATION {location}")
-    else:
-        spark.sql(f"CREATE TABLE {target} ({schema.toDDL()}) USING parquet LOCATION {location}")
+def drop_namespace(spark: SparkSession, name: str) -> None:
+    """Remove a namespace with its names and its folder."""
+    spark.sql(f"DROP DATABASE IF EXISTS {_identifier(name)} CASCADE")
 
 
 def select_by_path(spark: SparkSession, folder: str) -> DataFrame:
-    """All rows of a Parquet folder, queried in SQL by its path alone."""
-    return spark.sql(f"SELECT * FROM parquet.{_identifier(escape_glob(folder))}")
+    """All rows below a Parquet folder, queried in SQL by its path alone."""
+    path = _identifier(escape_glob(folder))
+    return spark.sql(f"SELECT * FROM parquet.{path} WITH {_READ_SUBFOLDERS}")
 
 
-def _select_paths(schema: StructType, paths: Sequence[str]) -> str:
-    """SQL for the rows in ``paths``, with one scan for all those that share a parent folder."""
+def _pattern(folders: Sequence[str]) -> str:
+    """One location that Spark expands to all ``folders``, as in ``data/{a/{x,y},b/z}``."""
     siblings = defaultdict(list)
-    for path in paths:
-        parent, _, entry = escape_glob(path).rpartition("/")
-        siblings[parent].append(entry)
-    columns = ", ".join(map(_identifier, schema.names))
-    patterns = (parent + "/{" + ",".join(entries) + "}" for parent, entries in siblings.items())
-    return " UNION ALL ".join(
-        f"SELECT {columns} FROM parquet.{_identifier(pattern)} WITH (recursiveFileLookup = true)"
-        for pattern in patterns
-    )
+    for folder in folders:
+        parent, _, child = escape_glob(folder).rpartition("/")
+        siblings[f"{parent}/"].append(child)
+    shared = "".join(posixpath.commonprefix(list(siblings)).rpartition("/")[:2])
+    if not shared or shared.endswith("://"):
+        raise ValueError("a catalog table cannot span file systems; rewrite it as a whole")
+    return shared + _any_of([p.removeprefix(shared) + _any_of(siblings[p]) for p in siblings])
+
+
+def _any_of(patterns: Sequence[str]) -> str:
+    return patterns[0] if len(patterns) == 1 else "{" + ",".join(patterns) + "}"
+
+
+def _qualified(name: str) -> str:
+    return ".".join(map(_identifier, name.split(".")))
 
 
 def _identifier(name: str) -> str:

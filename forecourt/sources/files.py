@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 import re
-from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -72,11 +71,6 @@ def escape_glob(path: str) -> str:
     return re.sub(r"[\\*?\[\]{},]", r"\\\g<0>", path)
 
 
-def path_of(uri: str) -> str:
-    """A file URI as Spark reports it, spelled the way ``Files.qualify`` spells paths."""
-    return unquote(uri).replace(":///", ":/", 1)
-
-
-def parents(path: str) -> list[str]:
-    """All folders above ``path``."""
-    return [path[:end] for end, char in enumerate(path) if char == "/"]
+def unescape_glob(pattern: str) -> str:
+    """The path that ``escape_glob`` turned into ``pattern``."""
+    return re.sub(r"\\(.)", r"\1", pattern)

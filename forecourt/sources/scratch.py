@@ -7,7 +7,7 @@ computed them, and Spark knows their true size when it plans the next join.
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import ExitStack, contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -43,15 +43,20 @@ def materialize(rows: DataFrame) -> DataFrame:
     """Compute ``rows`` once, and return them as read back from shared storage."""
     spark = rows.sparkSession
     folder = fresh_folder(spark, "work")
-    if cleanup := _cleanup.get():
-        cleanup.callback(Files(spark, folder).remove, folder)
+    release_with_scope(lambda: Files(spark, folder).remove(folder))
     rows.write.parquet(folder)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
+def release_with_scope(release: Callable[[], None]) -> None:
+    """Call ``release`` when the innermost ``scratch_scope`` ends, if there is one."""
+    if cleanup := _cleanup.get():
+        cleanup.callback(release)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Remove, on leaving, the folders that ``materialize`` made inside. Also a decorator.
+    """Remove, on leaving, the working folders and sandboxes made inside. Also a decorator.
 
     Meant for jobs that publish their result: a DataFrame that still reads working data must not
     leave the scope.

@@ -2,7 +2,7 @@
 
 Spark cannot overwrite a folder while reading it, and a failed overwrite loses the old rows. So each
 write goes to a new folder under ``data/``, and a small numbered record under ``_versions/`` then
-names the paths that make up the table. Until that record exists, readers see the previous version.
+names the folders that make up the table. Until that record exists, readers see the previous version.
 Written files are never changed or removed, which keeps every version readable.
 
 A table expects one writer at a time. A write that another one overtakes fails and changes nothing.
@@ -13,17 +13,20 @@ from __future__ import annotations
 import copy
 import dataclasses
 import logging
+import posixpath
 from collections.abc import Callable, Iterable, Sequence
 from datetime import datetime, timezone
+from itertools import chain
+from urllib.parse import unquote
 from uuid import uuid4
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
-from forecourt.schemas import schema_of
+from forecourt.schemas import conform, schema_of
 from forecourt.sources import catalog
-from forecourt.sources.files import Files, escape_glob, parents, path_of
+from forecourt.sources.files import Files, escape_glob, unescape_glob
 from forecourt.sources.versions import Version, Versions
 
 log = logging.getLogger(__name__)
@@ -39,6 +42,7 @@ class Table:
         self._files = Files(spark, path)
         self.path = self._files.qualify(path)
         self._versions = Versions(self._files, f"{self.path}/_versions")
+        self._catalog = name and catalog.Name(spark, name, schema, self.path)
         self._step: dict[str, int] = {}
         self._subfolders: list[str] = []
         self._arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
@@ -57,9 +61,9 @@ class Table:
 
     def location(self) -> str:
         """The one Parquet folder that holds the table after it was written as a whole."""
-        paths = self.version().paths
+        paths = self._collapse(self.version().paths)
         if len(paths) != 1:
-            raise LookupError(f"{self.path} is spread over {len(paths)} paths")
+            raise LookupError(f"{self.path} is spread over {len(paths)} folders")
         return paths[0]
 
     def obsolete_folders(self, keep: int = 1) -> list[str]:
@@ -70,8 +74,13 @@ class Table:
         if keep < 1:
             raise ValueError("the current version must be kept")
         read = {path for version in self.history()[-keep:] for path in version.paths}
-        needed = read.union(*map(parents, read))
-        return [path for path in self._files.children(f"{self.path}/data") if path not in needed]
+
+        def unread_in(folder: str) -> Iterable[str]:
+            if any(path.startswith(f"{folder}/") for path in read):
+                return chain.from_iterable(map(unread_in, self._files.children(folder)))
+            return [] if folder in read else [folder]
+
+        return [path for write in self._files.children(f"{self.path}/data") for path in unread_in(write)]
 
     # Reading
 
@@ -84,7 +93,7 @@ class Table:
         return self.read_paths(self.version(version).paths, **audit_columns)
 
     def read_paths(self, paths: Iterable[str], **audit_columns: DataType) -> DataFrame:
-        """The rows in some of the table's files or folders."""
+        """The rows in some of the table's folders."""
         schema = schema_of(self.schema, **audit_columns)
         patterns = sorted(map(escape_glob, paths))
         if not patterns:
@@ -95,39 +104,63 @@ class Table:
         """The current rows, as any SQL user finds them if the table has a catalog entry."""
         return self.spark.table(self.name) if self.name and self.exists() else self.read()
 
-    def read_difference(self, before: int, after: int) -> tuple[DataFrame, DataFrame]:
-        """The rows of the files that only ``before`` has, and of those that only ``after`` has."""
-        old, new = (set(self.version(number).paths) for number in (before, after))
-        old_files, new_files = self._files_in(old - new), self._files_in(new - old)
-        return self.read_paths(old_files - new_files), self.read_paths(new_files - old_files)
-
-    def files_holding(self, select: Callable[[DataFrame], DataFrame]) -> list[str]:
-        """The data files from which ``select`` keeps at least one row."""
-        paths = self.version().paths
-        if not paths:
+    def folders_holding(
+        self, select: Callable[[DataFrame], DataFrame], among: Sequence[str] | None = None
+    ) -> list[str]:
+        """The folders, by default of the current version, from which ``select`` keeps some row."""
+        folders = self.version().paths if among is None else among
+        if not folders:
             return []
-        rows = self.read_paths(paths).withColumn("_file", F.col("_metadata.file_path"))
-        return [path_of(uri) for (uri,) in select(rows).select("_file").distinct().collect()]
+        folder = F.regexp_replace("_metadata.file_path", "[^/]*$", "")
+        found = select(self.read_paths(folders).withColumn("_folder", folder)).select("_folder")
+        held = {unquote(uri).replace(":///", ":/", 1) for (uri,) in found.distinct().collect()}
+
+        def is_held(path: str) -> bool:
+            # Adopted data may be a single file, or have folders of its own.
+            is_file = f"{posixpath.dirname(path)}/" in held
+            return is_file or any(one.startswith(f"{path}/") for one in held)
+
+        return list(filter(is_held, folders))
 
     # Writing
 
     def replace(self, rows: DataFrame, operation: str = "replace") -> None:
         """Make ``rows`` the table's whole content."""
-        self._change(operation, lambda _: [self.stage(rows)])
+        self._change(operation, lambda _: self.stage(rows))
 
     def append(self, rows: DataFrame, operation: str = "append") -> None:
-        """Add ``rows``. The stored files stay as they are."""
-        self._change(operation, lambda paths: [*paths, self.stage(rows)])
+        """Add ``rows``. The stored folders stay as they are."""
+        self.replace_folders([], rows, operation)
+
+    def replace_folders(self, folders: Sequence[str], rows: DataFrame, operation: str) -> None:
+        """Put ``rows`` in the place of some of the table's folders. The others stay as they are."""
 
-    def replace_files(self, files: Sequence[str], rows: DataFrame, operation: str) -> None:
-        """Put ``rows`` in the place of some data files. All other files stay as they are."""
-        self._change(operation, lambda paths: [*self._without(paths, files), self.stage(rows)])
+        def replaced(paths: list[str]) -> list[str]:
+            if not set(folders) <= set(paths):
+                raise LookupError(f"some folders to replace are not part of {self.path}")
+            return [*(path for path in paths if path not in folders), *self.stage(rows)]
+
+        self._change(operation, replaced)
 
     def adopt(self, path: str) -> Table:
         """Publish existing Parquet data as the table's content, without copying or touching it."""
         self.publish([Files(self.spark, path).qualify(path)], "create")
         return self
 
+    def adopt_catalog_entry(self) -> None:
+        """Continue the external table that another program has registered under this table's name.
+
+        Its files are never changed, and are copied only if its columns are spelled differently.
+        Without such a table nothing happens; one that another warehouse maintains is refused.
+        """
+        entry = self._catalog.adoptable_entry()
+        if not entry or entry.owner:
+            return
+        rows, paths = self.spark.table(self.name), [unescape_glob(entry.location)]
+        if {(name.lower(), kind) for name, kind in rows.dtypes} != set(self.read_paths([]).dtypes):
+            paths = self.stage(conform(rows, self.schema))
+        self._record([self._files.qualify(path) for path in paths], "adopt", self.version(), entry)
+
     def restore(self, number: int) -> None:
         """Publish the rows of an earlier version again. No data is copied.
 
@@ -150,11 +183,14 @@ class Table:
 
         def content(stored: list[str], folder: str) -> list[str]:
             kept = stored if append else []
-            return [*kept, folder] if self._files.exists(folder) else kept
+            return [*kept, *self._parts_of(folder)] if self._files.exists(folder) else kept
 
         def write_both(paths: list[str]) -> list[str]:
-            marked = rows.withColumn("aside", is_aside.eqNullSafe(True))
-            staged, aside_folder = self._write_folder(marked, ["aside"]), aside._new_folder()
+            marked = self._arrange(rows).withColumn("aside", is_aside.eqNullSafe(True))
+            # The rows set aside are not divided any further.
+            together = {name: F.when(~F.col("aside"), F.col(name)) for name in self._subfolders}
+            staged = self._write_folder(marked.withColumns(together), ["aside", *self._subfolders])
+            aside_folder = aside._new_folder()
             if self._files.exists(f"{staged}/aside=true"):
                 self._files.move(f"{staged}/aside=true", aside_folder)
             aside._change(operation, lambda stored: content(stored, aside_folder))
@@ -162,30 +198,33 @@ class Table:
 
         self._change(operation, write_both)
 
-    def stage(self, rows: DataFrame) -> str:
-        """Write ``rows`` to a new folder that no reader sees yet, to be checked and published."""
-        return self._write_folder(self._arrange(rows), self._subfolders)
+    def stage(self, rows: DataFrame) -> list[str]:
+        """Write ``rows`` to new folders that no reader sees yet, to be checked and published."""
+        return self._parts_of(self._write_folder(self._arrange(rows), self._subfolders))
 
     def publish(self, paths: Sequence[str], operation: str, base: Version | None = None) -> None:
         """Make ``paths`` the table's content, in one atomic step.
 
         If they were derived from the version ``base``, pass it, so that no later write is lost.
+        Nothing is published if the table's name belongs to someone else.
         """
         base = base or self.version()
         if self._includes_step(base):
             return
-        if self.name and not paths:
-            # A catalog entry needs a file to point to, even if that has no rows.
-            paths = [self._write_folder(self.read_paths([]), [])]
-        now = datetime.now(timezone.utc).isoformat(timespec="seconds")
-        version = Version(base.number + 1, operation, now, list(paths), base.steps | self._step)
-        self._versions.add(version)
-        log.info("published version %d of %s (%s)", version.number, self.path, operation)
-        self._register(version)
+        entry = self._catalog and self._catalog.own_entry()
+        # A reader needs a file to learn the columns from, even if that has no rows.
+        self._record(paths or [self._write_folder(self.read_paths([]), [])], operation, base, entry)
 
     def register(self) -> None:
-        """Point the catalog entry, if the table has a name, at the current version."""
-        self._register(self.version())
+        """Bring the table's catalog entry back if it was lost, or lags behind after a stop.
+
+        A name that belongs to someone else is refused, and never repointed.
+        """
+        version = self.version()
+        if self._catalog and version.paths:
+            is_adopted = version.operation == "adopt"
+            entry = self._catalog.adoptable_entry() if is_adopted else self._catalog.own_entry()
+            self._catalog.point_at(self._collapse(version.paths), entry)
 
     # Handles that write in a special way
 
@@ -225,9 +264,15 @@ class Table:
         if not self._includes_step(base):
             self.publish(new_paths(base.paths), operation, base)
 
-    def _register(self, version: Version) -> None:
-        if self.name and version.paths:
-            catalog.register(self.spark, self.name, self.schema, version.paths)
+    def _record(
+        self, paths: Sequence[str], operation: str, base: Version, entry: catalog.Entry | None
+    ) -> None:
+        now = datetime.now(timezone.utc).isoformat(timespec="seconds")
+        version = Version(base.number + 1, operation, now, list(paths), base.steps | self._step)
+        self._versions.add(version)
+        log.info("published version %d of %s (%s)", version.number, self.path, operation)
+        if self._catalog:
+            self._catalog.point_at(self._collapse(paths), entry)
 
     def _write_folder(self, rows: DataFrame, subfolders: Sequence[str]) -> str:
         types = dict(rows.dtypes)
@@ -241,15 +286,12 @@ class Table:
     def _new_folder(self) -> str:
         return f"{self.path}/data/{uuid4().hex}"
 
-    def _files_in(self, paths: Iterable[str]) -> set[str]:
-        return set(map(path_of, self.read_paths(paths).inputFiles()))
-
-    def _without(self, paths: Sequence[str], files: Sequence[str]) -> list[str]:
-        """What is left of ``paths`` without ``files``. Only the folders above those are listed."""
-        touched = {folder for file in files for folder in parents(file)}
-        entries = set(paths)
-        while opened := entries & touched:
-            entries = (entries - opened).union(*map(self._files.children, opened))
-        if not entries.issuperset(files):
-            raise LookupError(f"some files to replace are not part of {self.path}")
-        return sorted(entries.difference(files))
+    def _parts_of(self, folder: str) -> list[str]:
+        return sorted(self._files.children(folder)) if self._subfolders else [folder]
+
+    def _collapse(self, paths: Sequence[str]) -> list[str]:
+        """The folder of one write, if ``paths`` are all its parts; else the paths themselves."""
+        parent, *others = {posixpath.dirname(path) for path in paths} or [""]
+        is_one_write = not others and parent.startswith(f"{self.path}/data/")
+        is_whole = is_one_write and self._files.count(parent, "*=*") == len(paths)
+        return [parent] if is_whole else list(paths)

@@ -15,7 +15,7 @@ from forecourt.operators.dimensions import Dimensions, merge_newer_members
 from forecourt.operators.facts import latest_facts, with_lowest_keys
 from forecourt.operators.keys import greatest_key
 from forecourt.operators.sizes import materialize_if_large
-from forecourt.plans.by_date import files_on_dates
+from forecourt.plans.by_date import facts_by_month, folders_on_dates
 from forecourt.schemas import FACT_KEYS, FIGURES, ID_COLUMNS, PARKED_SALE, SALE_DATE, Dimension
 from forecourt.sources.scratch import materialize, scratch_scope
 from forecourt.sources.tables import Table
@@ -56,7 +56,7 @@ def upsert_facts_continuously(
         arrived, unresolved = _resolve(sales, current)
         # Parked first: if members are added before a replay, a sale ends in both tables, not none.
         parking.append(unresolved, "park")
-        _merge_deliveries(arrived, target)
+        _merge_deliveries(arrived, facts_by_month(target, current[SALE_DATE]))
 
     return run.each_batch(bronze.select(*PARKED_SALE.names), upsert, fact, parked)
 
@@ -68,7 +68,7 @@ def replay_parked(dimensions: Dimensions, fact: Table, parked: Table) -> None:
     Facts are written first and merging a sale twice changes nothing, so it is safe to run again.
     """
     arrived, unresolved = _resolve(parked.read(), dimensions)
-    _merge_deliveries(arrived, fact)
+    _merge_deliveries(arrived, facts_by_month(fact, dimensions[SALE_DATE]))
     parked.replace(unresolved, "replay")
 
 
@@ -98,7 +98,6 @@ def _resolve(sales: DataFrame, dimensions: Dimensions) -> tuple[DataFrame, DataF
 
 
 def _merge_deliveries(arrived: DataFrame, fact: Table) -> None:
-    """Rewrite the files that hold the dates of ``arrived``, grouped by date for the next batch."""
-    files = files_on_dates(fact, materialize_if_large(arrived.select(SALE_DATE.key).distinct()))
-    merged = latest_facts(fact.read_paths(files), arrived)
-    fact.replace_files(files, merged.hint("rebalance", SALE_DATE.key), "merge")
+    """Rewrite the monthly folders that hold the dates of ``arrived``."""
+    folders = folders_on_dates(fact, materialize_if_large(arrived.select(SALE_DATE.key).distinct()))
+    fact.replace_folders(folders, latest_facts(fact.read_paths(folders), arrived), "merge")

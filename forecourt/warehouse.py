@@ -10,34 +10,46 @@ from pyspark.sql.types import StructType
 from forecourt import schemas
 from forecourt.operators.dimensions import Dimensions
 from forecourt.operators.star import Star
+from forecourt.plans.by_date import by_month
 from forecourt.schemas import DIMENSIONS, Dimension
 from forecourt.sources import catalog
 from forecourt.sources.files import Files
 from forecourt.sources.tables import Table
 
-NAMESPACES = ("silver", "gold")
-
 
 class Warehouse:
     """All tables under one ``root`` folder, by layer. A table comes into being when first written.
 
-    Gold tables are also known to Spark's catalog, as in ``gold.fact_sales``. A ``prefix`` for the
-    namespaces lets several warehouses share one catalog.
+    Silver and gold tables are also known to Spark's catalog, as in ``gold.fact_sales``. A ``prefix``
+    for the namespaces lets several warehouses share one catalog, and ``gold`` names that namespace
+    outright.
     """
 
-    def __init__(self, spark: SparkSession, root: str, prefix: str = ""):
+    def __init__(self, spark: SparkSession, root: str, prefix: str = "", gold: str | None = None):
         self.spark = spark
         self.root = Files(spark, root).qualify(root)
         self.prefix = prefix
+        self.namespaces = {"silver": f"{prefix}silver", "gold": gold or f"{prefix}gold"}
+        self._has_namespaces = False
+
+    def create_namespaces(self) -> None:
+        """Create the catalog namespaces where they are missing."""
+        if not self._has_namespaces:
+            for layer, name in self.namespaces.items():
+                catalog.create_namespace(self.spark, name, f"{self.root}/{layer}")
+            self._has_namespaces = True
 
     def table(self, layer: str, name: str, schema: StructType) -> Table:
         """A table that is known by its path alone."""
         return Table(self.spark, f"{self.root}/{layer}/{name}", schema)
 
-    def catalog_table(self, layer: str, name: str, schema: StructType) -> Table:
-        """A table that SQL users find by name. Its entry is created or corrected where needed."""
-        full_name = f"{self._namespaces[layer]}.{name}"
-        table = Table(self.spark, f"{self.root}/{layer}/{name}", schema, full_name)
+    def catalog_table(
+        self, layer: str, name: str, schema: StructType, folder: str | None = None
+    ) -> Table:
+        """A table that SQL users find by name. Opening it brings a lost entry back."""
+        self.create_namespaces()
+        path, full_name = f"{self.root}/{layer}/{folder or name}", f"{self.namespaces[layer]}.{name}"
+        table = Table(self.spark, path, schema, full_name)
         table.register()
         return table
 
@@ -63,14 +75,14 @@ class Warehouse:
     @cached_property
     def bronze(self) -> Table:
         """The sales as they were copied, each with the time of its run."""
-        return self.table("bronze", "car_sales", schemas.BRONZE)
+        return by_month(self.table("bronze", "car_sales", schemas.BRONZE))
 
     # Silver
 
     @cached_property
     def silver(self) -> Table:
         """Every bronze sale, with its model category and revenue per unit."""
-        return self.table("silver", "car_sales", schemas.SILVER)
+        return by_month(self.catalog_table("silver", "carsales", schemas.SILVER, "car_sales"))
 
     @cached_property
     def clean_silver(self) -> Table:
@@ -178,9 +190,6 @@ class Warehouse:
         return self.table("quarantine", "fact_deletions", schemas.FACT)
 
     @cached_property
-    def _namespaces(self) -> dict[str, str]:
-        """The catalog namespace of each layer, created on first use."""
-        names = {layer: f"{self.prefix}{layer}" for layer in NAMESPACES}
-        for layer, name in names.items():
-            catalog.create_namespace(self.spark, name, f"{self.root}/{layer}")
-        return names
+    def undated_facts(self) -> Table:
+        """The facts without a date that the first slice load found in an existing star."""
+        return self.table("quarantine", "undated_facts", schemas.FACT)

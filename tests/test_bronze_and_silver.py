@@ -5,7 +5,7 @@ from datetime import timedelta
 import pytest
 
 from forecourt.plans.bronze import repair_retries, resync
-from forecourt.plans.by_date import by_month, compact, read_periods
+from forecourt.plans.by_date import compact, read_periods
 from forecourt.plans.ingest import ingest
 from forecourt.plans.silver import build_silver, clean_silver, refresh_silver
 from forecourt.plans.summaries import refresh_monthly_sales
@@ -79,7 +79,7 @@ def test_building_silver_twice_equals_building_it_once(spark, warehouse):
 
 
 def test_a_slice_rewrites_only_the_months_that_hold_its_dates(spark, warehouse):
-    silver = by_month(warehouse.silver)
+    silver = warehouse.silver
     earlier = [sale(date_id=date_id) for date_id in (JANUARY, FEBRUARY, "DT20240202")]
     build_silver(sales(spark, *earlier), silver)
     (january_file,) = (file for file in silver.read().inputFiles() if "period=2024-01" in file)
@@ -108,7 +108,7 @@ def test_silver_can_be_built_from_columns_spelled_like_a_header(spark, warehouse
 
 
 def test_monthly_totals_follow_slices_compactions_and_restores(spark, warehouse):
-    silver, summary = by_month(warehouse.silver), warehouse.monthly_sales
+    silver, summary = warehouse.silver, warehouse.monthly_sales
 
     def refreshed() -> set[tuple]:
         refresh_monthly_sales(silver, summary)
@@ -131,6 +131,24 @@ def test_monthly_totals_follow_slices_compactions_and_restores(spark, warehouse)
     assert refreshed() == unaffected | {("2024-03", "Van", 1, 100, 1)}
 
 
+def test_monthly_totals_read_only_the_changed_months_of_current_silver(spark, warehouse, monkeypatch):
+    silver, summary = warehouse.silver, warehouse.monthly_sales
+    build_silver(sales(spark, sale(), sale(date_id=MARCH)), silver)
+    refresh_monthly_sales(silver, summary)
+    refresh_silver(sales(spark, sale(date_id=MARCH, revenue=7)), silver)
+
+    read = []
+
+    def read_paths(paths):
+        read.extend(paths)
+        return Table.read_paths(silver, read)
+
+    monkeypatch.setattr(silver, "read_paths", read_paths)
+    refresh_monthly_sales(silver, summary)
+    assert read == [path for path in silver.version().paths if path.endswith("2024-03")]
+    assert bag(summary.read(), "period", "revenue") == {("2024-01", 100): 1, ("2024-03", 7): 1}
+
+
 def test_cleaning_passes_returns_and_gives_the_first_reason_for_the_rest(spark, warehouse):
     returned = sale(revenue=-5, units_sold=-1)
     doubly_faulty = [sale(model_id="", date_id="DT9"), sale(date_id="DT9", revenue=None)]

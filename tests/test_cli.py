@@ -7,6 +7,7 @@ import json
 import pytest
 
 from forecourt.cli import main
+from forecourt.plans.load import STAGES, stage_tables
 from forecourt.schemas import DEALER
 from forecourt.sources.relational import embedded_database
 from tests.support import HEADER, bag, record
@@ -44,7 +45,23 @@ def test_from_delivered_files_to_a_restored_fact_table(warehouse, inbox, run):
     run("restore", "fact_sales", 0)
     history = [line.split("\t")[:2] for line in run("history", "fact_sales").splitlines()]
     assert history == [["0", "create"], ["1", "refresh"], ["2", "restore"]]
-    assert run("obsolete", "fact_sales").splitlines() == warehouse.fact.version(1).paths
+    (obsolete,) = run("obsolete", "fact_sales").splitlines()
+    assert warehouse.fact.version(1).paths == [f"{obsolete}/period=2024-01"]
+
+
+def test_one_stage_or_report_runs_on_a_live_warehouse(warehouse, inbox, run):
+    run("load-files", inbox)
+    run("load", "--until", "bronze")
+    for done, stage in enumerate(STAGES[1:], start=2):
+        run("stage", stage, "--initial")
+        versions = [len(table.history()) for table in stage_tables(warehouse).values()]
+        assert versions == [1] * done + [0] * (len(STAGES) - done)
+    with pytest.raises(FileExistsError):
+        run("stage", "dim_dealer", "--initial")
+
+    assert "Van-1" in run("report", "top_models_per_dealer")
+    run("restate")
+    assert {len(table.history()) for table in stage_tables(warehouse).values()} == {1}
 
 
 def test_a_file_loaded_twice_stays_doubled_in_bronze_but_not_in_clean_silver(warehouse, inbox, run):

@@ -170,3 +170,12 @@ def test_the_calendar_fills_gaps_and_keeps_stored_keys(spark, warehouse):
         ("DT20240301", 5),
     ]
     assert [day.dim_date_key for day in days] == [10, 11, 7]
+
+
+def test_a_late_sale_gets_its_version_keys_and_others_keep_theirs(spark, warehouse):
+    known = [("D1", "Acme", "DT20240201"), ("D2", "Other", "DT20240201")]
+    for rows in (known, [*known, ("D1", "Acme", "DT20240115")]):
+        build_history_star(dealer_sales(spark, *rows), warehouse)
+    assert warehouse.history_fact.read().dropna().count() == 3
+    before, after = (warehouse.history(DEALER).read(n).where("dealer_id = 'D2'") for n in (0, 1))
+    assert bag(before) == bag(after)

@@ -5,6 +5,10 @@ from __future__ import annotations
 import pytest
 
 from forecourt.plans.load import STAGES, run_load, run_slice_load, stage_tables
+from forecourt.plans.restate import restate
+from forecourt.plans.star import adopt_catalog_star
+from forecourt.queries.dataset import BRONZE, FACT, WATERMARK, Dataset
+from forecourt.schemas import BRANCH, DEALER, DIMENSIONS, FIGURES, HEADER_NAMES, ID_COLUMNS
 from forecourt.sources.sales import FrameSource
 from forecourt.warehouse import Warehouse
 from tests.support import Stopped, bag, sale, sales, stopping_before_publish
@@ -79,3 +83,65 @@ def test_a_stopped_load_starts_over_if_silver_has_changed_since(spark, warehouse
     warehouse.silver.restore(0)
     run_load(warehouse, FrameSource(sales(spark, sale(date_id="DT9", branch_id="B2"))))
     assert bag(warehouse.read_star().wide(), "branch_id") == {"B1": 1, "B2": 1}
+
+
+def test_a_slice_load_of_a_stored_star_gives_one_fact_per_sale_and_no_dangling_key(spark, datasets):
+    data = Dataset(spark, str(datasets / "sf0.01"))
+    warehouse = data.sandbox(WATERMARK, BRONZE, *DIMENSIONS, FACT)
+    run_slice_load(warehouse, data.sale_source())
+
+    star, sold = warehouse.read_star(), warehouse.bronze.read()
+    facts = star.facts_by(ID_COLUMNS, keep_unlabelled=True)
+    assert bag(facts.join(sold, "date_id", "semi"), *facts.columns) == bag(sold, *ID_COLUMNS, *FIGURES)
+    assert facts.where("date_id IS NULL").isEmpty()
+    assert warehouse.undated_facts.read().count() == data.star().wide().where("date_id IS NULL").count()
+    for dimension, before in data.dimensions().items():
+        added = star.dimensions[dimension].join(before, dimension.key, "anti")
+        assert added.join(data.read(FACT), dimension.key).isEmpty()
+
+
+def test_a_slice_reaches_the_wide_table_and_the_history_once(spark, warehouse):
+    other_month = sale(date_id="DT20231201", dealer_id="D9")
+    for rows in (EARLIER, LATER, LATER):
+        run_slice_load(warehouse, FrameSource(sales(spark, other_month, *rows)), wide_and_history=True)
+    wide, history = warehouse.wide, warehouse.history(DEALER)
+    assert bag(wide.read_by_name()) == bag(warehouse.read_star().wide())
+    assert bag(history.read().where("dealer_id = 'D1'"), "dealer_name", "valid_to") == {
+        ("Acme", "DT20240102"): 1,
+        ("Renamed", None): 1,
+    }
+    assert bag(history.read(0), "version_key") <= bag(history.read(), "version_key")
+    assert len(wide.history()) == len(history.history()) == 2
+    assert len(set(wide.version(0).paths) & set(wide.version().paths)) == 1
+
+
+def test_a_restatement_rewrites_only_its_month_and_survives_a_stop(spark, warehouse):
+    march = sale(date_id="DT20240301")
+    run_load(warehouse, FrameSource(sales(spark, sale(), sale(date_id="DT20240102"), march)))
+    corrected = sales(spark, sale(revenue=1), sale(branch_id="late"), sale(branch_id=None), march)
+    with pytest.raises(Stopped), stopping_before_publish(warehouse.fact):
+        restate(warehouse, FrameSource(corrected))
+    for _ in range(2):
+        restate(warehouse, FrameSource(corrected))
+
+    facts = warehouse.read_star().facts_by(ID_COLUMNS, keep_unlabelled=True)
+    assert bag(facts) == bag(corrected, *ID_COLUMNS, *FIGURES)
+    changed = {stage for stage, table in stage_tables(warehouse).items() if len(table.history()) > 1}
+    assert changed == {"bronze", "silver", "dim_branch", "fact_sales"}
+    for table in (warehouse.bronze, warehouse.silver, warehouse.fact):
+        before, after = (set(version.paths) for version in table.history())
+        assert [folder[-7:] for folder in before & after] == ["2024-03"]
+
+
+def test_another_programs_star_is_continued_with_its_keys_and_names(spark, warehouse, tmp_path):
+    theirs = f"{warehouse.prefix}theirs"
+    spark.sql(f"CREATE DATABASE {theirs}")
+    branches = spark.createDataFrame([(77, "B1", "Old")], BRANCH.schema).withColumnsRenamed(HEADER_NAMES)
+    branches.write.saveAsTable(f"{theirs}.dim_branch", path=str(tmp_path / "their branches"))
+
+    ours = Warehouse(spark, warehouse.root, warehouse.prefix, gold=theirs)
+    adopt_catalog_star(ours)
+    run_load(ours, FrameSource(sales(spark, sale())))
+    assert bag(spark.table(f"{theirs}.dim_branch")) == {(77, "B1", "North"): 1}
+    assert bag(spark.table(f"{theirs}.fact_sales"), BRANCH.key) == {77: 1}
+    assert bag(spark.read.parquet(str(tmp_path / "their branches"))) == {(77, "B1", "Old"): 1}

@@ -5,16 +5,19 @@ from __future__ import annotations
 import re
 
 import pytest
+from pyspark.sql import functions as F
 
 from forecourt.operators.deliveries import check_lines
-from forecourt.operators.facts import facts_of
+from forecourt.operators.facts import facts_of, latest_facts
+from forecourt.operators.keys import greatest_keys
 from forecourt.operators.merge import merge_rows
 from forecourt.plans.by_date import on_dates
+from forecourt.plans.facts import load_facts
 from forecourt.queries.dataset import BRONZE, DELIVERIES, FACT, Dataset
 from forecourt.reports.dealers import branch_pareto
 from forecourt.reports.sales import branch_years
 from forecourt.schemas import FACT_KEYS, STRING, schema_of
-from tests.support import frame, plan_of
+from tests.support import MONDAY, frame, plan_of
 
 
 @pytest.fixture
@@ -32,6 +35,34 @@ def columns_read(plan: str) -> list[set[str]]:
     return [set(re.findall(r"\b([a-z]\w*):", schema)) for schema in schemas]
 
 
+def counted(rows, column: str):
+    """The rows, and a counter of how often any of them has been read."""
+    reads = rows.sparkSession.sparkContext.accumulator(0)
+    note = F.udf(lambda _: reads.add(1) is None, "boolean").asNondeterministic()
+    return rows.where(note(column)), reads
+
+
+def test_a_fact_merge_reads_the_sales_at_most_twice(spark, awkward, nothing_is_small):
+    data = Dataset(spark, awkward)
+    warehouse, (sales, reads) = data.sandbox(FACT), counted(data.read(BRONZE), "date_id")
+    load_facts(sales, data.dimensions(), warehouse.fact, warehouse.fact_conflicts)
+    assert reads.value == 2 * data.read(BRONZE).count()
+
+
+def test_the_greatest_keys_of_all_dimensions_take_one_scan_of_the_facts(data):
+    facts, reads = counted(data.read(FACT), "revenue")
+    found = greatest_keys(data.dimensions(), facts)
+    assert reads.value == data.read(FACT).count()
+    for dimension, members in data.dimensions().items():
+        keys = members.select(dimension.key).union(data.read(FACT).select(dimension.key))
+        assert found[dimension] == keys.agg(F.max(dimension.key)).first()[0]
+
+
+def test_a_stream_batch_merges_in_one_shuffle(data, nothing_is_small):
+    delivered = data.read(FACT).withColumn("loaded_at", F.lit(MONDAY))
+    assert steps(plan_of(latest_facts(delivered, delivered))).count("Exchange") == 1
+
+
 def test_both_bounds_of_a_slice_reach_the_parquet_reader(data):
     plan = plan_of(data.sale_source().between("DT1", "DT9"))
     assert "GreaterThan(date_id,DT1), LessThanOrEqual(date_id,DT9)" in plan

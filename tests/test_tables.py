@@ -6,11 +6,14 @@ import pytest
 from pyspark.errors import PySparkException
 from pyspark.sql import functions as F
 
+from forecourt.queries.dataset import FACT, Dataset
 from forecourt.schemas import BIGINT, STRING, schema_of
+from forecourt.sources.catalog import NameTakenError
 from forecourt.sources.files import Files
 from forecourt.sources.scratch import materialize, scratch_scope, shared_folder
 from forecourt.sources.tables import Table
 from forecourt.sources.versions import ConcurrentWriteError
+from forecourt.warehouse import Warehouse
 from tests.support import Stopped, bag, stopping_before_publish
 
 NUMBERS = schema_of(id=BIGINT)
@@ -73,27 +76,20 @@ def test_a_numbered_step_takes_effect_once(spark, table):
     assert ids(table.read()) == [0, 1, 7, 9]
 
 
-def test_replacing_files_leaves_all_other_files_in_place(spark, table):
-    table.append(spark.range(0, 4, numPartitions=2))
-    table.append(spark.range(4, 6, numPartitions=1))
+def test_replacing_folders_leaves_all_other_folders_in_place(spark, table):
+    table.partitioned_by("ten", with_tens).replace(spark.range(30))
+    table.append(spark.range(30, 34, numPartitions=2))
     before = set(table.read().inputFiles())
 
-    files = table.files_holding(lambda rows: rows.where("id = 3"))
-    table.replace_files(files, table.read_paths(files).where("id <> 3"), "delete")
+    folders = table.folders_holding(lambda rows: rows.where("id = 5"))
+    assert [Path(folder).name for folder in folders] == ["ten=0"]
+    table.replace_folders(folders, spark.range(1), "delete")
 
-    assert ids(table.read()) == [0, 1, 2, 4, 5]
+    assert ids(table.read()) == [0, *range(10, 34)]
     assert len(before - set(table.read().inputFiles())) == 1
+    assert all(Path(path.removeprefix("file:")).is_dir() for path in table.version().paths)
     with pytest.raises(LookupError):
-        table.replace_files(files, spark.range(1), "delete")
-
-
-def test_replacing_a_file_lists_no_folder_but_its_own(spark, table):
-    table.partitioned_by("ten", with_tens).replace(spark.range(30))
-    table.replace_files(table.files_holding(lambda rows: rows.where("id = 5")), spark.range(1), "x")
-
-    assert ids(table.read()) == [0, *range(10, 30)]
-    assert {"ten=1", "ten=2"} < {Path(path).name for path in table.version().paths}
-    assert [ids(rows) for rows in table.read_difference(0, 1)] == [list(range(10)), [0]]
+        table.replace_folders(folders, spark.range(1), "delete")
 
 
 def test_a_write_that_is_overtaken_fails_and_loses_nothing(spark, table, monkeypatch):
@@ -111,11 +107,12 @@ def test_a_write_that_is_overtaken_fails_and_loses_nothing(spark, table, monkeyp
 
 def test_only_folders_that_no_kept_version_reads_are_obsolete(spark, table):
     table.replace(spark.range(1))
-    replaced, unpublished = table.location(), table.stage(spark.range(1))
-    table.replace(spark.range(4, numPartitions=2))
-    table.replace_files(table.files_holding(lambda rows: rows.where("id = 0")), spark.range(1), "x")
+    replaced, (unpublished,) = table.location(), table.stage(spark.range(1))
+    table.partitioned_by("ten", with_tens).replace(spark.range(20))
+    first_ten = table.folders_holding(lambda rows: rows.where("id = 0"))
+    table.replace_folders(first_ten, spark.range(1), "x")
 
-    assert set(table.obsolete_folders()) == {replaced, unpublished}
+    assert set(table.obsolete_folders()) == {replaced, unpublished, *first_ten}
     assert table.obsolete_folders(keep=3) == [unpublished]
 
 
@@ -170,6 +167,7 @@ def test_a_catalog_table_is_appended_to_without_copying_it(spark, warehouse, tab
     named.partitioned_by("ten", with_tens).append(spark.range(9, 11))
 
     assert spark.table(name).schema == NUMBERS
+    assert spark.catalog.getTable(name).tableType == "EXTERNAL"
     assert ids(spark.table(name)) == [0, 0, 1, 9, 10]
     assert set(named.read(0).inputFiles()) < set(spark.table(name).inputFiles())
     named.restore(0)
@@ -181,7 +179,7 @@ def test_a_catalog_table_is_appended_to_without_copying_it(spark, warehouse, tab
 def test_a_table_that_owns_its_data_is_never_repointed(spark, warehouse):
     table = warehouse.catalog_table("gold", "numbers", NUMBERS)
     spark.range(7, 8).write.saveAsTable(f"{table.name}_theirs")
-    with pytest.raises(ValueError, match="owns its data"):
+    with pytest.raises(NameTakenError, match="owns its data"):
         Table(spark, table.path, NUMBERS, f"{table.name}_theirs").replace(spark.range(1))
     assert ids(spark.table(f"{table.name}_theirs")) == [7]
 
@@ -193,6 +191,44 @@ def test_opening_a_table_recreates_a_lost_catalog_entry(spark, warehouse):
     assert ids(warehouse.catalog_table("gold", "numbers", NUMBERS).read_by_name()) == [0, 1]
 
 
+def test_a_name_moves_to_any_folders_in_one_statement(spark, warehouse, monkeypatch):
+    table = warehouse.catalog_table("gold", "numbers", NUMBERS).partitioned_by("ten", with_tens)
+    table.replace(spark.range(30))
+    statements, run_sql = [], spark.sql
+    monkeypatch.setattr(spark, "sql", lambda sql: statements.append(sql) or run_sql(sql))
+    table.replace_folders(table.version().paths[:1], spark.range(29, 31), "x")
+    warehouse.catalog_table("gold", "numbers", NUMBERS)
+
+    assert [sql.split()[0] for sql in statements if not sql.startswith("DESCRIBE")] == ["ALTER"]
+    assert ids(spark.table(table.name)) == [*range(10, 30), 29, 30]
+
+
+def test_the_names_of_other_warehouses_and_programs_are_not_taken_over(spark, warehouse, tmp_path):
+    ours = warehouse.catalog_table("gold", "numbers", NUMBERS)
+    ours.replace(spark.range(2))
+    spark.range(2).write.saveAsTable(f"{ours.name}_theirs", path=str(tmp_path / "theirs"))
+
+    rival = Warehouse(spark, str(tmp_path / "rival"), warehouse.prefix)
+    for name in ("numbers", "numbers_theirs"):
+        table = rival.catalog_table("gold", name, NUMBERS)
+        with pytest.raises(NameTakenError):
+            table.replace(spark.range(5))
+        assert not table.exists()
+        assert ids(spark.table(table.name)) == [0, 1]
+    with pytest.raises(NameTakenError):
+        rival.catalog_table("gold", "numbers", NUMBERS).adopt_catalog_entry()
+
+
+def test_a_scope_releases_its_sandboxes_but_not_the_data_they_adopted(spark, awkward):
+    data = Dataset(spark, awkward)
+    with scratch_scope():
+        sandbox = data.sandbox(FACT)
+        assert spark.catalog.tableExists(sandbox.fact.name)
+    assert not any(map(spark.catalog.databaseExists, sandbox.namespaces.values()))
+    assert not Files(spark, sandbox.root).exists(sandbox.root)
+    assert not data.read(FACT).isEmpty()
+
+
 def test_an_existing_file_is_never_replaced(spark, tmp_path):
     files, path = Files(spark, str(tmp_path)), str(tmp_path / "record")
     files.create_text(path, "première")
