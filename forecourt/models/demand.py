@@ -1,8 +1,8 @@
 """Forecasting the monthly demand for each model category.
 
 The plain forecast is a category's monthly average over the last year. Two corrections compete with
-it, and each is used only if it would have done clearly better on earlier months: the median month in
-place of the average, which shrugs off a fleet order, and a factor for the season.
+it, and each is used only if it would have done clearly better on earlier months: the median month
+in place of the average, which shrugs off a fleet order, and a factor for the season.
 """
 
 from __future__ import annotations
@@ -37,8 +37,12 @@ def backtest_demand(sales: DataFrame, horizon: int = 6, min_gain: float = 0.1) -
     learned = monthly.where(month < start)
     market = dict(learned.groupBy(month).agg(F.sum("units")).collect())
 
-    trials = _outlooks(learned, horizon).where(origin.between(min(market, default=0) + YEAR, start - 1))
-    level, is_seasonal = _best_method(trials, seasonal_ratios(market, start, horizon), start, min_gain)
+    trials = _outlooks(learned, horizon).where(
+        origin.between(min(market, default=0) + YEAR, start - 1)
+    )
+    level, is_seasonal = _best_method(
+        trials, seasonal_ratios(market, start, horizon), start, min_gain
+    )
     factors = seasonal_factors(market, start, horizon) if is_seasonal else [1.0] * horizon
     months = [
         F.struct(
@@ -86,9 +90,11 @@ def seasonal_factors(units: Mapping[int, float], start: int, horizon: int) -> li
 def _best_method(
     trials: DataFrame, ratios: dict[int, np.ndarray], start: int, min_gain: float
 ) -> tuple[str, bool]:
-    """The better level, and whether each earlier season was foretold by those of the other years."""
+    """The better level, and whether each earlier season was foretold by the other years'."""
     total, others = sum(ratios.values()), len(ratios) - 1
-    foretold = [(origin, ((total - own) / others).tolist()) for origin, own in ratios.items() if others]
+    foretold = [
+        (origin, ((total - own) / others).tolist()) for origin, own in ratios.items() if others
+    ]
     schema = schema_of(origin=INT, factors=ArrayType(DOUBLE))
     factor = F.col("factors")[F.col("step")]
 
@@ -103,14 +109,16 @@ def _best_method(
         trials.join(local_frame(trials.sparkSession, foretold, schema), "origin", "left")
         .select("*", F.posexplode("actuals").alias("step", "actual"))
         .where(F.col("origin") + F.col("step") < start)
-        .agg(beats(median, average), beats(average * factor, average), beats(median * factor, median))
+        .agg(
+            beats(median, average), beats(average * factor, average), beats(median * factor, median)
+        )
         .first()
     )
     return "median" if prefers_median else "average", is_seasonal[prefers_median]
 
 
 def _outlooks(monthly: DataFrame, horizon: int) -> DataFrame:
-    """Per category and ``origin``: the levels of the year before, and the ``actuals`` from then on."""
+    """Per category and ``origin``: the levels of the year before, and the later ``actuals``."""
     month = F.col("month")
     units_by_step = F.map_from_entries(F.collect_list(F.struct(month - F.col("origin"), "units")))
 

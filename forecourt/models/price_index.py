@@ -51,7 +51,9 @@ def price_index(sales: DataFrame, tolerance: float = 1e-12) -> DataFrame:
     cell = F.struct(place.alias("place"), rows, "share")
     models = materialize(cells.groupBy("model_id").agg(F.collect_list(cell).alias("cells")))
     effects = _conjugate_gradients(partial(_multiply, models), diagonal, excess, tolerance)
-    index = F.when(F.coalesce("root", "month") == first, BASE_INDEX * F.exp(_vector(effects)[place]))
+    index = F.when(
+        F.coalesce("root", "month") == first, BASE_INDEX * F.exp(_vector(effects)[place])
+    )
     return months.select(*year_and_month("month"), "sale_rows", index.alias("price_index"))
 
 
@@ -81,7 +83,9 @@ def _cells(sales: DataFrame) -> DataFrame:
 def _multiply(models: DataFrame, effects: np.ndarray) -> np.ndarray:
     """The excess that each month would have if prices followed ``effects`` exactly."""
     vector = _vector(effects)
-    mean = F.aggregate("cells", F.lit(0.0), lambda total, cell: total + cell.share * vector[cell.place])
+    mean = F.aggregate(
+        "cells", F.lit(0.0), lambda total, cell: total + cell.share * vector[cell.place]
+    )
     excess = F.sum(F.col("rows") * (vector[F.col("place")] - F.col("mean")))
     cells = models.withColumn("mean", mean).select("mean", F.inline("cells"))
     return np.bincount(*cells.groupBy("place").agg(excess).toArrow().columns, len(effects))

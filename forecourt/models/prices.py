@@ -2,9 +2,9 @@
 
 The plain prediction is the model's exact median price. It is corrected by one factor each for the
 month, the model, the dealer and the size of the order. Each factor is a median of what the others
-leave open, so every sale counts, a wild price counts no more than any other, and a dealer who really
-charges triple is learned. How much of the correction to apply is tried on the last learned months;
-if it gains nothing there, the plain prediction stands.
+leave open, so every sale counts, a wild price counts no more than any other, and a dealer who
+really charges triple is learned. How much of the correction to apply is tried on the last learned
+months; if it gains nothing there, the plain prediction stands.
 """
 
 from __future__ import annotations
@@ -27,6 +27,8 @@ FITTING_ORDER = ("month", "model_id", "month", "model_id", "dealer_id", "order_s
 PRIOR_SALES = {"dealer_id": 8, "order_size": 8}
 # How much of its monthly rise the trend keeps from one month to the next.
 DAMPINGS = (0.0, 0.5, 0.8, 0.9, 0.98)
+# Up to this share of the sales may lie after the month from which the trend is continued.
+STRAY_SHARE = 0.02
 TRUSTS = (0.0, 0.25, 0.5, 0.75, 1.0)
 
 
@@ -47,7 +49,8 @@ class Trend:
             last = _last_month(months[known], sales[known])
             ago, weight = months[known] - last, sales[known] * memory ** abs(months[known] - last)
             centre, level = (np.average(one, weights=weight) for one in (ago, levels[known]))
-            rise = weight @ ((ago - centre) * (levels[known] - level)) / (weight @ (ago - centre) ** 2 + 1)
+            spread = weight @ (ago - centre) ** 2 + 1
+            rise = weight @ ((ago - centre) * (levels[known] - level)) / spread
             return cls(last, float(level - rise * centre * (damping > 0)), float(rise), damping)
 
         def error(options: tuple[float, float]) -> float:
@@ -77,7 +80,9 @@ class PriceModel:
     def predict(self, sales: DataFrame) -> DataFrame:
         """Add ``predicted_revenue``, which is null only if nothing was learned."""
         predicted = F.col("units_sold") * _corrected(self.trust)
-        return self.appraise(_described(sales)).select(*sales.columns, predicted.alias("predicted_revenue"))
+        return self.appraise(_described(sales)).select(
+            *sales.columns, predicted.alias("predicted_revenue")
+        )
 
     def appraise(self, sales: DataFrame) -> DataFrame:
         """Add the ``plain`` price and its ``correction``. An unseen model leans on its category."""
@@ -88,7 +93,9 @@ class PriceModel:
         future = F.when(ahead > 0, self.trend.level + self.trend.rise_after(ahead))
         guess = F.ln(F.coalesce("median", "category_price", plain) / plain)
         known = known.withColumn("month_effect", F.coalesce(future, "month_effect"))
-        return known.withColumns({"plain": plain, "correction": guess + _total_effect(self.effects)})
+        return known.withColumns(
+            {"plain": plain, "correction": guess + _total_effect(self.effects)}
+        )
 
 
 def fit_prices(sales: DataFrame, held_out_months: int = 6, min_gain: float = 0.05) -> PriceModel:
@@ -102,7 +109,8 @@ def fit_prices(sales: DataFrame, held_out_months: int = 6, min_gain: float = 0.0
             "model_category", *sorted(set(FITTING_ORDER)), revenue_per_unit().alias("paid")
         )
     )
-    counts = np.array(priced.dropna(subset="month").groupBy("month").count().collect()).reshape(-1, 2)
+    per_month = priced.dropna(subset="month").groupBy("month").count()
+    counts = np.array(per_month.collect()).reshape(-1, 2)
     held_out = _last_month(*counts.T) - held_out_months + 1
     model = _fit(priced, held_out)
     if not (counts[:, 0] < held_out).any():
@@ -121,16 +129,22 @@ def _fit(priced: DataFrame, held_out: int) -> PriceModel:
     keys = F.explode(F.array(F.concat(F.lit("#"), "model_id"), F.lit("")))
     medians = materialize(exact_medians(priced.withColumn("key", keys), "key", "paid"))
     overall = medians.where(F.col("key") == "").first()
-    models = medians.where(F.col("key") != "").select(F.substr("key", F.lit(2)).alias("model_id"), "median")
+    models = medians.where(F.col("key") != "").select(
+        F.substr("key", F.lit(2)).alias("model_id"), "median"
+    )
     categories = models.groupBy(model_category().alias("model_category"))
     category_prices = categories.agg(F.exp(F.avg(F.ln("median"))).alias("category_price"))
 
     deviation = F.ln(F.col("paid") / F.col("median"))
-    effects = _effects(materialize(lookup(priced, models, "model_id").withColumn("deviation", deviation)))
+    effects = _effects(
+        materialize(lookup(priced, models, "model_id").withColumn("deviation", deviation))
+    )
     levels = np.array(effects["month"].dropna().collect()).reshape(-1, 3)
     trend = Trend.fit(*levels.T, held_out) if len(levels) else Trend(0, 0.0, 0.0, 0.0)
     effects = {name: rows.drop("sales") for name, rows in effects.items()}
-    return PriceModel(models, overall and overall.median, category_prices, effects, trend, trust=0.0)
+    return PriceModel(
+        models, overall and overall.median, category_prices, effects, trend, trust=0.0
+    )
 
 
 def _effects(priced: DataFrame) -> dict[str, DataFrame]:
@@ -152,7 +166,7 @@ def _effects(priced: DataFrame) -> dict[str, DataFrame]:
 def _last_month(months: np.ndarray, sales: np.ndarray) -> int:
     """The month in which the sales end, whatever a few mistyped years say."""
     order = np.argsort(months)
-    reached = np.cumsum(sales[order]) >= 0.98 * sales.sum()
+    reached = np.cumsum(sales[order]) >= (1 - STRAY_SHARE) * sales.sum()
     return int(months[order][reached.argmax()]) if len(months) else 0
 
 

@@ -37,7 +37,9 @@ def segment_dealers(sales: DataFrame, segments: int = 6, tolerance: float = 0.01
     )
     dealers = _by_leading_category(sold, segments)
     share = (F.col("units") / F.col("units_sold")).alias("share")
-    profiles = materialize(lookup(sold, dealers, "dealer_id").select("dealer_id", "category", share))
+    profiles = materialize(
+        lookup(sold, dealers, "dealer_id").select("dealer_id", "category", share)
+    )
 
     while sizes := dict(dealers.groupBy("segment").count().collect()):
         compared = materialize(_with_nearest(dealers, profiles, sizes))
@@ -50,18 +52,24 @@ def segment_dealers(sales: DataFrame, segments: int = 6, tolerance: float = 0.01
 def _by_leading_category(sold: DataFrame, segments: int) -> DataFrame:
     """One segment for each of the most common leading categories, and one for all other dealers."""
     leading = F.min(F.struct(-F.col("units"), "category")).category.alias("leading_category")
-    dealers = materialize(sold.groupBy("dealer_id").agg(F.sum("units").alias("units_sold"), leading))
+    dealers = materialize(
+        sold.groupBy("dealer_id").agg(F.sum("units").alias("units_sold"), leading)
+    )
     by_dealers = dealers.groupBy("leading_category").count()
     leaders = by_dealers.orderBy(F.desc("count"), "leading_category").take(segments - 1)
     names = nested_literal([leader.leading_category for leader in leaders], ArrayType(STRING))
-    return dealers.withColumn("segment", F.array_position(names, F.col("leading_category")).cast("int"))
+    return dealers.withColumn(
+        "segment", F.array_position(names, F.col("leading_category")).cast("int")
+    )
 
 
 def _with_nearest(dealers: DataFrame, profiles: DataFrame, sizes: dict[int, int]) -> DataFrame:
-    """Add the segment with the ``nearest`` mean; a dealer's own, unless another is really nearer."""
+    """Add the segment with the ``nearest`` mean; a dealer's own, unless one is really nearer."""
     segment, share = F.col("segment"), F.col("share")
     mean = {number: F.col(f"mean_{number}") for number in sizes}
-    shares = (sum_or_zero(F.when(segment == number, share)) / size for number, size in sizes.items())
+    shares = (
+        sum_or_zero(F.when(segment == number, share)) / size for number, size in sizes.items()
+    )
     means = materialize(
         profiles.join(dealers, "dealer_id")
         .groupBy("category")
@@ -78,7 +86,9 @@ def _with_nearest(dealers: DataFrame, profiles: DataFrame, sizes: dict[int, int]
     products = (
         lookup(profiles, means, "category")
         .groupBy("dealer_id")
-        .agg(*(F.sum(F.floor(share * one / _STEP)).alias(f"product_{n}") for n, one in mean.items()))
+        .agg(
+            *(F.sum(F.floor(share * one / _STEP)).alias(f"product_{n}") for n, one in mean.items())
+        )
     )
     nearest = F.array_min(F.array(*map(option, sizes, lengths))).segment
     return dealers.join(products, "dealer_id").select(*dealers.columns, nearest.alias("nearest"))

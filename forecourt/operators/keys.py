@@ -24,7 +24,9 @@ def greatest_key(key: str, *tables: DataFrame) -> int:
     return max(found or 0, 0)
 
 
-def greatest_keys(dimensions: Mapping[Dimension, DataFrame], facts: DataFrame) -> dict[Dimension, int]:
+def greatest_keys(
+    dimensions: Mapping[Dimension, DataFrame], facts: DataFrame
+) -> dict[Dimension, int]:
     """For each dimension the greatest key that a member or a fact has, but at least 0.
 
     The facts are scanned once for all dimensions, and only for keys beyond those of the members, so

@@ -32,8 +32,8 @@ def merge_rows(
     repeats included. Null keys match nothing unless ``null_safe`` is set.
 
     Both sides are shuffled together once and compared through totals per key, so repeated keys
-    never multiply as they would in a join. Rows that cannot match are spread over all tasks, so null
-    keys are never hot. ``hot`` is explained at ``with_group_totals``.
+    never multiply as they would in a join. Rows that cannot match are spread over all tasks, so
+    null keys are never hot. ``hot`` is explained at ``with_group_totals``.
     """
     values = [name for name in stored.columns if name not in on]
     is_stored = F.col("is_stored")

@@ -91,12 +91,14 @@ def folders_above(table: Table, watermark: str | None) -> list[str]:
     def is_earlier(month: str | None) -> bool:
         return month not in (None, OTHER_PERIOD) and f"DT{month.replace('-', '')}31" <= watermark
 
-    later = [path for path in table.version().paths if not (watermark and is_earlier(period_of(path)))]
+    later = [
+        path for path in table.version().paths if not (watermark and is_earlier(period_of(path)))
+    ]
     return table.folders_holding(lambda sales: sales.where(is_above(watermark)), later)
 
 
 def replace_dates(table: Table, dates: DataFrame, rows: DataFrame, operation: str) -> None:
-    """Replace the table's rows of some dates by ``rows``, rewriting only the folders that hold them.
+    """Replace the table's rows of some dates by ``rows``, rewriting only their folders.
 
     If there are no dates, nothing is published.
     """

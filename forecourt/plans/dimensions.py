@@ -34,8 +34,8 @@ def load_dimension(
 
     An initial load refuses to touch an existing table, because facts depend on its keys. Pass the
     ``fact`` table so that a new member never inherits the facts of a dangling key. ``one_per_id``
-    is explained at ``merge_members``. Returns the number ``above`` which all new keys lie, which may
-    be passed instead of ``fact`` if ``greatest_keys`` has found it already.
+    is explained at ``merge_members``. Returns the number ``above`` which all new keys lie, which
+    may be passed instead of ``fact`` if ``greatest_keys`` has found it already.
     """
     exists = table.exists()
     if exists and not incremental:

@@ -103,14 +103,16 @@ def run_load_from_files(warehouse: Warehouse, lines: DataFrame) -> None:
     run_load(warehouse, FrameSource(source.read()))
 
 
-def run_slice_load(warehouse: Warehouse, source: SaleSource, wide_and_history: bool = False) -> None:
+def run_slice_load(
+    warehouse: Warehouse, source: SaleSource, wide_and_history: bool = False
+) -> None:
     """A load whose cost follows the new slice instead of all history.
 
     Each table records which version of the watermark it has caught up with, and takes only the
     bronze rows above that. Each new id gets one member and each sale one fact. No sale is shuffled
-    for a merge, and the old folders of silver and the facts stay in place. Repairs of older rows are
-    not picked up; that is what ``restate`` is for. With ``wide_and_history`` the slice also goes into
-    the wide table and the name histories of branches and dealers.
+    for a merge, and the old folders of silver and the facts stay in place. Repairs of older rows
+    are not picked up; that is what ``restate`` is for. With ``wide_and_history`` the slice also
+    goes into the wide table and the name histories of branches and dealers.
 
     The first such load of an existing star takes all of bronze. It keeps every key, replaces the
     facts of bronze's dates, and moves the facts without a date to ``undated_facts``.
@@ -133,7 +135,9 @@ def run_slice_load(warehouse: Warehouse, source: SaleSource, wide_and_history: b
             job(sales_since(table.last_step(SLICE_JOB)), table.at_step(SLICE_JOB, reached))
 
     def merge_members(d: Dimension, sales: DataFrame, table: Table) -> None:
-        load_dimension(to_silver(sales), d, table, incremental=True, one_per_id=True, above=above[d])
+        load_dimension(
+            to_silver(sales), d, table, incremental=True, one_per_id=True, above=above[d]
+        )
 
     catch_up(warehouse.silver, refresh_silver)
     tables = warehouse.dimensions

@@ -29,7 +29,8 @@ def restate(warehouse: Warehouse, source: SaleSource) -> None:
 
     Each layer is compared with the one before it by a checksum per date, and only the months in
     which they differ are rewritten. The job therefore needs no record of its progress: after a stop
-    it finds what is left to do, and a second run changes nothing. Stored keys and the watermark stay.
+    it finds what is left to do, and a second run changes nothing. Stored keys and the watermark
+    stay.
     """
     resync(source, warehouse.bronze, warehouse.watermark)
     watermark, bronze = read_watermark(warehouse.watermark), warehouse.bronze.read()
@@ -54,7 +55,7 @@ def restate(warehouse: Warehouse, source: SaleSource) -> None:
 def _correct_members(
     silver: DataFrame, watermark: str | None, dimension: Dimension, table: Table, above: int
 ) -> None:
-    """Add a row for each unknown id up to the watermark, and give all ids their latest attribute."""
+    """Add a row for each unknown id up to the watermark, and give ids their latest attribute."""
     stored = table.read()
     restated = silver.where(is_up_to(watermark) & F.isnotnull(dimension.id))
     offered = first_dimension(restated, dimension, above, one_per_id=True)

@@ -68,7 +68,7 @@ def silver_slice_refresh(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def monthly_sales_refresh(spark: SparkSession, folder: str) -> DataFrame:
-    """Totals per month and category, updated from only the months of silver that a slice changed."""
+    """Totals per month and category, updated from only the months that a slice changed."""
     data = Dataset(spark, folder)
     warehouse = data.sandbox()
     silver, summary = warehouse.silver, warehouse.monthly_sales

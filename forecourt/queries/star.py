@@ -16,8 +16,9 @@ from forecourt.warehouse import Warehouse
 def catalog_setup(spark: SparkSession, folder: str, root: str | None = None) -> DataFrame:
     """Publish the stored star in the namespace ``gold`` and describe each column as found there.
 
-    The tables are written below ``root``, by default a fixed place in the scratch folder. Unlike the
-    other queries, this one uses the plain namespaces, and refuses names that are someone else's.
+    The tables are written below ``root``, by default a fixed place in the scratch folder. Unlike
+    the other queries, this one uses the plain namespaces, and refuses names that are someone
+    else's.
     """
     warehouse = Warehouse(spark, root or f"{shared_folder(spark)}/forecourt/warehouse")
     publish_star(Dataset(spark, folder).star(), warehouse)

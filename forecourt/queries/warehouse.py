@@ -155,7 +155,7 @@ def warehouse_adopt_catalog(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def warehouse_restatement(spark: SparkSession, folder: str) -> DataFrame:
-    """Facts, revenue and units per four ids, before and after restating all dates already loaded."""
+    """Facts, revenue and units per four ids, before and after restating the loaded dates."""
     data = Dataset(spark, folder)
     warehouse = data.sandbox(*_STORED_STATE)
     run_stage(warehouse, "silver")
@@ -165,7 +165,9 @@ def warehouse_restatement(spark: SparkSession, folder: str) -> DataFrame:
         facts = star.facts_by(ID_COLUMNS, keep_unlabelled=True).withColumn("facts", F.lit(1))
         return facts.toDF(*ID_COLUMNS, f"revenue_{moment}", f"units_{moment}", f"facts_{moment}")
 
-    totals = [f"{one}_{moment}" for one in ("facts", "revenue", "units") for moment in ("before", "after")]
+    totals = [
+        f"{one}_{moment}" for one in ("facts", "revenue", "units") for moment in ("before", "after")
+    ]
     return (
         union_all([figures(data.star(), "before"), figures(warehouse.read_star(), "after")])
         .groupBy(*ID_COLUMNS)

@@ -11,7 +11,7 @@ from forecourt.schemas import FIGURES
 
 
 def branch_cohorts(star: Star) -> DataFrame:
-    """For the branches that first sold in one quarter, how many sold in each later one, and how much.
+    """Of the branches that first sold in one quarter, how many sold how much in each later one.
 
     Facts are summed first, so one window holds a branch's quarters and the other a cohort's.
     """

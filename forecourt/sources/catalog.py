@@ -56,8 +56,8 @@ class Name:
 
     def own_entry(self) -> Entry | None:
         """The entry, if there is one. Raises an error if the name is someone else's."""
-        entry = self.adoptable_entry()
-        if entry and not entry.owner and not entry.location.startswith(escape_glob(self._owner) + "/"):
+        entry, home = self.adoptable_entry(), f"{escape_glob(self._owner)}/"
+        if entry and not entry.owner and not entry.location.startswith(home):
             raise NameTakenError(f"another program made {self._name}; adopt it, or use a prefix")
         return entry
 

@@ -2,8 +2,8 @@
 
 Spark cannot overwrite a folder while reading it, and a failed overwrite loses the old rows. So each
 write goes to a new folder under ``data/``, and a small numbered record under ``_versions/`` then
-names the folders that make up the table. Until that record exists, readers see the previous version.
-Written files are never changed or removed, which keeps every version readable.
+names the folders that make up the table. Until that record exists, readers see the previous
+version. Written files are never changed or removed, which keeps every version readable.
 
 A table expects one writer at a time. A write that another one overtakes fails and changes nothing.
 """
@@ -80,7 +80,9 @@ class Table:
                 return chain.from_iterable(map(unread_in, self._files.children(folder)))
             return [] if folder in read else [folder]
 
-        return [path for write in self._files.children(f"{self.path}/data") for path in unread_in(write)]
+        return [
+            path for write in self._files.children(f"{self.path}/data") for path in unread_in(write)
+        ]
 
     # Reading
 

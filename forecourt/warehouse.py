@@ -20,9 +20,9 @@ from forecourt.sources.tables import Table
 class Warehouse:
     """All tables under one ``root`` folder, by layer. A table comes into being when first written.
 
-    Silver and gold tables are also known to Spark's catalog, as in ``gold.fact_sales``. A ``prefix``
-    for the namespaces lets several warehouses share one catalog, and ``gold`` names that namespace
-    outright.
+    Silver and gold tables are also known to Spark's catalog, as in ``gold.fact_sales``. A
+    ``prefix`` for the namespaces lets several warehouses share one catalog, and ``gold`` names that
+    namespace outright.
     """
 
     def __init__(self, spark: SparkSession, root: str, prefix: str = "", gold: str | None = None):
@@ -48,7 +48,9 @@ class Warehouse:
     ) -> Table:
         """A table that SQL users find by name. Opening it brings a lost entry back."""
         self.create_namespaces()
-        path, full_name = f"{self.root}/{layer}/{folder or name}", f"{self.namespaces[layer]}.{name}"
+        path, full_name = (
+            f"{self.root}/{layer}/{folder or name}", f"{self.namespaces[layer]}.{name}"
+        )
         table = Table(self.spark, path, schema, full_name)
         table.register()
         return table

@@ -131,7 +131,9 @@ def test_monthly_totals_follow_slices_compactions_and_restores(spark, warehouse)
     assert refreshed() == unaffected | {("2024-03", "Van", 1, 100, 1)}
 
 
-def test_monthly_totals_read_only_the_changed_months_of_current_silver(spark, warehouse, monkeypatch):
+def test_monthly_totals_read_only_the_changed_months_of_current_silver(
+    spark, warehouse, monkeypatch
+):
     silver, summary = warehouse.silver, warehouse.monthly_sales
     build_silver(sales(spark, sale(), sale(date_id=MARCH)), silver)
     refresh_monthly_sales(silver, summary)

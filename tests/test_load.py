@@ -92,9 +92,12 @@ def test_a_slice_load_of_a_stored_star_gives_one_fact_per_sale_and_no_dangling_k
 
     star, sold = warehouse.read_star(), warehouse.bronze.read()
     facts = star.facts_by(ID_COLUMNS, keep_unlabelled=True)
-    assert bag(facts.join(sold, "date_id", "semi"), *facts.columns) == bag(sold, *ID_COLUMNS, *FIGURES)
+    assert bag(facts.join(sold, "date_id", "semi"), *facts.columns) == bag(
+        sold, *ID_COLUMNS, *FIGURES
+    )
     assert facts.where("date_id IS NULL").isEmpty()
-    assert warehouse.undated_facts.read().count() == data.star().wide().where("date_id IS NULL").count()
+    undated = data.star().wide().where("date_id IS NULL")
+    assert warehouse.undated_facts.read().count() == undated.count()
     for dimension, before in data.dimensions().items():
         added = star.dimensions[dimension].join(before, dimension.key, "anti")
         assert added.join(data.read(FACT), dimension.key).isEmpty()
@@ -103,7 +106,9 @@ def test_a_slice_load_of_a_stored_star_gives_one_fact_per_sale_and_no_dangling_k
 def test_a_slice_reaches_the_wide_table_and_the_history_once(spark, warehouse):
     other_month = sale(date_id="DT20231201", dealer_id="D9")
     for rows in (EARLIER, LATER, LATER):
-        run_slice_load(warehouse, FrameSource(sales(spark, other_month, *rows)), wide_and_history=True)
+        run_slice_load(
+            warehouse, FrameSource(sales(spark, other_month, *rows)), wide_and_history=True
+        )
     wide, history = warehouse.wide, warehouse.history(DEALER)
     assert bag(wide.read_by_name()) == bag(warehouse.read_star().wide())
     assert bag(history.read().where("dealer_id = 'D1'"), "dealer_name", "valid_to") == {
@@ -126,7 +131,9 @@ def test_a_restatement_rewrites_only_its_month_and_survives_a_stop(spark, wareho
 
     facts = warehouse.read_star().facts_by(ID_COLUMNS, keep_unlabelled=True)
     assert bag(facts) == bag(corrected, *ID_COLUMNS, *FIGURES)
-    changed = {stage for stage, table in stage_tables(warehouse).items() if len(table.history()) > 1}
+    changed = {
+        stage for stage, table in stage_tables(warehouse).items() if len(table.history()) > 1
+    }
     assert changed == {"bronze", "silver", "dim_branch", "fact_sales"}
     for table in (warehouse.bronze, warehouse.silver, warehouse.fact):
         before, after = (set(version.paths) for version in table.history())
@@ -136,7 +143,9 @@ def test_a_restatement_rewrites_only_its_month_and_survives_a_stop(spark, wareho
 def test_another_programs_star_is_continued_with_its_keys_and_names(spark, warehouse, tmp_path):
     theirs = f"{warehouse.prefix}theirs"
     spark.sql(f"CREATE DATABASE {theirs}")
-    branches = spark.createDataFrame([(77, "B1", "Old")], BRANCH.schema).withColumnsRenamed(HEADER_NAMES)
+    branches = (
+        spark.createDataFrame([(77, "B1", "Old")], BRANCH.schema).withColumnsRenamed(HEADER_NAMES)
+    )
     branches.write.saveAsTable(f"{theirs}.dim_branch", path=str(tmp_path / "their branches"))
 
     ours = Warehouse(spark, warehouse.root, warehouse.prefix, gold=theirs)

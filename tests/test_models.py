@@ -46,7 +46,7 @@ def in_month(month: int, **changes) -> dict:
 
 
 def price_errors(spark, past: list[dict], new: list[dict]) -> list[float]:
-    """The median errors on sales of one model: of the prediction, and of the model's median price."""
+    """The median errors on sales of one model: of the prediction, and of its median price."""
     found = fit_prices(sales(spark, *past)).predict(sales(spark, *new)).toPandas()
     guesses = (found.predicted_revenue, np.median([row["revenue"] for row in past]))
     return [(guess / found.revenue - 1).abs().median() for guess in guesses]
@@ -222,9 +222,15 @@ def test_segments_are_settled_and_no_worse_than_grouping_by_leading_category(spa
 
 def test_segments_are_never_returned_unsettled(spark):
     shares = np.arange(1, 40) ** 2 // 2
-    sold = [(f"D{n:02}", model, units) for n, s in enumerate(shares) for model, units in (("A", s), ("B", 1000 - s))]
+    sold = [
+        (f"D{n:02}", model, units)
+        for n, s in enumerate(shares)
+        for model, units in (("A", s), ("B", 1000 - s))
+    ]
     rows = sales(spark, *(sale(dealer_id=d, model_id=m, units_sold=u) for d, m, u in sold))
-    segments = np.array([row.segment for row in sorted(segment_dealers(rows, 2, tolerance=0).collect())])
+    segments = np.array(
+        [row.segment for row in sorted(segment_dealers(rows, 2, tolerance=0).collect())]
+    )
     means = [shares[segments == number].mean() for number in range(2)]
     assert abs(shares[:, None] - means).argmin(axis=1).tolist() == segments.tolist()
     assert (segments == segments[-1]).sum() > (shares >= 500).sum()

@@ -72,19 +72,30 @@ def test_top_models_break_ties_by_code_point_and_share_the_whole_revenue(ask):
 def test_tied_dealers_share_a_rank_and_returns_hold_no_market(ask):
     sold = [("A", 3), ("A", 1), ("B", 4), ("C", 2), ("C", -2), ("D", 0), (None, 9)]
     assert ask("category_market_share", **star("dealer_id units_sold", *sold)) == Counter(
-        [(2024, "Van", "A", 4, 0.4, 1), (2024, "Van", "B", 4, 0.4, 1), (2024, "Van", "C", 2, 0.2, 3)]
+        [
+            (2024, "Van", "A", 4, 0.4, 1),
+            (2024, "Van", "B", 4, 0.4, 1),
+            (2024, "Van", "C", 2, 0.2, 3),
+        ]
     )
 
 
 def test_a_class_ends_exactly_at_80_and_95_percent(ask):
     sold = [("b", 40), ("a", 50), ("a", -10), ("c", 15), ("d", 5), ("e", 0), ("f", -9), (None, 70)]
     assert ask("branch_revenue_pareto", **star("branch_id revenue", *sold)) == Counter(
-        [("a", 40, 1, 0.4, "A"), ("b", 40, 2, 0.8, "A"), ("c", 15, 3, 0.95, "B"), ("d", 5, 4, 1, "C")]
+        [
+            ("a", 40, 1, 0.4, "A"),
+            ("b", 40, 2, 0.8, "A"),
+            ("c", 15, 3, 0.95, "B"),
+            ("d", 5, 4, 1, "C"),
+        ]
     )
 
 
 def test_the_bridge_splits_a_change_and_does_not_span_a_missing_year(ask):
-    sold = [("V-1", "DT20200101", 20, 2), ("V-1", "DT20210101", 60, 5), ("V-1", "DT20210102", -9, 1)]
+    sold = [
+        ("V-1", "DT20200101", 20, 2), ("V-1", "DT20210101", 60, 5), ("V-1", "DT20210102", -9, 1)
+    ]
     sold += [("V-2", "DT20200101", 7, 1), ("V-3", "DT20210101", 3, 1), ("V-1", "DT20230101", 9, 1)]
     found = ask("price_volume_bridge", **star("model_id date_id revenue units_sold", *sold))
     assert found == {("V", 2021, 36, 10, 30, 3, 7): 1}
@@ -148,7 +159,9 @@ def test_missed_rows_are_counted_by_copy_and_explained(ask):
         "missing_copies",
         "cause",
         car_sales_source=rows(columns, *source, ("DT0", "B1", None), ("DT3", "B1", 1)),
-        car_sales_bronze=rows(columns, ("DT1", None, 1), ("DT2", "B1", 1), *[("DT0", "B1", None)] * 2),
+        car_sales_bronze=rows(
+            columns, ("DT1", None, 1), ("DT2", "B1", 1), *[("DT0", "B1", None)] * 2
+        ),
         load_watermark=[("DT2",)],
     )
     assert found == Counter(
@@ -162,8 +175,12 @@ def test_missed_rows_are_counted_by_copy_and_explained(ask):
 
 
 def test_a_slice_is_compared_with_all_earlier_ones(ask):
-    slices = {MONDAY: ["DT1", "DT1", "DT5"], TUESDAY: ["DT1", "DT1", "DT2"], WEDNESDAY: ["DT5", "DT6"]}
-    bronze = [sale(loaded_at=at, date_id=d, revenue=None) for at, ids in slices.items() for d in ids]
+    slices = {
+        MONDAY: ["DT1", "DT1", "DT5"], TUESDAY: ["DT1", "DT1", "DT2"], WEDNESDAY: ["DT5", "DT6"]
+    }
+    bronze = [
+        sale(loaded_at=at, date_id=d, revenue=None) for at, ids in slices.items() for d in ids
+    ]
     assert ask("bronze_slice_audit", car_sales_bronze=bronze, load_watermark=[("DT5",)]) == Counter(
         [
             (MONDAY, 3, "DT1", "DT5", 0, False, False),
@@ -198,11 +215,17 @@ def test_only_complete_rows_with_a_valid_id_can_mismatch(ask):
 
 
 def test_a_member_has_changed_if_any_of_its_rows_is_outdated(ask):
-    sold = [("same", None, "DT2"), ("same", "Old", "DT1"), ("twice", "B", "DT1"), ("twice", "A", "DT1")]
+    sold = [
+        ("same", None, "DT2"), ("same", "Old", "DT1"), ("twice", "B", "DT1"), ("twice", "A", "DT1")
+    ]
     found = ask(
         "dimension_change_preview",
-        car_sales_bronze=rows("dealer_id dealer_name date_id", *sold, ("new", "N", "DT1"), (None, "", "DT1")),
-        stored_dim_dealer=[(1, "same", None), (3, "twice", "A"), (2, "twice", "B"), (4, "gone", "G")],
+        car_sales_bronze=rows(
+            "dealer_id dealer_name date_id", *sold, ("new", "N", "DT1"), (None, "", "DT1")
+        ),
+        stored_dim_dealer=[
+            (1, "same", None), (3, "twice", "A"), (2, "twice", "B"), (4, "gone", "G")
+        ],
         stored_dim_date=[(5, "DT1")],
     )
     assert found == Counter(
@@ -238,7 +261,9 @@ def test_a_merge_conflict_needs_several_candidates_and_a_stored_fact(ask):
     found = ask(
         "fact_merge_conflicts",
         car_sales_bronze=rows("branch_id revenue", *sold, *unmatched),
-        stored_dim_branch=[(n, b, "") for n, b in enumerate(["copies", "rivals", "single", "unstored"])],
+        stored_dim_branch=[
+            (n, b, "") for n, b in enumerate(["copies", "rivals", "single", "unstored"])
+        ],
         stored_dim_dealer=[(7, "D1", "")],
         stored_dim_date=[(8, "DT20240101")],
         stored_dim_model=[(9, "Van-1", "")],
