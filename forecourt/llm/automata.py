@@ -1,9 +1,9 @@
 """Probabilistic automata inferred from example strings, by merging the states of their prefix tree.
 
 This follows ALERGIA (Carrasco and Oncina, "Learning Stochastic Regular Grammars by Means of a State
-Merging Method", 1994). Random strings would leave a tree over characters with one example per state,
-so transitions follow classes (digit, lower case, upper case, or one other byte), while each state
-counts the exact bytes that leave it. That way both fixed prefixes and alphabets are learned.
+Merging Method", 1994). Random strings would leave a tree over characters with one example per
+state, so transitions follow classes (digit, lower case, upper case, or one other byte), while each
+state counts the exact bytes that leave it. That way both fixed prefixes and alphabets are learned.
 """
 
 from __future__ import annotations
@@ -64,7 +64,7 @@ class Automaton:
                 following[number, _CLASS == symbol] = numbers[target]
         counts = np.array([*(state.counts for state in states), np.zeros(END + 1)])
         overall = _shares(counts.sum(axis=0) + 1 / END)
-        # The more kinds of symbol have left a state, the likelier is one that has not (Witten-Bell).
+        # The more kinds of symbol have left a state, the likelier is a new one (Witten-Bell).
         novelty = np.maximum((counts > 0).sum(axis=1, keepdims=True), 1)
         return cls(following, -np.log2(_shares(counts + novelty * overall)))
 
@@ -115,7 +115,8 @@ def _compatible(settled: _State, subtree: _State) -> bool:
         if bound >= 1:
             continue
         difference = _shares(one.counts) - _shares(other.counts)
-        if max(abs(difference).max(), abs(np.add.reduceat(difference, _CLASS_STARTS)).max()) > bound:
+        by_class = np.add.reduceat(difference, _CLASS_STARTS)
+        if max(abs(difference).max(), abs(by_class).max()) > bound:
             return False
         shared = one.following.keys() & other.following.keys()
         pending += [(one.following[symbol], other.following[symbol]) for symbol in shared]

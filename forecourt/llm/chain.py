@@ -1,8 +1,8 @@
 """The forward-backward algorithm of a linear-chain model, for chains of millions of steps.
 
 A step-by-step loop would be far too slow in Python. The chain is folded into about as many lanes as
-each has steps, and all lanes advance together. A first sweep finds how each lane carries every state
-across itself, which gives the exact state at the start of each lane for a second sweep.
+each has steps, and all lanes advance together. A first sweep finds how each lane carries every
+state across itself, which gives the exact state at the start of each lane for a second sweep.
 """
 
 from __future__ import annotations
@@ -15,7 +15,7 @@ import numpy as np
 
 @dataclass(frozen=True)
 class Chain:
-    """Non-negative potentials, and what all earlier and all later steps say of each step's state."""
+    """Non-negative potentials, and what earlier and later steps say of each step's state."""
 
     emissions: np.ndarray
     transitions: np.ndarray
@@ -50,7 +50,8 @@ def _messages(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
 
     across = np.repeat(np.eye(n_states)[:, :, None], n_lanes, axis=2)
     for step in steps:
-        across = (transitions.T @ (across * step[:, None]).reshape(n_states, -1)).reshape(across.shape)
+        emitted = (across * step[:, None]).reshape(n_states, -1)
+        across = (transitions.T @ emitted).reshape(across.shape)
         across /= across.sum(axis=(0, 1))
 
     state = np.ones((n_states, n_lanes))

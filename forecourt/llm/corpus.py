@@ -36,7 +36,8 @@ def document_id() -> Column:
 def identity() -> list[Column]:
     """Two numbers, never null, that tell documents apart and put them in order.
 
-    Null ids come last, and texts that share an id follow their hash. Repeated rows are one document.
+    Null ids come last, and texts that share an id follow their hash. Repeated rows are one
+    document.
     """
     return [
         F.coalesce(document_id(), F.lit(_LAST_ID)).alias("id_order"),

@@ -2,9 +2,10 @@
 
 An item with a budget of k edits is split into k + 1 pieces, so any occurrence holds one piece
 unchanged. An Aho-Corasick automaton finds all exact hits of all pieces, and bit-parallel edit
-distance verifies them in two steps. By the same pigeonhole argument, some group of g adjacent pieces
-occurs with fewer than g edits, so each hit is first held against its group, which fits one machine
-word. The few that pass are held against the whole item. No occurrence within the budget is missed.
+distance verifies them in two steps. By the same pigeonhole argument, some group of g adjacent
+pieces occurs with fewer than g edits, so each hit is first held against its group, which fits one
+machine word. The few that pass are held against the whole item. No occurrence within the budget is
+missed.
 
 Documents are never shuffled. The items are broadcast in blocks of bounded size, one per pass.
 """
@@ -39,15 +40,17 @@ _MATCHES = "array<struct<item_id: long, distance: long>>"
 
 
 def find_contamination(docs: DataFrame, benchmark: DataFrame, **options: float) -> DataFrame:
-    """Each row's ``doc_id``, and its ``matches``: the ``item_id`` and least ``distance`` of each item.
+    """Each row's ``doc_id`` and ``matches``: the ``item_id`` and least ``distance`` of each.
 
-    ``benchmark`` has the columns ``item_id`` and ``text``. Texts compare as ``normalize`` leaves them.
-    The options are ``error_rate``, the edits allowed per character of an item (0.1); ``min_length``,
-    below which an item would occur by chance and is not sought (20); and ``block_length``, the
-    characters of items that one pass may broadcast (a million, or a single item).
+    ``benchmark`` has the columns ``item_id`` and ``text``. Texts compare as ``normalize`` leaves
+    them. The options are ``error_rate``, the edits allowed per character of an item (0.1);
+    ``min_length``, below which an item would occur by chance and is not sought (20); and
+    ``block_length``, the characters of items that one pass may broadcast (a million, or a single
+    item).
 
-    Null and empty texts match nothing, and null and empty items are not sought. Repeated items count
-    once; repeated documents each get their row. Null ids are carried along. Other columns are ignored.
+    Null and empty texts match nothing, and null and empty items are not sought. Repeated items
+    count once; repeated documents each get their row. Null ids are carried along. Other columns are
+    ignored.
     """
     matched = _with_matches(docs, F.struct(document_id()), benchmark, **options)
     return matched.select("row.doc_id", F.array_sort(F.array_distinct("matches")).alias("matches"))
@@ -85,12 +88,16 @@ class ItemMatcher:
             for first, end in zip(firsts, firsts[1:]):
                 for piece in range(first, end):
                     uses[item[cuts[piece] : cuts[piece + 1]]] += len(groups), cuts[piece + 1] - 1
-                groups.append((number, cuts[first], min(cuts[end] - cuts[first], 64), end - first - 1))
+                groups.append(
+                    (number, cuts[first], min(cuts[end] - cuts[first], 64), end - first - 1)
+                )
 
         self._groups = np.array(groups, np.int64)
         self._masks = np.zeros((len(groups), SYMBOLS), np.uint64)
         for masks, (number, start, length, _) in zip(self._masks, groups, strict=True):
-            found = match_masks(ord(char) % SYMBOLS for char in items[number][start : start + length])
+            found = match_masks(
+                ord(char) % SYMBOLS for char in items[number][start : start + length]
+            )
             masks[list(found)] = np.array(list(found.values()), np.uint64)
         self._uses = np.fromiter(chain.from_iterable(uses.values()), np.int64).reshape(-1, 2)
         self._n_uses = np.array([len(pairs) // 2 for pairs in uses.values()], np.int64)
@@ -109,10 +116,14 @@ class ItemMatcher:
             if known and (distance := least_distance(self._items[item], text[start:end])) < known:
                 least[doc, item] = distance
         found = np.array([(*pair, least[pair]) for pair in sorted(least)], np.int64).reshape(-1, 3)
-        entries = arrays.struct_column(item_id=self._item_ids.take(found[:, 1]), distance=found[:, 2])
+        entries = arrays.struct_column(
+            item_id=self._item_ids.take(found[:, 1]), distance=found[:, 2]
+        )
         return arrays.list_column(found[:, 0], len(texts), entries)
 
-    def _candidates(self, text: str, points: np.ndarray, offsets: np.ndarray) -> Iterator[list[int]]:
+    def _candidates(
+        self, text: str, points: np.ndarray, offsets: np.ndarray
+    ) -> Iterator[list[int]]:
         """The document, item, start and end of each stretch in which an item may occur."""
         symbols = (points % SYMBOLS).astype(np.uint8)
         for place, group, item_start in self._hits(text):
@@ -200,5 +211,7 @@ def _merge_overlaps(stretches: list[list[int]]) -> list[list[int]]:
 @cache
 def _folded_code_points() -> np.ndarray:
     characters = map(chr, range(sys.maxunicode + 1))
-    folded = (char.lower()[0] if unicodedata.category(char)[0] in "LMN" else " " for char in characters)
+    folded = (
+        char.lower()[0] if unicodedata.category(char)[0] in "LMN" else " " for char in characters
+    )
     return arrays.code_points("".join(folded))

@@ -1,10 +1,10 @@
 """Finding large inner products while reading as few dimensions as possible.
 
-After a random rotation, the squared distance between two directions over their first dimensions is a
-fair sample of the whole. Dimensions are therefore read a block at a time, and a candidate is given up
-as soon as a hypothesis test says that it cannot beat a query's current last neighbour. See Gao and
-Long, "High-Dimensional Approximate Nearest Neighbor Search: with Reliable and Efficient Distance
-Comparison Operations" (2023).
+After a random rotation, the squared distance between two directions over their first dimensions is
+a fair sample of the whole. Dimensions are therefore read a block at a time, and a candidate is
+given up as soon as a hypothesis test says that it cannot beat a query's current last neighbour. See
+Gao and Long, "High-Dimensional Approximate Nearest Neighbor Search: with Reliable and Efficient
+Distance Comparison Operations" (2023).
 """
 
 from __future__ import annotations
@@ -17,6 +17,7 @@ import pyarrow as pa
 from forecourt.llm import arrays
 
 TILE = 256
+PRODUCTS_AT_ONCE = 2**18
 # Covers the rounding of single-precision distances, so that ties are settled by exact scores.
 TOLERANCE = 1e-5
 
@@ -57,7 +58,9 @@ class Nearest:
     def table(self, query_ids: np.ndarray) -> pa.Table:
         found = self.scores > -np.inf
         query_id = np.repeat(query_ids, found.sum(axis=1))
-        return pa.table({"query_id": query_id, "vec_id": self.ids[found], "score": self.scores[found]})
+        return pa.table(
+            {"query_id": query_id, "vec_id": self.ids[found], "score": self.scores[found]}
+        )
 
 
 @dataclass(frozen=True)
@@ -72,7 +75,7 @@ class Vectors:
 
 @dataclass(frozen=True)
 class DimensionScan:
-    """A rotation, the end of each block, and how large a share of a distance it can plausibly hold."""
+    """A rotation, the blocks' ends, and the largest plausible share of a distance up to each."""
 
     rotation: np.ndarray
     ends: np.ndarray
@@ -100,9 +103,13 @@ class DimensionScan:
         """Offer the ``rows`` of one list to the queries that are ``asking`` for it."""
         for some_rows in np.split(rows, np.arange(TILE, len(rows), TILE)):
             for some in np.split(asking, np.arange(TILE, len(asking), TILE)):
-                query, row = self._survivors(queries, some, listed, some_rows, best.scores[some, -1])
-                parts = np.array_split(np.arange(len(row)), len(row) * len(self.rotation) // 2**18 + 1)
-                scores = [(queries.matrix[query[at]] * listed.matrix[row[at]]).sum(axis=1) for at in parts]
+                bar = best.scores[some, -1]
+                query, row = self._survivors(queries, some, listed, some_rows, bar)
+                n_parts = len(row) * len(self.rotation) // PRODUCTS_AT_ONCE + 1
+                scores = [
+                    (queries.matrix[ours] * listed.matrix[theirs]).sum(axis=1)
+                    for ours, theirs in np.array_split(np.stack([query, row]), n_parts, axis=1)
+                ]
                 best.offer(query, listed.ids[row], np.concatenate(scores))
 
     def _survivors(

@@ -1,8 +1,8 @@
 """The least edit distance between a pattern and any part of a text, a column at a time.
 
 See Myers, "A Fast Bit-Vector Algorithm for Approximate String Matching Based on Dynamic
-Programming" (1999). Bit ``i`` of ``rises`` or ``falls`` tells how the current column of the distance
-table changes from row ``i`` to the next.
+Programming" (1999). Bit ``i`` of ``rises`` or ``falls`` tells how the current column of the
+distance table changes from row ``i`` to the next.
 """
 
 from __future__ import annotations

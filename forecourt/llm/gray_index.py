@@ -47,7 +47,9 @@ class GrayIndex:
         while pending:
             level, one, other = pending.pop()
             mask, pattern = self._levels[level]
-            differences = np.bitwise_count((pattern[one] ^ pattern[other]) & mask[one] & mask[other])
+            differences = np.bitwise_count(
+                (pattern[one] ^ pattern[other]) & mask[one] & mask[other]
+            )
             close = np.flatnonzero(differences <= max_distance)
             for first in range(0, len(close), PAIRS_AT_ONCE):
                 part = close[first : first + PAIRS_AT_ONCE]

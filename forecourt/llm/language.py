@@ -32,7 +32,9 @@ LEARNING_RATE = 0.3
 # No word alone may rule a language out, nor make a product of potentials underflow.
 MAX_LOG_ODDS = 30.0
 
-_RESULT = "lang string, score double, spans array<struct<lang: string, first_word: long, n_words: long>>"
+_RESULT = (
+    "lang string, score double, spans array<struct<lang: string, first_word: long, n_words: long>>"
+)
 
 
 @dataclass(frozen=True)
@@ -62,7 +64,7 @@ class _Features:
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """The weights have a column per language; the last state of ``transitions`` is between texts."""
+    """Weights with a column per language. The last state of ``transitions`` is between texts."""
 
     languages: list[str]
     lexicons: list[np.ndarray]
@@ -128,7 +130,9 @@ class LanguageModel:
     def _chain(self, features: _Features, text: np.ndarray) -> tuple[Chain, np.ndarray]:
         """The chain of all words, given each one's text, and the steps on which they stand."""
         words = features.words
-        ngrams = words.sum_by_word(sum(self.ngram_weights.take(rows, 0) for rows in features.ngrams))
+        ngrams = words.sum_by_word(
+            sum(self.ngram_weights.take(rows, 0) for rows in features.ngrams)
+        )
         scores = (
             ngrams * features.ngram_scale
             + sum(self.affix_weights.take(rows, 0) for rows in features.affixes)
@@ -166,8 +170,8 @@ def train_language_model(
 ) -> LanguageModel:
     """Learn from ``text`` and ``lang``, leaving out rows without a label or a letter.
 
-    The sample is bounded: at most ``passages_per_language`` distinct passages of each language, each
-    ``passage_length`` characters from a place in its document that the text's hash picks.
+    The sample is bounded: at most ``passages_per_language`` distinct passages of each language,
+    each ``passage_length`` characters from a place in its document that the text's hash picks.
     """
     text = whole_text()
     start = F.pmod(F.hash(text), F.greatest(F.length(text) - passage_length + 1, F.lit(1))) + 1
@@ -191,7 +195,10 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
 
 
 def keep_languages(
-    docs: DataFrame, model: LanguageModel, languages: list[str] | None = None, min_score: float = 0.5
+    docs: DataFrame,
+    model: LanguageModel,
+    languages: list[str] | None = None,
+    min_score: float = 0.5,
 ) -> DataFrame:
     """The rows whose main language, any learned one by default, reaches ``min_score``."""
     wanted = model.languages if languages is None else languages
@@ -211,7 +218,7 @@ def _words(texts: pa.Array) -> Words:
 
 
 def _lexicon(texts: pa.Array) -> np.ndarray:
-    """The hashes of the most common words. A word seen once would only teach the model to trust it."""
+    """The hashes of the most common words, except for those that were seen only once."""
     words = _words(texts)
     counts = np.bincount(words.sequence, minlength=len(words.offsets) - 1)
     common = np.argsort(-counts, kind="stable")[:LEXICON_WORDS]

@@ -53,7 +53,9 @@ NOTICES = (
         "[Redistribution and use in source and binary forms], with or without modification, "
         "[are permitted] provided that the following conditions are met",
     ),
-    Template("cc-by-4.0", "licensed under a Creative Commons [Attribution 4.0] International License"),
+    Template(
+        "cc-by-4.0", "licensed under a Creative Commons [Attribution 4.0] International License"
+    ),
     Template("cc-by-nc", "[CC BY-NC]", slack=0),
     Template("cc-by-nc", "Creative Commons [Attribution-NonCommercial]"),
     Template("cc-by-nd", "[CC BY-ND]", slack=0),
@@ -74,5 +76,7 @@ NOTICES = (
         "software and associated documentation files",
     ),
     Template("mpl-2.0", "subject to the terms of the [Mozilla Public License], v. [2.0]"),
-    Template("unlicense", "This is [free and unencumbered software] released into the public domain"),
+    Template(
+        "unlicense", "This is [free and unencumbered software] released into the public domain"
+    ),
 )

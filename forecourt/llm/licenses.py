@@ -1,4 +1,4 @@
-"""Finding licence notices with a positional index of their rarest words, in built-in functions only.
+"""Finding licence notices by a positional index of their rarest words, with built-in functions.
 
 One pass counts the documents that hold each word of the templates. Each template is then posted
 under its words of highest inverse document frequency (IDF), with their places. Wherever such a word
@@ -36,10 +36,10 @@ def scan_licenses(
 ) -> DataFrame:
     """Each row's ``doc_id``, ``n_words`` and ``matches``, in the order of their starts.
 
-    A match has the word at which it would ``start``, counted from 0, the number of its ``template``,
-    its ``label``, and as ``score`` the share of the template's IDF that stands in place. Null and empty
-    texts have no words and no matches. Each row is scanned on its own, so null and repeated ids are
-    simply carried along. Other columns are ignored.
+    A match has the word at which it would ``start``, counted from 0, the number of its
+    ``template``, its ``label``, and as ``score`` the share of the template's IDF that stands in
+    place. Null and empty texts have no words and no matches. Each row is scanned on its own, so
+    null and repeated ids are simply carried along. Other columns are ignored.
     """
     if not templates or not all(one.key_phrases and all(one.key_phrases) for one in templates):
         raise ValueError("every template needs a key phrase, and every key phrase a word")
@@ -68,7 +68,8 @@ def _inverse_frequencies(files: DataFrame, vocabulary: list[str]) -> dict[str, f
     """The IDF of each word over all documents, which are counted under the empty word."""
     present = F.array_append(F.array_intersect("words", _literal(vocabulary, "array<string>")), "")
     counts = dict(files.select(F.explode(present).alias("word")).groupBy("word").count().collect())
-    return {word: math.log(1 + (counts.get("", 0) + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
+    n_docs = counts.get("", 0)
+    return {word: math.log1p((n_docs + 1) / (counts.get(word, 0) + 1)) for word in vocabulary}
 
 
 def _postings(templates: Sequence[Template], idf: dict[str, float]) -> dict[str, list[dict]]:
@@ -121,12 +122,13 @@ def _verified(template: Column, number: Column, start: Column) -> Column:
         return total + F.when(in_place, entry["weight"]).otherwise(0.0)
 
     stretch = F.concat_ws(" ", F.lit(""), around(start, F.size(template["words"])), F.lit(""))
+    has_phrases = F.forall(template["phrases"], lambda phrase: F.contains(stretch, phrase))
     return F.struct(
         start.alias("start"),
         number.alias("template"),
         template["label"].alias("label"),
         F.round(F.aggregate(template["words"], F.lit(0.0), add_if_in_place), 9).alias("score"),
-        F.forall(template["phrases"], lambda phrase: F.contains(stretch, phrase)).alias("has_phrases"),
+        has_phrases.alias("has_phrases"),
     )
 
 

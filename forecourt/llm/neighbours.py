@@ -6,8 +6,9 @@ candidates early. How many lists to probe is not guessed: some queries are answe
 and the search probes as many as it takes to reach the wanted recall on those.
 
 Both inputs have the columns ``vec_id`` and ``embedding``. A row takes no part if its id is null, or
-if its vector is null, zero, or holds a null or non-finite component. Rows that share an id count once,
-with the greatest of their vectors. Short vectors are padded with zeros. Other columns are ignored.
+if its vector is null, zero, or holds a null or non-finite component. Rows that share an id count
+once, with the greatest of their vectors. Short vectors are padded with zeros. Other columns are
+ignored.
 """
 
 from __future__ import annotations
@@ -46,12 +47,13 @@ def nearest_neighbours(
     block_dimensions: int = 16,
     deviations: float = 3.0,
 ) -> DataFrame:
-    """For each ``query_id``, the ``rank``, ``vec_id`` and ``score`` of the ``k`` best vectors found.
+    """For each ``query_id``, the ``rank``, ``vec_id`` and ``score`` of the ``k`` best found.
 
-    Scores are exact inner products in double precision, ties go to the smaller id, and a query never
-    finds its own id. Centroids are fitted on at most ``sample_rows`` vectors, and the probed lists
-    hold ``recall`` of the true neighbours of at most ``sample_queries`` queries. A task holds about
-    ``shard_rows`` vectors and ``block_queries`` queries. Without vectors or queries there are no rows.
+    Scores are exact inner products in double precision, ties go to the smaller id, and a query
+    never finds its own id. Centroids are fitted on at most ``sample_rows`` vectors, and the probed
+    lists hold ``recall`` of the true neighbours of at most ``sample_queries`` queries. A task holds
+    about ``shard_rows`` vectors and ``block_queries`` queries. Without vectors or queries there are
+    no rows.
     """
     if k < 1 or not 0 < recall <= 1:
         raise ValueError("need k >= 1 and 0 < recall <= 1")
@@ -74,16 +76,22 @@ def nearest_neighbours(
     asked = _sample(queries, n_queries, sample_queries)
     n_probes = _probes_needed(listed, asked, centroids.value, k, recall)
     route = partial(_route, centroids, arrays.offsets_of(sizes), n_probes, shard_rows)
-    routed = stored(map_batches(queries, route, f"{queries.schema.toDDL()}, shard long, lists array<long>"))
+    routed = stored(
+        map_batches(queries, route, f"{queries.schema.toDDL()}, shard long, lists array<long>")
+    )
     shards = with_shard(listed, "list", sizes, F.xxhash64("vec_id"), shard_rows)
     scan = DimensionScan.random(dimensions, block_dimensions, deviations)
     return _ranked(_search(shards, routed, scan, k, block_queries), k)
 
 
 def measure_recall(
-    found: DataFrame, vectors: DataFrame, queries: DataFrame, k: int = 20, sample_queries: int = 1024
+    found: DataFrame,
+    vectors: DataFrame,
+    queries: DataFrame,
+    k: int = 20,
+    sample_queries: int = 1024,
 ) -> float:
-    """The share of the true neighbours that ``found`` holds, for at most ``sample_queries`` queries."""
+    """The share of true neighbours that ``found`` holds, for up to ``sample_queries`` queries."""
     vectors, queries = stored(_usable(vectors)), stored(_usable(queries))
     (n_vectors, ours), (n_queries, theirs) = _extent(vectors), _extent(queries)
     if not n_vectors or not n_queries:
@@ -131,7 +139,9 @@ def _closeness(rows: pa.RecordBatch | pa.Table, centroids: np.ndarray) -> np.nda
     return directions_of(matrix_of(rows["embedding"], centroids.shape[1]))[0] @ centroids.T
 
 
-def _assign_lists(centroids: Broadcast, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _assign_lists(
+    centroids: Broadcast, batches: Iterator[pa.RecordBatch]
+) -> Iterator[pa.RecordBatch]:
     for rows in _in_parts(batches, len(centroids.value)):
         yield rows.append_column("list", pa.array(_closeness(rows, centroids.value).argmax(axis=1)))
 
@@ -175,7 +185,8 @@ def _route(
 ) -> Iterator[pa.RecordBatch]:
     """Each query once for every shard that holds a part of its lists, with those lists."""
     first_shard = list_offsets[:-1] // shard_rows
-    n_shards = ((list_offsets[1:] - 1) // shard_rows + 1 - first_shard) * (np.diff(list_offsets) > 0)
+    last_shard = (list_offsets[1:] - 1) // shard_rows
+    n_shards = (last_shard - first_shard + 1) * (np.diff(list_offsets) > 0)
     for rows in _in_parts(batches, max(len(centroids.value), n_shards.sum())):
         probed = np.argsort(-_closeness(rows, centroids.value), kind="stable")[:, :n_probes].ravel()
         probe = arrays.owners(n_shards[probed])
@@ -197,13 +208,16 @@ def _search(
         if len(listed) and len(queries):
             candidates, askers = scan.prepare(listed), scan.prepare(queries)
             lists, wanted = listed["list"].to_numpy(), queries["lists"].combine_chunks()
-            asker, asked = arrays.owners(wanted.value_lengths().to_numpy()), wanted.flatten().to_numpy()
+            asker = arrays.owners(wanted.value_lengths().to_numpy())
+            asked = wanted.flatten().to_numpy()
             for number in np.intersect1d(lists, asked):
                 rows = np.flatnonzero(lists == number)
                 scan.search(askers, asker[asked == number], candidates, rows, best)
         return best.table(queries["vec_id"].to_numpy())
 
-    demand = stored(routed.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks")))
+    demand = stored(
+        routed.groupBy("shard").agg(F.ceil(F.count("*") / block_queries).alias("blocks"))
+    )
     every_block = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
     one_block = F.pmod(F.xxhash64("vec_id"), F.col("blocks"))
     repeated, blocked = (

@@ -52,13 +52,13 @@ def pack_documents(
 ) -> DataFrame:
     """Place every id of every document, ``end_id`` included, in exactly one sequence.
 
-    A seed asks for its ``query_terms`` weightiest terms; documents that have none of them rank last.
-    Returns a row per piece: ``doc_id``, its ``start`` and ``length`` within the ``doc_tokens`` of its
-    document, its ``sequence_id`` and ``offset`` there, and its ``ids`` as little-endian unsigned
-    32-bit integers. Sequence ids are consecutive only within a shard.
+    A seed asks for its ``query_terms`` weightiest terms; documents that have none of them rank
+    last. Returns a row per piece: ``doc_id``, its ``start`` and ``length`` within the
+    ``doc_tokens`` of its document, its ``sequence_id`` and ``offset`` there, and its ``ids`` as
+    little-endian unsigned 32-bit integers. Sequence ids are consecutive only within a shard.
 
-    Every row is packed, whether its id is null or repeated. A null or empty text is the end id alone,
-    and a long one spans sequences. Ties go to the smaller id. Other columns are ignored.
+    Every row is packed, whether its id is null or repeated. A null or empty text is the end id
+    alone, and a long one spans sequences. Ties go to the smaller id. Other columns are ignored.
     """
     if min(sequence_length, shard_tokens, query_terms) < 1:
         raise ValueError("sequence_length, shard_tokens and query_terms must be positive")
@@ -95,8 +95,9 @@ def pack_documents(
 def assemble_sequences(pieces: DataFrame) -> DataFrame:
     """Each ``sequence_id`` with its ``ids``, and the ``doc_ids`` and ``offsets`` of its pieces."""
     in_order = F.sort_array(F.collect_list(F.struct("offset", "doc_id", "ids")))
+    joined = F.aggregate(in_order["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more))
     return pieces.groupBy("sequence_id").agg(
-        F.aggregate(in_order["ids"], F.lit(b""), lambda ids, more: F.concat(ids, more)).alias("ids"),
+        joined.alias("ids"),
         in_order["doc_id"].alias("doc_ids"),
         in_order["offset"].alias("offsets"),
     )
@@ -113,7 +114,9 @@ class InvertedIndex:
         self._weight = corpus.idf[term] * count * (SATURATION + 1) / (count + damping[self._doc])
         self._list_length = np.bincount(term)
         self._list_start = arrays.offsets_of(self._list_length)
-        self._terms_by_weight = term[np.argsort(self._doc - self._weight / (self._weight.max() + 1))]
+        self._terms_by_weight = term[
+            np.argsort(self._doc - self._weight / (self._weight.max() + 1))
+        ]
         self._doc_start = arrays.offsets_of(np.bincount(self._doc)).tolist()
 
     def scores(self, seed: int) -> np.ndarray:

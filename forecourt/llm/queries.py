@@ -100,9 +100,13 @@ def retrieval_packing(spark: SparkSession, folder: str) -> DataFrame:
 
 def packed_pieces(docs: DataFrame) -> DataFrame:
     """``retrieval_packing`` for any documents."""
-    pieces = pack_documents(docs, tokenizer_file("word_bpe_49k.json"), end_id=1, sequence_length=2048)
+    pieces = pack_documents(
+        docs, tokenizer_file("word_bpe_49k.json"), end_id=1, sequence_length=2048
+    )
     checksum = F.crc32("ids").alias("ids_crc32")
-    return pieces.select("doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset")
+    return pieces.select(
+        "doc_id", "start", "length", checksum, "doc_tokens", "sequence_id", "offset"
+    )
 
 
 def token_file_output(spark: SparkSession, folder: str) -> DataFrame:

@@ -12,7 +12,7 @@ from __future__ import annotations
 import heapq
 import re
 from collections import defaultdict
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import partial
 from typing import NamedTuple
@@ -77,8 +77,12 @@ class SecretFormats:
             is_known = np.zeros(spans[-1][1], bool)
             for finding in findings[row]:
                 is_known[finding.start : finding.end] = True
-            findings[row] += [Finding(LEARNED, *span) for span in spans if not is_known[slice(*span)].all()]
-        return [sorted(found, key=lambda one: (one.start, KINDS.index(one.kind))) for found in findings]
+            findings[row] += [
+                Finding(LEARNED, *span) for span in spans if not is_known[slice(*span)].all()
+            ]
+        return [
+            sorted(found, key=lambda one: (one.start, KINDS.index(one.kind))) for found in findings
+        ]
 
     def _likely_spans(self, texts: pa.Array) -> dict[int, list[tuple[int, int]]]:
         data, offsets = arrays.flat_bytes(texts)
@@ -86,7 +90,8 @@ class SecretFormats:
         most_bits = self.ordinary.bits(data, starts, lengths) - self.min_bits
         is_likely = np.zeros(len(starts), bool)
         for automaton, typical in self.formats:
-            is_likely |= automaton.bits(data, starts, lengths) <= np.minimum(most_bits, typical * lengths)
+            bits = automaton.bits(data, starts, lengths)
+            is_likely |= bits <= np.minimum(most_bits, typical * lengths)
         spans = defaultdict(list)
         if is_likely.any():
             starts, lengths = starts[is_likely], lengths[is_likely]
@@ -107,8 +112,9 @@ def learn_secret_formats(
     """Infer formats from the pattern matches in ``docs``, and from further ``credentials``.
 
     ``credentials`` has the columns ``kind`` and ``secret``. Each kind is learned from the
-    ``examples_per_kind`` distinct examples with the least hashes. A finding must be ``2 ** min_bits``
-    times likelier than an ordinary word. Without any example, only the patterns find secrets.
+    ``examples_per_kind`` distinct examples with the least hashes. A finding must be ``2 **
+    min_bits`` times likelier than an ordinary word. Without any example, only the patterns find
+    secrets.
     """
     schema = "kind string, lot long, example binary"
     texts = docs.select(whole_text().alias("text"))
@@ -205,7 +211,11 @@ def _given(batch: pa.RecordBatch) -> Iterator[tuple[str, list[bytes]]]:
     return ((row["kind"], [row["secret"].encode().strip(b".=")]) for row in batch.to_pylist())
 
 
-def _least_hashed(size: int, examples_of, batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+def _least_hashed(
+    size: int,
+    examples_of: Callable[[pa.RecordBatch], Iterator[tuple[str, list[bytes]]]],
+    batches: Iterator[pa.RecordBatch],
+) -> Iterator[pa.RecordBatch]:
     """A task's share of the sample: the ``size`` examples of each kind with the least hashes."""
     kept: dict[str, set[bytes]] = defaultdict(set)
     for batch in batches:
@@ -220,7 +230,7 @@ def _least_hashed(size: int, examples_of, batches: Iterator[pa.RecordBatch]) ->
 
 
 def _infer_format(examples: list[bytes]) -> tuple[Automaton, float]:
-    """An automaton is too sure of its own examples, so what is typical is measured on unseen ones."""
+    """An automaton is too sure of its own examples, so typical cost is measured on unseen ones."""
     data, offsets = arrays.flat_bytes(pa.array(examples[::2], pa.binary()))
     lengths = np.diff(offsets)
     bits = Automaton.infer(examples[1::2] or examples).bits(data, offsets[:-1], lengths)

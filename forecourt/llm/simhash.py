@@ -85,7 +85,9 @@ def _with_first_document(
         raise ValueError("need shingle_words >= 1 and 1 <= 2 ** max_distance <= shard_size")
     compute = text_function(docs.sparkSession, partial(_fingerprints, shingle_words), "long")
     document = F.struct(*identity(), document_id()).alias("document")
-    hashed = stored(docs.select(document_id(), document, compute(text_bytes()).alias("fingerprint")))
+    hashed = stored(
+        docs.select(document_id(), document, compute(text_bytes()).alias("fingerprint"))
+    )
     distinct = stored(hashed.groupBy("fingerprint").agg(F.min("document").alias("document")))
 
     links = _links(distinct.select("fingerprint"), max_distance, shard_size)
@@ -119,10 +121,13 @@ def _shards(fingerprints: DataFrame, max_distance: int, shard_size: int) -> Iter
     divided again if need be. Small groups then share shards.
     """
     value = F.col("fingerprint")
-    members, n_members = fingerprints.withColumn("cell", F.lit(0).cast("long")), fingerprints.count()
+    members = fingerprints.withColumn("cell", F.lit(0).cast("long"))
+    n_members = members.count()
+    smaller_cell = F.xxhash64("part", value.bitwiseAND(F.col("part")), "cell")
     for level in count():
         cells = members.groupBy("cell").agg(
-            F.count("*").alias("size"), F.bit_or(value).bitwiseXOR(F.bit_and(value)).alias("varying")
+            F.count("*").alias("size"),
+            F.bit_or(value).bitwiseXOR(F.bit_and(value)).alias("varying"),
         )
         parts = _divide_bits(F.col("varying"), max_distance + 1).alias("parts")
         large = stored(cells.where(F.col("size") > shard_size).select("cell", "size", parts))
@@ -136,7 +141,7 @@ def _shards(fingerprints: DataFrame, max_distance: int, shard_size: int) -> Iter
         members = stored(
             lookup(members, large, "cell", "inner")
             .withColumn("part", F.explode("parts"))
-            .select(value, F.xxhash64("part", value.bitwiseAND(F.col("part")), "cell").alias("cell"))
+            .select(value, smaller_cell.alias("cell"))
         )
 
 

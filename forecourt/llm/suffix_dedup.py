@@ -40,14 +40,15 @@ _PLACE = "id_order long, text_hash long, start long"
 def remove_repeats(docs: DataFrame, min_length: int = 100, anchor_bytes: int = 2**20) -> DataFrame:
     """Remove each byte covered by a string of ``min_length`` bytes that also starts earlier.
 
-    Earlier means in a document with a smaller id, or further up in the same one. Repeats may overlap
-    but never cross documents. The distinct segments of an anchor that exceed ``anchor_bytes`` are
-    dealt out window by window, which bounds every shard and changes no result.
-
-    Returns a row per input row: ``doc_id``, ``n_bytes``, the maximal ``removed`` runs as byte offsets
-    ``start`` and ``end``, and the ``kept`` bytes, which may begin or end within a character. Null and
-    short texts lose nothing. Repeated rows are one document and get the same result; null ids come
-    last, and texts that share an id follow their hash. Other columns are ignored.
+    Earlier means in a document with a smaller id, or further up in the same one. Repeats may
+    overlap but never cross documents. The distinct segments of an anchor that exceed
+    ``anchor_bytes`` are dealt out window by window, which bounds every shard and changes no result.
+
+    Returns a row per input row: ``doc_id``, ``n_bytes``, the maximal ``removed`` runs as byte
+    offsets ``start`` and ``end``, and the ``kept`` bytes, which may begin or end within a
+    character. Null and short texts lose nothing. Repeated rows are one document and get the same
+    result; null ids come last, and texts that share an id follow their hash. Other columns are
+    ignored.
     """
     if min_length < 1:
         raise ValueError("min_length must be positive")
@@ -151,7 +152,9 @@ def _cut_segments(window: int, batches: Iterator[pa.RecordBatch]) -> Iterator[pa
     for batch in batches:
         data, offsets = arrays.flat_bytes(batch["bytes"])
         doc = arrays.owners(batch["segments"].value_lengths().to_numpy())
-        start, windows, anchor = (field.to_numpy() for field in batch["segments"].flatten().flatten())
+        start, windows, anchor = (
+            field.to_numpy() for field in batch["segments"].flatten().flatten()
+        )
         lengths = windows + window - 1
         for part in arrays.slices_within(arrays.offsets_of(lengths), 2**19):
             content = data[arrays.ranges(offsets[doc[part]] + start[part], lengths[part])]

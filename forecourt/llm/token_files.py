@@ -8,13 +8,14 @@ A folder holds:
 ``tokens/*.svb``
     Blocks of whole documents. Names, blocks and documents all ascend with ``doc_id``.
 ``index/``
-    A Parquet row per block: ``file``, ``offset``, ``size``, ``n_tokens``, and as ``start`` the number
-    of ids before it. It is written last and names only the files of successful tasks, so whatever a
-    lost executor leaves behind is never read.
+    A Parquet row per block: ``file``, ``offset``, ``size``, ``n_tokens``, and as ``start`` the
+    number of ids before it. It is written last and names only the files of successful tasks, so
+    whatever a lost executor leaves behind is never read.
 
 A block is, in little-endian order: the mark ``SVB1``, the CRC-32 of all that follows the header (4
-bytes) and the number of documents (8); their ids (8 each), numbers of tokens (4 each) and null flags
-(1 each); then the control bytes and the data bytes of the ranks, as ``stream_vbyte`` codes them.
+bytes) and the number of documents (8); their ids (8 each), numbers of tokens (4 each) and null
+flags (1 each); then the control bytes and the data bytes of the ranks, as ``stream_vbyte`` codes
+them.
 """
 
 from __future__ import annotations
@@ -47,12 +48,12 @@ _BLOCK = "position long, file string, offset long, size long, n_tokens long"
 
 
 def write_token_files(docs: DataFrame, folder: str, tokenizer_path: str, end_id: int) -> None:
-    """Write the ids of every text, each followed by ``end_id``, to a folder that does not exist yet.
+    """Write the ids of every text, each followed by ``end_id``, to a new folder.
 
-    Executors reach the folder through PyArrow, so it may be a shared mount, HDFS or an object store.
-    Every row is written, repeated ones too. A null or empty text is the end id alone, and a very long
-    one gets a block to itself. Null ids come last, and texts that share an id follow their hash.
-    Other columns are ignored.
+    Executors reach the folder through PyArrow, so it may be a shared mount, HDFS or an object
+    store. Every row is written, repeated ones too. A null or empty text is the end id alone, and a
+    very long one gets a block to itself. Null ids come last, and texts that share an id follow
+    their hash. Other columns are ignored.
     """
     spark = docs.sparkSession
     files = Files(spark, folder)
@@ -148,7 +149,9 @@ def _write_files(
             for _, docs in blocks:
                 ids, offsets = vocabulary.unpack(docs["ids"])
                 block = pack_block(docs["doc_id"], np.diff(offsets), rank_of_id.take(ids))
-                place = {"position": docs["position"][0].as_py(), "file": name, "offset": file.tell()}
+                place = {
+                    "position": docs["position"][0].as_py(), "file": name, "offset": file.tell()
+                }
                 index.append(place | {"size": file.write(block), "n_tokens": len(ids)})
         yield pa.RecordBatch.from_pylist(index)
 

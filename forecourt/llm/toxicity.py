@@ -1,7 +1,7 @@
 """Scoring toxicity with a bag of subword embeddings under a linear softmax.
 
-A word stands for the vectors of its character n-grams and of itself, and a text for the average over
-its words. Embeddings and softmax are trained together, as in Joulin et al., "Bag of Tricks for
+A word stands for the vectors of its character n-grams and of itself, and a text for the average
+over its words. Embeddings and softmax are trained together, as in Joulin et al., "Bag of Tricks for
 Efficient Text Classification" (2017). A misspelling that was never seen still shares most of its
 n-grams with the proper word, and so most of its vector.
 """
@@ -45,7 +45,9 @@ class _Bags:
     @classmethod
     def of(cls, texts: pa.Array) -> _Bags:
         words = Words.split(texts, lambda tokens: pc.utf8_trim(tokens, _PUNCTUATION))
-        hashes = np.column_stack([bucket(one, TABLE_BITS) for _, one in words.ngram_hashes(NGRAM_LENGTHS)])
+        hashes = np.column_stack(
+            [bucket(one, TABLE_BITS) for _, one in words.ngram_hashes(NGRAM_LENGTHS)]
+        )
         # No n-gram starts at a word's closing space, which leaves room for the word itself.
         hashes[words.offsets[1:] - 1, 0] = np.maximum(bucket(words.word_hashes(), TABLE_BITS), 1)
         used = np.flatnonzero(hashes)
@@ -53,8 +55,12 @@ class _Bags:
         return cls(hashes.take(used), sizes, words.sequence, words.counts)
 
     def average(self, values: np.ndarray) -> np.ndarray:
-        by_word = np.add.reduceat(values.take(self.subwords), arrays.offsets_of(self.word_sizes)[:-1])
-        totals = np.bincount(arrays.owners(self.counts), by_word.take(self.sequence), len(self.counts))
+        by_word = np.add.reduceat(
+            values.take(self.subwords), arrays.offsets_of(self.word_sizes)[:-1]
+        )
+        totals = np.bincount(
+            arrays.owners(self.counts), by_word.take(self.sequence), len(self.counts)
+        )
         return totals / np.maximum(self.counts, 1)
 
     def spread(self, by_text: np.ndarray) -> np.ndarray:
@@ -157,8 +163,8 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id`` and ``score`` from 0 to 1.
 
     The score follows how dense toxic words are, so one insult in a book hardly moves it. Null and
-    empty texts get the score of the bias alone. Each row is judged by its text, so null and repeated
-    ids are simply carried along. Other columns are ignored.
+    empty texts get the score of the bias alone. Each row is judged by its text, so null and
+    repeated ids are simply carried along. Other columns are ignored.
     """
     spark = docs.sparkSession
     shared = spark.sparkContext.broadcast(model)

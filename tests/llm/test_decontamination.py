@@ -60,12 +60,15 @@ def test_every_occurrence_within_the_budget_is_found_and_no_other(error_rate):
         [
             {"item_id": number, "distance": distance}
             for number, item in enumerate(items)
-            if (distance := textbook_distance(item, re.sub(" +", " ", text))) <= len(item) * error_rate
+            if (distance := textbook_distance(item, re.sub(" +", " ", text)))
+            <= len(item) * error_rate
         ]
         for text in texts
     ]
     assert any(expected) and not all(expected)
-    assert ItemMatcher([0, 1, 2], items, error_rate).matches(pa.array(texts)).to_pylist() == expected
+    assert (
+        ItemMatcher([0, 1, 2], items, error_rate).matches(pa.array(texts)).to_pylist() == expected
+    )
 
 
 @pytest.mark.parametrize("block_length", [10**6, 120])
@@ -78,7 +81,9 @@ def test_leaks_are_found_among_odd_rows_in_any_number_of_passes(spark, block_len
         (5, ITEM[80:]),
         *odd_rows(),
     ]
-    items = benchmark(spark, [(7, ITEM), (7, ITEM), (None, OTHER_ITEM), (8, None), (9, ""), (6, "th")])
+    items = benchmark(
+        spark, [(7, ITEM), (7, ITEM), (None, OTHER_ITEM), (8, None), (9, ""), (6, "th")]
+    )
     found = find_contamination(documents(spark, rows), items, block_length=block_length).collect()
     assert len(found) == len(rows)
     assert {row.doc_id: list(map(tuple, row.matches)) for row in found if row.matches} == {
@@ -90,7 +95,9 @@ def test_leaks_are_found_among_odd_rows_in_any_number_of_passes(spark, block_len
 
 def test_dropping_keeps_clean_rows_whole_and_matches_each_text_once(spark):
     clean = documents(spark, odd_rows(100))
-    kept = drop_contaminated(clean.union(documents(spark, [(1, ITEM)])), benchmark(spark, [(1, ITEM)]))
+    kept = drop_contaminated(
+        clean.union(documents(spark, [(1, ITEM)])), benchmark(spark, [(1, ITEM)])
+    )
     assert bag(kept) == bag(clean)
     once = plan_of(drop_contaminated(clean, benchmark(spark, [(1, ITEM)])))
     assert len(re.findall(r"^\(\d+\) ArrowEvalPython", once, re.MULTILINE)) == 1

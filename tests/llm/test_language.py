@@ -75,12 +75,16 @@ def test_without_training_rows_everything_is_undetermined(spark):
     nothing = documents(spark, [])
     model = train_language_model(nothing)
     assert identify_languages(nothing, model).collect() == []
-    assert tuple(identify_languages(documents(spark, [(1, "a")]), model).first()) == (1, "und", 0, [])
+    assert (
+        tuple(identify_languages(documents(spark, [(1, "a")]), model).first()) == (1, "und", 0, [])
+    )
 
 
 def test_held_out_documents_are_identified_without_their_labels(spark, datasets, tmp_path):
     stored = pq.read_table(datasets / "sf0.01" / "documents.parquet").to_pylist()
-    held_out = {row["doc_id"]: row["lang"] for row in stored if crc32(b"%d" % row["doc_id"]) % 4 == 2}
+    held_out = {
+        row["doc_id"]: row["lang"] for row in stored if crc32(b"%d" % row["doc_id"]) % 4 == 2
+    }
     hidden = [row | {"lang": "xx"} if row["doc_id"] in held_out else row for row in stored]
     pq.write_table(pa.Table.from_pylist(hidden), tmp_path / "documents.parquet")
     found = by_id(language_id(spark, str(tmp_path)))

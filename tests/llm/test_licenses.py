@@ -54,7 +54,9 @@ def test_a_notice_may_be_reworded_but_not_in_its_key_phrases(spark):
         "it under the terms of the GNU General Public License as published by the Free Software "
         "Foundation, either version 3 of the License"
     )
-    texts = [f"{grant} human being {rest}", f"{grant} person {rest}".replace("free", "not free"), grant]
+    texts = [
+        f"{grant} human being {rest}", f"{grant} person {rest}".replace("free", "not free"), grant
+    ]
     assert labels(spark, [*texts, version]) == [{"mit"}, set(), set(), {"gpl", "gpl-3.0"}]
 
 

@@ -61,7 +61,9 @@ def test_vectors_of_unequal_length_are_found_across_shards_and_blocks(spark):
 
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
-    usable = [(10, [1.0, 0.0]), (10, [1.0, 0.0]), (13, [2.0, 5.0]), (12, [2.0]), (14, [-1e-200, 0.0])]
+    usable = [
+        (10, [1.0, 0.0]), (10, [1.0, 0.0]), (13, [2.0, 5.0]), (12, [2.0]), (14, [-1e-200, 0.0])
+    ]
     vectors = embeddings(spark, [*enumerate(unusable), (None, [9.0, 9.0]), (13, [1.0]), *usable])
     found = nearest_neighbours(vectors, vectors.where("vec_id <= 10")).collect()
     assert sorted(map(tuple, found)) == [(10, 1, 12, 2.0), (10, 2, 13, 2.0), (10, 3, 14, -1e-200)]

@@ -42,7 +42,9 @@ def test_each_stage_acts_on_what_the_one_before_it_kept(spark, tmp_path):
     redacted = by_id(docs)[103]
     assert redacted.text == f"{prose(103, 60)} [SECRET] end"
     assert redacted.n_chars == len(redacted.text)
-    assert bag(corpus_pipeline.run(spark, folder).where("start = 0"), "doc_id") == bag(docs, "doc_id")
+    assert (
+        bag(corpus_pipeline.run(spark, folder).where("start = 0"), "doc_id") == bag(docs, "doc_id")
+    )
 
 
 def test_an_empty_corpus_passes_through(spark, tmp_path):

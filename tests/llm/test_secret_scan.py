@@ -27,7 +27,9 @@ def key(seed: int, prefix: str = "fk_test_", alphabet: str = string.ascii_letter
 
 
 def by_pattern(text: str | None) -> list[tuple]:
-    rules = [("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)]
+    rules = [
+        ("assign", ASSIGN, 2, 12), ("access", "AKIA[A-Z0-9]+", 0, 18), ("hex", "[0-9a-f]+", 0, 16)
+    ]
     found = [
         (kind, *match.span())
         for kind, pattern, group, least in rules
@@ -45,7 +47,9 @@ def bits(automaton: Automaton, text: bytes) -> float:
 def formats(spark):
     rows = [(n, f"{prose(n, 200, 'de')} api_key = '{key(n)}' {prose(n, 200)}") for n in range(150)]
     known = [("ticket", key(n, "TKT-", string.digits + "XYZ")) for n in range(80)]
-    credentials = table(spark, [*known, (None, "x"), ("x", None)], kind=pa.string(), secret=pa.string())
+    credentials = table(
+        spark, [*known, (None, "x"), ("x", None)], kind=pa.string(), secret=pa.string()
+    )
     return learn_secret_formats(documents(spark, rows + odd_rows()), credentials)
 
 
@@ -103,7 +107,9 @@ def test_the_query_digests_the_pattern_findings_and_keeps_them_among_all_spans(s
     found = by_id(secret_scan(spark, str(datasets / "sf0.01")))
     for stored in pq.read_table(datasets / "sf0.01" / "documents.parquet").to_pylist():
         row, expected = found[stored["doc_id"]], by_pattern(stored["text"])
-        spans, kinds = [":".join(map(str, one)) for one in expected], Counter(one[0] for one in expected)
+        spans, kinds = [":".join(map(str, one)) for one in expected], Counter(
+            one[0] for one in expected
+        )
         assert row[1:4] == (kinds["assign"], kinds["access"], kinds["hex"])
         assert row.base_sha256 == hashlib.sha256(",".join(spans).encode()).hexdigest()
         assert set(spans) <= set(row.spans.split(","))

@@ -31,7 +31,9 @@ def brute_force(rows: list[tuple]) -> Counter:
         if (prints[one] ^ prints[other]).bit_count() <= 3 and group[one] != group[other]:
             group = [group[one] if number == group[other] else number for number in group]
     ids = [[n for (n, _), g in zip(rows, group) if g == own and n is not None] for own in group]
-    return Counter((row[0], p, min(linked, default=None)) for row, p, linked in zip(rows, prints, ids))
+    return Counter(
+        (row[0], p, min(linked, default=None)) for row, p, linked in zip(rows, prints, ids)
+    )
 
 
 def drifting_copies(count: int) -> list[str]:
@@ -57,7 +59,9 @@ def test_the_index_finds_each_close_pair_once(size, distance):
     prints = index.fingerprints.tolist()
     found = [pair for batch in index.close_pairs(distance) for pair in zip(*batch)]
     pairs = combinations(range(len(prints)), 2)
-    assert sorted(found) == [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance]
+    assert sorted(found) == [
+        (a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= distance
+    ]
 
 
 @pytest.mark.parametrize("shard_size", [2**16, 12])

@@ -23,7 +23,9 @@ def brute_force(rows: list[tuple], length: int) -> Counter:
         data, runs = (text or "").encode(), []
         for start in range(len(data) - length + 1):
             if data[start : start + length] in seen:
-                runs.append((runs.pop()[0] if runs and runs[-1][1] >= start else start, start + length))
+                runs.append(
+                    (runs.pop()[0] if runs and runs[-1][1] >= start else start, start + length)
+                )
             seen.add(data[start : start + length])
         bounds = [0, *(bound for run in runs for bound in run), len(data)]
         kept = b"".join(data[start:end] for start, end in zip(bounds[::2], bounds[1::2]))

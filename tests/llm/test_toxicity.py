@@ -30,7 +30,9 @@ def model(spark):
     rows = [(n, with_word(n, INSULTS[n % 3] if n % 4 == 0 else "then")) for n in range(240)]
     marks = [(n, int(n % 4 == 0)) for n in range(240)] + [(None, 1), (1, None), (0, 1), (777, 1)]
     odd_marks = [(doc_id, 0) for doc_id, _ in odd_rows()]
-    return train_toxicity_model(documents(spark, rows + odd_rows()), labels(spark, marks + odd_marks))
+    return train_toxicity_model(
+        documents(spark, rows + odd_rows()), labels(spark, marks + odd_marks)
+    )
 
 
 def test_unseen_misspellings_score_like_the_words_they_resemble(model):
@@ -67,7 +69,9 @@ def test_the_sample_keeps_to_both_of_its_bounds(spark, monkeypatch):
 
 def test_held_out_documents_are_told_apart_without_their_labels(spark, datasets, tmp_path):
     stored = pq.read_table(datasets / "sf0.1" / "labels.parquet").to_pylist()
-    held_out = {row["doc_id"]: row["toxic"] for row in stored if crc32(b"%d" % row["doc_id"]) % 3 == 1}
+    held_out = {
+        row["doc_id"]: row["toxic"] for row in stored if crc32(b"%d" % row["doc_id"]) % 3 == 1
+    }
     flipped = [row | {"toxic": row["toxic"] ^ (row["doc_id"] in held_out)} for row in stored]
     pq.write_table(pa.Table.from_pylist(flipped), tmp_path / "labels.parquet")
     (tmp_path / "documents.parquet").symlink_to(datasets / "sf0.1" / "documents.parquet")
