@@ -61,6 +61,15 @@ def lookup_each(
     if sample is None and len(shuffled) > 1:
         sample = stored_sample(rows, dict.fromkeys(chain.from_iterable(shuffled)))
     steps = [_prepare(rows, table, keys, how, sample) for table, keys in pairs]
+    return _join_in_turn(rows, steps, how, null_safe)
+
+
+def join_salted(rows: DataFrame, table: DataFrame, on: str, hot: HotKeys, how: str) -> DataFrame:
+    """A shuffled ``lookup`` for rows whose ``hot`` keys are known, which spares sampling them."""
+    return _join_in_turn(rows, [_Step(table, [on], hot)], how, null_safe=False)
+
+
+def _join_in_turn(rows: DataFrame, steps: list[_Step], how: str, null_safe: bool) -> DataFrame:
     joined = with_origin(rows, "_origin") if any(step.hot for step in steps) else rows
     for step in steps:
         if step.hot:

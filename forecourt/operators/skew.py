@@ -46,9 +46,13 @@ def hot_keys_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:
     """``hot_keys`` for the rows that a ``stored_sample`` was drawn from."""
     if reads_little(sample):
         return {}
-    counts = sample.groupBy(row_hash(keys).alias("hash")).count()
+    return hot_keys_by_count(sample.groupBy(row_hash(keys).alias("hash")).count())
+
+
+def hot_keys_by_count(counts: DataFrame) -> HotKeys:
+    """``hot_keys`` from the ``count`` of rows for each ``hash``, which is a ``row_hash``."""
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    tasks = share * shuffle_partitions(sample.sparkSession)
+    tasks = share * shuffle_partitions(counts.sparkSession)
     hot = counts.where((F.col("count") >= MIN_SAMPLED_ROWS) & (tasks > 0.5))
     return dict(hot.select("hash", tasks).collect())
 

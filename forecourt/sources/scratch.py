@@ -39,12 +39,12 @@ def fresh_folder(spark: SparkSession, label: str) -> str:
     return f"{shared_folder(spark)}/forecourt/{label}-{uuid4().hex}"
 
 
-def materialize(rows: DataFrame) -> DataFrame:
+def materialize(rows: DataFrame, compression: str | None = None) -> DataFrame:
     """Compute ``rows`` once, and return them as read back from shared storage."""
     spark = rows.sparkSession
     folder = fresh_folder(spark, "work")
     release_with_scope(lambda: Files(spark, folder).remove(folder))
-    rows.write.parquet(folder)
+    rows.write.parquet(folder, compression=compression)
     return spark.read.schema(rows.schema).parquet(escape_glob(folder))
 
 
