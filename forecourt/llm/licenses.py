@@ -113,9 +113,9 @@ def _candidates(postings: dict[str, list[dict]], n_templates: int) -> Column:
 
 def _verified(template: Column, number: Column, start: Column) -> Column:
     def around(first: Column, length: Column | int) -> Column:
-        lowest = F.greatest(first - template["slack"], F.lit(0))
-        count = F.greatest(first + length + template["slack"] - lowest, F.lit(0))
-        return F.slice("words", (lowest + 1).cast("int"), count.cast("int"))
+        # Inside a lambda, ``slice`` would copy all of a document's words on every call.
+        places = F.sequence(first - template["slack"], first + length + template["slack"] - 1)
+        return F.transform(places, lambda place: F.get("words", place.cast("int")))
 
     def add_if_in_place(total: Column, entry: Column) -> Column:
         in_place = F.array_contains(around(start + entry["place"], 1), entry["word"])

@@ -17,7 +17,7 @@ NAMED = [
     "mit licenses, émit license, mit license, apache 2 license, general public license",
     "by cc license mit license gnu general public",
     f"{prose(1, 30_000)} apache license",
-    "cc by " * 3000,
+    "cc by " * 10_000,
 ]
 
 
