@@ -75,7 +75,7 @@ def nearest_neighbours(
 
     asked = _sample(queries, n_queries, sample_queries)
     n_probes = _probes_needed(listed, asked, centroids.value, k, recall)
-    route = partial(_route, centroids, arrays.offsets_of(sizes), n_probes, shard_rows)
+    route = partial(_route, centroids, sizes, n_probes, k, shard_rows)
     routed = stored(
         map_batches(queries, route, f"{queries.schema.toDDL()}, shard long, lists array<long>")
     )
@@ -178,19 +178,27 @@ def _probes_needed(
 
 def _route(
     centroids: Broadcast,
-    list_offsets: np.ndarray,
+    sizes: np.ndarray,
     n_probes: int,
+    k: int,
     shard_rows: int,
     batches: Iterator[pa.RecordBatch],
 ) -> Iterator[pa.RecordBatch]:
-    """Each query once for every shard that holds a part of its lists, with those lists."""
+    """Each query once for every shard that holds a part of its lists, with those lists.
+
+    A query goes beyond its ``n_probes`` nearest lists until they hold ``k`` rows besides its own.
+    """
+    list_offsets = arrays.offsets_of(sizes)
     first_shard = list_offsets[:-1] // shard_rows
     last_shard = (list_offsets[1:] - 1) // shard_rows
-    n_shards = (last_shard - first_shard + 1) * (np.diff(list_offsets) > 0)
+    n_shards = (last_shard - first_shard + 1) * (sizes > 0)
     for rows in _in_parts(batches, max(len(centroids.value), n_shards.sum())):
-        probed = np.argsort(-_closeness(rows, centroids.value), kind="stable")[:, :n_probes].ravel()
+        nearest = np.argsort(-_closeness(rows, centroids.value), kind="stable")
+        lacks_rows = sizes[nearest].cumsum(axis=1) - sizes[nearest] <= k
+        asker, turn = np.nonzero(lacks_rows | (np.arange(len(sizes)) < n_probes))
+        probed = nearest[asker, turn]
         probe = arrays.owners(n_shards[probed])
-        visit = arrays.ranges(first_shard[probed], n_shards[probed]) * len(rows) + probe // n_probes
+        visit = arrays.ranges(first_shard[probed], n_shards[probed]) * len(rows) + asker[probe]
         order = np.argsort(visit)
         visits, number = np.unique(visit[order], return_inverse=True)
         lists = arrays.list_column(number, len(visits), probed[probe[order]])

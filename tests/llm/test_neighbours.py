@@ -59,6 +59,13 @@ def test_vectors_of_unequal_length_are_found_across_shards_and_blocks(spark):
     assert measure_recall(found, vectors, queries, k=8) == pytest.approx(expected, abs=0.01)
 
 
+def test_a_query_in_a_tiny_list_still_gets_all_its_neighbours(spark):
+    directions = np.eye(12).tolist()
+    vectors = embeddings(spark, enumerate([directions[0]] * 9 + directions[1:] * 36))
+    found = nearest_neighbours(vectors, vectors, k=12, recall=0.9)
+    assert found.count() == 12 * vectors.count()
+
+
 def test_unusable_vectors_take_no_part_and_ties_go_to_the_smaller_id(spark):
     unusable = [None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [math.inf, 1.0]]
     usable = [
