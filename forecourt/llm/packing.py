@@ -27,6 +27,8 @@ from forecourt.operators.skew import hot_keys
 # The customary BM25 constants k1 and b.
 SATURATION = 1.2
 LENGTH_WEIGHT = 0.75
+# A document takes up this much more of its shard than its tokens, so no shard has very many.
+DOCUMENT_TOKENS = 32
 
 _PIECE = (
     "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, "
@@ -76,7 +78,7 @@ def pack_documents(
     frequency = vocabulary.count(encoded, lambda ids, offsets: _postings(ids, offsets)[0])
     n_docs = frequency[end_id]
     idf = np.log1p((n_docs - frequency + 0.5) / (frequency + 0.5))
-    statistics = Statistics(idf, topic_sizes.sum() / max(n_docs, 1))
+    statistics = Statistics(idf, topic_sizes.sum() / max(n_docs, 1) - DOCUMENT_TOKENS)
 
     def pack_shard(shard: pa.Table) -> pa.Table:
         shard = shard.sort_by([("doc_id", "ascending"), ("lot", "ascending")])
@@ -147,7 +149,7 @@ def _encode(vocabulary: Vocabulary, texts: pa.Array) -> pa.StructArray:
     shuffled = np.random.default_rng(0).permutation(vocabulary.size).astype(ids.dtype)
     shuffled[vocabulary.end_id] = vocabulary.size - 1
     topic = np.minimum.reduceat(shuffled.take(ids), offsets[:-1]).astype(np.int64)
-    return arrays.struct_column(ids=encoded, size=np.diff(offsets), topic=topic)
+    return arrays.struct_column(ids=encoded, size=np.diff(offsets) + DOCUMENT_TOKENS, topic=topic)
 
 
 def _postings(ids: np.ndarray, offsets: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
