@@ -4,8 +4,8 @@ from __future__ import annotations
 
 import io
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
 from pathlib import Path
+from threading import Lock
 from zipfile import ZipFile
 
 import pyarrow as pa
@@ -20,31 +20,30 @@ ARCHIVE = "forecourt-code.zip"
 # Working arrays are tens of times the size of their text, so tasks take this much at a time.
 SLICE_BYTES = 2**21
 
-_WHILE_STORING = {
-    "spark.sql.parquet.compression.codec": "zstd",
-    "spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true",
-}
+_FREE_SHUFFLES = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+_shipping = Lock()
 
 
 def ship_code(spark: SparkSession) -> None:
     """Let the executors import this library, whether or not it is installed there."""
-    context = spark.sparkContext
-    package = Path(__file__).parents[1]
-    if not package.is_dir() or any(name.endswith(ARCHIVE) for name in context.listFiles):
-        return
-    content = io.BytesIO()
-    with ZipFile(content, "w") as archive:
-        for source in package.rglob("*.py"):
-            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
-    path = f"{fresh_folder(spark, 'code')}/{ARCHIVE}"
-    Files(spark, path).create(path, content.getvalue())
-    context.addPyFile(path)
+    context, package = spark.sparkContext, Path(__file__).parents[1]
+    with _shipping:
+        if package.is_dir() and not any(name.endswith(ARCHIVE) for name in context.listFiles):
+            path = f"{fresh_folder(spark, 'code')}/{ARCHIVE}"
+            Files(spark, path).create(path, _zipped(package))
+            context.addPyFile(path)
 
 
 def stored(rows: DataFrame) -> DataFrame:
     """Write ``rows`` to the shared folder, free the shuffles that made them, and read them back."""
-    with _settings(rows.sparkSession, _WHILE_STORING):
-        return materialize(rows)
+    settings = rows.sparkSession.conf
+    before = settings.get(_FREE_SHUFFLES)
+    settings.set(_FREE_SHUFFLES, "true")
+    try:
+        return materialize(rows, compression="zstd")
+    finally:
+        if before != "true":
+            settings.set(_FREE_SHUFFLES, before)
 
 
 def text_slices(texts: pa.Array) -> Iterator[slice]:
@@ -76,13 +75,9 @@ def map_batches(
     return rows.mapInArrow(function, schema)
 
 
-@contextmanager
-def _settings(spark: SparkSession, changes: dict[str, str]) -> Iterator[None]:
-    before = {key: spark.conf.get(key) for key in changes}
-    for key, value in changes.items():
-        spark.conf.set(key, value)
-    try:
-        yield
-    finally:
-        for key, value in before.items():
-            spark.conf.set(key, value)
+def _zipped(package: Path) -> bytes:
+    content = io.BytesIO()
+    with ZipFile(content, "w") as archive:
+        for source in package.rglob("*.py"):
+            archive.writestr(source.relative_to(package.parent).as_posix(), source.read_bytes())
+    return content.getvalue()
