@@ -1,14 +1,16 @@
 """Token ids from a ``tokenizers`` file, at the cost of encoding each distinct word once.
 
-The library spends most of its time on words that it has seen before. Texts are therefore cut before
-each space that leads into a word, and only the pieces that a worker does not remember go to the
-library. That gives the ids of the whole text for every tokenizer that splits there itself, as
-byte-level and word-level BPE do; one that does not is recognised, and is given whole texts.
+The library spends most of its time on words that it has seen before. Texts are therefore cut
+between words, and only the pieces that a worker does not remember go to the library. That gives the
+ids of the whole text wherever the tokenizer would split it anyway, as byte-level and word-level BPE
+do. Each kind of cut is tried on a probe first, and a tokenizer that allows none is given whole
+texts.
 """
 
 from __future__ import annotations
 
 import os
+import re
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 from functools import lru_cache
@@ -24,12 +26,17 @@ from tokenizers import Tokenizer
 from forecourt.llm import arrays
 from forecourt.llm.runtime import map_batches, text_slices
 
-REMEMBERED_WORDS = 800_000
+REMEMBERED_WORDS = 1_000_000
 LONGEST_REMEMBERED = 64
 WORDS_PER_CALL = 256
-# In UTF-8, every white space character beyond ASCII starts with one of these bytes.
-_SPACE_LEADS = (0xC2, 0xE1, 0xE2, 0xE3)
-_PROBE = "It's one of the  12,345 words,\n and (in part) état \t of the art. "
+# Where a text may be cut: the byte before the cut, and the first and second after it. In UTF-8, all
+# white space beyond ASCII starts with C2 or E1 to E3.
+_CUTS = (
+    (rb".", rb" ", rb"[^\x00-\x20\xC2\xE1-\xE3]"),
+    (rb"[A-Za-z]", rb"[.,;:!?]", rb"."),
+    (rb"[!-~]", rb"\n", rb"."),
+)
+_PROBE = "It's one of  12,345 words,\n and (in part) état \t of the art.\nSo: yes; no! Why?\n\nOK\n"
 
 
 def tokenizer_file(name: str, folder: str | None = None) -> str:
@@ -99,19 +106,33 @@ class _Encoder:
         self._id_type = id_type
         self._known: dict[bytes, bytes] = {}
 
+        self._after, self._before = np.zeros((2, 256, 256), bool)
         added = self._tokenizer.get_added_tokens_decoder().values()
-        self._starts_word = np.arange(256) > ord(" ")
-        self._starts_word[[*_SPACE_LEADS, *(token.content.encode()[0] for token in added)]] = False
+        if not any(token.rstrip for token in added):
+            for patterns in _CUTS:
+                self._try_cut(
+                    *map(_byte_set, patterns), [token.content.encode() for token in added]
+                )
+
+    def _try_cut(
+        self, previous: np.ndarray, mark: np.ndarray, following: np.ndarray, added: list[bytes]
+    ) -> None:
+        """Allow a kind of cut, unless it would touch an added token or change the probe's ids."""
+        if any(mark[list(token)].any() for token in added):
+            return
+        following[[token[0] for token in added]] = False
+        self._after[mark], self._before[mark] = previous, following
         whole = self._tokenizer.encode(_PROBE, add_special_tokens=False).ids
-        takes_spaces = any(token.rstrip or " " in token.content for token in added)
-        if takes_spaces or self.encode(pa.array([_PROBE]))[0].tolist() != whole:
-            self._starts_word[:] = False
+        if self.encode(pa.array([_PROBE]))[0].tolist() != whole:
+            self._after[mark] = False
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         data, offsets = arrays.flat_bytes(texts)
-        spaces = np.flatnonzero(data[:-1] == ord(" "))
+        places = np.flatnonzero(data[1:-1] <= ord("?")) + 1
+        rows = data[places].astype(np.int64) << 8
         is_cut = np.zeros(len(data) + 1, bool)
-        is_cut[spaces] = self._starts_word[data[spaces + 1]]
+        is_cut[places] = self._after.take(rows + data[places - 1])
+        is_cut[places] &= self._before.take(rows + data[places + 1])
         is_cut[offsets] = True
         cuts = np.flatnonzero(is_cut)
         words = arrays.binary_column(data, cuts).dictionary_encode()
@@ -144,6 +165,10 @@ class _Encoder:
         return column.to_numpy(zero_copy_only=False)
 
 
+def _byte_set(pattern: bytes) -> np.ndarray:
+    return np.array([bool(re.match(pattern, bytes([byte]), re.DOTALL)) for byte in range(256)])
+
+
 @lru_cache(maxsize=1)
 def _encoder(definition: str, id_type: np.dtype) -> _Encoder:
     """The worker's encoder, which outlives a task. Spark already runs one worker per core."""

@@ -24,7 +24,7 @@ from tests import support
 from tests.llm.support import SYLLABLES, documents, odd_rows, prose
 
 BYTES, WORDS = "byte_bpe_50k.json", "word_bpe_49k.json"
-FRAGMENTS = [*" \n\t  　\u0085\x1ć'sa1.Σİ東🙂<", "  ", "'ll", " the", "<|endoftext|>"]
+FRAGMENTS = [*" \n\t  　\u0085\x1ć'sa1.,?Σİ東🙂<", "  ", "'ll", " the", "<|endoftext|>"]
 
 
 @cache
@@ -49,7 +49,7 @@ def named_vocabulary(request, spark):
     return request.param, Vocabulary.load(spark, tokenizer_file(request.param), end_id=7)
 
 
-@settings(deadline=None, max_examples=300)
+@settings(deadline=None, max_examples=1500)
 @given(st.lists(st.lists(st.sampled_from(FRAGMENTS), max_size=14).map("".join), min_size=1))
 def test_encoding_word_by_word_equals_encoding_whole_texts(named_vocabulary, texts):
     name, vocabulary = named_vocabulary
@@ -99,7 +99,9 @@ def test_token_files_hold_every_row_in_order_with_common_ids_in_one_byte(spark,
 
     expected = [(doc_id, expected_ids(BYTES, text, 0)) for doc_id, text in rows]
     assert Counter((row.doc_id, numbers(row.ids)) for row in found) == Counter(expected)
-    assert [row.doc_id for row in found] == [*sorted(n for n, _ in rows if n is not None), None, None]
+    assert [row.doc_id for row in found] == [
+        *sorted(n for n, _ in rows if n is not None), None, None
+    ]
     assert [row.start for row in found] == [0, *accumulate(row.n_tokens for row in found[:-1])]
     counts = Counter(token for _, ids in expected for token in ids)
     by_rank = [counts[token] for token in numbers((folder / "ranks.u32").read_bytes())]
