@@ -24,11 +24,13 @@ from numpy.lib.stride_tricks import sliding_window_view
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.values import row_hash
 from forecourt.llm import arrays
 from forecourt.llm.corpus import IDENTITY, document_id, identity, text_bytes
 from forecourt.llm.runtime import map_batches, stored, text_function, text_slices
 from forecourt.llm.suffix_array import suffix_array
-from forecourt.operators.joins import lookup
+from forecourt.operators.joins import join_salted, lookup
+from forecourt.operators.skew import hot_keys_by_count
 
 # Hashing and sorting are several times faster on arrays that fit the processor's cache.
 TILE_WINDOWS = 2**15
@@ -92,8 +94,11 @@ def _suspect_segments(texts: DataFrame, window: int) -> DataFrame:
         partial(_find_segments, window),
         f"{_PLACE}, windows long, anchor long, occurrences long",
     )
-    totals = found.groupBy("anchor").agg(F.sum("occurrences").alias("total"))
-    suspects = found.join(totals.where("total > 1").hint("shuffle_hash"), "anchor", "semi")
+    counts = found.groupBy("anchor").agg(F.sum("occurrences").alias("count"))
+    repeated = stored(counts.where("count > 1"))
+    hot = hot_keys_by_count(repeated.withColumn("hash", row_hash(["anchor"])))
+    anchors = repeated.select("anchor").hint("shuffle_hash")
+    suspects = join_salted(found, anchors, "anchor", hot, "semi")
     segment = F.struct("start", "windows", "anchor")
     distinct = suspects.select(*IDENTITY, segment.alias("segment")).distinct()
     return distinct.groupBy(*IDENTITY).agg(F.collect_list("segment").alias("segments"))
