@@ -188,7 +188,7 @@ def identify_languages(docs: DataFrame, model: LanguageModel) -> DataFrame:
     Words are what stands between white space, reduced to its letters. The score is the expected
     share of the words that are in the main language; ties go to the first name. A text that is null
     or has no letter is ``und`` with score 0, as is every text if the model has learned no language.
-    Each row is judged by its text alone, so null and repeated ids are simply carried along.
+    Each row is labelled by its text alone, so null and repeated ids are simply carried along.
     """
     identified = docs.select(document_id(), _identified(docs, model).alias("found"))
     return identified.select("doc_id", "found.*")

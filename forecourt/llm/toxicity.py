@@ -163,7 +163,7 @@ def score_toxicity(docs: DataFrame, model: ToxicityModel) -> DataFrame:
     """Each row's ``doc_id`` and ``score`` from 0 to 1.
 
     The score follows how dense toxic words are, so one insult in a book hardly moves it. Null and
-    empty texts get the score of the bias alone. Each row is judged by its text, so null and
+    empty texts get the score of the bias alone. Each row is scored by its text, so null and
     repeated ids are simply carried along. Other columns are ignored.
     """
     spark = docs.sparkSession
