@@ -6,8 +6,8 @@ import re
 from dataclasses import dataclass
 from string import ascii_lowercase, ascii_uppercase
 
-# Everything but ASCII spacing, punctuation and capitals, which are lowered first.
-WORD = r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"
+# Digits, small letters and everything beyond ASCII. Capitals are lowered first.
+WORD = "[0-9a-z\x80-\U0010ffff]+"
 _LOWER = str.maketrans(ascii_uppercase, ascii_lowercase)
 
 
