@@ -19,6 +19,11 @@ def fits_broadcast(rows: DataFrame) -> bool:
     return _plan(rows).stats().sizeInBytes() <= _broadcast_limit(rows.sparkSession)
 
 
+def fits_one_task(rows: DataFrame) -> bool:
+    """Whether all inputs together stay within the limit, so that no skew among them can hurt."""
+    return _input_size(rows) <= _broadcast_limit(rows.sparkSession)
+
+
 def reads_little(rows: DataFrame) -> bool:
     """Whether all inputs together stay within a tenth of the limit, which no task would notice."""
     return _input_size(rows) * 10 <= _broadcast_limit(rows.sparkSession)
@@ -35,8 +40,7 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
 def gathered_if_small(rows: DataFrame, column: str) -> DataFrame:
     """Bring each value's rows into one task, if even all rows together would not burden it."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    is_small = _input_size(rows) <= _broadcast_limit(rows.sparkSession)
-    return rows.repartition(cores, column) if is_small else rows
+    return rows.repartition(cores, column) if fits_one_task(rows) else rows
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:

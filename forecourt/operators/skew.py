@@ -13,7 +13,7 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.values import row_hash
 from forecourt.operators.frames import join_on
-from forecourt.operators.sizes import reads_little
+from forecourt.operators.sizes import fits_one_task, reads_little
 from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import materialize
 
@@ -31,7 +31,7 @@ def stored_sample(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     Sampling skips no input, so each question put to ``rows`` themselves would read them all again.
     """
     sample = _sample(rows, columns)
-    return sample if reads_little(rows) else materialize(sample)
+    return sample.limit(0) if fits_one_task(rows) else materialize(sample)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
@@ -39,7 +39,7 @@ def hot_keys(rows: DataFrame, keys: Sequence[str]) -> HotKeys:
 
     All keys together fill all tasks, so there are fewer than two hot keys per task.
     """
-    return hot_keys_in_sample(_sample(rows, keys), keys)
+    return {} if fits_one_task(rows) else hot_keys_in_sample(_sample(rows, keys), keys)
 
 
 def hot_keys_in_sample(sample: DataFrame, keys: Sequence[str]) -> HotKeys:

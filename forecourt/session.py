@@ -27,13 +27,16 @@ SETTINGS = {
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
+# On a single machine, a job of its own only slows down the listing of monthly folders.
+LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
 
 
 def build_session(
     master: str | None = None, settings: Mapping[str, str] | None = None
 ) -> SparkSession:
     """Start or reuse a session. Leave ``master`` unset under ``spark-submit``."""
-    builder = SparkSession.builder.appName("forecourt").config(map={**SETTINGS, **(settings or {})})
+    defaults = SETTINGS | LOCAL_SETTINGS if (master or "").startswith("local") else SETTINGS
+    builder = SparkSession.builder.appName("forecourt").config(map={**defaults, **(settings or {})})
     return (builder.master(master) if master else builder).getOrCreate()
 
 
