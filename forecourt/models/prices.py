@@ -98,11 +98,14 @@ class PriceModel:
         )
 
 
-def fit_prices(sales: DataFrame, held_out_months: int = 6, min_gain: float = 0.05) -> PriceModel:
+def fit_prices(
+    sales: DataFrame, held_out_months: int = 6, min_gain: float = 0.05, kept_gain: float = 0.8
+) -> PriceModel:
     """Learn from the sales that have a model and positive figures.
 
     The correction is applied only if it lowers the median error of the last ``held_out_months``,
-    when learned without them, by the share ``min_gain``.
+    when learned without them, by the share ``min_gain``. New sales may be less like those months
+    than they seem, so no more of it is applied than it takes to keep ``kept_gain`` of that gain.
     """
     priced = materialize(
         _described(sales.where(F.isnotnull("model_id") & is_priced())).select(
@@ -120,8 +123,10 @@ def fit_prices(sales: DataFrame, held_out_months: int = 6, min_gain: float = 0.0
     trial = _fit(priced.where(~is_held_out), held_out - held_out_months)
     misses = (F.abs(_corrected(trust) / F.col("paid") - 1) for trust in TRUSTS)
     errors = trial.appraise(priced.where(is_held_out)).agg(*map(_median, misses)).first()
-    least, trust = min(zip(errors, TRUSTS, strict=True))
-    return replace(model, trust=trust) if least < (1 - min_gain) * errors[0] else model
+    gains = errors[0] - np.array(errors)
+    if gains.max() <= min_gain * errors[0]:
+        return model
+    return replace(model, trust=TRUSTS[np.argmax(gains >= kept_gain * gains.max())])
 
 
 def _fit(priced: DataFrame, held_out: int) -> PriceModel:

@@ -83,8 +83,8 @@ def test_the_price_index_follows_chains_of_models_and_ignores_their_levels(spark
     assert found == [100, pytest.approx(110), None, pytest.approx(220), None]
 
 
-@on(*SAMPLES)
-def test_predicted_revenue_beats_each_models_median_price(spark, folder):
+def prediction_errors(spark, folder: str) -> tuple[float, float]:
+    """The median errors above the watermark: of the prediction, and of each model's median."""
     rows = usable_sales(folder)
     past = rows[rows.is_past & (rows.revenue > 0)]
     found = models.unit_price_model(spark, folder).toPandas()
@@ -98,9 +98,25 @@ def test_predicted_revenue_beats_each_models_median_price(spark, folder):
         (prediction / checked.revenue - 1).abs().median()
         for prediction in (checked.predicted_revenue, median_price * checked.units_sold)
     )
+    return error, baseline_error
+
+
+@on(*SAMPLES)
+def test_predicted_revenue_beats_each_models_median_price(spark, folder):
+    error, baseline_error = prediction_errors(spark, folder)
     assert error < 0.75 * baseline_error
 
 
+def test_predictions_keep_up_when_a_third_of_all_sales_move_to_a_new_date(
+    spark, datasets, tmp_path
+):
+    rows = run_sql(datasets / "sf0.01", "FROM car_sales_source").to_pylist()
+    rows[::3] = [row | {"date_id": "DT20240815"} for row in rows[::3]]
+    folder = write_dataset(tmp_path, car_sales_source=rows, load_watermark=[("DT20240630",)])
+    error, baseline_error = prediction_errors(spark, folder)
+    assert error <= baseline_error
+
+
 def test_a_single_rise_in_prices_is_not_continued(spark):
     noise = np.random.default_rng(0).normal(1, 0.01, (48, 40))
     rows = [
