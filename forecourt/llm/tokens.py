@@ -26,7 +26,8 @@ from tokenizers import Tokenizer
 from forecourt.llm import arrays
 from forecourt.llm.runtime import map_batches, text_slices
 
-REMEMBERED_WORDS = 1_000_000
+# About 110 MB in each worker.
+REMEMBERED_WORDS = 680_000
 LONGEST_REMEMBERED = 64
 WORDS_PER_CALL = 256
 # Where a text may be cut: the byte before the cut, and the first and second after it. In UTF-8, all
