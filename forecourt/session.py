@@ -24,11 +24,19 @@ SETTINGS = {
     "spark.sql.objectHashAggregate.sortBased.fallbackThreshold": "1024",
     # Lets a task write accepted and rejected rows to two folders without sorting them first.
     "spark.sql.maxConcurrentOutputFileWriters": "3",
+    # Loads repeat their plans, and Spark would remember only the last hundred generated classes.
+    "spark.sql.codegen.cache.maxEntries": "1000",
+    # The jobs add no jars to a session, so its generated code needs no class loader of its own.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.python.sql.dataFrameDebugging.enabled": "false",
     "spark.ui.enabled": "false",
 }
-# On a single machine, a job of its own only slows down the listing of monthly folders.
-LOCAL_SETTINGS = {"spark.sql.sources.parallelPartitionDiscovery.threshold": "1024"}
+LOCAL_SETTINGS = {
+    # On a single machine, a job of its own only slows down the listing of monthly folders.
+    "spark.sql.sources.parallelPartitionDiscovery.threshold": "1024",
+    # Each sort and aggregation of a small task would otherwise clear a page of up to 64 MB.
+    "spark.buffer.pageSize": "2m",
+}
 
 
 def build_session(
