@@ -7,7 +7,8 @@ pieces occurs with fewer than g edits, so each hit is first held against its gro
 machine word. The few that pass are held against the whole item. No occurrence within the budget is
 missed.
 
-Documents are never shuffled. The items are broadcast in blocks of bounded size, one per pass.
+The items are broadcast in blocks of bounded size, one per pass over the documents. A single block
+needs no shuffle. Further passes write down only their matches, which one join adds to the rows.
 """
 
 from __future__ import annotations
@@ -17,7 +18,7 @@ import unicodedata
 from collections import defaultdict
 from collections.abc import Iterator
 from functools import cache, partial
-from itertools import chain, islice
+from itertools import chain, islice, starmap
 
 import ahocorasick
 import numpy as np
@@ -27,9 +28,11 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from forecourt.llm import arrays
-from forecourt.llm.corpus import document_id, whole_text
+from forecourt.llm.corpus import IDENTITY, document_id, identity, whole_text
 from forecourt.llm.edit_distance import least_distance, least_distances, match_masks
 from forecourt.llm.runtime import stored, text_function
+from forecourt.operators.frames import union_all
+from forecourt.operators.joins import lookup
 from forecourt.operators.running import running_sum, with_earlier_totals
 
 PIECES_PER_GROUP = 3
@@ -163,16 +166,23 @@ def _with_matches(
 ) -> DataFrame:
     if not 0 <= error_rate < 1 or min(min_length, block_length) < 1:
         raise ValueError("need 0 <= error_rate < 1, and a positive min_length and block_length")
-    spark = docs.sparkSession
-    nothing = F.array().cast(_MATCHES)
-    rows = docs.select(row.alias("row"), whole_text().alias("text"), nothing.alias("matches"))
-    for number, (item_ids, items) in enumerate(_blocks(benchmark, min_length, block_length)):
+    spark, nothing = docs.sparkSession, F.array().cast(_MATCHES)
+
+    def matches_of(item_ids: list[int | None], items: list[str]) -> Column:
         matcher = spark.sparkContext.broadcast(ItemMatcher(item_ids, items, error_rate))
-        match = text_function(spark, partial(_matches, matcher), _MATCHES)
-        # Ending the previous pass keeps a task from holding more than one block.
-        rows = stored(rows) if number else rows
-        rows = rows.withColumn("matches", F.concat("matches", match("text")))
-    return rows
+        return text_function(spark, partial(_matches, matcher), _MATCHES)(whole_text())
+
+    def noted(matches: Column) -> DataFrame:
+        found = docs.select(*identity(), matches.alias("matches"))
+        return stored(found.select(*IDENTITY, F.explode("matches").alias("match")).distinct())
+
+    passes = starmap(matches_of, _blocks(benchmark, min_length, block_length))
+    rows = docs.select(*identity(), row.alias("row"), next(passes, nothing).alias("matches"))
+    if further := list(map(noted, passes)):
+        more = union_all(further).groupBy(*IDENTITY).agg(F.collect_list("match").alias("more"))
+        together = F.concat("matches", F.coalesce("more", nothing))
+        rows = lookup(rows, stored(more), IDENTITY).withColumn("matches", together)
+    return rows.select("row", "matches")
 
 
 def _blocks(

@@ -11,8 +11,10 @@ from hypothesis import strategies as st
 
 from forecourt.llm.decontamination import ItemMatcher, drop_contaminated, find_contamination
 from forecourt.llm.edit_distance import least_distance, least_distances, match_masks
+from forecourt.llm.runtime import stored
 from tests.llm.support import by_id, documents, odd_rows, prose, table
-from tests.support import bag, plan_of
+from tests.support import AS_IF_LARGE, bag, plan_of
+from tests.support import settings as session_settings
 
 # The test items are made up, and so are their deliberately garbled copies.
 ITEM, OTHER_ITEM = prose(1, 30), prose(2, 25, "de")
@@ -103,6 +105,23 @@ def test_dropping_keeps_clean_rows_whole_and_matches_each_text_once(spark):
     assert len(re.findall(r"^\(\d+\) ArrowEvalPython", once, re.MULTILINE)) == 1
 
 
+@pytest.mark.parametrize("sizes", [{}, AS_IF_LARGE])
+def test_further_passes_store_their_matches_and_never_the_documents(spark, monkeypatch, sizes):
+    written = []
+
+    def watched(rows):
+        written.append(stored(rows))
+        return written[-1]
+
+    monkeypatch.setattr("forecourt.llm.decontamination.stored", watched)
+    clean = documents(spark, odd_rows(100))
+    leaks = documents(spark, [(1, ITEM), (906, OTHER_ITEM), *[(None, OTHER_ITEM)] * 50])
+    items = benchmark(spark, [(1, ITEM), (2, OTHER_ITEM)])
+    with session_settings(spark, sizes):
+        assert bag(drop_contaminated(clean.union(leaks), items, block_length=100)) == bag(clean)
+    assert [rows.count() for rows in written] == [2, 2]
+
+
 def test_either_table_may_be_empty(spark):
     docs, items = documents(spark, [(1, ITEM)]), benchmark(spark, [(1, ITEM)])
     assert find_contamination(documents(spark, []), items).collect() == []
