@@ -1,8 +1,9 @@
 """The forward-backward algorithm of a linear-chain model, for chains of millions of steps.
 
 A step-by-step loop would be far too slow in Python. The chain is folded into about as many lanes as
-each has steps, and all lanes advance together. A first sweep finds how each lane carries every
-state across itself, which gives the exact state at the start of each lane for a second sweep.
+each has steps, and all lanes advance together from a guessed state. Each is then swept again from
+the state in which the one before it ended, until all of them join up. A chain soon forgets how it
+began, so that mostly takes a few steps; at worst it takes one sweep per lane.
 """
 
 from __future__ import annotations
@@ -12,6 +13,10 @@ from dataclasses import dataclass
 
 import numpy as np
 
+# Probabilities that differ by less than this share count as equal.
+ROUNDING = 1e-12
+STEPS_PER_COMPARISON = 8
+
 
 @dataclass(frozen=True)
 class Chain:
@@ -41,26 +46,37 @@ class Chain:
 
 
 def _messages(emissions: np.ndarray, transitions: np.ndarray) -> np.ndarray:
+    steps = _in_lanes(emissions)
+    n_steps, n_states, n_lanes = steps.shape
+    messages = np.zeros((n_steps + 1, n_states, n_lanes))
+    _sweep(steps, transitions, np.ones((n_states, n_lanes)), messages)
+    starts, ends = messages[0], messages[-1]
+    while len(gaps := np.flatnonzero(_differ(ends[:, :-1], starts[:, 1:]))):
+        before, after = slice(gaps[0], gaps[-1] + 1), slice(gaps[0] + 1, gaps[-1] + 2)
+        _sweep(steps[..., after], transitions, ends[:, before], messages[..., after])
+    return messages[:-1].transpose(2, 0, 1).reshape(-1, n_states)[: len(emissions)]
+
+
+def _in_lanes(emissions: np.ndarray) -> np.ndarray:
+    """The emissions by step within a lane, state and lane. The last lane is filled up with ones."""
     length, n_states = emissions.shape
     n_steps = math.isqrt(length) + 1
-    n_lanes = -(-length // n_steps)
-    padded = np.ones((n_lanes * n_steps, n_states))
-    padded[:length] = emissions
-    steps = np.ascontiguousarray(padded.reshape(n_lanes, n_steps, n_states).transpose(1, 2, 0))
-
-    across = np.repeat(np.eye(n_states)[:, :, None], n_lanes, axis=2)
-    for step in steps:
-        emitted = (across * step[:, None]).reshape(n_states, -1)
-        across = (transitions.T @ emitted).reshape(across.shape)
-        across /= across.sum(axis=(0, 1))
-
-    state = np.ones((n_states, n_lanes))
-    for lane in range(1, n_lanes):
-        carried = across[:, :, lane - 1] @ state[:, lane - 1]
-        state[:, lane] = carried / carried.sum()
-
-    for step in steps:
+    padded = np.concatenate([emissions, np.ones((-length % n_steps, n_states))])
+    return np.ascontiguousarray(padded.reshape(-1, n_steps, n_states).transpose(1, 2, 0))
+
+
+def _sweep(
+    steps: np.ndarray, transitions: np.ndarray, state: np.ndarray, messages: np.ndarray
+) -> None:
+    """Overwrite ``messages`` from a new first ``state``, for as long as that changes them."""
+    for number, step in enumerate(steps):
+        if number % STEPS_PER_COMPARISON == 0 and not _differ(state, messages[number]).any():
+            return
+        messages[number] = state
         following = transitions.T @ (state * step)
-        step[:] = state
         state = following / following.sum(axis=0)
-    return steps.transpose(2, 0, 1).reshape(-1, n_states)[:length]
+    messages[-1] = state
+
+
+def _differ(state: np.ndarray, other: np.ndarray) -> np.ndarray:
+    return (abs(state - other) > ROUNDING * other).any(axis=0)

@@ -39,6 +39,28 @@ def test_forward_backward_equals_the_sum_over_all_paths(length):
     assert chain.expected_transitions() == pytest.approx(pairs / states[0].sum())
 
 
+@pytest.mark.parametrize(
+    ("n_states", "evidence", "switching"), [(60, 3.0, 1e-3), (4, 0.3, 1e-3), (4, 0.001, 1e-9)]
+)
+def test_lanes_join_up_however_slowly_the_chain_forgets(n_states, evidence, switching):
+    chance = np.random.default_rng(0)
+    emissions = np.exp(evidence * chance.normal(size=(2000, n_states)))
+    emissions[0, 0] = 100
+    transitions = np.eye(n_states) + switching * chance.random((n_states, n_states))
+
+    def step_by_step(steps, moves):
+        states = [np.ones(n_states)]
+        for step in steps[:-1]:
+            following = (states[-1] * step) @ moves
+            states.append(following / following.sum())
+        return np.array(states)
+
+    chain = Chain.solve(emissions, transitions)
+    backward = step_by_step(emissions[::-1], transitions.T)[::-1]
+    np.testing.assert_allclose(chain.forward, step_by_step(emissions, transitions), rtol=1e-9)
+    np.testing.assert_allclose(chain.backward, backward, rtol=1e-9)
+
+
 def test_code_switched_text_is_labelled_word_by_word(spark, model):
     mixed = f"{prose(500, 30, 'en')} 42 {prose(501, 12, 'es')}\n{prose(502, 58, 'de')}"
     found = by_id(identify_languages(documents(spark, [(1, mixed)]), model))[1]
