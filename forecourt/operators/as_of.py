@@ -14,6 +14,8 @@ from forecourt.functions.sales import revenue_per_unit
 from forecourt.operators.dimensions import Dimensions
 from forecourt.operators.frames import max_value
 from forecourt.operators.joins import lookup_each
+from forecourt.operators.sizes import fits_broadcast
+from forecourt.operators.skew import stored_sample
 from forecourt.schemas import FIGURES, HISTORY_FACT, ID_COLUMNS, Dimension
 from forecourt.sources.scratch import materialize
 
@@ -25,10 +27,13 @@ def with_versions_as_of(sales: DataFrame, histories: Dimensions) -> DataFrame:
     structs named like ``dealer_then`` and ``dealer_now``, which are null if there is no version.
     """
     timelines = {d: materialize(_timelines(versions, d)) for d, versions in histories.items()}
-    joined = lookup_each(sales, [(rows.drop("length"), d.id) for d, rows in timelines.items()])
+    is_shuffled = not all(map(fits_broadcast, timelines.values()))
+    sample = stored_sample(sales, {d.id for d in timelines}) if is_shuffled else None
+    # Each array is searched and dropped at once, or the next shuffle would copy it for every sale.
     for dimension, rows in timelines.items():
-        joined = _search(joined, dimension, longest=max_value(rows, "length") or 0)
-    return joined
+        joined = lookup_each(sales, [(rows.drop("length"), dimension.id)], sample=sample)
+        sales = _search(joined, dimension, longest=max_value(rows, "length") or 0)
+    return sales
 
 
 def with_names_as_of(sales: DataFrame, versions: DataFrame, dimension: Dimension) -> DataFrame:

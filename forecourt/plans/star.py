@@ -2,8 +2,6 @@
 
 from __future__ import annotations
 
-from functools import partial
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -11,6 +9,7 @@ from forecourt.audits.star import broken_keys
 from forecourt.operators.as_of import history_facts
 from forecourt.operators.dimensions import (
     Dimensions,
+    distinct_members,
     first_dimension,
     latest_members,
     lowest_keys,
@@ -114,10 +113,9 @@ def extend_wide(sales: DataFrame, dimensions: Dimensions, wide: Table) -> None:
 
     Only the months that hold one of its dates or an outdated name are rewritten.
     """
-    dates, names = materialize(sales.select("date_id").distinct()), _latest_names(sales)
-    folders = set(folders_on_dates(wide, dates))
-    for dimension, latest in names.items():
-        folders.update(wide.folders_holding(partial(_outdated, dimension, latest)))
+    dates, names = materialize(sales.select("date_id").distinct()), _new_names(sales, wide.read())
+    outdated = wide.folders_holding(lambda rows: _renamed(rows, names).where("is_updated"))
+    folders = {*folders_on_dates(wide, dates), *outdated}
     older = _renamed(lookup(wide.read_paths(folders), dates, "date_id", "anti"), names)
     keys = {dimension: lowest_keys(rows, dimension) for dimension, rows in dimensions.items()}
     added = Star(materialize(facts_of(sales, keys, null_safe=True)), dimensions).wide()
@@ -138,7 +136,16 @@ def _renamed(rows: DataFrame, latest: Dimensions) -> DataFrame:
     return renamed.select(*rows.columns, (names != F.col("old_names")).alias("is_updated"))
 
 
-def _outdated(dimension: Dimension, latest: DataFrame, rows: DataFrame) -> DataFrame:
-    """Reduce wide rows to their distinct members, so that no row is shuffled to find a rename."""
-    others = set(WIDE.names).difference(dimension.member_columns)
-    return _renamed(rows.drop(*others).distinct(), {dimension: latest}).where("is_updated")
+def _new_names(sales: DataFrame, rows: DataFrame) -> Dimensions:
+    """The latest names in ``sales`` of just those members that some wide row names differently.
+
+    They are usually few enough for a broadcast, so that no row is shuffled to be renamed.
+    """
+    latest = _latest_names(sales)
+
+    def changed(dimension: Dimension) -> DataFrame:
+        members = materialize_if_large(distinct_members(rows, dimension))
+        renamed = _renamed(members, {dimension: latest[dimension]}).where("is_updated")
+        return materialize(distinct_members(renamed, dimension))
+
+    return run_concurrently(sales.sparkSession, changed, latest)

@@ -113,7 +113,9 @@ class Table:
         folders = self.version().paths if among is None else among
         if not folders:
             return []
-        folder = F.regexp_replace("_metadata.file_path", "[^/]*$", "")
+        # This runs for every row, where a regular expression would cost far more than the scan.
+        file = F.col("_metadata.file_path")
+        folder = F.left(file, F.length(file) - F.length(F.substring_index(file, "/", -1)))
         found = select(self.read_paths(folders).withColumn("_folder", folder)).select("_folder")
         held = {unquote(uri).replace(":///", ":/", 1) for (uri,) in found.distinct().collect()}
 

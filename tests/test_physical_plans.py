@@ -7,17 +7,18 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
+from forecourt.operators.as_of import with_versions_as_of
 from forecourt.operators.deliveries import check_lines
 from forecourt.operators.facts import facts_of, latest_facts
 from forecourt.operators.keys import greatest_keys
 from forecourt.operators.merge import merge_rows
-from forecourt.plans.by_date import on_dates
+from forecourt.plans.by_date import on_dates, period_of
 from forecourt.plans.facts import load_facts
 from forecourt.queries.dataset import BRONZE, DELIVERIES, FACT, Dataset
 from forecourt.reports.dealers import branch_pareto
 from forecourt.reports.sales import branch_years
-from forecourt.schemas import FACT_KEYS, STRING, schema_of
-from tests.support import MONDAY, frame, plan_of
+from forecourt.schemas import FACT_KEYS, RENAMABLE_DIMENSIONS, STRING, schema_of
+from tests.support import MONDAY, frame, plan_of, sale, sales
 
 
 @pytest.fixture
@@ -107,3 +108,27 @@ def test_a_salted_lookup_does_not_widen_the_scan(spark, awkward, nothing_is_smal
 
 def test_ranking_all_branches_does_not_gather_them_in_one_task(data):
     assert "SinglePartition" not in plan_of(branch_pareto(data.star()))
+
+
+def test_finding_folders_runs_no_regular_expression_on_each_row(spark, warehouse):
+    warehouse.bronze.replace(sales(spark, sale(), sale(date_id="DT20240201")))
+    plans = []
+
+    def february(rows):
+        plans.append(plan_of(rows))
+        return rows.where("date_id = 'DT20240201'")
+
+    assert list(map(period_of, warehouse.bronze.folders_holding(february))) == ["2024-02"]
+    assert "regexp" not in plans[0]
+
+
+def test_no_sale_is_shuffled_with_all_versions_of_its_member(spark, nothing_is_small):
+    sold = sales(spark, sale(), sale(date_id="DT20240201", branch_name="South"))
+    since = F.col("date_id").alias("valid_from")
+    named = with_versions_as_of(
+        sold, {d: sold.select(*d.member_columns, since) for d in RENAMABLE_DIMENSIONS}
+    )
+    shuffles = re.findall(r"^\(\d+\) Exchange\nInput.*revenue.*", plan_of(named), re.MULTILINE)
+    assert len(shuffles) == 2
+    assert not any("_timeline" in columns for columns in shuffles)
+    assert sorted(row.branch_then.branch_name for row in named.collect()) == ["North", "South"]
