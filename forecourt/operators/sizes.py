@@ -7,6 +7,7 @@ Spark derives from the files a DataFrame reads. A source of unknown size counts
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from forecourt.sources.scratch import materialize
 
@@ -37,10 +38,11 @@ def on_all_cores(rows: DataFrame) -> DataFrame:
     return rows.hint("rebalance")
 
 
-def gathered_if_small(rows: DataFrame, column: str) -> DataFrame:
-    """Bring each value's rows into one task, if even all rows together would not burden it."""
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores, column) if fits_one_task(rows) else rows
+def gathered(rows: DataFrame, column: str) -> DataFrame:
+    """Bring each value's rows into one task, or into several if they exceed the advisory size."""
+    if fits_one_task(rows):
+        return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism, column)
+    return rows.hint("rebalance", F.col(column))
 
 
 def materialize_if_large(rows: DataFrame) -> DataFrame:

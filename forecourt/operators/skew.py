@@ -6,12 +6,13 @@ same whichever keys it picks.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Iterable, Mapping, Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from forecourt.functions.values import row_hash
+from forecourt.functions.values import row_hash, sum_or_zero
 from forecourt.operators.frames import join_on
 from forecourt.operators.sizes import fits_one_task, reads_little
 from forecourt.session import shuffle_partitions
@@ -20,6 +21,9 @@ from forecourt.sources.scratch import materialize
 SAMPLE_FRACTION = 0.01
 MIN_SAMPLED_ROWS = 20
 COPIES_PER_TASK = 100_000
+GROUPS_PER_TASK = 250_000
+# By default Spark writes a shuffle to this many tasks without first sorting it in memory.
+STREAMED_SHUFFLE_TASKS = 200
 
 # The ``row_hash`` of each hot key, with the number of tasks that its rows would fill.
 HotKeys = dict[int, float]
@@ -84,6 +88,25 @@ def with_group_totals(
     return rows.where(~is_hot).withColumns(windowed).unionByName(with_summary)
 
 
+def totals_by(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFrame:
+    """One row of ``totals`` per value of the ``keys``, where most values have only a few rows.
+
+    A plain aggregation would hold nearly all that a task reads in a hash table. So the rows are
+    first dealt out to as many tasks as their number calls for, and only hot keys are aggregated
+    map-side. That reads large ``rows`` twice, or three times if a key is hot.
+    """
+    if fits_one_task(rows):
+        return rows.groupBy(*keys).agg(*totals)
+    counts = materialize(_sample(rows, keys).groupBy(row_hash(keys).alias("hash")).count())
+    (sampled,) = counts.agg(sum_or_zero("count")).first()
+    tasks = _tasks_for(rows.sparkSession, sampled / SAMPLE_FRACTION)
+    hot = hot_keys_by_count(counts)
+
+    is_hot = row_hash(keys).isin(*hot)
+    ordinary = rows.where(~is_hot).repartition(tasks, *keys).groupBy(*keys).agg(*totals)
+    return ordinary.union(rows.where(is_hot).groupBy(*keys).agg(*totals)) if hot else ordinary
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, and drop that column.
 
@@ -108,3 +131,8 @@ def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
 
 def _sample(rows: DataFrame, columns: Iterable[str]) -> DataFrame:
     return rows.select(*columns).sample(SAMPLE_FRACTION, seed=0)
+
+
+def _tasks_for(spark: SparkSession, groups: float) -> int:
+    wanted = max(math.ceil(groups / GROUPS_PER_TASK), spark.sparkContext.defaultParallelism)
+    return min(wanted, max(shuffle_partitions(spark), STREAMED_SHUFFLE_TASKS))

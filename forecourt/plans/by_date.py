@@ -15,7 +15,7 @@ from forecourt.functions.dates import OTHER_PERIOD, is_above, period
 from forecourt.operators.frames import union_all, with_origin
 from forecourt.operators.joins import lookup
 from forecourt.operators.running import running_sum, with_earlier_totals
-from forecourt.operators.sizes import gathered_if_small
+from forecourt.operators.sizes import gathered
 from forecourt.schemas import INT, SALE_DATE, STRING, schema_of
 from forecourt.sources.files import escape_glob
 from forecourt.sources.scratch import scratch_scope
@@ -29,11 +29,12 @@ MAX_ROWS_PER_TASK = 10_000_000
 def by_month(table: Table) -> Table:
     """A handle that writes sales to one ``period`` folder per month.
 
-    Large writes are not shuffled for this: each task adds a file to each month that it holds.
+    The rows are shuffled by month first. Otherwise each task would sort all that it has read, and
+    add a file, however small, to each month that it holds.
     """
 
     def arrange(sales: DataFrame) -> DataFrame:
-        return gathered_if_small(sales.withColumn("period", period()), "period")
+        return gathered(sales.withColumn("period", period()), "period")
 
     return table.partitioned_by("period", arrange)
 
@@ -44,7 +45,7 @@ def facts_by_month(table: Table, dates: DataFrame) -> Table:
     def arrange(facts: DataFrame) -> DataFrame:
         months = dates.select(SALE_DATE.key, period().alias("period"))
         labelled = lookup(facts, months, SALE_DATE.key).fillna(OTHER_PERIOD, "period")
-        return gathered_if_small(labelled, "period")
+        return gathered(labelled, "period")
 
     return table.partitioned_by("period", arrange)
 

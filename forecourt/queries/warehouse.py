@@ -9,6 +9,8 @@ from forecourt.functions.dates import is_above, is_up_to
 from forecourt.functions.values import wide_sum
 from forecourt.operators.as_of import with_versions_as_of
 from forecourt.operators.frames import union_all
+from forecourt.operators.sizes import materialize_if_large
+from forecourt.operators.skew import totals_by
 from forecourt.operators.star import Star
 from forecourt.plans.load import (
     STAGES,
@@ -168,8 +170,6 @@ def warehouse_restatement(spark: SparkSession, folder: str) -> DataFrame:
     totals = [
         f"{one}_{moment}" for one in ("facts", "revenue", "units") for moment in ("before", "after")
     ]
-    return (
-        union_all([figures(data.star(), "before"), figures(warehouse.read_star(), "after")])
-        .groupBy(*ID_COLUMNS)
-        .agg(*(F.coalesce(wide_sum(name), F.lit(0)).alias(name) for name in totals))
-    )
+    both = union_all([figures(data.star(), "before"), figures(warehouse.read_star(), "after")])
+    sums = (F.coalesce(wide_sum(name), F.lit(0)).alias(name) for name in totals)
+    return totals_by(materialize_if_large(both), ID_COLUMNS, *sums)
