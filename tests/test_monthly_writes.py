@@ -3,9 +3,15 @@
 from __future__ import annotations
 
 import pytest
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tests.support import bag, sale, sales, settings
+from forecourt.operators.dimensions import first_dimension
+from forecourt.operators.silver import to_silver
+from forecourt.plans.facts import load_facts
+from forecourt.schemas import DIMENSIONS, STRING
+from forecourt.sources.scratch import materialize
+from tests.support import MANY_TASKS, bag, sale, sales, settings
 
 pytestmark = pytest.mark.usefixtures("nothing_is_small")
 
@@ -22,3 +28,19 @@ def test_a_small_month_is_gathered_and_a_crowded_one_is_split(spark, warehouse):
     assert files.total() == ROWS
     assert [rows for (day, _), rows in files.items() if day == "DT20240201"] == [30]
     assert max(files.values()) < ROWS / 3
+
+
+@pytest.fixture
+def two_months(spark) -> DataFrame:
+    """Forty days with one sale each, scattered over several files."""
+    days = [f"DT2024{month:02}{day:02}" for month in (1, 2) for day in range(1, 21)]
+    return materialize(sales(spark, *(sale(date_id=day) for day in days)).repartition(4))
+
+
+def test_a_fact_merge_writes_one_file_per_month(spark, warehouse, two_months):
+    dimensions = {d: materialize(first_dimension(to_silver(two_months), d)) for d in DIMENSIONS}
+    load_facts(two_months, dimensions, warehouse.fact)
+    with settings(spark, MANY_TASKS):
+        load_facts(two_months, dimensions, warehouse.fact, warehouse.fact_conflicts)
+    assert bag(warehouse.fact.read(outcome=STRING), "outcome") == {"matched": 40}
+    assert len(warehouse.fact.read().inputFiles()) == 2
