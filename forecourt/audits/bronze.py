@@ -9,10 +9,11 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.dates import is_up_to
 from forecourt.functions.values import checksum, row_hash, sum_or_zero
-from forecourt.operators.frames import count_copies, union_all
+from forecourt.operators.frames import union_all
 from forecourt.operators.joins import lookup
 from forecourt.operators.running import running_max, with_earlier_totals
 from forecourt.operators.sizes import materialize_if_large
+from forecourt.operators.skew import count_copies
 from forecourt.schemas import BRONZE, ID_COLUMNS, SALE_COLUMNS
 from forecourt.sources.scratch import materialize
 
@@ -57,9 +58,9 @@ def missed_rows(source: DataFrame, bronze: DataFrame, watermark: str | None) ->
     shortfall = (F.col("in_source") - F.col("in_bronze")).alias("missing_copies")
     missing = materialize(copies.select(*SALE_COLUMNS, shortfall).where("missing_copies > 0"))
 
-    wanted = missing.select(*ID_COLUMNS)
-    namesakes = lookup(copied.select(*ID_COLUMNS), wanted, ID_COLUMNS, "semi", null_safe=True)
-    found = materialize_if_large(namesakes.distinct().withColumn("has_namesake", F.lit(True)))
+    per_ids = count_copies(ID_COLUMNS, missing=missing, copied=copied)
+    namesakes = per_ids.where("missing > 0 AND copied > 0").select(*ID_COLUMNS)
+    found = materialize_if_large(namesakes.withColumn("has_namesake", F.lit(True)))
     cause = F.when(F.isnull("date_id"), "undated").when(F.col("has_namesake"), "differs")
     return lookup(missing, found, ID_COLUMNS, null_safe=True).select(
         *missing.columns, cause.otherwise("late").alias("cause")

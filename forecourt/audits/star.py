@@ -9,8 +9,9 @@ from pyspark.sql import functions as F
 
 from forecourt.functions.values import all_present, any_of, sum_or_zero
 from forecourt.operators.facts import facts_of, with_members
-from forecourt.operators.frames import count_copies, local_frame, union_all
+from forecourt.operators.frames import local_frame, union_all
 from forecourt.operators.sizes import materialize_if_large
+from forecourt.operators.skew import count_copies
 from forecourt.operators.star import Star
 from forecourt.schemas import FACT_KEYS, FIGURES, SALE_DATE, STRING, schema_of
 

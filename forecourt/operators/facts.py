@@ -8,10 +8,10 @@ from pyspark.sql import functions as F
 from forecourt.functions.sales import revenue_per_unit
 from forecourt.functions.values import all_of, row_hash
 from forecourt.operators.dimensions import Dimensions, lowest_keys
-from forecourt.operators.frames import count_copies, join_on, union_all
+from forecourt.operators.frames import join_on, union_all
 from forecourt.operators.joins import lookup_each
 from forecourt.operators.merge import INSERTED, both_sides
-from forecourt.operators.skew import hot_keys
+from forecourt.operators.skew import count_copies, hot_keys
 from forecourt.schemas import FACT_KEYS, FIGURES, ID_COLUMNS
 
 UPDATED = "updated"

@@ -55,16 +55,3 @@ def local_frame(spark: SparkSession, rows: Iterable[Sequence], schema: StructTyp
     records = [dict(zip(schema.names, row, strict=True)) for row in rows]
     one_row = spark.range(1, numPartitions=1)
     return one_row.select(F.inline(nested_literal(records, ArrayType(schema))))
-
-
-def count_copies(on: Sequence[str], **frames: DataFrame) -> DataFrame:
-    """One row per distinct value of ``on``, with the number of its rows in each named frame.
-
-    This compares multisets in a single aggregation: null equals null, and repeated rows collapse
-    before the shuffle.
-    """
-    tagged = union_all(
-        frame.select(*on, F.lit(side).alias("_side")) for side, frame in enumerate(frames.values())
-    )
-    counts = (F.count_if(F.col("_side") == side).alias(name) for side, name in enumerate(frames))
-    return tagged.groupBy(*on).agg(*counts)

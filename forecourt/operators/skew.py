@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.values import row_hash, sum_or_zero
-from forecourt.operators.frames import join_on
+from forecourt.operators.frames import join_on, union_all
 from forecourt.operators.sizes import fits_one_task, reads_little
 from forecourt.session import shuffle_partitions
 from forecourt.sources.scratch import materialize
@@ -107,6 +107,19 @@ def totals_by(rows: DataFrame, keys: Sequence[str], *totals: Column) -> DataFram
     return ordinary.union(rows.where(is_hot).groupBy(*keys).agg(*totals)) if hot else ordinary
 
 
+def count_copies(on: Sequence[str], **frames: DataFrame) -> DataFrame:
+    """One row per distinct value of ``on``, with the number of its rows in each named frame.
+
+    This compares multisets in a single shuffle: null equals null, and very frequent rows collapse
+    before it.
+    """
+    tagged = union_all(
+        frame.select(*on, F.lit(side).alias("_side")) for side, frame in enumerate(frames.values())
+    )
+    counts = (F.count_if(F.col("_side") == side).alias(name) for side, name in enumerate(frames))
+    return totals_by(tagged, on, *counts)
+
+
 def repeat_rows(rows: DataFrame, copies: str) -> DataFrame:
     """Repeat each row as often as its column ``copies`` says, and drop that column.
 

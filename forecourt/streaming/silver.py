@@ -6,8 +6,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from forecourt.operators.frames import count_copies
 from forecourt.operators.silver import to_silver
+from forecourt.operators.skew import count_copies
 from forecourt.plans.by_date import on_dates
 from forecourt.schemas import SALE_COLUMNS, STREAMED_SILVER
 from forecourt.sources.scratch import materialize
