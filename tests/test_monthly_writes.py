@@ -9,7 +9,9 @@ from pyspark.sql import functions as F
 from forecourt.operators.dimensions import first_dimension
 from forecourt.operators.silver import to_silver
 from forecourt.plans.facts import load_facts
+from forecourt.plans.load import run_slice_load
 from forecourt.schemas import DIMENSIONS, STRING
+from forecourt.sources.sales import FrameSource
 from forecourt.sources.scratch import materialize
 from tests.support import MANY_TASKS, bag, sale, sales, settings
 
@@ -44,3 +46,10 @@ def test_a_fact_merge_writes_one_file_per_month(spark, warehouse, two_months):
         load_facts(two_months, dimensions, warehouse.fact, warehouse.fact_conflicts)
     assert bag(warehouse.fact.read(outcome=STRING), "outcome") == {"matched": 40}
     assert len(warehouse.fact.read().inputFiles()) == 2
+
+
+def test_a_slice_load_writes_one_file_per_month_and_layer(warehouse, two_months):
+    run_slice_load(warehouse, FrameSource(two_months.drop("loaded_at")))
+    for table in (warehouse.bronze, warehouse.silver, warehouse.fact):
+        assert table.read().count() == 40
+        assert len(table.read().inputFiles()) == 2
