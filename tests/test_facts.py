@@ -31,6 +31,7 @@ from forecourt.schemas import (
     SALE_DATE,
     STRING,
 )
+from forecourt.sources.catalog import drop_namespace
 from tests.support import Stopped, bag, frame, sale, sales, stopping_before_publish
 
 
@@ -177,7 +178,15 @@ def test_a_refresh_that_fails_validation_publishes_nothing(spark, gold, monkeypa
     assert {len(table.history()) for table in (gold.fact, *gold.dimensions.values())} == {1}
 
 
-def test_the_catalog_can_be_set_up_again(spark, datasets, tmp_path):
+@pytest.fixture
+def plain_namespaces(spark):
+    """Give the names without a prefix back afterwards, since all tests share one catalog."""
+    yield
+    for name in ("silver", "gold"):
+        drop_namespace(spark, name)
+
+
+def test_the_catalog_can_be_set_up_again(spark, datasets, tmp_path, plain_namespaces):
     folder = str(datasets / "sf0.001")
     first, second = (bag(catalog_setup(spark, folder, str(tmp_path))) for _ in range(2))
     assert first == second
