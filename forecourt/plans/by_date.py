@@ -29,14 +29,14 @@ MAX_ROWS_PER_TASK = 10_000_000
 def by_month(table: Table) -> Table:
     """A handle that writes sales to one ``period`` folder per month.
 
-    The rows are shuffled by month first. Otherwise each task would sort all that it has read, and
-    add a file, however small, to each month that it holds.
+    The rows are shuffled by month first. Otherwise each task would add a file, however small, to
+    each month that it holds. They are not sorted, so a large month takes no more memory.
     """
 
     def arrange(sales: DataFrame) -> DataFrame:
         return gathered(sales.withColumn("period", period()), "period")
 
-    return table.partitioned_by("period", arrange)
+    return table.partitioned_by("period", arrange, unsorted=True)
 
 
 def facts_by_month(table: Table, dates: DataFrame) -> Table:
@@ -47,7 +47,7 @@ def facts_by_month(table: Table, dates: DataFrame) -> Table:
         labelled = lookup(facts, months, SALE_DATE.key).fillna(OTHER_PERIOD, "period")
         return gathered(labelled, "period")
 
-    return table.partitioned_by("period", arrange)
+    return table.partitioned_by("period", arrange, unsorted=True)
 
 
 def period_of(folder: str) -> str | None:

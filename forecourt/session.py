@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterable, Mapping
+from collections.abc import Callable, Iterable, Iterator, Mapping
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
 from contextvars import copy_context
+from threading import Lock
 from typing import TypeVar
 
 from pyspark import inheritable_thread_target
@@ -37,6 +39,13 @@ LOCAL_SETTINGS = {
     # Each sort and aggregation of a small task would otherwise clear a page of up to 64 MB.
     "spark.buffer.pageSize": "2m",
 }
+# Each open Parquet file has buffers of its own, so a task must not open any number of them.
+MAX_OPEN_FILES = 32
+
+_OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+# Per session: how many unsorted writes are running, and its own setting from before the first.
+_running_writes: dict[SparkSession, tuple[int, str]] = {}
+_running_writes_lock = Lock()
 
 
 def build_session(
@@ -54,6 +63,28 @@ def shuffle_partitions(spark: SparkSession) -> int:
     return int(initial or spark.conf.get("spark.sql.shuffle.partitions"))
 
 
+@contextmanager
+def unsorted_writes(spark: SparkSession) -> Iterator[None]:
+    """Let each task of a partitioned write stream its rows to their folders, instead of sorting.
+
+    A task that reaches ``MAX_OPEN_FILES`` folders sorts the rest of its rows. Spark has this only
+    as a setting of the session, which is put back when the last of overlapping writes has ended.
+    """
+    with _running_writes_lock:
+        running, own = _running_writes.get(spark) or (0, spark.conf.get(_OPEN_FILES))
+        spark.conf.set(_OPEN_FILES, max(int(own), MAX_OPEN_FILES))
+        _running_writes[spark] = running + 1, own
+    try:
+        yield
+    finally:
+        with _running_writes_lock:
+            running, own = _running_writes.pop(spark)
+            if running > 1:
+                _running_writes[spark] = running - 1, own
+            else:
+                spark.conf.set(_OPEN_FILES, own)
+
+
 def run_concurrently(
     spark: SparkSession, job: Callable[[Item], Result], items: Iterable[Item]
 ) -> dict[Item, Result]:

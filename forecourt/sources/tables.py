@@ -15,6 +15,7 @@ import dataclasses
 import logging
 import posixpath
 from collections.abc import Callable, Iterable, Sequence
+from contextlib import nullcontext
 from datetime import datetime, timezone
 from itertools import chain
 from urllib.parse import unquote
@@ -25,6 +26,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StructType
 
 from forecourt.schemas import conform, schema_of
+from forecourt.session import unsorted_writes
 from forecourt.sources import catalog
 from forecourt.sources.files import Files, escape_glob, unescape_glob
 from forecourt.sources.versions import Version, Versions
@@ -46,6 +48,7 @@ class Table:
         self._step: dict[str, int] = {}
         self._subfolders: list[str] = []
         self._arrange: Callable[[DataFrame], DataFrame] = lambda rows: rows
+        self._unsorted = False
 
     # Versions
 
@@ -232,13 +235,16 @@ class Table:
 
     # Handles that write in a special way
 
-    def partitioned_by(self, column: str, arrange: Callable[[DataFrame], DataFrame]) -> Table:
+    def partitioned_by(
+        self, column: str, arrange: Callable[[DataFrame], DataFrame], unsorted: bool = False
+    ) -> Table:
         """A handle that writes one subfolder per value of ``column``.
 
         ``arrange`` adds that column to the rows, and decides which task writes which of them.
+        If it leaves a task's rows ``unsorted``, they are streamed; see ``unsorted_writes``.
         """
         handle = copy.copy(self)
-        handle._subfolders, handle._arrange = [column], arrange
+        handle._subfolders, handle._arrange, handle._unsorted = [column], arrange, unsorted
         return handle
 
     def at_step(self, job: str, step: int) -> Table:
@@ -284,7 +290,8 @@ class Table:
             if types.get(field.name) != field.dataType.simpleString():
                 raise TypeError(f"{self.path} needs the column {field.simpleString()}")
         folder = self._new_folder()
-        rows.write.parquet(folder, partitionBy=subfolders or None, compression="snappy")
+        with unsorted_writes(rows.sparkSession) if self._unsorted else nullcontext():
+            rows.write.parquet(folder, partitionBy=subfolders or None, compression="snappy")
         return folder
 
     def _new_folder(self) -> str:

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from contextlib import ExitStack
+
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -11,13 +13,25 @@ from forecourt.operators.silver import to_silver
 from forecourt.plans.facts import load_facts
 from forecourt.plans.load import run_slice_load
 from forecourt.schemas import DIMENSIONS, STRING
+from forecourt.session import MAX_OPEN_FILES, unsorted_writes
 from forecourt.sources.sales import FrameSource
 from forecourt.sources.scratch import materialize
+from forecourt.sources.tables import Table
 from tests.support import MANY_TASKS, bag, sale, sales, settings
 
 pytestmark = pytest.mark.usefixtures("nothing_is_small")
 
 ROWS = 30_000
+OPEN_FILES = "spark.sql.maxConcurrentOutputFileWriters"
+
+
+def last_write_plan(table: Table) -> str:
+    """The physical plan of the latest write to a table."""
+    spark = table.spark
+    spark.sparkContext._jsc.sc().listenerBus().waitUntilEmpty()
+    runs = spark._jsparkSession.sharedState().statusStore().executionsList()
+    plans = (runs.apply(index).physicalPlanDescription() for index in reversed(range(runs.size())))
+    return next(plan for plan in plans if f"Arguments: {table.path}/data/" in plan)
 
 
 def test_a_small_month_is_gathered_and_a_crowded_one_is_split(spark, warehouse):
@@ -53,3 +67,31 @@ def test_a_slice_load_writes_one_file_per_month_and_layer(warehouse, two_months)
     for table in (warehouse.bronze, warehouse.silver, warehouse.fact):
         assert table.read().count() == 40
         assert len(table.read().inputFiles()) == 2
+
+
+def test_no_task_sorts_the_months_that_it_writes(spark, warehouse, two_months):
+    dimensions = {d: materialize(first_dimension(to_silver(two_months), d)) for d in DIMENSIONS}
+    with settings(spark, {OPEN_FILES: "0", "spark.sql.autoBroadcastJoinThreshold": "10m"}):
+        warehouse.bronze.replace(two_months)
+        load_facts(two_months, dimensions, warehouse.fact)
+        assert spark.conf.get(OPEN_FILES) == "0"
+    for table in (warehouse.bronze, warehouse.fact):
+        assert "Sort" not in last_write_plan(table)
+        assert table.read().count() == 40
+
+
+def test_more_months_than_open_files_all_reach_their_folders(spark, warehouse):
+    years = range(1900, 1900 + MAX_OPEN_FILES + 8)
+    warehouse.bronze.replace(sales(spark, *[sale(date_id=f"DT{year}0101") for year in years] * 2))
+    folder = F.regexp_extract("_metadata.file_path", "period=([^/]+)", 1)
+    written = bag(warehouse.bronze.read().select("date_id", folder))
+    assert written == {(f"DT{year}0101", f"{year}-01"): 2 for year in years}
+
+
+def test_the_session_gets_its_setting_back_after_the_last_of_overlapping_writes(spark):
+    before = spark.conf.get(OPEN_FILES)
+    with ExitStack() as later:
+        with unsorted_writes(spark):
+            later.enter_context(unsorted_writes(spark))
+        assert spark.conf.get(OPEN_FILES) == str(MAX_OPEN_FILES)
+    assert spark.conf.get(OPEN_FILES) == before
