@@ -6,6 +6,8 @@ Spark derives from the files a DataFrame reads. A source of unknown size counts
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -30,6 +32,14 @@ def reads_little(rows: DataFrame) -> bool:
     return _input_size(rows) * 10 <= _broadcast_limit(rows.sparkSession)
 
 
+def is_plain_scan(rows: DataFrame) -> bool:
+    """Whether ``rows`` come from files without a shuffle, so that a column is cheap to reread."""
+    unknown = rows.sparkSession._jsparkSession.sessionState().conf().defaultSizeInBytes()
+    if _input_size(rows) >= unknown:
+        return False
+    return not re.search(r"\bExchange\b", rows._jdf.queryExecution().executedPlan().toString())
+
+
 def on_all_cores(rows: DataFrame) -> DataFrame:
     """Shuffle an input that is too small to occupy every core, ahead of costly work on each row."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

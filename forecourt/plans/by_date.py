@@ -8,15 +8,16 @@ from __future__ import annotations
 import math
 import re
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from forecourt.functions.dates import OTHER_PERIOD, is_above, period
 from forecourt.operators.frames import union_all, with_origin
 from forecourt.operators.joins import lookup
 from forecourt.operators.running import running_sum, with_earlier_totals
-from forecourt.operators.sizes import gathered
+from forecourt.operators.sizes import fits_one_task, gathered, is_plain_scan
 from forecourt.schemas import INT, SALE_DATE, STRING, schema_of
+from forecourt.session import MAX_OPEN_FILES
 from forecourt.sources.files import escape_glob
 from forecourt.sources.scratch import scratch_scope
 from forecourt.sources.tables import Table
@@ -24,17 +25,20 @@ from forecourt.sources.tables import Table
 # A task writes up to the greater number of rows, or down to the lesser if cores would be idle.
 MIN_ROWS_PER_TASK = 50_000
 MAX_ROWS_PER_TASK = 10_000_000
+FEW_FILES_PER_MONTH = 3
 
 
 def by_month(table: Table) -> Table:
     """A handle that writes sales to one ``period`` folder per month.
 
-    The rows are shuffled by month first. Otherwise each task would add a file, however small, to
-    each month that it holds. They are not sorted, so a large month takes no more memory.
+    Sales whose months lie together, as in another table's monthly folders, are written by the task
+    that reads them. Others are shuffled by month first, or each task would add a file, however
+    small, to each month. They are not sorted, so a large month takes no more memory.
     """
 
     def arrange(sales: DataFrame) -> DataFrame:
-        return gathered(sales.withColumn("period", period()), "period")
+        labelled = sales.withColumn("period", period())
+        return labelled if _months_lie_together(sales) else gathered(labelled, "period")
 
     return table.partitioned_by("period", arrange, unsorted=True)
 
@@ -87,15 +91,21 @@ def folders_on_dates(table: Table, dates: DataFrame) -> list[str]:
 
 
 def folders_above(table: Table, watermark: str | None) -> list[str]:
-    """The folders that hold a sale above the watermark. Earlier months are not even listed."""
+    """The folders that hold a sale above the watermark.
 
-    def is_earlier(month: str | None) -> bool:
-        return month not in (None, OTHER_PERIOD) and f"DT{month.replace('-', '')}31" <= watermark
-
-    later = [
-        path for path in table.version().paths if not (watermark and is_earlier(period_of(path)))
-    ]
-    return table.folders_holding(lambda sales: sales.where(is_above(watermark)), later)
+    A month that lies wholly on one side of it is told by its name, and not even listed.
+    """
+    paths, later, unsure = table.version().paths, [], []
+    for path in paths:
+        month = (period_of(path) or OTHER_PERIOD).replace("-", "")
+        if month == OTHER_PERIOD:
+            unsure.append(path)
+        elif watermark is None or f"DT{month}01" > watermark:
+            later.append(path)
+        elif f"DT{month}31" > watermark:
+            unsure.append(path)
+    held = {*later, *table.folders_holding(lambda sales: sales.where(is_above(watermark)), unsure)}
+    return [path for path in paths if path in held]
 
 
 def replace_dates(table: Table, dates: DataFrame, rows: DataFrame, operation: str) -> None:
@@ -109,6 +119,26 @@ def replace_dates(table: Table, dates: DataFrame, rows: DataFrame, operation: st
         table.replace_folders(folders, union_all([other_dates, rows]), operation)
 
 
+def _months_lie_together(sales: DataFrame) -> bool:
+    """Whether the tasks that read ``sales`` would write few or large files, and each only a few.
+
+    This counts the date ids in each task, which is worthwhile only for a large, plain scan. The
+    answer just chooses where rows are written from: the table is the same either way.
+    """
+    if fits_one_task(sales) or not is_plain_scan(sales):
+        return False
+    days = sales.select(F.spark_partition_id().alias("task"), "date_id").groupBy("task", "date_id")
+    files = days.count().groupBy("task", period().alias("period")).agg(F.sum("count").alias("rows"))
+    file_count, months, rows, most_open = (
+        files.withColumn("open", F.count("*").over(Window.partitionBy("task")))
+        .agg(F.count("*"), F.count_distinct("period"), F.sum("rows"), F.max("open"))
+        .first()
+    )
+    if not file_count or most_open >= MAX_OPEN_FILES:
+        return False
+    return file_count <= max(FEW_FILES_PER_MONTH * months, rows / MIN_ROWS_PER_TASK)
+
+
 def _in_date_ranges(sales: DataFrame) -> DataFrame:
     """Add the ``period``, and give each task an equally long stretch of the sales in date order.
 

@@ -3,13 +3,16 @@
 from __future__ import annotations
 
 from contextlib import ExitStack
+from unittest import mock
 
 import pytest
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from forecourt.functions.dates import is_above
 from forecourt.operators.dimensions import first_dimension
 from forecourt.operators.silver import to_silver
+from forecourt.plans.by_date import folders_above, period_of
 from forecourt.plans.facts import load_facts
 from forecourt.plans.load import run_slice_load
 from forecourt.schemas import DIMENSIONS, STRING
@@ -95,3 +98,28 @@ def test_the_session_gets_its_setting_back_after_the_last_of_overlapping_writes(
             later.enter_context(unsorted_writes(spark))
         assert spark.conf.get(OPEN_FILES) == str(MAX_OPEN_FILES)
     assert spark.conf.get(OPEN_FILES) == before
+
+
+def test_a_slice_load_shuffles_the_sales_by_month_only_once(warehouse, two_months):
+    run_slice_load(warehouse, FrameSource(two_months.drop("loaded_at")))
+    assert "Exchange" in last_write_plan(warehouse.bronze)
+    assert "Exchange" not in last_write_plan(warehouse.silver)
+    assert bag(warehouse.silver.read(), "date_id") == bag(two_months, "date_id")
+
+
+def test_only_the_month_of_the_watermark_is_searched_for_later_sales(spark, warehouse):
+    bronze = warehouse.bronze
+    bronze.replace(sales(spark, *(sale(date_id=f"DT20240{month}20") for month in (1, 2, 3))))
+    with mock.patch.object(bronze, "read_paths", wraps=bronze.read_paths) as read:
+        assert list(map(period_of, folders_above(bronze, "DT20240210"))) == ["2024-02", "2024-03"]
+        assert folders_above(bronze, None) == bronze.version().paths
+    assert [period_of(path) for call in read.call_args_list for path in call.args[0]] == ["2024-02"]
+
+
+def test_the_names_of_folders_tell_the_same_as_their_rows(spark, warehouse):
+    date_ids = ["DT20240101", "DT20240131", "DT20240201", "DT20240230", "DT202403", "DT20240331"]
+    bronze = warehouse.bronze
+    bronze.replace(sales(spark, *(sale(date_id=date_id) for date_id in [None, *date_ids])))
+    for watermark in [None, "", "DT9", *date_ids]:
+        held = bronze.folders_holding(lambda rows, above=is_above(watermark): rows.where(above))
+        assert folders_above(bronze, watermark) == held
